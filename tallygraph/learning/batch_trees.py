@@ -22,7 +22,7 @@ MODEL_TYPE = (
 )
 
 
-def fit(features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: float, bins: int, max_categories: int) -> dict:
+def fit_trees(features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: float, bins: int, max_categories: int) -> dict:
     """Fit a model, as a value of `MODEL_TYPE`, for labels of 0 and 1. Text columns are unordered categories."""
     is_text = np.array([not (pa.types.is_integer(kind) or pa.types.is_floating(kind)) for kind in features.schema.types])
     model = {
@@ -43,7 +43,7 @@ def fit(features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: fl
     return {**model, "split_features": list(split_features), "goes_left": packed, "leaf_values": list(leaf_values)}
 
 
-def probabilities(model: dict, features: pa.Table) -> np.ndarray:
+def tree_probabilities(model: dict, features: pa.Table) -> np.ndarray:
     """The chance of class 1 for each row."""
     binned, rows = _bin(features, model), np.arange(len(features))
     split_features = np.array(model["split_features"])

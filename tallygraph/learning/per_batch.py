@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallygraph.learning import batch_trees
+from tallygraph.learning.batch_trees import MODEL_TYPE, fit_trees, tree_probabilities
 from tallygraph.learning.boosting import Boosting, gbt_fit, gbt_predict, predicted_class
 from tallygraph.operators.cleaning import select_columns
 from tallygraph.operators.encoding import COMMON_CATEGORIES
@@ -22,7 +22,7 @@ MAX_TASK_ROWS = 250_000
 
 
 def model_schema() -> StructType:
-    return StructType.fromDDL(f"model_id bigint, n_train bigint, model {batch_trees.MODEL_TYPE}")
+    return StructType.fromDDL(f"model_id bigint, n_train bigint, model {MODEL_TYPE}")
 
 
 def fit_batch_models(train: DataFrame, features: Sequence[str], n_models: int, params: Boosting = Boosting()) -> DataFrame:
@@ -34,7 +34,7 @@ def fit_batch_models(train: DataFrame, features: Sequence[str], n_models: int, p
     def fit(batch: pa.Table) -> pa.Table:
         # A fixed order makes the sums, and so the ties between splits, the same on every run.
         batch = batch.sort_by([(name, "ascending") for name in (*features, "label")])
-        model = batch_trees.fit(batch.select(features), batch["label"].to_numpy(), *recipe)
+        model = fit_trees(batch.select(features), batch["label"].to_numpy(), *recipe)
         row = {"model_id": batch["model_id"][0].as_py(), "n_train": len(batch), "model": model}
         return pa.Table.from_pylist([row], arrow_schema)
 
@@ -54,7 +54,7 @@ def apply_batch_models(records: DataFrame, models: DataFrame, by: str, features:
 
     def score(batch: pa.Table, fitted: pa.Table) -> pa.Table:
         if len(batch) and len(fitted):
-            chances = pa.array(batch_trees.probabilities(fitted["model"][0].as_py(), batch.select(features)))
+            chances = pa.array(tree_probabilities(fitted["model"][0].as_py(), batch.select(features)))
         else:
             chances = pa.nulls(len(batch), pa.float64())
         return batch.select(keep).append_column("probability", chances)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import column
 from tallygraph.functions.numbers import zero_if_null
-from tallygraph.learning import solver
 from tallygraph.learning.elastic_net import LinearModel, Penalty, elastic_net_fit, regression_predict
+from tallygraph.learning.solver import solve_elastic_nets
 from tallygraph.operators.cleaning import finite_records, select_columns
 from tallygraph.operators.metrics import regression_metrics
 from tallygraph.operators.splitting import sides, train_test_split
@@ -109,7 +109,7 @@ def models_per_group(df: DataFrame, task: Task, by: str, min_records: int, penal
         for batch in batches:
             means = batch["means"].flatten().to_numpy().reshape(-1, size)
             covariances = batch["covariances"].flatten().to_numpy().reshape(-1, size, size)
-            solved = solver.solve(means, covariances, strength, l1_share)
+            solved = solve_elastic_nets(means, covariances, strength, l1_share)
             fitted = {
                 "intercept": solved.intercepts,
                 "coefficients": pa.array(solved.coefficients.tolist(), pa.list_(pa.float64())),
@@ -127,7 +127,7 @@ def _solve(known: Row, task: Task, features: Sequence[str], penalty: Penalty) ->
         return LinearModel(dict.fromkeys(features, 0.0), None), None
     slots = [*map(task.features.index, features), len(task.features)]
     covariances = np.reshape(known.covariances, (len(known.means), -1))[np.ix_(slots, slots)]
-    solved = solver.solve(np.array(known.means)[None, slots], covariances[None], penalty.strength, penalty.l1_share)
+    solved = solve_elastic_nets(np.array(known.means)[None, slots], covariances[None], penalty.strength, penalty.l1_share)
     model = LinearModel(dict(zip(features, solved.coefficients[0].tolist())), float(solved.intercepts[0]))
     return model, float(solved.objectives[0])
 

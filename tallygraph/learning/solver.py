@@ -23,7 +23,7 @@ class Solutions(NamedTuple):
     objectives: np.ndarray
 
 
-def solve(means: np.ndarray, covariances: np.ndarray, strength: float, l1_share: float) -> Solutions:
+def solve_elastic_nets(means: np.ndarray, covariances: np.ndarray, strength: float, l1_share: float) -> Solutions:
     """Minimise a stack of problems by coordinate descent (Friedman, Hastie and Tibshirani 2010).
 
     The first axis runs over the problems, and the label comes after the features on the others.

@@ -4,3 +4,22 @@ They bind the operators and jobs to the standard tables. What a query writes goe
 folder; call the job behind it to choose the place. The `*_sql` modules restate queries in DuckDB's SQL,
 as an independent check that the tests run.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallygraph.plans import census, edits, files, links, network, streams
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    return {
+        name: function
+        for module in (files, census, streams, links, network, edits)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.graph.degrees import adjacency_list, degree_histogram, degrees, group_links, in_degree
-from tallygraph.graph.model import neighbors, vertex_lookup
+from tallygraph.graph.degrees import adjacency_list, degree_histogram, degrees, group_links, in_degree, out_degree
+from tallygraph.graph.model import Graph, build_vertices, graph_store, neighbors, vertex_lookup
 from tallygraph.graph.validation import integrity_report, sort_out_edges
 from tallygraph.jobs.pages import as_pages, as_vertices, renumber_pages
 from tallygraph.operators.joins import lookup_join
@@ -51,6 +51,14 @@ def dense_page_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     return renumber_pages(*stored, scratch_folder(spark, "numbering"))
 
 
+def numbered_graph_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph over the vertices 0 to n - 1, and count each one's successors in the stored copy."""
+    pages, output = read_table(spark, data_dir, "page_nodes"), scratch_folder(spark, "numbered-graph")
+    links = renumber_pages(pages, read_table(spark, data_dir, "page_links"), output)
+    graph_store(Graph(build_vertices(spark, pages.count()), links.selectExpr("src_no AS src", "dst_no AS dst")), output)
+    return out_degree(Graph.load(spark, output)).withColumnRenamed("id", "page_no")
+
+
 def page_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each page's distinct predecessors and successors."""
     return as_pages(degrees(stored_graph(spark, data_dir))).select("page_id", "in_degree", "out_degree")

@@ -10,11 +10,12 @@ from tallygraph.jobs import census
 from tallygraph.jobs.pages import as_pages
 from tallygraph.plans.inputs import census_stream, link_stream, stored_vertices
 from tallygraph.schemas import CENSUS, MESSAGE_KEY
+from tallygraph.sources.records import parse_records
 from tallygraph.sources.tables import read_table
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.storage import scratch_folder
 from tallygraph.streaming import batch_learning, batches, links, live, monitors
-from tallygraph.streaming.ingest import land_census
+from tallygraph.streaming.ingest import distinct_messages, land_census
 from tallygraph.streaming.runner import Schedule
 
 # How many messages the census topic is declared to hold.
@@ -26,6 +27,12 @@ def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_census(census_stream(spark, data_dir), scratch_folder(spark, "ingest")).records
 
 
+def topic_backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse all that the topic holds now as one batch job, to rebuild a landed table without a consumer."""
+    messages = read_table(spark, data_dir, "census_messages").select(*MESSAGE_KEY, "sent_at", "payload")
+    return parse_records(distinct_messages(messages), on_error="drop")
+
+
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the messages that cannot be parsed to a table that keeps their bytes and says why."""
     return land_census(census_stream(spark, data_dir), scratch_folder(spark, "ingest")).quarantine.drop("sent_at", "payload")
@@ -89,6 +96,12 @@ def stream_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_learning.write_prepared_batches(census_stream(spark, data_dir), scratch_folder(spark, "features"))
 
 
+def stream_shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare all batches with one dictionary from the batches before the holdout, so that codes agree."""
+    output = scratch_folder(spark, "features")
+    return batch_learning.write_prepared_batches(census_stream(spark, data_dir), output, encoding="shared")
+
+
 def batch_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a batch's own codes would make its model misread the holdout."""
     return batch_learning.code_conflicts(_stored_batches(spark, data_dir))

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tallygraph.functions.columns import column, evaluated_once
 from tallygraph.functions.text import decode_utf8, quote, read_value, split_plain, split_quoted, strip, unquote
 from tallygraph.schemas import CENSUS, LINE_KEY, LINKS, PAGES
-from tallygraph.sources.lines import drop_header_lines
+from tallygraph.sources.lines import drop_header_lines, read_lines
 from tallygraph.storage import write_table
 
 
@@ -139,6 +139,11 @@ def read_records(lines: DataFrame, layout: RecordFormat) -> DataFrame:
     return parse_lines(lines, layout).where(is_well_formed()).select(*LINE_KEY, *map(column, layout.schema.names))
 
 
+def edge_list_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The `src` and `dst` of link files, without their headers, malformed lines and further fields."""
+    return read_records(read_lines(spark, path), LINK_FILE).select(*LINKS.names)
+
+
 def load_records(lines: DataFrame, layout: RecordFormat, path: str) -> Load:
     """Parse files once, into the folders `part=records` and `part=quarantine` of the table at `path`."""
     parsed = parse_lines(lines, layout).withColumns(
