@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
     }
     session = SparkSession.builder.config(map=settings).getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(folder / "checkpoints"))
+        session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
     yield session
     session.stop()
 

@@ -95,7 +95,7 @@ def test_the_classifier_job_beats_the_majority_on_the_sample_files(spark, data_d
         f"""SELECT count(*) FILTER (NOT tests), count(*) FILTER (tests), count(*) FILTER (tests AND income = 'low')
         FROM (SELECT *, CAST('0x' || md5('1:' || x)[1:8] AS BIGINT) % 10000 >= 8000 AS tests FROM {DELIVERED_RECORDS})
         WHERE {IS_CLEAN}"""
-    ).fetchone()
+    ).fetchall()[0]
     assert (scores.positive_label, scores.n_train, scores.n_test, scores.n_positive) == ("low", *counts)
     assert scores.accuracy == (scores.tp + scores.tn) / scores.n_test >= scores.n_positive / scores.n_test + 0.03
 
@@ -123,7 +123,7 @@ def test_losses_fall_as_trees_are_added(spark, data_dir):
 
 def test_cross_validation_tests_every_record_once_for_each_depth(spark, data_dir, sql):
     trials = census.income_model_selection(spark, data_dir).collect()
-    (n_clean,) = sql.sql(f"SELECT count(*) FROM {CLEAN_RECORDS}").fetchone()
+    [(n_clean,)] = sql.sql(f"SELECT count(*) FROM {CLEAN_RECORDS}").fetchall()
     correct = {depth: sum(row.n_correct for row in trials if row.depth == depth) for depth in (3, 5)}
     assert sum(row.n_test for row in trials) == 2 * n_clean and len(trials) == 6
     for row in trials:

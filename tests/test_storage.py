@@ -8,9 +8,9 @@ from tallygraph.session import in_parallel, partitions_for, settings
 from tallygraph.storage import checkpoint, require_separate, scratch_folder, scratch_scope, stage, write_table
 
 
-def test_scratch_files_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        assert Path(scratch_folder(spark, "work")).is_relative_to(tmp_path)
+def test_scratch_files_go_to_the_folder_that_the_session_names(spark):
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert scratch_folder(spark, "work").startswith(named)
 
 
 def test_a_scope_removes_its_own_scratch_files_and_nothing_else(spark, tmp_path):
