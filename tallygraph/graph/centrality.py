@@ -16,15 +16,14 @@ from tallygraph.functions.numbers import is_finite, ratio_or_zero, zero_if_null
 from tallygraph.graph.components import find_landmarks, strongly_connected_components
 from tallygraph.graph.degrees import degrees
 from tallygraph.graph.model import Graph, join_ends, join_vertex_metrics
-from tallygraph.graph.paths import path_search, source_chunks
-from tallygraph.graph.reach import distance_totals, mean_distances, pairs_within
+from tallygraph.graph.paths import Lanes, distance_totals, path_search, source_betweenness
+from tallygraph.graph.reach import mean_distances, pairs_within
 from tallygraph.graph.sampling import sample_ends
 from tallygraph.graph.shards import path_sums, reachability_shards
-from tallygraph.graph.traversal import BACKWARD, FORWARD
-from tallygraph.operators.merging import union_all
+from tallygraph.graph.traversal import BACKWARD, FORWARD, traversal
 from tallygraph.schemas import GRAPH_METRICS
 from tallygraph.session import small_table
-from tallygraph.storage import checkpoint
+from tallygraph.storage import stage
 
 _WAYS = {"in": BACKWARD, "out": FORWARD}
 
@@ -44,18 +43,14 @@ def centrality_within(graph: Graph, group: str) -> DataFrame:
     ends = join_ends(graph.edges.select("src", "dst"), members.withColumnRenamed(group, "shard"))
     inside = ends.where((F.col("src_shard") == F.col("dst_shard")) & (F.col("src") != F.col("dst")))
     shards = inside.select(F.col("src_shard").alias("shard"), "src", "dst").distinct()
-    return _scores(members, path_sums(checkpoint(shards.withColumn("is_source", F.lit(True)))))
+    return _scores(members, path_sums(stage(shards.withColumn("is_source", F.lit(True)), "shards")))
 
 
 def betweenness_centrality(graph: Graph, sources: Sequence[int] | None = None) -> DataFrame:
     """Every vertex's exact `betweenness`, over all paths or over those that start at `sources`."""
     if sources is None:
         return exact_centrality(graph).select("id", "betweenness")
-    parts = []
-    for chunk in source_chunks(sources):
-        with path_search(graph.path_edges, chunk) as search:
-            parts.append(search.dependencies())
-    total = union_all(parts).groupBy("id").agg(F.sum("betweenness").alias("betweenness"))
+    total = source_betweenness(graph.path_edges, sources)
     return graph.vertices.join(total, "id", "left").select("id", zero_if_null("betweenness"))
 
 
@@ -88,10 +83,13 @@ def estimate_betweenness(graph: Graph, n_samples: int = 128, seed: int = 1) -> D
     directions add up to an unbiased estimate and a lucky neighbour of a sampled vertex gains little
     (Geisberger, Sanders and Schultes 2008). A graph with no more vertices than samples comes out exact.
     """
-    sources, targets = sample_ends(graph.path_edges, n_samples, seed)
-    with path_search(graph.path_edges, sources.ids, targets.ids) as search:
-        shares = search.dependencies(by_position=True)
-        scale = F.when(F.col("lane") < search.lanes.n_forward, sources.weight).otherwise(targets.weight)
+    weight = Lanes.pack(range(n_samples), range(n_samples)).weight
+    with traversal(graph.path_edges, weight=weight) as adjacency:
+        sources, targets = sample_ends(adjacency, n_samples, seed)
+        lanes = Lanes.pack(sources.ids, targets.ids)
+        with path_search(adjacency, lanes) as search:
+            shares = search.dependencies(by_position=True)
+    scale = F.when(F.col("lane") < lanes.n_forward, sources.weight).otherwise(targets.weight)
     # Single precision is far finer than the sampling error, and hides the order of the additions.
     total = shares.groupBy("id").agg(F.sum(F.col("betweenness") * scale).cast("float").cast("double").alias("betweenness"))
     return graph.vertices.join(total, "id", "left").select("id", zero_if_null("betweenness"))

@@ -34,9 +34,9 @@ def find_landmarks(edge_set: EdgeSet) -> DataFrame:
     """
     connectedness = F.floor(4 * F.log2(F.least("in_degree", "out_degree") + 1))
     rank = F.shiftleft(connectedness, 55) + F.monotonically_increasing_id()
-    with traversal(edge_set, BOTH_WAYS) as adjacency:
+    with traversal(edge_set) as adjacency:
         ranked = checkpoint(adjacency.vertices.sortWithinPartitions(F.xxhash64("id")).select("id", rank.alias("up")))
-        return spread_maxima(adjacency, ranked.withColumn("down", F.col("up")), {"up": FORWARD, "down": BACKWARD})
+        return spread_maxima(adjacency, ranked.withColumn("down", F.col("up")), {"up": [FORWARD], "down": [BACKWARD]})
 
 
 def strongly_connected_components(graph: Graph, landmarks: DataFrame | None = None) -> DataFrame:
@@ -91,8 +91,8 @@ def bow_tie(graph: Graph) -> DataFrame:
     components = strongly_connected_components(graph)
     largest = components.orderBy(F.desc("component_size"), "component").first()
     core = F.lit(None if largest is None else largest.component)
-    ways = {"leads_in": BACKWARD, "led_to": FORWARD, "attached": BOTH_WAYS}
-    with traversal(_component_edges(graph.path_edges.edges, components), BOTH_WAYS) as adjacency:
+    ways = {"leads_in": [BACKWARD], "led_to": [FORWARD], "attached": BOTH_WAYS}
+    with traversal(_component_edges(graph.path_edges.edges, components)) as adjacency:
         start = adjacency.vertices.select("id", *[F.when(F.col("id") == core, 1).alias(name) for name in ways])
         reached = spread_maxima(adjacency, start, ways).withColumnRenamed("id", "component")
     region = (

@@ -10,22 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
-from tallygraph.storage import checkpoint_counting, child, write_table
+from tallygraph.storage import child, stage_counting, write_table
 
 ENDS = ("src", "dst")
 
 
 @dataclass(frozen=True)
 class EdgeSet:
-    """Checkpointed, distinct `src` and `dst` without self-loops: the edges that paths can use."""
+    """Stored, distinct `src` and `dst` without self-loops: the edges that paths can use."""
 
     edges: DataFrame
     size: int
 
     @classmethod
     def of(cls, edges: DataFrame) -> EdgeSet:
-        """Checkpoint edges that are already distinct."""
-        return cls(*checkpoint_counting(edges.select(*ENDS).where(F.col("src") != F.col("dst"))))
+        """Store edges that are already distinct."""
+        ends = edges.select(*[F.col(end).cast("bigint") for end in ENDS])
+        return cls(*stage_counting(ends.where(F.col("src") != F.col("dst")), "edges"))
 
 
 @dataclass(frozen=True)

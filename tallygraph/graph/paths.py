@@ -1,14 +1,14 @@
 """Shortest paths from a list of sources over a graph of any size, level by level.
 
-The sources share lanes: one row carries the path counts of up to `LANE_WIDTH` sources, so an edge is
-crossed once per lane and level, not once per source.
+The searches share lanes: one row carries a bit, and if need be a path count, for each search of its
+lane, so an edge is crossed once per lane and level and not once per source (Then et al. 2014).
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import long_array
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import BOTH_WAYS, FORWARD, Adjacency, iterate, merge, traversal
+from tallygraph.graph.traversal import BACKWARD, BOTH_WAYS, FORWARD, OWN, Adjacency, Step, iterate, traversal
 from tallygraph.operators.merging import union_all
 from tallygraph.session import small_table
-from tallygraph.storage import checkpoint, release
+from tallygraph.storage import checkpoint, release, stage
 
-LANE_WIDTH = 32
-# The most sources that are searched at once. The state holds a path count for each source and vertex.
+# How many searches share a lane, with path counts and without.
+COUNTING_WIDTH, PLAIN_WIDTH = 32, 63
+# The most sources that are searched at once. The levels hold a path count for each source and vertex.
 MAX_SOURCES = 512
 
 
@@ -34,36 +35,51 @@ class Lanes:
     starts: list[list[int]]
     width: int
     n_forward: int
+    count_paths: bool
 
     @classmethod
-    def pack(cls, sources: Sequence[int], targets: Sequence[int]) -> Lanes:
+    def pack(cls, sources: Sequence[int], targets: Sequence[int] = (), count_paths: bool = True) -> Lanes:
+        """Search along the edges from `sources`, and against them from `targets`."""
         most = max(len(sources), len(targets), 1)
-        width = math.ceil(most / math.ceil(most / LANE_WIDTH))
-        forward, backward = ([list(ids[i : i + width]) for i in range(0, len(ids), width)] for ids in (sources, targets))
-        return cls(forward + backward, width, len(forward))
+        width = math.ceil(most / math.ceil(most / (COUNTING_WIDTH if count_paths else PLAIN_WIDTH)))
+        forward, backward = (list(map(list, itertools.batched(ids, width))) for ids in (sources, targets))
+        return cls(forward + backward, width, len(forward), count_paths)
 
     @property
-    def keys(self) -> list[str]:
-        """A single lane is grouped by vertex alone, which keeps the state in place beside the edges."""
-        return ["id"] if len(self.starts) == 1 else ["lane", "id"]
+    def counted_slots(self) -> range:
+        return range(self.width if self.count_paths else 0)
+
+    @property
+    def weight(self) -> float:
+        """The size of what crosses an edge in one hop, relative to one number."""
+        return max(1, len(self.starts)) * (1 + len(self.counted_slots) / 8)
 
 
 @dataclass(frozen=True)
 class PathSearch:
-    """The finished searches. `levels[h]` has the `paths` of each lane and vertex that is `active` at hop h."""
+    """Finished searches. In `levels[h]`, bit i of `fresh` tells that search i of the lane arrived at hop h.
+
+    Only then does `paths[i]` hold its number of shortest paths.
+    """
 
     adjacency: Adjacency
     lanes: Lanes
     levels: list[DataFrame]
 
     def distances(self) -> DataFrame:
-        """The `hops` and `n_paths` between each `source_id` and each `id` it finds, itself included."""
+        """The `hops`, and `n_paths` if counted, between each `source_id` and each `id` it finds, itself included."""
         width = self.lanes.width
         sources = long_array(start for lane in self.lanes.starts for start in lane + [0] * (width - len(lane)))
-        cells = union_all(self.levels).where("active").select("*", F.posexplode("paths").alias("slot", "n_paths"))
-        source = F.get(sources, F.col("lane") * width + F.col("slot"))
-        forward = (F.col("lane") < self.lanes.n_forward).alias("forward")
-        return cells.where(F.col("n_paths") > 0).select(source.alias("source_id"), forward, "id", "hops", "n_paths")
+        slots = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
+        found = union_all(self.levels).where("active").coalesce(self.adjacency.n_partitions)
+        cells = found.withColumn("slot", slots).where("bit_get(fresh, slot) = 1")
+        return cells.select(
+            F.get(sources, F.col("lane") * width + F.col("slot")).alias("source_id"),
+            (F.col("lane") < self.lanes.n_forward).alias("forward"),
+            "id",
+            "hops",
+            *([F.expr("paths[slot] AS n_paths")] if self.lanes.count_paths else []),
+        )
 
     def dependencies(self, by_position: bool = False) -> DataFrame:
         """For each lane and vertex, `betweenness`: the shares of the shortest paths that pass through it.
@@ -71,104 +87,113 @@ class PathSearch:
         The levels are walked back from the deepest (Brandes 2001). With `by_position`, a vertex earns
         only the fraction of a path that lies between the start and itself.
         """
-        slots = range(self.lanes.width)
-        against = F.expr(f"forward = (lane >= {self.lanes.n_forward})")
-        pulls = [F.expr(f"sum(credit[{slot}]) AS pull{slot}") for slot in slots] + self._single_lane()
+        slots, n_forward = self.lanes.counted_slots, self.lanes.n_forward
+        pulls = F.expr(f"array({', '.join(f'sum(credit[{slot}])' for slot in slots)}) AS pull")
         unit, scale = ("1D / hops", "hops") if by_position else ("1D", "1")
-        pulled = [f"coalesce(pull{slot}, 0D)" for slot in slots]
-        credits = ", ".join(f"IF(paths[{slot}] > 0, {unit} / paths[{slot}] + {pulled[slot]}, 0D)" for slot in slots)
-        shares = " + ".join(f"paths[{slot}] * {pulled[slot]}" for slot in slots)
-        outcome = [F.col("lane"), F.col("id"), F.expr(f"array({credits}) AS credit"), F.expr(f"{scale} * ({shares}) AS share")]
+        credits = ", ".join(
+            f"IF(fresh & {1 << slot} = 0, 0D, {unit} / paths[{slot}] + IF(pull IS NULL, 0D, pull[{slot}]))"
+            for slot in slots
+        )
+        shares = " + ".join(f"IF(fresh & {1 << slot} = 0, 0D, paths[{slot}] * pull[{slot}])" for slot in slots)
+        outcome = [F.expr(f"array({credits}) AS credit"), F.expr(f"{scale} * ({shares}) AS share")]
 
         # The last level is empty, and the first holds the starts, which earn nothing.
         credited = [self.levels[-1].selectExpr("lane", "id", "paths AS credit", "0D AS share").limit(0)]
         for level in reversed(self.levels[1:-1]):
-            arrivals = self.adjacency.follow(credited[-1], against).groupBy(*self.lanes.keys).agg(*pulls)
-            arrivals = arrivals.drop("lane") if self._single_lane() else arrivals
-            credited.append(checkpoint(level.where("active").join(arrivals, self.lanes.keys, "left").select(*outcome)))
-        shares = union_all(credited).where(F.col("share") > 0)
-        total = checkpoint(shares.groupBy("lane", "id").agg(F.sum("share").alias("betweenness")))
+            copies = self.adjacency.send(credited[-1], f"lane >= {n_forward}", f"lane < {n_forward}", own=False)
+            pulled = level.where("active").join(copies.groupBy("lane", "id").agg(pulls), ["lane", "id"], "left")
+            credited.append(checkpoint(pulled.select("lane", "id", *outcome)))
+        earned = union_all(credited).where(F.col("share") > 0).coalesce(self.adjacency.n_partitions)
+        total = checkpoint(earned.groupBy("lane", "id").agg(F.sum("share").alias("betweenness")))
         for level in credited[1:]:
             release(level)
         return total
 
-    def _single_lane(self) -> list:
-        return [F.max("lane").alias("lane")] if self.lanes.keys == ["id"] else []
-
 
 @contextmanager
-def path_search(
-    edge_set: EdgeSet,
-    sources: Sequence[int],
-    targets: Sequence[int] = (),
-    both_ways: bool = True,
-    max_hops: int | None = None,
-) -> Iterator[PathSearch]:
-    """Search along the edges from `sources`, and against them from `targets`.
-
-    Results must be checkpointed inside the block. `both_ways=False` is enough for forward distances,
-    and only distances make sense for a search that stops at `max_hops`.
-    """
-    lanes = Lanes.pack(sources, targets)
-    weight = max(1, len(lanes.starts)) * (1 + lanes.width / 8)
-    with traversal(edge_set, BOTH_WAYS if both_ways else FORWARD, weight) as adjacency:
-        start = _start(edge_set, lanes)
-        hops = iterate(start, _advance(adjacency, lanes), keep=True)
-        levels = [state for state, _ in itertools.islice(hops, max_hops)]
-        try:
-            yield PathSearch(adjacency, lanes, [start, *levels])
-        finally:
-            for level in levels:
-                release(level)
+def path_search(adjacency: Adjacency, lanes: Lanes, max_hops: int | None = None) -> Iterator[PathSearch]:
+    """Run the searches. Results must be stored inside the block; after `max_hops`, only distances make sense."""
+    start = _start(adjacency, lanes)
+    hops = iterate(start, _advance(adjacency, lanes), keep=True)
+    levels = [state for state, _ in itertools.islice(hops, max_hops)]
+    try:
+        yield PathSearch(adjacency, lanes, [start, *levels])
+    finally:
+        for level in levels:
+            release(level)
 
 
 def shortest_paths(edge_set: EdgeSet, sources: Sequence[int]) -> DataFrame:
     """The `hops` and the number of shortest paths, `n_paths`, from each `source_id` to each `id` it reaches."""
-    parts = []
-    for chunk in source_chunks(sources):
-        with path_search(edge_set, chunk, both_ways=False) as search:
-            parts.append(checkpoint(search.distances().drop("forward")))
-    return union_all(parts)
+    chunks = [Lanes.pack(chunk) for chunk in _chunks(sources)]
+    return _search_all(edge_set, [FORWARD], chunks, lambda search: stage(search.distances().drop("forward"), "paths"))
+
+
+def source_betweenness(edge_set: EdgeSet, sources: Sequence[int]) -> DataFrame:
+    """The `betweenness` that the paths from `sources` give to each `id` that they pass through."""
+    shares = _search_all(edge_set, BOTH_WAYS, [Lanes.pack(chunk) for chunk in _chunks(sources)], PathSearch.dependencies)
+    return shares.groupBy("id").agg(F.sum("betweenness").alias("betweenness"))
+
+
+def distance_totals(edge_set: EdgeSet, starts: Sequence[int], way: int) -> DataFrame:
+    """For each `id` in `starts`, the number of other vertices it finds by going `way`, and their distances.
 
+    The columns are `n_others`, `total_hops` and `max_hops`, all 0 for a start that finds nothing.
+    """
+
+    def add_up(search: PathSearch) -> DataFrame:
+        found = search.distances().groupBy(F.col("source_id").alias("id"))
+        n_others = (F.count("*") - 1).alias("n_others")
+        return checkpoint(found.agg(n_others, F.sum("hops").alias("total_hops"), F.max("hops").alias("max_hops")))
+
+    ends = [((), chunk) if way == BACKWARD else (chunk, ()) for chunk in _chunks(starts)]
+    return _search_all(edge_set, [way], [Lanes.pack(*pair, count_paths=False) for pair in ends], add_up)
 
-def source_chunks(sources: Sequence[int]) -> list[list[int]]:
+
+def _chunks(sources: Sequence[int]) -> list[Sequence[int]]:
     """Distinct sources in portions that are searched one after another; at least one portion."""
-    distinct = list(dict.fromkeys(sources))
-    return [distinct[first : first + MAX_SOURCES] for first in range(0, max(len(distinct), 1), MAX_SOURCES)]
+    return list(itertools.batched(dict.fromkeys(sources), MAX_SOURCES)) or [()]
+
+
+def _search_all(
+    edge_set: EdgeSet, ways: Sequence[int], chunks: Sequence[Lanes], result: Callable[[PathSearch], DataFrame]
+) -> DataFrame:
+    results = []
+    with traversal(edge_set, ways, chunks[0].weight) as adjacency:
+        for lanes in chunks:
+            with path_search(adjacency, lanes) as search:
+                results.append(result(search))
+    return union_all(results)
 
 
-def _start(edge_set: EdgeSet, lanes: Lanes) -> DataFrame:
+def _start(adjacency: Adjacency, lanes: Lanes) -> DataFrame:
     rows = [
-        (lane, start, 1 << slot, 0, [float(other == slot) for other in range(lanes.width)], True)
+        (lane, start, 1 << slot, 1 << slot, 0, [float(other == slot) for other in lanes.counted_slots], True)
         for lane, starts in enumerate(lanes.starts)
         for slot, start in enumerate(starts)
     ]
-    schema = "lane int, id bigint, seen bigint, hops int, paths array<double>, active boolean"
-    return small_table(edge_set.edges.sparkSession, rows, schema)
-
-
-def _advance(adjacency: Adjacency, lanes: Lanes):
-    """The step from one level to the next. Bit i of `seen` tells that search i of the lane has been here."""
-    slots = range(lanes.width)
-    along = F.expr(f"forward = (lane < {lanes.n_forward})")
-    shared = [F.max("lane").alias("lane")] if lanes.keys == ["id"] else []
-    sums = [F.expr(f"sum(paths[{slot}]) AS sum{slot}") for slot in slots] + [F.expr("max(hops) + 1 AS hops"), *shared]
-    kept = [F.expr(f"max(sum{slot}) AS sum{slot}") for slot in slots]
-    kept += [F.expr("coalesce(max(seen), 0L) AS seen"), F.max("hops").alias("hops"), *shared]
-    arrived = " | ".join(f"IF(sum{slot} > 0, {1 << slot}L, 0L)" for slot in slots)
-    fresh = F.expr(f"({arrived}) & ~seen")
-    paths = ", ".join(f"IF(fresh & {1 << slot}L = 0, 0D, sum{slot})" for slot in slots)
-    outcome = [
-        F.col("lane"),
-        F.col("id"),
-        F.expr("seen | fresh AS seen"),
-        F.col("hops"),
-        F.expr(f"IF(fresh = 0, NULL, array({paths})) AS paths"),
-        F.expr("fresh != 0 AS active"),
-    ]
+    schema = "lane int, id bigint, seen bigint, fresh bigint, hops int, paths array<double>, active boolean"
+    return small_table(adjacency.lists.sparkSession, rows, schema)
+
+
+def _advance(adjacency: Adjacency, lanes: Lanes) -> Step:
+    """The step from one level to the next. Bit i of `seen` tells that search i of the lane has been here.
 
-    def step(state: DataFrame) -> DataFrame:
-        arrivals = adjacency.follow(state.where("active"), along).groupBy(*lanes.keys).agg(*sums)
-        return merge(state, arrivals, lanes.keys, kept).withColumn("fresh", fresh).select(*outcome)
+    A count that comes too late to be fresh is passed on with the others, but all that it reaches from
+    there have been seen by then, so it is never used.
+    """
+    forward, backward = (f"active AND lane {test} {lanes.n_forward}" for test in ("<", ">="))
+    sums = ", ".join(f"sum(paths[{slot}])" for slot in lanes.counted_slots)
+    totals = [
+        F.expr(f"bit_or(IF(way = {OWN}, seen, 0L)) AS seen"),
+        F.expr("bit_or(fresh) AS offered"),
+        F.expr("max(hops) + 1 AS hops"),
+        F.expr(f"CAST(array({sums}) AS array<double>) AS paths"),
+    ]
+    # A single lane is grouped by vertex alone, which leaves the state beside the lists for the next hop.
+    keys, lane = (["id"], "0 AS lane") if len(lanes.starts) == 1 else (["lane", "id"], "lane")
+    is_active = "offered & ~seen != 0"
+    outcome = [lane, "id", "seen | offered AS seen", "offered & ~seen AS fresh", "hops"]
+    outcome += [f"IF({is_active}, paths, NULL) AS paths", f"{is_active} AS active"]
 
-    return step
+    return lambda state: adjacency.send(state, forward, backward).groupBy(*keys).agg(*totals).selectExpr(*outcome)

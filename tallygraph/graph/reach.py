@@ -1,80 +1,23 @@
-"""Who reaches whom, carried along the edges as bits.
+"""Estimates of who reaches whom, for graphs too large to search from every vertex.
 
-With a bit for each of a few vertices the answers are exact (Then et al. 2014). With all vertices
-hashed onto bitmaps of a fixed size they are estimates for the whole graph, at a cost per hop that is
-linear in the edges (Palmer, Gibbons and Faloutsos 2002; Estan, Varghese and Fisk 2003).
+All vertices are hashed onto bitmaps of a fixed size that travel along the edges, at a cost per hop that
+is linear in the graph (Palmer, Gibbons and Faloutsos 2002; Estan, Varghese and Fisk 2003).
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.columns import long_array
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.paths import source_chunks
-from tallygraph.graph.traversal import FORWARD, Adjacency, Step, converge, iterate, merge, traversal
-from tallygraph.operators.merging import union_all
-from tallygraph.session import small_table
+from tallygraph.graph.traversal import FORWARD, OWN, Adjacency, Step, iterate, traversal
 from tallygraph.storage import checkpoint, release
 
 
-def distance_totals(edge_set: EdgeSet, starts: Sequence[int], way: Sequence[bool]) -> DataFrame:
-    """For each `id` in `starts`, the number of other vertices it finds by going `way`, and their distances.
-
-    The columns are `n_others`, `total_hops` and `max_hops`, all 0 for a start that finds nothing.
-    """
-    return union_all([_distance_totals(edge_set, chunk, way) for chunk in source_chunks(starts)])
-
-
-def _distance_totals(edge_set: EdgeSet, starts: Sequence[int], way: Sequence[bool]) -> DataFrame:
-    words = range(max(1, math.ceil(len(starts) / 64)))
-    slots = small_table(edge_set.edges.sparkSession, enumerate(starts), "slot int, id bigint")
-    own_bits = [f"IF(slot DIV 64 = {word}, shiftleft(1L, slot % 64), 0L)" for word in words]
-    start = slots.selectExpr(
-        "id",
-        *[f"{bits} AS seen{word}" for word, bits in enumerate(own_bits)],
-        f"array({', '.join(own_bits)}) AS fresh",
-        "0 AS hops",
-        "true AS active",
-    )
-    offers = [F.expr(f"bit_or(fresh[{word}]) AS offer{word}") for word in words] + [F.expr("max(hops) + 1 AS next_hops")]
-    kept = [F.expr(f"coalesce(max({name}{word}), 0L) AS {name}{word}") for name in ("seen", "offer") for word in words]
-    kept.append(F.max("next_hops").alias("hops"))
-    fresh = [f"offer{word} & ~seen{word}" for word in words]
-    outcome = [
-        F.col("id"),
-        *[F.expr(f"seen{word} | offer{word} AS seen{word}") for word in words],
-        F.expr(f"array({', '.join(fresh)}) AS fresh"),
-        F.col("hops"),
-        F.expr(f"({' | '.join(fresh)}) != 0 AS active"),
-    ]
-    with traversal(edge_set, way, weight=len(words)) as adjacency:
-
-        def step(state: DataFrame) -> DataFrame:
-            arrivals = adjacency.follow(state.where("active")).groupBy("id").agg(*offers)
-            return merge(state, arrivals, ["id"], kept).select(*outcome)
-
-        levels = [state for state, _ in iterate(start, step, keep=True)]
-    found = (
-        union_all([start, *levels])
-        .where("active")
-        .select("fresh", "hops", F.posexplode(long_array(starts)).alias("slot", "id"))
-        .where("bit_get(fresh[CAST(slot DIV 64 AS INT)], slot % 64) = 1")
-        .groupBy("id")
-        .agg((F.count("*") - 1).alias("n_others"), F.sum("hops").alias("total_hops"), F.max("hops").alias("max_hops"))
-    )
-    totals = checkpoint(found)
-    for level in levels:
-        release(level)
-    return totals
-
-
 @dataclass(frozen=True)
 class Bitmaps:
     """A sketch of a set of vertices in lanes of `n_bits` bits.
@@ -117,24 +60,16 @@ class Bitmaps:
 
     def step(self, adjacency: Adjacency) -> Step:
         """Grow each vertex's set by the sets of its predecessors, and add the newcomers to `total_hops`."""
-        united = [F.expr(f"bit_or({word}) AS {word}") for word in self.words]
-        offers = [*united, F.expr("max(hops) + 1 AS next_hops")]
-        kept = [*united, F.max("next_hops").alias("hops")]
-        kept += [F.expr(f"coalesce(max({name}), 0) AS {name}") for name in ("n_set", "n_own", "total_hops")]
+        totals = [F.expr(f"bit_or({word}) AS {word}") for word in self.words] + [F.expr("max(hops) + 1 AS hops")]
+        totals += [F.expr(f"max(IF(way = {OWN}, {name}, 0)) AS {name}") for name in ("n_set", "n_own", "total_hops")]
         now_set = F.expr(" + ".join(f"bit_count({word})" for word in self.words))
         added = f"IF(now_set > n_set, hops * ({self.count('now_set')} - {self.count('n_set')}), 0D)"
-        outcome = [
-            *map(F.col, ["lane", "id", *self.words]),
-            F.expr("now_set AS n_set"),
-            F.col("n_own"),
-            F.col("hops"),
-            F.expr(f"total_hops + {added} AS total_hops"),
-            F.expr("now_set > n_set AS active"),
-        ]
+        outcome = ["lane", "id", *self.words, "now_set AS n_set", "n_own", "hops"]
+        outcome += [f"total_hops + {added} AS total_hops", "now_set > n_set AS active"]
 
         def step(state: DataFrame) -> DataFrame:
-            arrivals = adjacency.follow(state.where("active")).groupBy("lane", "id").agg(*offers)
-            return merge(state, arrivals, ["lane", "id"], kept).withColumn("now_set", now_set).select(*outcome)
+            united = adjacency.send(state, forward="active").groupBy("lane", "id").agg(*totals)
+            return united.withColumn("now_set", now_set).selectExpr(*outcome)
 
         return step
 
@@ -154,8 +89,8 @@ PAIR_COUNT_SKETCH = Bitmaps(n_bits=2048, thinning=4)
 
 def mean_distances(edge_set: EdgeSet, sketch: Bitmaps = MEAN_DISTANCE_SKETCH) -> DataFrame:
     """Estimate `mean_hops`, the mean distance from the vertices that reach each `id`, where any does."""
-    with traversal(edge_set, FORWARD, weight=len(sketch.words)) as adjacency:
-        final = converge(sketch.start(adjacency), sketch.step(adjacency))
+    with traversal(edge_set, [FORWARD], weight=len(sketch.words)) as adjacency:
+        final = adjacency.converge(sketch.start(adjacency), sketch.step(adjacency))
         last_lane = sketch.n_lanes(adjacency.n_vertices) - 1
         usable = final.where(f"lane = {last_lane} OR {sketch.count('n_set')} <= {sketch.capacity}")
         mean = F.expr(f"try_divide(total_hops, {sketch.count('n_set')} - n_own)")
@@ -169,7 +104,7 @@ def mean_distances(edge_set: EdgeSet, sketch: Bitmaps = MEAN_DISTANCE_SKETCH) ->
 
 def pairs_within(edge_set: EdgeSet, max_hops: int, sketch: Bitmaps = PAIR_COUNT_SKETCH) -> list[float]:
     """Estimate how many ordered pairs of different vertices lie within 1, 2, ... `max_hops` hops."""
-    with traversal(edge_set, FORWARD, weight=len(sketch.words)) as adjacency:
+    with traversal(edge_set, [FORWARD], weight=len(sketch.words)) as adjacency:
         pairs = F.coalesce(F.sum(sketch.size_share(sketch.n_lanes(adjacency.n_vertices))), F.lit(0.0))
         hops = iterate(sketch.start(adjacency), sketch.step(adjacency), pairs=pairs)
         counts = []

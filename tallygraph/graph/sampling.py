@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import is_one_of
-from tallygraph.graph.degrees import edge_counts
-from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.paths import path_search
+from tallygraph.graph.paths import Lanes, path_search
+from tallygraph.graph.traversal import Adjacency
 from tallygraph.operators.ordering import row_ordinal
-from tallygraph.storage import checkpoint, checkpoint_observing
+from tallygraph.storage import checkpoint
 
 N_HUBS = 3
 # A vertex further than this from all hubs counts as remote.
@@ -32,16 +31,13 @@ class Sample:
     weight: float
 
 
-def sample_ends(edge_set: EdgeSet, n_samples: int, seed: int) -> tuple[Sample, Sample]:
+def sample_ends(adjacency: Adjacency, n_samples: int, seed: int) -> tuple[Sample, Sample]:
     """Up to `n_samples` of the vertices where a path can start, and as many of those where one can end."""
-    vertices, totals = checkpoint_observing(
-        edge_counts(edge_set.edges),
-        n_sources=F.count_if(F.col("out_degree") > 0),
-        n_targets=F.count_if(F.col("in_degree") > 0),
-    )
+    vertices = adjacency.vertices
+    populations = vertices.select(F.count_if(F.col("out_degree") > 0), F.count_if(F.col("in_degree") > 0)).first()
     throughput = F.col("in_degree").cast("double") * F.col("out_degree")
     hubs = [row.id for row in vertices.orderBy(throughput.desc(), "id").take(N_HUBS)]
-    with path_search(edge_set, hubs, hubs, max_hops=NEAR_HOPS) as search:
+    with path_search(adjacency, Lanes.pack(hubs, hubs, count_paths=False), NEAR_HOPS) as search:
         to_hub = [F.min(F.when(F.col("source_id") == hub, F.col("hops"))) for hub in hubs]
         nearest = F.min("hops")
         detours = F.array(*[F.least(hops - nearest, F.lit(2)) for hops in to_hub], nearest)
@@ -52,7 +48,6 @@ def sample_ends(edge_set: EdgeSet, n_samples: int, seed: int) -> tuple[Sample, S
     order = ["is_target", "stratum", "degree", F.xxhash64("id", F.lit(seed)), "id"]
     ranked = row_ordinal(ends.join(near, ["is_target", "id"], "left"), order)
     draw = random.Random(seed)
-    populations = totals["n_sources"], totals["n_targets"]
     places = [
         *_spread(0, populations[0], n_samples, draw),
         *_spread(populations[0], populations[1], n_samples, draw),

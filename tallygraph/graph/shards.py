@@ -16,12 +16,12 @@ from tallygraph.functions.numbers import whole_quotient
 from tallygraph.graph import paths
 from tallygraph.graph.kernels import PATH_SUM_COLUMNS, path_sums_of_piece
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import FORWARD, converge, merge, traversal
+from tallygraph.graph.traversal import FORWARD, OWN, traversal
 from tallygraph.operators.joins import checkpoint_measuring, lookup_join
 from tallygraph.operators.merging import union_all
 from tallygraph.operators.ordering import number_rows
 from tallygraph.session import partitions_for
-from tallygraph.storage import checkpoint, checkpoint_observing, stage
+from tallygraph.storage import checkpoint_observing, stage
 
 PATH_SUMS = ("betweenness", "n_reaching", "hops_in", "n_reached", "hops_out")
 
@@ -42,16 +42,16 @@ def reachability_shards(edge_set: EdgeSet, landmarks: DataFrame) -> DataFrame:
     start = landmarks.select(
         F.greatest("up", "down").alias("shard"), "id", F.lit(True).alias("is_source"), F.lit(True).alias("active")
     )
-    known = [F.max("is_source").alias("is_source")]
-    outcome = [F.col("shard"), F.col("id"), F.expr("is_source <=> true AS is_source"), F.expr("is_source IS NULL AS active")]
-    with traversal(edge_set, FORWARD) as adjacency:
+    known = F.expr(f"max(IF(way = {OWN}, is_source, NULL)) AS known")
+    with traversal(edge_set, [FORWARD]) as adjacency:
 
         def step(state: DataFrame) -> DataFrame:
-            arrivals = adjacency.follow(state.where("active")).select("shard", "id").distinct()
-            return merge(state, arrivals, ["shard", "id"], known).select(*outcome)
+            reached = adjacency.send(state, forward="active").groupBy("shard", "id").agg(known)
+            return reached.selectExpr("shard", "id", "known <=> true AS is_source", "known IS NULL AS active")
 
-        edges = adjacency.follow(converge(start, step), origin="src")
-        return checkpoint(edges.select("shard", "src", F.col("id").alias("dst"), "is_source"))
+        members = adjacency.converge(start, step).withColumn("src", F.col("id"))
+        edges = adjacency.send(members, forward="true", own=False)
+        return stage(edges.select("shard", "src", F.col("id").alias("dst"), "is_source"), "shards")
 
 
 def path_sums(shards: DataFrame) -> DataFrame:
@@ -94,14 +94,14 @@ def _path_sums_by_joins(shards: DataFrame) -> DataFrame:
     sources, n_sources = number_rows(shards.where("is_source").select("shard", "src").distinct(), ["shard", "src"])
     sources = sources.withColumn("chunk", whole_quotient(F.col("ordinal"), paths.MAX_SOURCES))
     parts = []
-    for chunk in range(math.ceil(n_sources / paths.MAX_SOURCES)):
-        ids = [row.src for row in sources.where(F.col("chunk") == chunk).orderBy("ordinal").collect()]
-        with paths.path_search(edge_set, ids) as search:
-            pairs = search.distances().where(F.col("hops") > 0)
-            ends = pairs.selectExpr(
-                "stack(2, id, 1, hops, 0, 0, source_id, 0, 0, 1, hops) AS (id, n_reaching, hops_in, n_reached, hops_out)"
-            )
-            parts = [stage(_add_up([*parts, ends, search.dependencies().drop("lane")]), "path-sums")]
+    with traversal(edge_set, weight=paths.Lanes.pack(range(min(n_sources, paths.MAX_SOURCES))).weight) as adjacency:
+        for chunk in range(math.ceil(n_sources / paths.MAX_SOURCES)):
+            ids = [row.src for row in sources.where(F.col("chunk") == chunk).orderBy("ordinal").take(paths.MAX_SOURCES)]
+            with paths.path_search(adjacency, paths.Lanes.pack(ids)) as search:
+                both_ends = "stack(2, id, 1, hops, 0, 0, source_id, 0, 0, 1, hops)"
+                pairs = search.distances().where(F.col("hops") > 0)
+                ends = pairs.selectExpr(f"{both_ends} AS (id, n_reaching, hops_in, n_reached, hops_out)")
+                parts = [stage(_add_up([*parts, ends, search.dependencies().drop("lane")]), "path-sums")]
     return parts[0]
 
 

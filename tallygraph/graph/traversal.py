@@ -1,7 +1,8 @@
-"""Walking a graph one hop at a time with joins.
+"""Walking a graph one hop at a time, with a join and an aggregate.
 
-The edges are partitioned once and never shuffled again. A hop joins the active rows of a state table
-to them, combines what arrives at each vertex before the shuffle, and checkpoints the new state.
+The neighbour lists are partitioned once and never shuffled again. A hop joins a state table to them,
+copies each row to its own vertex and to the neighbours, and combines what meets at each vertex, first
+within a task and then across the shuffle. The state is checkpointed every few hops.
 """
 
 from __future__ import annotations
@@ -13,91 +14,117 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.functions.columns import is_one_of
 from tallygraph.graph.degrees import edge_counts
 from tallygraph.graph.model import EdgeSet
+from tallygraph.operators.joins import broadcast_if_small
 from tallygraph.session import partitions_for, settings
 from tallygraph.storage import checkpoint, checkpoint_observing, release
 
 Step = Callable[[DataFrame], DataFrame]
 
-FORWARD, BACKWARD, BOTH_WAYS = (True,), (False,), (True, False)
+# The `way` by which a copy of a row came to its vertex.
+OWN, FORWARD, BACKWARD = 0, 1, -1
+BOTH_WAYS = (FORWARD, BACKWARD)
 
-MIN_EDGES_PER_TASK = 25_000
+MIN_EDGES_PER_TASK = 40_000
 MAX_EDGES_PER_TASK = 2_000_000
-# No vertex with fewer neighbours than this is treated as a hub.
-MIN_HUB_DEGREE = 50_000
+# A vertex with more neighbours is a hub, whose list is cut into pieces of about this length.
+MAX_LIST_LENGTH = 250_000
+HOPS_PER_CHECKPOINT = 4
 
-# Without adaptive execution a checkpoint remembers its partitioning. The size estimates of a
-# checkpoint are meaningless after a few hops, so nothing is planned from them.
+# Without adaptive execution a checkpoint remembers its partitioning. Size estimates are meaningless
+# after a few hops, so nothing is planned from them. All hops share their generated code, and a hop's
+# shuffle files go as soon as its checkpoint is safe.
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
 @dataclass(frozen=True)
 class Adjacency:
-    """Neighbour lists, with `forward` telling successors from predecessors.
+    """The `id`, `in_degree` and `out_degree` of the `vertices` that have an edge, and their neighbour `lists`.
 
-    `vertices` has the `id`, `in_degree` and `out_degree` of the `n_vertices` that have an edge.
-    The list of a hub is cut into `n_salts` pieces that lie in different partitions.
+    The `hubs` are missing from `lists`. Each has `n_pieces` rows in `hub_lists`, in different partitions.
     """
 
     vertices: DataFrame
     n_vertices: int
+    n_partitions: int
     lists: DataFrame
-    hub_lists: DataFrame | None
-    is_hub: Column
-    n_salts: int
+    hubs: DataFrame | None = None
+    hub_lists: DataFrame | None = None
 
-    def follow(self, rows: DataFrame, where: Column | None = None, origin: str | None = None) -> DataFrame:
-        """Copy each row to the neighbours of its `id`, along the lists for which `where` holds.
+    def send(self, rows: DataFrame, forward: str = "false", backward: str = "false", own: bool = True) -> DataFrame:
+        """Copy each row to its successors and to its predecessors where those SQL conditions hold.
 
-        The copies have the neighbour as their `id`, and the vertex they came from as `origin` if given.
+        A copy has the receiver as its `id`, and the `way` it came by. With `own`, the row itself stays too.
         """
-        paired = rows.join(self.lists, "id")
-        if self.hub_lists is not None:
-            salted = rows.where(self.is_hub).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.n_salts - 1))))
-            paired = paired.unionByName(salted.join(self.hub_lists, ["id", "salt"]).drop("salt"))
-        if where is not None:
-            paired = paired.where(where)
-        if origin is not None:
-            paired = paired.withColumn(origin, F.col("id"))
-        return paired.withColumn("id", F.explode("neighbors"))
+        receivers = {FORWARD: f"IF({forward}, successors, NULL)", BACKWARD: f"IF({backward}, predecessors, NULL)"}
+        carried = [name for name in rows.columns if name != "id"]
+        paired = rows.join(self.lists, "id", "left")
+        # An id is never null, but `stack` needs to see the type of the lists, which rules nulls out.
+        copies = _copies(paired, carried, {OWN: "array(coalesce(id, 0L))", **receivers} if own else receivers)
+        if self.hubs is None:
+            return copies
+        at_hubs = rows.where(f"({forward}) OR ({backward})").join(self.hubs, "id")
+        pieces = at_hubs.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+        return copies.unionByName(_copies(pieces.join(self.hub_lists, ["id", "piece"]), carried, receivers))
+
+    def converge(self, state: DataFrame, step: Step) -> DataFrame:
+        """Repeat `step` until no row is `active`, and return the checkpointed final state.
+
+        A hop past hubs reads the state twice, so a plan of several such hops would double with each.
+        """
+
+        def several_hops(state: DataFrame) -> DataFrame:
+            for _ in range(HOPS_PER_CHECKPOINT if self.hubs is None else 1):
+                state = step(state)
+            return state
+
+        *_, (final, _) = iterate(state, several_hops)
+        return final
 
 
 @contextmanager
-def traversal(edge_set: EdgeSet, ways: Sequence[bool], weight: float = 1) -> Iterator[Adjacency]:
+def traversal(edge_set: EdgeSet, ways: Sequence[int] = BOTH_WAYS, weight: float = 1) -> Iterator[Adjacency]:
     """Prepare edges for many hops. Whatever is to outlive the block must be checkpointed inside it.
 
     `weight` is the size of what travels along an edge, relative to one number.
     """
     spark = edge_set.edges.sparkSession
-    n_arcs = edge_set.size * len(ways)
-    partitions = partitions_for(spark, n_arcs * weight, least=MIN_EDGES_PER_TASK, most=MAX_EDGES_PER_TASK)
+    degree = sum((F.col("out_degree" if way == FORWARD else "in_degree") for way in ways), F.lit(0))
+    vertices, seen = checkpoint_observing(edge_counts(edge_set.edges), n=F.count("*"), widest=F.max(degree))
+    hubs = None
+    if (seen["widest"] or 0) > MAX_LIST_LENGTH:
+        n_pieces = F.ceil(degree / MAX_LIST_LENGTH).cast("int").alias("n_pieces")
+        hubs = broadcast_if_small(vertices.where(degree > MAX_LIST_LENGTH).select("id", n_pieces))
+
+    ends = {FORWARD: "src, dst, CAST(NULL AS BIGINT)", BACKWARD: "dst, CAST(NULL AS BIGINT), src"}
+    arcs = edge_set.edges.selectExpr(
+        f"stack({len(ways)}, {', '.join(ends[way] for way in ways)}) AS (id, successor, predecessor)"
+    )
+    work = edge_set.size * len(ways) * weight
+    partitions = partitions_for(spark, work, least=MIN_EDGES_PER_TASK, most=MAX_EDGES_PER_TASK)
     with settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
-        degree = F.greatest(F.lit(0), *[F.col("out_degree" if forward else "in_degree") for forward in ways])
-        vertices, seen = checkpoint_observing(edge_counts(edge_set.edges), n=F.count("*"), widest=F.max(degree))
-        # A hub holds over a quarter of a task's share of the arcs: there are under four per partition.
-        hub_degree = max(MIN_HUB_DEGREE, n_arcs // (4 * partitions))
-        has_hubs = (seen["widest"] or 0) > hub_degree
-        is_hub = is_one_of("id", [row.id for row in vertices.where(degree > hub_degree).collect()] if has_hubs else [])
-
-        listed = ", ".join("src, true, dst" if forward else "dst, false, src" for forward in ways)
-        arcs = edge_set.edges.selectExpr(f"stack({len(ways)}, {listed}) AS (id, forward, neighbor)")
-        saved = [_neighbor_lists(arcs.where(~is_hub), ["id"])]
-        if has_hubs:
-            salt = F.pmod(F.xxhash64("neighbor"), F.lit(partitions)).cast("int")
-            saved.append(_neighbor_lists(arcs.where(is_hub).withColumn("salt", salt), ["id", "salt"]))
+        if hubs is None:
+            lists = [_neighbor_lists(arcs, ["id"])]
+        else:
+            piece = F.pmod(F.hash(F.coalesce("successor", "predecessor")), F.col("n_pieces"))
+            lists = [
+                _neighbor_lists(arcs.join(hubs, "id", "left_anti"), ["id"]),
+                _neighbor_lists(arcs.join(hubs, "id").withColumn("piece", piece), ["id", "piece"]),
+            ]
         try:
-            yield Adjacency(vertices, seen["n"], saved[0], saved[1] if has_hubs else None, is_hub, partitions)
+            yield Adjacency(vertices, seen["n"], partitions, lists[0], hubs, *lists[1:])
         finally:
-            for lists in saved:
-                release(lists.unpersist())
+            for saved in lists:
+                release(saved.unpersist())
             release(vertices)
 
 
@@ -118,47 +145,33 @@ def iterate(state: DataFrame, step: Step, keep: bool = False, **aggregates: Colu
         previous = state
 
 
-def converge(state: DataFrame, step: Step) -> DataFrame:
-    """The state in which no row is `active` any more."""
-    for state, _ in iterate(state, step):
-        pass
-    return state
-
-
-def merge(state: DataFrame, arrivals: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Combine the state with what has arrived, where a column that one side lacks counts as null.
-
-    Both sides are partitioned by `keys`, so this adds no shuffle. An outer join would square the
-    planner's size estimate on every hop, until computing that number stalls the job.
-    """
-    return state.unionByName(arrivals, allowMissingColumns=True).groupBy(*keys).agg(*aggregates)
-
-
-def spread_maxima(adjacency: Adjacency, start: DataFrame, ways: Mapping[str, Sequence[bool]]) -> DataFrame:
-    """Give each vertex, for every column in `ways`, the greatest value that can travel to it that way.
+def spread_maxima(adjacency: Adjacency, start: DataFrame, ways: Mapping[str, Sequence[int]]) -> DataFrame:
+    """Give each vertex, for every column in `ways`, the greatest value that can travel to it those ways.
 
     `start` has a row for each vertex of the adjacency, with null where a vertex has no value yet.
     """
-    travels = {name: f"{name}_moved AND forward IN ({', '.join(map(str, way))})" for name, way in ways.items()}
-    sends = F.expr(" OR ".join(travels.values()))
-    offers = [F.expr(f"max(IF({travel}, {name}, NULL)) AS {name}_offer") for name, travel in travels.items()]
-    maxima = [F.max(column).alias(column) for name in ways for column in (name, f"{name}_offer")]
-    moved = {name: f"coalesce({name}_offer > {name}, {name}_offer IS NOT NULL)" for name in ways}
-    outcome = [
-        F.col("id"),
-        *[F.expr(f"greatest({name}, {name}_offer) AS {name}") for name in ways],
-        *[F.expr(f"{test} AS {name}_moved") for name, test in moved.items()],
-        F.expr(f"{' OR '.join(moved.values())} AS active"),
-    ]
+    forward, backward = (" OR ".join(f"{name}_moved" for name in ways if way in ways[name]) for way in BOTH_WAYS)
+    maxima = [F.expr(f"max(IF(way = {OWN}, {name}, NULL)) AS {name}_before") for name in ways]
+    maxima += [F.max(F.when(F.col("way").isin(OWN, *ways[name]), F.col(name))).alias(name) for name in ways]
+    moved = {name: f"{name} IS DISTINCT FROM {name}_before" for name in ways}
+    flags = [f"{test} AS {name}_moved" for name, test in moved.items()] + [f"{' OR '.join(moved.values())} AS active"]
 
     def step(state: DataFrame) -> DataFrame:
-        arrivals = adjacency.follow(state.where("active"), sends).groupBy("id").agg(*offers)
-        return merge(state, arrivals, ["id"], maxima).select(*outcome)
+        copies = adjacency.send(state, forward or "false", backward or "false")
+        return copies.groupBy("id").agg(*maxima).selectExpr("id", *ways, *flags)
+
+    start = start.withColumns({f"{name}_moved": F.col(name).isNotNull() for name in ways})
+    return adjacency.converge(start, step).select("id", *ways)
+
 
-    flags = {f"{name}_moved": F.col(name).isNotNull() for name in ways}
-    return converge(start.withColumns({**flags, "active": F.lit(True)}), step).select("id", *ways)
+def _copies(paired: DataFrame, carried: Sequence[str], receivers: Mapping[int, str]) -> DataFrame:
+    listed = ", ".join(f"{way}, {ids}" for way, ids in receivers.items())
+    addressed = paired.selectExpr(*carried, f"stack({len(receivers)}, {listed}) AS (way, receivers)")
+    return addressed.selectExpr(*carried, "way", "explode(receivers) AS id")
 
 
 def _neighbor_lists(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lists = arcs.repartition(*keys).groupBy(*keys, "forward").agg(F.collect_list("neighbor").alias("neighbors"))
+    lists = arcs.repartition(*keys).groupBy(*keys).agg(
+        F.collect_list("successor").alias("successors"), F.collect_list("predecessor").alias("predecessors")
+    )
     return checkpoint(lists.sortWithinPartitions(*keys)).persist()

@@ -15,7 +15,7 @@ from tallygraph.sources.tables import read_table
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.storage import scratch_folder
 from tallygraph.streaming import batch_learning, batches, links, live, monitors
-from tallygraph.streaming.ingest import distinct_messages, land_census
+from tallygraph.streaming.ingest import census_payloads, distinct_messages, land_census
 from tallygraph.streaming.runner import Schedule
 
 # How many messages the census topic is declared to hold.
@@ -29,7 +29,7 @@ def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all that the topic holds now as one batch job, to rebuild a landed table without a consumer."""
-    messages = read_table(spark, data_dir, "census_messages").select(*MESSAGE_KEY, "sent_at", "payload")
+    messages = census_payloads(read_table(spark, data_dir, "census_messages"))
     return parse_records(distinct_messages(messages), on_error="drop")
 
 

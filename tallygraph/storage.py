@@ -16,6 +16,11 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.session import settings
+
+# A task that writes to only a few folders keeps a file open in each, rather than sorting its rows.
+_FEW_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": 4}
+
 _RUN_FOLDER = f"tallygraph-{uuid.uuid4().hex}"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -77,7 +82,8 @@ def scratch_scope() -> Iterator[None]:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` as the Parquet table at `path`, in place of any earlier version, and read it back."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    with settings(df.sparkSession, _FEW_FOLDERS if partition_by else {}):
+        writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored
 
@@ -93,12 +99,18 @@ def require_separate(source: DataFrame, path: str) -> None:
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Compute `df` once into a scratch table. Suits wide results whose readers need few columns."""
+    """Compute `df` once into a scratch table. Suits results as large as the input, or read in part."""
     return write_table(df, scratch_folder(df.sparkSession, name))
 
 
+def stage_counting(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Stage `df` and count its rows in the same pass."""
+    observation = Observation()
+    return stage(df.observe(observation, F.count("*").alias("rows")), name), observation.get["rows"]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage. Suits narrow results, and keeps their partitioning."""
+    """Compute `df` once and cut its lineage. Quicker than a table for few rows, and keeps the partitioning."""
     shared_folder(df.sparkSession)
     saved = df.checkpoint(eager=True)
     _on_leaving_scope(lambda: release(saved))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tallygraph.operators.cleaning import has_unknown
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
 from tallygraph.sources.records import is_well_formed, parse_messages
+from tallygraph.storage import checkpoint, child
 from tallygraph.streaming.epochs import EpochTable, RunningTotals
 from tallygraph.streaming.runner import Handler, Schedule, run_stream
-from tallygraph.storage import checkpoint, child
 
 # The offset ranges of a micro-batch are described by at most this many conditions on the scan.
 _MAX_RANGES = 32
@@ -48,6 +48,11 @@ class Landing:
         return self.messages.where(wanted).select(*MESSAGE_KEY, "sent_at", *CENSUS.names)
 
 
+def census_payloads(messages: DataFrame) -> DataFrame:
+    """The parts of an envelope that the census consumers use."""
+    return messages.select(*MESSAGE_KEY, "sent_at", "payload")
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Parse census messages and add `status`: 'malformed', 'missing' if an answer is unknown, or 'clean'."""
     status = F.when(~is_well_formed(), "malformed").when(has_unknown(INCOME), "missing").otherwise("clean")
@@ -55,8 +60,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row for each message; redeliveries are copies, so any will do."""
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    """One row for each message. Redeliveries are exact copies, so whole rows are hashed and nothing is sorted."""
+    return messages.distinct()
 
 
 def unseen_messages(batch: DataFrame, landed: EpochTable, epoch: int) -> DataFrame:
@@ -79,17 +84,20 @@ def land(
     stream: DataFrame,
     output: str,
     schedule: Schedule = Schedule(),
+    prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
     then: Handler | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append one row for each message to the table `messages` under `output`, and return that table.
 
-    The stream may have any columns beside the message key. `then` is given the rows of each epoch.
+    The stream may have any columns beside the message key. `prepare` turns the new messages into the
+    table's rows; work that widens them belongs there, after the shuffle that removes redeliveries.
+    `then` is given the stored rows of each epoch.
     """
-    landed = EpochTable(stream.sparkSession, child(output, "messages"), stream.schema, partition_by)
+    landed = EpochTable(stream.sparkSession, child(output, "messages"), prepare(stream).schema, partition_by)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = landed.write(unseen_messages(batch, landed, epoch), epoch)
+        rows = landed.write(prepare(unseen_messages(batch, landed, epoch)), epoch)
         if then is not None:
             then(rows, epoch)
 
@@ -99,9 +107,11 @@ def land(
 
 def land_census(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> Landing:
     """Land the census topic with a folder for each `status`. Malformed messages keep their bytes."""
-    parsed = classify_messages(messages.select(*MESSAGE_KEY, "sent_at", "payload"))
-    parsed = parsed.withColumn("payload", F.when(F.col("status") == "malformed", F.col("payload")))
-    return Landing(land(parsed, output, schedule, partition_by=["status"]))
+
+    def parse(fresh: DataFrame) -> DataFrame:
+        return classify_messages(fresh).withColumn("payload", F.when(F.col("status") == "malformed", F.col("payload")))
+
+    return Landing(land(census_payloads(messages), output, schedule, parse, partition_by=["status"]))
 
 
 def accumulate(
@@ -110,11 +120,13 @@ def accumulate(
     partial: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
     schedule: Schedule = Schedule(),
+    prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
 ) -> DataFrame:
     """Keep running totals over the distinct messages of a stream in the table `totals` under `output`.
 
-    `partial` turns messages into rows that `combine` can reduce, in any grouping, to one row per key.
+    `partial` turns landed messages into rows that `combine` can reduce, in any grouping, to one row per key.
     """
-    totals = RunningTotals(stream.sparkSession, child(output, "totals"), combine(partial(stream)).schema, combine)
-    land(stream, output, schedule, then=lambda rows, epoch: totals.update(combine(partial(rows)), epoch))
+    schema = combine(partial(prepare(stream))).schema
+    totals = RunningTotals(stream.sparkSession, child(output, "totals"), schema, combine)
+    land(stream, output, schedule, prepare, then=lambda rows, epoch: totals.update(combine(partial(rows)), epoch))
     return totals.read()

@@ -10,7 +10,7 @@ from tallygraph.operators.encoding import assign_codes, category_cells
 from tallygraph.operators.merging import latest_per_key
 from tallygraph.operators.ordering import preceding_totals
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
-from tallygraph.streaming.ingest import accumulate, classify_messages
+from tallygraph.streaming.ingest import accumulate, census_payloads, classify_messages
 from tallygraph.streaming.runner import Schedule
 
 TEXT_COLUMNS = tuple(field.name for field in CENSUS if isinstance(field.dataType, StringType))
@@ -52,8 +52,10 @@ def running_dictionary(messages: DataFrame, output: str, schedule: Schedule = Sc
             F.sum("n_records").alias("n_records"), F.min("first_sent_at").alias("first_sent_at")
         )
 
-    clean = classify_messages(messages).where(F.col("status") == "clean").select(*MESSAGE_KEY, "sent_at", *TEXT_COLUMNS)
-    return assign_codes(accumulate(clean, output, partial, combine, schedule))
+    def clean(fresh: DataFrame) -> DataFrame:
+        return classify_messages(fresh).where(F.col("status") == "clean").select(*MESSAGE_KEY, "sent_at", *TEXT_COLUMNS)
+
+    return assign_codes(accumulate(census_payloads(messages), output, partial, combine, schedule, clean))
 
 
 def latest_records(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -69,8 +71,10 @@ def latest_records(messages: DataFrame, output: str, schedule: Schedule = Schedu
     def combine(versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, INCOME.key, newest, n_versions=F.sum("n_versions"))
 
-    records = classify_messages(messages).where(F.col("status") != "malformed").select(*CENSUS.names, *newest)
-    return accumulate(records, output, partial, combine, schedule)
+    def records(fresh: DataFrame) -> DataFrame:
+        return classify_messages(fresh).where(F.col("status") != "malformed").select(*CENSUS.names, *newest)
+
+    return accumulate(census_payloads(messages), output, partial, combine, schedule, records)
 
 
 def offset_audit(messages: DataFrame, late_after: str = "10 minutes") -> DataFrame:

@@ -44,12 +44,13 @@ def route(request, spark, monkeypatch):
     if request.param == "small":
         yield
         return
-    monkeypatch.setattr(traversal, "MIN_HUB_DEGREE", 5)
+    monkeypatch.setattr(traversal, "MAX_LIST_LENGTH", 5)
     monkeypatch.setattr(traversal, "partitions_for", lambda *args, **limits: 5)
     monkeypatch.setattr(components, "MAX_PIECE_EDGES", 4)
     monkeypatch.setattr(shards, "MAX_SHARD_EDGES", 30)
     monkeypatch.setattr(paths, "MAX_SOURCES", 24)
-    monkeypatch.setattr(paths, "LANE_WIDTH", 5)
+    monkeypatch.setattr(paths, "COUNTING_WIDTH", 5)
+    monkeypatch.setattr(paths, "PLAIN_WIDTH", 5)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
