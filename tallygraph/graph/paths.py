@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import long_array
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import BACKWARD, BOTH_WAYS, FORWARD, OWN, Adjacency, Step, iterate, traversal
+from tallygraph.graph.traversal import BACKWARD, BOTH_WAYS, FORWARD, OWN, Adjacency, Hop, traversal
 from tallygraph.operators.merging import union_all
 from tallygraph.session import small_table
 from tallygraph.storage import checkpoint, release, stage
@@ -114,8 +114,7 @@ class PathSearch:
 def path_search(adjacency: Adjacency, lanes: Lanes, max_hops: int | None = None) -> Iterator[PathSearch]:
     """Run the searches. Results must be stored inside the block; after `max_hops`, only distances make sense."""
     start = _start(adjacency, lanes)
-    hops = iterate(start, _advance(adjacency, lanes), keep=True)
-    levels = [state for state, _ in itertools.islice(hops, max_hops)]
+    levels = [level.rows for level in adjacency.walk(start, _advance(lanes), max_hops=max_hops, keep=True)]
     try:
         yield PathSearch(adjacency, lanes, [start, *levels])
     finally:
@@ -176,7 +175,7 @@ def _start(adjacency: Adjacency, lanes: Lanes) -> DataFrame:
     return small_table(adjacency.lists.sparkSession, rows, schema)
 
 
-def _advance(adjacency: Adjacency, lanes: Lanes) -> Step:
+def _advance(lanes: Lanes) -> Hop:
     """The step from one level to the next. Bit i of `seen` tells that search i of the lane has been here.
 
     A count that comes too late to be fresh is passed on with the others, but all that it reaches from
@@ -185,15 +184,14 @@ def _advance(adjacency: Adjacency, lanes: Lanes) -> Step:
     forward, backward = (f"active AND lane {test} {lanes.n_forward}" for test in ("<", ">="))
     sums = ", ".join(f"sum(paths[{slot}])" for slot in lanes.counted_slots)
     totals = [
-        F.expr(f"bit_or(IF(way = {OWN}, seen, 0L)) AS seen"),
-        F.expr("bit_or(fresh) AS offered"),
-        F.expr("max(hops) + 1 AS hops"),
-        F.expr(f"CAST(array({sums}) AS array<double>) AS paths"),
+        f"bit_or(IF(way = {OWN}, seen, 0L)) AS seen",
+        "bit_or(fresh) AS offered",
+        "max(hops) + 1 AS hops",
+        f"CAST(array({sums}) AS array<double>) AS paths",
     ]
     # A single lane is grouped by vertex alone, which leaves the state beside the lists for the next hop.
     keys, lane = (["id"], "0 AS lane") if len(lanes.starts) == 1 else (["lane", "id"], "lane")
     is_active = "offered & ~seen != 0"
     outcome = [lane, "id", "seen | offered AS seen", "offered & ~seen AS fresh", "hops"]
     outcome += [f"IF({is_active}, paths, NULL) AS paths", f"{is_active} AS active"]
-
-    return lambda state: adjacency.send(state, forward, backward).groupBy(*keys).agg(*totals).selectExpr(*outcome)
+    return Hop(keys, totals, outcome, forward, backward)

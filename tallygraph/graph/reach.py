@@ -10,11 +10,11 @@ import itertools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import FORWARD, OWN, Adjacency, Step, iterate, traversal
+from tallygraph.graph.traversal import FORWARD, OWN, Adjacency, Hop, traversal
 from tallygraph.storage import checkpoint, release
 
 
@@ -53,33 +53,37 @@ class Bitmaps:
             f"CAST(pmod(xxhash64(id, {self.seed}, 0), {self.n_bits}) AS INT) AS bit",
         )
         sampled = lanes.where(f"pmod(xxhash64(id, {self.seed}, 1), CAST(pow({self.thinning}, lane) AS BIGINT)) = 0")
-        words = [f"IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0L) AS {word}" for index, word in enumerate(self.words)]
+        words = [f"IF(bit DIV 64 = {no}, shiftleft(1L, bit % 64), 0L) AS {word}" for no, word in enumerate(self.words)]
         return sampled.selectExpr(
             "lane", "id", *words, "1 AS n_set", "1 AS n_own", "0 AS hops", "0D AS total_hops", "true AS active"
         )
 
-    def step(self, adjacency: Adjacency) -> Step:
-        """Grow each vertex's set by the sets of its predecessors, and add the newcomers to `total_hops`."""
-        totals = [F.expr(f"bit_or({word}) AS {word}") for word in self.words] + [F.expr("max(hops) + 1 AS hops")]
-        totals += [F.expr(f"max(IF(way = {OWN}, {name}, 0)) AS {name}") for name in ("n_set", "n_own", "total_hops")]
-        now_set = F.expr(" + ".join(f"bit_count({word})" for word in self.words))
-        added = f"IF(now_set > n_set, hops * ({self.count('now_set')} - {self.count('n_set')}), 0D)"
-        outcome = ["lane", "id", *self.words, "now_set AS n_set", "n_own", "hops"]
-        outcome += [f"total_hops + {added} AS total_hops", "now_set > n_set AS active"]
-
-        def step(state: DataFrame) -> DataFrame:
-            united = adjacency.send(state, forward="active").groupBy("lane", "id").agg(*totals)
-            return united.withColumn("now_set", now_set).selectExpr(*outcome)
-
-        return step
-
-    def size_share(self, n_lanes: int) -> Column:
-        """The part of a set's size that one lane answers for. Over all lanes these add up to the size."""
+    def is_usable(self, n_set: str, n_lanes: int) -> str:
+        """SQL for whether a lane with that many bits set is within its capacity. The last one always is."""
+        return f"(lane = {n_lanes - 1} OR {self.count(n_set)} <= {self.capacity})"
+
+    def grow(self, n_lanes: int) -> Hop:
+        """Unite each vertex's set with those of its predecessors, and add the newcomers to `total_hops`.
+
+        A lane that has once been sent in an overfull state is of no more use there or further on, and stays put.
+        """
+        united = [f"bit_or({word})" for word in self.words]
+        totals = [f"{bits} AS {word}" for bits, word in zip(united, self.words, strict=True)]
+        totals += [f"{' + '.join(f'bit_count({bits})' for bits in united)} AS n_set", "max(hops) + 1 AS hops"]
+        own = {"n_set": "n_before", "n_own": "n_own", "total_hops": "total_hops"}
+        totals += [f"max(IF(way = {OWN}, {name}, 0)) AS {alias}" for name, alias in own.items()]
+        added = f"IF(n_set > n_before, hops * ({self.count('n_set')} - {self.count('n_before')}), 0D)"
+        outcome = ["lane", "id", *self.words, "n_set", "n_before", "n_own", "hops", f"total_hops + {added} AS total_hops"]
+        outcome.append(f"n_set > n_before AND {self.is_usable('n_before', n_lanes)} AS active")
+        return Hop(["lane", "id"], totals, outcome, forward="active")
+
+    def size_share(self, n_set: str, n_lanes: int) -> str:
+        """SQL for the part of a set's size that one lane answers for. Over all lanes these add up to the size."""
         scale = f"pow({self.thinning}, lane)"
-        size = f"{self.count('n_set')} * {scale}"
+        size = f"{self.count(n_set)} * {scale}"
         ceiling = f"IF(lane = {n_lanes - 1}, {size}, {self.capacity} * {scale})"
         floor = f"IF(lane = 0, 1, {self.capacity / self.thinning} * {scale})"
-        return F.expr(f"greatest(least({size}, {ceiling}) - {floor}, 0D)")
+        return f"greatest(least({size}, {ceiling}) - {floor}, 0D)"
 
 
 # A ratio within one set needs far fewer bits than the size of the set does.
@@ -90,9 +94,9 @@ PAIR_COUNT_SKETCH = Bitmaps(n_bits=2048, thinning=4)
 def mean_distances(edge_set: EdgeSet, sketch: Bitmaps = MEAN_DISTANCE_SKETCH) -> DataFrame:
     """Estimate `mean_hops`, the mean distance from the vertices that reach each `id`, where any does."""
     with traversal(edge_set, [FORWARD], weight=len(sketch.words)) as adjacency:
-        final = adjacency.converge(sketch.start(adjacency), sketch.step(adjacency))
-        last_lane = sketch.n_lanes(adjacency.n_vertices) - 1
-        usable = final.where(f"lane = {last_lane} OR {sketch.count('n_set')} <= {sketch.capacity}")
+        n_lanes = sketch.n_lanes(adjacency.n_vertices)
+        final = adjacency.converge(sketch.start(adjacency), sketch.grow(n_lanes))
+        usable = final.where(sketch.is_usable("n_set", n_lanes))
         mean = F.expr(f"try_divide(total_hops, {sketch.count('n_set')} - n_own)")
         finest = usable.groupBy("id").agg(F.min_by(mean, "lane").alias("mean_hops"))
         # A lone predecessor can hash onto the vertex's own bit and go unnoticed.
@@ -105,12 +109,10 @@ def mean_distances(edge_set: EdgeSet, sketch: Bitmaps = MEAN_DISTANCE_SKETCH) ->
 def pairs_within(edge_set: EdgeSet, max_hops: int, sketch: Bitmaps = PAIR_COUNT_SKETCH) -> list[float]:
     """Estimate how many ordered pairs of different vertices lie within 1, 2, ... `max_hops` hops."""
     with traversal(edge_set, [FORWARD], weight=len(sketch.words)) as adjacency:
-        pairs = F.coalesce(F.sum(sketch.size_share(sketch.n_lanes(adjacency.n_vertices))), F.lit(0.0))
-        hops = iterate(sketch.start(adjacency), sketch.step(adjacency), pairs=pairs)
-        counts = []
-        for state, observed in itertools.islice(hops, max_hops):
-            counts.append(observed["pairs"])
-        release(state)
-    # The pairs within one hop are the edges, and a search that has ended finds no more pairs.
-    counts = [float(edge_set.size), *counts[1:], *[0.0] * (max_hops - len(counts))]
-    return list(itertools.accumulate(counts, max))
+        n_lanes = sketch.n_lanes(adjacency.n_vertices)
+        growth = F.expr(f"sum({sketch.size_share('n_set', n_lanes)} - {sketch.size_share('n_before', n_lanes)})")
+        stops = list(adjacency.walk(sketch.start(adjacency), sketch.grow(n_lanes), max_hops=max_hops, growth=growth))
+        release(stops[-1].rows)
+    # A walk that has ended finds no more pairs, and the pairs within one hop are known: they are the edges.
+    added = [stop.observed["growth"] or 0.0 for stop in stops] + [0.0] * (max_hops - len(stops))
+    return [float(edge_set.size), *[max(float(edge_set.size), total) for total in itertools.accumulate(added)][1:]]

@@ -16,7 +16,7 @@ from tallygraph.functions.numbers import whole_quotient
 from tallygraph.graph import paths
 from tallygraph.graph.kernels import PATH_SUM_COLUMNS, path_sums_of_piece
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import FORWARD, OWN, traversal
+from tallygraph.graph.traversal import FORWARD, OWN, Hop, traversal
 from tallygraph.operators.joins import checkpoint_measuring, lookup_join
 from tallygraph.operators.merging import union_all
 from tallygraph.operators.ordering import number_rows
@@ -42,14 +42,14 @@ def reachability_shards(edge_set: EdgeSet, landmarks: DataFrame) -> DataFrame:
     start = landmarks.select(
         F.greatest("up", "down").alias("shard"), "id", F.lit(True).alias("is_source"), F.lit(True).alias("active")
     )
-    known = F.expr(f"max(IF(way = {OWN}, is_source, NULL)) AS known")
+    hop = Hop(
+        keys=["shard", "id"],
+        totals=[f"max(IF(way = {OWN}, is_source, NULL)) AS known"],
+        outcome=["shard", "id", "known <=> true AS is_source", "known IS NULL AS active"],
+        forward="active",
+    )
     with traversal(edge_set, [FORWARD]) as adjacency:
-
-        def step(state: DataFrame) -> DataFrame:
-            reached = adjacency.send(state, forward="active").groupBy("shard", "id").agg(known)
-            return reached.selectExpr("shard", "id", "known <=> true AS is_source", "known IS NULL AS active")
-
-        members = adjacency.converge(start, step).withColumn("src", F.col("id"))
+        members = adjacency.converge(start, hop).withColumn("src", F.col("id"))
         edges = adjacency.send(members, forward="true", own=False)
         return stage(edges.select("shard", "src", F.col("id").alias("dst"), "is_source"), "shards")
 

@@ -3,13 +3,17 @@
 The neighbour lists are partitioned once and never shuffled again. A hop joins a state table to them,
 copies each row to its own vertex and to the neighbours, and combines what meets at each vertex, first
 within a task and then across the shuffle. The state is checkpointed every few hops.
+
+Most of a graph settles early while a few long chains go on. From then on the settled rows rest where they
+are, and a hop shuffles only the rows that something arrives at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +24,6 @@ from tallygraph.operators.joins import broadcast_if_small
 from tallygraph.session import partitions_for, settings
 from tallygraph.storage import checkpoint, checkpoint_observing, release
 
-Step = Callable[[DataFrame], DataFrame]
-
 # The `way` by which a copy of a row came to its vertex.
 OWN, FORWARD, BACKWARD = 0, 1, -1
 BOTH_WAYS = (FORWARD, BACKWARD)
@@ -31,6 +33,9 @@ MAX_EDGES_PER_TASK = 2_000_000
 # A vertex with more neighbours is a hub, whose list is cut into pieces of about this length.
 MAX_LIST_LENGTH = 250_000
 HOPS_PER_CHECKPOINT = 4
+# Settled rows are put to rest once they number this many per hop of a job, and this share of all rows.
+MIN_RESTING_ROWS = 100_000
+MIN_RESTING_SHARE = 0.95
 
 # Without adaptive execution a checkpoint remembers its partitioning. Size estimates are meaningless
 # after a few hops, so nothing is planned from them. All hops share their generated code, and a hop's
@@ -46,6 +51,30 @@ _LOOP_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Hop:
+    """One step of a walk, in SQL expressions.
+
+    Rows go `forward` and `backward` where those conditions hold. The copies that share `keys` are reduced by
+    the aggregates in `totals`, and `outcome` makes the next row of them, with the flag `active`. An older
+    version of a row among the copies must make no difference.
+    """
+
+    keys: Sequence[str]
+    totals: Sequence[str]
+    outcome: Sequence[str]
+    forward: str = "false"
+    backward: str = "false"
+
+
+class Checkpoint(NamedTuple):
+    """A walk's `rows` with the aggregates `observed` on them. `resting` has the latest version of all others."""
+
+    rows: DataFrame
+    observed: dict
+    resting: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Adjacency:
     """The `id`, `in_degree` and `out_degree` of the `vertices` that have an edge, and their neighbour `lists`.
@@ -76,19 +105,55 @@ class Adjacency:
         pieces = at_hubs.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
         return copies.unionByName(_copies(pieces.join(self.hub_lists, ["id", "piece"]), carried, receivers))
 
-    def converge(self, state: DataFrame, step: Step) -> DataFrame:
-        """Repeat `step` until no row is `active`, and return the checkpointed final state.
-
-        A hop past hubs reads the state twice, so a plan of several such hops would double with each.
+    def walk(
+        self,
+        rows: DataFrame,
+        hop: Hop,
+        stride: int = 1,
+        max_hops: int | None = None,
+        keep: bool = False,
+        **aggregates: Column,
+    ) -> Iterator[Checkpoint]:
+        """Repeat `hop` until no row is `active` or `max_hops` are done, with a checkpoint every `stride` at most.
+
+        A checkpoint's files are removed once the next one is safe, unless `keep` is set.
         """
-
-        def several_hops(state: DataFrame) -> DataFrame:
-            for _ in range(HOPS_PER_CHECKPOINT if self.hubs is None else 1):
-                state = step(state)
-            return state
-
-        *_, (final, _) = iterate(state, several_hops)
-        return final
+        aggregates |= {"n_rows": F.count("*"), "n_active": F.count_if("active")}
+        totals, resting, spent, n_hops = list(map(F.expr, hop.totals)), None, None, 0
+        try:
+            while max_hops is None or n_hops < max_hops:
+                # With hubs or resting rows a hop reads its input twice, so a plan of several would double with each.
+                for _ in range(stride if self.hubs is None and resting is None else 1):
+                    rows = self._meet(rows, hop, resting).groupBy(*hop.keys).agg(*totals).selectExpr(*hop.outcome)
+                    n_hops += 1
+                rows, observed = checkpoint_observing(rows, **aggregates)
+                if spent is not None and not keep:
+                    release(spent)
+                yield Checkpoint(rows, observed, resting)
+                if not observed["n_active"]:
+                    return
+                spent, n_settled = rows, observed["n_rows"] - observed["n_active"]
+                enough = max(MIN_RESTING_ROWS * stride, MIN_RESTING_SHARE * observed["n_rows"])
+                if resting is None and n_settled >= enough:
+                    spent, resting, rows = None, rows.where("NOT active").persist(), rows.where("active")
+        finally:
+            if resting is not None:
+                resting.unpersist()
+
+    def converge(self, rows: DataFrame, hop: Hop) -> DataFrame:
+        """All rows as they are when none is `active` any more, checkpointed."""
+        *_, (rows, _, resting) = self.walk(rows, hop, HOPS_PER_CHECKPOINT)
+        if resting is None:
+            return rows
+        return checkpoint(resting.join(rows.hint("shuffle_hash"), list(hop.keys), "left_anti").unionByName(rows))
+
+    def _meet(self, rows: DataFrame, hop: Hop, resting: DataFrame | None) -> DataFrame:
+        copies = self.send(rows, hop.forward, hop.backward)
+        if resting is None:
+            return copies
+        receivers = copies.where(F.col("way") != OWN).select(*hop.keys).distinct()
+        woken = resting.join(receivers.hint("shuffle_hash"), list(hop.keys), "left_semi")
+        return copies.unionByName(woken.withColumn("way", F.lit(OWN)))
 
 
 @contextmanager
@@ -128,40 +193,21 @@ def traversal(edge_set: EdgeSet, ways: Sequence[int] = BOTH_WAYS, weight: float
             release(vertices)
 
 
-def iterate(state: DataFrame, step: Step, keep: bool = False, **aggregates: Column) -> Iterator[tuple[DataFrame, dict]]:
-    """Apply `step` until no row is `active`, yielding each checkpointed state with its `aggregates`.
-
-    A state's files are removed once the next state is safe, unless `keep` is set.
-    """
-    aggregates["n_active"] = F.count_if("active")
-    previous = None
-    while True:
-        state, observed = checkpoint_observing(step(state), **aggregates)
-        if previous is not None and not keep:
-            release(previous)
-        yield state, observed
-        if not observed["n_active"]:
-            return
-        previous = state
-
-
 def spread_maxima(adjacency: Adjacency, start: DataFrame, ways: Mapping[str, Sequence[int]]) -> DataFrame:
     """Give each vertex, for every column in `ways`, the greatest value that can travel to it those ways.
 
     `start` has a row for each vertex of the adjacency, with null where a vertex has no value yet.
     """
-    forward, backward = (" OR ".join(f"{name}_moved" for name in ways if way in ways[name]) for way in BOTH_WAYS)
-    maxima = [F.expr(f"max(IF(way = {OWN}, {name}, NULL)) AS {name}_before") for name in ways]
-    maxima += [F.max(F.when(F.col("way").isin(OWN, *ways[name]), F.col(name))).alias(name) for name in ways]
-    moved = {name: f"{name} IS DISTINCT FROM {name}_before" for name in ways}
-    flags = [f"{test} AS {name}_moved" for name, test in moved.items()] + [f"{' OR '.join(moved.values())} AS active"]
-
-    def step(state: DataFrame) -> DataFrame:
-        copies = adjacency.send(state, forward or "false", backward or "false")
-        return copies.groupBy("id").agg(*maxima).selectExpr("id", *ways, *flags)
-
+    senders = (" OR ".join(f"{name}_moved" for name in ways if way in ways[name]) or "false" for way in BOTH_WAYS)
+    totals, flags = [], []
+    for name, allowed in ways.items():
+        totals.append(f"max(IF(way = {OWN}, {name}, NULL)) AS {name}_before")
+        totals.append(f"max(IF(way IN {(OWN, *allowed)}, {name}, NULL)) AS {name}")
+        flags.append(f"{name} IS DISTINCT FROM {name}_before")
+    moved = [f"{flag} AS {name}_moved" for name, flag in zip(ways, flags, strict=True)]
+    outcome = ["id", *ways, *moved, f"{' OR '.join(flags)} AS active"]
     start = start.withColumns({f"{name}_moved": F.col(name).isNotNull() for name in ways})
-    return adjacency.converge(start, step).select("id", *ways)
+    return adjacency.converge(start, Hop(["id"], totals, outcome, *senders)).select("id", *ways)
 
 
 def _copies(paired: DataFrame, carried: Sequence[str], receivers: Mapping[int, str]) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallygraph.graph import centrality, components, paths, shards, traversal
+from tallygraph.graph import centrality, components, paths, reach, shards, traversal
 from tallygraph.graph.model import Graph
 from tallygraph.schemas import LINKS
 from tallygraph.session import settings, small_table
@@ -40,11 +40,13 @@ def graph(spark):
 
 @pytest.fixture(params=["small", "as if large"])
 def route(request, spark, monkeypatch):
-    """Make the small graph take the routes of a large one: hubs split, nothing broadcast, no piece in a task."""
+    """Make the small graph take the routes of a large one: hubs split, rows at rest, nothing broadcast."""
     if request.param == "small":
         yield
         return
     monkeypatch.setattr(traversal, "MAX_LIST_LENGTH", 5)
+    monkeypatch.setattr(traversal, "MIN_RESTING_ROWS", 1)
+    monkeypatch.setattr(traversal, "MIN_RESTING_SHARE", 0.3)
     monkeypatch.setattr(traversal, "partitions_for", lambda *args, **limits: 5)
     monkeypatch.setattr(components, "MAX_PIECE_EDGES", 4)
     monkeypatch.setattr(shards, "MAX_SHARD_EDGES", 30)
@@ -163,6 +165,17 @@ def test_the_betweenness_estimate_is_exact_when_every_vertex_is_sampled(graph, t
     assert dict(rows(centrality.estimate_betweenness(graph))) == pytest.approx(truth.betweenness(), rel=1e-6)
 
 
+def test_sketches_with_several_lanes_are_close_on_every_route(spark, route):
+    draw = random.Random(5)
+    edges = [(draw.randrange(1200), draw.randrange(1200)) for _ in range(4000)] + [(n, n + 1) for n in range(1199, 1208)]
+    truth, edge_set = AllPairs(range(1209), edges), graph_of(spark, range(1209), edges).path_edges
+    means = dict(rows(reach.mean_distances(edge_set)))
+    exact = {vertex: 1 / closeness for vertex, (_, closeness) in truth.closeness("in").items() if closeness}
+    assert set(means) == set(exact) and np.mean([abs(means[v] / exact[v] - 1) <= 0.1 for v in exact]) >= 0.95
+    pairs = reach.pairs_within(edge_set, 12, reach.Bitmaps(n_bits=512, thinning=2))
+    assert pairs == pytest.approx([truth.n_pairs_within(hops) for hops in range(1, 13)], rel=0.1)
+
+
 def test_the_top_vertices_have_finite_scores(spark):
     scores = [(1, float("nan")), (2, float("inf")), (3, None), (5, 1.0), (4, 1.0), (6, -2.0)]
     graph = Graph(small_table(spark, scores, "id bigint, views float"), small_table(spark, [], LINKS))
