@@ -16,7 +16,7 @@ from tallygraph.learning.elastic_net import Penalty
 from tallygraph.session import build_session
 from tallygraph.sources.lines import read_lines
 from tallygraph.sources.topics import message_source, open_topic
-from tallygraph.storage import scratch_scope, write_table
+from tallygraph.storage import child, scratch_scope, write_table
 from tallygraph.streaming import live
 from tallygraph.streaming.batches import BATCH_SIZE
 from tallygraph.streaming.ingest import land_census
@@ -76,7 +76,8 @@ def train_batches(
     spark: SparkSession, topic: str, output: str, batch_size: int, models: int, trees: int, depth: int
 ) -> DataFrame:
     """Train a classifier on each of the topic's first batches, and score them all on the last batch."""
-    metrics = census.train_batch_models(message_source(spark, topic), output, batch_size, models, Boosting(trees, depth))
+    messages = message_source(spark, topic)
+    metrics = census.train_batch_models(messages, output, batch_size, models, Boosting(trees, depth))
     return metrics.where("role != 'unused'").orderBy("batch_id")
 
 
@@ -115,8 +116,8 @@ def predict_edits(
 
 
 def query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
-    """Run a named query over a data folder, and write its result as Parquet."""
-    return write_table(plans.named_queries()[name](spark, data), output)
+    """Run a named query over a data folder, and write its result as a Parquet table of that name."""
+    return write_table(plans.named_queries()[name](spark, data), child(output, name))
 
 
 COMMANDS: Sequence[Callable[..., DataFrame | None]] = (

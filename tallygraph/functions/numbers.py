@@ -32,8 +32,8 @@ def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
 def ratio_text(numerator: Column, denominator: Column, decimals: int = 4) -> Column:
     """Write a ratio of two counts rounded half up, or give null if the denominator is 0.
 
-    The rounding is done on integers: as a double, a ratio such as 1/32 + 1/625 can land on the wrong
-    side of the half.
+    The rounding is done on integers: as a double, a ratio such as 3/20000 can land on the wrong side of
+    the half.
     """
     scale = 10**decimals
     units = whole_quotient(2 * scale * numerator.cast("bigint") + denominator, 2 * denominator)

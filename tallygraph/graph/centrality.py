@@ -91,7 +91,8 @@ def estimate_betweenness(graph: Graph, n_samples: int = 128, seed: int = 1) -> D
             shares = search.dependencies(by_position=True)
     scale = F.when(F.col("lane") < lanes.n_forward, sources.weight).otherwise(targets.weight)
     # Single precision is far finer than the sampling error, and hides the order of the additions.
-    total = shares.groupBy("id").agg(F.sum(F.col("betweenness") * scale).cast("float").cast("double").alias("betweenness"))
+    estimate = F.sum(F.col("betweenness") * scale).cast("float").cast("double")
+    total = shares.groupBy("id").agg(estimate.alias("betweenness"))
     return graph.vertices.join(total, "id", "left").select("id", zero_if_null("betweenness"))
 
 

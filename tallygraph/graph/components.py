@@ -73,7 +73,7 @@ def merge_components(components: DataFrame, edges: DataFrame) -> DataFrame:
     Components can only merge, so the search runs on the much smaller graph of the known components.
     """
     merged = _cycles(_component_edges(edges, components))
-    merged, small = checkpoint_measuring(merged.select(F.col("id").alias("component"), F.col("component").alias("merged")))
+    merged, small = checkpoint_measuring(merged.selectExpr("id AS component", "component AS merged"))
     moved = lookup_join(components, merged, "component", "left", small)
     moved = checkpoint(moved.select("id", F.coalesce("merged", "component").alias("component")))
     sizes = moved.groupBy("component").agg(F.count("*").alias("component_size")).where(F.col("component_size") > 1)

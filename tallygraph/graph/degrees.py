@@ -12,7 +12,9 @@ from tallygraph.graph.model import ENDS, Graph, join_ends
 def edge_counts(edges: DataFrame) -> DataFrame:
     """For each vertex with an edge, how many rows of `edges` enter and leave it, from one scan."""
     ends = edges.selectExpr("stack(2, dst, true, src, false) AS (id, enters)")
-    return ends.groupBy("id").agg(F.count_if("enters").alias("in_degree"), F.count_if(~F.col("enters")).alias("out_degree"))
+    return ends.groupBy("id").agg(
+        F.count_if("enters").alias("in_degree"), F.count_if(~F.col("enters")).alias("out_degree")
+    )
 
 
 def degrees(graph: Graph) -> DataFrame:
@@ -59,10 +61,11 @@ def adjacency_list(graph: Graph) -> DataFrame:
     A list is one value, so it has to fit one row. Repeats travel as counts and are expanded last.
     """
     pairs = graph.edges.groupBy("src", "dst").agg(F.count("*").cast("int").alias("repeats"))
-    runs = pairs.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list(F.struct("dst", "repeats"))).alias("runs"))
-    lists = runs.select("id", F.flatten(F.transform("runs", lambda run: F.array_repeat(run.dst, run.repeats))).alias("targets"))
-    targets = F.coalesce("targets", F.array().cast(lists.schema["targets"].dataType))
-    return graph.vertices.select("id").join(lists, "id", "left").withColumn("targets", targets)
+    in_order = F.sort_array(F.collect_list(F.struct("dst", "repeats")))
+    targets = F.flatten(F.transform(in_order, lambda run: F.array_repeat(run.dst, run.repeats)))
+    lists = pairs.groupBy(F.col("src").alias("id")).agg(targets.alias("targets"))
+    or_empty = F.coalesce("targets", F.array().cast(lists.schema["targets"].dataType))
+    return graph.vertices.select("id").join(lists, "id", "left").withColumn("targets", or_empty)
 
 
 def group_links(vertices: DataFrame, edges: DataFrame, group: str) -> DataFrame:
@@ -72,12 +75,14 @@ def group_links(vertices: DataFrame, edges: DataFrame, group: str) -> DataFrame:
     """
     labelled = join_ends(edges.select(*ENDS), vertices.select("id", F.col(group).alias("group"))).distinct()
     ends = labelled.withColumn("inside", F.col("src_group").eqNullSafe(F.col("dst_group"))).selectExpr(
-        "stack(2, src_group, IF(inside, 'internal', 'leaving'), dst_group, IF(inside, NULL, 'entering')) AS (group, kind)"
+        "stack(2, src_group, IF(inside, 'internal', 'leaving'), dst_group, IF(inside, NULL, 'entering'))"
+        " AS (group, kind)"
     )
     kinds = ("internal", "leaving", "entering")
-    links = ends.groupBy(F.col("group").alias(group)).agg(*[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds])
+    counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds]
+    links = ends.groupBy(F.col("group").alias(group)).agg(*counts)
     sizes = vertices.dropna(subset=group).groupBy(group).agg(F.count("*").alias("n_vertices"))
-    summary = sizes.join(links, group, "left").select(group, "n_vertices", *[zero_if_null(f"n_{kind}") for kind in kinds])
+    summary = sizes.join(links, group, "left").select(*sizes.columns, *map(zero_if_null, links.columns[1:]))
     return summary.withColumn("internal_share", F.try_divide("n_internal", F.col("n_internal") + F.col("n_leaving")))
 
 

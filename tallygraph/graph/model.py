@@ -102,7 +102,9 @@ def neighbors(graph: Graph, ids: DataFrame, directions: Sequence[str] = ("in", "
     """The distinct `id`, `direction` and `neighbor_id` around the vertices in `ids`, from one edge scan."""
     ends = {"out": ("src", "dst"), "in": ("dst", "src")}
     views = [
-        F.struct(F.col(ends[way][0]).alias("id"), F.lit(way).alias("direction"), F.col(ends[way][1]).alias("neighbor_id"))
+        F.struct(
+            F.col(ends[way][0]).alias("id"), F.lit(way).alias("direction"), F.col(ends[way][1]).alias("neighbor_id")
+        )
         for way in directions
     ]
     around = graph.edges.select(F.inline(F.array(*views)))

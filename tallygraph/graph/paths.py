@@ -130,7 +130,8 @@ def shortest_paths(edge_set: EdgeSet, sources: Sequence[int]) -> DataFrame:
 
 def source_betweenness(edge_set: EdgeSet, sources: Sequence[int]) -> DataFrame:
     """The `betweenness` that the paths from `sources` give to each `id` that they pass through."""
-    shares = _search_all(edge_set, BOTH_WAYS, [Lanes.pack(chunk) for chunk in _chunks(sources)], PathSearch.dependencies)
+    chunks = [Lanes.pack(chunk) for chunk in _chunks(sources)]
+    shares = _search_all(edge_set, BOTH_WAYS, chunks, PathSearch.dependencies)
     return shares.groupBy("id").agg(F.sum("betweenness").alias("betweenness"))
 
 

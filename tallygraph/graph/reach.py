@@ -73,7 +73,8 @@ class Bitmaps:
         own = {"n_set": "n_before", "n_own": "n_own", "total_hops": "total_hops"}
         totals += [f"max(IF(way = {OWN}, {name}, 0)) AS {alias}" for name, alias in own.items()]
         added = f"IF(n_set > n_before, hops * ({self.count('n_set')} - {self.count('n_before')}), 0D)"
-        outcome = ["lane", "id", *self.words, "n_set", "n_before", "n_own", "hops", f"total_hops + {added} AS total_hops"]
+        outcome = ["lane", "id", *self.words, "n_set", "n_before", "n_own", "hops"]
+        outcome.append(f"total_hops + {added} AS total_hops")
         outcome.append(f"n_set > n_before AND {self.is_usable('n_before', n_lanes)} AS active")
         return Hop(["lane", "id"], totals, outcome, forward="active")
 

@@ -42,9 +42,11 @@ def sample_ends(adjacency: Adjacency, n_samples: int, seed: int) -> tuple[Sample
         nearest = F.min("hops")
         detours = F.array(*[F.least(hops - nearest, F.lit(2)) for hops in to_hub], nearest)
         # A search along the edges from a hub describes the vertices it finds as targets.
-        near = checkpoint(search.distances().groupBy(F.col("forward").alias("is_target"), "id").agg(detours.alias("stratum")))
+        found = search.distances().groupBy(F.col("forward").alias("is_target"), "id")
+        near = checkpoint(found.agg(detours.alias("stratum")))
 
-    ends = vertices.selectExpr("id", "stack(2, false, out_degree, true, in_degree) AS (is_target, degree)").where("degree > 0")
+    roles = vertices.selectExpr("id", "stack(2, false, out_degree, true, in_degree) AS (is_target, degree)")
+    ends = roles.where("degree > 0")
     order = ["is_target", "stratum", "degree", F.xxhash64("id", F.lit(seed)), "id"]
     ranked = row_ordinal(ends.join(near, ["is_target", "id"], "left"), order)
     draw = random.Random(seed)
@@ -54,7 +56,10 @@ def sample_ends(adjacency: Adjacency, n_samples: int, seed: int) -> tuple[Sample
     ]
     chosen = sorted(ranked.where(is_one_of("ordinal", places)).select("ordinal", "is_target", "id").collect())
     sources, targets = ([row.id for row in chosen if row.is_target == is_target] for is_target in (False, True))
-    return Sample(sources, populations[0] / max(len(sources), 1)), Sample(targets, populations[1] / max(len(targets), 1))
+    return (
+        Sample(sources, populations[0] / max(len(sources), 1)),
+        Sample(targets, populations[1] / max(len(targets), 1)),
+    )
 
 
 def _spread(first: int, population: int, n_samples: int, draw: random.Random) -> list[int]:

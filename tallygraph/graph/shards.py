@@ -61,8 +61,12 @@ def path_sums(shards: DataFrame) -> DataFrame:
     `n_reached` and `hops_out` count what a source reaches.
     """
     spark = shards.sparkSession
-    per_vertex = shards.groupBy("shard", "src").agg(F.count("*").alias("n_edges"), F.max("is_source").alias("is_source"))
-    sizes = per_vertex.groupBy("shard").agg(F.sum("n_edges").alias("n_edges"), F.count_if("is_source").alias("n_sources"))
+    per_vertex = shards.groupBy("shard", "src").agg(
+        F.count("*").alias("n_edges"), F.max("is_source").alias("is_source")
+    )
+    sizes = per_vertex.groupBy("shard").agg(
+        F.sum("n_edges").alias("n_edges"), F.count_if("is_source").alias("n_sources")
+    )
     fits = F.col("n_edges") <= MAX_SHARD_EDGES
     task_sources = F.greatest(F.lit(MIN_TASK_SOURCES), TASK_WORK / F.col("n_edges"))
     n_tasks = F.least(F.ceil(F.col("n_sources") / task_sources), F.lit(4 * spark.sparkContext.defaultParallelism))
@@ -74,7 +78,8 @@ def path_sums(shards: DataFrame) -> DataFrame:
 
     special, small = checkpoint_measuring(sizes.where(F.col("n_tasks") != 1).select("shard", "n_tasks"))
     planned = lookup_join(shards, special, "shard", "left", small).fillna(1, ["n_tasks"])
-    copies = planned.where(F.col("n_tasks") > 0).withColumn("task", F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1)))
+    tasks = F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1))
+    copies = planned.where(F.col("n_tasks") > 0).withColumn("task", tasks)
     own_source = F.col("is_source") & (F.pmod(F.xxhash64("src"), F.col("n_tasks")) == F.col("task"))
     partitions = partitions_for(spark, seen["work"] or 0, least=TASK_WORK // 20, most=10 * TASK_WORK)
     parts = [

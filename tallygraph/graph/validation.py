@@ -28,8 +28,8 @@ def edge_verdict() -> Column:
 
 def integrity_report(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """For every verdict, its rows, its distinct pairs of ends and the most rows of any one pair."""
-    judged = flag_known_ends(vertices, edges.select(*ENDS)).withColumn("verdict", edge_verdict())
-    pairs = judged.groupBy("verdict", *ENDS).agg(F.count("*").alias("n_rows"))
+    flagged = flag_known_ends(vertices, edges.select(*ENDS)).withColumn("verdict", edge_verdict())
+    pairs = flagged.groupBy("verdict", *ENDS).agg(F.count("*").alias("n_rows"))
     counts = pairs.groupBy("verdict").agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_pairs"), F.max("n_rows").alias("max_repeats")
     )
@@ -43,12 +43,12 @@ def sort_out_edges(vertices: DataFrame, edges: DataFrame, path: str) -> tuple[Da
     Returns the two parts; the second has the `verdict` of each row.
     """
     is_resolved = F.col("src_known") & F.col("dst_known")
-    judged = flag_known_ends(vertices, edges).select(
+    flagged = flag_known_ends(vertices, edges).select(
         *edges.columns,
         F.when(~is_resolved, edge_verdict()).alias("verdict"),
         F.when(is_resolved, "resolved").otherwise("quarantine").alias("part"),
     )
-    stored = write_table(judged, path, partition_by=["part"])
+    stored = write_table(flagged, path, partition_by=["part"])
     return (
         stored.where(F.col("part") == "resolved").drop("part", "verdict"),
         stored.where(F.col("part") == "quarantine").drop("part"),

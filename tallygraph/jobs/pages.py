@@ -51,7 +51,8 @@ def exported_page_ids(page_lines: DataFrame) -> DataFrame:
 
 def exported_graph(page_lines: DataFrame, link_lines: DataFrame) -> Graph:
     """The page ids and links of an export, for analyses that need no stored copy."""
-    return Graph.from_tables(exported_page_ids(page_lines), checkpoint(read_records(link_lines, LINK_FILE).select(*ENDS)))
+    links = stage(read_records(link_lines, LINK_FILE).select(*ENDS), "links")
+    return Graph.from_tables(exported_page_ids(page_lines), links)
 
 
 def load_graph(page_lines: DataFrame, link_lines: DataFrame, store: str) -> Graph:
@@ -116,15 +117,15 @@ def attach_by_position(pages: DataFrame, path: str, schema: StructType) -> DataF
 def audit_link_files(page_lines: DataFrame, link_lines: DataFrame) -> DataFrame:
     """Count each file's lines as header, malformed, dangling, repeated (from any earlier line) or new."""
     ends = [F.when(is_well_formed(), F.col(end)).alias(end) for end in ENDS]
-    pairs = checkpoint(parse_lines(link_lines, LINK_FILE).groupBy("file_id", *ends).agg(F.count("*").alias("n")))
-    judged = flag_known_ends(exported_page_ids(page_lines), pairs)
+    pairs = parse_lines(link_lines, LINK_FILE).groupBy("file_id", *ends).agg(F.count("*").alias("n"))
+    flagged = flag_known_ends(exported_page_ids(page_lines), stage(pairs, "pairs"))
     is_resolved = F.col("src_known") & F.col("dst_known")
-    data = judged.groupBy("file_id").agg(
+    data = flagged.groupBy("file_id").agg(
         F.sum("n").alias("n_data"),
         F.sum(F.when(F.col("src").isNull(), F.col("n"))).alias("n_malformed"),
         F.sum(F.when(is_resolved, F.col("n"))).alias("n_resolved"),
     )
-    first_files = judged.where(is_resolved).groupBy(*ENDS).agg(F.min("file_id").alias("file_id"))
+    first_files = flagged.where(is_resolved).groupBy(*ENDS).agg(F.min("file_id").alias("file_id"))
     new = first_files.groupBy("file_id").agg(F.count("*").alias("n_new"))
     files = link_lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
     return (
@@ -154,7 +155,9 @@ def merge_page_export(stored: DataFrame, page_lines: DataFrame, output: str) ->
     return write_table(merged, child(output, "pages"))
 
 
-def merge_graph_export(pages: DataFrame, links: DataFrame, page_lines: DataFrame, link_lines: DataFrame, output: str) -> Graph:
+def merge_graph_export(
+    pages: DataFrame, links: DataFrame, page_lines: DataFrame, link_lines: DataFrame, output: str
+) -> Graph:
     """Add an export's pages to a stored graph, and replace the outgoing links of exactly those pages.
 
     `links` may have unknown ends, which the export can make known. The result is stored under `output`,
@@ -168,7 +171,7 @@ def merge_graph_export(pages: DataFrame, links: DataFrame, page_lines: DataFrame
 
     sources, small = checkpoint_measuring(exported.select(F.col("page_id").alias("src")))
     kept = lookup_join(links.drop("origin"), sources, "src", "left_anti", small).withColumn("origin", F.lit("store"))
-    new = checkpoint(read_records(link_lines, LINK_FILE).select(*ENDS))
+    new = stage(read_records(link_lines, LINK_FILE).select(*ENDS), "exported-links")
     new = lookup_join(new, sources, "src", "left_semi", small).withColumn("origin", F.lit("export"))
     edges = resolve_edges(vertices, kept.unionByName(new, allowMissingColumns=True))
     return Graph(vertices, write_table(edges, child(output, "edges")))
@@ -192,5 +195,6 @@ def refresh_components(graph: Graph, new_since: str, output: str) -> DataFrame:
     old = Graph(graph.vertices, graph.edges.where(~F.coalesce(is_new, F.lit(False))))
     before = write_table(strongly_connected_components(old), child(output, "before"))
     after = write_table(merge_components(before, graph.edges.select(*ENDS)), child(output, "after"))
-    both = before.toDF("id", "component_before", "size_before").join(after.toDF("id", "component_after", "size_after"), "id")
+    before = before.toDF("id", "component_before", "size_before")
+    both = before.join(after.toDF("id", "component_after", "size_after"), "id")
     return both.selectExpr("id", "component_before", "component_after", "size_after > size_before AS grew")

@@ -22,9 +22,11 @@ MODEL_TYPE = (
 )
 
 
-def fit_trees(features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: float, bins: int, max_categories: int) -> dict:
+def fit_trees(
+    features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: float, bins: int, max_categories: int
+) -> dict:
     """Fit a model, as a value of `MODEL_TYPE`, for labels of 0 and 1. Text columns are unordered categories."""
-    is_text = np.array([not (pa.types.is_integer(kind) or pa.types.is_floating(kind)) for kind in features.schema.types])
+    is_text = np.array([pa.types.is_string(kind) or pa.types.is_large_string(kind) for kind in features.schema.types])
     model = {
         "categories": [_commonest(values, max_categories) if text else None for values, text in zip(features, is_text)],
         "edges": [None if text else _edges(values.to_numpy(), bins) for values, text in zip(features, is_text)],
@@ -93,7 +95,7 @@ def _edges(values: np.ndarray, bins: int) -> list[float]:
     distinct = np.unique(values)
     if len(distinct) > bins:
         shares = np.arange(1, bins) / bins
-        distinct = np.union1d(np.quantile(values, shares, method="lower"), np.quantile(distinct, shares, method="lower"))
+        distinct = np.union1d(*[np.quantile(sample, shares, method="lower") for sample in (values, distinct)])
     return distinct.astype(float).tolist()
 
 

@@ -31,6 +31,10 @@ class LinearModel:
     coefficients: dict[str, float]
     intercept: float | None
 
+    @property
+    def n_nonzero(self) -> int:
+        return sum(weight != 0 for weight in self.coefficients.values())
+
     def prediction(self) -> Column:
         terms = [column(name).cast("double") * weight for name, weight in self.coefficients.items() if weight]
         return sum(terms, F.lit(self.intercept).cast("double"))
@@ -51,13 +55,16 @@ def deviation(name: str) -> Column:
     return F.when(F.min(values) == F.max(values), 0.0).otherwise(F.stddev_pop(values))
 
 
-def elastic_net_fit(train: DataFrame, task: Task, penalty: Penalty = Penalty(), max_iter: int = 500) -> FittedRegression:
+def elastic_net_fit(
+    train: DataFrame, task: Task, penalty: Penalty = Penalty(), max_iter: int = 500
+) -> FittedRegression:
     """Fit on rows whose features and label are finite. A constant feature gets the coefficient 0.
 
     MLlib sums the normal equations in one pass and iterates on those, so iterations read no data.
     """
     names = [*task.features, task.label]
-    totals = train.select(F.count("*"), *map(deviation, names), *[F.avg(column(name).cast("double")) for name in names]).first()
+    averages = [F.avg(column(name).cast("double")) for name in names]
+    totals = train.select(F.count("*"), *map(deviation, names), *averages).first()
     n_rows, deviations, means = totals[0], dict(zip(names, totals[1:])), dict(zip(names, totals[1 + len(names) :]))
     coefficients = dict.fromkeys(task.features, 0.0)
     varying = [name for name in task.features if deviations[name]]
@@ -93,6 +100,5 @@ def regression_summary(spark: SparkSession, model: FittedRegression) -> DataFram
     """How well the model fits its training rows, as one row; the scores are null if nothing was fitted."""
     summary = model.summary
     scores = (None,) * 3 if summary is None else (summary.rootMeanSquaredError, summary.meanAbsoluteError, summary.r2)
-    n_nonzero = sum(weight != 0 for weight in model.coefficients.values())
     schema = "n_records bigint, n_nonzero int, rmse double, mae double, r2 double"
-    return small_table(spark, [(model.n_rows, n_nonzero, *scores)], schema)
+    return small_table(spark, [(model.n_rows, model.n_nonzero, *scores)], schema)

@@ -25,7 +25,9 @@ def model_schema() -> StructType:
     return StructType.fromDDL(f"model_id bigint, n_train bigint, model {MODEL_TYPE}")
 
 
-def fit_batch_models(train: DataFrame, features: Sequence[str], n_models: int, params: Boosting = Boosting()) -> DataFrame:
+def fit_batch_models(
+    train: DataFrame, features: Sequence[str], n_models: int, params: Boosting = Boosting()
+) -> DataFrame:
     """Fit a model for each `model_id`, all in one Spark stage. Each keeps its own category codes."""
     features, schema = list(features), model_schema()
     arrow_schema = to_arrow_schema(schema)
@@ -44,7 +46,9 @@ def fit_batch_models(train: DataFrame, features: Sequence[str], n_models: int, p
     return rows.groupBy("model_id").applyInArrow(fit, schema)
 
 
-def apply_batch_models(records: DataFrame, models: DataFrame, by: str, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def apply_batch_models(
+    records: DataFrame, models: DataFrame, by: str, features: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
     """Score each group of bounded size with the `model` that `models` holds for the same value of `by`.
 
     Gives the columns in `keep` with `probability` and `prediction`, which are null without a model.
@@ -65,7 +69,12 @@ def apply_batch_models(records: DataFrame, models: DataFrame, by: str, features:
 
 
 def fit_and_test(
-    train: DataFrame, test: DataFrame, features: Sequence[str], batch_size: int, n_models: int, params: Boosting = Boosting()
+    train: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    batch_size: int,
+    n_models: int,
+    params: Boosting = Boosting(),
 ) -> DataFrame:
     """Predict the `test` rows of each `model_id` from its `train` rows.
 

@@ -81,7 +81,7 @@ def compare_penalties(df: DataFrame, task: Task, strengths: Sequence[float], l1_
     fits = [_solve(known, task, task.features, Penalty(strength, l1_share)) for strength in strengths]
     scores = _test_scores(test, task, [model for model, _ in fits])
     rows = [
-        (float(strength), known.n_records, score.n_records, sum(map(bool, model.coefficients.values())), objective, score.rmse)
+        (float(strength), known.n_records, score.n_records, model.n_nonzero, objective, score.rmse)
         for strength, (model, objective), score in zip(strengths, fits, scores, strict=True)
     ]
     schema = "penalty double, n_train bigint, n_test bigint, n_nonzero int, objective double, test_rmse double"
@@ -127,7 +127,8 @@ def _solve(known: Row, task: Task, features: Sequence[str], penalty: Penalty) ->
         return LinearModel(dict.fromkeys(features, 0.0), None), None
     slots = [*map(task.features.index, features), len(task.features)]
     covariances = np.reshape(known.covariances, (len(known.means), -1))[np.ix_(slots, slots)]
-    solved = solve_elastic_nets(np.array(known.means)[None, slots], covariances[None], penalty.strength, penalty.l1_share)
+    means = np.array(known.means)[slots]
+    solved = solve_elastic_nets(means[None], covariances[None], penalty.strength, penalty.l1_share)
     model = LinearModel(dict(zip(features, solved.coefficients[0].tolist())), float(solved.intercepts[0]))
     return model, float(solved.objectives[0])
 

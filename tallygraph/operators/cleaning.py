@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, FractionalType, StringType
 
 from tallygraph.functions.columns import column
 from tallygraph.functions.numbers import is_finite, zero_if_null
@@ -49,7 +49,12 @@ def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFr
 
 def clean_records(df: DataFrame, task: Task) -> DataFrame:
     """Keep the records that answer every column of the task. Other columns are carried along."""
-    return drop_null_rows(sentinel_to_null(df, task.unknown_in, task.unknown), task.columns)
+    answered = [column(name).isNotNull() for name in task.columns]
+    answered += [column(name) != task.unknown for name in task.unknown_in]
+    # `dropna` also catches NaN, but unlike these plain conditions it is not pushed down to the scan.
+    fractional = [name for name in columns_of_type(df, FractionalType) if name in task.columns]
+    complete = df.where(functools.reduce(operator.and_, answered))
+    return drop_null_rows(complete, fractional) if fractional else complete
 
 
 def has_unknown(task: Task) -> Column:

@@ -44,7 +44,8 @@ def assign_codes(counts: DataFrame) -> DataFrame:
 
 def assign_group_codes(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add a separate `code` for each group of bounded size, such as a batch."""
-    return counts.withColumn("code", F.row_number().over(Window.partitionBy(*by, "column_name").orderBy(*_code_order())) - 1)
+    in_code_order = Window.partitionBy(*by, "column_name").orderBy(*_code_order())
+    return counts.withColumn("code", F.row_number().over(in_code_order) - 1)
 
 
 def commonest_categories(df: DataFrame, names: Sequence[str], limit: int) -> dict[str, list[str]]:
@@ -113,7 +114,8 @@ class Dictionary:
             F.col("category").alias("_category"), F.lit(-1).alias("_spread"), F.col("code").alias(f"_rare_{name}")
         )
         # Rows that need no match get a key that keeps them spread over the tasks.
-        keyed = df.withColumns({"_category": column(name), "_spread": F.when(is_rare, -1).otherwise(F.spark_partition_id())})
+        spread = F.when(is_rare, -1).otherwise(F.spark_partition_id())
+        keyed = df.withColumns({"_category": column(name), "_spread": spread})
         return keyed.join(rare, ["_category", "_spread"], "left").drop("_category", "_spread")
 
 
@@ -133,7 +135,8 @@ def index_strings_per_group(df: DataFrame, names: Sequence[str], by: str) -> Dat
             for name in names
         ]
     )
-    coded = df.join(maps, by).withColumns({name: F.try_element_at(column(f"_codes_{name}"), column(name)) for name in names})
+    lookups = {name: F.try_element_at(column(f"_codes_{name}"), column(name)) for name in names}
+    coded = df.join(maps, by).withColumns(lookups)
     return coded.select(*map(column, df.columns))
 
 

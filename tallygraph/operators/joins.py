@@ -36,7 +36,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def hot_keys(facts: DataFrame, names: Sequence[str]) -> dict[str, list[int]]:
     """For each integer column, a short list that includes all its hot values. Takes one pass."""
     frequent = facts.select(*names).stat.freqItems(list(names), HOT_SHARE).first()
-    return {name: [value for value in values if value is not None] for name, values in zip(names, frequent, strict=True)}
+    return {name: [key for key in keys if key is not None] for name, keys in zip(names, frequent, strict=True)}
 
 
 def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence[int]) -> DataFrame:

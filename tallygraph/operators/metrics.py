@@ -51,7 +51,8 @@ def classification_metrics(
         F.count_if(actual & ~predicted).alias("fn"),
         F.count_if(~actual & ~predicted).alias("tn"),
     )
-    return counts.withColumns({CLASSIFICATION_SCORES[name]: F.try_divide(*parts) for name, parts in _fractions().items()})
+    scores = {CLASSIFICATION_SCORES[name]: F.try_divide(*parts) for name, parts in _fractions().items()}
+    return counts.withColumns(scores)
 
 
 def rounded_scores(decimals: int = 4) -> dict[str, Column]:
@@ -90,7 +91,10 @@ def regression_metrics(df: DataFrame, label: str, prediction: str, by: Sequence[
     # Merging partial variances can leave a tiny remainder, so constancy is tested on the extremes.
     r2 = F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(mean_square, F.var_pop(actual)))
     return df.groupBy(*by).agg(
-        F.count("*").alias("n_records"), F.sqrt(mean_square).alias("rmse"), F.avg(F.abs(error)).alias("mae"), r2.alias("r2")
+        F.count("*").alias("n_records"),
+        F.sqrt(mean_square).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        r2.alias("r2"),
     )
 
 

@@ -69,6 +69,7 @@ def preceding_totals(
     local = ranges.withColumns({name: total(name).over(earlier_rows) for name, total in aggregate.items()})
     combined = {name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}
     combined |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
+    # With at most one row for each range, `carried` is small enough to broadcast.
     return (
         local.withColumn("_piece", F.struct("_range", *by))
         .join(F.broadcast(carried), "_piece", "left")
@@ -91,7 +92,7 @@ def first_n(df: DataFrame, n: int, order_by: Sequence[str], name: str = "ordinal
     leading = column(order_by[0])
     bound = df.select(leading).limit(n).select(F.max(leading)).first()[0]
     candidates = df.where(leading.isNull() | (leading <= F.lit(bound)))
-    return row_ordinal(checkpoint(candidates), order_by, name).where(F.col(name) < n)
+    return row_ordinal(stage(candidates, "candidates"), order_by, name).where(F.col(name) < n)
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order_by: Order, n: int, name: str = "place") -> DataFrame:

@@ -57,4 +57,6 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
         [(pair, names[a], names[b]) for pair, (a, b) in enumerate(pairs)],
         "pair int, variable_a string, variable_b string",
     )
-    return every_pair.join(measured, "pair", "left").select("variable_a", "variable_b", zero_if_null("n_records"), "correlation")
+    return every_pair.join(measured, "pair", "left").select(
+        "variable_a", "variable_b", zero_if_null("n_records"), "correlation"
+    )

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tallygraph.jobs import census
 from tallygraph.learning import classification
 from tallygraph.learning.boosting import Boosting
-from tallygraph.operators.cleaning import cleaning_audit, columns_of_type, drop_columns
+from tallygraph.operators.cleaning import (
+    cleaning_audit,
+    columns_of_type,
+    drop_columns,
+    drop_null_rows,
+    sentinel_to_null,
+)
 from tallygraph.operators.encoding import Dictionary, assemble_features, index_strings
 from tallygraph.operators.profiling import bin_edges
 from tallygraph.operators.splitting import train_test_split
@@ -21,7 +27,9 @@ from tallygraph.storage import scratch_folder, write_table
 
 def census_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table that is ready for training: complete records only, without their row number."""
-    return write_table(drop_columns(clean_census(spark, data_dir), [INCOME.key]), scratch_folder(spark, "clean"))
+    answers = drop_columns(read_table(spark, data_dir, "census_records"), [INCOME.key])
+    complete = drop_null_rows(sentinel_to_null(answers, INCOME.unknown_in, INCOME.unknown))
+    return write_table(complete, scratch_folder(spark, "clean"))
 
 
 def census_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +40,8 @@ def census_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clean records 80/20 by their key, into a folder for each side."""
     split = train_test_split(clean_census(spark, data_dir), classification.TRAIN_SHARE, INCOME.key)
-    return write_table(split, scratch_folder(spark, "split"), ["side"]).select(INCOME.key, "bucket", "side", INCOME.label)
+    stored = write_table(split, scratch_folder(spark, "split"), partition_by=["side"])
+    return stored.select(INCOME.key, "bucket", "side", INCOME.label)
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +58,8 @@ def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode newly delivered files with the stored table's codes, coping with unseen categories."""
     delivered = read_records(read_table(spark, data_dir, "census_lines"), CENSUS_FILE)
-    return census.encode_delivery(read_table(spark, data_dir, "census_records"), delivered, scratch_folder(spark, "codes"))
+    stored = read_table(spark, data_dir, "census_records")
+    return census.encode_delivery(stored, delivered, scratch_folder(spark, "codes"))
 
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ DECLARED_LINKS = 17_235
 
 def census_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load census CSV files into a typed table, and quarantine the lines that do not fit it."""
-    return load_records(read_table(spark, data_dir, "census_lines"), CENSUS_FILE, scratch_folder(spark, "census")).records
+    lines = read_table(spark, data_dir, "census_lines")
+    return load_records(lines, CENSUS_FILE, scratch_folder(spark, "census")).records
 
 
 def page_tsv_load(spark: SparkSession, data_dir: str) -> DataFrame:

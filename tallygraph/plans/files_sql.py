@@ -43,7 +43,7 @@ GROUP BY file_id, header, field_no"""
 
 LINK_FILE_AUDIT = f"""
 WITH {EXPORTED_GRAPH},
-judged AS (
+sorted_out AS (
     SELECT file_id,
            CASE WHEN data.line_no IS NULL THEN 'header'
                 WHEN parsed.src IS NULL THEN 'malformed'
@@ -61,7 +61,7 @@ SELECT file_id, count(*) AS n_lines,
        count(*) FILTER (verdict = 'dangling') AS n_dangling,
        count(*) FILTER (verdict = 'repeated') AS n_repeated,
        count(*) FILTER (verdict = 'new') AS n_new
-FROM judged GROUP BY file_id"""
+FROM sorted_out GROUP BY file_id"""
 
 FIRST_LINKS = f"""
 SELECT row_number() OVER (ORDER BY file_id, line_no) - 1 AS ordinal, * FROM {EXPORTED_LINKS} QUALIFY ordinal < 17235"""
@@ -96,7 +96,8 @@ links AS (
     SELECT src, dst, 'export' AS origin FROM {EXPORTED_LINKS} WHERE src IN (FROM exported)
     UNION ALL
     SELECT src, dst, 'store' FROM page_links WHERE src NOT IN (FROM exported))
-SELECT src, dst, count(*) AS n_links, origin FROM links WHERE src IN (FROM pages) AND dst IN (FROM pages) GROUP BY ALL"""
+SELECT src, dst, count(*) AS n_links, origin
+FROM links WHERE src IN (FROM pages) AND dst IN (FROM pages) GROUP BY ALL"""
 
 # Partitions and offsets are the publisher's choice, so only the messages themselves are stated.
 PUBLISHED_LINES = f"""

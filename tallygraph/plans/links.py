@@ -68,7 +68,8 @@ def declared_in_degree_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pages whose declared in-degree is missing or disagrees with the stored links."""
     pages = as_pages(in_degree(stored_graph(spark, data_dir)))
     declared, counted = F.col("final_in_degree"), F.col("in_degree")
-    return pages.where(~declared.eqNullSafe(counted)).select("page_id", declared, counted, (counted - declared).alias("difference"))
+    disagreeing = pages.where(~declared.eqNullSafe(counted))
+    return disagreeing.select("page_id", declared, counted, (counted - declared).alias("difference"))
 
 
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +92,6 @@ def most_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how well the supplied communities match the links."""
-    summary = group_links(stored_vertices(spark, data_dir), read_table(spark, data_dir, "page_links"), "louvain_community")
+    links = read_table(spark, data_dir, "page_links")
+    summary = group_links(stored_vertices(spark, data_dir), links, "louvain_community")
     return summary.withColumnRenamed("n_vertices", "n_pages")

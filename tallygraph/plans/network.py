@@ -40,7 +40,8 @@ def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def components_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored components with the links added since March 2024, and show which of them grew."""
-    return as_pages(refresh_components(stored_graph(spark, data_dir), NEW_LINKS_SINCE, scratch_folder(spark, "components")))
+    graph = stored_graph(spark, data_dir)
+    return as_pages(refresh_components(graph, NEW_LINKS_SINCE, scratch_folder(spark, "components")))
 
 
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:

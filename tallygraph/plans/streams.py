@@ -35,7 +35,8 @@ def topic_backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the messages that cannot be parsed to a table that keeps their bytes and says why."""
-    return land_census(census_stream(spark, data_dir), scratch_folder(spark, "ingest")).quarantine.drop("sent_at", "payload")
+    landing = land_census(census_stream(spark, data_dir), scratch_folder(spark, "ingest"))
+    return landing.quarantine.drop("sent_at", "payload")
 
 
 def census_file_to_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def infer_file_types(lines: DataFrame, n_fields: int, separator: str = ",") -> D
         .select("file_id", "position", unquote(F.col("field")).alias("text"))
     )
     text = F.col("text")
-    integer_width = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1).otherwise(2)
+    fits_int, fits_bigint = (text.try_cast(name).isNotNull() for name in TYPES[:2])
+    integer_width = F.when(fits_int, 0).when(fits_bigint, 1).otherwise(2)
     width = F.when(text.rlike(INTEGER), integer_width).when(text.rlike(DECIMAL), 2).when(text != "", 3)
     fields = cells.groupBy("file_id", "position").agg(
         F.max(width).alias("width"), F.count_if(text != "").alias("n_values"), F.count_if(text == "").alias("n_empty")

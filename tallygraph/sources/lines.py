@@ -23,6 +23,7 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     lines = stage(lines, "lines")
+    # Both windows see one row for each split of a file, not the lines.
     earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         lines.groupBy(*split)

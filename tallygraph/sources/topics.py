@@ -51,7 +51,11 @@ class FolderTopic:
             placed = placed.join(broadcast_if_small(ends), "partition_id", "left")
             placed = placed.withColumn("msg_offset", F.col("msg_offset") + F.coalesce("end", F.lit(0)))
         envelopes = placed.withColumns(
-            {"topic": F.lit(self.name), "sent_at": _in_utc(F.current_timestamp()), "msg_key": F.lit(None).cast("binary")}
+            {
+                "topic": F.lit(self.name),
+                "sent_at": _in_utc(F.current_timestamp()),
+                "msg_key": F.lit(None).cast("binary"),
+            }
         )
         writer = envelopes.select(*MESSAGES.names).write.mode("append")
         writer.option("maxRecordsPerFile", self.messages_per_file).parquet(self.path)

@@ -6,11 +6,10 @@ replaces its own output and nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tallygraph.session import small_table
 from tallygraph.storage import child, is_complete, list_names, write_table
@@ -28,21 +27,23 @@ class EpochTable:
     def folder(self, epoch: int) -> str:
         return child(self.path, f"epoch={epoch}")
 
-    def epochs(self) -> list[int]:
+    def epochs(self, first: int = 0, before: int | None = None) -> list[int]:
+        """The stored epochs from `first` on, and below `before` if that is given, in ascending order."""
         names = list_names(self.spark, self.path)
-        return sorted(int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch="))
+        stored = sorted(int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch="))
+        return [epoch for epoch in stored if first <= epoch and (before is None or epoch < before)]
 
     def write(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Store the rows of one epoch and return the stored copy."""
         return write_table(rows.select(*self.schema.names), self.folder(epoch), self.partition_by)
 
-    def read(self, first: int = 0, before: int | None = None) -> DataFrame:
-        """The rows of the epochs from `first` on, and below `before` if that is given."""
-        if not list_names(self.spark, self.path):
+    def read(self, epochs: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some stored epochs, or of all. The files of the others are not even listed."""
+        folders = [self.folder(epoch) for epoch in (self.epochs() if epochs is None else epochs)]
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(StructType(list(self.schema)).add("epoch", LongType())).parquet(self.path)
-        wanted = F.col("epoch") >= first if before is None else F.col("epoch").between(first, before - 1)
-        return rows.where(wanted).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
 
 class RunningTotals:
@@ -66,9 +67,9 @@ class RunningTotals:
         return self._combined(snapshots_before=None)
 
     def _combined(self, snapshots_before: int | None) -> DataFrame:
-        usable = [epoch for epoch in self.snapshots.epochs() if snapshots_before is None or epoch < snapshots_before]
-        spark, folder = self.snapshots.spark, self.snapshots.folder
-        newest = next((epoch for epoch in reversed(usable) if is_complete(spark, folder(epoch))), None)
+        snapshots = self.snapshots
+        latest_first = reversed(snapshots.epochs(before=snapshots_before))
+        newest = next((epoch for epoch in latest_first if is_complete(snapshots.spark, snapshots.folder(epoch))), None)
         if newest is None:
             return self.combine(self.changes.read())
-        return self.combine(self.snapshots.read(newest, newest + 1).unionByName(self.changes.read(newest + 1)))
+        return self.combine(snapshots.read([newest]).unionByName(self.changes.read(self.changes.epochs(newest + 1))))

@@ -2,7 +2,7 @@
 
 A message can be redelivered, or arrive for the first time, days late. A watermark would drop the late
 ones, and `dropDuplicates` without one would hold every offset in executor state for good. So the
-landed table is the memory: each micro-batch is checked against the offset ranges that it overlaps.
+landed table is the memory: each micro-batch is checked against the earlier ones whose offsets it overlaps.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallygraph.operators.cleaning import has_unknown
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
 from tallygraph.sources.records import is_well_formed, parse_messages
-from tallygraph.storage import checkpoint, child
+from tallygraph.storage import child, stage
 from tallygraph.streaming.epochs import EpochTable, RunningTotals
 from tallygraph.streaming.runner import Handler, Schedule, run_stream
 
@@ -44,7 +45,7 @@ class Landing:
         n_bytes = F.length("payload").cast("bigint").alias("n_bytes")
         return malformed.select(*MESSAGE_KEY, "sent_at", "reason", n_bytes, "n_fields", "bad_column", "payload")
 
-    def _records(self, wanted) -> DataFrame:
+    def _records(self, wanted: Column) -> DataFrame:
         return self.messages.where(wanted).select(*MESSAGE_KEY, "sent_at", *CENSUS.names)
 
 
@@ -64,20 +65,36 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def unseen_messages(batch: DataFrame, landed: EpochTable, epoch: int) -> DataFrame:
-    """The distinct messages of a micro-batch that no earlier epoch has landed."""
-    fresh = distinct_messages(batch)
-    if not any(earlier < epoch for earlier in landed.epochs()):
-        return fresh
-    fresh = checkpoint(fresh)
-    bounds = [bound(name) for name in MESSAGE_KEY for bound in (F.min, F.max)]
-    ranges = fresh.groupBy(F.pmod("partition_id", F.lit(_MAX_RANGES))).agg(*bounds).collect()
-    overlaps = " OR ".join(
-        f"(partition_id BETWEEN {low}L AND {high}L AND msg_offset BETWEEN {first}L AND {last}L)"
-        for _, low, high, first, last in ranges
-    )
-    seen = landed.read(before=epoch).where(overlaps or "false").select(*MESSAGE_KEY)
-    return fresh.join(seen, list(MESSAGE_KEY), "left_anti")
+class MessageTable(EpochTable):
+    """The table `messages` under `output`, with an index of the span of offsets that each epoch holds.
+
+    Most micro-batches overlap no earlier one, or a few, so their cost does not grow with the table.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, schema: StructType, partition_by: Sequence[str] = ()):
+        super().__init__(spark, child(output, "messages"), schema, partition_by)
+        span = StructType.fromDDL("partition_id bigint, first bigint, last bigint, holder bigint")
+        self.spans = RunningTotals(spark, child(output, "spans"), span, combine=lambda spans: spans)
+
+    def unseen(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """The distinct messages of a micro-batch that no earlier epoch has landed."""
+        if epoch == 0:
+            return distinct_messages(batch)
+        previous = _spans(self.read([epoch - 1])).withColumn("holder", F.lit(epoch - 1).cast("bigint"))
+        self.spans.update(previous, epoch - 1)
+        fresh = stage(distinct_messages(batch), "fresh-messages")
+        new = _spans(fresh).toDF("partition_id", "new_first", "new_last")
+        overlaps = self.spans.read().join(new, "partition_id").where("first <= new_last AND new_first <= last")
+        holders = [row.holder for row in overlaps.select("holder").distinct().collect()]
+        if not holders:
+            return fresh
+        bounds = [F.min("partition_id"), F.max("partition_id"), F.min("new_first"), F.max("new_last")]
+        ranges = new.groupBy(F.pmod("partition_id", F.lit(_MAX_RANGES))).agg(*bounds).collect()
+        in_range = " OR ".join(
+            f"(partition_id BETWEEN {low}L AND {high}L AND msg_offset BETWEEN {first}L AND {last}L)"
+            for _, low, high, first, last in ranges
+        )
+        return fresh.join(self.read(holders).where(in_range).select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
 
 
 def land(
@@ -94,10 +111,10 @@ def land(
     table's rows; work that widens them belongs there, after the shuffle that removes redeliveries.
     `then` is given the stored rows of each epoch.
     """
-    landed = EpochTable(stream.sparkSession, child(output, "messages"), prepare(stream).schema, partition_by)
+    landed = MessageTable(stream.sparkSession, output, prepare(stream).schema, partition_by)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = landed.write(prepare(unseen_messages(batch, landed, epoch)), epoch)
+        rows = landed.write(prepare(landed.unseen(batch, epoch)), epoch)
         if then is not None:
             then(rows, epoch)
 
@@ -130,3 +147,7 @@ def accumulate(
     totals = RunningTotals(stream.sparkSession, child(output, "totals"), schema, combine)
     land(stream, output, schedule, prepare, then=lambda rows, epoch: totals.update(combine(partial(rows)), epoch))
     return totals.read()
+
+
+def _spans(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("partition_id").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))

@@ -14,21 +14,21 @@ from tallygraph.learning.per_batch import MAX_TASK_ROWS, apply_batch_models, fit
 from tallygraph.operators.ordering import number_rows, preceding_totals
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
 from tallygraph.session import small_table
-from tallygraph.storage import checkpoint, child
+from tallygraph.storage import checkpoint, child, stage
 from tallygraph.streaming.batches import BATCH_SIZE, batch_of
 from tallygraph.streaming.epochs import EpochTable
-from tallygraph.streaming.ingest import classify_messages, land, unseen_messages
+from tallygraph.streaming.ingest import MessageTable, census_payloads, classify_messages, land
 from tallygraph.streaming.runner import Schedule, run_stream
 
 
 @dataclass(frozen=True)
 class Arrival:
-    """What one micro-batch brought: its numbered `rows`, the batches that they `filled`, and `all_rows` so far."""
+    """What one micro-batch brought: its numbered `rows`, the batches that they `filled`, and the rows of those."""
 
     epoch: int
     rows: DataFrame
     filled: range
-    all_rows: DataFrame
+    filled_rows: DataFrame
 
 
 def arrival_batches(
@@ -47,25 +47,30 @@ def arrival_batches(
     """
     spark = stream.sparkSession
     schema = StructType(list(stream.schema)).add("arrival_no", LongType()).add("batch_id", LongType())
-    landed = EpochTable(spark, child(output, "messages"), schema)
-    progress = EpochTable(spark, child(output, "progress"), StructType().add("n_messages", LongType()))
-    released = EpochTable(spark, child(output, "released"), StructType().add("batch_id", LongType()))
+    landed = MessageTable(spark, output, schema)
+    progress = EpochTable(spark, child(output, "progress"), StructType.fromDDL("n_messages bigint, open_since bigint"))
+    released = EpochTable(spark, child(output, "released"), StructType.fromDDL("batch_id bigint"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        n_before = _greatest(progress.read(epoch - 1, epoch), "n_messages")
-        fresh = checkpoint(unseen_messages(batch, landed, epoch))
+        # `open_since` is the epoch in which the batch that is still open began.
+        n_before, open_since = progress.read([epoch - 1]).first() if epoch else (0, 0)
+        fresh = stage(landed.unseen(batch, epoch), "arrivals")
         queued = preceding_totals(fresh, ["msg_offset"], ["partition_id"], maxima={"held_until": F.col("sent_at")})
         numbered, n_new = number_rows(queued, [F.greatest("sent_at", "held_until"), *MESSAGE_KEY])
-        arrival_no = F.col("ordinal") + n_before
-        rows = landed.write(numbered.withColumns({"arrival_no": arrival_no, "batch_id": batch_of(arrival_no, size)}), epoch)
+        placed = numbered.withColumn("arrival_no", F.col("ordinal") + n_before)
+        rows = landed.write(placed.withColumn("batch_id", batch_of(F.col("arrival_no"), size)), epoch)
         filled = range(n_before // size + 1, (n_before + n_new) // size + 1)
-        progress.write(small_table(spark, [(n_before + n_new,)], progress.schema), epoch)
-        released.write(spark.range(filled.start, filled.stop, numPartitions=1).toDF("batch_id"), epoch)
+        reached = n_before + n_new, epoch if filled else open_since
+        progress.write(small_table(spark, [reached], progress.schema), epoch)
+        if filled:
+            released.write(spark.range(filled.start, filled.stop, numPartitions=1).toDF("batch_id"), epoch)
         if then is not None:
-            then(Arrival(epoch, rows, filled, landed.read(before=epoch + 1)))
+            recent = landed.read(range(open_since, epoch + 1) if filled else [])
+            then(Arrival(epoch, rows, filled, recent.where(F.col("batch_id").between(filled.start, filled.stop - 1))))
 
     run_stream(stream, output, handle, schedule)
-    return landed.read().withColumn("is_released", F.col("batch_id") <= _greatest(released.read(), "batch_id"))
+    newest_release = released.read(released.epochs()[-1:]).select(F.max("batch_id")).first()[0] or 0
+    return landed.read().withColumn("is_released", F.col("batch_id") <= newest_release)
 
 
 def refresh_and_score(
@@ -92,34 +97,41 @@ def refresh_and_score(
     )
 
     def clean(rows: DataFrame) -> DataFrame:
-        return with_label(rows.where(F.col("status") == "clean"), INCOME, majority)
+        return with_label(classify_messages(rows).where(F.col("status") == "clean"), INCOME, majority)
 
     def handle(arrival: Arrival) -> None:
-        filled = arrival.filled
+        filled, usable = arrival.filled, _newest_model(models, before=arrival.epoch)
         if filled:
-            train = clean(arrival.all_rows).where(F.col("batch_id").between(filled[0], filled[-1]))
-            train = train.withColumn("model_id", F.col("batch_id"))
-            models.write(fit_batch_models(train, INCOME.features, len(filled), params), arrival.epoch)
-        newest_before = _greatest(models.read(before=arrival.epoch), "model_id")
-        usable = models.read(before=arrival.epoch + 1).where(F.col("model_id") >= newest_before)
+            train = clean(arrival.filled_rows).withColumn("model_id", F.col("batch_id"))
+            fitted = models.write(fit_batch_models(train, INCOME.features, len(filled), params), arrival.epoch)
+            usable = usable.unionByName(fitted)
         choice = _newest_model_per_batch(range(filled.start, filled.stop + 1), usable)
         rows = clean(arrival.rows).join(choice, "batch_id")
         keep = [*MESSAGE_KEY, "batch_id", "model_id", "label"]
         scored = apply_batch_models(rows, choice.join(usable, "model_id"), "batch_id", INCOME.features, keep)
         predictions.write(scored, arrival.epoch)
 
-    parsed = classify_messages(messages).select(*MESSAGE_KEY, "sent_at", "status", *CENSUS.names)
-    arrival_batches(parsed, output, size, schedule, then=handle)
+    arrival_batches(census_payloads(messages), output, size, schedule, then=handle)
     return predictions.read()
 
 
-def score_stream(messages: DataFrame, classifier: Classifier, output: str, schedule: Schedule = Schedule()) -> DataFrame:
+def score_stream(
+    messages: DataFrame, classifier: Classifier, output: str, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Score each clean message once with a fixed classifier, appending to the table `messages` under `output`."""
     clean = classify_messages(messages).where(F.col("status") == "clean").select(*MESSAGE_KEY, *CENSUS.names)
     scored = classifier.score(clean).select(*MESSAGE_KEY, classifier.task.key, "label", "probability", "prediction")
     return land(scored, output, schedule)
 
 
+def _newest_model(models: EpochTable, before: int) -> DataFrame:
+    """The last model that was fitted before an epoch, as one row or none."""
+    for epoch in reversed(models.epochs(before=before)):
+        if not (fitted := models.read([epoch])).isEmpty():
+            return fitted.orderBy(F.desc("model_id")).limit(1)
+    return models.read([])
+
+
 def _newest_model_per_batch(batch_ids: range, models: DataFrame) -> DataFrame:
     """The greatest `model_id` below each `batch_id`. A batch without a clean message leaves no model."""
     batches = models.sparkSession.range(batch_ids.start, batch_ids.stop).toDF("batch_id")
@@ -127,7 +139,3 @@ def _newest_model_per_batch(batch_ids: range, models: DataFrame) -> DataFrame:
     timeline = batches.join(trained, "batch_id", "full")
     newest = preceding_totals(timeline, ["batch_id"], maxima={"model_id": F.col("trained")})
     return checkpoint(newest.where(F.col("batch_id") >= batch_ids.start).select("batch_id", "model_id"))
-
-
-def _greatest(df: DataFrame, name: str) -> int:
-    return df.select(F.max(name)).first()[0] or 0

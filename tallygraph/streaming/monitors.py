@@ -37,7 +37,8 @@ def hourly_health(messages: DataFrame, output: str, schedule: Schedule = Schedul
         return counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in tests])
 
     flags = [test.cast("int").alias(name) for name, test in tests.items()]
-    return accumulate(classify_messages(messages).select(*MESSAGE_KEY, "sent_at", *flags), output, partial, combine, schedule)
+    flagged = classify_messages(messages).select(*MESSAGE_KEY, "sent_at", *flags)
+    return accumulate(flagged, output, partial, combine, schedule)
 
 
 def running_dictionary(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -45,7 +46,7 @@ def running_dictionary(messages: DataFrame, output: str, schedule: Schedule = Sc
 
     def partial(rows: DataFrame) -> DataFrame:
         cells = category_cells(rows, TEXT_COLUMNS, keep=["sent_at"])
-        return cells.select("column_name", "category", F.lit(1).alias("n_records"), F.col("sent_at").alias("first_sent_at"))
+        return cells.selectExpr("column_name", "category", "1 AS n_records", "sent_at AS first_sent_at")
 
     def combine(counts: DataFrame) -> DataFrame:
         return counts.groupBy("column_name", "category").agg(

@@ -14,7 +14,9 @@ Handler = Callable[[DataFrame, int], None]
 
 # State lives on the executors' disks rather than their heaps, and a commit uploads only what changed.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -31,7 +33,9 @@ class Schedule:
     single_trigger: bool = False
 
 
-def run_stream(stream: DataFrame, output: str, handle: Handler, schedule: Schedule = Schedule(), mode: str = "append") -> None:
+def run_stream(
+    stream: DataFrame, output: str, handle: Handler, schedule: Schedule = Schedule(), mode: str = "append"
+) -> None:
     """Call `handle(rows, epoch)` for each micro-batch, and return when the schedule ends the stream.
 
     After a crash the last epoch is handled again with the same rows, so `handle` must be repeatable.

@@ -69,8 +69,8 @@ def graph_of(spark: SparkSession, vertices: Iterable[int], edges: Iterable[tuple
 def person(x: int, **answers) -> dict:
     """A made-up census record whose income follows from its age and its occupation."""
     draw = random.Random(x)
-    age, occupation = draw.randrange(18, 70), draw.choice(["Baker", "Clerk", "Driver", "Judge", "Pilot"])
-    is_high = age > 45 and occupation in ("Baker", "Judge", "Pilot")
+    age, occupation = draw.randrange(18, 70), draw.choice(["Baker", "Clerk", "Farmer", "Nurse", "Pilot"])
+    is_high = age > 45 and occupation in ("Baker", "Nurse", "Pilot")
     record = {field.name: "same" if field.dataType.typeName() == "string" else 1 for field in CENSUS}
     record |= {"x": x, "age": age, "occupation": occupation, "fnlwgt": draw.randrange(10**6)}
     return record | {"gender": draw.choice("FM"), "income": "high" if is_high else "low"} | answers

@@ -22,7 +22,8 @@ def people(spark):
 
 
 def test_a_planted_rule_is_learnt_despite_missing_and_unseen_answers(spark):
-    odd = [person(1000, occupation="?"), person(1001, age=None), *[person(x, race=f"own {x}") for x in range(1002, 1100)]]
+    odd = [person(1000, occupation="?"), person(1001, age=None)]
+    odd += [person(x, race=f"own {x}") for x in range(1002, 1100)]
     scores = classification_pipeline(census_of(spark, [*map(person, range(600)), *odd]), INCOME, QUICK).first()
     assert (scores.positive_label, scores.n_train + scores.n_test) == ("low", 698)
     assert scores.tp + scores.fp + scores.fn + scores.tn == scores.n_test and scores.accuracy > 0.95
@@ -60,12 +61,15 @@ def test_a_saved_model_scores_like_the_original(spark, people, tmp_path):
 def test_the_last_staged_margin_is_the_whole_model(people):
     classifier = Classifier.fit(people, INCOME, QUICK)
     last = staged_margins(classifier.model, people, QUICK.trees).where(F.col("n_trees") == QUICK.trees)
-    assert_rows(rows(last.selectExpr("x", "1 / (1 + exp(-2 * margin))")), rows(classifier.score(people), "x", "probability"))
+    assert_rows(
+        rows(last.selectExpr("x", "1 / (1 + exp(-2 * margin))")), rows(classifier.score(people), "x", "probability")
+    )
 
 
 def test_importance_goes_to_the_features_of_the_rule(people):
     shares = dict(rows(importance_table(people, INCOME, QUICK), "feature", "importance"))
-    assert shares["age"] + shares["occupation"] > 0.9 and shares["race"] == 0 and sum(shares.values()) == pytest.approx(1)
+    assert shares["age"] + shares["occupation"] > 0.9 and shares["race"] == 0
+    assert sum(shares.values()) == pytest.approx(1)
 
 
 def test_trees_fitted_in_a_task_match_those_of_mllib(spark):
@@ -85,7 +89,9 @@ def test_each_batch_is_predicted_by_its_own_model(people, batch_size):
     records = records.withColumn("label", F.when(F.col("model_id") == 1, 1 - F.col("label")).otherwise(F.col("label")))
     train, test = records.where("x < 450 AND model_id < 2"), records.where("x >= 450")
     tested = per_batch.fit_and_test(train, test, INCOME.features, batch_size, 2, QUICK)
-    accuracy = dict(tested.groupBy("model_id").agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).collect())
+    accuracy = dict(
+        tested.groupBy("model_id").agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).collect()
+    )
     assert set(accuracy) == {0, 1} and min(accuracy.values()) > 0.9
 
 

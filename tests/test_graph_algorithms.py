@@ -85,7 +85,9 @@ def test_a_long_chain_of_cycles_is_not_cut_short(spark):
 
 def test_updated_components_equal_fresh_ones(spark, graph, truth):
     ids, edges = tangle(1)
-    before = small_table(spark, AllPairs(ids, edges[::2]).components(), "id bigint, component bigint, component_size bigint")
+    before = small_table(
+        spark, AllPairs(ids, edges[::2]).components(), "id bigint, component bigint, component_size bigint"
+    )
     assert_rows(rows(components.merge_components(before, graph.edges)), truth.components())
 
 
@@ -126,7 +128,9 @@ def test_paths_never_leave_a_group(graph):
         inside = AllPairs([vertex for vertex in ids if vertex % 3 == part], edges)
         betweenness, closeness = inside.betweenness(), inside.closeness("in")
         expected += [(vertex, part, betweenness[vertex], closeness[vertex][1]) for vertex in inside.ids]
-    assert_rows(rows(centrality.centrality_within(grouped, "part"), "id", "part", "betweenness", "closeness_in"), expected)
+    assert_rows(
+        rows(centrality.centrality_within(grouped, "part"), "id", "part", "betweenness", "closeness_in"), expected
+    )
 
 
 def test_searches_from_chosen_vertices_are_exact(graph, truth, route):
@@ -167,7 +171,8 @@ def test_the_betweenness_estimate_is_exact_when_every_vertex_is_sampled(graph, t
 
 def test_sketches_with_several_lanes_are_close_on_every_route(spark, route):
     draw = random.Random(5)
-    edges = [(draw.randrange(1200), draw.randrange(1200)) for _ in range(4000)] + [(n, n + 1) for n in range(1199, 1208)]
+    edges = [(draw.randrange(1200), draw.randrange(1200)) for _ in range(4000)]
+    edges += [(n, n + 1) for n in range(1199, 1208)]
     truth, edge_set = AllPairs(range(1209), edges), graph_of(spark, range(1209), edges).path_edges
     means = dict(rows(reach.mean_distances(edge_set)))
     exact = {vertex: 1 / closeness for vertex, (_, closeness) in truth.closeness("in").items() if closeness}
@@ -179,4 +184,5 @@ def test_sketches_with_several_lanes_are_close_on_every_route(spark, route):
 def test_the_top_vertices_have_finite_scores(spark):
     scores = [(1, float("nan")), (2, float("inf")), (3, None), (5, 1.0), (4, 1.0), (6, -2.0)]
     graph = Graph(small_table(spark, scores, "id bigint, views float"), small_table(spark, [], LINKS))
-    assert (centrality.top_vertices(graph, "views", 2), centrality.top_vertices(graph, "views", 9)) == ([4, 5], [4, 5, 6])
+    assert centrality.top_vertices(graph, "views", 2) == [4, 5]
+    assert centrality.top_vertices(graph, "views", 9) == [4, 5, 6]

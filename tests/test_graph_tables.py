@@ -2,14 +2,22 @@
 
 import pytest
 
-from tallygraph.graph.degrees import adjacency_list, degree_histogram, degrees, group_links, in_degree, link_counts, out_degree
+from tallygraph.graph.degrees import (
+    adjacency_list,
+    degree_histogram,
+    degrees,
+    group_links,
+    in_degree,
+    link_counts,
+    out_degree,
+)
 from tallygraph.graph.model import Graph, build_vertices, graph_store, join_vertex_metrics, neighbors, vertex_lookup
 from tallygraph.graph.validation import integrity_report, sort_out_edges
 from tallygraph.schemas import LINKS
 from tallygraph.session import settings, small_table
 from tests.helpers import assert_rows, rows
 
-# A parallel edge, a cycle with two equally short ways round, a tail, a self-loop and an isolated vertex.
+# A parallel edge, a cycle with two equally short routes, a tail, a self-loop and an isolated vertex.
 RESOLVED = [(0, 1), (0, 1), (0, 2), (1, 3), (2, 3), (3, 0), (3, 4), (4, 5), (5, 5)]
 UNRESOLVED = [(2, 9), (2, 9), (8, 0), (8, 9), (None, 1), (None, None)]
 DEGREES = [(0, 1, 2), (1, 1, 1), (2, 1, 1), (3, 2, 2), (4, 1, 1), (5, 2, 1), (6, 0, 0)]
@@ -42,7 +50,9 @@ def test_degrees_count_distinct_neighbours(graph):
 
 
 def test_link_counts_and_lists_include_repeats(graph):
-    assert [row for row in rows(link_counts(graph)) if row[0] in (0, 5, 6)] == [(0, 3, 1, 0), (5, 1, 2, 1), (6, 0, 0, 0)]
+    assert [row for row in rows(link_counts(graph)) if row[0] in (0, 5, 6)] == [
+        (0, 3, 1, 0), (5, 1, 2, 1), (6, 0, 0, 0)
+    ]
     assert dict(rows(adjacency_list(graph))) == {0: [1, 1, 2], 1: [3], 2: [3], 3: [0, 4], 4: [5], 5: [5], 6: []}
 
 

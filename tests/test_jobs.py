@@ -80,7 +80,7 @@ def test_published_lines_feed_the_consumers(spark, census_files, stored_census,
 def test_a_rerun_of_the_relay_publishes_nothing_twice(spark, census_files, tmp_path):
     for _ in range(2):
         run("relay", input=census_files, topic=tmp_path / "topic", output=tmp_path / "out")
-    assert spark.read.parquet(f"{tmp_path}/topic").count() == spark.read.parquet(f"{tmp_path}/out/messages").count() == 502
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("topic", "out/messages")] == [502, 502]
 
 
 def test_the_graph_is_loaded_once_and_then_reused(spark, tmp_path):
@@ -107,7 +107,7 @@ def test_the_graph_is_loaded_once_and_then_reused(spark, tmp_path):
 
 def test_a_named_query_is_written_as_parquet(spark, data_dir, tmp_path):
     run("query", name="graph_integrity", data=data_dir, output=tmp_path / "result")
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 6
+    assert spark.read.parquet(f"{tmp_path}/result/graph_integrity").count() == 6
 
 
 def test_merging_an_export_replaces_the_links_of_its_pages_only(spark, tmp_path):

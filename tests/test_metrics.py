@@ -33,8 +33,9 @@ def test_precision_and_recall_are_not_swapped(spark):
 
 
 def test_a_zero_denominator_gives_null(spark):
-    assert classification_metrics(outcomes(spark, {(1, 1): 2}), "label", "prediction").first()[-4:] == (1.0, None, None, None)
-    assert classification_metrics(outcomes(spark, {(0, 1): 1, (1, 0): 1}), "label", "prediction").first()[-4:] == (0, 0, 0, None)
+    no_positive, all_wrong = outcomes(spark, {(1, 1): 2}), outcomes(spark, {(0, 1): 1, (1, 0): 1})
+    assert classification_metrics(no_positive, "label", "prediction").first()[-4:] == (1.0, None, None, None)
+    assert classification_metrics(all_wrong, "label", "prediction").first()[-4:] == (0, 0, 0, None)
 
 
 def test_the_confusion_matrix_has_cells_for_what_never_happened(spark):

@@ -69,14 +69,18 @@ def test_the_first_rows_do_not_depend_on_the_stored_order(events, n):
 def test_the_top_of_each_group_is_cut_before_the_shuffle(events):
     top = top_per_group(events.repartition(3), ["grp"], [F.desc("at")], 2)
     newest = {group: sorted((at for g, at, _ in EVENTS if g == group), reverse=True) for group in (None, 1, 2, 3)}
-    assert_rows(rows(top, "grp", "place", "at"), [(g, place, ats[place - 1]) for g, ats in newest.items() for place in (1, 2)])
+    assert_rows(
+        rows(top, "grp", "place", "at"), [(g, place, ats[place - 1]) for g, ats in newest.items() for place in (1, 2)]
+    )
     assert "Partial" in next(line for line in reversed(plan_of(top).splitlines()) if "WindowGroupLimit" in line)
 
 
 def test_rows_pair_by_position_however_they_are_partitioned(spark):
     left = spark.range(0, 60, 2, numPartitions=7)
     right = spark.range(30, numPartitions=2).select((-F.col("id")).alias("other"))
-    assert_rows(rows(positional_join(left, right, ["id"], ["other"]), "id", "other"), zip(range(0, 60, 2), itertools.count(-29)))
+    assert_rows(
+        rows(positional_join(left, right, ["id"], ["other"]), "id", "other"), zip(range(0, 60, 2), itertools.count(-29))
+    )
     with pytest.raises(ValueError, match="30 rows with 29"):
         positional_join(left, right.where("other < 0"), ["id"], ["other"])
 
@@ -91,7 +95,7 @@ def test_a_salted_lookup_gives_what_a_plain_join_does(spark, how):
 
 
 def test_a_hot_key_is_spread_over_several_tasks(spark):
-    facts = spark.range(6000, numPartitions=8).select(F.lit(5).cast("bigint").alias("key"), "id")
-    joined = lookup_join(facts.withColumn("key", F.when(F.col("id") > 9, 5).otherwise(F.col("id"))), spark.range(10).toDF("key"), "key", "inner")
+    facts = spark.range(6000, numPartitions=8).selectExpr("IF(id > 9, 5, id) AS key")
+    joined = lookup_join(facts, spark.range(10).toDF("key"), "key", "inner")
     assert "Broadcast" not in plan_of(joined)
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 5000

@@ -109,7 +109,9 @@ def test_vectors_keep_the_given_order_and_their_zeros(spark):
 def test_a_keyed_split_depends_on_nothing_but_the_key(spark):
     keys = [-1, 0, 2**40, *range(1, 200)]
     hashes = {key: int(hashlib.md5(f"1:{key}".encode()).hexdigest()[:8], 16) for key in keys}
-    split = assign_folds(train_test_split(small_table(spark, zip(keys), "id bigint").repartition(5), 0.8, "id"), 3, "id")
+    split = assign_folds(
+        train_test_split(small_table(spark, zip(keys), "id bigint").repartition(5), 0.8, "id"), 3, "id"
+    )
     expected = [(key, h % 10_000, "train" if h % 10_000 < 8000 else "test", h % 3) for key, h in hashes.items()]
     assert_rows(rows(split), expected)
 
@@ -120,7 +122,9 @@ def test_a_random_split_puts_every_row_on_exactly_one_side(spark):
 
 
 def test_the_latest_row_of_a_key_wins_whole(spark):
-    versions = small_table(spark, [(1, 2, 0, None), (1, 1, 9, "old"), (2, 1, 1, "only")], "id int, file int, line int, v string")
+    versions = small_table(
+        spark, [(1, 2, 0, None), (1, 1, 9, "old"), (2, 1, 1, "only")], "id int, file int, line int, v string"
+    )
     assert rows(latest_per_key(versions, "id", ["file", "line"]), "id", "v") == [(1, None), (2, "only")]
 
 

@@ -57,7 +57,9 @@ def test_only_plainly_written_values_are_read(spark, data_type):
 
 def test_a_header_is_dropped_wherever_it_recurs_in_its_own_file(spark):
     lines = lines_of(spark, {1: ["h", "1", "h", "1", "h ", "g"], 2: ["g", "h"], 3: ["only a header"]})
-    assert_rows(rows(drop_header_lines(lines), "file_id", "line_text"), [(1, "1"), (1, "1"), (1, "h "), (1, "g"), (2, "h")])
+    assert_rows(
+        rows(drop_header_lines(lines), "file_id", "line_text"), [(1, "1"), (1, "1"), (1, "h "), (1, "g"), (2, "h")]
+    )
 
 
 def test_quoted_fields_lose_their_quoting_and_nothing_else(spark):
@@ -127,13 +129,19 @@ def test_a_malformed_message_stops_the_job_unless_told_otherwise(spark):
 
 
 def test_written_records_keep_null_and_empty_text_apart(spark):
-    written = {(1, None): "1,", (None, ""): ',""', (-3, " a\\ "): "-3, a\\ ", (4, 'a,"b'): '4,"a,""b"', (5, "a\n"): '5,"a\n"'}
+    written = {
+        (1, None): "1,", (None, ""): ',""', (-3, " a\\ "): "-3, a\\ ", (4, 'a,"b'): '4,"a,""b"', (5, "a\n"): '5,"a\n"'
+    }
     table = small_table(spark, written, PAIR)
     assert {(i, s): line for i, s, line in table.select("i", "s", csv_line(table)).collect()} == written
 
 
 def test_types_are_inferred_for_each_file(spark):
-    files = {1: ["a,b,c,d", "1,3000000000,1,", ' 2 ,1,1e3,""', "too,short"], 2: ["a,b", "x,1,99999999999999999999,1"], 3: ["a"]}
+    files = {
+        1: ["a,b,c,d", "1,3000000000,1,", ' 2 ,1,1e3,""', "too,short"],
+        2: ["a,b", "x,1,99999999999999999999,1"],
+        3: ["a"],
+    }
     assert rows(infer_file_types(lines_of(spark, files), 4)) == [
         (1, 1, "a", "int", 2, 0),
         (1, 2, "b", "bigint", 2, 0),

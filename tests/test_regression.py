@@ -34,7 +34,9 @@ def examples(sql, table: str, task: Task, where: str = "true") -> tuple[np.ndarr
     names = [*task.features, task.label]
     usable = listed((f"isfinite(CAST({name} AS DOUBLE))" for name in names), " AND ")
     is_test = f"CAST('0x' || md5('1:' || {task.key})[1:8] AS BIGINT) % 10000 >= 7000"
-    found = sql.sql(f"SELECT {task.key}, {is_test}, {listed(names)} FROM ({table}) WHERE {usable} AND {where}").fetchall()
+    found = sql.sql(
+        f"SELECT {task.key}, {is_test}, {listed(names)} FROM ({table}) WHERE {usable} AND {where}"
+    ).fetchall()
     values = np.array([row[2:] for row in found], float)
     return np.array([row[0] for row in found]), values[:, :-1], values[:, -1], np.array([row[1] for row in found])
 
@@ -66,13 +68,17 @@ def test_predictions_and_summary_describe_the_same_model(spark):
 def test_a_constant_label_or_no_rows_need_no_solver(spark):
     table = small_table(spark, records(planted(20)[0], np.full(20, 4.0)), SCHEMA)
     assert {row.prediction for row in holdout_predictions(table, TASK).collect()} == {4.0}
-    assert rows(regression_pipeline(table.limit(0), TASK)) == [(side, 0, None, None, None) for side in ("test", "train")]
+    assert rows(regression_pipeline(table.limit(0), TASK)) == [
+        (side, 0, None, None, None) for side in ("test", "train")
+    ]
 
 
 def test_groups_are_fitted_independently(spark):
     groups = {1: planted(40, 1), 2: planted(500, 2), 3: (planted(30)[0], np.full(30, 2.0))}
     left_out = [*records(*planted(29), group=4), *records(*planted(50), group=None), (0, 1, *[float("nan")] * 6)]
-    table = small_table(spark, left_out + [row for group, data in groups.items() for row in records(*data, group)], SCHEMA)
+    table = small_table(
+        spark, left_out + [row for group, data in groups.items() for row in records(*data, group)], SCHEMA
+    )
     fitted = {row.grp: row for row in models_per_group(table.repartition(3), TASK, "grp", 30).collect()}
     assert set(fitted) == set(groups)
     for group, (x, y) in groups.items():
@@ -83,7 +89,9 @@ def test_groups_are_fitted_independently(spark):
 def test_coefficients_and_summary_on_the_sample_pages(spark, data_dir, sql):
     _, x, y, _ = examples(sql, STORED_PAGES, EDITS_FROM_DEGREES)
     *terms, intercept = edits.edit_model_coefficients(spark, data_dir).collect()
-    assert_rows([(row.term, row.feature_std) for row in terms], zip(EDITS_FROM_DEGREES.features, x.std(axis=0).tolist()))
+    assert_rows(
+        [(row.term, row.feature_std) for row in terms], zip(EDITS_FROM_DEGREES.features, x.std(axis=0).tolist())
+    )
     model = np.array([row.coefficient for row in terms]), intercept.coefficient
     assert objective(x, y, *model) <= objective(x, y, *elastic_net(x, y)) * 1.0001
     summary = edits.edit_model_summary(spark, data_dir).first()
@@ -94,7 +102,9 @@ def test_held_out_sample_pages_get_the_predictions_of_the_best_training_fit(spar
     keys, x, y, is_test = examples(sql, STORED_PAGES, EDITS_FROM_DEGREES)
     coefficients, intercept = elastic_net(x[~is_test], y[~is_test])
     predicted = dict(rows(edits.edit_predictions(spark, data_dir), "page_id", "prediction"))
-    assert predicted == pytest.approx(dict(zip(keys[is_test].tolist(), x[is_test] @ coefficients + intercept)), rel=1e-3)
+    assert predicted == pytest.approx(
+        dict(zip(keys[is_test].tolist(), x[is_test] @ coefficients + intercept)), rel=1e-3
+    )
 
 
 def test_penalties_are_compared_at_their_minima(spark, data_dir, sql):
@@ -121,7 +131,9 @@ def test_every_sample_community_gets_its_minimum(spark, data_dir, sql):
     fitted = edits.edit_models_per_community(spark, data_dir).collect()
     assert fitted
     for row in fitted:
-        _, x, y, _ = examples(sql, "FROM page_nodes", EDITS_FROM_MEASURES, f"louvain_community = {row.louvain_community}")
+        _, x, y, _ = examples(
+            sql, "FROM page_nodes", EDITS_FROM_MEASURES, f"louvain_community = {row.louvain_community}"
+        )
         model = np.array(row.coefficients), row.intercept
         assert objective(x, y, *model) <= objective(x, y, *elastic_net(x, y)) * 1.0001
         assert (row.n_pages, row.rmse) == pytest.approx(scores(x, y, model)[:2])

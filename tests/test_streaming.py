@@ -23,7 +23,11 @@ QUICK = Boosting(trees=3, depth=3)
 DELIVERIES = [
     [message(1, 5, census_line(1), 70), message(0, 9, census_line(2), 20), message(1, 5, census_line(1), 70)],
     [message(0, 9, census_line(2), 20), message(0, 12, None, 30), message(0, 3, census_line(1, age=99), 5)],
-    [message(1, 5, census_line(1), 70), message(0, 10, census_line(2), 0), message(2, 0, census_line(3, occupation="?"), 61)],
+    [
+        message(1, 5, census_line(1), 70),
+        message(0, 10, census_line(2), 0),
+        message(2, 0, census_line(3, occupation="?"), 61),
+    ],
 ]
 KEYS = [(0, 3), (0, 9), (0, 10), (0, 12), (1, 5), (2, 0)]
 
@@ -62,6 +66,14 @@ def test_each_message_lands_once_across_restarts(consume):
     assert rows(landing.quarantine, "msg_offset", "reason", "payload") == [(12, "no_payload", None)]
 
 
+def test_a_message_is_recognised_many_epochs_later(spark, folder, output, monkeypatch):
+    monkeypatch.setattr(epochs, "SNAPSHOT_EVERY", 2)
+    for offsets in ([0, 2], [10, 11], [20], [30], [1, 2, 20, 40]):
+        deliver(folder, [message(0, offset, "text") for offset in offsets])
+    landed = land(FolderTopic(str(folder), files_per_trigger=1).stream(spark), output)
+    assert sorted(row.msg_offset for row in landed.collect()) == [0, 1, 2, 10, 11, 20, 30, 40]
+
+
 def test_a_consumer_can_stop_part_of_the_way_and_resume(spark, folder, output):
     for delivery in DELIVERIES:
         deliver(folder, delivery)
@@ -96,7 +108,9 @@ def test_late_messages_count_in_their_own_hour(consume, monkeypatch):
 
 
 def test_a_late_message_never_overwrites_a_newer_one(consume):
-    latest = {row.x: (row.age == 99, row.sent_at.minute, row.n_versions) for row in consume(monitors.latest_records).collect()}
+    latest = {
+        row.x: (row.age == 99, row.sent_at.minute, row.n_versions) for row in consume(monitors.latest_records).collect()
+    }
     assert latest == {1: (False, 10, 2), 2: (False, 20, 2), 3: (False, 1, 1)}
 
 
@@ -119,7 +133,9 @@ def test_count_batches_follow_offsets_and_not_arrival(consume, size):
 
 def test_each_partition_can_form_its_own_batches(consume):
     summary = rows(consume(batches.partition_batches, 3))
-    assert summary == [(0, 1, 3, 10, 3, 3, True), (0, 2, 12, 12, 1, 0, False), (1, 1, 5, 5, 1, 1, False), (2, 1, 0, 0, 1, 0, False)]
+    assert summary == [
+        (0, 1, 3, 10, 3, 3, True), (0, 2, 12, 12, 1, 0, False), (1, 1, 5, 5, 1, 1, False), (2, 1, 0, 0, 1, 0, False)
+    ]
 
 
 def test_a_restart_never_takes_more_than_the_limit(spark, consume, output):
@@ -135,7 +151,8 @@ def test_arrival_batches_are_released_when_full_and_never_renumbered(consume):
 
 def test_live_scores_come_from_the_newest_earlier_batch(consume):
     people = numbered_people(700)
-    scored = consume(live.refresh_and_score, "low", 200, QUICK, deliveries=[people[:150], people[100:450], people[450:]]).collect()
+    deliveries = [people[:150], people[100:450], people[450:500], people[500:]]
+    scored = consume(live.refresh_and_score, "low", 200, QUICK, deliveries=deliveries).collect()
     assert_rows([(row.msg_offset, row.model_id) for row in scored], [(x, x // 200 or None) for x in range(700)])
     assert all(row.prediction is None for row in scored if row.model_id is None)
     assert sum(row.prediction == row.label for row in scored) > 0.9 * 500
@@ -145,12 +162,20 @@ def test_early_batches_are_scored_on_the_last_one(consume):
     spoilt = [message(0, offset, b"\xff") for offset in range(-200, 0)]
     consumed = consume(batch_learning.consume_in_batches, 200, deliveries=[spoilt + numbered_people(750)])
     table = sorted(batch_learning.per_batch_models(consumed, 3, QUICK).collect())
-    roles = [(1, "train", 200, 0), (2, "train", 200, 200), (3, "train", 200, 200), (4, "unused", 200, 200), (5, "holdout", 150, 150)]
+    roles = [
+        (1, "train", 200, 0),
+        (2, "train", 200, 200),
+        (3, "train", 200, 200),
+        (4, "unused", 200, 200),
+        (5, "holdout", 150, 150),
+    ]
     assert [row[:4] for row in table] == roles
     assert [row.batch_id for row in table if row.accuracy is not None] == [2, 3]
     assert all(sum(row[4:8]) == 150 and row.accuracy > 0.9 for row in table[1:3])
     validated = sorted(batch_learning.next_batch_validation(consumed, QUICK).collect())
-    assert [(row.n_train, row.n_test, row.n_correct is None) for row in validated[:3]] == [(0, 0, True), (0, 200, True), (200, 200, False)]
+    assert [(row.n_train, row.n_test, row.n_correct is None) for row in validated[:3]] == [
+        (0, 0, True), (0, 200, True), (200, 200, False)
+    ]
 
 
 def test_a_link_that_comes_again_changes_no_degree(spark, folder, output):
@@ -161,14 +186,16 @@ def test_a_link_that_comes_again_changes_no_degree(spark, folder, output):
     ):
         deliver(folder, delivery, TIMED_LINKS)
         stream = stream_table(spark, str(folder), TIMED_LINKS)
-        exact, estimated = links.link_degrees(stream, vertices, output), links.in_degree_estimates(stream, f"{output}-2")
+        exact = links.link_degrees(stream, vertices, output)
+        estimated = links.in_degree_estimates(stream, f"{output}-2")
     assert rows(exact) == [(1, 1, 1, START + day), (2, 1, 1, START + day), (3, 1, 1, None)]
     assert rows(estimated) == [(1, 1, 1), (2, 3, 1), (3, 2, 1), (9, 1, 1)]
 
 
 def test_estimated_in_degrees_of_the_sample_links_are_close(spark, data_dir, sql):
-    counted = "SELECT dst, count(*), count(DISTINCT src) FROM page_links WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY dst"
-    exact, estimated = sorted(sql.sql(counted).fetchall()), sorted(streams.stream_in_degree_estimate(spark, data_dir).collect())
+    whole = "page_links WHERE src IS NOT NULL AND dst IS NOT NULL"
+    exact = sorted(sql.sql(f"SELECT dst, count(*), count(DISTINCT src) FROM {whole} GROUP BY dst").fetchall())
+    estimated = sorted(streams.stream_in_degree_estimate(spark, data_dir).collect())
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert all(abs(found[2] - true[2]) <= max(1, 0.05 * true[2]) for found, true in zip(estimated, exact))
 
@@ -185,19 +212,24 @@ def test_batch_models_beat_the_majority_on_the_sample_holdout(spark, data_dir, s
     assert [(row.n_messages, row.n_clean) for row in table] == [batch[:2] for batch in sample_batches]
     assert (holdout.role, holdout.accuracy) == ("holdout", None)
     _, n_clean, n_low = sample_batches[-1]
-    assert all(sum(row[4:8]) == n_clean and row.tp + row.fn == n_low and row.accuracy >= n_low / n_clean + 0.03 for row in trained)
+    assert all(sum(row[4:8]) == n_clean and row.tp + row.fn == n_low for row in trained)
+    assert all(row.accuracy >= n_low / n_clean + 0.03 for row in trained)
 
 
 def test_each_sample_batch_predicts_the_next(spark, data_dir, sample_batches):
     first, *later = table = sorted(streams.stream_next_batch_validation(spark, data_dir).collect())
     assert [(row.n_test, row.n_class0) for row in table] == [batch[1:] for batch in sample_batches]
-    assert [row.n_train for row in table] == [0, *[batch[1] for batch in sample_batches[:-1]]] and first.accuracy is None
+    assert [row.n_train for row in table] == [0, *[batch[1] for batch in sample_batches[:-1]]]
+    assert first.accuracy is None
     assert all(row.accuracy >= row.n_class0 / row.n_test + 0.03 for row in later)
 
 
 def test_the_learning_curve_trains_on_ever_more_of_the_sample(spark, data_dir, sql):
     sliced = f"(SELECT 7 * ordinal // count(*) OVER () AS slice, is_clean FROM {MESSAGES})"
-    sizes = [n for (n,) in sql.sql(f"SELECT count(*) FILTER (is_clean) FROM {sliced} GROUP BY slice ORDER BY slice").fetchall()]
+    sizes = [
+        n
+        for (n,) in sql.sql(f"SELECT count(*) FILTER (is_clean) FROM {sliced} GROUP BY slice ORDER BY slice").fetchall()
+    ]
     curve = sorted(streams.stream_learning_curve(spark, data_dir).collect())
     assert [row[:3] for row in curve] == [(k, sum(sizes[:k]), sizes[-1]) for k in range(1, 7)]
     assert all(row.accuracy >= row.n_class0 / row.n_test + 0.03 for row in curve)
