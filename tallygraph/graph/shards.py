@@ -27,6 +27,8 @@ PATH_SUMS = ("betweenness", "n_reaching", "hops_in", "n_reached", "hops_out")
 
 # The most edges of one shard that a single task takes on.
 MAX_SHARD_EDGES = 2_000_000
+# A larger group of sources is divided among several shards where its landmarks allow.
+SHARD_SOURCES = 2000
 # Work is counted in edges crossed. A task's share of a shard is about this much, but has at least
 # `MIN_TASK_SOURCES` sources, so that copying the shard to the task costs less than searching it.
 TASK_WORK = 20_000_000
@@ -39,9 +41,7 @@ def reachability_shards(edge_set: EdgeSet, landmarks: DataFrame) -> DataFrame:
     Vertices with the same landmark reach much the same region, so few edges land in several shards.
     Gives `shard`, `src`, `dst` and `is_source`, which marks a `src` that belongs to the group itself.
     """
-    start = landmarks.select(
-        F.greatest("up", "down").alias("shard"), "id", F.lit(True).alias("is_source"), F.lit(True).alias("active")
-    )
+    start = _group_sources(landmarks).withColumns({"is_source": F.lit(True), "active": F.lit(True)})
     hop = Hop(
         keys=["shard", "id"],
         totals=[f"max(IF(way = {OWN}, is_source, NULL)) AS known"],
@@ -93,6 +93,18 @@ def path_sums(shards: DataFrame) -> DataFrame:
     return _add_up(parts)
 
 
+def _group_sources(landmarks: DataFrame) -> DataFrame:
+    """The `shard` of each `id`. A hub that many separate regions link to must not tie them all together.
+
+    So a crowded group is divided by the other landmark, which keeps each component in one piece.
+    """
+    ranked = landmarks.selectExpr("id", "greatest(up, down) AS better", "least(up, down) AS other")
+    sizes = ranked.groupBy("better").agg(F.ceil(F.count("*") / SHARD_SOURCES).alias("n_parts"))
+    crowded, small = checkpoint_measuring(sizes.where(F.col("n_parts") > 1))
+    part = F.pmod(F.xxhash64("other"), F.coalesce("n_parts", F.lit(1)))
+    return lookup_join(ranked, crowded, "better", "left", small).select(F.xxhash64("better", part).alias("shard"), "id")
+
+
 def _path_sums_by_joins(shards: DataFrame) -> DataFrame:
     edge_set = EdgeSet.of(shards.select("src", "dst").distinct())
     # Sources of one shard share lanes, because they cross the same edges.

@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import column, long_array
@@ -86,13 +86,25 @@ def position_in_group(df: DataFrame, by: Sequence[str], order_by: Order, name: s
 def first_n(df: DataFrame, n: int, order_by: Sequence[str], name: str = "ordinal") -> DataFrame:
     """The first `n` rows in ascending `order_by`, with their positions.
 
-    Any `n` rows bound the leading sort column of the first `n`. That bound reaches the scan, so input
-    that is stored roughly in order is hardly read beyond its start.
+    The greatest of any `n` rows bounds the first `n`. That bound reaches the scan, so input that is stored
+    roughly in order is hardly read beyond its start.
     """
-    leading = column(order_by[0])
-    bound = df.select(leading).limit(n).select(F.max(leading)).first()[0]
-    candidates = df.where(leading.isNull() | (leading <= F.lit(bound)))
-    return row_ordinal(stage(candidates, "candidates"), order_by, name).where(F.col(name) < n)
+    bound = greatest_key(df.select(*map(column, order_by)).limit(n), order_by)
+    candidates = stage(df.where(sorts_up_to(bound)), "candidates")
+    return row_ordinal(candidates, order_by, name).where(F.col(name) < n)
+
+
+def greatest_key(df: DataFrame, order_by: Sequence[str]) -> Row | None:
+    """The values of `order_by` in the row that sorts last, or None for an empty table."""
+    return df.select(F.max(F.struct(*map(column, order_by)))).first()[0]
+
+
+def sorts_up_to(key: Row | None) -> Column:
+    """A condition that a scan can use, and that holds for the rows up to `key` and for those with a null in it."""
+    condition = F.lit(key is not None)
+    for name, value in reversed(key.asDict().items() if key is not None else []):
+        condition = column(name).isNull() | (column(name) < value) | ((column(name) == value) & condition)
+    return condition
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order_by: Order, n: int, name: str = "place") -> DataFrame:

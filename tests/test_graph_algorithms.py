@@ -120,6 +120,17 @@ def test_a_shard_gives_the_same_sums_when_its_sources_are_divided_among_tasks(gr
     assert_rows(rows(centrality.betweenness_centrality(graph)), truth.betweenness().items())
 
 
+def test_a_hub_does_not_tie_separate_regions_into_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_SOURCES", 10)
+    hubs = list(itertools.permutations(range(4), 2))
+    edges = hubs + [edge for n in range(10, 90, 2) for edge in ((n, n + 1), (n + 1, n), (n, 0))]
+    graph = graph_of(spark, range(90), edges)
+    cut = shards.reachability_shards(graph.path_edges, components.find_landmarks(graph.path_edges))
+    assert max(row["count"] for row in cut.groupBy("shard").count().collect()) < len(edges) / 2
+    found = {row.id: row.betweenness for row in shards.path_sums(cut).collect() if row.betweenness}
+    assert found == {vertex: score for vertex, score in AllPairs(range(90), edges).betweenness().items() if score}
+
+
 def test_paths_never_leave_a_group(graph):
     ids, edges = tangle(1)
     grouped = Graph(graph.vertices.withColumn("part", F.nullif(F.pmod("id", F.lit(3)), F.lit(2))), graph.edges)
