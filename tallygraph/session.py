@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_PARALLEL_JOBS = 6
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -66,7 +68,7 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent chains of Spark jobs side by side, so that none leaves the cluster waiting."""
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
 

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     settings = {
         **RECOMMENDED_SETTINGS,
         "spark.driver.memory": "4g",
+        # Tiny inputs spend their time in planning, where the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
