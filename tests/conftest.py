@@ -14,6 +14,12 @@ from tallygraph.storage import scratch_scope
 from tests.helpers import duckdb_over
 
 
+def pytest_collection_modifyitems(items):
+    for item in items:
+        if "data_dir" in item.fixturenames:
+            item.add_marker(pytest.mark.samples)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
