@@ -1,21 +1,45 @@
-"""The operators applied to the standard tables of a data folder. Each query is a function of `(spark, data_dir)`."""
+"""The operators applied to the standard tables of a data folder. Each query is a function of `(spark, data_dir)`.
+
+The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
+`pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.llm import quality, toxicity
 from tallygraph.llm.bpe import encode_and_decode, read_ranks
+from tallygraph.llm.decontamination import find_benchmark_matches
+from tallygraph.llm.embeddings import near_duplicate_vectors
+from tallygraph.llm.licenses import fit_license_model, scan_licenses
 from tallygraph.llm.pretokens import vocabulary_path
 from tallygraph.llm.simhash import near_duplicate_groups
 from tallygraph.llm.token_counts import MergeTable, count_tokens
+from tallygraph.llm.training_shards import read_training_shards, write_training_shards
+from tallygraph.llm.urls import ALLOW, BLOCK, Rule, fit_segmenter, fit_url_model, judge_urls
 from tallygraph.sources.tables import read_table
+from tallygraph.storage import scratch_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 MERGE_FILE = "byte_bpe_50k.json"
+END_TOKEN = "<|endoftext|>"
+ORDER_KEY = "epoch-0"
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+MIN_COSINE = 0.95
 TOKEN_LIMIT = 512
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+# The documents whose labels a model never sees, as the modulus of the CRC-32 of their id and its remainder.
+TOXICITY_HOLDOUT = (5, 0)
+QUALITY_HOLDOUT = (3, 1)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +48,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by the rules or else by the words of its URL."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = judge_urls(pages, fit_url_model(pages, fit_segmenter(pages)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability", "words")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests by which both can be compared with another encoder's."""
     encoded = encode_and_decode(read_table(spark, data_dir, "documents"), read_ranks(vocabulary_path(RANK_FILE)))
@@ -35,8 +66,71 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and the sentences that make it so."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select(*_prediction(TOXICITY_HOLDOUT, toxicity.THRESHOLD), "offending")
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as shuffled binary shards, and list each stored sequence with a digest of its ids."""
+    table, folder = MergeTable.from_file(vocabulary_path(MERGE_FILE)), scratch_folder(spark, "training-shards")
+    docs = read_table(spark, data_dir, "documents")
+    layout = write_training_shards(docs, table, table.added_tokens[END_TOKEN], folder, ORDER_KEY)
+    n_tokens = F.least(F.lit(layout.sequence_length), layout.n_tokens - F.col("sequence") * layout.sequence_length)
+    return read_training_shards(spark, folder).select(
+        "slot",
+        "shard",
+        (F.col("slot") % layout.shard_sequences * layout.stride).alias("byte_offset"),
+        "sequence",
+        n_tokens.alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, and the most restrictive of their families."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licenses(docs, fit_license_model(docs)).select("doc_id", "family", "licenses", "findings")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every document in bytes and tokens, and whether it is too long for the context."""
     table = MergeTable.from_file(vocabulary_path(MERGE_FILE))
     counted = count_tokens(read_table(spark, data_dir, "documents"), table)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select(*_prediction(QUALITY_HOLDOUT, quality.THRESHOLD))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document: where, and how faithfully. Clean documents have no row."""
+    return find_benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding the number of its near copies, and the one that is kept of their group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*TOXICITY_HOLDOUT))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*QUALITY_HOLDOUT))
+    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def _held_out(modulus: int, remainder: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus).eqNullSafe(remainder)
+
+
+def _prediction(holdout: tuple[int, int], threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", _held_out(*holdout).alias("held_out"), "score", predicted.alias("predicted")]
