@@ -29,7 +29,7 @@ from tallygraph.llm.tasks import lists, over_texts, records, share, text_of, wit
 
 CACHED_PAIRS = 400_000
 
-_UNRANKED = 2**31
+_UNRANKED, _NO_TOKEN = 2**31, -1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,7 +65,7 @@ class BacktrackingEncoder:
         reach = [0] * len(piece)
         for last, length in self.automaton.iter(piece):
             reach[last + 1 - length] = last + 1
-        starts, ids, start = [], [], 0
+        starts, ids, start = [0], [_NO_TOKEN], 0
         while start < len(piece):
             end = reach[start]
             if end == start:
@@ -76,30 +76,28 @@ class BacktrackingEncoder:
             token = ranks.get(piece[start:end])
             if token is None:
                 continue
-            if ids:
-                fits = compatible.get((ids[-1], token))
-                if fits is None:
-                    fits = self._learn(ids[-1], token, piece[starts[-1] : end], start - starts[-1])
-                if not fits:
-                    continue
-            starts.append(start)
-            ids.append(token)
-            start = end
-        return ids
+            fits = compatible.get((ids[-1], token))
+            if fits is None:
+                fits = self._learn(ids[-1], token, piece[starts[-1] : end], start - starts[-1])
+            if fits:
+                starts.append(start)
+                ids.append(token)
+                start = end
+        return ids[1:]
 
     def _learn(self, left: int, right: int, both: str, seam: int) -> bool:
-        """Whether merging the bytes of two tokens gives just those two back."""
+        """Whether merging the bytes of two tokens gives just those two back, or of a first token just that one."""
         if len(self.compatible) >= CACHED_PAIRS:
             self.compatible.clear()
         rank_of, cuts = self.ranks.get, list(range(len(both) + 1))
         pairs = [rank_of(both[at : at + 2], _UNRANKED) for at in range(len(both) - 1)]
-        while (lowest := min(pairs)) < _UNRANKED and cuts[(at := pairs.index(lowest)) + 1] != seam:
+        while pairs and (lowest := min(pairs)) < _UNRANKED and cuts[(at := pairs.index(lowest)) + 1] != seam:
             del cuts[at + 1], pairs[at]
             if at:
                 pairs[at - 1] = rank_of(both[cuts[at - 1] : cuts[at + 1]], _UNRANKED)
             if at < len(pairs):
                 pairs[at] = rank_of(both[cuts[at] : cuts[at + 2]], _UNRANKED)
-        fits = self.compatible[left, right] = pairs == [_UNRANKED]
+        fits = self.compatible[left, right] = pairs == ([_UNRANKED] if seam else [])
         return fits
 
 
