@@ -73,7 +73,7 @@ def group_links(vertices: DataFrame, edges: DataFrame, group: str) -> DataFrame:
 
     Edges with an end that is not a vertex are ignored.
     """
-    labelled = join_ends(edges.select(*ENDS), vertices.select("id", F.col(group).alias("group"))).distinct()
+    labelled = join_ends(edges.select(*ENDS), vertices.select("id", F.col(group).alias("group")), distinct=True)
     ends = labelled.withColumn("inside", F.col("src_group").eqNullSafe(F.col("dst_group"))).selectExpr(
         "stack(2, src_group, IF(inside, 'internal', 'leaving'), dst_group, IF(inside, NULL, 'entering'))"
         " AS (group, kind)"

@@ -33,24 +33,31 @@ class EdgeSet:
 class Graph:
     """Vertices with a unique integer `id`, and edges from `src` to `dst` that both name a vertex.
 
-    Either table may have further columns. Edges may repeat and may be self-loops.
+    Either table may have further columns. Edges may repeat and may be self-loops. `links` is what they are
+    taken from: the edges themselves if `resolved`, or else rows that may have null or unknown ends.
     """
 
     vertices: DataFrame
-    edges: DataFrame
+    links: DataFrame
+    resolved: bool = True
 
     @classmethod
     def from_tables(cls, vertices: DataFrame, edges: DataFrame) -> Graph:
         """Build a graph from edges that may have null or unknown ends; those are left out."""
-        return cls(vertices, resolve_edges(vertices, edges))
+        return cls(vertices, edges, resolved=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Graph:
         return cls(spark.read.parquet(child(path, "vertices")), spark.read.parquet(child(path, "edges")))
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        return self.links if self.resolved else resolve_edges(self.vertices, self.links)
+
     @cached_property
     def distinct_edges(self) -> DataFrame:
-        return self.edges.select(*ENDS).distinct()
+        ends = self.links.select(*ENDS)
+        return ends.distinct() if self.resolved else resolve_edges(self.vertices, ends, distinct=True)
 
     @cached_property
     def path_edges(self) -> EdgeSet:
@@ -67,23 +74,29 @@ def build_vertices(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(n)
 
 
-def join_ends(edges: DataFrame, table: DataFrame, how: str = "inner", small: bool | None = None) -> DataFrame:
+def join_ends(
+    edges: DataFrame, table: DataFrame, how: str = "inner", small: bool | None = None, distinct: bool = False
+) -> DataFrame:
     """Join a table with one row per `id` to both ends of each edge, as `src_<column>` and `dst_<column>`.
 
-    A hub can be the end of a large share of all edges, so a table too large to broadcast is salted.
+    A hub can be the end of a large share of all edges, so a table too large to broadcast is salted. For
+    `distinct` rows the last salt follows the other end: repeats then meet in the join, and need no shuffle.
     """
     small = fits_broadcast(table) if small is None else small
     hot = None if small else hot_keys(edges, ENDS)
     joined = edges
-    for end in ENDS:
+    for end, spread_by in zip(ENDS, (None, F.col("src") if distinct else None), strict=True):
         side = table.toDF(*[end if name == "id" else f"{end}_{name}" for name in table.columns])
-        joined = joined.join(F.broadcast(side), end, how) if small else salted_join(joined, side, end, how, hot[end])
-    return joined
+        if small:
+            joined = joined.join(F.broadcast(side), end, how)
+        else:
+            joined = salted_join(joined, side, end, how, hot[end], spread_by=spread_by)
+    return (joined.distinct() if distinct else joined).drop("_salt")
 
 
-def resolve_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Keep the edges whose two ends are vertices, each as often as it occurs."""
-    return join_ends(edges, vertices.select("id"), "left_semi").select(*edges.columns)
+def resolve_edges(vertices: DataFrame, edges: DataFrame, distinct: bool = False) -> DataFrame:
+    """Keep the edges whose two ends are vertices, each as often as it occurs, or only once if `distinct`."""
+    return join_ends(edges, vertices.select("id"), "left_semi", distinct=distinct).select(*edges.columns)
 
 
 def flag_known_ends(vertices: DataFrame, edges: DataFrame) -> DataFrame:

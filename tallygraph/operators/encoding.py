@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import column
 from tallygraph.operators.cleaning import columns_of_type
+from tallygraph.operators.joins import lookup_join
 from tallygraph.operators.ordering import position_in_group, top_per_group
 from tallygraph.storage import checkpoint, checkpoint_counting, write_table
 
@@ -57,6 +58,22 @@ def commonest_categories(df: DataFrame, names: Sequence[str], limit: int) -> dic
     return {name: [row.category for row in rows if row.column_name == name] for name in names}
 
 
+def all_categories(df: DataFrame, names: Sequence[str], limit: int) -> tuple[dict[str, list[str]], int]:
+    """Every category of each column in code order, and the number of rows, from one pass.
+
+    The categories come to the driver, so this fails if there are more than `limit`, rather than leave any out.
+    """
+    if not names:
+        return {}, df.count()
+    cells = df.unpivot([], list(map(column, names)), "column_name", "category")
+    counted = cells.groupBy("column_name", "category").count().limit(limit + len(names) + 1).collect()
+    known = sorted((row for row in counted if row.category is not None), key=lambda row: (-row[2], row.category))
+    if len(known) > limit:
+        raise ValueError(f"The columns {', '.join(names)} have more than {limit} categories between them.")
+    categories = {name: [row.category for row in known if row.column_name == name] for name in names}
+    return categories, sum(row[2] for row in counted) // len(names)
+
+
 def commonest_value(df: DataFrame, name: str) -> str | None:
     """The category that has code 0, or None for an empty table."""
     return next(iter(commonest_categories(df, [name], 1)[name]), None)
@@ -87,8 +104,8 @@ class Dictionary:
     def encode(self, df: DataFrame, names: Sequence[str]) -> DataFrame:
         """Replace the named columns by their codes. Null stays null; unseen text gets the column's size.
 
-        The common categories, which include every value hot enough to skew a join, are resolved in
-        place. A column is joined only if it has more categories than that.
+        The common categories are resolved in place. A column is joined only if it has more than those,
+        and that join spreads any value that is hot in `df`, whether the dictionary knows it or not.
         """
         codes = {}
         for name in names:
@@ -110,13 +127,10 @@ class Dictionary:
         return {row.column_name: row for row in rows.collect()}
 
     def _join_rare(self, df: DataFrame, name: str, is_rare: Column) -> DataFrame:
-        rare = self.table.where((F.col("column_name") == name) & (F.col("code") >= COMMON_CATEGORIES)).select(
-            F.col("category").alias("_category"), F.lit(-1).alias("_spread"), F.col("code").alias(f"_rare_{name}")
-        )
-        # Rows that need no match get a key that keeps them spread over the tasks.
-        spread = F.when(is_rare, -1).otherwise(F.spark_partition_id())
-        keyed = df.withColumns({"_category": column(name), "_spread": spread})
-        return keyed.join(rare, ["_category", "_spread"], "left").drop("_category", "_spread")
+        rare = self.table.where((F.col("column_name") == name) & (F.col("code") >= COMMON_CATEGORIES))
+        rare = rare.select(F.xxhash64("category"), "category", "code").toDF("_hash", "_category", f"_rare_{name}")
+        keyed = df.withColumns({"_hash": F.when(is_rare, F.xxhash64(column(name))), "_category": column(name)})
+        return lookup_join(keyed, rare, "_hash", "left", also=["_category"]).drop("_hash", "_category")
 
 
 def index_strings(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

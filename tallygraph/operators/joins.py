@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,8 @@ from pyspark.sql.types import BinaryType, StringType
 from tallygraph.functions.columns import column, is_one_of
 from tallygraph.storage import checkpoint_observing
 
-# A key is hot if it holds more than this share of the rows, so there are at most 1 / HOT_SHARE.
-HOT_SHARE = 0.002
-MAX_SALTS = 1024
+# Hot keys are found in a sample that has about this many rows for each shuffle partition.
+_SAMPLED_ROWS = 400
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -33,33 +33,59 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(saved) if small else saved
 
 
-def hot_keys(facts: DataFrame, names: Sequence[str]) -> dict[str, list[int]]:
-    """For each integer column, a short list that includes all its hot values. Takes one pass."""
-    frequent = facts.select(*names).stat.freqItems(list(names), HOT_SHARE).first()
-    return {name: [key for key in keys if key is not None] for name, keys in zip(names, frequent, strict=True)}
+def hot_keys(facts: DataFrame, names: Sequence[str]) -> dict[str, dict[int, int]]:
+    """For each integer column, the values with over half a task's share of the rows, and the salts that each needs.
 
-
-def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence[int]) -> DataFrame:
+    The limit falls as `spark.sql.shuffle.partitions` rises, and at most twice that many values can pass it.
+    """
+    partitions, n_rows = _partitions(facts), facts.count()
+    n_sampled = min(n_rows, _SAMPLED_ROWS * partitions)
+    sample = facts.select(*[column(name).cast("bigint") for name in names]).sample(n_sampled / max(n_rows, 1), seed=1)
+    counts = sample.unpivot([], list(map(column, names)), "name", "key").dropna().groupBy("name", "key").count()
+    half_task = max(1, n_sampled / partitions / 2)
+    hot = {name: {} for name in names}
+    for name, key, count in counts.where(F.col("count") > half_task).collect():
+        hot[name][key] = min(partitions, 4 ** math.ceil(math.log(2 * count / half_task, 4)))
+    return hot
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str,
+    hot: Mapping[int, int],
+    also: Sequence[str] = (),
+    spread_by: Column | None = None,
+) -> DataFrame:
     """Spread the rows of the `hot` keys and of the null key over many tasks, and repeat their matches.
 
-    Adaptive execution cannot be relied on for this: it leaves a skewed join alone when the next step
-    reuses the join's partitioning.
+    The result keeps its `_salt`, which follows `spread_by` or else the task that read the row. Adaptive execution
+    cannot be relied on for this: it leaves a skewed join alone when the next step reuses its partitioning.
     """
-    is_hot = is_one_of(key, hot)
-    salts = min(MAX_SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return facts.withColumn("_salt", salt).join(table.withColumn("_salt", copies), [key, "_salt"], how).drop("_salt")
+    salts = F.when(F.col(key).isNull(), _partitions(facts))
+    for n_salts in sorted(set(hot.values())):
+        salts = salts.when(is_one_of(key, [value for value in hot if hot[value] == n_salts]), n_salts)
+    salts = salts.otherwise(1)
+    salt = F.pmod(F.spark_partition_id() if spread_by is None else F.hash(spread_by), salts)
+    copies = table.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.withColumn("_salt", salt).join(copies, [key, *also, "_salt"], how)
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, key: str, how: str, small: bool | None = None) -> DataFrame:
-    """Join `facts` to a table that has one row per value of the integer column `key`.
+def lookup_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str, small: bool | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """Join `facts` to a table that has one row per value of the integer column `key` and the columns in `also`.
 
     A small table is broadcast and a large one is joined with salt. Pass `small` if it is already known.
     """
     if fits_broadcast(table) if small is None else small:
-        return facts.join(F.broadcast(table), key, how)
-    return salted_join(facts, table, key, how, hot_keys(facts, [key])[key])
+        return facts.join(F.broadcast(table), [key, *also], how)
+    return salted_join(facts, table, key, how, hot_keys(facts, [key])[key], also).drop("_salt")
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _size_in_bytes(df: DataFrame) -> Column:

@@ -2,10 +2,12 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallygraph.operators.encoding import Dictionary
 from tallygraph.operators.joins import hot_keys, lookup_join
 from tallygraph.operators.ordering import (
     first_n,
@@ -99,3 +101,21 @@ def test_a_hot_key_is_spread_over_several_tasks(spark):
     joined = lookup_join(facts, spark.range(10).toDF("key"), "key", "inner")
     assert "Broadcast" not in plan_of(joined)
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 5000
+
+
+def test_the_limit_for_a_hot_key_falls_with_the_number_of_tasks(spark):
+    """Key 5 has 0.15% of the rows, which is three times a task's share among 2,000."""
+    facts = spark.range(400_000, numPartitions=4).selectExpr("IF(id % 2000 < 3, 5, id + 10) AS key")
+    assert hot_keys(facts, ["key"]) == {"key": {}}
+    with settings(spark, {"spark.sql.shuffle.partitions": 2000}):
+        assert hot_keys(facts, ["key"]) == {"key": {5: 16}}
+
+
+def test_a_hot_unseen_category_is_spread_over_several_tasks(spark):
+    dictionary = Dictionary.fit(spark.range(400).selectExpr("string(id) AS kind"))
+    delivery = spark.range(8000, numPartitions=16).selectExpr("IF(id < 400, string(id), 'unseen') AS kind")
+    with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": "false"}):
+        coded = dictionary.encode(delivery, ["kind"])
+        assert rows(coded.where("kind = 400").groupBy().count()) == [(7600,)]
+        tasks = Counter(task for task, _ in rows(coded.select(F.spark_partition_id(), "kind")))
+    assert max(tasks.values()) < 3000
