@@ -22,13 +22,11 @@ MODEL_TYPE = (
 )
 
 
-def fit_trees(
-    features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: float, bins: int, max_categories: int
-) -> dict:
+def fit_trees(features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: float, bins: int) -> dict:
     """Fit a model, as a value of `MODEL_TYPE`, for labels of 0 and 1. Text columns are unordered categories."""
     is_text = np.array([pa.types.is_string(kind) or pa.types.is_large_string(kind) for kind in features.schema.types])
     model = {
-        "categories": [_commonest(values, max_categories) if text else None for values, text in zip(features, is_text)],
+        "categories": [_by_frequency(values) if text else None for values, text in zip(features, is_text)],
         "edges": [None if text else _edges(values.to_numpy(), bins) for values, text in zip(features, is_text)],
     }
     binned, sign = _bin(features, model), 2.0 * labels - 1
@@ -85,9 +83,9 @@ def _grow(binned: np.ndarray, target: np.ndarray, is_text: np.ndarray, depth: in
     return np.concatenate(split_features), np.concatenate(goes_left), node
 
 
-def _commonest(values: pa.ChunkedArray, limit: int) -> list[str]:
+def _by_frequency(values: pa.ChunkedArray) -> list[str]:
     counted = sorted(pc.value_counts(values).to_pylist(), key=lambda entry: (-entry["counts"], entry["values"]))
-    return [entry["values"] for entry in counted[:limit]]
+    return [entry["values"] for entry in counted]
 
 
 def _edges(values: np.ndarray, bins: int) -> list[float]:

@@ -1,4 +1,8 @@
-"""One independent classifier for each batch of a stream. Records are clean and carry their `label`."""
+"""One independent classifier for each batch of a stream. Records are clean and carry their `label`.
+
+This learner is for jobs whose number of models grows with the stream: each batch is fitted in one task, so the
+batch size sets a task's memory. Jobs with a fixed number of models use MLlib, whatever their batch size.
+"""
 
 from __future__ import annotations
 
@@ -11,15 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallygraph.learning.batch_trees import MODEL_TYPE, fit_trees, tree_probabilities
-from tallygraph.learning.boosting import Boosting, gbt_fit, gbt_predict, predicted_class
+from tallygraph.learning.boosting import Boosting, predicted_class
 from tallygraph.operators.cleaning import select_columns
-from tallygraph.operators.encoding import COMMON_CATEGORIES
-from tallygraph.operators.merging import union_all
 from tallygraph.session import partitions_for
 
-# The largest batch that one task fits. Larger batches are few, and each gets a distributed fit.
-MAX_TASK_ROWS = 250_000
-
 
 def model_schema() -> StructType:
     return StructType.fromDDL(f"model_id bigint, n_train bigint, model {MODEL_TYPE}")
@@ -31,7 +30,7 @@ def fit_batch_models(
     """Fit a model for each `model_id`, all in one Spark stage. Each keeps its own category codes."""
     features, schema = list(features), model_schema()
     arrow_schema = to_arrow_schema(schema)
-    recipe = (params.trees, params.depth, params.step, params.bins, COMMON_CATEGORIES)
+    recipe = (params.trees, params.depth, params.step, params.bins)
 
     def fit(batch: pa.Table) -> pa.Table:
         # A fixed order makes the sums, and so the ties between splits, the same on every run.
@@ -69,23 +68,12 @@ def apply_batch_models(
 
 
 def fit_and_test(
-    train: DataFrame,
-    test: DataFrame,
-    features: Sequence[str],
-    batch_size: int,
-    n_models: int,
-    params: Boosting = Boosting(),
+    train: DataFrame, test: DataFrame, features: Sequence[str], n_models: int, params: Boosting = Boosting()
 ) -> DataFrame:
-    """Predict the `test` rows of each `model_id` from its `train` rows.
+    """Predict the `test` rows of each `model_id` from its `train` rows, with one task for each model.
 
     Gives `model_id`, `label` and `prediction`, and leaves out the models that have nothing to train on.
     """
-    if batch_size <= MAX_TASK_ROWS:
-        models = fit_batch_models(train, features, n_models, params)
-        scored = [apply_batch_models(test, models, "model_id", features, ["model_id", "label"])]
-    else:
-        scored = [test.limit(0).withColumn("prediction", F.lit(0))]
-        for (model_id,) in train.select("model_id").distinct().collect():
-            own = F.col("model_id") == model_id
-            scored.append(gbt_predict(gbt_fit(train.where(own), features, params), test.where(own)))
-    return union_all([part.select("model_id", "label", "prediction") for part in scored]).dropna(subset="prediction")
+    models = fit_batch_models(train, features, n_models, params)
+    scored = apply_batch_models(test, models, "model_id", features, ["model_id", "label"])
+    return scored.select("model_id", "label", "prediction").dropna(subset="prediction")

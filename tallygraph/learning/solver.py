@@ -27,6 +27,7 @@ def solve_elastic_nets(means: np.ndarray, covariances: np.ndarray, strength: flo
     """Minimise a stack of problems by coordinate descent (Friedman, Hastie and Tibshirani 2010).
 
     The first axis runs over the problems, and the label comes after the features on the others.
+    Fails rather than return a solution that has not converged.
     """
     deviations = np.sqrt(np.einsum("gii->gi", covariances))
     scale = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
@@ -46,6 +47,8 @@ def solve_elastic_nets(means: np.ndarray, covariances: np.ndarray, strength: flo
         unsettled = unsettled[moved]
         if not len(unsettled):
             break
+    else:
+        raise ArithmeticError(f"{len(unsettled)} elastic nets had not converged after {_MAX_SWEEPS} sweeps.")
 
     explained = 2 * (target * weights).sum(axis=1) - np.einsum("gi,gij,gj->g", weights, gram, weights)
     errors = np.maximum(covariances[:, -1, -1] - explained, 0)

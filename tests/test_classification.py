@@ -83,12 +83,26 @@ def test_trees_fitted_in_a_task_match_those_of_mllib(spark):
     assert_rows(rows(in_task, "x", "probability"), rows(by_mllib, "x", "probability"))
 
 
-@pytest.mark.parametrize("batch_size", [300, per_batch.MAX_TASK_ROWS + 1], ids=["in tasks", "distributed"])
-def test_each_batch_is_predicted_by_its_own_model(people, batch_size):
+def test_a_thousand_categories_are_told_apart_by_both_learners(spark):
+    records = [(1, f"trade {n % 1000}", n % 1000 * 7 % 11 % 2) for n in range(3000)]
+    table = small_table(spark, records, "model_id bigint, trade string, label int")
+    by_mllib = gbt_predict(gbt_fit(table, ["trade"], QUICK), table)
+    for scored in (by_mllib, per_batch.fit_and_test(table, table, ["trade"], 1, QUICK)):
+        assert scored.where("label = prediction").count() >= 0.99 * len(records)
+
+
+def test_every_row_may_have_a_category_of_its_own_up_to_a_stated_limit(spark):
+    table = small_table(spark, [(f"own {n}", n % 2) for n in range(50)], "name string, label int")
+    assert gbt_predict(gbt_fit(table, ["name"], QUICK), table).where("label != prediction").count() == 0
+    with pytest.raises(ValueError, match="more than 49 categories"):
+        gbt_fit(table, ["name"], Boosting(max_categories=49))
+
+
+def test_each_batch_is_predicted_by_its_own_model(people):
     records = with_label(people, INCOME, "low").withColumn("model_id", F.col("x") % 3)
     records = records.withColumn("label", F.when(F.col("model_id") == 1, 1 - F.col("label")).otherwise(F.col("label")))
     train, test = records.where("x < 450 AND model_id < 2"), records.where("x >= 450")
-    tested = per_batch.fit_and_test(train, test, INCOME.features, batch_size, 2, QUICK)
+    tested = per_batch.fit_and_test(train, test, INCOME.features, 2, QUICK)
     accuracy = dict(
         tested.groupBy("model_id").agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).collect()
     )
