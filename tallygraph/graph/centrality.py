@@ -28,13 +28,15 @@ from tallygraph.storage import stage
 _WAYS = {"in": BACKWARD, "out": FORWARD}
 
 
-def exact_centrality(graph: Graph, landmarks: DataFrame | None = None) -> DataFrame:
-    """Every vertex's `betweenness`, `n_reaching`, `closeness_in`, `n_reached` and `closeness_out`.
+def exact_centrality(graph: Graph, landmarks: DataFrame | None = None, betweenness: bool = True) -> DataFrame:
+    """Every vertex's `n_reaching`, `closeness_in`, `n_reached`, `closeness_out` and, if wanted, `betweenness`.
 
     The cost follows the number of connected pairs, which is quadratic in the size of a component.
     """
     landmarks = find_landmarks(graph.path_edges) if landmarks is None else landmarks
-    return _scores(graph.vertices.select("id"), path_sums(reachability_shards(graph.path_edges, landmarks)))
+    sums = path_sums(reachability_shards(graph.path_edges, landmarks), betweenness)
+    scores = _scores(graph.vertices.select("id"), sums)
+    return scores if betweenness else scores.drop("betweenness")
 
 
 def centrality_within(graph: Graph, group: str) -> DataFrame:
@@ -63,7 +65,8 @@ def closeness_centrality(graph: Graph, direction: str = "in", ids: Sequence[int]
         raise ValueError("direction must be 'in' or 'out'.")
     if ids is None:
         n_others = F.col("n_reaching" if direction == "in" else "n_reached").alias("n_others")
-        return exact_centrality(graph).select("id", n_others, F.col(f"closeness_{direction}").alias("closeness"))
+        closeness = F.col(f"closeness_{direction}").alias("closeness")
+        return exact_centrality(graph, betweenness=False).select("id", n_others, closeness)
     totals = distance_totals(graph.path_edges, ids, _WAYS[direction])
     return totals.withColumn("closeness", ratio_or_zero("n_others", "total_hops"))
 

@@ -36,8 +36,11 @@ def components_of_piece(edges: pa.Table) -> pa.Table:
     return pa.table({"id": ids[on_cycle], "component": ids[smallest[on_cycle]], "component_size": size[on_cycle]})
 
 
-def path_sums_of_piece(edges: pa.Table) -> pa.Table:
-    """What the searches from the `src` of the rows marked `is_source` add to each vertex's centrality."""
+def path_sums_of_piece(edges: pa.Table, betweenness: bool) -> pa.Table:
+    """What the searches from the `src` of the rows marked `is_source` add to each vertex's centrality.
+
+    Without `betweenness`, the walk back along the paths is left out and that sum stays 0.
+    """
     ids, tails, heads = _renumber(edges)
     n = len(ids)
     starts, targets = _compress(tails, heads, n)
@@ -47,7 +50,7 @@ def path_sums_of_piece(edges: pa.Table) -> pa.Table:
     side_by_side = max(1, _CELLS // max(n, len(targets) // 8))
     for first in range(0, len(sources), side_by_side):
         batch = sources[first : first + side_by_side]
-        hops, dependency = _search(starts, targets, batch, n)
+        hops, dependency = _search(starts, targets, batch, n, betweenness)
         sums["betweenness"] += dependency.sum(axis=0)
         sums["n_reaching"] += np.count_nonzero(hops, axis=0)
         sums["hops_in"] += hops.sum(axis=0)
@@ -56,7 +59,9 @@ def path_sums_of_piece(edges: pa.Table) -> pa.Table:
     return pa.table({"id": ids, **sums})
 
 
-def _search(starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _search(
+    starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, n: int, walk_back: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """Hop distances (0 if unreached) and dependencies (Brandes 2001), with one row for each source."""
     origins = np.arange(len(sources)) * n + sources
     paths, dependency = np.zeros(len(sources) * n), np.zeros(len(sources) * n)
@@ -76,7 +81,7 @@ def _search(starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, n: int
         last_writer[head] = order
         frontier = head[last_writer[head] == order]
         hops[frontier] = len(levels)
-    for tail, head in reversed(levels[1:]):
+    for tail, head in reversed(levels[1:] if walk_back else []):
         np.add.at(dependency, tail, paths[tail] / paths[head] * (1 + dependency[head]))
     return hops.reshape(-1, n), dependency.reshape(-1, n)
 

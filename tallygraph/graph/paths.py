@@ -45,6 +45,13 @@ class Lanes:
         forward, backward = (list(map(list, itertools.batched(ids, width))) for ids in (sources, targets))
         return cls(forward + backward, width, len(forward), count_paths)
 
+    @classmethod
+    def for_table(cls, n_sources: int, count_paths: bool) -> Lanes:
+        """Room for searches along the edges, whose sources are given to `path_search` as a table."""
+        width = COUNTING_WIDTH if count_paths else PLAIN_WIDTH
+        n_lanes = math.ceil(n_sources / width)
+        return cls([[]] * n_lanes, width, n_lanes, count_paths)
+
     @property
     def counted_slots(self) -> range:
         return range(self.width if self.count_paths else 0)
@@ -66,14 +73,17 @@ class PathSearch:
     lanes: Lanes
     levels: list[DataFrame]
 
+    def arrivals(self) -> DataFrame:
+        """One row for each `lane` and `slot` of a search and each `id` that it finds, with the `hops`."""
+        found = union_all(self.levels).where("active").coalesce(self.adjacency.n_partitions)
+        slots = F.explode(F.sequence(F.lit(0), F.lit(self.lanes.width - 1)))
+        return found.withColumn("slot", slots).where("bit_get(fresh, slot) = 1")
+
     def distances(self) -> DataFrame:
         """The `hops`, and `n_paths` if counted, between each `source_id` and each `id` it finds, itself included."""
         width = self.lanes.width
         sources = long_array(start for lane in self.lanes.starts for start in lane + [0] * (width - len(lane)))
-        slots = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
-        found = union_all(self.levels).where("active").coalesce(self.adjacency.n_partitions)
-        cells = found.withColumn("slot", slots).where("bit_get(fresh, slot) = 1")
-        return cells.select(
+        return self.arrivals().select(
             F.get(sources, F.col("lane") * width + F.col("slot")).alias("source_id"),
             (F.col("lane") < self.lanes.n_forward).alias("forward"),
             "id",
@@ -111,9 +121,14 @@ class PathSearch:
 
 
 @contextmanager
-def path_search(adjacency: Adjacency, lanes: Lanes, max_hops: int | None = None) -> Iterator[PathSearch]:
-    """Run the searches. Results must be stored inside the block; after `max_hops`, only distances make sense."""
-    start = _start(adjacency, lanes)
+def path_search(
+    adjacency: Adjacency, lanes: Lanes, max_hops: int | None = None, sources: DataFrame | None = None
+) -> Iterator[PathSearch]:
+    """Run the searches. Results must be stored inside the block; after `max_hops`, only distances make sense.
+
+    `sources` has the `lane`, `slot` and `id` of each search, for lanes that do not list their own starts.
+    """
+    start = _start(adjacency, lanes, sources)
     levels = [level.rows for level in adjacency.walk(start, _advance(lanes), max_hops=max_hops, keep=True)]
     try:
         yield PathSearch(adjacency, lanes, [start, *levels])
@@ -166,14 +181,13 @@ def _search_all(
     return union_all(results)
 
 
-def _start(adjacency: Adjacency, lanes: Lanes) -> DataFrame:
-    rows = [
-        (lane, start, 1 << slot, 1 << slot, 0, [float(other == slot) for other in lanes.counted_slots], True)
-        for lane, starts in enumerate(lanes.starts)
-        for slot, start in enumerate(starts)
-    ]
-    schema = "lane int, id bigint, seen bigint, fresh bigint, hops int, paths array<double>, active boolean"
-    return small_table(adjacency.lists.sparkSession, rows, schema)
+def _start(adjacency: Adjacency, lanes: Lanes, sources: DataFrame | None) -> DataFrame:
+    if sources is None:
+        listed = [(lane, slot, start) for lane, starts in enumerate(lanes.starts) for slot, start in enumerate(starts)]
+        sources = small_table(adjacency.lists.sparkSession, listed, "lane int, slot int, id bigint")
+    paths = f"CAST(array({', '.join(f'IF(slot = {slot}, 1D, 0D)' for slot in lanes.counted_slots)}) AS array<double>)"
+    bits = [f"shiftleft(1L, slot) AS {name}" for name in ("seen", "fresh")]
+    return sources.selectExpr("lane", "id", *bits, "0 AS hops", f"{paths} AS paths", "true AS active")
 
 
 def _advance(lanes: Lanes) -> Hop:

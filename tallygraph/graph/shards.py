@@ -7,8 +7,6 @@ many. The sources of larger shards go through the level-by-level joins, with the
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +31,8 @@ SHARD_SOURCES = 2000
 # `MIN_TASK_SOURCES` sources, so that copying the shard to the task costs less than searching it.
 TASK_WORK = 20_000_000
 MIN_TASK_SOURCES = 256
+# How much of the level-by-level search a core takes on at once, in edges times lanes of sources.
+LANE_EDGES_PER_CORE = 20_000_000
 
 
 def reachability_shards(edge_set: EdgeSet, landmarks: DataFrame) -> DataFrame:
@@ -54,11 +54,11 @@ def reachability_shards(edge_set: EdgeSet, landmarks: DataFrame) -> DataFrame:
         return stage(edges.select("shard", "src", F.col("id").alias("dst"), "is_source"), "shards")
 
 
-def path_sums(shards: DataFrame) -> DataFrame:
+def path_sums(shards: DataFrame, betweenness: bool = True) -> DataFrame:
     """Search from every source of every shard, and add up the `PATH_SUMS` of each vertex.
 
     `n_reaching` and `hops_in` count the sources that reach a vertex and their distances to it.
-    `n_reached` and `hops_out` count what a source reaches.
+    `n_reached` and `hops_out` count what a source reaches. Without `betweenness` that sum is 0, and cheaper.
     """
     spark = shards.sparkSession
     per_vertex = shards.groupBy("shard", "src").agg(
@@ -86,10 +86,10 @@ def path_sums(shards: DataFrame) -> DataFrame:
         copies.select("shard", "task", "src", "dst", own_source.alias("is_source"))
         .repartition(partitions, "shard", "task")
         .groupBy("shard", "task")
-        .applyInArrow(path_sums_of_piece, PATH_SUM_COLUMNS)
+        .applyInArrow(lambda edges: path_sums_of_piece(edges, betweenness), PATH_SUM_COLUMNS)
     ]
     if seen["n_too_large"]:
-        parts.append(_path_sums_by_joins(planned.where(F.col("n_tasks") == 0)))
+        parts.append(_path_sums_by_joins(planned.where(F.col("n_tasks") == 0), betweenness))
     return _add_up(parts)
 
 
@@ -105,21 +105,30 @@ def _group_sources(landmarks: DataFrame) -> DataFrame:
     return lookup_join(ranked, crowded, "better", "left", small).select(F.xxhash64("better", part).alias("shard"), "id")
 
 
-def _path_sums_by_joins(shards: DataFrame) -> DataFrame:
+def _path_sums_by_joins(shards: DataFrame, betweenness: bool) -> DataFrame:
+    """Search from as many sources at once as the cluster has room for. The sources stay in a table throughout."""
     edge_set = EdgeSet.of(shards.select("src", "dst").distinct())
     # Sources of one shard share lanes, because they cross the same edges.
     sources, n_sources = number_rows(shards.where("is_source").select("shard", "src").distinct(), ["shard", "src"])
-    sources = sources.withColumn("chunk", whole_quotient(F.col("ordinal"), paths.MAX_SOURCES))
+    room = LANE_EDGES_PER_CORE * shards.sparkSession.sparkContext.defaultParallelism // max(edge_set.size, 1)
+    at_once = max(paths.MAX_SOURCES, room * paths.COUNTING_WIDTH)
+    lanes = paths.Lanes.for_table(min(n_sources, at_once), count_paths=betweenness)
+    place = F.col("ordinal") % at_once
+    seats = whole_quotient(place, lanes.width).cast("int"), (place % lanes.width).cast("int"), F.col("src")
     parts = []
-    with traversal(edge_set, weight=paths.Lanes.pack(range(min(n_sources, paths.MAX_SOURCES))).weight) as adjacency:
-        for chunk in range(math.ceil(n_sources / paths.MAX_SOURCES)):
-            ids = [row.src for row in sources.where(F.col("chunk") == chunk).orderBy("ordinal").take(paths.MAX_SOURCES)]
-            with paths.path_search(adjacency, paths.Lanes.pack(ids)) as search:
-                both_ends = "stack(2, id, 1, hops, 0, 0, source_id, 0, 0, 1, hops)"
-                pairs = search.distances().where(F.col("hops") > 0)
-                ends = pairs.selectExpr(f"{both_ends} AS (id, n_reaching, hops_in, n_reached, hops_out)")
-                parts = [stage(_add_up([*parts, ends, search.dependencies().drop("lane")]), "path-sums")]
-    return parts[0]
+    with traversal(edge_set, weight=lanes.weight) as adjacency:
+        for first in range(0, n_sources, at_once):
+            own = sources.where(F.col("ordinal").between(first, first + at_once - 1))
+            own = own.select(*seats).toDF("lane", "slot", "id")
+            with paths.path_search(adjacency, lanes, sources=own) as search:
+                pairs = search.arrivals().where(F.col("hops") > 0)
+                into = pairs.groupBy("id").agg(F.count("*").alias("n_reaching"), F.sum("hops").alias("hops_in"))
+                out = pairs.groupBy("lane", "slot").agg(F.expr("count(*) n_reached"), F.expr("sum(hops) hops_out"))
+                sums = [into, out.join(own, ["lane", "slot"]).drop("lane", "slot")]
+                if betweenness:
+                    sums.append(search.dependencies().drop("lane"))
+                parts.append(stage(_add_up(sums), "path-sums"))
+    return shards.sparkSession.read.parquet(*[file for part in parts for file in part.inputFiles()])
 
 
 def _add_up(parts: list[DataFrame]) -> DataFrame:

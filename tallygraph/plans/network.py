@@ -91,7 +91,7 @@ def betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closeness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact incoming and outgoing closeness of every exported page."""
-    return as_pages(centrality.exact_centrality(export_graph(spark, data_dir))).drop("betweenness")
+    return as_pages(centrality.exact_centrality(export_graph(spark, data_dir), betweenness=False))
 
 
 def graph_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,7 @@ def route(request, spark, monkeypatch):
     monkeypatch.setattr(traversal, "partitions_for", lambda *args, **limits: 5)
     monkeypatch.setattr(components, "MAX_PIECE_EDGES", 4)
     monkeypatch.setattr(shards, "MAX_SHARD_EDGES", 30)
+    monkeypatch.setattr(shards, "LANE_EDGES_PER_CORE", 1)
     monkeypatch.setattr(paths, "MAX_SOURCES", 24)
     monkeypatch.setattr(paths, "COUNTING_WIDTH", 5)
     monkeypatch.setattr(paths, "PLAIN_WIDTH", 5)
