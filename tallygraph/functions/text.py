@@ -24,6 +24,12 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def single_record(text: Column) -> Column:
+    """CSV text without its final CRLF or LF, or null if it has another line break outside quotes."""
+    record = F.regexp_replace(text, r"\r?\n\z", "")
+    return F.when(record.rlike(r'\A(?:[^"\r\n]++|"[^"]*+")*+\z'), record)
+
+
 def decode_utf8(payload: Column) -> Column:
     """The text that the bytes spell, or null if they are not valid UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))

@@ -1,6 +1,7 @@
 """Delimited files through Spark's own CSV reader and writer, for input that is known to be sound.
 
-Use `tallygraph.sources.records` where damaged lines have to be found and accounted for.
+A line with the wrong number of fields, a stray quote or a value of the wrong type fails the query. Use
+`tallygraph.sources.records` where damaged lines have to be found and accounted for.
 """
 
 from __future__ import annotations
@@ -16,19 +17,35 @@ from tallygraph.sources.lines import line_scan
 
 # RFC 4180 quoting, with white space left as it is.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Without pruning, a line's fields are counted whichever of them a query reads.
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": False}
 
 # Part files are numbered with five digits, so more of them would not sort by name.
 MAX_ORDERED_FILES = 100_000
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read files with a header and infer the column types, at the cost of an extra pass."""
-    return spark.read.options(**_DIALECT).csv(path, sep=sep, inferSchema=True)
+def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
+    """Read files with a header and infer the column types, at the cost of an extra pass.
+
+    Quoted values may hold line breaks only with `multi_line`, which leaves each file to one task.
+    """
+    return spark.read.options(**_DIALECT, **_STRICT).csv(path, sep=sep, inferSchema=True, multiLine=multi_line)
 
 
-def delimited_scan_typed(spark: SparkSession, path: str, schema: StructType | str, sep: str = "\t") -> DataFrame:
-    """Read files with a header against a declared schema, which binds by position and not by name."""
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, sep=sep)
+def delimited_scan_typed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    sep: str = "\t",
+    quoted: bool = False,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read files with a header against a declared schema, which binds by position and not by name.
+
+    Quotes are ordinary characters, as in page exports, unless the files are `quoted`.
+    """
+    reader = spark.read.options(**_DIALECT, **_STRICT)
+    return reader.csv(path, schema=schema, sep=sep, quote='"' if quoted else "", multiLine=multi_line)
 
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:

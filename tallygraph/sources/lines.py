@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.operators.joins import broadcast_if_small
-from tallygraph.schemas import LINES
+from tallygraph.schemas import LINE_KEY, LINES
 from tallygraph.storage import stage
 
 
@@ -47,7 +47,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """The first line of each file, as `file_id` and `line_text`, ready to be joined to the lines."""
-    return broadcast_if_small(lines.groupBy("file_id").agg(F.min_by("line_text", "line_no").alias("line_text")))
+    # Taking the least number first keeps the text out of the aggregate, which would otherwise sort it all.
+    firsts = broadcast_if_small(lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+    return broadcast_if_small(lines.join(firsts, list(LINE_KEY), "left_semi").select("file_id", "line_text"))
 
 
 def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:

@@ -7,14 +7,23 @@ it cannot say where a rejected line was or why, so the fields are split and cast
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tallygraph.functions.columns import column, evaluated_once
-from tallygraph.functions.text import decode_utf8, quote, read_value, split_plain, split_quoted, strip, unquote
+from tallygraph.functions.text import (
+    decode_utf8,
+    quote,
+    read_value,
+    single_record,
+    split_plain,
+    split_quoted,
+    strip,
+    unquote,
+)
 from tallygraph.schemas import CENSUS, LINE_KEY, LINKS, PAGES
 from tallygraph.sources.lines import drop_header_lines, read_lines
 from tallygraph.storage import write_table
@@ -29,6 +38,7 @@ class RecordFormat:
     lenient: an unreadable field outside `required` becomes null and does not spoil the line.
     extra_fields: fields beyond the schema are ignored.
     empty_is_null: empty text becomes null.
+    keeps_quoted_empty: a text field of two quotes alone stays the empty text all the same.
     """
 
     schema: StructType
@@ -38,6 +48,7 @@ class RecordFormat:
     lenient: bool = False
     extra_fields: bool = False
     empty_is_null: bool = False
+    keeps_quoted_empty: bool = False
 
     def split(self, line: Column) -> Column:
         return (split_quoted if self.quoted else split_plain)(line, self.separator)
@@ -48,6 +59,7 @@ class RecordFormat:
 
 CENSUS_FILE = RecordFormat(CENSUS, required=("x",), quoted=True, empty_is_null=True)
 CENSUS_MESSAGE = RecordFormat(CENSUS)
+QUOTED_CENSUS_MESSAGE = replace(CENSUS_FILE, keeps_quoted_empty=True)
 PAGE_FILE = RecordFormat(PAGES, separator="\t", required=("page_id",), lenient=True, empty_is_null=True)
 LINK_FILE = RecordFormat(LINKS, extra_fields=True)
 
@@ -69,11 +81,12 @@ def parse_text(df: DataFrame, text: Column, layout: RecordFormat, no_text: Colum
     format adds `n_unreadable`, the number of non-empty fields that became null.
     """
     fields = F.col("_fields")
-    texts = {field.name: F.get(fields, position) for position, field in enumerate(layout.schema)}
+    texts = written = {field.name: F.get(fields, position) for position, field in enumerate(layout.schema)}
     if layout.quoted:
         texts = {name: unquote(text) for name, text in texts.items()}
     if layout.empty_is_null:
-        texts = {name: F.when(text != "", text) for name, text in texts.items()}
+        judged = written if layout.keeps_quoted_empty else texts
+        texts = {name: F.when(judged[name] != "", text) for name, text in texts.items()}
     values = {field.name: read_value(texts[field.name], field.dataType) for field in layout.schema}
     typed = [field for field in layout.schema if not isinstance(field.dataType, StringType)]
     strict = [field for field in typed if layout.is_required(field.name) or not layout.lenient]
@@ -111,12 +124,13 @@ def parse_lines(lines: DataFrame, layout: RecordFormat) -> DataFrame:
 def parse_messages(messages: DataFrame, layout: RecordFormat = CENSUS_MESSAGE) -> DataFrame:
     """Parse each payload as one UTF-8 line without surrounding white space. Works on streams too.
 
+    A quoted payload loses only its line end, and may hold further line breaks only inside quotes.
     A payload without text gets the reason 'no_payload' or 'bad_utf8'.
     """
     payload = F.col("payload")
     text = decode_utf8(payload)
     no_text = F.when(payload.isNull(), "no_payload").when(text.isNull(), "bad_utf8").otherwise("bad_quoting")
-    return parse_text(messages, strip(text), layout, no_text)
+    return parse_text(messages, single_record(text) if layout.quoted else strip(text), layout, no_text)
 
 
 def is_well_formed() -> Column:

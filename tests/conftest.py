@@ -50,6 +50,8 @@ def _tidy_scratch_files():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest sample tables whose topic fills several batches."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

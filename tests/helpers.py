@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -56,6 +56,19 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark: SparkSession, work: Callable[[], object]) -> list[str]:
+    """The physical plans of everything that `work` runs, stored and checkpointed steps included."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(index) for index in range(max(0, listed.size() - 300), listed.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    work()
+    return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+
+
 def lines_of(spark: SparkSession, files: Mapping[int, Sequence[str]]) -> DataFrame:
     """A table of lines, stored backwards and with gaps in the line numbers."""
     numbered = [(file_id, 10 + 2 * no, text) for file_id, texts in files.items() for no, text in enumerate(texts)]

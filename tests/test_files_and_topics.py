@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallygraph.schemas import MESSAGES
@@ -35,6 +36,26 @@ def test_csv_survives_a_round_trip_with_inferred_types(spark, tmp_path):
     assert (scanned.dtypes, rows(scanned)) == (table.dtypes, records)
 
 
+def test_line_feeds_in_values_are_read_on_request_and_otherwise_fail(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n2,plain\n')
+    assert rows(csv_scan_inferred(spark, str(tmp_path), multi_line=True)) == [(1, "two\nlines"), (2, "plain")]
+    with pytest.raises(Exception, match="(?i)malformed"):
+        rows(csv_scan_inferred(spark, str(tmp_path)), "id")
+
+
+@pytest.mark.parametrize("line", ['2\t"open\t6', '2\t"a"b"\t6', "2\tname\tsix", "2\tname"])
+def test_a_damaged_quoted_line_fails_the_query(spark, tmp_path, line):
+    # Damaged on purpose for this test.
+    (tmp_path / "pages.tsv").write_text(f"id\tname\tn\n{line}\n")
+    with pytest.raises(Exception, match="(?i)malformed|unescaped quote"):
+        rows(delimited_scan_typed(spark, str(tmp_path), "id int, name string, n int", quoted=True))
+
+
+def test_quotes_in_a_page_export_are_ordinary_characters(spark, tmp_path):
+    (tmp_path / "pages.tsv").write_text('id\tname\tn\n2\t"open\t6\n')
+    assert rows(delimited_scan_typed(spark, str(tmp_path), "id int, name string, n int")) == [(2, '"open', 6)]
+
+
 def test_a_declared_schema_binds_by_position(spark, tmp_path):
     (tmp_path / "pages.tsv").write_text("Page ID\tCreation Date\n7\t2015-07-01T12:00:00\n")
     scanned = delimited_scan_typed(spark, str(tmp_path), "id bigint, created timestamp_ntz")
@@ -75,7 +96,7 @@ def test_a_folder_topic_continues_its_offsets(spark, tmp_path):
 
 def test_a_location_names_a_broker_or_a_folder():
     assert open_topic("kafka://one:9092,two:9092/census", 50) == KafkaTopic("one:9092,two:9092", "census", 50)
-    assert open_topic("s3a://bucket/topic") == FolderTopic("s3a://bucket/topic")
+    assert open_topic("s3a://bucket/topic") == FolderTopic("s3a://bucket/topic", files_per_trigger=200)
 
 
 def test_kafka_rows_become_envelopes_in_utc_whatever_the_session_zone(spark):

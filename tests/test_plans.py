@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tallygraph.plans import census, files, links, streams
+from tallygraph.plans import census, files, links, network, streams
 from tallygraph.plans.inputs import clean_census
 from tallygraph.session import settings
-from tests.helpers import plan_of
+from tallygraph.sources.lines import drop_header_lines
+from tallygraph.sources.tables import read_table
+from tests.helpers import executed_plans, plan_of
 
 QUERIES = [
     files.census_schema_inference,
@@ -24,6 +26,29 @@ def test_no_step_pairs_all_rows_runs_in_one_task_or_leaves_the_jvm(spark, data_d
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan_of(query(spark, data_dir)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [files.graph_load_job, census.census_feature_vectors, streams.stream_count_batches, network.strong_components],
+    ids=lambda query: query.__name__,
+)
+def test_stored_steps_pair_no_rows_and_run_no_python_by_row(spark, data_dir, query):
+    plans = executed_plans(spark, lambda: query(spark, data_dir).collect())
+    assert len(plans) > 1 and not re.search("Cartesian|NestedLoop|BatchEvalPython", "".join(plans))
+
+
+def test_headers_are_found_without_sorting(spark, data_dir):
+    plans = executed_plans(spark, lambda: drop_header_lines(read_table(spark, data_dir, "census_lines")).collect())
+    assert "Sort" not in "".join(plans)
+
+
+def test_degrees_shuffle_the_links_twice_when_nothing_is_broadcast(spark, data_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        final_plan = plan_of(links.page_degrees(spark, data_dir)).partition("== Initial Plan ==")[0]
+    # Each end's join shuffles the links and the pages; nothing else is partitioned by an end.
+    assert len(re.findall(r"Exchange hashpartitioning\((?:src|dst)#", final_plan)) <= 4
+    assert not re.search(r"hashpartitioning\(\w+#\d+L, (?:src|dst)#", final_plan)
+
+
 def test_degrees_read_nothing_but_ids(spark, data_dir):
     schemas = set(re.findall(r"ReadSchema: struct<(.*?)>", plan_of(links.page_degrees(spark, data_dir))))
     assert schemas == {"page_id:bigint", "src:bigint,dst:bigint"}
