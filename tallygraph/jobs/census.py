@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,21 +67,22 @@ def encode_delivery(stored: DataFrame, delivered: DataFrame, output: str) -> Dat
     )
 
 
-def publish_lines(lines: DataFrame, topic: Topic) -> int:
+def publish_lines(lines: DataFrame, topic: Topic, job: str | None = None) -> int:
     """Publish every line but the headers, as it is, and return their number once all are stored."""
-    return message_sink(drop_header_lines(lines), F.col("line_text"), topic)
+    return message_sink(drop_header_lines(lines), F.col("line_text"), topic, job)
 
 
 def relay_census(lines: DataFrame, topic: Topic, output: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Send census files through a topic of their own into a table, and return the clean records.
 
-    The job can be run again after a stop: once the receipt `published` exists, it only resumes the
-    consumer. When that has read the topic to its end, the job fails unless every published message has
-    landed as clean, missing or malformed.
+    The job can be run again after a stop at any point. It publishes under a name taken from `output`, so a
+    folder topic gets each line once, and with the receipt `published` it only resumes the consumer. When that
+    has read the topic to its end, the job fails unless every message has landed as clean, missing or malformed.
     """
     spark, receipt = lines.sparkSession, child(output, "published")
     if not is_complete(spark, receipt):
-        write_table(small_table(spark, [(publish_lines(lines, topic),)], "n_messages bigint"), receipt)
+        job = hashlib.sha256(receipt.encode()).hexdigest()[:32]
+        write_table(small_table(spark, [(publish_lines(lines, topic, job),)], "n_messages bigint"), receipt)
     landing = land_census(topic.stream(spark), output, schedule)
     if not schedule.single_trigger:
         published = spark.read.parquet(receipt).first().n_messages
@@ -96,7 +99,7 @@ def train_batch_models(
 
     Writes the landed `messages`, the table `metrics`, and a folder of `reports` for each model.
     """
-    batches = consume_in_batches(messages, output, size)
+    batches = consume_in_batches(messages, output, size, narrow=True)
     metrics = write_table(per_batch_models(batches, n_train, params), child(output, "metrics"))
     with_model = metrics.where(F.col("tp").isNotNull())
     write_report(metrics_report(with_model, CLASSIFICATION_SCORES), child(output, "reports"), per="batch_id")

@@ -9,7 +9,7 @@ from tallygraph.jobs.pages import as_vertices, exported_graph
 from tallygraph.operators.cleaning import clean_records
 from tallygraph.schemas import INCOME, TIMED_LINKS
 from tallygraph.sources.tables import read_table, stream_table, table_path
-from tallygraph.sources.topics import FolderTopic
+from tallygraph.sources.topics import FILES_PER_TRIGGER, FolderTopic
 
 
 def clean_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def census_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "page_links"), TIMED_LINKS)
+    return stream_table(spark, table_path(data_dir, "page_links"), TIMED_LINKS, FILES_PER_TRIGGER)
 
 
 def stored_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

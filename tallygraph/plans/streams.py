@@ -11,7 +11,7 @@ from tallygraph.jobs.pages import as_pages
 from tallygraph.plans.inputs import census_stream, link_stream, stored_vertices
 from tallygraph.schemas import CENSUS, MESSAGE_KEY
 from tallygraph.sources.records import parse_records
-from tallygraph.sources.tables import read_table
+from tallygraph.sources.tables import read_table, table_path
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.storage import scratch_folder
 from tallygraph.streaming import batch_learning, batches, links, live, monitors
@@ -27,6 +27,12 @@ def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_census(census_stream(spark, data_dir), scratch_folder(spark, "ingest")).records
 
 
+def stream_quoted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic as quoted CSV records, which keeps commas, quotes and nulls in their values."""
+    landing = land_census(census_stream(spark, data_dir), scratch_folder(spark, "ingest"), quoted=True)
+    return landing.records.drop("sent_at")
+
+
 def topic_backfill_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all that the topic holds now as one batch job, to rebuild a landed table without a consumer."""
     messages = census_payloads(read_table(spark, data_dir, "census_messages"))
@@ -97,6 +103,13 @@ def stream_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_learning.write_prepared_batches(census_stream(spark, data_dir), scratch_folder(spark, "features"))
 
 
+def stream_live_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, code and assemble each batch of 7,000 in order of arrival, as soon as it fills."""
+    # A stored topic's files need not be in order of arrival, so all that are there are read in one trigger.
+    topic = FolderTopic(table_path(data_dir, "census_messages"), files_per_trigger=None)
+    return live.prepare_live(topic.stream(spark), scratch_folder(spark, "live-features"))
+
+
 def stream_shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare all batches with one dictionary from the batches before the holdout, so that codes agree."""
     output = scratch_folder(spark, "features")
@@ -137,7 +150,7 @@ def stream_income_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain whenever a batch fills, and score each message with the newest model before it."""
-    return live.refresh_and_score(census_stream(spark, data_dir), scratch_folder(spark, "live"), majority="low")
+    return live.refresh_and_score(census_stream(spark, data_dir), scratch_folder(spark, "live"))
 
 
 def stream_link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tallygraph.plans.inputs_sql import (
     CENSUS_TYPES,
+    INTEGERS,
     MESSAGES,
     STORED_GRAPH,
     TEXTS,
@@ -11,10 +12,12 @@ from tallygraph.plans.inputs_sql import (
     coded,
     data_lines,
     dictionary,
+    fields_as,
     listed,
     parsed_messages,
     with_unseen_codes,
 )
+from tallygraph.schemas import CENSUS
 
 _RECORD = listed(CENSUS_TYPES)
 _TOPIC = f"messages AS MATERIALIZED {MESSAGES}, clean AS (SELECT * FROM messages WHERE is_clean)"
@@ -86,6 +89,33 @@ WITH {_TOPIC}, codes AS MATERIALIZED {dictionary("clean", "batch_id,")}
 SELECT partition_id, msg_offset, batch_id, {VECTOR} AS features, CAST(income_code AS DOUBLE) AS label
 FROM {coded("clean", "codes.batch_id = r.batch_id")}"""
 
+_ARRIVED = parsed_messages("""(
+    SELECT *, (row_number() OVER (ORDER BY held_until, partition_id, msg_offset) - 1) // 7000 + 1 AS batch_id
+    FROM (SELECT *, max(sent_at) OVER (PARTITION BY partition_id ORDER BY msg_offset) AS held_until
+          FROM (SELECT DISTINCT * FROM census_messages)))""")
+
+STREAM_LIVE_PREPARE_JOB = f"""
+WITH clean AS MATERIALIZED (FROM {_ARRIVED} WHERE is_clean), codes AS MATERIALIZED {dictionary("clean", "batch_id,")}
+SELECT partition_id, msg_offset, batch_id, {VECTOR} AS features, CAST(income_code AS DOUBLE) AS label
+FROM {coded("clean", "codes.batch_id = r.batch_id")}"""
+
+_MESSAGE_FIELD = r'"(?:[^"]|"")*"|[^",\r\n]*'
+_READ_OR_EMPTY = [
+    f"({name} IS NOT NULL OR coalesce(fields[{CENSUS.names.index(name) + 1}], '') = '')" for name in INTEGERS
+]
+
+STREAM_QUOTED_INGEST = rf"""
+WITH records AS (
+    SELECT DISTINCT partition_id, msg_offset, regexp_replace(TRY(decode(payload)), '\r?\n$', '') AS record
+    FROM census_messages),
+split AS (
+    SELECT partition_id, msg_offset, [
+        IF(field LIKE '"%', replace(field[2:-2], '""', '"'), nullif(field, ''))
+        FOR field IN regexp_extract_all(record || ',', '({_MESSAGE_FIELD}),', 1)] AS fields
+    FROM records WHERE regexp_full_match(record, '(?:{_MESSAGE_FIELD})(?:,(?:{_MESSAGE_FIELD})){{15}}'))
+SELECT * EXCLUDE (fields) FROM (SELECT *, {fields_as(CENSUS_TYPES)} FROM split)
+WHERE x IS NOT NULL AND {listed(_READ_OR_EMPTY, " AND ")}"""
+
 STREAM_SHARED_FEATURES = f"""
 WITH {_TOPIC},
 training AS (FROM clean WHERE batch_id < (SELECT max(batch_id) FROM messages)),

@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 from tallygraph.operators.joins import broadcast_if_small
 from tallygraph.operators.ordering import row_in_task
 from tallygraph.schemas import MESSAGES
+from tallygraph.session import small_table
 from tallygraph.sources.tables import stream_table
-from tallygraph.storage import exists
+from tallygraph.storage import child, exists, is_complete, list_names, move, write_table
 
 DEFAULT_TOPIC = "test"
 
+# The most that one micro-batch takes on by default, so that a failure in a long backlog repeats only that much.
+FILES_PER_TRIGGER = 200
+OFFSETS_PER_TRIGGER = 500_000_000
+
 
 class Topic(Protocol):
     """Readers get the columns of `tallygraph.schemas.MESSAGES`, from the earliest offsets on."""
 
-    def append(self, payloads: DataFrame) -> None:
-        """Store one message without a key for each value of the binary column `payload`."""
+    def append(self, payloads: DataFrame, job: str | None = None) -> int:
+        """Store one message without a key for each value of the binary column `payload`, and give their number."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are stored now."""
@@ -37,12 +42,28 @@ class FolderTopic:
 
     path: str
     name: str = DEFAULT_TOPIC
-    files_per_trigger: int | None = None
+    files_per_trigger: int | None = FILES_PER_TRIGGER
     messages_per_file: int = 5_000_000
 
-    def append(self, payloads: DataFrame) -> None:
+    def append(self, payloads: DataFrame, job: str | None = None) -> int:
+        """A named `job` is published exactly once, however often it is run and wherever it stops.
+
+        Its files are first completed in a folder that readers ignore, and then moved in one by one.
+        """
+        if job is None:
+            return self._write(payloads, self.path, "append")
+        spark, own = payloads.sparkSession, child(self.path, "_jobs", job)
+        files, count = child(own, "files"), child(own, "count")
+        if not is_complete(spark, count):
+            write_table(small_table(spark, [(self._write(payloads, files, "overwrite"),)], "n bigint"), count)
+        for name in list_names(spark, files):
+            if name.startswith("part-"):
+                move(spark, child(files, name), child(self.path, name))
+        return spark.read.parquet(count).first().n
+
+    def _write(self, payloads: DataFrame, folder: str, mode: str) -> int:
         """Each task appends to a partition of its own, so offsets need no shuffle and survive a retry."""
-        spark = payloads.sparkSession
+        spark, sent = payloads.sparkSession, Observation()
         placed = payloads.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"), row_in_task().alias("msg_offset"), "payload"
         )
@@ -57,8 +78,9 @@ class FolderTopic:
                 "msg_key": F.lit(None).cast("binary"),
             }
         )
-        writer = envelopes.select(*MESSAGES.names).write.mode("append")
-        writer.option("maxRecordsPerFile", self.messages_per_file).parquet(self.path)
+        writer = envelopes.select(*MESSAGES.names).observe(sent, F.count("*").alias("n")).write.mode(mode)
+        writer.option("maxRecordsPerFile", self.messages_per_file).parquet(folder)
+        return sent.get["n"]
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGES).parquet(self.path)
@@ -69,15 +91,18 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the `spark-sql-kafka-0-10` package; a retried task may publish twice."""
+    """A Kafka topic. Needs the `spark-sql-kafka-0-10` package; a retried task or job may publish twice."""
 
     servers: str
     name: str = DEFAULT_TOPIC
-    offsets_per_trigger: int | None = None
+    offsets_per_trigger: int | None = OFFSETS_PER_TRIGGER
 
-    def append(self, payloads: DataFrame) -> None:
+    def append(self, payloads: DataFrame, job: str | None = None) -> int:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
-        payloads.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
+        sent = Observation()
+        values = payloads.select(F.col("payload").alias("value")).observe(sent, F.count("*").alias("n"))
+        values.write.format("kafka").options(**options).save()
+        return sent.get["n"]
 
     def read(self, spark: SparkSession) -> DataFrame:
         return kafka_envelopes(spark.read.format("kafka").options(**self._subscription()).load())
@@ -99,8 +124,8 @@ def open_topic(location: str, per_trigger: int | None = None) -> Topic:
     """
     address = urlsplit(location)
     if address.scheme == "kafka":
-        return KafkaTopic(address.netloc, address.path.strip("/") or DEFAULT_TOPIC, per_trigger)
-    return FolderTopic(location, files_per_trigger=per_trigger)
+        return KafkaTopic(address.netloc, address.path.strip("/") or DEFAULT_TOPIC, per_trigger or OFFSETS_PER_TRIGGER)
+    return FolderTopic(location, files_per_trigger=per_trigger or FILES_PER_TRIGGER)
 
 
 def kafka_envelopes(rows: DataFrame) -> DataFrame:
@@ -115,12 +140,9 @@ def kafka_envelopes(rows: DataFrame) -> DataFrame:
     )
 
 
-def message_sink(df: DataFrame, line: Column, topic: Topic) -> int:
+def message_sink(df: DataFrame, line: Column, topic: Topic, job: str | None = None) -> int:
     """Publish `line` and a line feed, in UTF-8, for every row. Returns their number once all are stored."""
-    sent = Observation()
-    payloads = df.select(F.concat(line, F.lit("\n")).cast("binary").alias("payload"))
-    topic.append(payloads.observe(sent, F.count("*").alias("n_messages")))
-    return sent.get["n_messages"]
+    return topic.append(df.select(F.concat(line, F.lit("\n")).cast("binary").alias("payload")), job)
 
 
 def message_source(spark: SparkSession, location: str, per_trigger: int | None = None) -> DataFrame:

@@ -48,6 +48,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file within one file system. Fails rather than replace another."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -64,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unused path in the shared folder."""
     path = child(shared_folder(spark), _RUN_FOLDER, f"{name}-{uuid.uuid4().hex[:12]}")
-    _on_leaving_scope(lambda: _remove(spark, path))
+    _on_leaving_scope(lambda: remove_own(spark, path))
     return path
 
 
@@ -133,7 +140,7 @@ def release(saved: DataFrame) -> None:
     """Remove the files behind a result of `checkpoint` that nothing will read again."""
     files = saved._jdf.queryExecution().logical().rdd().getCheckpointFile()
     if files.isDefined():
-        _remove(saved.sparkSession, files.get())
+        remove_own(saved.sparkSession, files.get())
 
 
 def _on_leaving_scope(action: Callable[[], None]) -> None:
@@ -141,7 +148,8 @@ def _on_leaving_scope(action: Callable[[], None]) -> None:
         cleanup.callback(action)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
     file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
 

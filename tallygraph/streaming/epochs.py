@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallygraph.session import small_table
-from tallygraph.storage import child, is_complete, list_names, write_table
+from tallygraph.storage import child, is_complete, list_names, remove_own, write_table
 
 # Running totals are folded into a snapshot after this many micro-batches.
 SNAPSHOT_EVERY = 32
@@ -23,6 +23,7 @@ class EpochTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+        self._written: set[int] = set()
 
     def folder(self, epoch: int) -> str:
         return child(self.path, f"epoch={epoch}")
@@ -33,8 +34,20 @@ class EpochTable:
         stored = sorted(int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch="))
         return [epoch for epoch in stored if first <= epoch and (before is None or epoch < before)]
 
+    def finished(self, first: int = 0, before: int | None = None) -> list[int]:
+        """As `epochs`, without the last if it is still being written or its writer has crashed."""
+        stored = self.epochs(first, before)
+        return stored[:-1] if stored and not is_complete(self.spark, self.folder(stored[-1])) else stored
+
+    def retire(self, before: int) -> None:
+        """Remove the epochs below `before` that this run has written. Those of earlier runs are left alone."""
+        for epoch in [epoch for epoch in self._written if epoch < before]:
+            remove_own(self.spark, self.folder(epoch))
+            self._written.remove(epoch)
+
     def write(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Store the rows of one epoch and return the stored copy."""
+        self._written.add(epoch)
         return write_table(rows.select(*self.schema.names), self.folder(epoch), self.partition_by)
 
     def read(self, epochs: Iterable[int] | None = None) -> DataFrame:
@@ -49,8 +62,8 @@ class EpochTable:
 class RunningTotals:
     """A keyed table that a stream keeps up to date without rewriting it on every micro-batch.
 
-    Each epoch adds its own partial rows, and `combine` reduces any set of those to one row per key. A
-    reader combines the newest snapshot with the epochs after it.
+    Each epoch adds its own partial rows, and `combine` reduces any set of those to one row per key. A reader
+    combines the newest snapshot with the finished epochs after it, and needs no running consumer.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
@@ -59,17 +72,24 @@ class RunningTotals:
         self.combine = combine
 
     def update(self, partial: DataFrame, epoch: int) -> None:
+        """Add an epoch's rows. With each snapshot, what the one before it covers is retired.
+
+        That older snapshot stays, for readers that have started and in case this epoch is repeated.
+        """
         self.changes.write(partial, epoch)
         if (epoch + 1) % SNAPSHOT_EVERY == 0:
-            self.snapshots.write(self._combined(snapshots_before=epoch), epoch)
-
-    def read(self) -> DataFrame:
-        return self._combined(snapshots_before=None)
-
-    def _combined(self, snapshots_before: int | None) -> DataFrame:
-        snapshots = self.snapshots
-        latest_first = reversed(snapshots.epochs(before=snapshots_before))
-        newest = next((epoch for epoch in latest_first if is_complete(snapshots.spark, snapshots.folder(epoch))), None)
-        if newest is None:
-            return self.combine(self.changes.read())
-        return self.combine(snapshots.read([newest]).unionByName(self.changes.read(self.changes.epochs(newest + 1))))
+            previous = self._newest_snapshot(before=epoch)
+            self.snapshots.write(self._combined(previous, before=epoch + 1), epoch)
+            self.changes.retire(before=previous + 1)
+            self.snapshots.retire(before=previous)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before an epoch."""
+        return self._combined(self._newest_snapshot(before), before)
+
+    def _newest_snapshot(self, before: int | None) -> int:
+        return max(self.snapshots.finished(before=before), default=-1)
+
+    def _combined(self, snapshot: int, before: int | None) -> DataFrame:
+        changes = self.changes.read(self.changes.finished(snapshot + 1, before))
+        return self.combine(changes if snapshot < 0 else self.snapshots.read([snapshot]).unionByName(changes))

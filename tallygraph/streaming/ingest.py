@@ -2,13 +2,15 @@
 
 A message can be redelivered, or arrive for the first time, days late. A watermark would drop the late
 ones, and `dropDuplicates` without one would hold every offset in executor state for good. So the
-landed table is the memory: each micro-batch is checked against the earlier ones whose offsets it overlaps.
+memory is a table: each micro-batch is checked against a bitmap of the offsets that have landed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,13 @@ from pyspark.sql.types import StructType
 
 from tallygraph.operators.cleaning import has_unknown
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
-from tallygraph.sources.records import is_well_formed, parse_messages
+from tallygraph.sources.records import (
+    CENSUS_MESSAGE,
+    QUOTED_CENSUS_MESSAGE,
+    RecordFormat,
+    is_well_formed,
+    parse_messages,
+)
 from tallygraph.storage import child, stage
 from tallygraph.streaming.epochs import EpochTable, RunningTotals
 from tallygraph.streaming.runner import Handler, Schedule, run_stream
@@ -54,10 +62,12 @@ def census_payloads(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_KEY, "sent_at", "payload")
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, layout: RecordFormat = CENSUS_MESSAGE) -> DataFrame:
     """Parse census messages and add `status`: 'malformed', 'missing' if an answer is unknown, or 'clean'."""
-    status = F.when(~is_well_formed(), "malformed").when(has_unknown(INCOME), "missing").otherwise("clean")
-    return parse_messages(messages).withColumn("status", status)
+    nulls = [F.col(name).isNull() for name in CENSUS.names if layout.empty_is_null]
+    is_missing = reduce(or_, nulls, has_unknown(INCOME))
+    status = F.when(~is_well_formed(), "malformed").when(is_missing, "missing").otherwise("clean")
+    return parse_messages(messages, layout).withColumn("status", status)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -66,35 +76,34 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 class MessageTable(EpochTable):
-    """The table `messages` under `output`, with an index of the span of offsets that each epoch holds.
+    """The table `messages` under `output`, with the index `offsets`, which has one bit for each landed message.
 
-    Most micro-batches overlap no earlier one, or a few, so their cost does not grow with the table.
+    The index has a row for each 64 offsets, however many epochs brought them, and a micro-batch reads only the
+    part that its own offsets span.
     """
 
     def __init__(self, spark: SparkSession, output: str, schema: StructType, partition_by: Sequence[str] = ()):
         super().__init__(spark, child(output, "messages"), schema, partition_by)
-        span = StructType.fromDDL("partition_id bigint, first bigint, last bigint, holder bigint")
-        self.spans = RunningTotals(spark, child(output, "spans"), span, combine=lambda spans: spans)
+        words = StructType.fromDDL("partition_id bigint, word bigint, bits bigint")
+        self.offsets = RunningTotals(spark, child(output, "offsets"), words, _merge_words)
 
     def unseen(self, batch: DataFrame, epoch: int) -> DataFrame:
         """The distinct messages of a micro-batch that no earlier epoch has landed."""
         if epoch == 0:
             return distinct_messages(batch)
-        previous = _spans(self.read([epoch - 1])).withColumn("holder", F.lit(epoch - 1).cast("bigint"))
-        self.spans.update(previous, epoch - 1)
+        word, bit = F.shiftright("msg_offset", 6), F.expr("shiftleft(1L, CAST(msg_offset & 63 AS INT))")
+        previous = self.read([epoch - 1]).select("partition_id", word.alias("word"), bit.alias("bits"))
+        self.offsets.update(_merge_words(previous), epoch - 1)
         fresh = stage(distinct_messages(batch), "fresh-messages")
-        new = _spans(fresh).toDF("partition_id", "new_first", "new_last")
-        overlaps = self.spans.read().join(new, "partition_id").where("first <= new_last AND new_first <= last")
-        holders = [row.holder for row in overlaps.select("holder").distinct().collect()]
-        if not holders:
-            return fresh
-        bounds = [F.min("partition_id"), F.max("partition_id"), F.min("new_first"), F.max("new_last")]
-        ranges = new.groupBy(F.pmod("partition_id", F.lit(_MAX_RANGES))).agg(*bounds).collect()
+        bounds = [F.min("partition_id"), F.max("partition_id"), F.min(word), F.max(word)]
+        ranges = fresh.groupBy(F.pmod("partition_id", F.lit(_MAX_RANGES))).agg(*bounds).collect()
         in_range = " OR ".join(
-            f"(partition_id BETWEEN {low}L AND {high}L AND msg_offset BETWEEN {first}L AND {last}L)"
+            f"(partition_id BETWEEN {low}L AND {high}L AND word BETWEEN {first}L AND {last}L)"
             for _, low, high, first, last in ranges
         )
-        return fresh.join(self.read(holders).where(in_range).select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
+        seen = self.offsets.read(before=epoch).where(in_range or "false").toDF("_partition", "_word", "_bits")
+        same_word = (F.col("partition_id") == F.col("_partition")) & (word == F.col("_word"))
+        return fresh.join(seen, same_word & (F.col("_bits").bitwiseAND(bit) != 0), "left_anti")
 
 
 def land(
@@ -122,11 +131,15 @@ def land(
     return landed.read()
 
 
-def land_census(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> Landing:
-    """Land the census topic with a folder for each `status`. Malformed messages keep their bytes."""
+def land_census(messages: DataFrame, output: str, schedule: Schedule = Schedule(), quoted: bool = False) -> Landing:
+    """Land the census topic with a folder for each `status`. Malformed messages keep their bytes.
+
+    `quoted` messages are CSV records as `csv_line` writes them, which can hold commas, quotes and nulls.
+    """
 
     def parse(fresh: DataFrame) -> DataFrame:
-        return classify_messages(fresh).withColumn("payload", F.when(F.col("status") == "malformed", F.col("payload")))
+        parsed = classify_messages(fresh, QUOTED_CENSUS_MESSAGE if quoted else CENSUS_MESSAGE)
+        return parsed.withColumn("payload", F.when(F.col("status") == "malformed", F.col("payload")))
 
     return Landing(land(census_payloads(messages), output, schedule, parse, partition_by=["status"]))
 
@@ -134,20 +147,24 @@ def land_census(messages: DataFrame, output: str, schedule: Schedule = Schedule(
 def accumulate(
     stream: DataFrame,
     output: str,
+    totals: RunningTotals,
     partial: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
     schedule: Schedule = Schedule(),
     prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+    then: Callable[[], object] = lambda: None,
 ) -> DataFrame:
-    """Keep running totals over the distinct messages of a stream in the table `totals` under `output`.
+    """Land a stream under `output`, and keep `totals` over its distinct messages. `then` follows each update.
 
-    `partial` turns landed messages into rows that `combine` can reduce, in any grouping, to one row per key.
+    `partial` turns landed messages into rows that the totals can reduce, in any grouping, to one row per key.
     """
-    schema = combine(partial(prepare(stream))).schema
-    totals = RunningTotals(stream.sparkSession, child(output, "totals"), schema, combine)
-    land(stream, output, schedule, prepare, then=lambda rows, epoch: totals.update(combine(partial(rows)), epoch))
+
+    def update(rows: DataFrame, epoch: int) -> None:
+        totals.update(totals.combine(partial(rows)), epoch)
+        then()
+
+    land(stream, output, schedule, prepare, update)
     return totals.read()
 
 
-def _spans(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("partition_id").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+def _merge_words(words: DataFrame) -> DataFrame:
+    return words.groupBy("partition_id", "word").agg(F.bit_or("bits").alias("bits"))

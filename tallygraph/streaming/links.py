@@ -2,53 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygraph.graph.model import ENDS, resolve_edges
-from tallygraph.storage import checkpoint, child
+from tallygraph.graph.model import ENDS, join_ends
+from tallygraph.operators.joins import fits_broadcast
+from tallygraph.storage import child
 from tallygraph.streaming.epochs import RunningTotals
 from tallygraph.streaming.runner import Schedule, run_stream
 
 # 2 ** 13 registers give a standard error of about 1.2%, in at most 8 kB for a target; far less for most.
 SKETCH_PRECISION = 13
+STREAM_SALTS = 16
+
+
+def degree_table(spark: SparkSession, output: str) -> RunningTotals:
+    """The table that `link_degrees` keeps under `output`, which any job can read while it runs."""
+
+    def combine(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("id").agg(
+            F.sum("in_degree").alias("in_degree"),
+            F.sum("out_degree").alias("out_degree"),
+            F.max("last_added_at").alias("last_added_at"),
+        )
+
+    schema = StructType.fromDDL("id bigint, in_degree bigint, out_degree bigint, last_added_at timestamp_ntz")
+    return RunningTotals(spark, child(output, "degrees"), schema, combine)
 
 
 def link_degrees(links: DataFrame, vertices: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
     """The exact `in_degree`, `out_degree` and `last_added_at` of each vertex that a link has touched.
 
-    Exactness needs every distinct link in the state store. An aggregate keeps it there, rather than
-    `dropDuplicates`, so that copies of one link are merged before the shuffle. A link is new in the one
+    Exactness needs every distinct link between vertices in the state store. An aggregate keeps it there, rather
+    than `dropDuplicates`, so that copies of one link are merged before the shuffle. A link is new in the one
     micro-batch in which its first and its latest trigger are the same.
     """
     seen = (
-        links.dropna(subset=ENDS)
+        _between(links.dropna(subset=ENDS), vertices.select("id"))
         .withColumn("trigger", F.current_timestamp())
         .groupBy(*ENDS)
         .agg(F.max("added_at").alias("added_at"), (F.min("trigger") == F.max("trigger")).cast("int").alias("n_new"))
     )
-
-    def combine(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("id").agg(
-            F.sum("in_degree").alias("in_degree"),
-            F.sum("out_degree").alias("out_degree"),
-            F.max("last_added_at").alias("last_added_at"),
-        )
-
-    schema = StructType.fromDDL("id bigint, in_degree bigint, out_degree bigint, last_added_at timestamp_ntz")
-    degrees = RunningTotals(links.sparkSession, child(output, "degrees"), schema, combine)
+    degrees = degree_table(links.sparkSession, output)
 
     def handle(touched: DataFrame, epoch: int) -> None:
-        ends = resolve_edges(vertices, checkpoint(touched)).selectExpr(
+        ends = touched.selectExpr(
             "stack(2, dst, n_new, 0, src, 0, n_new) AS (id, in_degree, out_degree)", "added_at AS last_added_at"
         )
-        degrees.update(combine(ends), epoch)
+        degrees.update(degrees.combine(ends), epoch)
 
     run_stream(seen, output, handle, schedule, mode="update")
     return degrees.read()
 
 
+def estimate_table(spark: SparkSession, output: str) -> RunningTotals:
+    """The table that `in_degree_estimates` keeps under `output`, which any job can read while it runs."""
+
+    def combine(versions: DataFrame) -> DataFrame:
+        """A target's row count only grows, so it tells which version is the newest."""
+        newest = F.max_by("in_degree_estimate", "n_rows").alias("in_degree_estimate")
+        return versions.groupBy("dst").agg(F.max("n_rows").alias("n_rows"), newest)
+
+    schema = StructType.fromDDL("dst bigint, n_rows bigint, in_degree_estimate bigint")
+    return RunningTotals(spark, child(output, "estimates"), schema, combine)
+
+
 def in_degree_estimates(links: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
     """For each `dst`, its exact `n_rows` and an estimate of its distinct sources from a HyperLogLog sketch.
 
@@ -57,12 +76,17 @@ def in_degree_estimates(links: DataFrame, output: str, schedule: Schedule = Sche
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("src", SKETCH_PRECISION))
     targets = links.dropna(subset=ENDS).groupBy("dst").agg(F.count("*").alias("n_rows"), estimate.alias("estimate"))
     targets = targets.select("dst", "n_rows", F.least("estimate", "n_rows").alias("in_degree_estimate"))
-
-    def combine(versions: DataFrame) -> DataFrame:
-        """A target's row count only grows, so it tells which version is the newest."""
-        newest = F.max_by("in_degree_estimate", "n_rows").alias("in_degree_estimate")
-        return versions.groupBy("dst").agg(F.max("n_rows").alias("n_rows"), newest)
-
-    estimates = RunningTotals(links.sparkSession, child(output, "estimates"), targets.schema, combine)
+    estimates = estimate_table(links.sparkSession, output)
     run_stream(targets, output, estimates.update, schedule, mode="update")
     return estimates.read()
+
+
+def _between(links: DataFrame, ids: DataFrame) -> DataFrame:
+    """The streamed links between known ids. A stream cannot be searched for hubs in advance, so all ids are salted."""
+    if fits_broadcast(ids):
+        return join_ends(links, ids, "left_semi", small=True)
+    salted = ids.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    for end in ENDS:
+        links = links.withColumn("salt", F.pmod(F.hash(*links.columns), F.lit(STREAM_SALTS)))
+        links = links.join(salted.toDF(end, "salt"), [end, "salt"], "left_semi").drop("salt")
+    return links

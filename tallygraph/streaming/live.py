@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tallygraph.learning.boosting import Boosting, Classifier, with_label
-from tallygraph.learning.per_batch import MAX_TASK_ROWS, apply_batch_models, fit_batch_models, model_schema
+from tallygraph.learning.per_batch import apply_batch_models, fit_batch_models, model_schema
+from tallygraph.operators.encoding import commonest_value
 from tallygraph.operators.ordering import number_rows, preceding_totals
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
 from tallygraph.session import small_table
-from tallygraph.storage import checkpoint, child, stage
+from tallygraph.storage import checkpoint, child, stage, write_table
+from tallygraph.streaming.batch_learning import prepare_each_batch
 from tallygraph.streaming.batches import BATCH_SIZE, batch_of
 from tallygraph.streaming.epochs import EpochTable
 from tallygraph.streaming.ingest import MessageTable, census_payloads, classify_messages, land
@@ -73,43 +75,80 @@ def arrival_batches(
     return landed.read().withColumn("is_released", F.col("batch_id") <= newest_release)
 
 
+def prepare_live(
+    messages: DataFrame, output: str, size: int = BATCH_SIZE, schedule: Schedule = Schedule()
+) -> DataFrame:
+    """Clean, code and assemble each batch in the micro-batch that fills it, so that training can start at once.
+
+    Full batches go to the table `prepared` under `output` and never change. When the input ends, the short last
+    one is written to `last_batch`; a later run goes on filling it. Returns both together.
+    """
+    schema = "partition_id bigint, msg_offset bigint, batch_id bigint, features array<double>, label double"
+    full = EpochTable(messages.sparkSession, child(output, "prepared"), StructType.fromDDL(schema), ["batch_id"])
+
+    def handle(arrival: Arrival) -> None:
+        if arrival.filled:
+            full.write(prepare_each_batch(stage(_clean(arrival.filled_rows), "filled")), arrival.epoch)
+
+    placed = arrival_batches(census_payloads(messages), output, size, schedule, then=handle)
+    short = prepare_each_batch(_clean(placed.where(~F.col("is_released"))))
+    return full.read().unionByName(write_table(short, child(output, "last_batch")))
+
+
 def refresh_and_score(
     messages: DataFrame,
     output: str,
-    majority: str,
+    majority: str | None = None,
     size: int = BATCH_SIZE,
     params: Boosting = Boosting(),
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Fit a classifier whenever a batch fills, and score each clean message with the newest one before it.
 
-    Class 0 is the income `majority`, which a live job has to be told. `model_id` names the batch that the
-    model was trained on; it and the scores are null until a first model exists. The tables `models` and
-    `predictions` are kept under `output`.
+    Messages that the stored model serves are scored and written before any fit starts. Class 0 is the income
+    `majority`, by default the commonest of the first full batch with a clean message. `model_id` names the batch
+    that the model was trained on; it and the scores are null until a first model exists, and so is `label` until
+    class 0 is known. The tables `models` and `predictions` are kept under `output`.
     """
-    if size > MAX_TASK_ROWS:
-        raise ValueError(f"A live model is fitted on at most {MAX_TASK_ROWS} messages.")
     spark = messages.sparkSession
     models = EpochTable(spark, child(output, "models"), model_schema())
+    classes = EpochTable(spark, child(output, "classes"), StructType.fromDDL("majority string"))
     columns = "partition_id bigint, msg_offset bigint, batch_id bigint, model_id bigint, label int"
     predictions = EpochTable(
         spark, child(output, "predictions"), StructType.fromDDL(f"{columns}, probability double, prediction int")
     )
 
-    def clean(rows: DataFrame) -> DataFrame:
-        return with_label(classify_messages(rows).where(F.col("status") == "clean"), INCOME, majority)
+    def class_zero(arrival: Arrival) -> str | None:
+        if stored := classes.epochs(before=arrival.epoch):
+            return classes.read(stored).first().majority
+        filled = _clean(arrival.filled_rows)
+        if (first := filled.select(F.min("batch_id")).first()[0]) is None:
+            return None
+        commonest = commonest_value(filled.where(F.col("batch_id") == first), INCOME.label)
+        classes.write(small_table(spark, [(commonest,)], classes.schema), arrival.epoch)
+        return commonest
 
     def handle(arrival: Arrival) -> None:
         filled, usable = arrival.filled, _newest_model(models, before=arrival.epoch)
+        known = class_zero(arrival) if majority is None else majority
+
+        def labelled(rows: DataFrame) -> DataFrame:
+            rows = with_label(_clean(rows), INCOME, known)
+            return rows.withColumn("label", F.when(F.lit(known is not None), F.col("label")))
+
+        def score(batch_ids: range, usable: DataFrame, part: int) -> None:
+            choice = _newest_model_per_batch(batch_ids, usable)
+            rows = labelled(arrival.rows.join(choice, "batch_id"))
+            keep = [*MESSAGE_KEY, "batch_id", "model_id", "label"]
+            scored = apply_batch_models(rows, choice.join(usable, "model_id"), "batch_id", INCOME.features, keep)
+            # Each micro-batch owns two folders of predictions: one from before its fits, and one from after.
+            predictions.write(scored, 2 * arrival.epoch + part)
+
+        score(range(filled.start, filled.start + 1), usable, 0)
         if filled:
-            train = clean(arrival.filled_rows).withColumn("model_id", F.col("batch_id"))
+            train = labelled(arrival.filled_rows).withColumn("model_id", F.col("batch_id"))
             fitted = models.write(fit_batch_models(train, INCOME.features, len(filled), params), arrival.epoch)
-            usable = usable.unionByName(fitted)
-        choice = _newest_model_per_batch(range(filled.start, filled.stop + 1), usable)
-        rows = clean(arrival.rows).join(choice, "batch_id")
-        keep = [*MESSAGE_KEY, "batch_id", "model_id", "label"]
-        scored = apply_batch_models(rows, choice.join(usable, "model_id"), "batch_id", INCOME.features, keep)
-        predictions.write(scored, arrival.epoch)
+            score(range(filled.start + 1, filled.stop + 1), usable.unionByName(fitted), 1)
 
     arrival_batches(census_payloads(messages), output, size, schedule, then=handle)
     return predictions.read()
@@ -119,11 +158,15 @@ def score_stream(
     messages: DataFrame, classifier: Classifier, output: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Score each clean message once with a fixed classifier, appending to the table `messages` under `output`."""
-    clean = classify_messages(messages).where(F.col("status") == "clean").select(*MESSAGE_KEY, *CENSUS.names)
+    clean = _clean(messages).select(*MESSAGE_KEY, *CENSUS.names)
     scored = classifier.score(clean).select(*MESSAGE_KEY, classifier.task.key, "label", "probability", "prediction")
     return land(scored, output, schedule)
 
 
+def _clean(messages: DataFrame) -> DataFrame:
+    return classify_messages(messages).where(F.col("status") == "clean")
+
+
 def _newest_model(models: EpochTable, before: int) -> DataFrame:
     """The last model that was fitted before an epoch, as one row or none."""
     for epoch in reversed(models.epochs(before=before)):
@@ -138,4 +181,5 @@ def _newest_model_per_batch(batch_ids: range, models: DataFrame) -> DataFrame:
     trained = models.select(F.col("model_id").alias("batch_id"), F.col("model_id").alias("trained"))
     timeline = batches.join(trained, "batch_id", "full")
     newest = preceding_totals(timeline, ["batch_id"], maxima={"model_id": F.col("trained")})
-    return checkpoint(newest.where(F.col("batch_id") >= batch_ids.start).select("batch_id", "model_id"))
+    is_asked = F.col("batch_id").between(batch_ids.start, batch_ids.stop - 1)
+    return checkpoint(newest.where(is_asked).select("batch_id", "model_id"))

@@ -1,62 +1,91 @@
-"""Tables that summarise the census topic. None depends on arrival order, triggers or restarts."""
+"""Tables that summarise the census topic. None depends on arrival order, triggers or restarts.
+
+Each consumer has a `*_table` function, through which any job can read its current table from the output folder.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
-from tallygraph.operators.encoding import assign_codes, category_cells
+from tallygraph.operators.encoding import Dictionary, assign_codes, category_cells
 from tallygraph.operators.merging import latest_per_key
 from tallygraph.operators.ordering import preceding_totals
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
+from tallygraph.storage import child
+from tallygraph.streaming.epochs import RunningTotals
 from tallygraph.streaming.ingest import accumulate, census_payloads, classify_messages
 from tallygraph.streaming.runner import Schedule
 
 TEXT_COLUMNS = tuple(field.name for field in CENSUS if isinstance(field.dataType, StringType))
 
+_HEALTH_COUNTS = ("n_messages", "n_malformed", "n_missing", "n_clean", "n_high")
+_NEWEST = ("sent_at", *MESSAGE_KEY)
+
+
+def health_table(spark: SparkSession, output: str) -> RunningTotals:
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _HEALTH_COUNTS])
+
+    schema = StructType.fromDDL(", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in _HEALTH_COUNTS)]))
+    return RunningTotals(spark, child(output, "totals"), schema, combine)
+
 
 def hourly_health(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
     """For each UTC hour, however late its messages come: how many are malformed, incomplete and clean.
 
     `n_high` counts the clean ones with a high income, to show a shift in the label.
     """
-    status = F.col("status")
-    tests = {
-        "n_messages": F.lit(True),
-        "n_malformed": status == "malformed",
-        "n_missing": status == "missing",
-        "n_clean": status == "clean",
-        "n_high": (status == "clean") & (F.col(INCOME.label) == "high"),
-    }
+    status, is_high = F.col("status"), F.col(INCOME.label) == "high"
+    tests = (F.lit(True), status == "malformed", status == "missing", status == "clean", (status == "clean") & is_high)
 
     def partial(rows: DataFrame) -> DataFrame:
-        return rows.select(F.window("sent_at", "1 hour").start.alias("hour_start"), *tests)
+        return rows.select(F.window("sent_at", "1 hour").start.alias("hour_start"), *_HEALTH_COUNTS)
+
+    flags = [test.cast("int").alias(name) for name, test in zip(_HEALTH_COUNTS, tests, strict=True)]
+    flagged = classify_messages(messages).select(*MESSAGE_KEY, "sent_at", *flags)
+    return accumulate(flagged, output, health_table(messages.sparkSession, output), partial, schedule)
+
 
+def category_table(spark: SparkSession, output: str) -> RunningTotals:
     def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in tests])
+        return counts.groupBy("column_name", "category").agg(
+            F.sum("n_records").alias("n_records"), F.min("first_sent_at").alias("first_sent_at")
+        )
 
-    flags = [test.cast("int").alias(name) for name, test in tests.items()]
-    flagged = classify_messages(messages).select(*MESSAGE_KEY, "sent_at", *flags)
-    return accumulate(flagged, output, partial, combine, schedule)
+    schema = StructType.fromDDL("column_name string, category string, n_records bigint, first_sent_at timestamp_ntz")
+    return RunningTotals(spark, child(output, "totals"), schema, combine)
 
 
 def running_dictionary(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
-    """One dictionary for all clean messages, with the time at which each category was first sent."""
+    """One dictionary for all clean messages, with the time at which each category was first sent.
+
+    After every micro-batch it is saved as `dictionary` under `output`, where `Dictionary.load` finds it.
+    """
+    spark, path = messages.sparkSession, child(output, "dictionary")
+    counts = category_table(spark, output)
 
     def partial(rows: DataFrame) -> DataFrame:
         cells = category_cells(rows, TEXT_COLUMNS, keep=["sent_at"])
         return cells.selectExpr("column_name", "category", "1 AS n_records", "sent_at AS first_sent_at")
 
-    def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("column_name", "category").agg(
-            F.sum("n_records").alias("n_records"), F.min("first_sent_at").alias("first_sent_at")
-        )
-
     def clean(fresh: DataFrame) -> DataFrame:
         return classify_messages(fresh).where(F.col("status") == "clean").select(*MESSAGE_KEY, "sent_at", *TEXT_COLUMNS)
 
-    return assign_codes(accumulate(census_payloads(messages), output, partial, combine, schedule, clean))
+    def save() -> Dictionary:
+        return Dictionary(assign_codes(counts.read())).save(path)
+
+    accumulate(census_payloads(messages), output, counts, partial, schedule, clean, save)
+    return (Dictionary.load(spark, path) if counts.changes.epochs() else save()).table
+
+
+def latest_record_table(spark: SparkSession, output: str) -> RunningTotals:
+    def combine(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, INCOME.key, _NEWEST, n_versions=F.sum("n_versions"))
+
+    more = StructType.fromDDL("sent_at timestamp_ntz, partition_id bigint, msg_offset bigint, n_versions bigint")
+    return RunningTotals(spark, child(output, "totals"), StructType([*CENSUS, *more]), combine)
 
 
 def latest_records(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -64,18 +93,15 @@ def latest_records(messages: DataFrame, output: str, schedule: Schedule = Schedu
 
     The message's own time decides, so one that arrives late never overwrites a newer one.
     """
-    newest = ["sent_at", *MESSAGE_KEY]
 
     def partial(rows: DataFrame) -> DataFrame:
         return rows.withColumn("n_versions", F.lit(1))
 
-    def combine(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, INCOME.key, newest, n_versions=F.sum("n_versions"))
-
     def records(fresh: DataFrame) -> DataFrame:
-        return classify_messages(fresh).where(F.col("status") != "malformed").select(*CENSUS.names, *newest)
+        return classify_messages(fresh).where(F.col("status") != "malformed").select(*CENSUS.names, *_NEWEST)
 
-    return accumulate(census_payloads(messages), output, partial, combine, schedule, records)
+    table = latest_record_table(messages.sparkSession, output)
+    return accumulate(census_payloads(messages), output, table, partial, schedule, records)
 
 
 def offset_audit(messages: DataFrame, late_after: str = "10 minutes") -> DataFrame:

@@ -32,6 +32,12 @@ class Schedule:
     every: str | None = None
     single_trigger: bool = False
 
+    def ending(self) -> Schedule:
+        """This schedule, for a job that has its result only when the input ends."""
+        if self.every:
+            raise ValueError("This job needs its input to end. For an endless topic, cut batches in order of arrival.")
+        return self
+
 
 def run_stream(
     stream: DataFrame, output: str, handle: Handler, schedule: Schedule = Schedule(), mode: str = "append"
@@ -55,7 +61,8 @@ def run_stream(
         query = writer.foreachBatch(handle_and_tidy).start()
     try:
         while not query.awaitTermination(0.1):
-            if schedule.single_trigger and query.status["message"].startswith("Waiting"):
+            # A trigger reports its progress once its micro-batch is committed, or once it has found no input.
+            if schedule.single_trigger and query.recentProgress:
                 break
     finally:
         query.stop()

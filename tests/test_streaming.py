@@ -6,16 +6,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallygraph.learning.boosting import Boosting
+from tallygraph.operators.encoding import Dictionary
 from tallygraph.plans import streams
 from tallygraph.plans.inputs_sql import MESSAGES
 from tallygraph.schemas import MESSAGE_KEY, TIMED_LINKS
-from tallygraph.session import small_table
+from tallygraph.schemas import MESSAGES as ENVELOPES
+from tallygraph.session import settings, small_table
+from tallygraph.sources.records import csv_line
 from tallygraph.sources.tables import stream_table
-from tallygraph.sources.topics import FolderTopic
+from tallygraph.sources.topics import FolderTopic, message_sink
 from tallygraph.streaming import batch_learning, batches, epochs, links, live, monitors
-from tallygraph.streaming.ingest import land, land_census
+from tallygraph.streaming.ingest import MessageTable, land, land_census
 from tallygraph.streaming.runner import Schedule
-from tests.helpers import START, assert_rows, census_line, deliver, message, rows
+from tests.helpers import START, assert_rows, census_line, census_of, deliver, message, person, rows
 
 QUICK = Boosting(trees=3, depth=3)
 
@@ -101,6 +104,72 @@ def test_an_empty_topic_gives_empty_tables(spark, folder, output):
     assert (consumed.n_batches, batch_learning.per_batch_models(consumed).count()) == (0, 0)
 
 
+def test_the_index_of_offsets_does_not_grow_with_the_epochs(spark, folder, output, monkeypatch):
+    monkeypatch.setattr(epochs, "SNAPSHOT_EVERY", 2)
+    for epoch in range(7):
+        deliver(folder, [message(0, offset, "text") for offset in [-1, *range(epoch, 128, 7)]])
+    assert land(FolderTopic(str(folder), files_per_trigger=1).stream(spark), output).count() == 129
+    index = MessageTable(spark, output, ENVELOPES).offsets
+    assert (index.read().count(), index.snapshots.epochs(), index.changes.epochs()) == (3, [3, 5], [4, 5])
+
+
+def test_current_tables_can_be_read_while_no_consumer_runs(spark, folder, output):
+    for delivery, n_records, n_clean, n_first in zip(DELIVERIES, (2, 2, 3), (2, 3, 4), (1, 3, 3), strict=True):
+        deliver(folder, delivery)
+        stream = FolderTopic(str(folder)).stream(spark)
+        monitors.latest_records(stream, f"{output}/latest")
+        monitors.running_dictionary(stream, f"{output}/codes")
+        batches.partition_batches(stream, f"{output}/batches", 3)
+        assert monitors.latest_record_table(spark, f"{output}/latest").read().count() == n_records
+        races = Dictionary.load(spark, f"{output}/codes/dictionary").table.where("column_name = 'race'")
+        assert rows(races, "category", "n_records", "code") == [("same", n_clean, 0)]
+        summaries = batches.partition_batch_table(spark, f"{output}/batches").read()
+        assert rows(summaries.where("partition_id = 0 AND batch_no = 1"), "n_messages") == [(n_first,)]
+
+
+def test_quoted_messages_restore_what_was_published(spark, folder, output):
+    odd = [person(1, race='a,"b"\\', gender=""), person(2, age=None, race=None), person(3, race=" two\r\nlines ")]
+    records, topic = census_of(spark, odd), FolderTopic(str(folder))
+    message_sink(records, csv_line(records), topic)
+    deliver(folder, [message(9, 0, census_line(4, race="bare\nbreak")), message(9, 1, census_line(5, race='a"b'))])
+    landing = land_census(topic.stream(spark), output, quoted=True)
+    assert rows(landing.records, *records.columns) == rows(records)
+    assert (rows(landing.clean, "x"), rows(landing.quarantine, "reason")) == ([(1,), (3,)], [("bad_quoting",)] * 2)
+
+
+def test_a_batch_is_prepared_when_it_fills_and_never_changes(spark, folder, output):
+    people, written = numbered_people(25), []
+    for delivery in (people[:12], people[8:]):
+        deliver(folder, delivery)
+        prepared = live.prepare_live(FolderTopic(str(folder)).stream(spark), output, 10)
+        written.append(rows(spark.read.parquet(f"{output}/prepared"), "batch_id", "msg_offset", "features"))
+    assert [len(table) for table in written] == [10, 20] and written[1][:10] == written[0]
+    assert_rows(rows(prepared, "msg_offset", "batch_id"), [(x, x // 10 + 1) for x in range(25)])
+
+
+def test_the_layout_is_the_same_for_few_batches_and_for_many(spark, tmp_path):
+    keys = spark.range(300).selectExpr("0L AS partition_id", "id AS msg_offset")
+    for size in (100, 1):
+        cut = batches.count_batches(keys, size)
+        cut.write(cut.messages, str(tmp_path / str(size)))
+        folders = {path.name for path in (tmp_path / str(size)).iterdir() if path.is_dir()}
+        assert folders == {f"batch_id={number}" for number in range(1, 300 // size + 1)}
+
+
+def test_a_job_that_needs_the_end_refuses_an_endless_schedule(spark, folder, output):
+    folder.mkdir()
+    with pytest.raises(ValueError, match="needs its input to end"):
+        batches.write_batches(FolderTopic(str(folder)).stream(spark), output, schedule=Schedule(every="1 second"))
+
+
+def test_the_declared_batch_size_does_not_change_a_model(spark):
+    people = census_of(spark, map(person, range(500)))
+    keys = ["0L AS partition_id", "x AS msg_offset", "'clean' AS status", "x DIV 300 + 1 AS batch_id"]
+    small, large = (batches.Batches(people.selectExpr("*", *keys), 2 * size, size) for size in (300, 10**7))
+    scores = [rows(batch_learning.per_batch_models(cut, 1, QUICK).drop("n_messages")) for cut in (small, large)]
+    assert scores[0] == scores[1] and scores[0][0][3] > 0
+
+
 def test_late_messages_count_in_their_own_hour(consume, monkeypatch):
     monkeypatch.setattr(epochs, "SNAPSHOT_EVERY", 2)
     health = rows(consume(monitors.hourly_health).drop("n_high"))
@@ -141,6 +210,8 @@ def test_each_partition_can_form_its_own_batches(consume):
 def test_a_restart_never_takes_more_than_the_limit(spark, consume, output):
     assert rows(consume(batches.bounded_ingest, 3)) == [(0, 3, 1, 10, 12), (1, 0, 1, None, 5), (2, 0, 1, None, 0)]
     assert_rows(rows(spark.read.parquet(f"{output}/taken"), *MESSAGE_KEY), KEYS[:3])
+    assert spark.read.parquet(f"{output}/messages").drop("epoch").columns == list(MESSAGE_KEY)
+    assert spark.read.parquet(f"{output}/candidates").where("partition_id = 2").isEmpty()
 
 
 def test_arrival_batches_are_released_when_full_and_never_renumbered(consume):
@@ -152,10 +223,11 @@ def test_arrival_batches_are_released_when_full_and_never_renumbered(consume):
 def test_live_scores_come_from_the_newest_earlier_batch(consume):
     people = numbered_people(700)
     deliveries = [people[:150], people[100:450], people[450:500], people[500:]]
-    scored = consume(live.refresh_and_score, "low", 200, QUICK, deliveries=deliveries).collect()
+    scored = consume(live.refresh_and_score, None, 200, QUICK, deliveries=deliveries).collect()
     assert_rows([(row.msg_offset, row.model_id) for row in scored], [(x, x // 200 or None) for x in range(700)])
     assert all(row.prediction is None for row in scored if row.model_id is None)
-    assert sum(row.prediction == row.label for row in scored) > 0.9 * 500
+    assert sum(row.prediction == row.label for row in scored if row.model_id) > 0.9 * 500
+    assert {row.msg_offset for row in scored if row.label is None} == set(range(150))
 
 
 def test_early_batches_are_scored_on_the_last_one(consume):
@@ -178,7 +250,8 @@ def test_early_batches_are_scored_on_the_last_one(consume):
     ]
 
 
-def test_a_link_that_comes_again_changes_no_degree(spark, folder, output):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_link_that_comes_again_changes_no_degree(spark, folder, output, broadcast_limit):
     vertices, day = small_table(spark, zip([1, 2, 3, 4]), "id bigint"), datetime.timedelta(days=1)
     for delivery in (
         [(1, 2, START), (1, 2, START), (3, 3, None), (1, 9, START + 9 * day), (None, 2, START)],
@@ -186,9 +259,12 @@ def test_a_link_that_comes_again_changes_no_degree(spark, folder, output):
     ):
         deliver(folder, delivery, TIMED_LINKS)
         stream = stream_table(spark, str(folder), TIMED_LINKS)
-        exact = links.link_degrees(stream, vertices, output)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            links.link_degrees(stream, vertices, output)
+        exact = links.degree_table(spark, output).read()
         estimated = links.in_degree_estimates(stream, f"{output}-2")
     assert rows(exact) == [(1, 1, 1, START + day), (2, 1, 1, START + day), (3, 1, 1, None)]
+    assert spark.read.format("statestore").load(f"{output}/checkpoint").count() == 3
     assert rows(estimated) == [(1, 1, 1), (2, 3, 1), (3, 2, 1), (9, 1, 1)]
 
 
