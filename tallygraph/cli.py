@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygraph import plans
 from tallygraph.graph.model import Graph
-from tallygraph.jobs import census, pages
+from tallygraph.jobs import census
+from tallygraph.jobs import pages as pages_job
 from tallygraph.learning.boosting import Boosting
 from tallygraph.learning.elastic_net import Penalty
 from tallygraph.session import build_session
@@ -35,7 +36,14 @@ OPTIONS = {
     "link_files": {"help": "comma-separated link files to load into the store first"},
     "name": {"required": True, "choices": sorted(plans.named_queries()), "metavar": "NAME", "help": "%(choices)s"},
     "data": {"required": True, "help": "a folder with one <table>.parquet for each table"},
-    "majority": {"required": True, "help": "the income that counts as class 0"},
+    "majority": {"help": "the income that counts as class 0 (the commonest of the first full batch)"},
+    "pages": {"required": True, "help": "tab-separated page files"},
+    "links": {"required": True, "help": "comma-separated link files"},
+    "n_vertices": {"required": True, "type": int, "help": "the ids below this number are pages, linked or not"},
+    "metrics": {"required": True, "help": "the folder of CSV files that graph-metrics has written"},
+    "model": {"required": True, "help": "the folder of the saved model"},
+    "quoted": {"action": "store_true", "help": "messages are CSV records with quoting"},
+    "per_trigger": {"type": int, "help": "the most files of a folder, or messages of Kafka, in one micro-batch"},
     "batch_size": {"type": int, "default": BATCH_SIZE, "help": "messages in a batch (%(default)s)"},
     "models": {"type": int, "default": 6, "help": "how many of the first batches get a model (%(default)s)"},
     "trees": {"type": int, "default": Boosting.trees, "help": "boosted trees in a model (%(default)s)"},
@@ -62,34 +70,67 @@ def publish(spark: SparkSession, input: str, topic: str) -> None:
     print(f"Published {census.publish_lines(read_lines(spark, input), open_topic(topic))} messages.")
 
 
-def ingest(spark: SparkSession, topic: str, output: str, every: str | None) -> DataFrame:
+def ingest(spark: SparkSession, topic: str, output: str, quoted: bool, every: str | None, per_trigger: int | None):
     """Land the census topic as a typed table, each message once. Run it again to resume."""
-    return land_census(message_source(spark, topic), output, Schedule(every)).messages.groupBy("status").count()
+    landing = land_census(message_source(spark, topic, per_trigger), output, Schedule(every), quoted)
+    return landing.messages.groupBy("status").count()
 
 
-def relay(spark: SparkSession, input: str, topic: str, output: str) -> DataFrame:
+def prepare_live(
+    spark: SparkSession, topic: str, output: str, batch_size: int, every: str | None, per_trigger: int | None
+) -> DataFrame:
+    """Write the features of each batch of the topic as soon as it fills."""
+    return live.prepare_live(message_source(spark, topic, per_trigger), output, batch_size, Schedule(every))
+
+
+def relay(spark: SparkSession, input: str, topic: str, output: str, per_trigger: int | None) -> DataFrame:
     """Send census files through a new topic into a clean table, and check that nothing was lost."""
-    return census.relay_census(read_lines(spark, input), open_topic(topic), output)
+    return census.relay_census(read_lines(spark, input), open_topic(topic, per_trigger), output)
 
 
 def train_batches(
-    spark: SparkSession, topic: str, output: str, batch_size: int, models: int, trees: int, depth: int
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    batch_size: int,
+    models: int,
+    trees: int,
+    depth: int,
+    per_trigger: int | None,
 ) -> DataFrame:
     """Train a classifier on each of the topic's first batches, and score them all on the last batch."""
-    messages = message_source(spark, topic)
+    messages = message_source(spark, topic, per_trigger)
     metrics = census.train_batch_models(messages, output, batch_size, models, Boosting(trees, depth))
     return metrics.where("role != 'unused'").orderBy("batch_id")
 
 
-def score(spark: SparkSession, records: str, topic: str, output: str, trees: int, depth: int, every: str | None):
+def score(
+    spark: SparkSession,
+    records: str,
+    topic: str,
+    output: str,
+    trees: int,
+    depth: int,
+    every: str | None,
+    per_trigger: int | None,
+) -> DataFrame:
     """Score the topic with a classifier that is trained once on the stored table."""
-    stored, messages = spark.read.parquet(records), message_source(spark, topic)
+    stored, messages = spark.read.parquet(records), message_source(spark, topic, per_trigger)
     return census.score_topic(stored, messages, output, Boosting(trees, depth), Schedule(every))
 
 
-def score_live(spark: SparkSession, topic: str, output: str, majority: str, batch_size: int, every: str | None):
+def score_live(
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    majority: str | None,
+    batch_size: int,
+    every: str | None,
+    per_trigger: int | None,
+) -> DataFrame:
     """Score the topic with a classifier that is retrained whenever a batch fills."""
-    return live.refresh_and_score(message_source(spark, topic), output, majority, batch_size, schedule=Schedule(every))
+    messages = message_source(spark, topic, per_trigger)
+    return live.refresh_and_score(messages, output, majority, batch_size, schedule=Schedule(every))
 
 
 def load_graph(spark: SparkSession, store: str, page_files: str | None, link_files: str | None) -> DataFrame:
@@ -97,9 +138,14 @@ def load_graph(spark: SparkSession, store: str, page_files: str | None, link_fil
     return _graph(spark, store, page_files, link_files).vertices
 
 
+def load_links(spark: SparkSession, links: str, n_vertices: int, store: str) -> DataFrame:
+    """Load a graph store from link files and a declared number of vertices, without page files."""
+    return pages_job.load_link_graph(read_lines(spark, links), n_vertices, store).vertices
+
+
 def graph_metrics(spark: SparkSession, store: str, output: str, page_files: str | None, link_files: str | None):
     """Write every page's degrees, strong component, betweenness and closeness as CSV."""
-    return pages.export_graph_metrics(_graph(spark, store, page_files, link_files), output)
+    return pages_job.export_graph_metrics(_graph(spark, store, page_files, link_files), output)
 
 
 def predict_edits(
@@ -112,7 +158,23 @@ def predict_edits(
     l1_share: float,
 ) -> DataFrame:
     """Compute the graph metrics, then fit and score an elastic net of edit counts."""
-    return pages.predict_edits(_graph(spark, store, page_files, link_files), output, Penalty(penalty, l1_share))
+    return pages_job.predict_edits(_graph(spark, store, page_files, link_files), output, Penalty(penalty, l1_share))
+
+
+def refit_edits(spark: SparkSession, pages: str, metrics: str, output: str, penalty: float, l1_share: float):
+    """Fit and score the elastic net from page files and stored graph metrics, without computing those again."""
+    return pages_job.predict_edits_from_metrics(read_lines(spark, pages), metrics, output, [Penalty(penalty, l1_share)])
+
+
+def train_edits(spark: SparkSession, store: str, model: str, penalty: float, l1_share: float) -> None:
+    """Fit edit counts on the attributes and degrees of a stored graph, and save the model."""
+    pages_job.train_edit_model(Graph.load(spark, store), model, Penalty(penalty, l1_share))
+
+
+def score_edits(spark: SparkSession, model: str, store: str, pages: str, links: str, output: str) -> DataFrame:
+    """Predict the edit counts of an export with a saved model, and mark the pages that the store lacks."""
+    known = pages_job.as_pages(Graph.load(spark, store).vertices)
+    return pages_job.score_export(model, known, read_lines(spark, pages), read_lines(spark, links), output)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
@@ -125,13 +187,18 @@ COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
     merge_census,
     publish,
     ingest,
+    prepare_live,
     relay,
     train_batches,
     score,
     score_live,
     load_graph,
+    load_links,
     graph_metrics,
     predict_edits,
+    refit_edits,
+    train_edits,
+    score_edits,
     query,
 )
 
@@ -163,4 +230,4 @@ def _graph(spark: SparkSession, store: str, page_files: str | None, link_files:
         raise SystemExit("Give both --page-files and --link-files, or neither to reuse the store.")
     if page_files is None:
         return Graph.load(spark, store)
-    return pages.load_graph(read_lines(spark, page_files), read_lines(spark, link_files), store)
+    return pages_job.load_graph(read_lines(spark, page_files), read_lines(spark, link_files), store)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygraph.graph.centrality import graph_metrics
 from tallygraph.graph.components import merge_components, strongly_connected_components
-from tallygraph.graph.model import ENDS, Graph, flag_known_ends, join_ends, resolve_edges
+from tallygraph.graph.degrees import degrees
+from tallygraph.graph.model import ENDS, Graph, build_vertices, flag_known_ends, graph_store, join_ends, resolve_edges
 from tallygraph.graph.validation import sort_out_edges
-from tallygraph.learning.elastic_net import Penalty
-from tallygraph.learning.regression import regression_pipeline
+from tallygraph.learning.elastic_net import LinearModel, Penalty, elastic_net_fit
+from tallygraph.learning.regression import regression_pipeline, scores_by_side, split_examples, split_predictions
+from tallygraph.operators.cleaning import finite_records
 from tallygraph.operators.encoding import index_strings
 from tallygraph.operators.joins import checkpoint_measuring, lookup_join
-from tallygraph.operators.merging import fill_records, latest_per_key
+from tallygraph.operators.merging import fill_records, latest_per_key, union_all
 from tallygraph.operators.ordering import positional_join, row_ordinal
-from tallygraph.schemas import EDITS_FROM_GRAPH, LINE_KEY, PAGES
+from tallygraph.schemas import DEGREES, EDITS_FROM_DEGREES, EDITS_FROM_GRAPH, LINE_KEY, PAGE_METRICS, PAGES
 from tallygraph.sources.delimited import delimited_scan_typed, export_lines, ordered_export
 from tallygraph.sources.records import (
     LINK_FILE,
@@ -69,6 +73,18 @@ def load_graph(page_lines: DataFrame, link_lines: DataFrame, store: str) -> Grap
     return Graph(vertices, write_table(resolved.select(*ENDS), child(store, "edges")))
 
 
+def load_link_graph(link_lines: DataFrame, n_declared: int, store: str) -> Graph:
+    """Load link files alone. The ids 0 to `n_declared` - 1 are the `declared` vertices, linked or not.
+
+    Every other end of a link becomes a vertex too, so a count that is too small loses no link. Writes the tables
+    `vertices` and `edges`, and `link_lines` with the typed and the malformed lines. Loading again replaces them.
+    """
+    links = load_records(link_lines, LINK_FILE, child(store, "link_lines")).records.select(*ENDS)
+    ends = links.select(F.explode(F.array(*ENDS)).alias("id")).where(~F.col("id").between(0, n_declared - 1))
+    declared = build_vertices(links.sparkSession, n_declared).withColumn("declared", F.lit(True))
+    return graph_store(Graph(declared.union(ends.distinct().withColumn("declared", F.lit(False))), links), store)
+
+
 def export_graph_metrics(graph: Graph, output: str) -> DataFrame:
     """Write every page's degrees, component, betweenness and closeness as the ordered CSV `graph_metrics`.
 
@@ -76,7 +92,11 @@ def export_graph_metrics(graph: Graph, output: str) -> DataFrame:
     """
     metrics, path = checkpoint(as_pages(graph_metrics(graph))), child(output, "graph_metrics")
     ordered_export(metrics, ["page_id"], path)
-    return delimited_scan_typed(metrics.sparkSession, path, metrics.schema, sep=",")
+    return read_graph_metrics(metrics.sparkSession, path)
+
+
+def read_graph_metrics(spark: SparkSession, path: str) -> DataFrame:
+    return delimited_scan_typed(spark, path, PAGE_METRICS, sep=",")
 
 
 def page_features(pages: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -99,11 +119,52 @@ def predict_edits(graph: Graph, output: str, penalty: Penalty = Penalty()) -> Da
     """
     features = page_features(as_pages(graph.vertices), export_graph_metrics(graph, output))
     scores = write_table(regression_pipeline(features, EDITS_FROM_GRAPH, penalty), child(output, "scores"))
-    test = scores.where(F.col("side") == "test")
-    write_report(metrics_report(test, {"rmse": "rmse", "r2": "r2", "mae": "mae"}), child(output, "report"))
+    _report_test_scores(scores, child(output, "report"))
     return scores
 
 
+def predict_edits_from_metrics(
+    page_lines: DataFrame, metrics_file: str, output: str, penalties: Sequence[Penalty] = (Penalty(),)
+) -> DataFrame:
+    """Fit the elastic net once for each penalty, from page files and a stored metrics file. No link is read.
+
+    Writes the `predictions` for the pages of both sides, and a text `report` with a folder for each strength.
+    """
+    pages = checkpoint(latest_pages(read_records(page_lines, PAGE_FILE)))
+    task, metrics = EDITS_FROM_GRAPH, read_graph_metrics(page_lines.sparkSession, metrics_file)
+    split = split_examples(page_features(pages, metrics), task)
+    fits = [(F.lit(float(penalty.strength)), split_predictions(split, task, penalty)) for penalty in penalties]
+    scores = union_all([scores_by_side(fit, task).withColumn("penalty", strength) for strength, fit in fits])
+    _report_test_scores(scores, child(output, "report"), per="penalty")
+    predicted = union_all([fit.withColumn("penalty", strength) for strength, fit in fits])
+    predicted = predicted.select("penalty", "page_id", "side", task.label, "prediction")
+    return write_table(predicted, child(output, "predictions"))
+
+
+def train_edit_model(graph: Graph, path: str, penalty: Penalty = Penalty()) -> None:
+    """Fit edit counts on the attributes and degrees of all usable pages of a graph, and save the model."""
+    task = EDITS_FROM_DEGREES
+    usable = checkpoint(finite_records(as_pages(degrees(graph)).select(*task.columns), task))
+    elastic_net_fit(usable, task, penalty).save(usable.sparkSession, path)
+
+
+def score_export(
+    model_path: str, known: DataFrame, page_lines: DataFrame, link_lines: DataFrame, output: str
+) -> DataFrame:
+    """Predict the edit count of every exported page with a saved model; null where a feature is missing.
+
+    `is_new` marks the pages whose `page_id` is not in `known`. Writes the loaded `export`, with its malformed
+    lines, and the table `predictions`.
+    """
+    task, model = EDITS_FROM_DEGREES, LinearModel.load(page_lines.sparkSession, model_path)
+    pages = as_pages(degrees(load_graph(page_lines, link_lines, child(output, "export"))))
+    pages = pages.join(known.select("page_id", F.lit(True).alias("is_known")), "page_id", "left")
+    is_complete = F.forall(F.array(*task.features), F.isnotnull)
+    prediction = F.when(is_complete, model.prediction()).alias("prediction")
+    predicted = pages.select("page_id", F.isnull("is_known").alias("is_new"), *DEGREES, task.label, prediction)
+    return write_table(predicted, child(output, "predictions"))
+
+
 def attach_by_position(pages: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Attach the CSV export at `path`, which has no id column, to the pages in ascending id.
 
@@ -198,3 +259,8 @@ def refresh_components(graph: Graph, new_since: str, output: str) -> DataFrame:
     before = before.toDF("id", "component_before", "size_before")
     both = before.join(after.toDF("id", "component_after", "size_after"), "id")
     return both.selectExpr("id", "component_before", "component_after", "size_after > size_before AS grew")
+
+
+def _report_test_scores(scores: DataFrame, path: str, per: str | None = None) -> None:
+    test = scores.where(F.col("side") == "test")
+    write_report(metrics_report(test, {"rmse": "rmse", "r2": "r2", "mae": "mae"}), path, per=per)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallygraph.functions.columns import column
 from tallygraph.schemas import Task
 from tallygraph.session import small_table
+from tallygraph.storage import write_table
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,16 @@ class LinearModel:
     def n_nonzero(self) -> int:
         return sum(weight != 0 for weight in self.coefficients.values())
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> LinearModel:
+        stored = spark.read.parquet(path).first()
+        return LinearModel(dict(zip(stored.features, stored.coefficients, strict=True)), stored.intercept)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        row = (list(self.coefficients), list(self.coefficients.values()), self.intercept)
+        schema = "features array<string>, coefficients array<double>, intercept double"
+        write_table(small_table(spark, [row], schema), path)
+
     def prediction(self) -> Column:
         terms = [column(name).cast("double") * weight for name, weight in self.coefficients.items() if weight]
         return sum(terms, F.lit(self.intercept).cast("double"))

@@ -48,15 +48,23 @@ def holdout_predictions(df: DataFrame, task: Task, penalty: Penalty = Penalty())
     return predicted.withColumn("residual", column(task.label) - F.col("prediction"))
 
 
-def regression_pipeline(df: DataFrame, task: Task, penalty: Penalty = Penalty()) -> DataFrame:
-    """Fit on 70% of the usable rows, and score the model on each `side`."""
-    split = split_examples(df, task)
-    predicted = regression_predict(elastic_net_fit(sides(split)[0], task, penalty), split)
-    both = small_table(df.sparkSession, [("train",), ("test",)], "side string")
+def split_predictions(split: DataFrame, task: Task, penalty: Penalty = Penalty()) -> DataFrame:
+    """Fit on the training side of `split_examples`, and add the `prediction` to both sides."""
+    return regression_predict(elastic_net_fit(sides(split)[0], task, penalty), split)
+
+
+def scores_by_side(predicted: DataFrame, task: Task) -> DataFrame:
+    """The scores of `split_predictions` on each `side`, even if that has no row."""
+    both = small_table(predicted.sparkSession, [("train",), ("test",)], "side string")
     scores = both.join(regression_metrics(predicted, task.label, "prediction", ["side"]), "side", "left")
     return scores.withColumn("n_records", zero_if_null("n_records"))
 
 
+def regression_pipeline(df: DataFrame, task: Task, penalty: Penalty = Penalty()) -> DataFrame:
+    """Fit on 70% of the usable rows, and score the model on each `side`."""
+    return scores_by_side(split_predictions(split_examples(df, task), task, penalty), task)
+
+
 def moments(df: DataFrame, task: Task, by: Sequence[str] = ()) -> DataFrame:
     """`n_records`, `means` and the row-major `covariances` of the features followed by the label."""
     names = [*task.features, task.label]

@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygraph.graph.centrality import graph_metrics
 from tallygraph.graph.degrees import degrees
-from tallygraph.jobs.pages import as_pages, load_graph, page_features, predict_edits
+from tallygraph.jobs.pages import (
+    as_pages,
+    export_graph_metrics,
+    load_graph,
+    page_features,
+    predict_edits,
+    predict_edits_from_metrics,
+    score_export,
+    train_edit_model,
+)
 from tallygraph.learning import regression
-from tallygraph.learning.elastic_net import FittedRegression, coefficient_table, elastic_net_fit, regression_summary
+from tallygraph.learning.elastic_net import (
+    FittedRegression,
+    Penalty,
+    coefficient_table,
+    elastic_net_fit,
+    regression_summary,
+)
 from tallygraph.operators.cleaning import finite_records
 from tallygraph.operators.profiling import correlations
-from tallygraph.plans.inputs import export_files, stored_graph
+from tallygraph.plans.inputs import export_files, export_graph, stored_graph
 from tallygraph.schemas import DEGREES, EDITS_FROM_DEGREES, EDITS_FROM_MEASURES, PAGE_MEASURES
 from tallygraph.sources.tables import read_table
 from tallygraph.storage import checkpoint, child, scratch_folder, write_table
@@ -35,6 +50,20 @@ def edit_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _in_pages(predict_edits(load_graph(*export_files(spark, data_dir), child(output, "graph")), output))
 
 
+def edit_regression_from_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the export's graph metrics once, then fit two penalties from that file and the page files alone."""
+    output, (page_lines, _) = scratch_folder(spark, "edits"), export_files(spark, data_dir)
+    export_graph_metrics(export_graph(spark, data_dir), output)
+    return predict_edits_from_metrics(page_lines, child(output, "graph_metrics"), output, [Penalty(0.3), Penalty(3.0)])
+
+
+def edit_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the edit-count model on the stored pages, and predict every exported page with the saved copy."""
+    output, known = scratch_folder(spark, "edit-scoring"), read_table(spark, data_dir, "page_nodes")
+    train_edit_model(stored_graph(spark, data_dir), child(output, "model"))
+    return score_export(child(output, "model"), known, *export_files(spark, data_dir), output)
+
+
 def page_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate edit counts, attributes and degrees with each other before fitting anything."""
     task = EDITS_FROM_DEGREES

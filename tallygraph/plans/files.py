@@ -17,7 +17,8 @@ from tallygraph.sources.tables import read_table
 from tallygraph.sources.topics import FolderTopic, message_sink, with_payload_text
 from tallygraph.storage import scratch_folder
 
-# How many links the link files are declared to hold.
+# How many pages and links the link files are declared to hold.
+DECLARED_PAGES = 1976
 DECLARED_LINKS = 17_235
 
 
@@ -53,6 +54,13 @@ def first_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_n(links, DECLARED_LINKS, LINE_KEY).select("ordinal", *links.columns)
 
 
+def link_only_graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a graph from the link files and the declared number of pages alone, and count each page's links."""
+    lines = read_table(spark, data_dir, "link_lines")
+    graph = pages.load_link_graph(lines, DECLARED_PAGES, scratch_folder(spark, "graph"))
+    return pages.as_pages(link_counts(graph)).drop("n_self_links")
+
+
 def graph_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exported pages and links for later runs, and count each stored page's links."""
     graph = pages.load_graph(*export_files(spark, data_dir), scratch_folder(spark, "graph"))

@@ -66,6 +66,13 @@ FROM sorted_out GROUP BY file_id"""
 FIRST_LINKS = f"""
 SELECT row_number() OVER (ORDER BY file_id, line_no) - 1 AS ordinal, * FROM {EXPORTED_LINKS} QUALIFY ordinal < 17235"""
 
+LINK_ONLY_GRAPH_LOAD = f"""
+WITH links AS MATERIALIZED {EXPORTED_LINKS}
+SELECT page_id, page_id BETWEEN 0 AND 1975 AS declared,
+       (SELECT count(*) FROM links WHERE src = page_id) AS n_links_out,
+       (SELECT count(*) FROM links WHERE dst = page_id) AS n_links_in
+FROM (SELECT range AS page_id FROM range(1976) UNION SELECT src FROM links UNION SELECT dst FROM links)"""
+
 GRAPH_LOAD_JOB = f"""
 WITH {EXPORTED_GRAPH}
 SELECT page_id,

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DoubleType,
     FloatType,
     IntegerType,
     LongType,
@@ -60,6 +61,15 @@ LINKS = _table(src=LongType(), dst=LongType())
 
 TIMED_LINKS = _table(src=LongType(), dst=LongType(), added_at=TimestampNTZType())
 
+PAGE_METRICS = _table(
+    page_id=LongType(),
+    in_degree=LongType(),
+    out_degree=LongType(),
+    component=LongType(),
+    betweenness=DoubleType(),
+    closeness=DoubleType(),
+)
+
 LINES = _table(file_id=LongType(), line_no=LongType(), line_text=StringType())
 
 MESSAGES = _table(

@@ -2,12 +2,16 @@
 
 import pytest
 
+from tallygraph import storage
 from tallygraph.cli import main
 from tallygraph.graph.model import Graph
-from tallygraph.jobs import pages
+from tallygraph.jobs import census, pages
 from tallygraph.schemas import CENSUS, LINKS, PAGES
 from tallygraph.session import small_table
+from tallygraph.sources import topics
 from tallygraph.sources.delimited import ordered_export
+from tallygraph.sources.lines import read_lines
+from tallygraph.sources.topics import FolderTopic
 from tests.helpers import census_line, census_of, lines_of, person, rows
 
 HEADER = ",".join(CENSUS.names)
@@ -83,6 +87,52 @@ def test_a_rerun_of_the_relay_publishes_nothing_twice(spark, census_files, tmp_p
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("topic", "out/messages")] == [502, 502]
 
 
+@pytest.mark.parametrize("stop", ["while moving files", "before the receipt"])
+def test_a_relay_that_stops_while_publishing_lands_each_line_once(spark, census_files, tmp_path, monkeypatch, stop):
+    lines, topic = read_lines(spark, str(census_files)), FolderTopic(str(tmp_path / "topic"), messages_per_file=200)
+
+    def move_once(*arguments):
+        storage.move(*arguments)
+        fail()
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up failure"):
+        if stop == "while moving files":
+            patched.setattr(topics, "move", move_once)
+        patched.setattr(census, "write_table", fail)
+        census.relay_census(lines, topic, str(tmp_path / "out"))
+    assert topic.read(spark).count() > 0
+    assert rows(census.relay_census(lines, topic, str(tmp_path / "out")), "x") == sorted(zip(range(500)), key=str)
+    assert topic.read(spark).count() == 502
+
+
+def test_link_files_alone_make_a_store(spark, tmp_path):
+    (tmp_path / "links.csv").write_text("\n".join(["src,dst", "0,1", "0,1", "-4,7", "x,y"]))
+    for _ in range(2):
+        run("load-links", links=tmp_path / "links.csv", n_vertices=3, store=tmp_path / "store")
+    graph = Graph.load(spark, str(tmp_path / "store"))
+    assert rows(graph.vertices) == [(-4, False), (0, True), (1, True), (2, True), (7, False)]
+    assert rows(graph.edges) == [(-4, 7), (0, 1), (0, 1)]
+
+
+def test_a_saved_edit_model_scores_a_new_export(spark, tmp_path):
+    gap = page_line(91).replace("\t0.5\t", "\t\t")
+    files = {"old.tsv": map(page_line, range(60)), "new.tsv": [page_line(3), page_line(90), gap], "links.csv": ["3,90"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(["header", *lines]))
+    places = {"store": tmp_path / "store", "model": tmp_path / "model"}
+    run("load-graph", store=places["store"], page_files=tmp_path / "old.tsv", link_files=tmp_path / "links.csv")
+    run("train-edits", **places)
+    run("score-edits", **places, pages=tmp_path / "new.tsv", links=tmp_path / "links.csv", output=tmp_path / "out")
+    assert rows(spark.read.parquet(f"{tmp_path}/out/predictions")) == [
+        (3, False, 0, 1, 33, pytest.approx(33, abs=1)),
+        (90, True, 1, 0, 123, pytest.approx(123, abs=1)),
+        (91, True, 0, 0, 3, None),
+    ]
+
+
 def test_the_graph_is_loaded_once_and_then_reused(spark, tmp_path):
     (tmp_path / "pages.tsv").write_text("\n".join(["Page ID", page_line(3, "Old"), *map(page_line, range(80)), "cut"]))
     (tmp_path / "links.csv").write_text("\n".join(["src,dst", "0,1", "0,1", "1,2", "2,0", "2,3", "3,999", "x,y"]))
@@ -104,6 +154,11 @@ def test_the_graph_is_loaded_once_and_then_reused(spark, tmp_path):
     (report,) = text_of(tmp_path / "out" / "report")
     assert float(dict(item.split(" = ") for item in report.split(", "))["r2"]) > 0.99
 
+    metrics = tmp_path / "out" / "graph_metrics"
+    run("refit-edits", pages=tmp_path / "pages.tsv", metrics=metrics, output=tmp_path / "again")
+    assert [line[:12] for line in text_of(tmp_path / "again" / "report")] == [report[:12]]
+    assert spark.read.parquet(f"{tmp_path}/again/predictions").count() == 80
+
 
 def test_a_named_query_is_written_as_parquet(spark, data_dir, tmp_path):
     run("query", name="graph_integrity", data=data_dir, output=tmp_path / "result")

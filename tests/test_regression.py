@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from tallygraph.learning import solver
 from tallygraph.learning.elastic_net import Penalty, elastic_net_fit, regression_predict, regression_summary
 from tallygraph.learning.regression import holdout_predictions, models_per_group, regression_pipeline
 from tallygraph.plans import edits, edits_sql
-from tallygraph.plans.inputs_sql import STORED_GRAPH, listed
+from tallygraph.plans.inputs_sql import EXPORTED_GRAPH, STORED_GRAPH, listed
 from tallygraph.schemas import EDITS_FROM_DEGREES, EDITS_FROM_GRAPH, EDITS_FROM_MEASURES, Task
 from tallygraph.session import small_table
 from tests.brute_force import elastic_net, objective
@@ -145,3 +146,33 @@ def test_the_regression_job_matches_a_converged_fit(spark, data_dir, sql):
     found = {row.side: row[1:] for row in edits.edit_regression_job(spark, data_dir).collect()}
     for side, chosen in {"train": ~is_test, "test": is_test}.items():
         assert found[side] == pytest.approx(scores(x[chosen], y[chosen], model), rel=1e-3)
+
+
+def test_a_stored_metrics_file_serves_several_penalties(spark, data_dir, sql):
+    keys, x, y, is_test = examples(sql, edits_sql.PAGE_FEATURE_TABLE, EDITS_FROM_GRAPH)
+    found = edits.edit_regression_from_metrics(spark, data_dir).collect()
+    for strength in (0.3, 3.0):
+        coefficients, intercept = elastic_net(x[~is_test], y[~is_test], strength)
+        own = {row.page_id: row for row in found if row.penalty == strength}
+        assert len(own) == len(keys) and [own[key].side == "test" for key in keys] == list(is_test)
+        assert [own[key].prediction for key in keys] == pytest.approx(x @ coefficients + intercept, rel=1e-3, abs=0.01)
+
+
+def test_the_saved_model_scores_every_exported_page(spark, data_dir, sql):
+    task, exported = EDITS_FROM_DEGREES, f"WITH {EXPORTED_GRAPH} FROM degrees"
+    coefficients, intercept = elastic_net(*examples(sql, STORED_PAGES, task)[1:3])
+    is_new = "page_id NOT IN (SELECT page_id FROM page_nodes)"
+    shown = f"page_id, {is_new}, in_degree, out_degree, num_edits, {listed(task.features)}"
+    pages = sql.sql(f"SELECT {shown} FROM ({exported})")
+    found = {row.page_id: tuple(row) for row in edits.edit_scoring_job(spark, data_dir).collect()}
+    for row in pages.fetchall():
+        prediction = None if None in row[5:] else pytest.approx(row[5:] @ coefficients + intercept, rel=1e-3, abs=0.01)
+        assert found.pop(row[0]) == (*row[:5], prediction)
+    assert not found
+
+
+def test_the_solver_fails_rather_than_stop_early(monkeypatch):
+    monkeypatch.setattr(solver, "_MAX_SWEEPS", 2)
+    table = np.column_stack(planted(200))
+    with pytest.raises(ArithmeticError, match="not converged"):
+        solver.solve_elastic_nets(table.mean(axis=0)[None], np.cov(table.T, bias=True)[None], 0.01, 0.8)
