@@ -27,7 +27,7 @@ THRESHOLD = 0.5
 
 _SCORES = "score double, offending array<struct<start: int, sentence: string, score: double>>"
 _ENDS_SENTENCE = bytes(byte in b".!?" for byte in range(256))
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 _STEPS, _STEP_SIZE = 400, 0.2
 
 
@@ -79,15 +79,15 @@ def fit_toxicity(
     return fit_noisy_or(labelled_sample(docs, labels, label, max_rows, max_bytes, key, text))
 
 
-def fit_noisy_or(sample: LabelledTexts, max_words: int = 5000, penalty: float = 0.25) -> ToxicityModel:
+def fit_noisy_or(sample: LabelledTexts, max_words: int = 5000, penalty: float = 2) -> ToxicityModel:
     """Maximise the likelihood of the document labels, less an L1 `penalty`, by projected Adam steps.
 
     Weights are never negative, so that an insult cannot be hidden among friendly words. Only the `max_words`
-    words that lean most towards toxic documents can get one.
+    words that lean most towards toxic documents can get one, and the less they lean, the more it costs them.
     """
     if sample.labels.all() or not sample.labels.any():
         return ToxicityModel(pd.Index(np.zeros(0, np.uint64)), np.zeros(0), -np.inf)
-    words = _leaning_words(sample, max_words)
+    words, evidence = _leaning_words(sample, max_words)
     sentence, word, owner, n_plain = _bags(sample, words)
     toxic, n_docs = sample.labels, len(sample.labels)
 
@@ -99,7 +99,7 @@ def fit_noisy_or(sample: LabelledTexts, max_words: int = 5000, penalty: float =
         by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1)
         by_logit = by_hazard[owner] * _sigmoid(logit)
         by_bias = by_logit.sum() + by_hazard @ n_plain * _sigmoid(values[-1])
-        gradient = np.append(np.bincount(word, by_logit[sentence], len(words)) + penalty, by_bias)
+        gradient = np.append(np.bincount(word, by_logit[sentence], len(words)) + penalty / evidence, by_bias)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         values -= _STEP_SIZE * min(1, 2 - 2 * step / _STEPS) * mean / (np.sqrt(square) + 1e-8)
         values[:-1] = np.maximum(values[:-1], 0)
@@ -145,8 +145,8 @@ def _occurrences(sentences: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.n
     return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(sentence, minlength=len(sentences)) > 0
 
 
-def _leaning_words(sample: LabelledTexts, max_words: int, least_evidence: float = 6) -> pd.Index:
-    """Words that toxic documents hold more often than their share of all words explains, by log-likelihood ratio."""
+def _leaning_words(sample: LabelledTexts, max_words: int, least_evidence: float = 4) -> tuple[pd.Index, np.ndarray]:
+    """Words that toxic documents hold more often than their size explains, with the log-likelihood ratio of that."""
     seen = [_distinct_words(chunk) for chunk in chunks(sample.texts.filter(sample.labels))]
     words, inside = np.unique(np.concatenate(seen), return_counts=True)
     words, outside, n_outside = pd.Index(words), np.zeros(len(words)), 1
@@ -159,7 +159,8 @@ def _leaning_words(sample: LabelledTexts, max_words: int, least_evidence: float
     evidence = inside * np.log(rate / share) + outside * np.log(np.maximum(1 - rate, 1e-12) / (1 - share))
     evidence[rate <= share] = 0
     best = np.argsort(-evidence, kind="stable")[:max_words]
-    return words[best[evidence[best] >= least_evidence]]
+    best = best[evidence[best] >= least_evidence]
+    return words[best], evidence[best]
 
 
 def _distinct_words(texts: pa.Array) -> np.ndarray:
