@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.operators.joins import checkpoint_measuring, lookup_join
+from tallygraph.graph.model import join_ends
+from tallygraph.operators.joins import checkpoint_measuring
 from tallygraph.storage import checkpoint, checkpoint_observing, release, stage
 
 
@@ -28,26 +29,26 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links from a `node` to a smaller `parent`, give each node that is not its component's smallest that `root`.
+    """Given links from a `node` to a smaller `parent`, the `root`, or smallest node, that each other node reaches.
 
-    Every round hooks each node to its smallest parent, moves that link up to the grandparent, and hands the
+    Every step hooks each node to its smallest parent, moves that link up to the grandparent, and hands the
     node's other links on to the parents (Liu and Tarjan, 2019). The links never grow in number, and a chain
-    of n nodes takes about log n rounds.
+    of n nodes takes about log n steps.
     """
-    own, above = F.col("own"), F.col("above")
-    is_hook = F.col("parent") == own
-    ends = F.when(is_hook, F.col("node")).otherwise(own), F.coalesce(above, F.col("parent"))
-    links = checkpoint(links.select("node", "parent").distinct())
+    src, dst, own, above = map(F.col, ("src", "dst", "src_parent", "dst_parent"))
+    ends = F.when(dst == own, src).otherwise(own), F.coalesce(above, dst)
+    links = checkpoint(links.select("node", "parent").toDF("src", "dst").distinct())
     while True:
-        hooks, small = checkpoint_measuring(links.groupBy("node").agg(F.min("parent").alias("own")))
-        stepped = lookup_join(links, hooks, "node", "inner", small)
-        stepped = lookup_join(stepped, hooks.toDF("parent", "above"), "parent", "left", small)
-        stepped, seen = checkpoint_observing(stepped, unsettled=F.count_if(~is_hook | above.isNotNull()))
+        hooks, small = checkpoint_measuring(links.groupBy(src.alias("id")).agg(F.min(dst).alias("parent")))
+        # A large group has its root at the end of many links, which this join spreads over the tasks.
+        stepped, seen = checkpoint_observing(
+            join_ends(links, hooks, "left", small), unsettled=F.count_if((dst != own) | above.isNotNull())
+        )
         release(links)
         if not seen["unsettled"]:
             release(stepped)
             return stage(hooks.toDF("node", "root"), "roots")
-        moved = stepped.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-        links = checkpoint(moved.where("node != parent").distinct())
+        moved = stepped.select(F.greatest(*ends).alias("src"), F.least(*ends).alias("dst"))
+        links = checkpoint(moved.where(src != dst).distinct())
         release(hooks)
         release(stepped)
