@@ -72,9 +72,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_prediction(TOXICITY_HOLDOUT, toxicity.THRESHOLD), "offending")
 
 
-def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_order(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the documents as shuffled binary shards, and list each stored sequence with a digest of its ids."""
-    table, folder = MergeTable.from_file(vocabulary_path(MERGE_FILE)), scratch_folder(spark, "training-shards")
+    table = MergeTable.from_file(vocabulary_path(MERGE_FILE))
+    folder = folder or scratch_folder(spark, "training-shards")
     docs = read_table(spark, data_dir, "documents")
     layout = write_training_shards(docs, table, table.added_tokens[END_TOKEN], folder, ORDER_KEY)
     n_tokens = F.least(F.lit(layout.sequence_length), layout.n_tokens - F.col("sequence") * layout.sequence_length)

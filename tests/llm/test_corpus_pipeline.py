@@ -7,7 +7,9 @@ import pytest
 
 import corpus_pipeline
 from tallygraph.llm import queries
+from tallygraph.llm.__main__ import main
 from tallygraph.llm.bpe import read_ranks
+from tallygraph.llm.training_shards import iterate_sequences
 from tallygraph.sources.tables import read_table
 from tallygraph.storage import stage
 from tests.helpers import rows
@@ -40,8 +42,27 @@ def test_digests_and_counts_match_the_library(spark, data_dir, texts, library):
     assert sorted(rows(queries.bpe_round_trip(spark, data_dir))) == sorted(digests)
     counts = [(key, len(text.encode()), len(ids[key]), len(ids[key]) > 512) for key, text in texts.items()]
     assert sorted(rows(queries.token_counts(spark, data_dir))) == sorted(counts)
-    n_tokens = sum(n for (n,) in rows(queries.training_order(spark, data_dir), "n_tokens"))
-    assert n_tokens == sum(len(tokens) + 1 for tokens in ids.values())
+
+
+def test_the_command_line_leaves_shards_that_match_their_listing(spark, data_dir, texts, library, tmp_path):
+    main(["training_order", "--data", data_dir, "--output", str(tmp_path)])
+    listed = sorted(rows(spark.read.parquet(f"{tmp_path}/training_order"), "slot", "n_tokens", "ids_sha256"))
+    assert sum(n for _, n, _ in listed) == sum(len(library.encode_ordinary(text)) + 1 for text in texts.values())
+    stored = [hashlib.sha256(ids.tobytes()).hexdigest() for ids in iterate_sequences(tmp_path / "training_data")]
+    assert stored == [digest for _, _, digest in listed]
+
+
+def test_each_declared_licence_is_found(spark, data_dir, texts):
+    names = {"GNU General": "GPL-3.0", "MIT License": "MIT", "Apache": "Apache-2.0", "BY-NC": "CC-BY-NC-4.0"}
+    names["All rights reserved"] = "all-rights-reserved"
+    declared = {key: sorted(name for mark, name in names.items() if mark in text) for key, text in texts.items()}
+    assert dict(rows(queries.license_scan(spark, data_dir), "doc_id", "licenses")) == declared
+
+
+def test_suspect_hosts_are_blocked_where_no_rule_decides(spark, data_dir):
+    judged = rows(queries.url_verdicts(spark, data_dir).where("rule IS NULL"), "host", "verdict")
+    # The sample's suspect sites are the only ones with a hyphen.
+    assert all((verdict == "block") == ("-" in host) for host, verdict in judged) and len(judged) > 100
 
 
 @pytest.mark.parametrize(
