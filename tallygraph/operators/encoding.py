@@ -61,7 +61,7 @@ def commonest_categories(df: DataFrame, names: Sequence[str], limit: int) -> dic
 def all_categories(df: DataFrame, names: Sequence[str], limit: int) -> tuple[dict[str, list[str]], int]:
     """Every category of each column in code order, and the number of rows, from one pass.
 
-    The categories come to the driver, so this fails if there are more than `limit`, rather than leave any out.
+    The categories are collected, so this fails if there are more than `limit`, rather than leave any out.
     """
     if not names:
         return {}, df.count()
