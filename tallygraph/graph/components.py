@@ -19,7 +19,7 @@ from tallygraph.graph.traversal import BACKWARD, BOTH_WAYS, FORWARD, spread_maxi
 from tallygraph.operators.joins import broadcast_if_small, checkpoint_measuring, lookup_join
 from tallygraph.operators.merging import union_all
 from tallygraph.operators.ordering import position_in_group
-from tallygraph.session import partitions_for
+from tallygraph.session import in_session, partitions_for
 from tallygraph.storage import checkpoint, checkpoint_counting, checkpoint_observing
 
 # The most edges of one piece that a single task takes on.
@@ -36,7 +36,8 @@ def find_landmarks(edge_set: EdgeSet) -> DataFrame:
     rank = F.shiftleft(connectedness, 55) + F.monotonically_increasing_id()
     with traversal(edge_set) as adjacency:
         ranked = checkpoint(adjacency.vertices.sortWithinPartitions(F.xxhash64("id")).select("id", rank.alias("up")))
-        return spread_maxima(adjacency, ranked.withColumn("down", F.col("up")), {"up": [FORWARD], "down": [BACKWARD]})
+        found = spread_maxima(adjacency, ranked.withColumn("down", F.col("up")), {"up": [FORWARD], "down": [BACKWARD]})
+    return in_session(edge_set.edges.sparkSession, found)
 
 
 def strongly_connected_components(graph: Graph, landmarks: DataFrame | None = None) -> DataFrame:

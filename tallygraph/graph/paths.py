@@ -19,7 +19,7 @@ from tallygraph.functions.columns import long_array
 from tallygraph.graph.model import EdgeSet
 from tallygraph.graph.traversal import BACKWARD, BOTH_WAYS, FORWARD, OWN, Adjacency, Hop, traversal
 from tallygraph.operators.merging import union_all
-from tallygraph.session import small_table
+from tallygraph.session import in_session, small_table
 from tallygraph.storage import checkpoint, release, stage
 
 # How many searches share a lane, with path counts and without.
@@ -178,7 +178,7 @@ def _search_all(
         for lanes in chunks:
             with path_search(adjacency, lanes) as search:
                 results.append(result(search))
-    return union_all(results)
+    return in_session(edge_set.edges.sparkSession, union_all(results))
 
 
 def _start(adjacency: Adjacency, lanes: Lanes, sources: DataFrame | None) -> DataFrame:

@@ -18,7 +18,7 @@ from tallygraph.graph.traversal import FORWARD, OWN, Hop, traversal
 from tallygraph.operators.joins import checkpoint_measuring, lookup_join
 from tallygraph.operators.merging import union_all
 from tallygraph.operators.ordering import number_rows
-from tallygraph.session import partitions_for
+from tallygraph.session import in_session, partitions_for
 from tallygraph.storage import checkpoint_observing, stage
 
 PATH_SUMS = ("betweenness", "n_reaching", "hops_in", "n_reached", "hops_out")
@@ -51,7 +51,8 @@ def reachability_shards(edge_set: EdgeSet, landmarks: DataFrame) -> DataFrame:
     with traversal(edge_set, [FORWARD]) as adjacency:
         members = adjacency.converge(start, hop).withColumn("src", F.col("id"))
         edges = adjacency.send(members, forward="true", own=False)
-        return stage(edges.select("shard", "src", F.col("id").alias("dst"), "is_source"), "shards")
+        shards = stage(edges.select("shard", "src", F.col("id").alias("dst"), "is_source"), "shards")
+    return in_session(edge_set.edges.sparkSession, shards)
 
 
 def path_sums(shards: DataFrame, betweenness: bool = True) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallygraph.graph.degrees import edge_counts
 from tallygraph.graph.model import EdgeSet
 from tallygraph.operators.joins import broadcast_if_small
-from tallygraph.session import partitions_for, settings
+from tallygraph.session import in_session, partitions_for, side_session
 from tallygraph.storage import checkpoint, checkpoint_observing, release
 
 # The `way` by which a copy of a row came to its vertex.
@@ -94,6 +94,7 @@ class Adjacency:
 
         A copy has the receiver as its `id`, and the `way` it came by. With `own`, the row itself stays too.
         """
+        rows = in_session(self.lists.sparkSession, rows)
         receivers = {FORWARD: f"IF({forward}, successors, NULL)", BACKWARD: f"IF({backward}, predecessors, NULL)"}
         carried = [name for name in rows.columns if name != "id"]
         paired = rows.join(self.lists, "id", "left")
@@ -160,7 +161,8 @@ class Adjacency:
 def traversal(edge_set: EdgeSet, ways: Sequence[int] = BOTH_WAYS, weight: float = 1) -> Iterator[Adjacency]:
     """Prepare edges for many hops. Whatever is to outlive the block must be checkpointed inside it.
 
-    `weight` is the size of what travels along an edge, relative to one number.
+    `weight` is the size of what travels along an edge, relative to one number. The hops run in a session of
+    their own, so that their settings touch no other query of the caller's.
     """
     spark = edge_set.edges.sparkSession
     degree = sum((F.col("out_degree" if way == FORWARD else "in_degree") for way in ways), F.lit(0))
@@ -176,7 +178,8 @@ def traversal(edge_set: EdgeSet, ways: Sequence[int] = BOTH_WAYS, weight: float
     )
     work = edge_set.size * len(ways) * weight
     partitions = partitions_for(spark, work, least=MIN_EDGES_PER_TASK, most=MAX_EDGES_PER_TASK)
-    with settings(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+    with side_session(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}) as loop:
+        arcs = in_session(loop, arcs)
         if hubs is None:
             lists = [_neighbor_lists(arcs, ["id"])]
         else:
@@ -186,7 +189,7 @@ def traversal(edge_set: EdgeSet, ways: Sequence[int] = BOTH_WAYS, weight: float
                 _neighbor_lists(arcs.join(hubs, "id").withColumn("piece", piece), ["id", "piece"]),
             ]
         try:
-            yield Adjacency(vertices, seen["n"], partitions, lists[0], hubs, *lists[1:])
+            yield Adjacency(in_session(loop, vertices), seen["n"], partitions, lists[0], hubs, *lists[1:])
         finally:
             for saved in lists:
                 release(saved.unpersist())

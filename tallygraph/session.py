@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_side = threading.local()
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the master comes from `spark-submit`."""
@@ -50,6 +54,33 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def side_session(spark: SparkSession, values: Mapping[str, object]) -> Iterator[SparkSession]:
+    """A copy of the session that has other settings for the length of the block. The original keeps its own.
+
+    A thread reuses its copy, because executors compile generated code anew for every session.
+    """
+    original, copy = getattr(_side, "sessions", (None, None))
+    if spark is not original and spark is not copy:
+        original, copy = _side.sessions = spark, SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    wanted, present = original.conf.getAll, copy.conf.getAll
+    for name in present.keys() - wanted.keys():
+        copy.conf.unset(name)
+    for name, value in wanted.items() - present.items():
+        copy.conf.set(name, value)
+    with settings(copy, values):
+        yield copy
+
+
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of `spark`, so that they are planned with its settings."""
+    if df.sparkSession is spark:
+        return df
+    # A union belongs to the session of its first part, and the optimiser drops that part for being empty.
+    nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema]
+    return spark.range(0).select(*nothing).limit(0).union(df)
+
+
 def partitions_for(spark: SparkSession, amount: float, *, least: int, most: int) -> int:
     """Choose a partition count for `amount` of work that adaptive execution cannot size by bytes.
 

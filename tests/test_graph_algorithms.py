@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.graph import centrality, components, paths, reach, shards, traversal
@@ -198,3 +199,13 @@ def test_the_top_vertices_have_finite_scores(spark):
     graph = Graph(small_table(spark, scores, "id bigint, views float"), small_table(spark, [], LINKS))
     assert centrality.top_vertices(graph, "views", 2) == [4, 5]
     assert centrality.top_vertices(graph, "views", 9) == [4, 5, 6]
+
+
+def test_a_traversal_leaves_the_settings_of_its_caller_alone(spark):
+    before, adaptive = spark.conf.getAll, "spark.sql.adaptive.enabled"
+    with traversal.traversal(graph_of(spark, range(3), [(0, 1), (1, 2)]).path_edges) as adjacency:
+        sent = adjacency.send(small_table(spark, [(0,)], "id bigint"), forward="true", own=False)
+        assert (spark.conf.getAll, sent.sparkSession.conf.get(adaptive)) == (before, "false")
+        assert rows(sent, "id") == [(1,)]
+    assert SparkSession.getActiveSession()._jsparkSession == spark._jsparkSession
+    assert SparkSession.builder.getOrCreate() is spark and sent.sparkSession.conf.get(adaptive) == "true"
