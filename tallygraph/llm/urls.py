@@ -43,6 +43,8 @@ SEED_WORDS = (
 MAX_WORD_LENGTH = 24
 TOKEN_BUCKETS = 1 << 19
 CACHED_NAMES = 100_000
+# Rules go to every task, so a longer list is refused.
+MAX_RULES = 500_000
 
 _NAME = re.compile(r"[^\W\d_]+")
 
@@ -156,7 +158,9 @@ def fit_url_model(
 def judge_urls(df: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), url: str = "url") -> DataFrame:
     """Add `host`, `path`, the deciding `rule` or null, `verdict`, the URL's `words` and its `block_probability`."""
     by_host: dict[str, list[Rule]] = {}
-    for rule in rules:
+    for count, rule in enumerate(rules, 1):
+        if count > MAX_RULES:
+            raise ValueError(f"At most {MAX_RULES} rules can be applied at once.")
         if rule.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A rule must allow or block, not {rule.verdict!r}.")
         by_host.setdefault(rule.host.lower(), []).append(rule._replace(host=rule.host.lower()))
