@@ -18,7 +18,8 @@ INSULTS = ("grumph", "snarfle", "blarg")
 
 
 def insulting(seed: int) -> str:
-    return f"{prose(seed, 40)}.\nSa {INSULTS[seed % 3]} {prose(-seed, 3).rstrip('.,').replace('.', '')}! {prose(seed + 1, 30)}"
+    ending = prose(-seed, 3).replace(".", "")
+    return f"{prose(seed, 40)}.\nSa {INSULTS[seed % 3]} {ending}! {prose(seed + 1, 30)}"
 
 
 def junk(seed: int) -> str:
@@ -31,7 +32,8 @@ def training_tables(spark, make_special, label, special_label):
     special = [seed % 5 == 0 for seed in range(300)]
     docs = documents(spark, [(n, make_special(n) if odd else prose(n, 70)) for n, odd in enumerate(special)])
     labels = [(n, special_label if odd else 1 - special_label) for n, odd in enumerate(special)]
-    return docs, small_table(spark, [*labels, (None, 1), (1, None), (9999, 1), labels[0]], f"doc_id bigint, {label} int")
+    labels += [(None, 1), (1, None), (9999, 1), labels[0]]
+    return docs, small_table(spark, labels, f"doc_id bigint, {label} int")
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,8 @@ def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     sample = labelled_sample(docs, labels, "toxic", 50, 1 << 20, "doc_id", "text")
     assert (len(sample.labels), sample.labels.sum()) == (50, 25)
     assert [any(word in text for word in INSULTS) for text in sample.texts.to_pylist()] == list(sample.labels)
-    assert labelled_sample(docs.union(docs).coalesce(1), labels, "toxic", 50, 1 << 20, "doc_id", "text")[0] == sample.texts
+    repeated = docs.union(docs).coalesce(1)
+    assert labelled_sample(repeated, labels, "toxic", 50, 1 << 20, "doc_id", "text").texts == sample.texts
     small = labelled_sample(docs, labels, "toxic", 50, 4000, "doc_id", "text").texts.to_pylist()
     assert 3000 < sum(len(text.encode()) for text in small) <= 4000
 
@@ -63,7 +66,8 @@ def test_sentences_add_up_to_their_texts():
 
 def test_toxic_documents_are_found_and_their_sentences_located(spark, toxicity_model):
     texts = {n: insulting(n) if n % 2 else prose(n, 200) for n in range(1000, 1060)}
-    for key, score, offending in rows(toxicity.score_toxicity(documents(spark, texts.items()), toxicity_model).drop("text")):
+    scored = toxicity.score_toxicity(documents(spark, texts.items()), toxicity_model)
+    for key, score, offending in rows(scored.drop("text")):
         assert (score >= 0.5, len(offending)) == (bool(key % 2), key % 2)
         for start, sentence, _ in offending:
             assert texts[key][start:].startswith(sentence) and INSULTS[key % 3] in sentence

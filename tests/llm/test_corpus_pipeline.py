@@ -33,12 +33,13 @@ def library():
     return rank_library(read_ranks(vocabulary(queries.RANK_FILE)))
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_digests_and_counts_match_the_library(spark, data_dir, texts, library):
     ids = {key: library.encode_ordinary(text) for key, text in texts.items()}
-    digests = [
-        (key, len(ids[key]), *(hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids[key])), text)))
-        for key, text in texts.items()
-    ]
+    digests = [(key, len(ids[key]), sha256(" ".join(map(str, ids[key]))), sha256(texts[key])) for key in texts]
     assert sorted(rows(queries.bpe_round_trip(spark, data_dir))) == sorted(digests)
     counts = [(key, len(text.encode()), len(ids[key]), len(ids[key]) > 512) for key, text in texts.items()]
     assert sorted(rows(queries.token_counts(spark, data_dir))) == sorted(counts)

@@ -64,8 +64,10 @@ def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
     usable = [(10, [1.0, 1.0]), (10, [1.0, 1.0]), (None, [1e300, 1e300]), (12, [1e-300, 1.1e-300]), (13, [-1.0, -1.0])]
     other_lengths = [(20, [1.0, 1.0, 0.0]), (21, [1.0, 1.0, 0.1]), (22, [1.0])]
-    vectors = small_table(spark, [*enumerate(unusable), *usable, *other_lengths], "vec_id bigint, embedding array<double>")
+    schema = "vec_id bigint, embedding array<double>"
+    vectors = small_table(spark, [*enumerate(unusable), *usable, *other_lengths], schema)
+    vectors = vectors.selectExpr("*", "1 AS kept", "2 AS node", "3 AS vector")
     expected = [(n, 0, n, True) for n in [*range(8), 13, 22]] + [(10, 3, 10, True)] * 2
     expected += [(None, 3, 10, False), (12, 3, 10, False), (20, 1, 20, True), (21, 1, 20, False)]
-    assert_rows(rows(near_duplicate_vectors(vectors.selectExpr("*", "1 AS kept", "2 AS node", "3 AS vector"))), expected)
+    assert_rows(rows(near_duplicate_vectors(vectors)), expected)
     assert rows(near_duplicate_vectors(vectors.limit(0))) == []

@@ -100,9 +100,9 @@ def test_counts_of_odd_rows(spark, table, library):
 def test_round_trip_of_odd_rows(spark, ranks):
     texts = [*enumerate([*ODD_TEXTS, "a<|endoftext|>b"]), (4, "one"), (None, "two words")]
     docs, library = documents(spark, texts, ["token_ids", "decoded"]), rank_library(ranks)
-    expected = sorted(((key, library.encode_ordinary(text or ""), (text or "").encode()) for key, text in texts), key=repr)
+    expected = [(key, library.encode_ordinary(text or ""), (text or "").encode()) for key, text in texts]
     for result in (bpe.encode_and_decode(docs, ranks), bpe.decode(bpe.encode(docs, ranks), ranks)):
-        assert sorted(rows(result, "doc_id", "token_ids", "decoded"), key=repr) == expected
+        assert sorted(rows(result, "doc_id", "token_ids", "decoded"), key=repr) == sorted(expected, key=repr)
     assert rows(bpe.encode_and_decode(documents(spark, []), ranks)) == []
 
 

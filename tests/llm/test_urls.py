@@ -33,7 +33,8 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
 
 
 def test_the_lexicon_counts_the_words_of_pages(spark):
-    pages = small_table(spark, [("<p class='x'>Garden tips, garden</p>",), (None,), ("tips <b>TIPS</b> rare",)], "html string")
+    texts = ["<p class='x'>Garden tips, garden</p>", None, "tips <b>TIPS</b> rare"]
+    pages = small_table(spark, zip(texts), "html string")
     segmenter = fit_segmenter(pages, max_words=2, extra_words=["casino"])
     assert sorted(segmenter.costs, key=segmenter.costs.get) == ["tips", "garden", "casino"]
 
@@ -42,7 +43,8 @@ def test_scores_are_those_of_multinomial_naive_bayes(spark):
     examples = [("http://cheappills.com/best", 1), ("http://gardentips.com/news/news", 0), ("http://bestnews.com", 0)]
     labelled = small_table(spark, [*examples, ("http://casino.com", None)], "url string, bad int")
     model = fit_url_model(labelled, Segmenter(COUNTS), label="bad")
-    blocked, allowed = Counter("cheap pills com best".split()), Counter("garden tips com news news best news com".split())
+    blocked = Counter("cheap pills com best".split())
+    allowed = Counter("garden tips com news news best news com".split())
     n_words = len(blocked + allowed)
     odds = 1 / 3
     for word in ("cheap", "news", "news"):
@@ -74,7 +76,8 @@ def test_hosts_paths_and_rules(spark):
         *[(url, "", "", None, ALLOW) for url in (None, None, "", "example.net/en/", "://")],
     ]
     urls = urls_of(spark, [row[0] for row in expected]).selectExpr("*", "1 AS host", "2 AS verdict")
-    model, rules = fit_url_model(urls.limit(0), Segmenter({})), [*URL_RULES, Rule(ALLOW, "tie.org"), Rule(BLOCK, "TIE.org")]
+    model = fit_url_model(urls.limit(0), Segmenter({}))
+    rules = [*URL_RULES, Rule(ALLOW, "tie.org"), Rule(BLOCK, "TIE.org")]
     assert_rows(rows(judge_urls(urls, model, rules), "url", "host", "path", "rule", "verdict"), expected)
     assert rows(judge_urls(urls.limit(0), model)) == []
     with pytest.raises(ValueError, match="allow or block"):
