@@ -25,7 +25,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.llm.arrays import byte_strings, flat_bytes
@@ -39,6 +39,7 @@ from tallygraph.storage import child, stage
 # Spark names a file after the task that wrote it and its place among that task's files.
 _FILE_NAME = r"part-(\d+)-[^/]*-c(\d+)\.txt$"
 _READ_BYTES = 4 << 20
+_DAMAGED = "The shard is damaged: a record does not end where it should."
 
 Split = tuple[str, int]
 
@@ -75,7 +76,7 @@ class Layout:
         """The ids of whole records, one sequence to a row."""
         cells = np.frombuffer(records, f"<u{self.id_bytes}").reshape(-1, self.sequence_length + 1)
         if (cells[:, -1] != int.from_bytes(b"\n" * self.id_bytes)).any():
-            raise ValueError("The shard is damaged: a record does not end where it should.")
+            raise ValueError(_DAMAGED)
         return cells[:, :-1]
 
 
@@ -97,10 +98,13 @@ def write_training_shards(
     texts, tokenizer = _with_splits(docs, text), share(spark, table.tokenizer(recognise_added=False))
     # Both passes must cut the files alike, even if executors come or go between them.
     parallelism = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
-    with settings(spark, {"spark.sql.files.minPartitionNum": parallelism}):
-        # One row for each split of a file, which the driver has listed anyway.
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": _READ_BYTES}
+    with settings(spark, {"spark.sql.files.minPartitionNum": parallelism, **small_batches}):
+        # One row for each split of a file, like the listing that Spark holds to plan the scan.
         counts = texts.mapInArrow(lambda rows: _count(rows, tokenizer.value), "file string, start bigint, n bigint")
         counts = sorted(counts.collect())
+        if len({(row.file, row.start) for row in counts}) < len(counts):
+            raise ValueError("The documents list the same file twice.")
         edges = [0, *itertools.accumulate(row.n for row in counts)]
         spans = share(spark, {(row.file, row.start): span for row, span in zip(counts, itertools.pairwise(edges))})
 
@@ -126,22 +130,27 @@ def write_training_shards(
 def read_training_shards(spark: SparkSession, path: str, from_slot: int = 0) -> DataFrame:
     """The sequences from a slot on: `slot`, `shard`, `sequence` (its number in the corpus) and `ids` as bytes."""
     layout = Layout(**json.loads(spark.read.text(child(path, "layout")).first().value))
+    order, size = layout.order, layout.sequence_length * layout.id_bytes
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in (pair for batch in batches for pair in zip(batch["path"], batch["content"])):
-            first, ids = layout.first_slot(name.as_py()), layout.sequences(content.as_buffer())
-            step = max(1, _READ_BYTES // layout.stride)
-            for start in range(max(0, from_slot - first), len(ids), step):
-                block = np.ascontiguousarray(ids[start : start + step])
-                slots = first + start + np.arange(len(block))
-                values = byte_strings(block.view(np.uint8).ravel(), np.arange(len(block) + 1) * block[0].nbytes)
-                columns = [slots, slots // layout.shard_sequences, layout.order.backward(slots), values]
-                yield pa.record_batch(columns, ["slot", "shard", "sequence", "ids"])
+    def records(content: Column) -> Column:
+        def ids_at(start: Column) -> Column:
+            is_in_step = F.substring(content, start + size, layout.id_bytes) == F.lit(b"\n" * layout.id_bytes)
+            return F.when(is_in_step, F.substring(content, start, size)).otherwise(F.raise_error(F.lit(_DAMAGED)))
+
+        return F.transform(F.sequence(F.lit(1), F.col("length").cast("int"), F.lit(layout.stride)), ids_at)
+
+    def sequence_of(slots: pa.Array) -> pa.Array:
+        return pa.array(order.backward(slots.to_numpy()))
 
     task, place = (F.regexp_extract("path", _FILE_NAME, group).cast("bigint") for group in (1, 2))
-    files = spark.read.format("binaryFile").load(child(path, "shards"))
-    wanted = files.where(task * layout.task_shards + place >= from_slot // layout.shard_sequences)
-    return wanted.select("path", "content").mapInArrow(unpack, "slot bigint, shard bigint, sequence bigint, ids binary")
+    shard = task * layout.task_shards + place
+    files = spark.read.format("binaryFile").load(child(path, "shards")).where(F.col("length") > 0)
+    # As a column, a file's content would be copied for each record; as the argument of a lambda it is read once.
+    cut = F.posexplode(F.transform(F.array("content"), records)[0]).alias("place", "ids")
+    stored = files.where(shard >= from_slot // layout.shard_sequences).select(shard.alias("shard"), cut)
+    slot = F.col("shard") * layout.shard_sequences + F.col("place")
+    sequence = F.arrow_udf(sequence_of, "bigint")(slot)
+    return stored.where(slot >= from_slot).select(slot.alias("slot"), "shard", sequence.alias("sequence"), "ids")
 
 
 def iterate_sequences(folder: str, from_slot: int = 0) -> Iterator[np.ndarray]:
