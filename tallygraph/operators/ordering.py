@@ -17,6 +17,8 @@ from tallygraph.storage import checkpoint, stage
 
 Order = Sequence[str | Column]
 
+MAX_BOUNDING_ROWS = 1_000_000
+
 # `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1
 
@@ -87,11 +89,12 @@ def first_n(df: DataFrame, n: int, order_by: Sequence[str], name: str = "ordinal
     """The first `n` rows in ascending `order_by`, with their positions.
 
     The greatest of any `n` rows bounds the first `n`. That bound reaches the scan, so input that is stored
-    roughly in order is hardly read beyond its start.
+    roughly in order is hardly read beyond its start. Finding it takes one task, so a large `n` goes without.
     """
-    bound = greatest_key(df.select(*map(column, order_by)).limit(n), order_by)
-    candidates = stage(df.where(sorts_up_to(bound)), "candidates")
-    return row_ordinal(candidates, order_by, name).where(F.col(name) < n)
+    if n <= MAX_BOUNDING_ROWS:
+        bound = greatest_key(df.select(*map(column, order_by)).limit(n), order_by)
+        df = df.where(sorts_up_to(bound))
+    return row_ordinal(stage(df, "candidates"), order_by, name).where(F.col(name) < n)
 
 
 def greatest_key(df: DataFrame, order_by: Sequence[str]) -> Row | None:
