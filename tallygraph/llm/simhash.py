@@ -90,8 +90,8 @@ def remove_near_duplicates(
     rows = _grouped_rows(docs, shingle_words, max_distance, key, text)
     first = F.min(F.struct(F.col("id").isNull(), "id", "text_hash"))
     keepers = rows.groupBy("root").agg(F.struct(first["id"].alias("id"), first["text_hash"].alias("hash")).alias("row"))
-    # Repeated rows are merged before the shuffle, and the join then reuses its partitioning.
-    identity = F.struct(column(key).alias("id"), F.xxhash64(column(text)).alias("hash"))
+    # Repeated rows are merged before the shuffle, and with keys of one type the join reuses its partitioning.
+    identity = F.struct(column(key), F.xxhash64(column(text))).cast(keepers.schema["row"].dataType)
     wrapped = docs.select(identity.alias("row"), F.struct(*map(column, docs.columns)).alias("document"))
     return wrapped.dropDuplicates(["row"]).join(keepers, "row", "left_semi").select("document.*")
 

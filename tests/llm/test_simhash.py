@@ -13,7 +13,8 @@ from tallygraph.llm import simhash
 from tallygraph.llm.components import component_roots, spanning_links
 from tallygraph.llm.hamming import segments
 from tallygraph.session import settings, small_table
-from tests.helpers import rows
+from tallygraph.storage import stage
+from tests.helpers import plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -73,7 +74,8 @@ def test_the_search_connects_what_all_pairs_connect(spark, monkeypatch, n_segmen
     monkeypatch.setattr(simhash, "TILE_ROWS", tile_rows)
     draw = random.Random(3)
     centres = [draw.getrandbits(64) for _ in range(30)]
-    noisy = (c ^ sum(1 << b for b in draw.sample(range(64), draw.randrange(6))) for c in centres * 5 + centres[:1] * 200)
+    centres = centres * 5 + centres[:1] * 200
+    noisy = (centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(6))) for centre in centres)
     prints = sorted({value - (value >> 63 << 64) for value in noisy})
     table = small_table(spark, zip(prints), "fingerprint bigint")
     links = rows(simhash.close_fingerprints(table, len(prints), 4, n_segments))
@@ -87,7 +89,8 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark):
     found = rows(simhash.near_duplicate_groups(documents(spark, table, ["fingerprint", "root", "id"])))
     prints = [plain_fingerprint(text) for _, text in table]
     group = smallest_reachable(prints, close_pairs(set(prints), 4))
-    ids = {root: [key for (key, _), fp in zip(table, prints) if group[fp] == root and key is not None] for root in prints}
+    keyed = [(key, group[fp]) for (key, _), fp in zip(table, prints) if key is not None]
+    ids = {root: [key for key, own in keyed if own == root] for root in prints}
     expected = [(key, fp, min(ids[group[fp]], default=None)) for (key, _), fp in zip(table, prints)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert [component for key, _, component in found if key in (0, 1, 2)] == [0, 0, 0]
@@ -102,5 +105,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(rows(kept, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
 
 
+def test_removal_shuffles_the_texts_once(spark):
+    docs = stage(documents(spark, [(1, prose(1)), (2, prose(1))]), "docs")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        final_plan = plan_of(simhash.remove_near_duplicates(docs)).partition("== Initial Plan ==")[0]
+    # One exchange for the documents, and one for the keys of those that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?row#", final_plan)) == 2
+
+
 def test_an_empty_table(spark):
     assert rows(simhash.near_duplicate_groups(documents(spark, []))) == []
