@@ -27,7 +27,6 @@ OTHER, LETTER, NUMBER, BLANK = range(4)
 
 # Texts are encoded in large chunks, since a pre-token is looked up once for each chunk that holds it.
 TOKENIZER_CHUNK_BYTES = 6 << 20
-CACHED_PRETOKENS = 500_000
 CACHED_BYTES = 16 << 20
 
 
@@ -94,10 +93,18 @@ class Splitter:
 
 
 class Tokenizer:
-    """Encodes texts with a function from pre-tokens to lists of ids, remembering the most used pre-tokens."""
-
-    def __init__(self, encode_pretokens: Callable[[pa.Array], pa.ListArray], reserved: Sequence[str] = ()):
-        self.encode_pretokens, self.splitter = encode_pretokens, Splitter(reserved)
+    """Encodes texts with a function from pre-tokens to lists of ids, remembering the most used pre-tokens.
+
+    Every chunk hashes all that are remembered, so a quick function is best served by a small `capacity`.
+    """
+
+    def __init__(
+        self,
+        encode_pretokens: Callable[[pa.Array], pa.ListArray],
+        reserved: Sequence[str] = (),
+        capacity: int = 500_000,
+    ):
+        self.encode_pretokens, self.splitter, self.capacity = encode_pretokens, Splitter(reserved), capacity
         self.known, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         self.uses = np.zeros(0, np.int64)
 
@@ -122,8 +129,8 @@ class Tokenizer:
         return table, rows, bounds
 
     def _remember(self, pretokens: pa.Array, ids: pa.ListArray, uses: np.ndarray) -> None:
-        if len(pretokens) > CACHED_PRETOKENS or pretokens.nbytes > CACHED_BYTES:
-            best = np.argsort(-uses, kind="stable")[: CACHED_PRETOKENS * 3 // 4]
+        if len(pretokens) > self.capacity or pretokens.nbytes > CACHED_BYTES:
+            best = np.argsort(-uses, kind="stable")[: self.capacity * 3 // 4]
             best = best[np.cumsum(pc.binary_length(pretokens).to_numpy()[best]) <= CACHED_BYTES // 2]
             pretokens, ids, uses = pretokens.take(best), ids.take(best), uses[best]
         self.known, self.known_ids, self.uses = pretokens, ids, uses

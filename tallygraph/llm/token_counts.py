@@ -22,6 +22,8 @@ from tallygraph.llm.arrays import flat_bytes, running_total
 from tallygraph.llm.pretokens import TOKENIZER_CHUNK_BYTES, Tokenizer
 from tallygraph.llm.tasks import lists, over_texts, text_of
 
+CACHED_PRETOKENS = 200_000
+
 # In place of a rank: the pair has no merge, or the symbol is the last of its pre-token.
 _NO_MERGE, _LAST = 2**31 - 2, 2**31 - 1
 
@@ -67,8 +69,8 @@ class MergeTable:
     def tokenizer(self, recognise_added: bool = True) -> Tokenizer:
         """With `recognise_added`, the string of an added token, such as an end mark, becomes that one token."""
         if recognise_added and self.added_tokens:
-            return Tokenizer(self._merge_around_added, list(self.added_tokens))
-        return Tokenizer(self.merge)
+            return Tokenizer(self._merge_around_added, list(self.added_tokens), CACHED_PRETOKENS)
+        return Tokenizer(self.merge, capacity=CACHED_PRETOKENS)
 
     def merge(self, pretokens: pa.Array) -> pa.ListArray:
         """The ids of non-empty pre-tokens.

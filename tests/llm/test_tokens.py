@@ -70,9 +70,8 @@ def test_array_merging_reproduces_the_library(table, library):
     assert table.tokenizer().encode(pa.array(TRICKY)).to_pylist() == expected
 
 
-def test_a_full_cache_changes_no_count(table, library, monkeypatch):
-    monkeypatch.setattr(pretokens, "CACHED_PRETOKENS", 40)
-    tokenizer, texts = table.tokenizer(), [prose(seed) for seed in range(12)]
+def test_a_full_cache_changes_no_count(table, library):
+    tokenizer, texts = pretokens.Tokenizer(table.merge, capacity=40), [prose(seed) for seed in range(12)]
     counts = [tokenizer.count(pa.array([text]))[0].as_py() for text in texts]
     assert counts == [len(library.encode(text).ids) for text in texts]
     assert len(tokenizer.known) <= 40
