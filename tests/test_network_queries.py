@@ -1,6 +1,5 @@
 """The network queries that SQL does not state, against brute force on the smallest sample tables."""
 
-import os
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +13,8 @@ from tests.helpers import assert_rows, duckdb_over, rows
 
 
 @pytest.fixture(scope="module")
-def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir(data_dir):
+    return str(Path(data_dir).with_name("sf0.001"))
 
 
 @pytest.fixture(scope="module")
