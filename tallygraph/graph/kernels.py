@@ -22,7 +22,7 @@ _CELLS = 1 << 17
 
 def components_of_piece(edges: pa.Table) -> pa.Table:
     """The strong components with more than one vertex, by two depth-first passes (Kosaraju)."""
-    ids, tails, heads = _renumber(edges)
+    ids, tails, heads = _renumber(_trim(edges))
     successors, predecessors = _lists(tails, heads, len(ids)), _lists(heads, tails, len(ids))
     visited = [False] * len(ids)
     finished = [vertex for root in range(len(ids)) for vertex in _finish_order(root, successors, visited)]
@@ -86,6 +86,16 @@ def _search(
     return hops.reshape(-1, n), dependency.reshape(-1, n)
 
 
+def _trim(edges: pa.Table) -> pa.Table:
+    """Peel off vertices without a way in or out, which lie on no cycle, while that removes a tenth of the edges."""
+    ids, tails, heads = _renumber(edges)
+    left, n_before = np.arange(len(edges)), np.inf
+    while 0 < len(left) <= 0.9 * n_before:
+        has_out, has_in = (np.bincount(ends[left], minlength=len(ids)) > 0 for ends in (tails, heads))
+        left, n_before = left[has_in[tails[left]] & has_out[heads[left]]], len(left)
+    return edges.take(left)
+
+
 def _finish_order(root: int, neighbors: list[list[int]], visited: list[bool]) -> Iterator[int]:
     if visited[root]:
         return

@@ -7,6 +7,7 @@ many. The sources of larger shards go through the level-by-level joins, with the
 
 from __future__ import annotations
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,11 @@ from tallygraph.storage import checkpoint_observing, stage
 
 PATH_SUMS = ("betweenness", "n_reaching", "hops_in", "n_reached", "hops_out")
 
-# The most edges of one shard that a single task takes on.
+# The most edges of one shard that a single task takes on, unless the cluster says how much memory Python has.
 MAX_SHARD_EDGES = 2_000_000
+# What a Python worker needs for itself, and for each edge of the shard that it searches.
+WORKER_BYTES = 512 << 20
+EDGE_BYTES = 250
 # A larger group of sources is divided among several shards where its landmarks allow.
 SHARD_SOURCES = 2000
 # Work is counted in edges crossed. A task's share of a shard is about this much, but has at least
@@ -68,7 +72,7 @@ def path_sums(shards: DataFrame, betweenness: bool = True) -> DataFrame:
     sizes = per_vertex.groupBy("shard").agg(
         F.sum("n_edges").alias("n_edges"), F.count_if("is_source").alias("n_sources")
     )
-    fits = F.col("n_edges") <= MAX_SHARD_EDGES
+    fits = F.col("n_edges") <= max_shard_edges(spark.sparkContext.getConf())
     task_sources = F.greatest(F.lit(MIN_TASK_SOURCES), TASK_WORK / F.col("n_edges"))
     n_tasks = F.least(F.ceil(F.col("n_sources") / task_sources), F.lit(4 * spark.sparkContext.defaultParallelism))
     sizes, seen = checkpoint_observing(
@@ -94,6 +98,15 @@ def path_sums(shards: DataFrame, betweenness: bool = True) -> DataFrame:
     return _add_up(parts)
 
 
+def max_shard_edges(conf: SparkConf) -> int:
+    """The edges that fit one core's share of `spark.executor.pyspark.memory`. This changes the route, not the sums."""
+    megabytes = conf._jconf.getSizeAsMb("spark.executor.pyspark.memory", "0")
+    if not megabytes:
+        return MAX_SHARD_EDGES
+    share = (megabytes << 20) // int(conf.get("spark.executor.cores", "1"))
+    return max(share - WORKER_BYTES, share // 4) // EDGE_BYTES
+
+
 def _group_sources(landmarks: DataFrame) -> DataFrame:
     """The `shard` of each `id`. A hub that many separate regions link to must not tie them all together.
 
