@@ -28,7 +28,7 @@ THRESHOLD = 0.5
 _SCORES = "score double, offending array<struct<start: int, sentence: string, score: double>>"
 _ENDS_SENTENCE = bytes(byte in b".!?" for byte in range(256))
 _STEM_BYTES = (4, 5, 6, 7)
-_STEPS, _STEP_SIZE = 400, 0.2
+_STEPS, _BIAS_STEPS, _STEP_SIZE = 400, 120, 0.2
 
 
 @dataclass(frozen=True)
@@ -79,11 +79,17 @@ def fit_toxicity(
     return fit_noisy_or(labelled_sample(docs, labels, label, max_rows, max_bytes, key, text))
 
 
-def fit_noisy_or(sample: LabelledTexts, max_words: int = 5000, penalty: float = 2) -> ToxicityModel:
-    """Maximise the likelihood of the document labels, less an L1 `penalty`, by projected Adam steps.
+def fit_noisy_or(
+    sample: LabelledTexts, max_words: int = 5000, penalty: float = 0.3, dropout: float = 0.25
+) -> ToxicityModel:
+    """Maximise the likelihood of the document labels, less an L2 `penalty`, by projected Adam steps.
 
     Weights are never negative, so that an insult cannot be hidden among friendly words. Only the `max_words`
     words that lean most towards toxic documents can get one, and the less they lean, the more it costs them.
+
+    One insult explains a document, which would leave nothing for the others in it to learn. So each step hides
+    a `dropout` share of the words. The last steps hide none and settle the bias alone, because a bias that stood
+    in for hidden words would add up over the sentences of a long, clean text.
     """
     if sample.labels.all() or not sample.labels.any():
         return ToxicityModel(pd.Index(np.zeros(0, np.uint64)), np.zeros(0), -np.inf)
@@ -92,16 +98,21 @@ def fit_noisy_or(sample: LabelledTexts, max_words: int = 5000, penalty: float =
     toxic, n_docs = sample.labels, len(sample.labels)
 
     values = np.append(np.zeros(len(words)), np.log(toxic.sum() / (n_plain.sum() + len(owner) + 1)))
-    mean, square = np.zeros_like(values), np.zeros_like(values)
+    mean, square, draw = np.zeros_like(values), np.zeros_like(values), np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        logit = values[-1] + np.bincount(sentence, values[word], len(owner))
+        settling = step > _STEPS - _BIAS_STEPS
+        shown = settling | (draw.random(len(words)) >= dropout)
+        logit = values[-1] + np.bincount(sentence, (values[:-1] * shown)[word], len(owner))
         hazard = np.bincount(owner, np.logaddexp(0, logit), n_docs) + n_plain * np.logaddexp(0, values[-1])
         by_hazard = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1)
         by_logit = by_hazard[owner] * _sigmoid(logit)
         by_bias = by_logit.sum() + by_hazard @ n_plain * _sigmoid(values[-1])
-        gradient = np.append(np.bincount(word, by_logit[sentence], len(words)) + penalty / evidence, by_bias)
+        by_weight = np.bincount(word, by_logit[sentence], len(words)) * shown + penalty * values[:-1] / evidence
+        gradient = np.append(by_weight, by_bias)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
-        values -= _STEP_SIZE * min(1, 2 - 2 * step / _STEPS) * mean / (np.sqrt(square) + 1e-8)
+        moves = _STEP_SIZE * min(1, 2 - 2 * step / _STEPS) * mean / (np.sqrt(square) + 1e-8)
+        moving = slice(-1 if settling else 0, None)
+        values[moving] -= moves[moving]
         values[:-1] = np.maximum(values[:-1], 0)
     used = values[:-1] > 0
     return ToxicityModel(words[used], values[:-1][used], float(values[-1]))

@@ -73,6 +73,17 @@ def test_toxic_documents_are_found_and_their_sentences_located(spark, toxicity_m
             assert texts[key][start:].startswith(sentence) and INSULTS[key % 3] in sentence
 
 
+def test_an_insult_is_learned_though_it_only_ever_stood_beside_a_commoner_one():
+    def text(seed: int) -> str:
+        common = "Sa grumph lo. " * (seed % 5 == 0)
+        return f"{prose(seed, 40)}. {common}{'Ri snarfle do. ' * (seed % 10 == 0)}{prose(seed + 1, 30)}"
+
+    sample = LabelledTexts(pa.array(map(text, range(300))), np.arange(300) % 5 == 0)
+    texts = pa.array([f"{prose(1000)}. Ko snarfle pa.", prose(1001), prose(1002, 20_000)])
+    scores = toxicity.fit_noisy_or(sample)(texts).field("score").to_pylist()
+    assert [score >= toxicity.THRESHOLD for score in scores] == [True, False, False]
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(toxicity_model):
     sentences = ["Ba ko. ", "Ri sa do\n", "... ", "Lo pa"]
     whole, *parts = toxicity_model(pa.array(["".join(sentences), *sentences])).field("score").to_pylist()
