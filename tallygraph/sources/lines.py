@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygraph.operators.joins import broadcast_if_small
+from tallygraph.operators.ordering import row_ordinal
 from tallygraph.schemas import LINE_KEY, LINES
-from tallygraph.storage import stage
+from tallygraph.storage import checkpoint, stage
 
 
 def line_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -23,16 +24,14 @@ def line_scan(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     lines = stage(lines, "lines")
-    # Both windows see one row for each split of a file, not the lines.
+    splits = checkpoint(lines.groupBy(*split).agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines")))
+    files = row_ordinal(splits.select("file_path").distinct(), ["file_path"])
+    # The window sees one row for each split of a file, not the lines.
     earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines"))
-        .select(
-            *split,
-            F.dense_rank().over(Window.orderBy("file_path")).cast("bigint").alias("file_id"),
-            (F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) - F.col("first_row")).alias("shift"),
-        )
+    splits = splits.join(files, "file_path").select(
+        *split,
+        (F.col("ordinal") + 1).alias("file_id"),
+        (F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) - F.col("first_row")).alias("shift"),
     )
     placed = lines.join(broadcast_if_small(splits), split)
     return placed.select("file_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
