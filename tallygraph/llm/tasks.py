@@ -30,6 +30,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def words_of(name: str) -> Column:
+    """The array of what stands between the ASCII white space of a text column; empty for null."""
+    return F.regexp_extract_all(text_of(name), F.lit(r"\S+"), 0)
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `size` bytes. A text is never cut, so the longest one sets the memory needed."""
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
