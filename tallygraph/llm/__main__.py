@@ -19,6 +19,9 @@ QUERIES = (
     queries.simhash_groups,
     queries.embedding_groups,
     queries.benchmark_leaks,
+    queries.periodic_runs,
+    queries.filter_interactions,
+    queries.source_mix,
     queries.token_counts,
     queries.bpe_round_trip,
 )

@@ -1,21 +1,29 @@
 """The operators applied to the standard tables of a data folder. Each query is a function of `(spark, data_dir)`.
 
-The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
-`pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
+The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic), `benchmark`
+(item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.functions.columns import evaluated_once
+from tallygraph.functions.numbers import whole_quotient
 from tallygraph.llm import quality, toxicity
 from tallygraph.llm.bpe import encode_and_decode, read_ranks
 from tallygraph.llm.decontamination import find_benchmark_matches
 from tallygraph.llm.embeddings import near_duplicate_vectors
+from tallygraph.llm.filter_audit import audit_filter_orders, filter_outcomes
 from tallygraph.llm.licenses import fit_license_model, scan_licenses
+from tallygraph.llm.mixing import Corpus, Recipe, mix_sources
+from tallygraph.llm.periodic_runs import find_runs, most_repeated
 from tallygraph.llm.pretokens import vocabulary_path
 from tallygraph.llm.simhash import near_duplicate_groups
+from tallygraph.llm.tasks import text_of, words_of
 from tallygraph.llm.token_counts import MergeTable, count_tokens
 from tallygraph.llm.training_shards import read_training_shards, write_training_shards
 from tallygraph.llm.urls import ALLOW, BLOCK, Rule, fit_segmenter, fit_url_model, judge_urls
@@ -36,6 +44,9 @@ URL_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
+MIX = Recipe(scale=1.5, max_passes=2)
+# The sources take these weights in turn, in the order of their names.
+MIX_WEIGHTS = (3, 1, 2)
 
 # The documents whose labels a model never sees, as the modulus of the CRC-32 of their id and its remainder.
 TOXICITY_HOLDOUT = (5, 0)
@@ -118,6 +129,51 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language, what five filters remove in each of their orders, and which labelled documents that costs."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", text_of("text").alias("text"))
+    text, n_words = F.col("text"), F.size("words").cast("bigint")
+    too_short = n_words < 100
+    repetitive = 100 * F.size(F.array_distinct("words")).cast("bigint") < 80 * n_words
+    shouting = 10 * F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") > F.length(text)
+    has_markup = text.rlike("[#$%&*|]")
+    failures = {"A": too_short, "B": repetitive, "C": shouting, "D": has_markup}
+    outcomes = filter_outcomes(docs.withColumn("words", words_of("text")), failures, copies="E", keep=["lang"])
+    marks = [F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")]
+    labelled = outcomes.join(read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks), "doc_id", "left")
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filter_orders(labelled, [*failures, "E"], "lang", losses, separator="")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats itself word for word, and its text without the repetitions."""
+    return find_runs(read_table(spark, data_dir, "documents")).select("doc_id", "runs", "n_dropped", "collapsed")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with digests of all its runs and of its collapsed text."""
+    found = find_runs(docs).select("doc_id", "runs", "n_dropped", F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select("*", evaluated_once(most_repeated(F.col("runs")).alias("top"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.*",
+        whole_quotient(1000 * F.col("top.length"), F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        "collapsed_sha256",
+        "n_dropped",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to one and a half times the corpus, and count the words that are taken from each document."""
+    corpus = Corpus.of(read_table(spark, data_dir, "documents"))
+    mixed = mix_sources(corpus, dict(zip(corpus.sources, itertools.cycle(MIX_WEIGHTS))), MIX).documents()
+    none = F.lit(0).cast("bigint")
+    taken = F.aggregate("pieces", none, lambda total, piece: total + F.size(F.split(piece["tokens"], " ")))
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     labels = read_table(spark, data_dir, "labels").where(~_held_out(*TOXICITY_HOLDOUT))
     return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
