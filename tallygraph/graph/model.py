@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
 from tallygraph.storage import child, stage_counting, write_table
+from tallygraph.versions import VersionedFolder
 
 ENDS = ("src", "dst")
 
@@ -47,8 +48,10 @@ class Graph:
         return cls(vertices, edges, resolved=False)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Graph:
-        return cls(spark.read.parquet(child(path, "vertices")), spark.read.parquet(child(path, "edges")))
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> Graph:
+        """Both tables of one version of a store, by default the newest."""
+        folder = VersionedFolder(spark, path).folder(version)
+        return cls(spark.read.parquet(child(folder, "vertices")), spark.read.parquet(child(folder, "edges")))
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -65,8 +68,10 @@ class Graph:
 
 
 def graph_store(graph: Graph, path: str) -> Graph:
-    """Write both tables under `path`, in place of any earlier ones, and return the stored graph."""
-    return Graph(write_table(graph.vertices, child(path, "vertices")), write_table(graph.edges, child(path, "edges")))
+    """Publish both tables as the next version of the store at `path`, and return the stored graph."""
+    with VersionedFolder(graph.vertices.sparkSession, path).publishing() as folder:
+        vertices = write_table(graph.vertices, child(folder, "vertices"))
+        return Graph(vertices, write_table(graph.edges, child(folder, "edges")))
 
 
 def build_vertices(spark: SparkSession, n: int) -> DataFrame:

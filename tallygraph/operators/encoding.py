@@ -17,6 +17,7 @@ from tallygraph.operators.cleaning import columns_of_type
 from tallygraph.operators.joins import lookup_join
 from tallygraph.operators.ordering import position_in_group, top_per_group
 from tallygraph.storage import checkpoint, checkpoint_counting, write_table
+from tallygraph.versions import VersionedFolder
 
 # How many of a column's commonest categories are looked up in place rather than by a join.
 COMMON_CATEGORIES = 255
@@ -91,12 +92,29 @@ class Dictionary:
         return cls(checkpoint(assign_codes(category_counts(df, columns_of_type(df) if names is None else names))))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Dictionary:
-        return cls(spark.read.parquet(path))
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> Dictionary:
+        """A saved dictionary, by default the newest. It keeps its codes while later versions are saved."""
+        return cls(spark.read.parquet(VersionedFolder(spark, path).folder(version)))
 
     def save(self, path: str) -> Dictionary:
-        """Store the dictionary and return the stored copy."""
-        return Dictionary(write_table(self.table, path))
+        """Store the dictionary as the next version under `path`, and return the stored copy."""
+        return self.publish(VersionedFolder(self.table.sparkSession, path))
+
+    def publish(self, versions: VersionedFolder) -> Dictionary:
+        with versions.publishing() as folder:
+            return Dictionary(write_table(self.table, folder))
+
+    def changes_to(self, newer: Dictionary) -> DataFrame:
+        """Each category's `old_code` and `new_code`, by which coded data is carried over to a newer dictionary.
+
+        `change` is 'added', 'dropped', 'moved' or 'same'.
+        """
+        key, old, new = ["column_name", "category"], F.col("old_code"), F.col("new_code")
+        both = self.table.select(*key, F.col("code").alias("old_code")).join(
+            newer.table.select(*key, F.col("code").alias("new_code")), key, "full"
+        )
+        change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").when(old != new, "moved").otherwise("same")
+        return both.withColumn("change", change)
 
     def size(self, name: str) -> int:
         return self._summary[name].size if name in self._summary else 0

@@ -6,11 +6,12 @@ never loses data. Only what this process wrote there is ever removed.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import Context, ContextVar, copy_context
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,10 +52,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Rename a file within one file system. Fails rather than replace another."""
     file_system, location = _resolve(spark, path)
-    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists already.")
+    if not file_system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"Could not move {path} to {target}.")
 
 
+def write_note(spark: SparkSession, path: str, values: Mapping[str, object]) -> None:
+    """Store a few values as a JSON file that appears whole or not at all. Fails rather than replace another."""
+    draft = child(path.rpartition("/")[0], f".draft-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(json.dumps(values).encode()))
+    move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -76,14 +94,16 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Context]:
     """On leaving the block, remove the scratch folders and checkpoints that this thread made inside it.
 
     Outside any scope they are kept, since a DataFrame that was handed to the caller may still read them.
+    The block is given the context around it, in which to `run` whatever makes a result that is to stay.
     """
+    outside = copy_context()
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield outside
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
