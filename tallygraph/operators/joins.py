@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -16,15 +16,19 @@ from tallygraph.storage import checkpoint_observing
 _SAMPLED_ROWS = 400
 
 
+def within_broadcast_limit(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table of scalar columns against `spark.sql.autoBroadcastJoinThreshold`."""
-    return _within_limit(df, df.select(_size_in_bytes(df)).first()[0])
+    return within_broadcast_limit(df.sparkSession, df.select(_size_in_bytes(df)).first()[0])
 
 
 def checkpoint_measuring(df: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint a table of scalar columns and tell whether it is small enough to broadcast."""
     saved, observed = checkpoint_observing(df, size=_size_in_bytes(df))
-    return saved, _within_limit(df, observed["size"])
+    return saved, within_broadcast_limit(df.sparkSession, observed["size"])
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -94,7 +98,3 @@ def _size_in_bytes(df: DataFrame) -> Column:
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.sum(F.octet_length(column(field.name))), F.lit(0))
     return size
-
-
-def _within_limit(df: DataFrame, size: int) -> bool:
-    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

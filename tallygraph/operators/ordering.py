@@ -31,10 +31,8 @@ def row_in_task() -> Column:
 def number_rows(df: DataFrame, order_by: Order, name: str = "ordinal") -> tuple[DataFrame, int]:
     """Add each row's position in `order_by`, from 0 and without gaps, and return the row count too."""
     ranges = _sorted_ranges(df, order_by)
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = [0, *itertools.accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    position = F.get(long_array(starts), F.col("_range")) + F.col("_row")
-    return ranges.withColumn(name, position).drop("_range", "_row"), starts[-1]
+    start, n_rows = _range_starts(ranges, F.count("*"))
+    return ranges.withColumn(name, start + F.col("_row")).drop("_range", "_row"), n_rows
 
 
 def row_ordinal(df: DataFrame, order_by: Order, name: str = "ordinal") -> DataFrame:
@@ -42,6 +40,14 @@ def row_ordinal(df: DataFrame, order_by: Order, name: str = "ordinal") -> DataFr
     return number_rows(df, order_by, name)[0]
 
 
+def cumulate(df: DataFrame, order_by: Order, weight: Column, name: str) -> tuple[DataFrame, int]:
+    """Add the sum of an integer `weight` over all earlier rows, and return its total too."""
+    ranges = _sorted_ranges(df.withColumn(name, weight), order_by)
+    start, total = _range_starts(ranges, F.sum(name))
+    so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.withColumn(name, start + F.sum(name).over(so_far) - F.col(name)).drop("_range", "_row"), total
+
+
 def preceding_totals(
     df: DataFrame,
     order_by: Order,
@@ -132,3 +138,10 @@ def _sorted_ranges(df: DataFrame, order_by: Order) -> DataFrame:
     keys = [column(key) if isinstance(key, str) else key for key in order_by]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     return stage(ranged.withColumns({"_range": F.spark_partition_id(), "_row": row_in_task()}), "ranges")
+
+
+def _range_starts(ranges: DataFrame, size: Column) -> tuple[Column, int]:
+    """For each row the sum of the aggregate `size` over the ranges before its own, and the sum over all ranges."""
+    sizes = dict(ranges.groupBy("_range").agg(size).collect())
+    starts = [0, *itertools.accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
+    return F.get(long_array(starts), F.col("_range")), starts[-1]

@@ -5,56 +5,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygraph.operators.joins import broadcast_if_small
-from tallygraph.operators.ordering import row_ordinal
+from tallygraph.operators.joins import broadcast_if_small, within_broadcast_limit
+from tallygraph.operators.ordering import cumulate
 from tallygraph.schemas import LINE_KEY, LINES
-from tallygraph.storage import checkpoint, stage
+from tallygraph.storage import checkpoint, checkpoint_observing
 
 
-def line_scan(spark: SparkSession, path: str) -> DataFrame:
+def line_scan(spark: SparkSession, path: str, mark_headers: bool = False) -> DataFrame:
     """Read text files as unparsed lines, without their line ends.
 
-    Files are numbered from 1 in name order and lines from 0. A large file is read by many tasks, and
-    no text is shuffled: each split only needs the line counts of the splits before it.
+    Files are numbered from 1 in name order and lines from 0. A large file is read by many tasks. One pass builds an
+    index with a row for each split, by which every later read numbers the lines in place, so the text is not copied
+    and the files must stay as they are. `mark_headers` adds `is_header`, from the first lines that the same pass found.
     """
-    split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
-        *[f"_metadata.{name}" for name in split],
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
-    )
-    lines = stage(lines, "lines")
-    splits = checkpoint(lines.groupBy(*split).agg(F.min("row").alias("first_row"), F.count("*").alias("n_lines")))
-    files = row_ordinal(splits.select("file_path").distinct(), ["file_path"])
-    # The window sees one row for each split of a file, not the lines.
-    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.join(files, "file_path").select(
-        *split,
-        (F.col("ordinal") + 1).alias("file_id"),
-        (F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) - F.col("first_row")).alias("shift"),
-    )
-    placed = lines.join(broadcast_if_small(splits), split)
-    return placed.select("file_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
+    lines = _lines_in_fixed_splits(spark, path)
+    index = _split_index(lines)
+    placed = lines.join(broadcast_if_small(index.select("split", "file_id", "shift")), "split")
+    placed = placed.select("file_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text")
+    if not mark_headers:
+        return placed
+    headers = index.dropna(subset="header").selectExpr("file_id", "header AS line_text", "true AS is_header")
+    marked = placed.join(broadcast_if_small(headers), ["file_id", "line_text"], "left")
+    return marked.select(*placed.columns, F.isnotnull("is_header").alias("is_header"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files, or a table of their lines if `path` ends in `.parquet`."""
+    """Read text files with their headers marked, or a table of their lines if `path` ends in `.parquet`."""
     if str(path).rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select(*LINES.names)
-    return line_scan(spark, path)
+    return line_scan(spark, path, mark_headers=True)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """The first line of each file, as `file_id` and `line_text`, ready to be joined to the lines."""
     # Taking the least number first keeps the text out of the aggregate, which would otherwise sort it all.
-    firsts = broadcast_if_small(lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
-    return broadcast_if_small(lines.join(firsts, list(LINE_KEY), "left_semi").select("file_id", "line_text"))
+    firsts = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+    firsts, seen = checkpoint_observing(firsts, n_files=F.count("*"), latest=F.max("line_no"))
+    if within_broadcast_limit(lines.sparkSession, 16 * seen["n_files"]):
+        firsts = F.broadcast(firsts)
+    # This bound reaches the scan, which then skips all but the beginnings of the files.
+    early = lines.where(F.col("line_no") <= (seen["latest"] or 0))
+    return broadcast_if_small(early.join(firsts, list(LINE_KEY), "left_semi").select("file_id", "line_text"))
 
 
 def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Remove each file's first line, and every later line of that file that equals it.
 
-    The text is part of the join key, so even one giant file is spread evenly.
+    Lines with `is_header` are only filtered. Otherwise the text is part of the join key, so even one giant file is
+    spread evenly.
     """
+    if "is_header" in lines.columns:
+        return lines.where(~F.col("is_header")).drop("is_header")
     headers = file_headers(lines) if headers is None else headers
     return lines.join(headers, ["file_id", "line_text"], "left_anti").select(*lines.columns)
+
+
+def _lines_in_fixed_splits(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its `split`, that split's `place`, and a `row` number that rises by one within the split.
+
+    Spark cuts files anew for each query, by the settings and the executors of the moment. Behind an RDD of the JVM
+    the cut is made once, so that the numbers are the same on every read. The text crosses it as bytes.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    columns = [F.xxhash64(place), place, F.monotonically_increasing_id(), F.col("value").cast("binary")]
+    scan = spark.read.text(path).select(*columns).toDF("split", "place", "row", "line_text")._jdf
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+    return fixed.withColumn("line_text", F.col("line_text").cast("string"))
+
+
+def _split_index(lines: DataFrame) -> DataFrame:
+    """For each `split` its `file_id`, the `shift` from row to line numbers, and the `header` if it opens a file."""
+    # With a set among its aggregates, Spark keeps them in a hash table rather than sort the lines.
+    splits = lines.groupBy("split").agg(
+        F.collect_set("place")[0].alias("place"),
+        F.min("row").alias("first_row"),
+        F.count("*").alias("n_lines"),
+        F.min_by("line_text", "row").alias("first_line"),
+    )
+    # The window sees one row for each split of a file, not the lines.
+    so_far = Window.partitionBy("place.file_path").orderBy("place.file_block_start")
+    n_earlier = F.sum("n_lines").over(so_far) - F.col("n_lines")
+    shift, header = n_earlier - F.col("first_row"), F.when(n_earlier == 0, F.col("first_line"))
+    splits = splits.select("split", "place", shift.alias("shift"), header.alias("header"))
+    opens_file = F.isnotnull("header").cast("int")
+    counted, _ = cumulate(splits, ["place"], opens_file, "n_opened")
+    return checkpoint(counted.select("split", (F.col("n_opened") + opens_file).alias("file_id"), "shift", "header"))

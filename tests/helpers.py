@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 import random
+import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -16,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallygraph.graph.model import Graph
 from tallygraph.schemas import CENSUS, LINES, LINKS, MESSAGES
-from tallygraph.session import small_table
+from tallygraph.session import settings, small_table
 
 START = datetime.datetime(2024, 3, 1)
 
@@ -69,6 +71,20 @@ def executed_plans(spark: SparkSession, work: Callable[[], object]) -> list[str]
     return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
 
 
+def file_traffic(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The bytes that `work` reads from and writes to tables, checkpoints and scratch folders."""
+
+    def so_far() -> tuple[int, int]:
+        systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(system.getBytesRead() for system in systems), sum(system.getBytesWritten() for system in systems)
+
+    before = so_far()
+    # Vectored reads bypass the counters.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        work()
+    return tuple(after - earlier for after, earlier in zip(so_far(), before))
+
+
 def lines_of(spark: SparkSession, files: Mapping[int, Sequence[str]]) -> DataFrame:
     """A table of lines, stored backwards and with gaps in the line numbers."""
     numbered = [(file_id, 10 + 2 * no, text) for file_id, texts in files.items() for no, text in enumerate(texts)]
@@ -106,7 +122,10 @@ def deliver(folder: Path, records: Iterable[tuple], schema=MESSAGES) -> None:
     """Add one Parquet file to a folder that a stream watches."""
     folder.mkdir(exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(schema.names, record)) for record in records], to_arrow_schema(schema))
-    pq.write_table(table, folder / f"{len(list(folder.iterdir())):05d}.parquet")
+    earlier = [file.stat().st_mtime for file in folder.iterdir()]
+    pq.write_table(table, file := folder / f"{len(earlier):05d}.parquet")
+    # A stream takes files in the order of their times, in milliseconds.
+    os.utime(file, (max([time.time(), *earlier]) + 0.002,) * 2)
 
 
 def _order(row: Sequence) -> tuple:

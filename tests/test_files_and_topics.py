@@ -1,6 +1,8 @@
 """Real files in and out: text, CSV, reports and folders of messages."""
 
 import datetime
+import gzip
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +10,11 @@ from pyspark.sql import functions as F
 from tallygraph.schemas import MESSAGES
 from tallygraph.session import settings, small_table
 from tallygraph.sources.delimited import csv_scan_inferred, csv_sink, delimited_scan_typed, ordered_export
-from tallygraph.sources.lines import line_scan
+from tallygraph.sources.lines import drop_header_lines, line_scan, read_lines
 from tallygraph.sources.records import edge_list_scan
 from tallygraph.sources.reports import metrics_report, write_report
 from tallygraph.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, message_sink, open_topic
-from tests.helpers import assert_rows, rows
+from tests.helpers import assert_rows, file_traffic, plan_of, rows
 
 
 def written_lines(folder) -> list[list[str]]:
@@ -108,3 +110,32 @@ def test_kafka_rows_become_envelopes_in_utc_whatever_the_session_zone(spark):
         envelopes = kafka_envelopes(source)
         assert envelopes.schema.simpleString() == MESSAGES.simpleString()
         assert rows(envelopes) == [(3, 9, "census", datetime.datetime(1970, 1, 1), None, b"a")]
+
+
+def test_a_line_scan_writes_no_text_and_outlasts_a_change_of_splits(spark, tmp_path):
+    draw = random.Random(1)
+    texts = [draw.randbytes(100).hex() for _ in range(10_000)]
+    (tmp_path / "a.txt").write_text("\n".join(texts))
+    scans = []
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        read, written = file_traffic(spark, lambda: scans.append(read_lines(spark, str(tmp_path))))
+    size = (tmp_path / "a.txt").stat().st_size
+    assert written < size / 20 and read < 2 * size
+    assert_rows(rows(scans[0]), [(1, no, text, no == 0) for no, text in enumerate(texts)])
+    assert file_traffic(spark, lambda: drop_header_lines(scans[0])) == (0, 0)
+    assert "Exchange hash" not in plan_of(drop_header_lines(scans[0]))
+
+
+def test_marked_headers_are_those_of_a_table_of_lines(spark, tmp_path):
+    # The byte that is not UTF-8 is made up for the test.
+    (tmp_path / "a.csv").write_bytes(b"a,b\n" + b"1,\xff\nc,d\na,b\n" * 400)
+    (tmp_path / "b.csv").write_bytes(b"")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"c,d\na,b\nc,d"))
+    (tmp_path / "d.csv").write_bytes(b"\nx\n\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        marked = read_lines(spark, str(tmp_path))
+    kept = [drop_header_lines(lines) for lines in (marked, marked.drop("is_header"))]
+    first, second = (rows(lines.withColumn("line_text", F.col("line_text").cast("binary"))) for lines in kept)
+    assert first == second and len(first) == 802
+    assert {(1, 1, b"1,\xff"), (2, 1, b"a,b"), (3, 1, b"x")} <= set(first)
+    assert rows(read_lines(spark, str(tmp_path / "b.csv"))) == []
