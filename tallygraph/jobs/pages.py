@@ -14,13 +14,28 @@ from tallygraph.graph.degrees import degrees
 from tallygraph.graph.model import ENDS, Graph, build_vertices, flag_known_ends, graph_store, join_ends, resolve_edges
 from tallygraph.graph.validation import sort_out_edges
 from tallygraph.learning.elastic_net import LinearModel, Penalty, elastic_net_fit
-from tallygraph.learning.regression import regression_pipeline, scores_by_side, split_examples, split_predictions
+from tallygraph.learning.regression import (
+    TRAIN_SHARE,
+    regression_pipeline,
+    scores_by_side,
+    split_examples,
+    split_predictions,
+)
 from tallygraph.operators.cleaning import finite_records
 from tallygraph.operators.encoding import index_strings
 from tallygraph.operators.joins import checkpoint_measuring, lookup_join
 from tallygraph.operators.merging import fill_records, latest_per_key, union_all
 from tallygraph.operators.ordering import positional_join, row_ordinal
-from tallygraph.schemas import DEGREES, EDITS_FROM_DEGREES, EDITS_FROM_GRAPH, LINE_KEY, PAGE_METRICS, PAGES
+from tallygraph.operators.splitting import train_test_split
+from tallygraph.schemas import (
+    DEGREES,
+    EDITS_FROM_DEGREES,
+    EDITS_FROM_GRAPH,
+    GRAPH_METRICS,
+    LINE_KEY,
+    PAGE_METRICS,
+    PAGES,
+)
 from tallygraph.sources.delimited import delimited_scan_typed, export_lines, ordered_export
 from tallygraph.sources.records import (
     LINK_FILE,
@@ -34,6 +49,10 @@ from tallygraph.sources.records import (
 )
 from tallygraph.sources.reports import metrics_report, write_report
 from tallygraph.storage import checkpoint, child, require_separate, scratch_folder, stage, write_table
+from tallygraph.versions import VersionedFolder
+
+# What the columns of `GRAPH_METRICS` are called in a metrics file without ids.
+POSITIONAL_HEADER = ("Indegree", "Outdegree", "NumSCC", "betweenness", "closeness")
 
 
 def as_vertices(pages: DataFrame) -> DataFrame:
@@ -60,29 +79,33 @@ def exported_graph(page_lines: DataFrame, link_lines: DataFrame) -> Graph:
 
 
 def load_graph(page_lines: DataFrame, link_lines: DataFrame, store: str) -> Graph:
-    """Load an export as the tables `vertices` and `edges`, which `Graph.load(spark, store)` reads later.
+    """Load an export as the next version of a store, which `Graph.load(spark, store)` reads later.
 
-    Every line is accounted for: `page_lines` and `link_lines` hold the typed and the malformed lines,
-    and `unresolved` the links with an unknown end. Loading again replaces the tables.
+    Every line is accounted for. Beside `vertices` and `edges`, the version has `page_lines` and `link_lines` with
+    the typed and the malformed lines, and `unresolved` with the links that have an unknown end.
     """
-    pages = load_records(page_lines, PAGE_FILE, child(store, "page_lines")).records
-    links = load_records(link_lines, LINK_FILE, child(store, "link_lines")).records
-    vertices = write_table(as_vertices(latest_pages(pages)), child(store, "vertices"))
-    resolved, unresolved = sort_out_edges(vertices, links, scratch_folder(links.sparkSession, "links"))
-    write_table(unresolved, child(store, "unresolved"))
-    return Graph(vertices, write_table(resolved.select(*ENDS), child(store, "edges")))
+    spark = page_lines.sparkSession
+    with VersionedFolder(spark, store).publishing() as folder:
+        pages = load_records(page_lines, PAGE_FILE, child(folder, "page_lines")).records
+        links = load_records(link_lines, LINK_FILE, child(folder, "link_lines")).records
+        vertices = write_table(as_vertices(latest_pages(pages)), child(folder, "vertices"))
+        resolved, unresolved = sort_out_edges(vertices, links, scratch_folder(spark, "links"))
+        write_table(unresolved, child(folder, "unresolved"))
+        return Graph(vertices, write_table(resolved.select(*ENDS), child(folder, "edges")))
 
 
 def load_link_graph(link_lines: DataFrame, n_declared: int, store: str) -> Graph:
     """Load link files alone. The ids 0 to `n_declared` - 1 are the `declared` vertices, linked or not.
 
-    Every other end of a link becomes a vertex too, so a count that is too small loses no link. Writes the tables
-    `vertices` and `edges`, and `link_lines` with the typed and the malformed lines. Loading again replaces them.
+    Every other end of a link becomes a vertex too, so a count that is too small loses no link. The next version of
+    the store gets `vertices` and `edges`, and `link_lines` with the typed and the malformed lines.
     """
-    links = load_records(link_lines, LINK_FILE, child(store, "link_lines")).records.select(*ENDS)
-    ends = links.select(F.explode(F.array(*ENDS)).alias("id")).where(~F.col("id").between(0, n_declared - 1))
-    declared = build_vertices(links.sparkSession, n_declared).withColumn("declared", F.lit(True))
-    return graph_store(Graph(declared.union(ends.distinct().withColumn("declared", F.lit(False))), links), store)
+    with VersionedFolder(link_lines.sparkSession, store).publishing() as folder:
+        links = load_records(link_lines, LINK_FILE, child(folder, "link_lines")).records.select(*ENDS)
+        ends = links.select(F.explode(F.array(*ENDS)).alias("id")).where(~F.col("id").between(0, n_declared - 1))
+        declared = build_vertices(links.sparkSession, n_declared).withColumn("declared", F.lit(True))
+        vertices = declared.union(ends.distinct().withColumn("declared", F.lit(False)))
+        return Graph(write_table(vertices, child(folder, "vertices")), write_table(links, child(folder, "edges")))
 
 
 def export_graph_metrics(graph: Graph, output: str) -> DataFrame:
@@ -95,6 +118,12 @@ def export_graph_metrics(graph: Graph, output: str) -> DataFrame:
     return read_graph_metrics(metrics.sparkSession, path)
 
 
+def export_positional_metrics(graph: Graph, path: str) -> None:
+    """Write the graph metrics as CSV without ids, for readers that take the i-th line for the i-th page by id."""
+    metrics = checkpoint(graph_metrics(graph)).toDF("id", *POSITIONAL_HEADER)
+    ordered_export(metrics, ["id"], path, columns=POSITIONAL_HEADER)
+
+
 def read_graph_metrics(spark: SparkSession, path: str) -> DataFrame:
     return delimited_scan_typed(spark, path, PAGE_METRICS, sep=",")
 
@@ -108,8 +137,7 @@ def page_features(pages: DataFrame, metrics: DataFrame) -> DataFrame:
     unpaired = counts.where("n_pages != 1 OR n_metrics != 1").first()
     if unpaired is not None:
         raise ValueError(f"Every page needs exactly one row of metrics, but found {unpaired.asDict()}.")
-    coded = index_strings(pages, ["page_type"]).withColumnRenamed("page_type", "type_code")
-    return coded.join(metrics, "page_id").select(*EDITS_FROM_GRAPH.columns)
+    return _with_type_code(pages).join(metrics, "page_id").select(*EDITS_FROM_GRAPH.columns)
 
 
 def predict_edits(graph: Graph, output: str, penalty: Penalty = Penalty()) -> DataFrame:
@@ -141,6 +169,27 @@ def predict_edits_from_metrics(
     return write_table(predicted, child(output, "predictions"))
 
 
+def predict_edits_by_position(
+    page_lines: DataFrame, metrics_file: str, output: str, penalty: Penalty = Penalty()
+) -> DataFrame:
+    """Fit the elastic net from page files and a metrics file without ids. No link is read.
+
+    The i-th data line belongs to the i-th page by ascending id, and the job fails if their numbers differ. Only then
+    is a page with a missing value set aside, as 'skipped'. Writes the table `predictions` and the text `report`.
+    """
+    task, pages = EDITS_FROM_GRAPH, checkpoint(latest_pages(read_records(page_lines, PAGE_FILE)))
+    schema = StructType([PAGE_METRICS[name] for name in GRAPH_METRICS])
+    paired = attach_by_position(_with_type_code(pages).drop("page_name"), metrics_file, schema)
+    paired = stage(train_test_split(paired.select("ordinal", *task.columns), TRAIN_SHARE, task.key), "paired")
+    is_complete = F.forall(F.array(*task.features, task.label), F.isnotnull)
+    split = paired.withColumn("side", F.when(is_complete, F.col("side")).otherwise("skipped"))
+    prediction = F.when(is_complete, F.col("prediction")).alias("prediction")
+    kept = ["page_id", "ordinal", *GRAPH_METRICS, "side", task.label, prediction]
+    predicted = write_table(split_predictions(split, task, penalty).select(*kept), child(output, "predictions"))
+    _report_test_scores(scores_by_side(predicted, task), child(output, "report"))
+    return predicted
+
+
 def train_edit_model(graph: Graph, path: str, penalty: Penalty = Penalty()) -> None:
     """Fit edit counts on the attributes and degrees of all usable pages of a graph, and save the model."""
     task = EDITS_FROM_DEGREES
@@ -217,25 +266,23 @@ def merge_page_export(stored: DataFrame, page_lines: DataFrame, output: str) ->
 
 
 def merge_graph_export(
-    pages: DataFrame, links: DataFrame, page_lines: DataFrame, link_lines: DataFrame, output: str
+    pages: DataFrame, links: DataFrame, page_lines: DataFrame, link_lines: DataFrame, store: str
 ) -> Graph:
-    """Add an export's pages to a stored graph, and replace the outgoing links of exactly those pages.
+    """Add an export's pages to a graph, and replace the outgoing links of exactly those pages.
 
-    `links` may have unknown ends, which the export can make known. The result is stored under `output`,
+    `links` may have unknown ends, which the export can make known. The result is the next version of `store`,
     and each link has its `origin`, 'export' or 'store'.
     """
-    require_separate(pages, child(output, "vertices"))
-    require_separate(links, child(output, "edges"))
-    exported = stage(latest_pages(read_records(page_lines, PAGE_FILE)), "exported-pages")
-    merged = fill_records(pages.select(*PAGES.names), exported, "page_id").drop("action")
-    vertices = write_table(as_vertices(merged), child(output, "vertices"))
+    with VersionedFolder(pages.sparkSession, store).publishing() as folder:
+        return _write_merged(pages, links, page_lines, link_lines, folder)
 
-    sources, small = checkpoint_measuring(exported.select(F.col("page_id").alias("src")))
-    kept = lookup_join(links.drop("origin"), sources, "src", "left_anti", small).withColumn("origin", F.lit("store"))
-    new = stage(read_records(link_lines, LINK_FILE).select(*ENDS), "exported-links")
-    new = lookup_join(new, sources, "src", "left_semi", small).withColumn("origin", F.lit("export"))
-    edges = resolve_edges(vertices, kept.unionByName(new, allowMissingColumns=True))
-    return Graph(vertices, write_table(edges, child(output, "edges")))
+
+def update_graph(store: str, page_lines: DataFrame, link_lines: DataFrame) -> Graph:
+    """Merge an export into the newest version of a store, as in `merge_graph_export`, while others read it."""
+    spark = page_lines.sparkSession
+    with VersionedFolder(spark, store).publishing() as folder:
+        stored = Graph.load(spark, store)
+        return _write_merged(as_pages(stored.vertices), stored.edges, page_lines, link_lines, folder)
 
 
 def renumber_pages(pages: DataFrame, links: DataFrame, output: str) -> DataFrame:
@@ -261,6 +308,25 @@ def refresh_components(graph: Graph, new_since: str, output: str) -> DataFrame:
     return both.selectExpr("id", "component_before", "component_after", "size_after > size_before AS grew")
 
 
+def _write_merged(
+    pages: DataFrame, links: DataFrame, page_lines: DataFrame, link_lines: DataFrame, folder: str
+) -> Graph:
+    exported = stage(latest_pages(read_records(page_lines, PAGE_FILE)), "exported-pages")
+    merged = fill_records(pages.select(*PAGES.names), exported, "page_id").drop("action")
+    vertices = write_table(as_vertices(merged), child(folder, "vertices"))
+
+    sources, small = checkpoint_measuring(exported.select(F.col("page_id").alias("src")))
+    kept = lookup_join(links.drop("origin"), sources, "src", "left_anti", small).withColumn("origin", F.lit("store"))
+    new = stage(read_records(link_lines, LINK_FILE).select(*ENDS), "exported-links")
+    new = lookup_join(new, sources, "src", "left_semi", small).withColumn("origin", F.lit("export"))
+    edges = resolve_edges(vertices, kept.unionByName(new, allowMissingColumns=True))
+    return Graph(vertices, write_table(edges, child(folder, "edges")))
+
+
+def _with_type_code(pages: DataFrame) -> DataFrame:
+    return index_strings(pages, ["page_type"]).withColumnRenamed("page_type", "type_code")
+
+
 def _report_test_scores(scores: DataFrame, path: str, per: str | None = None) -> None:
     test = scores.where(F.col("side") == "test")
     write_report(metrics_report(test, {"rmse": "rmse", "r2": "r2", "mae": "mae"}), path, per=per)

@@ -9,9 +9,11 @@ from tallygraph.graph.degrees import degrees
 from tallygraph.jobs.pages import (
     as_pages,
     export_graph_metrics,
+    export_positional_metrics,
     load_graph,
     page_features,
     predict_edits,
+    predict_edits_by_position,
     predict_edits_from_metrics,
     score_export,
     train_edit_model,
@@ -57,6 +59,13 @@ def edit_regression_from_metrics(spark: SparkSession, data_dir: str) -> DataFram
     return predict_edits_from_metrics(page_lines, child(output, "graph_metrics"), output, [Penalty(0.3), Penalty(3.0)])
 
 
+def edit_regression_by_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export's graph metrics without ids, then fit from the page files and that file, paired by position."""
+    output, (page_lines, _) = scratch_folder(spark, "edits"), export_files(spark, data_dir)
+    export_positional_metrics(export_graph(spark, data_dir), child(output, "graph_metrics"))
+    return predict_edits_by_position(page_lines, child(output, "graph_metrics"), output)
+
+
 def edit_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the edit-count model on the stored pages, and predict every exported page with the saved copy."""
     output, known = scratch_folder(spark, "edit-scoring"), read_table(spark, data_dir, "page_nodes")

@@ -6,7 +6,7 @@ import itertools
 
 from tallygraph.plans.inputs_sql import STORED_GRAPH, listed
 from tallygraph.plans.network_sql import EXPORTED_METRICS
-from tallygraph.schemas import DEGREES, PAGE_MEASURES
+from tallygraph.schemas import DEGREES, EDITS_FROM_GRAPH, PAGE_MEASURES
 
 PAGE_FEATURE_TABLE = f"""
 {EXPORTED_METRICS},
@@ -17,6 +17,13 @@ SELECT page_id, type_code, louvain_community, {listed(PAGE_MEASURES)},
        in_degree, out_degree, component, betweenness, closeness, num_edits
 FROM metrics LEFT JOIN types USING (page_type)"""
 
+# The pages of `edit_regression_by_position_job` with all their features, and without the predictions.
+PAGES_BY_POSITION = f"""
+SELECT *, row_number() OVER (ORDER BY page_id) - 1 AS ordinal,
+       CASE WHEN {listed((f"{name} IS NULL" for name in EDITS_FROM_GRAPH.columns), " OR ")} THEN 'skipped'
+            WHEN CAST('0x' || md5('1:' || page_id)[1:8] AS BIGINT) % 10000 >= 7000 THEN 'test' ELSE 'train' END AS side
+FROM ({PAGE_FEATURE_TABLE})"""
+
 _CORRELATIONS = (
     f"""
     SELECT '{a}' AS variable_a, '{b}' AS variable_b, count(*) AS n_pages,

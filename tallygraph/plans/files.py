@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.graph.degrees import degrees, link_counts
+from tallygraph.graph.history import graph_changes
+from tallygraph.graph.model import Graph, graph_store
 from tallygraph.jobs import census, pages
 from tallygraph.operators.ordering import first_n, row_ordinal
 from tallygraph.plans.inputs import export_files, stored_graph
@@ -87,6 +89,14 @@ def graph_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("src", "dst", "n_links", "origin")
 
 
+def graph_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored graph, update that store with the export, and compare the two versions page by page."""
+    store = scratch_folder(spark, "graph")
+    graph_store(stored_graph(spark, data_dir), store)
+    pages.update_graph(store, *export_files(spark, data_dir))
+    return pages.as_pages(graph_changes(Graph.load(spark, store, version=1), Graph.load(spark, store)))
+
+
 def census_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the data lines of the census files, one message each, and read the topic back."""
     topic = FolderTopic(scratch_folder(spark, "topic"))

@@ -106,6 +106,24 @@ links AS (
 SELECT src, dst, count(*) AS n_links, origin
 FROM links WHERE src IN (FROM pages) AND dst IN (FROM pages) GROUP BY ALL"""
 
+GRAPH_VERSION_CHANGES = f"""
+WITH {STORED_GRAPH},
+exported AS MATERIALIZED (SELECT page_id FROM {EXPORTED_PAGES}),
+new_pages AS MATERIALIZED (FROM exported UNION SELECT page_id FROM pages),
+new_links AS MATERIALIZED (
+    SELECT src, dst FROM {EXPORTED_LINKS} WHERE src IN (FROM exported) AND dst IN (FROM new_pages)
+    UNION
+    FROM links WHERE src NOT IN (FROM exported)),
+counted AS (
+    SELECT page_id, (SELECT count(*) FROM (FROM new_links EXCEPT FROM links) WHERE src = page_id) AS n_added,
+           (SELECT count(*) FROM (FROM links EXCEPT FROM new_links) WHERE src = page_id) AS n_removed,
+           (SELECT count(*) FROM (FROM links INTERSECT FROM new_links) WHERE src = page_id) AS n_kept
+    FROM new_pages)
+SELECT page_id, CASE WHEN page_id NOT IN (SELECT page_id FROM pages) THEN 'added'
+                     WHEN n_added + n_removed > 0 THEN 'relinked' ELSE 'unchanged' END AS change,
+       n_added, n_removed, n_kept
+FROM counted"""
+
 # Partitions and offsets are the publisher's choice, so only the messages themselves are stated.
 PUBLISHED_LINES = f"""
 SELECT 'test' AS topic, line_text || chr(10) AS payload_text, strlen(line_text) + 1 AS n_bytes

@@ -12,6 +12,7 @@ from tallygraph.sources import topics
 from tallygraph.sources.delimited import ordered_export
 from tallygraph.sources.lines import read_lines
 from tallygraph.sources.topics import FolderTopic
+from tallygraph.versions import VersionedFolder
 from tests.helpers import census_line, census_of, lines_of, person, rows
 
 HEADER = ",".join(CENSUS.names)
@@ -141,7 +142,8 @@ def test_the_graph_is_loaded_once_and_then_reused(spark, tmp_path):
         run("load-graph", store=store, page_files=tmp_path / "pages.tsv", link_files=tmp_path / "links.csv")
     graph = Graph.load(spark, str(store))
     assert (graph.vertices.count(), graph.edges.count()) == (80, 5)
-    assert rows(spark.read.parquet(f"{store}/unresolved"), "src", "dst", "verdict") == [(3, 999, "unknown_dst")]
+    unresolved = spark.read.parquet(f"{VersionedFolder(spark, str(store)).folder()}/unresolved")
+    assert rows(unresolved, "src", "dst", "verdict") == [(3, 999, "unknown_dst")]
 
     run("predict-edits", store=store, output=tmp_path / "out")
     assert text_of(tmp_path / "out" / "graph_metrics")[:5] == [
