@@ -9,7 +9,7 @@ from tallygraph.jobs.pages import as_vertices, exported_graph
 from tallygraph.operators.cleaning import clean_records
 from tallygraph.schemas import INCOME, TIMED_LINKS
 from tallygraph.sources.tables import read_table, stream_table, table_path
-from tallygraph.sources.topics import FILES_PER_TRIGGER, FolderTopic
+from tallygraph.sources.topics import FILES_PER_TRIGGER, message_source
 
 
 def clean_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def clean_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census topic from its earliest offsets."""
-    return FolderTopic(table_path(data_dir, "census_messages")).stream(spark)
+    return message_source(spark, table_path(data_dir, "census_messages"))
 
 
 def link_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,9 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_trigger: int | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read a Parquet file, or the files that arrive in a directory, as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**(options or {}))
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # A file stream accepts a single file only as a pattern, so the last name is put in braces.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import urlsplit
 
@@ -22,6 +23,8 @@ DEFAULT_TOPIC = "test"
 FILES_PER_TRIGGER = 200
 OFFSETS_PER_TRIGGER = 500_000_000
 
+_FIRST_OFFSETS = "auto.offset.reset"
+
 
 class Topic(Protocol):
     """Readers get the columns of `tallygraph.schemas.MESSAGES`, from the earliest offsets on."""
@@ -35,15 +38,19 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The stored and all future messages."""
 
+    def for_group(self, group: str) -> Topic:
+        """The topic as a consumer group reads it."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. It supports one publisher at a time."""
+    """A topic kept as Parquet files. It supports one publisher at a time. Readers get `client` as their options."""
 
     path: str
     name: str = DEFAULT_TOPIC
     files_per_trigger: int | None = FILES_PER_TRIGGER
     messages_per_file: int = 5_000_000
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, payloads: DataFrame, job: str | None = None) -> int:
         """A named `job` is published exactly once, however often it is run and wherever it stops.
@@ -83,49 +90,76 @@ class FolderTopic:
         return sent.get["n"]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGES).parquet(self.path)
+        return spark.read.schema(MESSAGES).options(**self.client).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_table(spark, self.path, MESSAGES, self.files_per_trigger)
+        return stream_table(spark, self.path, MESSAGES, self.files_per_trigger, self.client)
+
+    def for_group(self, group: str) -> FolderTopic:
+        return self
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the `spark-sql-kafka-0-10` package; a retried task or job may publish twice."""
+    """A Kafka topic. Needs the `spark-sql-kafka-0-10` package; a retried task or job may publish twice.
+
+    `client` holds further settings of the Kafka client under their usual names, such as a login. It is never printed.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
     offsets_per_trigger: int | None = OFFSETS_PER_TRIGGER
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, payloads: DataFrame, job: str | None = None) -> int:
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         sent = Observation()
         values = payloads.select(F.col("payload").alias("value")).observe(sent, F.count("*").alias("n"))
-        values.write.format("kafka").options(**options).save()
+        values.write.format("kafka").options(**self.sink_options()).save()
         return sent.get["n"]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return kafka_envelopes(spark.read.format("kafka").options(**self._subscription()).load())
+        options = self.source_options() | {"startingOffsets": "earliest"}
+        return kafka_envelopes(spark.read.format("kafka").options(**options).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self._subscription())
+        return kafka_envelopes(spark.readStream.format("kafka").options(**self.source_options()).load())
+
+    def for_group(self, group: str) -> KafkaTopic:
+        return replace(self, client={**self.client, "group.id": group})
+
+    def source_options(self) -> dict[str, str]:
+        """Spark keeps the position itself, so `auto.offset.reset` becomes its own option for a first start."""
+        options = {"subscribe": self.name, "startingOffsets": self.client.get(_FIRST_OFFSETS, "earliest")}
         if self.offsets_per_trigger is not None:
-            reader = reader.option("maxOffsetsPerTrigger", self.offsets_per_trigger)
-        return kafka_envelopes(reader.load())
+            options["maxOffsetsPerTrigger"] = str(self.offsets_per_trigger)
+        return self._client_options() | options
+
+    def sink_options(self) -> dict[str, str]:
+        return {"kafka.acks": "all", **self._client_options(), "topic": self.name}
 
-    def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+    def _client_options(self) -> dict[str, str]:
+        settings = {**self.client, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in settings.items() if name != _FIRST_OFFSETS}
 
 
-def open_topic(location: str, per_trigger: int | None = None) -> Topic:
-    """The topic at `kafka://servers/name`, or else the folder at `location`.
+def open_topic(location: str, per_trigger: int | None = None, client: Mapping[str, str] | None = None) -> Topic:
+    """The topic at `kafka://servers/name`, or else the folder at `location`, with the settings of its `client`.
 
     `per_trigger` limits a micro-batch to that many messages for Kafka, or that many files for a folder.
     """
-    address = urlsplit(location)
+    address, client = urlsplit(location), dict(client or {})
     if address.scheme == "kafka":
-        return KafkaTopic(address.netloc, address.path.strip("/") or DEFAULT_TOPIC, per_trigger or OFFSETS_PER_TRIGGER)
-    return FolderTopic(location, files_per_trigger=per_trigger or FILES_PER_TRIGGER)
+        name = address.path.strip("/") or DEFAULT_TOPIC
+        return KafkaTopic(address.netloc, name, per_trigger or OFFSETS_PER_TRIGGER, client)
+    return FolderTopic(location, files_per_trigger=per_trigger or FILES_PER_TRIGGER, client=client)
+
+
+def client_settings(lines: Iterable[str]) -> dict[str, str]:
+    """Read settings of the form `name=value`. Blank lines and comments after `#` on a line of their own are skipped."""
+    pairs = [line.partition("=") for line in map(str.strip, lines) if line and not line.startswith("#")]
+    if not all(name and sign for name, sign, _ in pairs):
+        raise ValueError("Every client setting must have the form name=value.")
+    return {name.strip(): value.strip() for name, _, value in pairs}
 
 
 def kafka_envelopes(rows: DataFrame) -> DataFrame:
@@ -145,9 +179,11 @@ def message_sink(df: DataFrame, line: Column, topic: Topic, job: str | None = No
     return topic.append(df.select(F.concat(line, F.lit("\n")).cast("binary").alias("payload")), job)
 
 
-def message_source(spark: SparkSession, location: str, per_trigger: int | None = None) -> DataFrame:
+def message_source(
+    spark: SparkSession, location: str, per_trigger: int | None = None, client: Mapping[str, str] | None = None
+) -> DataFrame:
     """Subscribe to the topic at `location`; see `open_topic`."""
-    return open_topic(location, per_trigger).stream(spark)
+    return open_topic(location, per_trigger, client).stream(spark)
 
 
 def with_payload_text(messages: DataFrame) -> DataFrame:
