@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.learning.boosting import Boosting, Classifier
-from tallygraph.learning.classification import classification_pipeline
+from tallygraph.learning.classification import TRAIN_SHARE, classification_pipeline, count_correct, fit_with_holdout
 from tallygraph.operators.cleaning import clean_records, columns_of_type
 from tallygraph.operators.encoding import Dictionary, assemble_features
 from tallygraph.operators.merging import latest_per_key, replace_records
 from tallygraph.operators.metrics import CLASSIFICATION_SCORES
+from tallygraph.operators.splitting import sides, train_test_split
 from tallygraph.schemas import CENSUS, INCOME, LINE_KEY
 from tallygraph.session import small_table
 from tallygraph.sources.lines import drop_header_lines
@@ -20,7 +21,7 @@ from tallygraph.sources.records import CENSUS_FILE, load_records
 from tallygraph.sources.reports import metrics_report, write_report
 from tallygraph.sources.topics import Topic, message_sink
 from tallygraph.storage import child, is_complete, require_separate, write_table
-from tallygraph.streaming.batch_learning import consume_in_batches, per_batch_models
+from tallygraph.streaming.batch_learning import consume_in_batches, per_batch_models, write_model_reports
 from tallygraph.streaming.batches import BATCH_SIZE
 from tallygraph.streaming.ingest import land_census
 from tallygraph.streaming.live import score_stream
@@ -49,6 +50,37 @@ def merge_deliveries(stored: DataFrame, lines: DataFrame, output: str) -> DataFr
     return write_table(merged, child(output, "records"))
 
 
+def promote_income_model(
+    stored: DataFrame, lines: DataFrame, models: str, output: str, params: Boosting = Boosting()
+) -> DataFrame:
+    """Retrain after a delivery, and replace the model in use only by one that gets more held-out records right.
+
+    The model in use is the newest version under `models`; if there is none, one is first fitted on the stored table.
+    A record's side follows from its key, so no version that this job has fitted has seen a test record. Writes what
+    `merge_deliveries` does, the table `comparison` and the text `report`, and last of all the new version.
+    """
+
+    def split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return sides(train_test_split(clean_records(records, INCOME), TRAIN_SHARE, INCOME.key, params.seed))
+
+    spark = stored.sparkSession
+    if not Classifier.is_saved(spark, models):
+        fit_with_holdout(clean_records(stored, INCOME), INCOME, params).classifier.save(spark, models)
+    train, test = split(merge_deliveries(stored, lines, output))
+    in_use = Classifier.load(spark, models, INCOME)
+    rival = in_use.refit(train, params)
+    old, new = (count_correct(classifier.score(test)) for classifier in (in_use, rival))
+    is_better = new.n_correct > old.n_correct
+    rows = [("old", split(stored)[0].count(), *old[:3], not is_better), ("new", train.count(), *new[:3], is_better)]
+    schema = "model string, n_train bigint, n_test bigint, n_class0 bigint, n_correct bigint, is_kept boolean"
+    comparison = write_table(small_table(spark, rows, schema), child(output, "comparison"))
+    report = metrics_report(comparison, {name: name for name in comparison.columns[1:]})
+    write_report(report, child(output, "report"), title="model")
+    if is_better:
+        rival.save(spark, models)
+    return comparison
+
+
 def encode_delivery(stored: DataFrame, delivered: DataFrame, output: str) -> DataFrame:
     """Turn newly delivered records into vectors, with the codes of the stored table's clean records.
 
@@ -99,10 +131,9 @@ def train_batch_models(
 
     Writes the landed `messages`, the table `metrics`, and a folder of `reports` for each model.
     """
-    batches = consume_in_batches(messages, output, size, narrow=True)
-    metrics = write_table(per_batch_models(batches, n_train, params), child(output, "metrics"))
-    with_model = metrics.where(F.col("tp").isNotNull())
-    write_report(metrics_report(with_model, CLASSIFICATION_SCORES), child(output, "reports"), per="batch_id")
+    scored = per_batch_models(consume_in_batches(messages, output, size), n_train, params)
+    metrics = write_table(scored.drop("n_positive"), child(output, "metrics"))
+    write_model_reports(metrics, child(output, "reports"), per="batch_id")
     return metrics
 
 

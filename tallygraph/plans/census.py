@@ -9,6 +9,7 @@ from tallygraph.jobs import census
 from tallygraph.learning import classification
 from tallygraph.learning.boosting import Boosting
 from tallygraph.operators.cleaning import (
+    clean_records,
     cleaning_audit,
     columns_of_type,
     drop_columns,
@@ -49,6 +50,15 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dictionary.fit(clean_census(spark, data_dir)).save(scratch_folder(spark, "dictionary")).table
 
 
+def dictionary_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the dictionary before and after merging the delivered files, and list how each category's code changed."""
+    stored, lines = read_table(spark, data_dir, "census_records"), read_table(spark, data_dir, "census_lines")
+    path = scratch_folder(spark, "dictionary")
+    for records in (stored, census.merge_deliveries(stored, lines, scratch_folder(spark, "merged-census"))):
+        Dictionary.fit(clean_records(records, INCOME), columns_of_type(stored)).save(path)
+    return Dictionary.load(spark, path, version=1).changes_to(Dictionary.load(spark, path))
+
+
 def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each clean record into 14 numbers and a coded label."""
     vectors = assemble_features(index_strings(clean_census(spark, data_dir)), INCOME.features)
@@ -63,12 +73,17 @@ def encode_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the edges of the equally filled bins that the trees would use for each numeric feature."""
+    """Estimate the edges of equally filled bins for each numeric feature, from all clean records."""
     records = clean_census(spark, data_dir)
     numeric = [name for name in INCOME.features if name not in columns_of_type(records)]
     return bin_edges(records, numeric, Boosting().bins)
 
 
+def income_model_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bins in which the classifier sees each numeric feature, with the records and the classes in each."""
+    return classification.feature_bins(clean_census(spark, data_dir), INCOME)
+
+
 def income_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the income classifier from raw census files, and report its scores on held-out records."""
     return census.train_income_classifier(read_table(spark, data_dir, "census_lines"), scratch_folder(spark, "income"))
@@ -93,3 +108,10 @@ def income_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose between trees of depth 3 and 5 by three-fold cross-validation."""
     return classification.cross_validate_depth(clean_census(spark, data_dir), INCOME, depths=(3, 5))
+
+
+def income_model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the classifier after the delivery, compare it with the model in use, and keep the better one."""
+    stored, lines = read_table(spark, data_dir, "census_records"), read_table(spark, data_dir, "census_lines")
+    models, output = scratch_folder(spark, "models"), scratch_folder(spark, "promotion")
+    return census.promote_income_model(stored, lines, models, output)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from tallygraph.plans import files_sql
 from tallygraph.plans.inputs_sql import (
     CENSUS_TYPES,
     CLEAN_RECORDS,
     DELIVERED_RECORDS,
+    INTEGERS,
     IS_CLEAN,
     TEXTS,
     VECTOR,
@@ -55,3 +57,39 @@ counted AS (
     FROM {coded(f"(SELECT * FROM {DELIVERED_RECORDS} WHERE {IS_CLEAN})")})
 SELECT file_id, line_no, {VECTOR} AS features, CAST(income_code AS DOUBLE) AS label, n_unseen
 FROM {with_unseen_codes("counted", TEXTS[:-1])}"""
+
+DICTIONARY_VERSION_CHANGES = f"""
+WITH merged AS MATERIALIZED (FROM ({files_sql.CENSUS_DELIVERY_UPSERT}) WHERE {IS_CLEAN})
+SELECT column_name, category, earlier.code AS old_code, later.code AS new_code,
+       CASE WHEN old_code IS NULL THEN 'added' WHEN new_code IS NULL THEN 'dropped'
+            WHEN old_code <> new_code THEN 'moved' ELSE 'same' END AS change
+FROM {dictionary(CLEAN_RECORDS)} earlier FULL JOIN {dictionary("merged")} later USING (column_name, category)"""
+
+
+def model_bins(sample_rows: int) -> str:
+    numbers = listed(INTEGERS[1:])
+    return f"""
+    WITH records AS MATERIALIZED {CLEAN_RECORDS},
+    drawn AS (
+        SELECT {numbers}, count(*) AS n FROM records GROUP BY {numbers}
+        ORDER BY md5('1:' || concat_ws(',', {numbers}))[1:8], {numbers} LIMIT {sample_rows}),
+    weighed AS (
+        SELECT column_name, number, least(41 * sum(n), sum(sum(n)) OVER (PARTITION BY column_name)) AS weight
+        FROM (UNPIVOT drawn ON {numbers} INTO NAME column_name VALUE number) GROUP BY column_name, number),
+    placed AS (
+        SELECT *, IF(count(*) OVER whole <= 41, number,
+                     41 * (2 * sum(weight) OVER upwards - weight) // (2 * sum(weight) OVER whole)) AS place
+        FROM weighed WINDOW whole AS (PARTITION BY column_name), upwards AS (PARTITION BY column_name ORDER BY number)),
+    edges AS (
+        SELECT column_name, number / 2 + lag(number) OVER upwards / 2 AS lower_edge FROM placed
+        WINDOW upwards AS (PARTITION BY column_name ORDER BY number) QUALIFY place > lag(place) OVER upwards),
+    bins AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY lower_edge) AS bin_no FROM edges)
+    SELECT cells.column_name, CAST(coalesce(bin_no, 0) AS INT) AS bin_no, lower_edge, count(*) AS n_records,
+           count(*) FILTER (income <> (SELECT income FROM records GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1))
+               AS n_class1
+    FROM (UNPIVOT records ON {numbers} INTO NAME column_name VALUE number) cells
+    ASOF LEFT JOIN bins ON cells.column_name = bins.column_name AND number >= lower_edge
+    GROUP BY 1, 2, 3"""
+
+
+INCOME_MODEL_BINS = model_bins(20_000)

@@ -11,12 +11,13 @@ from tallygraph.jobs.pages import as_pages
 from tallygraph.plans.inputs import census_stream, link_stream, stored_vertices
 from tallygraph.schemas import CENSUS, MESSAGE_KEY
 from tallygraph.sources.records import parse_records
-from tallygraph.sources.tables import read_table, table_path
+from tallygraph.sources.tables import read_table
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.storage import scratch_folder
 from tallygraph.streaming import batch_learning, batches, links, live, monitors
 from tallygraph.streaming.ingest import census_payloads, distinct_messages, land_census
 from tallygraph.streaming.runner import Schedule
+from tallygraph.streaming.training_rounds import train_in_rounds
 
 # How many messages the census topic is declared to hold.
 DECLARED_MESSAGES = 48_842
@@ -105,9 +106,7 @@ def stream_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, code and assemble each batch of 7,000 in order of arrival, as soon as it fills."""
-    # A stored topic's files need not be in order of arrival, so all that are there are read in one trigger.
-    topic = FolderTopic(table_path(data_dir, "census_messages"), files_per_trigger=None)
-    return live.prepare_live(topic.stream(spark), scratch_folder(spark, "live-features"))
+    return live.prepare_live(census_stream(spark, data_dir), scratch_folder(spark, "live-features"))
 
 
 def stream_shared_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +130,11 @@ def stream_batch_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.train_batch_models(census_stream(spark, data_dir), scratch_folder(spark, "batch-models"))
 
 
+def stream_training_rounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every 48,842 messages, train a classifier on each batch of them and score it on their last batch."""
+    return train_in_rounds(census_stream(spark, data_dir), scratch_folder(spark, "training"), DECLARED_MESSAGES)
+
+
 def stream_next_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier on every batch, and test it on the batch that follows."""
     consumed = batch_learning.consume_in_batches(census_stream(spark, data_dir), scratch_folder(spark, "validation"))

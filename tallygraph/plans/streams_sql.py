@@ -90,7 +90,8 @@ SELECT partition_id, msg_offset, batch_id, {VECTOR} AS features, CAST(income_cod
 FROM {coded("clean", "codes.batch_id = r.batch_id")}"""
 
 _ARRIVED = parsed_messages("""(
-    SELECT *, (row_number() OVER (ORDER BY held_until, partition_id, msg_offset) - 1) // 7000 + 1 AS batch_id
+    SELECT *, row_number() OVER (ORDER BY held_until, partition_id, msg_offset) - 1 AS arrival_no,
+           arrival_no // 7000 + 1 AS batch_id
     FROM (SELECT *, max(sent_at) OVER (PARTITION BY partition_id ORDER BY msg_offset) AS held_until
           FROM (SELECT DISTINCT * FROM census_messages)))""")
 
@@ -99,6 +100,19 @@ WITH clean AS MATERIALIZED (FROM {_ARRIVED} WHERE is_clean), codes AS MATERIALIZ
 SELECT partition_id, msg_offset, batch_id, {VECTOR} AS features, CAST(income_code AS DOUBLE) AS label
 FROM {coded("clean", "codes.batch_id = r.batch_id")}"""
 
+# The batches of `stream_training_rounds_job`, without the scores of their models.
+TRAINING_ROUND_BATCHES = f"""
+WITH placed AS MATERIALIZED (
+    SELECT arrival_no // 48842 + 1 AS round_no, CAST(arrival_no % 48842 // 7000 + 1 AS INT) AS batch_no,
+           is_clean, income
+    FROM {_ARRIVED}),
+commonest AS (
+    SELECT round_no, income AS positive FROM placed WHERE is_clean GROUP BY round_no, income
+    QUALIFY row_number() OVER (PARTITION BY round_no ORDER BY count(*) DESC, income) = 1)
+SELECT round_no, batch_no, count(*) AS n_messages, count(*) FILTER (is_clean) AS n_clean,
+       count(*) FILTER (is_clean AND income = positive) AS n_positive
+FROM placed LEFT JOIN commonest USING (round_no) GROUP BY round_no, batch_no"""
+
 _MESSAGE_FIELD = r'"(?:[^"]|"")*"|[^",\r\n]*'
 _READ_OR_EMPTY = [
     f"({name} IS NOT NULL OR coalesce(fields[{CENSUS.names.index(name) + 1}], '') = '')" for name in INTEGERS

@@ -6,7 +6,7 @@ replaces its own output and nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,24 +14,24 @@ from pyspark.sql.types import StructType
 from tallygraph.session import small_table
 from tallygraph.storage import child, is_complete, list_names, remove_own, write_table
 
-# Running totals are folded into a snapshot after this many micro-batches.
-SNAPSHOT_EVERY = 32
-
 
 class EpochTable:
-    """An append-only table with one folder for each micro-batch."""
+    """An append-only table with one folder for each micro-batch, or for each of some other numbered `unit` of work."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = (), unit: str = "epoch"
+    ):
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+        self._prefix = f"{unit}="
         self._written: set[int] = set()
 
     def folder(self, epoch: int) -> str:
-        return child(self.path, f"epoch={epoch}")
+        return child(self.path, f"{self._prefix}{epoch}")
 
     def epochs(self, first: int = 0, before: int | None = None) -> list[int]:
         """The stored epochs from `first` on, and below `before` if that is given, in ascending order."""
         names = list_names(self.spark, self.path)
-        stored = sorted(int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch="))
+        stored = sorted(int(name.removeprefix(self._prefix)) for name in names if name.startswith(self._prefix))
         return [epoch for epoch in stored if first <= epoch and (before is None or epoch < before)]
 
     def finished(self, first: int = 0, before: int | None = None) -> list[int]:
@@ -57,39 +57,3 @@ class EpochTable:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
-
-
-class RunningTotals:
-    """A keyed table that a stream keeps up to date without rewriting it on every micro-batch.
-
-    Each epoch adds its own partial rows, and `combine` reduces any set of those to one row per key. A reader
-    combines the newest snapshot with the finished epochs after it, and needs no running consumer.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
-        self.changes = EpochTable(spark, child(path, "changes"), schema)
-        self.snapshots = EpochTable(spark, child(path, "snapshots"), schema)
-        self.combine = combine
-
-    def update(self, partial: DataFrame, epoch: int) -> None:
-        """Add an epoch's rows. With each snapshot, what the one before it covers is retired.
-
-        That older snapshot stays, for readers that have started and in case this epoch is repeated.
-        """
-        self.changes.write(partial, epoch)
-        if (epoch + 1) % SNAPSHOT_EVERY == 0:
-            previous = self._newest_snapshot(before=epoch)
-            self.snapshots.write(self._combined(previous, before=epoch + 1), epoch)
-            self.changes.retire(before=previous + 1)
-            self.snapshots.retire(before=previous)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before an epoch."""
-        return self._combined(self._newest_snapshot(before), before)
-
-    def _newest_snapshot(self, before: int | None) -> int:
-        return max(self.snapshots.finished(before=before), default=-1)
-
-    def _combined(self, snapshot: int, before: int | None) -> DataFrame:
-        changes = self.changes.read(self.changes.finished(snapshot + 1, before))
-        return self.combine(changes if snapshot < 0 else self.snapshots.read([snapshot]).unionByName(changes))

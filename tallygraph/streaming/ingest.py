@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygraph.operators.cleaning import has_unknown
-from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
+from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY, MESSAGES
 from tallygraph.sources.records import (
     CENSUS_MESSAGE,
     QUOTED_CENSUS_MESSAGE,
@@ -25,12 +25,11 @@ from tallygraph.sources.records import (
     is_well_formed,
     parse_messages,
 )
-from tallygraph.storage import child, stage
-from tallygraph.streaming.epochs import EpochTable, RunningTotals
+from tallygraph.storage import child
+from tallygraph.streaming.epochs import EpochTable
+from tallygraph.streaming.offsets import bit_of, bitmap_table, merge_words, offset_words, spanned_words, word_of
 from tallygraph.streaming.runner import Handler, Schedule, run_stream
-
-# The offset ranges of a micro-batch are described by at most this many conditions on the scan.
-_MAX_RANGES = 32
+from tallygraph.streaming.totals import RunningTotals
 
 
 @dataclass(frozen=True)
@@ -79,31 +78,48 @@ class MessageTable(EpochTable):
     """The table `messages` under `output`, with the index `offsets`, which has one bit for each landed message.
 
     The index has a row for each 64 offsets, however many epochs brought them, and a micro-batch reads only the
-    part that its own offsets span.
+    buckets that its own offsets span. An epoch enters the index when the next one starts.
     """
 
     def __init__(self, spark: SparkSession, output: str, schema: StructType, partition_by: Sequence[str] = ()):
         super().__init__(spark, child(output, "messages"), schema, partition_by)
-        words = StructType.fromDDL("partition_id bigint, word bigint, bits bigint")
-        self.offsets = RunningTotals(spark, child(output, "offsets"), words, _merge_words)
+        self.output, self.offsets = output, bitmap_table(spark, child(output, "offsets"))
 
     def unseen(self, batch: DataFrame, epoch: int) -> DataFrame:
         """The distinct messages of a micro-batch that no earlier epoch has landed."""
         if epoch == 0:
             return distinct_messages(batch)
-        word, bit = F.shiftright("msg_offset", 6), F.expr("shiftleft(1L, CAST(msg_offset & 63 AS INT))")
-        previous = self.read([epoch - 1]).select("partition_id", word.alias("word"), bit.alias("bits"))
-        self.offsets.update(_merge_words(previous), epoch - 1)
-        fresh = stage(distinct_messages(batch), "fresh-messages")
-        bounds = [F.min("partition_id"), F.max("partition_id"), F.min(word), F.max(word)]
-        ranges = fresh.groupBy(F.pmod("partition_id", F.lit(_MAX_RANGES))).agg(*bounds).collect()
-        in_range = " OR ".join(
-            f"(partition_id BETWEEN {low}L AND {high}L AND word BETWEEN {first}L AND {last}L)"
-            for _, low, high, first, last in ranges
-        )
-        seen = self.offsets.read(before=epoch).where(in_range or "false").toDF("_partition", "_word", "_bits")
-        same_word = (F.col("partition_id") == F.col("_partition")) & (word == F.col("_word"))
-        return fresh.join(seen, same_word & (F.col("_bits").bitwiseAND(bit) != 0), "left_anti")
+        self.offsets.update(offset_words(self.read([epoch - 1])), epoch - 1)
+        seen = self.offsets.read(epoch, spanned_words(batch)).toDF("_partition", "_word", "_bits")
+        same_word = (F.col("partition_id") == F.col("_partition")) & (word_of() == F.col("_word"))
+        has_bit = F.col("_bits").bitwiseAND(bit_of(F.col("msg_offset"))) != 0
+        return distinct_messages(batch).join(seen, same_word & has_bit, "left_anti")
+
+    def bitmap(self) -> DataFrame:
+        """The offsets of all landed messages."""
+        newest = self.finished()[-1:]
+        words = offset_words(self.read(newest))
+        return merge_words(words.union(self.offsets.read(before=newest[0]))) if any(newest) else words
+
+    def consume(
+        self,
+        stream: DataFrame,
+        schedule: Schedule = Schedule(),
+        prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+        then: Handler | None = None,
+    ) -> None:
+        """Append one row for each message of a stream, which may have any columns beside the message key.
+
+        `prepare` turns the new messages into the table's rows; work that widens them belongs there, after the
+        shuffle that removes redeliveries. `then` is given the stored rows of each epoch.
+        """
+
+        def handle(batch: DataFrame, epoch: int) -> None:
+            rows = self.write(prepare(self.unseen(batch, epoch)), epoch)
+            if then is not None:
+                then(rows, epoch)
+
+        run_stream(stream, self.output, handle, schedule)
 
 
 def land(
@@ -114,21 +130,15 @@ def land(
     then: Handler | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Append one row for each message to the table `messages` under `output`, and return that table.
-
-    The stream may have any columns beside the message key. `prepare` turns the new messages into the
-    table's rows; work that widens them belongs there, after the shuffle that removes redeliveries.
-    `then` is given the stored rows of each epoch.
-    """
+    """Consume a stream into the `MessageTable` under `output`, and return all its rows."""
     landed = MessageTable(stream.sparkSession, output, prepare(stream).schema, partition_by)
+    landed.consume(stream, schedule, prepare, then)
+    return landed.read()
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = landed.write(prepare(landed.unseen(batch, epoch)), epoch)
-        if then is not None:
-            then(rows, epoch)
 
-    run_stream(stream, output, handle, schedule)
-    return landed.read()
+def landed_offsets(spark: SparkSession, output: str) -> DataFrame:
+    """The bitmap of the messages that have landed under `output`."""
+    return MessageTable(spark, output, StructType([MESSAGES[name] for name in MESSAGE_KEY])).bitmap()
 
 
 def land_census(messages: DataFrame, output: str, schedule: Schedule = Schedule(), quoted: bool = False) -> Landing:
@@ -164,7 +174,3 @@ def accumulate(
 
     land(stream, output, schedule, prepare, update)
     return totals.read()
-
-
-def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy("partition_id", "word").agg(F.bit_or("bits").alias("bits"))

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from tallygraph.graph.model import ENDS, join_ends
 from tallygraph.operators.joins import fits_broadcast
 from tallygraph.storage import child
-from tallygraph.streaming.epochs import RunningTotals
 from tallygraph.streaming.runner import Schedule, run_stream
+from tallygraph.streaming.totals import RunningTotals
 
 # 2 ** 13 registers give a standard error of about 1.2%, in at most 8 kB for a target; far less for most.
 SKETCH_PRECISION = 13
@@ -28,7 +28,7 @@ def degree_table(spark: SparkSession, output: str) -> RunningTotals:
         )
 
     schema = StructType.fromDDL("id bigint, in_degree bigint, out_degree bigint, last_added_at timestamp_ntz")
-    return RunningTotals(spark, child(output, "degrees"), schema, combine)
+    return RunningTotals(spark, child(output, "degrees"), schema, ["id"], combine)
 
 
 def link_degrees(links: DataFrame, vertices: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -65,7 +65,7 @@ def estimate_table(spark: SparkSession, output: str) -> RunningTotals:
         return versions.groupBy("dst").agg(F.max("n_rows").alias("n_rows"), newest)
 
     schema = StructType.fromDDL("dst bigint, n_rows bigint, in_degree_estimate bigint")
-    return RunningTotals(spark, child(output, "estimates"), schema, combine)
+    return RunningTotals(spark, child(output, "estimates"), schema, ["dst"], combine)
 
 
 def in_degree_estimates(links: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:

@@ -2,77 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tallygraph.learning.boosting import Boosting, Classifier, with_label
 from tallygraph.learning.per_batch import apply_batch_models, fit_batch_models, model_schema
 from tallygraph.operators.encoding import commonest_value
-from tallygraph.operators.ordering import number_rows, preceding_totals
+from tallygraph.operators.ordering import preceding_totals
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
 from tallygraph.session import small_table
-from tallygraph.storage import checkpoint, child, stage, write_table
+from tallygraph.storage import checkpoint, child, is_complete, scratch_scope, stage, write_table
+from tallygraph.streaming.arrivals import ArrivalQueue
 from tallygraph.streaming.batch_learning import prepare_each_batch
-from tallygraph.streaming.batches import BATCH_SIZE, batch_of
+from tallygraph.streaming.batches import BATCH_SIZE
 from tallygraph.streaming.epochs import EpochTable
-from tallygraph.streaming.ingest import MessageTable, census_payloads, classify_messages, land
-from tallygraph.streaming.runner import Schedule, run_stream
-
+from tallygraph.streaming.ingest import census_payloads, classify_messages, land
+from tallygraph.streaming.runner import Schedule
+from tallygraph.versions import VersionedFolder
 
-@dataclass(frozen=True)
-class Arrival:
-    """What one micro-batch brought: its numbered `rows`, the batches that they `filled`, and the rows of those."""
-
-    epoch: int
-    rows: DataFrame
-    filled: range
-    filled_rows: DataFrame
+# How many versions of the short last batch a running consumer keeps for its readers.
+SHORT_BATCH_VERSIONS = 100
 
 
 def arrival_batches(
-    stream: DataFrame,
-    output: str,
-    size: int = BATCH_SIZE,
-    schedule: Schedule = Schedule(),
-    then: Callable[[Arrival], None] | None = None,
+    stream: DataFrame, output: str, size: int = BATCH_SIZE, schedule: Schedule = Schedule()
 ) -> DataFrame:
-    """Number the messages as they arrive, and release each batch in the micro-batch that fills it.
+    """Number the messages in order of arrival, and release each batch in the micro-batch that fills it.
 
-    Earlier micro-batches come first. Within one, the partitions are interleaved by `sent_at` while each
-    keeps its offset order, as a single reader would see them. A message never changes its place. Under
-    `output`, `messages` has every `arrival_no` and `batch_id`, and `released` lists the full batches.
-    Returns the messages, with `is_released`.
+    Beside the tables of an `ArrivalQueue`, `released` under `output` lists the full batches. Returns the numbered
+    messages with their `arrival_no`, `batch_id` and `is_released`.
     """
-    spark = stream.sparkSession
-    schema = StructType(list(stream.schema)).add("arrival_no", LongType()).add("batch_id", LongType())
-    landed = MessageTable(spark, output, schema)
-    progress = EpochTable(spark, child(output, "progress"), StructType.fromDDL("n_messages bigint, open_since bigint"))
+    spark, queue = stream.sparkSession, ArrivalQueue(stream, output, size)
     released = EpochTable(spark, child(output, "released"), StructType.fromDDL("batch_id bigint"))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        # `open_since` is the epoch in which the batch that is still open began.
-        n_before, open_since = progress.read([epoch - 1]).first() if epoch else (0, 0)
-        fresh = stage(landed.unseen(batch, epoch), "arrivals")
-        queued = preceding_totals(fresh, ["msg_offset"], ["partition_id"], maxima={"held_until": F.col("sent_at")})
-        numbered, n_new = number_rows(queued, [F.greatest("sent_at", "held_until"), *MESSAGE_KEY])
-        placed = numbered.withColumn("arrival_no", F.col("ordinal") + n_before)
-        rows = landed.write(placed.withColumn("batch_id", batch_of(F.col("arrival_no"), size)), epoch)
-        filled = range(n_before // size + 1, (n_before + n_new) // size + 1)
-        reached = n_before + n_new, epoch if filled else open_since
-        progress.write(small_table(spark, [reached], progress.schema), epoch)
-        if filled:
+    def release(epoch: int) -> None:
+        if filled := queue.filled_in(epoch):
             released.write(spark.range(filled.start, filled.stop, numPartitions=1).toDF("batch_id"), epoch)
-        if then is not None:
-            recent = landed.read(range(open_since, epoch + 1) if filled else [])
-            then(Arrival(epoch, rows, filled, recent.where(F.col("batch_id").between(filled.start, filled.stop - 1))))
 
-    run_stream(stream, output, handle, schedule)
-    newest_release = released.read(released.epochs()[-1:]).select(F.max("batch_id")).first()[0] or 0
-    return landed.read().withColumn("is_released", F.col("batch_id") <= newest_release)
+    queue.consume(schedule, release)
+    return queue.messages(range(queue.n_numbered)).withColumn("is_released", F.col("batch_id") <= queue.n_full)
 
 
 def prepare_live(
@@ -80,19 +49,38 @@ def prepare_live(
 ) -> DataFrame:
     """Clean, code and assemble each batch in the micro-batch that fills it, so that training can start at once.
 
-    Full batches go to the table `prepared` under `output` and never change. When the input ends, the short last
-    one is written to `last_batch`; a later run goes on filling it. Returns both together.
+    Full batches go to the table `prepared` under `output` and never change. Whenever the available messages end, the
+    short last one is coded anew and published as a version of `last_batch`. Returns `prepared_batches`.
     """
-    schema = "partition_id bigint, msg_offset bigint, batch_id bigint, features array<double>, label double"
-    full = EpochTable(messages.sparkSession, child(output, "prepared"), StructType.fromDDL(schema), ["batch_id"])
+    spark, queue = messages.sparkSession, ArrivalQueue(census_payloads(messages), output, size)
+    full = _prepared_table(spark, output)
+    short, n_published = VersionedFolder(spark, child(output, "last_batch"), SHORT_BATCH_VERSIONS), None
 
-    def handle(arrival: Arrival) -> None:
-        if arrival.filled:
-            full.write(prepare_each_batch(stage(_clean(arrival.filled_rows), "filled")), arrival.epoch)
+    def prepared(ids: range) -> DataFrame:
+        return prepare_each_batch(stage(_clean(queue.batches(ids).repartition("batch_id")), "filled"))
 
-    placed = arrival_batches(census_payloads(messages), output, size, schedule, then=handle)
-    short = prepare_each_batch(_clean(placed.where(~F.col("is_released"))))
-    return full.read().unionByName(write_table(short, child(output, "last_batch")))
+    def write_full(epoch: int) -> None:
+        if (filled := queue.filled_in(epoch)) and not is_complete(spark, full.folder(epoch)):
+            full.write(prepared(filled), epoch)
+
+    def publish_short() -> None:
+        nonlocal n_published
+        if n_published != queue.n_numbered:
+            with scratch_scope(), short.publishing() as folder:
+                write_table(prepared(range(queue.n_full + 1, queue.n_full + 2)), folder)
+            n_published = queue.n_numbered
+
+    queue.consume(schedule, write_full, publish_short)
+    return prepared_batches(spark, output)
+
+
+def prepared_batches(spark: SparkSession, output: str) -> DataFrame:
+    """What `prepare_live` has written under `output`, which any job can read while it runs. No batch comes twice."""
+    table, short = _prepared_table(spark, output), VersionedFolder(spark, child(output, "last_batch"))
+    last = spark.read.schema(table.schema).parquet(short.folder()) if short.versions() else table.read([])
+    full = table.read(table.finished())
+    n_full = full.select(F.max("batch_id")).first()[0] or 0
+    return full.unionByName(last.where(F.col("batch_id") > n_full))
 
 
 def refresh_and_score(
@@ -110,7 +98,7 @@ def refresh_and_score(
     that the model was trained on; it and the scores are null until a first model exists, and so is `label` until
     class 0 is known. The tables `models` and `predictions` are kept under `output`.
     """
-    spark = messages.sparkSession
+    spark, queue = messages.sparkSession, ArrivalQueue(census_payloads(messages), output, size)
     models = EpochTable(spark, child(output, "models"), model_schema())
     classes = EpochTable(spark, child(output, "classes"), StructType.fromDDL("majority string"))
     columns = "partition_id bigint, msg_offset bigint, batch_id bigint, model_id bigint, label int"
@@ -118,19 +106,19 @@ def refresh_and_score(
         spark, child(output, "predictions"), StructType.fromDDL(f"{columns}, probability double, prediction int")
     )
 
-    def class_zero(arrival: Arrival) -> str | None:
-        if stored := classes.epochs(before=arrival.epoch):
+    def class_zero(epoch: int) -> str | None:
+        if stored := classes.epochs(before=epoch):
             return classes.read(stored).first().majority
-        filled = _clean(arrival.filled_rows)
+        filled = _clean(queue.batches(queue.filled_in(epoch)))
         if (first := filled.select(F.min("batch_id")).first()[0]) is None:
             return None
         commonest = commonest_value(filled.where(F.col("batch_id") == first), INCOME.label)
-        classes.write(small_table(spark, [(commonest,)], classes.schema), arrival.epoch)
+        classes.write(small_table(spark, [(commonest,)], classes.schema), epoch)
         return commonest
 
-    def handle(arrival: Arrival) -> None:
-        filled, usable = arrival.filled, _newest_model(models, before=arrival.epoch)
-        known = class_zero(arrival) if majority is None else majority
+    def handle(epoch: int) -> None:
+        filled, usable = queue.filled_in(epoch), _newest_model(models, before=epoch)
+        known = class_zero(epoch) if majority is None else majority
 
         def labelled(rows: DataFrame) -> DataFrame:
             rows = with_label(_clean(rows), INCOME, known)
@@ -138,19 +126,19 @@ def refresh_and_score(
 
         def score(batch_ids: range, usable: DataFrame, part: int) -> None:
             choice = _newest_model_per_batch(batch_ids, usable)
-            rows = labelled(arrival.rows.join(choice, "batch_id"))
+            rows = labelled(queue.messages(queue.numbered_in(epoch)).join(choice, "batch_id"))
             keep = [*MESSAGE_KEY, "batch_id", "model_id", "label"]
             scored = apply_batch_models(rows, choice.join(usable, "model_id"), "batch_id", INCOME.features, keep)
             # Each micro-batch owns two folders of predictions: one from before its fits, and one from after.
-            predictions.write(scored, 2 * arrival.epoch + part)
+            predictions.write(scored, 2 * epoch + part)
 
         score(range(filled.start, filled.start + 1), usable, 0)
         if filled:
-            train = labelled(arrival.filled_rows).withColumn("model_id", F.col("batch_id"))
-            fitted = models.write(fit_batch_models(train, INCOME.features, len(filled), params), arrival.epoch)
+            train = labelled(queue.batches(filled)).withColumn("model_id", F.col("batch_id"))
+            fitted = models.write(fit_batch_models(train, INCOME.features, len(filled), params), epoch)
             score(range(filled.start + 1, filled.stop + 1), usable.unionByName(fitted), 1)
 
-    arrival_batches(census_payloads(messages), output, size, schedule, then=handle)
+    queue.consume(schedule, handle)
     return predictions.read()
 
 
@@ -163,6 +151,11 @@ def score_stream(
     return land(scored, output, schedule)
 
 
+def _prepared_table(spark: SparkSession, output: str) -> EpochTable:
+    schema = "partition_id bigint, msg_offset bigint, batch_id bigint, features array<double>, label double"
+    return EpochTable(spark, child(output, "prepared"), StructType.fromDDL(schema), ["batch_id"])
+
+
 def _clean(messages: DataFrame) -> DataFrame:
     return classify_messages(messages).where(F.col("status") == "clean")
 

@@ -14,9 +14,10 @@ from tallygraph.operators.merging import latest_per_key
 from tallygraph.operators.ordering import preceding_totals
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
 from tallygraph.storage import child
-from tallygraph.streaming.epochs import RunningTotals
 from tallygraph.streaming.ingest import accumulate, census_payloads, classify_messages
 from tallygraph.streaming.runner import Schedule
+from tallygraph.streaming.totals import RunningTotals
+from tallygraph.versions import VersionedFolder
 
 TEXT_COLUMNS = tuple(field.name for field in CENSUS if isinstance(field.dataType, StringType))
 
@@ -29,7 +30,7 @@ def health_table(spark: SparkSession, output: str) -> RunningTotals:
         return counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _HEALTH_COUNTS])
 
     schema = StructType.fromDDL(", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in _HEALTH_COUNTS)]))
-    return RunningTotals(spark, child(output, "totals"), schema, combine)
+    return RunningTotals(spark, child(output, "totals"), schema, ["hour_start"], combine)
 
 
 def hourly_health(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -55,16 +56,19 @@ def category_table(spark: SparkSession, output: str) -> RunningTotals:
         )
 
     schema = StructType.fromDDL("column_name string, category string, n_records bigint, first_sent_at timestamp_ntz")
-    return RunningTotals(spark, child(output, "totals"), schema, combine)
+    return RunningTotals(spark, child(output, "totals"), schema, ["column_name", "category"], combine)
 
 
-def running_dictionary(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
+def running_dictionary(
+    messages: DataFrame, output: str, schedule: Schedule = Schedule(), keep_versions: int | None = 1000
+) -> DataFrame:
     """One dictionary for all clean messages, with the time at which each category was first sent.
 
-    After every micro-batch it is saved as `dictionary` under `output`, where `Dictionary.load` finds it.
+    Every micro-batch publishes a version of `dictionary` under `output`, where `Dictionary.load` finds it. A loaded
+    version stays readable until this run has published `keep_versions` newer ones.
     """
     spark, path = messages.sparkSession, child(output, "dictionary")
-    counts = category_table(spark, output)
+    counts, versions = category_table(spark, output), VersionedFolder(spark, path, keep_versions)
 
     def partial(rows: DataFrame) -> DataFrame:
         cells = category_cells(rows, TEXT_COLUMNS, keep=["sent_at"])
@@ -74,10 +78,10 @@ def running_dictionary(messages: DataFrame, output: str, schedule: Schedule = Sc
         return classify_messages(fresh).where(F.col("status") == "clean").select(*MESSAGE_KEY, "sent_at", *TEXT_COLUMNS)
 
     def save() -> Dictionary:
-        return Dictionary(assign_codes(counts.read())).save(path)
+        return Dictionary(assign_codes(counts.read())).publish(versions)
 
     accumulate(census_payloads(messages), output, counts, partial, schedule, clean, save)
-    return (Dictionary.load(spark, path) if counts.changes.epochs() else save()).table
+    return (Dictionary.load(spark, path) if versions.versions() else save()).table
 
 
 def latest_record_table(spark: SparkSession, output: str) -> RunningTotals:
@@ -85,7 +89,7 @@ def latest_record_table(spark: SparkSession, output: str) -> RunningTotals:
         return latest_per_key(versions, INCOME.key, _NEWEST, n_versions=F.sum("n_versions"))
 
     more = StructType.fromDDL("sent_at timestamp_ntz, partition_id bigint, msg_offset bigint, n_versions bigint")
-    return RunningTotals(spark, child(output, "totals"), StructType([*CENSUS, *more]), combine)
+    return RunningTotals(spark, child(output, "totals"), StructType([*CENSUS, *more]), [INCOME.key], combine)
 
 
 def latest_records(messages: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygraph.session import settings
 from tallygraph.storage import child, scratch_scope
 
-Handler = Callable[[DataFrame, int], None]
+Handler = Callable[[DataFrame, int], object]
 
 # State lives on the executors' disks rather than their heaps, and a commit uploads only what changed.
 _STATE_SETTINGS = {
@@ -38,19 +40,31 @@ class Schedule:
             raise ValueError("This job needs its input to end. For an endless topic, cut batches in order of arrival.")
         return self
 
+    def ticks(self, spark: SparkSession) -> Iterator[None]:
+        """Yield at once, and then at each interval, for a consumer that takes the available input in several steps."""
+        started = time.monotonic()
+        yield
+        while self.every and not self.single_trigger:
+            interval = spark.range(1).select(F.expr(f"INTERVAL {self.every}")).first()[0]
+            time.sleep(max(0, started + interval.total_seconds() - time.monotonic()))
+            started = time.monotonic()
+            yield
+
 
 def run_stream(
     stream: DataFrame, output: str, handle: Handler, schedule: Schedule = Schedule(), mode: str = "append"
-) -> None:
-    """Call `handle(rows, epoch)` for each micro-batch, and return when the schedule ends the stream.
+) -> int:
+    """Call `handle(rows, epoch)` for each micro-batch, and return their number when the schedule ends the stream.
 
     After a crash the last epoch is handled again with the same rows, so `handle` must be repeatable.
     """
-    spark = stream.sparkSession
+    spark, n_handled = stream.sparkSession, 0
 
     def handle_and_tidy(rows: DataFrame, epoch: int) -> None:
+        nonlocal n_handled
         with scratch_scope():
             handle(rows, epoch)
+        n_handled += 1
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", child(output, "checkpoint"))
     if schedule.single_trigger or schedule.every:
@@ -66,3 +80,4 @@ def run_stream(
                 break
     finally:
         query.stop()
+    return n_handled

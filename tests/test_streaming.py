@@ -15,7 +15,7 @@ from tallygraph.session import settings, small_table
 from tallygraph.sources.records import csv_line
 from tallygraph.sources.tables import stream_table
 from tallygraph.sources.topics import FolderTopic, message_sink
-from tallygraph.streaming import batch_learning, batches, epochs, links, live, monitors
+from tallygraph.streaming import batch_learning, batches, links, live, monitors, totals
 from tallygraph.streaming.ingest import MessageTable, land, land_census
 from tallygraph.streaming.runner import Schedule
 from tests.helpers import START, assert_rows, census_line, census_of, deliver, message, person, rows
@@ -70,7 +70,7 @@ def test_each_message_lands_once_across_restarts(consume):
 
 
 def test_a_message_is_recognised_many_epochs_later(spark, folder, output, monkeypatch):
-    monkeypatch.setattr(epochs, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(totals, "SNAPSHOT_EVERY", 2)
     for offsets in ([0, 2], [10, 11], [20], [30], [1, 2, 20, 40]):
         deliver(folder, [message(0, offset, "text") for offset in offsets])
     landed = land(FolderTopic(str(folder), files_per_trigger=1).stream(spark), output)
@@ -105,7 +105,7 @@ def test_an_empty_topic_gives_empty_tables(spark, folder, output):
 
 
 def test_the_index_of_offsets_does_not_grow_with_the_epochs(spark, folder, output, monkeypatch):
-    monkeypatch.setattr(epochs, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(totals, "SNAPSHOT_EVERY", 2)
     for epoch in range(7):
         deliver(folder, [message(0, offset, "text") for offset in [-1, *range(epoch, 128, 7)]])
     assert land(FolderTopic(str(folder), files_per_trigger=1).stream(spark), output).count() == 129
@@ -171,7 +171,7 @@ def test_the_declared_batch_size_does_not_change_a_model(spark):
 
 
 def test_late_messages_count_in_their_own_hour(consume, monkeypatch):
-    monkeypatch.setattr(epochs, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(totals, "SNAPSHOT_EVERY", 2)
     health = rows(consume(monitors.hourly_health).drop("n_high"))
     assert health == [(START, 4, 1, 0, 3), (START + datetime.timedelta(hours=1), 2, 0, 1, 1)]
 
