@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.numbers import is_finite, ratio_or_zero, zero_if_null
-from tallygraph.graph.components import find_landmarks, strongly_connected_components
+from tallygraph.graph.components import Landmarks, find_landmarks, strongly_connected_components
 from tallygraph.graph.degrees import degrees
 from tallygraph.graph.model import Graph, join_ends, join_vertex_metrics
 from tallygraph.graph.paths import Lanes, distance_totals, path_search, source_betweenness
@@ -28,7 +28,7 @@ from tallygraph.storage import stage
 _WAYS = {"in": BACKWARD, "out": FORWARD}
 
 
-def exact_centrality(graph: Graph, landmarks: DataFrame | None = None, betweenness: bool = True) -> DataFrame:
+def exact_centrality(graph: Graph, landmarks: Landmarks | None = None, betweenness: bool = True) -> DataFrame:
     """Every vertex's `n_reaching`, `closeness_in`, `n_reached`, `closeness_out` and, if wanted, `betweenness`.
 
     The cost follows the number of connected pairs, which is quadratic in the size of a component.

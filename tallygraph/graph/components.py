@@ -4,15 +4,19 @@ Every vertex learns the best-connected vertex that reaches it and the best-conne
 reaches: its two landmarks. If they are the same vertex, it lies in that vertex's component, which
 settles a giant component in one sweep. Otherwise its whole component shares its pair of landmarks,
 so the rest of the graph falls apart into pieces. Small pieces are finished inside tasks and large
-ones get another sweep (compare Slota, Rajamanickam and Madduri 2014).
+ones get another sweep (compare Slota, Rajamanickam and Madduri 2014). Chains are contracted before
+each sweep, so their length costs it no hops.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.numbers import whole_quotient
+from tallygraph.graph.chains import Contraction, contract_chains
 from tallygraph.graph.kernels import COMPONENT_COLUMNS, components_of_piece
 from tallygraph.graph.model import EdgeSet, Graph, join_ends
 from tallygraph.graph.traversal import BACKWARD, BOTH_WAYS, FORWARD, spread_maxima, traversal
@@ -26,26 +30,38 @@ from tallygraph.storage import checkpoint, checkpoint_counting, checkpoint_obser
 MAX_PIECE_EDGES = 500_000
 
 
-def find_landmarks(edge_set: EdgeSet) -> DataFrame:
-    """For each vertex with an edge, the top rank among its ancestors (`up`) and its descendants (`down`).
+class Landmarks(NamedTuple):
+    """The top rank among the ancestors (`up`) and the descendants (`down`) of each vertex of a contracted graph."""
+
+    chains: Contraction
+    found: DataFrame
+
+    def of_all_vertices(self) -> DataFrame:
+        return self.chains.expand(self.found)
+
 
-    A vertex counts among both. Ranks are unique and favour vertices with many edges in and out. Equals
-    are shuffled, since ranks that rose along a chain would settle only one component per sweep.
+def find_landmarks(edge_set: EdgeSet) -> Landmarks:
+    """Sweep the edges both ways. A vertex counts among its own ancestors and descendants.
+
+    Ranks are unique and favour vertices with many edges in and out. Equals are shuffled, since ranks that rose along
+    a path would settle only one component per sweep. What is left of a chain ranks last, so that it has the same
+    landmark both ways only if it lies on a cycle.
     """
-    connectedness = F.floor(4 * F.log2(F.least("in_degree", "out_degree") + 1))
-    rank = F.shiftleft(connectedness, 55) + F.monotonically_increasing_id()
-    with traversal(edge_set) as adjacency:
+    is_chain = (F.col("in_degree") == 1) & (F.col("out_degree") == 1)
+    connectedness = F.when(is_chain, 0).otherwise(1 + F.floor(4 * F.log2(F.least("in_degree", "out_degree") + 1)))
+    rank, chains = F.shiftleft(connectedness, 55) + F.monotonically_increasing_id(), contract_chains(edge_set)
+    with traversal(chains.edge_set) as adjacency:
         ranked = checkpoint(adjacency.vertices.sortWithinPartitions(F.xxhash64("id")).select("id", rank.alias("up")))
         found = spread_maxima(adjacency, ranked.withColumn("down", F.col("up")), {"up": [FORWARD], "down": [BACKWARD]})
-    return in_session(edge_set.edges.sparkSession, found)
+    return Landmarks(chains, in_session(edge_set.edges.sparkSession, found))
 
 
-def strongly_connected_components(graph: Graph, landmarks: DataFrame | None = None) -> DataFrame:
+def strongly_connected_components(graph: Graph, landmarks: Landmarks | None = None) -> DataFrame:
     """Each vertex's `component`, named by its smallest id, and `component_size`.
 
     Pass `landmarks` if `find_landmarks` has already been run on the graph's path edges.
     """
-    cycles = _cycles(graph.path_edges, landmarks)
+    cycles = _cycles(landmarks or find_landmarks(graph.path_edges))
     labelled = graph.vertices.select("id").join(cycles, "id", "left")
     size = F.coalesce("component_size", F.lit(1)).alias("component_size")
     return checkpoint(labelled.select("id", F.coalesce("component", "id").alias("component"), size))
@@ -73,7 +89,7 @@ def merge_components(components: DataFrame, edges: DataFrame) -> DataFrame:
 
     Components can only merge, so the search runs on the much smaller graph of the known components.
     """
-    merged = _cycles(_component_edges(edges, components))
+    merged = _cycles(find_landmarks(_component_edges(edges, components)))
     merged, small = checkpoint_measuring(merged.selectExpr("id AS component", "component AS merged"))
     moved = lookup_join(components, merged, "component", "left", small)
     moved = checkpoint(moved.select("id", F.coalesce("merged", "component").alias("component")))
@@ -110,24 +126,22 @@ def _component_edges(edges: DataFrame, components: DataFrame) -> EdgeSet:
     return EdgeSet.of(condense(edges, components).selectExpr("src_component AS src", "dst_component AS dst"))
 
 
-def _cycles(edge_set: EdgeSet, landmarks: DataFrame | None = None) -> DataFrame:
+def _cycles(landmarks: Landmarks) -> DataFrame:
     """The `id`, `component` and `component_size` of the vertices in components of more than one."""
-    found = []
-    while True:
-        landmarks = find_landmarks(edge_set) if landmarks is None else landmarks
-        found.append(_landmark_components(landmarks))
-        small, edge_set = _split_pieces(edge_set, landmarks)
-        found.append(small)
-        if edge_set is None:
-            return union_all(found)
-        landmarks = None
-
-
-def _landmark_components(landmarks: DataFrame) -> DataFrame:
-    settled = landmarks.where(F.col("up") == F.col("down"))
-    named = settled.groupBy("up").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+    labelled = checkpoint(_cycle_labels(landmarks))
+    named = labelled.groupBy("label", "step").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
     named, small = checkpoint_measuring(named.where(F.col("component_size") > 1))
-    return lookup_join(settled, named, "up", "inner", small).select("id", "component", "component_size")
+    return lookup_join(labelled, named, "label", "inner", small, also=["step"]).drop("label", "step")
+
+
+def _cycle_labels(landmarks: Landmarks, step: int = 0) -> DataFrame:
+    """A `label` for at least the vertices on cycles. It tells their component among those found in one `step`."""
+    settled = landmarks.found.where("up = down").selectExpr("id", "up AS label", f"{step} AS step")
+    small, remaining = _split_pieces(landmarks.chains.edge_set, landmarks.found)
+    parts = [settled, small.selectExpr("id", "component AS label", f"{step + 1} AS step")]
+    if remaining is not None:
+        parts.append(_cycle_labels(find_landmarks(remaining), step + 2))
+    return landmarks.chains.expand(checkpoint(union_all(parts)))
 
 
 def _split_pieces(edge_set: EdgeSet, landmarks: DataFrame) -> tuple[DataFrame, EdgeSet | None]:

@@ -16,6 +16,11 @@ PATH_SUM_COLUMNS = (
     "id bigint, betweenness double, n_reaching bigint, hops_in bigint, n_reached bigint, hops_out bigint"
 )
 
+TOP_SEARCH_COLUMNS = "block bigint, top bigint, id bigint, way int, length int, share double"
+
+# Paths that end at a vertex, and paths that start at it.
+INTO, OUT_OF = 1, -1
+
 # Sources are searched side by side in arrays of about this many cells, which stay in the CPU cache.
 _CELLS = 1 << 17
 
@@ -39,30 +44,64 @@ def components_of_piece(edges: pa.Table) -> pa.Table:
 def path_sums_of_piece(edges: pa.Table, betweenness: bool) -> pa.Table:
     """What the searches from the `src` of the rows marked `is_source` add to each vertex's centrality.
 
-    Without `betweenness`, the walk back along the paths is left out and that sum stays 0.
+    Without `betweenness`, the walk back along the paths is left out and that sum stays 0. If the columns exist, a
+    source stands for `src_n_in` paths that have come `src_hops_in` in all, and a target for `dst_n_out` paths that
+    have `dst_hops_out` to go.
     """
     ids, tails, heads = _renumber(edges)
     n = len(ids)
     starts, targets = _compress(tails, heads, n)
     sources = np.unique(tails[edges["is_source"].to_numpy()])
+    n_in, hops_in = _weights(edges, "src_n_in", tails, n, 1), _weights(edges, "src_hops_in", tails, n, 0)
+    n_out, hops_out = _weights(edges, "dst_n_out", heads, n, 1), _weights(edges, "dst_hops_out", heads, n, 0)
     sums = {"betweenness": np.zeros(n)}
     sums |= {name: np.zeros(n, np.int64) for name in ("n_reaching", "hops_in", "n_reached", "hops_out")}
     side_by_side = max(1, _CELLS // max(n, len(targets) // 8))
     for first in range(0, len(sources), side_by_side):
         batch = sources[first : first + side_by_side]
-        hops, dependency = _search(starts, targets, batch, n, betweenness)
-        sums["betweenness"] += dependency.sum(axis=0)
-        sums["n_reaching"] += np.count_nonzero(hops, axis=0)
-        sums["hops_in"] += hops.sum(axis=0)
-        sums["n_reached"][batch] = np.count_nonzero(hops, axis=1)
-        sums["hops_out"][batch] = hops.sum(axis=1)
+        hops, dependency = _search(starts, targets, batch, n_out if betweenness else None)
+        reached = hops > 0
+        sums["betweenness"] += np.einsum("s,sv", n_in[batch], dependency)
+        sums["n_reaching"] += n_in[batch] @ reached
+        sums["hops_in"] += n_in[batch] @ hops + hops_in[batch] @ reached
+        sums["n_reached"][batch] = reached @ n_out
+        sums["hops_out"][batch] = hops @ n_out + reached @ hops_out
     return pa.table({"id": ids, **sums})
 
 
+def searches_from_top(edges: pa.Table) -> pa.Table:
+    """The `length` of the paths `INTO` and `OUT_OF` the `top` of a block, for each vertex that has one.
+
+    `share` is a vertex's dependency in that search, with the weights of `path_sums_of_piece`.
+    """
+    ids, tails, heads = _renumber(edges)
+    top, found = np.searchsorted(ids, edges["top"][:1].to_numpy()), []
+    for way, near, far, weight in ((OUT_OF, tails, heads, "dst_n_out"), (INTO, heads, tails, "src_n_in")):
+        (hops,), (shares,) = _search(*_compress(near, far, len(ids)), top, _weights(edges, weight, far, len(ids), 1))
+        tied = np.flatnonzero(hops)
+        block = {name: pa.repeat(edges[name][0], len(tied)) for name in ("block", "top")}
+        ways = np.full(len(tied), way, np.int32)
+        found.append(pa.table({**block, "id": ids[tied], "way": ways, "length": hops[tied], "share": shares[tied]}))
+    return pa.concat_tables(found)
+
+
+def _weights(edges: pa.Table, name: str, ends: np.ndarray, n: int, default: int) -> np.ndarray:
+    """A value for each vertex, from a column that gives it at the `ends` of the edges, if there is one."""
+    if name not in edges.column_names:
+        return np.broadcast_to(np.int64(default), n)
+    weights = np.zeros(n, np.int64)
+    weights[ends] = edges[name].to_numpy()
+    return weights
+
+
 def _search(
-    starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, n: int, walk_back: bool
+    starts: np.ndarray, targets: np.ndarray, sources: np.ndarray, weights: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Hop distances (0 if unreached) and dependencies (Brandes 2001), with one row for each source."""
+    """Hop distances (0 if unreached), and with the `weights` of the targets also dependencies (Brandes 2001).
+
+    Both have one row for each source.
+    """
+    n = len(starts) - 1
     origins = np.arange(len(sources)) * n + sources
     paths, dependency = np.zeros(len(sources) * n), np.zeros(len(sources) * n)
     hops, last_writer = np.zeros(len(paths), np.int32), np.empty(len(paths), np.int64)
@@ -81,8 +120,9 @@ def _search(
         last_writer[head] = order
         frontier = head[last_writer[head] == order]
         hops[frontier] = len(levels)
-    for tail, head in reversed(levels[1:] if walk_back else []):
-        np.add.at(dependency, tail, paths[tail] / paths[head] * (1 + dependency[head]))
+    own = np.tile(weights, len(sources)) if weights is not None else None
+    for tail, head in reversed(levels[1:] if own is not None else []):
+        np.add.at(dependency, tail, paths[tail] / paths[head] * (own[head] + dependency[head]))
     return hops.reshape(-1, n), dependency.reshape(-1, n)
 
 

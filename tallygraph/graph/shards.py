@@ -2,17 +2,22 @@
 
 A shard is a set of sources together with every edge they can reach, so its searches need nothing
 from outside. A shard that fits a task is searched there, its sources divided among tasks if they are
-many. The sources of larger shards go through the level-by-level joins, with the same result.
+many. Larger shards are cut into blocks, which are searched in the same way. Only where a block is too
+large as well do the sources go through the level-by-level joins. All routes give the same result.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark import SparkConf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.numbers import whole_quotient
 from tallygraph.graph import paths
+from tallygraph.graph.blocks import block_edges, find_blocks
+from tallygraph.graph.components import Landmarks
+from tallygraph.graph.folding import folded_path_sums
 from tallygraph.graph.kernels import PATH_SUM_COLUMNS, path_sums_of_piece
 from tallygraph.graph.model import EdgeSet
 from tallygraph.graph.traversal import FORWARD, OWN, Hop, traversal
@@ -20,7 +25,7 @@ from tallygraph.operators.joins import checkpoint_measuring, lookup_join
 from tallygraph.operators.merging import union_all
 from tallygraph.operators.ordering import number_rows
 from tallygraph.session import in_session, partitions_for
-from tallygraph.storage import checkpoint_observing, stage
+from tallygraph.storage import checkpoint, checkpoint_observing, release, scratch_scope, stage
 
 PATH_SUMS = ("betweenness", "n_reaching", "hops_in", "n_reached", "hops_out")
 
@@ -39,13 +44,14 @@ MIN_TASK_SOURCES = 256
 LANE_EDGES_PER_CORE = 20_000_000
 
 
-def reachability_shards(edge_set: EdgeSet, landmarks: DataFrame) -> DataFrame:
+def reachability_shards(edge_set: EdgeSet, landmarks: Landmarks) -> DataFrame:
     """Group the vertices by their better landmark, and extend each group by all that it reaches.
 
     Vertices with the same landmark reach much the same region, so few edges land in several shards.
     Gives `shard`, `src`, `dst` and `is_source`, which marks a `src` that belongs to the group itself.
     """
-    start = _group_sources(landmarks).withColumns({"is_source": F.lit(True), "active": F.lit(True)})
+    start = _group_sources(landmarks.of_all_vertices())
+    start = start.withColumns({"is_source": F.lit(True), "active": F.lit(True)})
     hop = Hop(
         keys=["shard", "id"],
         totals=[f"max(IF(way = {OWN}, is_source, NULL)) AS known"],
@@ -65,36 +71,10 @@ def path_sums(shards: DataFrame, betweenness: bool = True) -> DataFrame:
     `n_reaching` and `hops_in` count the sources that reach a vertex and their distances to it.
     `n_reached` and `hops_out` count what a source reaches. Without `betweenness` that sum is 0, and cheaper.
     """
-    spark = shards.sparkSession
-    per_vertex = shards.groupBy("shard", "src").agg(
-        F.count("*").alias("n_edges"), F.max("is_source").alias("is_source")
-    )
-    sizes = per_vertex.groupBy("shard").agg(
-        F.sum("n_edges").alias("n_edges"), F.count_if("is_source").alias("n_sources")
-    )
-    fits = F.col("n_edges") <= max_shard_edges(spark.sparkContext.getConf())
-    task_sources = F.greatest(F.lit(MIN_TASK_SOURCES), TASK_WORK / F.col("n_edges"))
-    n_tasks = F.least(F.ceil(F.col("n_sources") / task_sources), F.lit(4 * spark.sparkContext.defaultParallelism))
-    sizes, seen = checkpoint_observing(
-        sizes.withColumn("n_tasks", F.when(fits, n_tasks).otherwise(0).cast("int")),
-        work=F.sum(F.when(fits, F.col("n_edges").cast("double") * F.col("n_sources"))),
-        n_too_large=F.count_if(~fits),
-    )
-
-    special, small = checkpoint_measuring(sizes.where(F.col("n_tasks") != 1).select("shard", "n_tasks"))
-    planned = lookup_join(shards, special, "shard", "left", small).fillna(1, ["n_tasks"])
-    tasks = F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1))
-    copies = planned.where(F.col("n_tasks") > 0).withColumn("task", tasks)
-    own_source = F.col("is_source") & (F.pmod(F.xxhash64("src"), F.col("n_tasks")) == F.col("task"))
-    partitions = partitions_for(spark, seen["work"] or 0, least=TASK_WORK // 20, most=10 * TASK_WORK)
-    parts = [
-        copies.select("shard", "task", "src", "dst", own_source.alias("is_source"))
-        .repartition(partitions, "shard", "task")
-        .groupBy("shard", "task")
-        .applyInArrow(lambda edges: path_sums_of_piece(edges, betweenness), PATH_SUM_COLUMNS)
-    ]
-    if seen["n_too_large"]:
-        parts.append(_path_sums_by_joins(planned.where(F.col("n_tasks") == 0), betweenness))
+    sums, oversized = _search_in_tasks(shards, betweenness)
+    parts = [sums.drop("shard")]
+    if oversized is not None:
+        parts += _search_by_blocks(oversized, betweenness)
     return _add_up(parts)
 
 
@@ -119,30 +99,89 @@ def _group_sources(landmarks: DataFrame) -> DataFrame:
     return lookup_join(ranked, crowded, "better", "left", small).select(F.xxhash64("better", part).alias("shard"), "id")
 
 
-def _path_sums_by_joins(shards: DataFrame, betweenness: bool) -> DataFrame:
-    """Search from as many sources at once as the cluster has room for. The sources stay in a table throughout."""
+def _search_in_tasks(shards: DataFrame, betweenness: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Parts of the sums of each `shard` that fits a task, and the edges of the other shards if there are any."""
+    spark = shards.sparkSession
+    per_vertex = shards.groupBy("shard", "src").agg(
+        F.count("*").alias("n_edges"), F.max("is_source").alias("is_source")
+    )
+    sizes = per_vertex.groupBy("shard").agg(
+        F.sum("n_edges").alias("n_edges"), F.count_if("is_source").alias("n_sources")
+    )
+    fits = F.col("n_edges") <= max_shard_edges(spark.sparkContext.getConf())
+    task_sources = F.greatest(F.lit(MIN_TASK_SOURCES), TASK_WORK / F.col("n_edges"))
+    n_tasks = F.least(F.ceil(F.col("n_sources") / task_sources), F.lit(4 * spark.sparkContext.defaultParallelism))
+    sizes, seen = checkpoint_observing(
+        sizes.withColumn("n_tasks", F.when(fits, n_tasks).otherwise(0).cast("int")),
+        work=F.sum(F.when(fits, F.col("n_edges").cast("double") * F.col("n_sources"))),
+        n_too_large=F.count_if(~fits),
+    )
+
+    def search(edges: pa.Table) -> pa.Table:
+        sums = path_sums_of_piece(edges, betweenness)
+        return sums.append_column("shard", pa.repeat(edges["shard"][0], len(sums)).cast(pa.int64()))
+
+    special, small = checkpoint_measuring(sizes.where(F.col("n_tasks") != 1).select("shard", "n_tasks"))
+    planned = lookup_join(shards, special, "shard", "left", small).fillna(1, ["n_tasks"])
+    tasks = F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1))
+    copies = planned.where(F.col("n_tasks") > 0).withColumn("task", tasks)
+    own_source = F.col("is_source") & (F.pmod(F.xxhash64("src"), F.col("n_tasks")) == F.col("task"))
+    partitions = partitions_for(spark, seen["work"] or 0, least=TASK_WORK // 20, most=10 * TASK_WORK)
+    pieces = copies.withColumn("is_source", own_source).drop("n_tasks").repartition(partitions, "shard", "task")
+    sums = pieces.groupBy("shard", "task").applyInArrow(search, f"{PATH_SUM_COLUMNS}, shard bigint")
+    return sums, planned.where(F.col("n_tasks") == 0) if seen["n_too_large"] else None
+
+
+def _search_by_blocks(shards: DataFrame, betweenness: bool) -> list[DataFrame]:
+    """The sums of oversized shards: by folding where all blocks of a connected part fit a task, else by joins."""
     edge_set = EdgeSet.of(shards.select("src", "dst").distinct())
+    blocks, limit = find_blocks(edge_set), max_shard_edges(shards.sparkSession.sparkContext.getConf())
+    edges = stage(block_edges(edge_set.edges, blocks), "blocks")
+    is_solid = (F.max("count") > limit).alias("is_solid")
+    roots, small = checkpoint_measuring(edges.groupBy("root", "block").count().groupBy("root").agg(is_solid))
+    kinds, parts = {row.is_solid for row in roots.select("is_solid").distinct().collect()}, []
+    sources = shards.where("is_source").groupBy(F.col("src").alias("id")).agg(F.min("shard").alias("shard"))
+    vertices = checkpoint(lookup_join(blocks, roots, "root", "inner", small).join(sources, "id", "left"))
+    edges = lookup_join(edges, roots, "root", "inner", small)
+    if False in kinds:
+        loose = vertices.where("NOT is_solid").withColumn("is_source", F.isnotnull("shard"))
+        folded = folded_path_sums(loose, edges.where("NOT is_solid"), lambda cut: _search_in_tasks(cut, betweenness)[0])
+        parts.append(folded if betweenness else folded.drop("betweenness"))
+    if True in kinds:
+        solid = vertices.where("is_solid AND shard IS NOT NULL").select("shard", "id")
+        parts.append(_path_sums_by_joins(EdgeSet.of(edges.where("is_solid")), solid, betweenness))
+    return parts
+
+
+def _path_sums_by_joins(edge_set: EdgeSet, sources: DataFrame, betweenness: bool) -> DataFrame:
+    """Search from as many sources at once as the cluster has room for. The sources stay in a table throughout.
+
+    Each pass is added to one running total and leaves nothing else behind.
+    """
+    spark = edge_set.edges.sparkSession
     # Sources of one shard share lanes, because they cross the same edges.
-    sources, n_sources = number_rows(shards.where("is_source").select("shard", "src").distinct(), ["shard", "src"])
-    room = LANE_EDGES_PER_CORE * shards.sparkSession.sparkContext.defaultParallelism // max(edge_set.size, 1)
+    sources, n_sources = number_rows(sources, ["shard", "id"])
+    room = LANE_EDGES_PER_CORE * spark.sparkContext.defaultParallelism // max(edge_set.size, 1)
     at_once = max(paths.MAX_SOURCES, room * paths.COUNTING_WIDTH)
     lanes = paths.Lanes.for_table(min(n_sources, at_once), count_paths=betweenness)
     place = F.col("ordinal") % at_once
-    seats = whole_quotient(place, lanes.width).cast("int"), (place % lanes.width).cast("int"), F.col("src")
-    parts = []
+    seats = whole_quotient(place, lanes.width).cast("int"), (place % lanes.width).cast("int"), F.col("id")
+    total = None
     with traversal(edge_set, weight=lanes.weight) as adjacency:
         for first in range(0, n_sources, at_once):
             own = sources.where(F.col("ordinal").between(first, first + at_once - 1))
-            own = own.select(*seats).toDF("lane", "slot", "id")
-            with paths.path_search(adjacency, lanes, sources=own) as search:
+            own, earlier = own.select(*seats).toDF("lane", "slot", "id"), total
+            with scratch_scope() as outside, paths.path_search(adjacency, lanes, sources=own) as search:
                 pairs = search.arrivals().where(F.col("hops") > 0)
                 into = pairs.groupBy("id").agg(F.count("*").alias("n_reaching"), F.sum("hops").alias("hops_in"))
                 out = pairs.groupBy("lane", "slot").agg(F.expr("count(*) n_reached"), F.expr("sum(hops) hops_out"))
                 sums = [into, out.join(own, ["lane", "slot"]).drop("lane", "slot")]
                 if betweenness:
                     sums.append(search.dependencies().drop("lane"))
-                parts.append(stage(_add_up(sums), "path-sums"))
-    return shards.sparkSession.read.parquet(*[file for part in parts for file in part.inputFiles()])
+                total = outside.run(checkpoint, _add_up(sums if earlier is None else [*sums, earlier]))
+            if earlier is not None:
+                release(earlier)
+    return in_session(spark, total)
 
 
 def _add_up(parts: list[DataFrame]) -> DataFrame:

@@ -157,12 +157,19 @@ class Adjacency:
         return copies.unionByName(woken.withColumn("way", F.lit(OWN)))
 
 
+@contextmanager
+def loop_session(spark: SparkSession, n_edges: float) -> Iterator[SparkSession]:
+    """A session for many small steps over that many edges. Its settings touch no other query of the caller's."""
+    partitions = partitions_for(spark, n_edges, least=MIN_EDGES_PER_TASK, most=MAX_EDGES_PER_TASK)
+    with side_session(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}) as loop:
+        yield loop
+
+
 @contextmanager
 def traversal(edge_set: EdgeSet, ways: Sequence[int] = BOTH_WAYS, weight: float = 1) -> Iterator[Adjacency]:
     """Prepare edges for many hops. Whatever is to outlive the block must be checkpointed inside it.
 
-    `weight` is the size of what travels along an edge, relative to one number. The hops run in a session of
-    their own, so that their settings touch no other query of the caller's.
+    `weight` is the size of what travels along an edge, relative to one number. The hops run in a `loop_session`.
     """
     spark = edge_set.edges.sparkSession
     degree = sum((F.col("out_degree" if way == FORWARD else "in_degree") for way in ways), F.lit(0))
@@ -176,9 +183,8 @@ def traversal(edge_set: EdgeSet, ways: Sequence[int] = BOTH_WAYS, weight: float
     arcs = edge_set.edges.selectExpr(
         f"stack({len(ways)}, {', '.join(ends[way] for way in ways)}) AS (id, successor, predecessor)"
     )
-    work = edge_set.size * len(ways) * weight
-    partitions = partitions_for(spark, work, least=MIN_EDGES_PER_TASK, most=MAX_EDGES_PER_TASK)
-    with side_session(spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": partitions}) as loop:
+    with loop_session(spark, edge_set.size * len(ways) * weight) as loop:
+        partitions = int(loop.conf.get("spark.sql.shuffle.partitions"))
         arcs = in_session(loop, arcs)
         if hubs is None:
             lists = [_neighbor_lists(arcs, ["id"])]

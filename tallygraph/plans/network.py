@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygraph.graph import centrality, components
+from tallygraph.graph.blocks import cut_vertices
+from tallygraph.graph.chains import chain_sizes
 from tallygraph.graph.paths import shortest_paths
 from tallygraph.jobs.pages import as_pages, export_graph_metrics, load_graph, refresh_components
 from tallygraph.plans.inputs import export_files, export_graph, stored_graph
@@ -38,6 +40,16 @@ def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_pages(components.bow_tie(stored_graph(spark, data_dir)))
 
 
+def page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of stored pages that have one link in and one link out, such as the parts of a series."""
+    return as_pages(chain_sizes(stored_graph(spark, data_dir).path_edges))
+
+
+def cut_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored pages without which others would lose every connection, and count the pieces they join."""
+    return as_pages(cut_vertices(stored_graph(spark, data_dir).path_edges))
+
+
 def components_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored components with the links added since March 2024, and show which of them grew."""
     graph = stored_graph(spark, data_dir)

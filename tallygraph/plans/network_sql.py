@@ -90,6 +90,22 @@ SELECT page_id,
             ELSE 'detached' END AS region
 FROM components"""
 
+PAGE_CHAINS = f"""
+WITH RECURSIVE {STORED_GRAPH},
+steps AS MATERIALIZED (FROM links WHERE src <> dst),
+chained AS MATERIALIZED (
+    SELECT src FROM steps GROUP BY src HAVING count(*) = 1
+    INTERSECT
+    SELECT dst FROM steps GROUP BY dst HAVING count(*) = 1),
+inner_steps AS MATERIALIZED (FROM steps WHERE src IN (FROM chained) AND dst IN (FROM chained)),
+onwards(page_id, later) AS (
+    SELECT src, src FROM chained
+    UNION
+    SELECT page_id, dst FROM onwards JOIN inner_steps ON src = later)
+SELECT page_id, coalesce(min(later) FILTER (later NOT IN (SELECT src FROM inner_steps)), min(later)) AS chain_end,
+       count(*) OVER (PARTITION BY chain_end) AS chain_length
+FROM onwards GROUP BY page_id QUALIFY chain_length > 1"""
+
 COMPONENTS_REFRESH = f"""
 {_STORED_COMPONENTS},
 old_links AS MATERIALIZED (SELECT DISTINCT src, dst FROM resolved WHERE coalesce(added_at < '2024-03-01', true)),
