@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygraph import plans
+from tallygraph.graph import history
 from tallygraph.graph.model import Graph
 from tallygraph.jobs import census
 from tallygraph.jobs import pages as pages_job
@@ -16,12 +18,14 @@ from tallygraph.learning.boosting import Boosting
 from tallygraph.learning.elastic_net import Penalty
 from tallygraph.session import build_session
 from tallygraph.sources.lines import read_lines
-from tallygraph.sources.topics import message_source, open_topic
+from tallygraph.sources.topics import Topic, client_settings, open_topic
 from tallygraph.storage import child, scratch_scope, write_table
 from tallygraph.streaming import live
 from tallygraph.streaming.batches import BATCH_SIZE
+from tallygraph.streaming.groups import ConsumerGroup
 from tallygraph.streaming.ingest import land_census
 from tallygraph.streaming.runner import Schedule
+from tallygraph.streaming.training_rounds import train_in_rounds
 
 SHOWN_ROWS = 20
 
@@ -40,10 +44,16 @@ OPTIONS = {
     "pages": {"required": True, "help": "tab-separated page files"},
     "links": {"required": True, "help": "comma-separated link files"},
     "n_vertices": {"required": True, "type": int, "help": "the ids below this number are pages, linked or not"},
-    "metrics": {"required": True, "help": "the folder of CSV files that graph-metrics has written"},
+    "metrics": {"required": True, "help": "the CSV file, or folder of CSV files, with the graph metrics"},
     "model": {"required": True, "help": "the folder of the saved model"},
     "quoted": {"action": "store_true", "help": "messages are CSV records with quoting"},
     "per_trigger": {"type": int, "help": "the most files of a folder, or messages of Kafka, in one micro-batch"},
+    "client": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a setting of the topic's client"},
+    "client_file": {"type": Path, "help": "a local file of such settings, which keeps a login off the command line"},
+    "group": {"required": True, "help": "the name of the consumer group"},
+    "message_limit": {"required": True, "type": int, "help": "messages in a training round"},
+    "max_rounds": {"type": int, "help": "stop after this many training rounds"},
+    "since": {"required": True, "type": int, "help": "the version of the store to compare the newest with"},
     "batch_size": {"type": int, "default": BATCH_SIZE, "help": "messages in a batch (%(default)s)"},
     "models": {"type": int, "default": 6, "help": "how many of the first batches get a model (%(default)s)"},
     "trees": {"type": int, "default": Boosting.trees, "help": "boosted trees in a model (%(default)s)"},
@@ -52,6 +62,8 @@ OPTIONS = {
     "l1_share": {"type": float, "default": Penalty.l1_share, "help": "its L1 share (%(default)s)"},
     "every": {"help": "keep running, with a micro-batch at this interval, such as '30 seconds'"},
 }
+# A command with a `topic` takes these options too, and is given the opened topic.
+TOPIC_OPTIONS = ("per_trigger", "client", "client_file")
 
 
 def train_income(spark: SparkSession, input: str, output: str, trees: int, depth: int) -> DataFrame:
@@ -65,72 +77,71 @@ def merge_census(spark: SparkSession, records: str, input: str, output: str) ->
     return merged.groupBy("action").count()
 
 
-def publish(spark: SparkSession, input: str, topic: str) -> None:
+def promote_income(spark: SparkSession, records: str, input: str, model: str, output: str, trees: int, depth: int):
+    """Retrain after a delivery of census files, and publish the new model if it beats the one in use."""
+    stored, lines = spark.read.parquet(records), read_lines(spark, input)
+    return census.promote_income_model(stored, lines, model, output, Boosting(trees, depth))
+
+
+def publish(spark: SparkSession, input: str, topic: Topic) -> None:
     """Publish the data lines of census files, one message each."""
-    print(f"Published {census.publish_lines(read_lines(spark, input), open_topic(topic))} messages.")
+    print(f"Published {census.publish_lines(read_lines(spark, input), topic)} messages.")
+
+
+def consume(spark: SparkSession, topic: Topic, group: str, output: str, every: str | None) -> DataFrame:
+    """Land the messages that a consumer group has not taken yet, in that group's own table."""
+    return ConsumerGroup(spark, output, group).consume(topic, Schedule(every)).summary()
 
 
-def ingest(spark: SparkSession, topic: str, output: str, quoted: bool, every: str | None, per_trigger: int | None):
+def ingest(spark: SparkSession, topic: Topic, output: str, quoted: bool, every: str | None) -> DataFrame:
     """Land the census topic as a typed table, each message once. Run it again to resume."""
-    landing = land_census(message_source(spark, topic, per_trigger), output, Schedule(every), quoted)
-    return landing.messages.groupBy("status").count()
+    return land_census(topic.stream(spark), output, Schedule(every), quoted).messages.groupBy("status").count()
 
 
-def prepare_live(
-    spark: SparkSession, topic: str, output: str, batch_size: int, every: str | None, per_trigger: int | None
-) -> DataFrame:
+def prepare_live(spark: SparkSession, topic: Topic, output: str, batch_size: int, every: str | None) -> DataFrame:
     """Write the features of each batch of the topic as soon as it fills."""
-    return live.prepare_live(message_source(spark, topic, per_trigger), output, batch_size, Schedule(every))
+    return live.prepare_live(topic.stream(spark), output, batch_size, Schedule(every))
 
 
-def relay(spark: SparkSession, input: str, topic: str, output: str, per_trigger: int | None) -> DataFrame:
+def relay(spark: SparkSession, input: str, topic: Topic, output: str) -> DataFrame:
     """Send census files through a new topic into a clean table, and check that nothing was lost."""
-    return census.relay_census(read_lines(spark, input), open_topic(topic, per_trigger), output)
+    return census.relay_census(read_lines(spark, input), topic, output)
 
 
-def train_batches(
-    spark: SparkSession,
-    topic: str,
-    output: str,
-    batch_size: int,
-    models: int,
-    trees: int,
-    depth: int,
-    per_trigger: int | None,
-) -> DataFrame:
+def train_batches(spark: SparkSession, topic: Topic, output: str, batch_size: int, models: int, trees: int, depth: int):
     """Train a classifier on each of the topic's first batches, and score them all on the last batch."""
-    messages = message_source(spark, topic, per_trigger)
-    metrics = census.train_batch_models(messages, output, batch_size, models, Boosting(trees, depth))
+    metrics = census.train_batch_models(topic.stream(spark), output, batch_size, models, Boosting(trees, depth))
     return metrics.where("role != 'unused'").orderBy("batch_id")
 
 
-def score(
+def train_rounds(
     spark: SparkSession,
-    records: str,
-    topic: str,
+    topic: Topic,
     output: str,
+    message_limit: int,
+    batch_size: int,
+    max_rounds: int | None,
     trees: int,
     depth: int,
     every: str | None,
-    per_trigger: int | None,
 ) -> DataFrame:
+    """After every so many messages, train a classifier on each batch of them and score it on their last batch."""
+    params, schedule = Boosting(trees, depth), Schedule(every)
+    metrics = train_in_rounds(topic.stream(spark), output, message_limit, batch_size, params, schedule, max_rounds)
+    return metrics.orderBy("round_no", "batch_no")
+
+
+def score(spark: SparkSession, records: str, topic: Topic, output: str, trees: int, depth: int, every: str | None):
     """Score the topic with a classifier that is trained once on the stored table."""
-    stored, messages = spark.read.parquet(records), message_source(spark, topic, per_trigger)
-    return census.score_topic(stored, messages, output, Boosting(trees, depth), Schedule(every))
+    stored = spark.read.parquet(records)
+    return census.score_topic(stored, topic.stream(spark), output, Boosting(trees, depth), Schedule(every))
 
 
 def score_live(
-    spark: SparkSession,
-    topic: str,
-    output: str,
-    majority: str | None,
-    batch_size: int,
-    every: str | None,
-    per_trigger: int | None,
+    spark: SparkSession, topic: Topic, output: str, majority: str | None, batch_size: int, every: str | None
 ) -> DataFrame:
     """Score the topic with a classifier that is retrained whenever a batch fills."""
-    messages = message_source(spark, topic, per_trigger)
-    return live.refresh_and_score(messages, output, majority, batch_size, schedule=Schedule(every))
+    return live.refresh_and_score(topic.stream(spark), output, majority, batch_size, schedule=Schedule(every))
 
 
 def load_graph(spark: SparkSession, store: str, page_files: str | None, link_files: str | None) -> DataFrame:
@@ -143,6 +154,17 @@ def load_links(spark: SparkSession, links: str, n_vertices: int, store: str) ->
     return pages_job.load_link_graph(read_lines(spark, links), n_vertices, store).vertices
 
 
+def update_graph(spark: SparkSession, store: str, pages: str, links: str) -> DataFrame:
+    """Merge an export into a graph store, as its next version. Readers of the present one are not disturbed."""
+    return pages_job.update_graph(store, read_lines(spark, pages), read_lines(spark, links)).vertices
+
+
+def graph_changes(spark: SparkSession, store: str, since: int, output: str) -> DataFrame:
+    """Write, for each page, how it and its links have changed since an earlier version of the store."""
+    changes = history.graph_changes(Graph.load(spark, store, since), Graph.load(spark, store))
+    return write_table(pages_job.as_pages(changes), child(output, "graph_changes")).groupBy("change").count()
+
+
 def graph_metrics(spark: SparkSession, store: str, output: str, page_files: str | None, link_files: str | None):
     """Write every page's degrees, strong component, betweenness and closeness as CSV."""
     return pages_job.export_graph_metrics(_graph(spark, store, page_files, link_files), output)
@@ -166,6 +188,16 @@ def refit_edits(spark: SparkSession, pages: str, metrics: str, output: str, pena
     return pages_job.predict_edits_from_metrics(read_lines(spark, pages), metrics, output, [Penalty(penalty, l1_share)])
 
 
+def positional_metrics(spark: SparkSession, store: str, output: str) -> None:
+    """Write the graph metrics of a store as CSV without an id column, by ascending page id."""
+    pages_job.export_positional_metrics(Graph.load(spark, store), child(output, "graph_metrics"))
+
+
+def refit_by_position(spark: SparkSession, pages: str, metrics: str, output: str, penalty: float, l1_share: float):
+    """Fit and score the elastic net from page files and graph metrics without ids, which are paired by position."""
+    return pages_job.predict_edits_by_position(read_lines(spark, pages), metrics, output, Penalty(penalty, l1_share))
+
+
 def train_edits(spark: SparkSession, store: str, model: str, penalty: float, l1_share: float) -> None:
     """Fit edit counts on the attributes and degrees of a stored graph, and save the model."""
     pages_job.train_edit_model(Graph.load(spark, store), model, Penalty(penalty, l1_share))
@@ -185,18 +217,25 @@ def query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
 COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
     train_income,
     merge_census,
+    promote_income,
     publish,
+    consume,
     ingest,
     prepare_live,
     relay,
     train_batches,
+    train_rounds,
     score,
     score_live,
     load_graph,
     load_links,
+    update_graph,
+    graph_changes,
     graph_metrics,
     predict_edits,
     refit_edits,
+    positional_metrics,
+    refit_by_position,
     train_edits,
     score_edits,
     query,
@@ -207,6 +246,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result. Its scratch files are removed afterwards."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
+    if "topic" in options:
+        options["topic"] = _topic(options["topic"], *map(options.pop, TOPIC_OPTIONS))
     spark = SparkSession.getActiveSession() or build_session(f"tallygraph {command.__name__}")
     with scratch_scope():
         result = command(spark, **options)
@@ -220,11 +261,17 @@ def _parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
-        for name in list(inspect.signature(command).parameters)[1:]:
+        names = list(inspect.signature(command).parameters)[1:]
+        for name in [*names, *(TOPIC_OPTIONS if "topic" in names else ())]:
             own.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])
     return parser
 
 
+def _topic(location: str, per_trigger: int | None, client: Sequence[str], client_file: Path | None) -> Topic:
+    from_file = client_file.read_text().splitlines() if client_file else []
+    return open_topic(location, per_trigger, client_settings([*from_file, *client]))
+
+
 def _graph(spark: SparkSession, store: str, page_files: str | None, link_files: str | None) -> Graph:
     if (page_files is None) != (link_files is None):
         raise SystemExit("Give both --page-files and --link-files, or neither to reuse the store.")
