@@ -1,12 +1,14 @@
 """Finding benchmark items inside documents, by the SimHash of item-sized windows.
 
-Texts are compared as bags of word shingles, without regard to case or punctuation. A shingle weighs as many bytes
-as its words have, each time it occurs, so that runs of short common words count least. Every window of a document
-that has as many shingles as some item is fingerprinted and looked up in a multi-index of the items of that size,
-which returns all within the radius. The exact weighted Jaccard similarity then decides. The only windows skipped
-are those whose weight lies too much outside the benchmark for any item to pass that last step.
-
-A null text counts as empty. Documents and items with fewer words than a shingle match nothing. A document shorter
+Texts are compared word by word, without regard to case or punctuation. In scripts that are written without spaces,
+each character is a word. Every window of a document that has as many words as some item is fingerprinted and looked
+up in a multi-index of the items of that size, which returns all within the radius. The exact similarity then decides.
+It is the weight of the shingles that window and item share, over that of all the item's, where shingles weigh the
+bytes of the words that they cover. One changed word thus costs its own weight, and not that of five shingles. The only
+windows skipped are those with too little weight on the benchmark's shingles for any item to pass that last step.
+
+An item with fewer words than a shingle is one shingle, and is found wherever it stands whole; so an item of one common
+word condemns most documents. A null text counts as empty, and a text without words matches nothing. A document shorter
 than an item is one window, and texts of any length are searched whole. Of equally similar windows the first is
 reported. Repeated rows are each reported or each removed, an empty table on either side gives no match, and other
 columns are never read.
@@ -23,11 +25,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import column
-from tallygraph.llm.arrays import expand, expand_in_blocks, mix, row_numbers, running_total
+from tallygraph.llm.arrays import expand, expand_in_blocks, mix, running_total
 from tallygraph.llm.hamming import segments
 from tallygraph.llm.tasks import lists, over_texts, records, text_of
 from tallygraph.llm.words import folded_words
@@ -38,42 +41,51 @@ INDEX_BYTES = 8 << 20
 
 _BLOCKS = 8
 _ITEM_OVERHEAD = 100
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
 class Matching:
-    """A window at the least similarity lies about 10 bits from its item, so a radius of 15 finds nearly all."""
+    """A window at the least similarity lies about 13 bits from its item, and one with a single edit about 5."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 15
 
 
-class Shingles(NamedTuple):
+class Passages(NamedTuple):
+    """The words of some texts: their `hashes`, the running total of their `letters`, and the `bounds` of the texts."""
+
     hashes: np.ndarray
-    weights: np.ndarray
+    letters: np.ndarray
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, width: int) -> Shingles:
-        words = folded_words(texts)
-        counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
-        _, first = expand(words.bounds[:-1], words.bounds[:-1] + counts)
-        hashes = rolled = words.hashes()
+    def of(cls, texts: pa.Array) -> Passages:
+        words = folded_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+        return cls(words.hashes(), running_total(words.ends - words.starts), words.bounds)
+
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every shingle."""
+        _, first = expand(self.bounds[:-1], np.maximum(self.bounds[1:] - width + 1, self.bounds[:-1]))
+        rolled = self.hashes
         for step in range(1, width):
-            rolled = rolled[:-1] * 0x100000001B3 + hashes[step:]
-        letters = running_total(words.ends - words.starts)
-        return cls(mix(rolled[first]), letters[first + width] - letters[first], running_total(counts))
+            rolled = rolled[:-1] * 0x100000001B3 + self.hashes[step:]
+        return first, mix(rolled[first])
+
+    def weigh(self, owner: np.ndarray, first: np.ndarray, width: int, n_owners: int) -> np.ndarray:
+        """For each owner, the bytes of the words that its shingles cover. They are given in ascending order."""
+        covered_until = np.where(np.diff(owner, prepend=-1) == 0, np.roll(first, 1) + width, 0)
+        added = self.letters[first + width] - self.letters[np.maximum(first, covered_until)]
+        return np.bincount(owner, added, n_owners)
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The weighted SimHash of ranges of shingles, from prefix sums over those that any range covers."""
-        edges = np.bincount(starts, minlength=len(self.hashes) + 1) - np.bincount(ends, minlength=len(self.hashes) + 1)
-        covered = np.flatnonzero(np.cumsum(edges))
-        hashes, weights = self.hashes[covered], self.weights[covered]
-        starts, ends = np.searchsorted(covered, starts), np.searchsorted(covered, ends)
+        """The SimHash of ranges of words, from prefix sums over those that any range covers."""
+        covered = np.flatnonzero(_covered(starts, ends, len(self.hashes)))
+        hashes, starts, ends = self.hashes[covered], np.searchsorted(covered, starts), np.searchsorted(covered, ends)
         prints = np.zeros(len(starts), np.uint64)
         for bit in range(64):
-            votes = running_total(np.where((hashes >> bit) & 1, weights, -weights))
+            votes = running_total(np.where((hashes >> bit) & 1, 1, -1))
             prints |= (votes[ends] > votes[starts]).astype(np.uint64) << bit
         return prints
 
@@ -82,60 +94,73 @@ class ItemIndex:
     """Benchmark items, ready to be searched for. Called with texts, it gives the best window per text and item."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, matching: Matching):
-        shingles = Shingles.of(texts, matching.shingle_words)
-        sizes, owner = np.diff(shingles.bounds), row_numbers(shingles.bounds)
-        self.ids, self.matching = ids, matching
-        self.weights = np.diff(running_total(shingles.weights)[shingles.bounds])
-        self.prints = shingles.fingerprints(shingles.bounds[:-1], shingles.bounds[1:])
-        self.sizes = np.unique(sizes[sizes > 0])
-        self.lightest = self.weights[sizes > 0].min(initial=np.iinfo(np.int64).max)
-
-        codes, hashes = pd.factorize(shingles.hashes)
-        self.shingles = pd.Index(hashes)
-        self.held, pair = np.unique(owner << 32 | codes, return_inverse=True)
-        self.held_weights = np.bincount(pair, shingles.weights)
-
-        # The balls are spread on the side of the items, so that a window needs one lookup for each block.
-        self.blocks, items = segments(matching.radius, _BLOCKS), np.flatnonzero(sizes).astype(np.int32)
-        slots = self._slots(self.prints[items], sizes[items])
-        slots = np.concatenate([slot ^ flip for slot, block in zip(slots, self.blocks) for flip in block.flips])
-        self.slot_bounds = running_total(np.bincount(slots, minlength=len(self.sizes) * _BLOCKS << 8))
-        self.slot_items = np.resize(items, len(slots))[np.argsort(slots)]
+        widths = np.minimum(np.diff(Passages.of(texts).bounds), matching.shingle_words)
+        self.ids, self.searches = ids, []
+        for width in np.unique(widths[widths > 0]).tolist():
+            own = np.flatnonzero(widths == width)
+            self.searches.append((own, WindowSearch(Passages.of(texts.take(own)), width, matching)))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        shingles = Shingles.of(texts, self.matching.shingle_words)
-        codes = self.shingles.get_indexer(shingles.hashes)
-        found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
-        for starts, ends, sizes in self._windows(shingles, codes >= 0):
-            for window, item in self._within_radius(shingles.fingerprints(starts, ends), sizes):
-                similarity = self._similarity(shingles, codes, starts[window], ends[window], item)
-                passed = similarity >= self.matching.min_similarity
-                found.append((starts[window[passed]], ends[window[passed]], item[passed], similarity[passed]))
+        passages, found = Passages.of(texts), [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
+        for own, search in self.searches:
+            found += [(starts, ends, own[item], similarity) for starts, ends, item, similarity in search(passages)]
         starts, ends, item, similarity = map(np.concatenate, zip(*found))
-        text = np.searchsorted(shingles.bounds, starts, "right") - 1
+        text = np.searchsorted(passages.bounds, starts, "right") - 1
         order = np.lexsort((starts, -similarity, item, text))
         best = order[np.diff(text[order] << 32 | item[order], prepend=-1) != 0]
         matches = records(
             item_id=self.ids.take(item[best]),
             similarity=similarity[best],
-            first_word=(starts - shingles.bounds[text])[best],
-            n_words=(ends - starts)[best] + self.matching.shingle_words - 1,
+            first_word=(starts - passages.bounds[text])[best],
+            n_words=(ends - starts)[best],
         )
         return lists(np.searchsorted(text[best], np.arange(len(texts) + 1)), matches)
 
-    def _windows(self, shingles: Shingles, known: np.ndarray, at_once: int = 100_000) -> Iterator[tuple]:
-        """Starts, ends and item sizes of the windows with enough weight on the benchmark's shingles to be similar."""
-        least = self.matching.min_similarity - 1e-9
-        weight, known_weight = running_total(shingles.weights), running_total(shingles.weights * known)
-        suspects = np.flatnonzero(np.diff(known_weight[shingles.bounds]) >= least * self.lightest)
-        text, starts = expand(shingles.bounds[suspects], shingles.bounds[suspects + 1])
-        limits, opens_text = shingles.bounds[suspects + 1][text], starts == shingles.bounds[suspects][text]
-        batch = []
-        for size in self.sizes[::-1]:
+
+class WindowSearch:
+    """The multi-index of the items whose shingles have one `width`."""
+
+    def __init__(self, items: Passages, width: int, matching: Matching):
+        self.items, self.width, self.matching = items, width, matching
+        self.shingles = pd.Index(np.unique(items.shingles(width)[1]))
+        self.codes, self.weights = self._codes(items), np.diff(items.letters[items.bounds])
+        self.prints, sizes = items.fingerprints(items.bounds[:-1], items.bounds[1:]), np.diff(items.bounds)
+        lightest = pd.Series(self.weights).groupby(sizes).min()
+        self.sizes, self.needed = lightest.index.to_numpy(), (matching.min_similarity - 1e-9) * lightest.to_numpy()
+
+        # The balls are spread on the side of the items, so that a window needs one lookup for each block.
+        self.blocks = segments(matching.radius, _BLOCKS)
+        slots = self._slots(self.prints, sizes)
+        slots = np.concatenate([slot ^ flip for slot, block in zip(slots, self.blocks) for flip in block.flips])
+        self.slot_bounds = running_total(np.bincount(slots, minlength=len(self.sizes) * _BLOCKS << 8))
+        self.slot_items = np.resize(np.arange(len(sizes), dtype=np.int32), len(slots))[np.argsort(slots)]
+
+    def __call__(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """The start, end, item and similarity of every window that passes."""
+        codes = self._codes(passages)
+        for starts, ends, sizes in self._windows(passages, np.flatnonzero(codes >= 0)):
+            for window, item in self._within_radius(passages.fingerprints(starts, ends), sizes):
+                similarity = self._similarity(passages, codes, starts[window], ends[window], item)
+                passed = similarity >= self.matching.min_similarity
+                yield starts[window[passed]], ends[window[passed]], item[passed], similarity[passed]
+
+    def _codes(self, passages: Passages) -> np.ndarray:
+        """For each word, which of the items' shingles starts there, or -1."""
+        (first, hashes), codes = passages.shingles(self.width), np.full(len(passages.hashes), -1)
+        codes[first] = self.shingles.get_indexer(hashes)
+        return codes
+
+    def _windows(self, passages: Passages, known: np.ndarray, at_once: int = 100_000) -> Iterator[tuple]:
+        """Starts, ends and item sizes of the windows with enough weight on the `known` shingles to be similar."""
+        bounds, least = passages.bounds, self.needed.min()
+        weight = running_total(np.diff(passages.letters) * _covered(known, known + self.width, len(passages.hashes)))
+        suspects = np.flatnonzero(np.diff(weight[bounds]) >= least)
+        text, starts = expand(bounds[suspects], bounds[suspects + 1])
+        limits, opens_text, batch = bounds[suspects + 1][text], starts == bounds[suspects][text], []
+        for size, needed in zip(self.sizes[::-1], self.needed[::-1]):
             ends = np.minimum(starts + size, limits)
-            shared = known_weight[ends] - known_weight[starts]
-            alive = shared >= least * self.lightest
-            fits = alive & (shared >= least * (weight[ends] - weight[starts])) & (opens_text | (ends == starts + size))
+            shared = weight[ends] - weight[starts]
+            alive, fits = shared >= least, (shared >= needed) & (opens_text | (ends == starts + size))
             batch.append((starts[fits], ends[fits], np.full(fits.sum(), size)))
             starts, limits, opens_text = starts[alive], limits[alive], opens_text[alive]
             if size == self.sizes[0] or sum(len(part[0]) for part in batch) >= at_once:
@@ -159,18 +184,16 @@ class ItemIndex:
                 yield portion >> 32, portion & 0xFFFFFFFF
 
     def _similarity(
-        self, shingles: Shingles, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, item: np.ndarray
+        self, passages: Passages, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, item: np.ndarray
     ) -> np.ndarray:
-        """The weight that window and item share, over the weight that either has."""
-        pair, position = expand(starts, ends)
-        total = np.bincount(pair, shingles.weights[position], len(item))
-        pair, position = pair[codes[position] >= 0], position[codes[position] >= 0]
-        distinct, which = np.unique(pair << 32 | codes[position], return_inverse=True)
-        wanted = item[distinct >> 32] << 32 | distinct & 0xFFFFFFFF
-        at = np.minimum(np.searchsorted(self.held, wanted), len(self.held) - 1)
-        in_both = np.minimum(np.bincount(which, shingles.weights[position]), self.held_weights[at])
-        shared = np.bincount(distinct >> 32, in_both * (self.held[at] == wanted), len(item))
-        return shared / (total + self.weights[item] - shared)
+        """The shared shingles are weighed in the window and in the item, and the lesser weight counts."""
+        pair, here = expand(starts, np.maximum(ends - self.width + 1, starts))
+        item_pair, there = expand(self.items.bounds[item], self.items.bounds[item + 1] - self.width + 1)
+        seen, wanted = pair << 32 | codes[here] + 1, item_pair << 32 | self.codes[there] + 1
+        is_wanted, is_seen = np.isin(seen, wanted), np.isin(wanted, seen)
+        in_window = passages.weigh(pair[is_wanted], here[is_wanted], self.width, len(item))
+        in_item = self.items.weigh(item_pair[is_seen], there[is_seen], self.width, len(item))
+        return np.minimum(in_window, in_item) / self.weights[item]
 
 
 def find_benchmark_matches(
@@ -201,3 +224,8 @@ def _matches_by_part(items: DataFrame, matching: Matching, text: str) -> Iterato
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == number).toArrow().sort_by("item_id")
         index = ItemIndex(part["item_id"].combine_chunks(), part["text"].combine_chunks(), matching)
         yield over_texts(items.sparkSession, index, returns, text_of(text))
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of `n` positions lie in any of the ranges."""
+    return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0

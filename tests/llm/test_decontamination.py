@@ -2,7 +2,6 @@
 
 import random
 import re
-from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -16,23 +15,21 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 ITEMS = [prose(500 + n, length) for n, length in enumerate([5, 14, 14, 30, 60, 90])] + ["ba ko ri sa " * 6]
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", text.lower())
-    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-
-
-def weights(bag):
-    return Counter({shingle: n * len("".join(shingle).encode()) for shingle, n in Counter(bag).items()})
+def shared_weight(words, others):
+    """The bytes of the words that lie in a shingle of five which the others have too."""
+    known = {tuple(others[at : at + 5]) for at in range(len(others) - 4)}
+    covered = {at + step for at in range(len(words)) if tuple(words[at : at + 5]) in known for step in range(5)}
+    return sum(len(words[at].encode()) for at in covered)
 
 
 def best_windows(text):
     """Item, similarity and first word, by comparing every window with every item."""
-    own, found = shingles(text), []
-    for number, item in enumerate(map(shingles, ITEMS)):
-        windows = [weights(own[at : at + len(item)]) for at in range(max(len(own) - len(item) + 1, 1))]
-        similar = [(window & weights(item)).total() / (window | weights(item)).total() for window in windows]
-        if max(similar) >= 0.8:
-            found.append((number, pytest.approx(max(similar)), similar.index(max(similar))))
+    (own, *items), found = (re.findall(r"[^\W_]+", passage.lower()) for passage in (text, *ITEMS)), []
+    for number, item in enumerate(items):
+        windows = [own[at : at + len(item)] for at in range(max(len(own) - len(item) + 1, 1))]
+        shared = [min(shared_weight(window, item), shared_weight(item, window)) for window in windows]
+        if (similarity := max(shared) / shared_weight(item, item)) >= 0.8:
+            found.append((number, pytest.approx(similarity), shared.index(max(shared))))
     return found
 
 
@@ -45,8 +42,8 @@ def damaged_copies():
         yield " ".join([prose(seed, draw.randrange(2) * 20), *words, prose(-seed, draw.randrange(2) * 9)])
 
 
-def search(texts, matching):
-    index = ItemIndex(pa.array(range(len(ITEMS))), pa.array(ITEMS), matching)
+def search(texts, matching, items=ITEMS):
+    index = ItemIndex(pa.array(range(len(items))), pa.array(items), matching)
     return [[tuple(match.values())[:3] for match in matches] for matches in index(pa.array(texts)).to_pylist()]
 
 
@@ -67,21 +64,42 @@ def test_only_windows_within_the_radius_are_candidates():
     assert [len(found) for found in search(texts, Matching(radius=0))] == [1, 0]
 
 
+def test_short_items_and_items_without_spaces_are_found():
+    # The questions are made up for the test.
+    items = ["Quux", "Why so?", "What is 2+2", "今天天气很好。我们去公园散步吧。", "猫", "วันนี้อากาศดีมาก", "?!"]
+    texts = [f"{prose(n, 9)}{gap}{item}{gap}{prose(-n, 9)}" for n, item in enumerate(items) for gap in (" ", "说")]
+    found = search([*texts, *items, "what is 2+3 why quuxes so", "他说今天天气很好，我们去公园跑步吧"], Matching(), items)
+    expected = [[n] if n < 6 else [] for n in [*sorted(2 * list(range(7))), *range(7)]]
+    assert [[match[0] for match in matches] for matches in found] == [*expected, [], []]
+
+
+@pytest.mark.parametrize(("n_removed", "added"), [(1, ["other"]), (0, ["other"]), (1, [])], ids=str)
+def test_planted_sample_items_are_found_after_an_edit(sql, n_removed, added):
+    items, draw, planted = [text for (text,) in sql.sql("SELECT text FROM benchmark").fetchall()], random.Random(1), []
+    for number, words in enumerate(map(str.split, items)):
+        at = draw.randrange(len(words))
+        planted.append(" ".join([prose(number), *words[:at], *added, *words[at + n_removed :], prose(-number)]))
+    found = [[match[0] for match in matches] for matches in search(planted, Matching(), items)]
+    assert all(matches in ([], [number]) for number, matches in enumerate(found))
+    assert sum(map(len, found)) >= 0.9 * len(items)
+
+
 @pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 1200])
 def test_leaks_are_reported_and_removed(spark, monkeypatch, index_bytes):
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
-    items = [*enumerate(ITEMS), (3, ITEMS[3]), (50, None), (51, "one"), (None, "Große Straße an der weißen Küste")]
+    items = [*enumerate(ITEMS), (3, ITEMS[3]), (50, None), (51, "two"), (None, "Große Straße an der weißen Küste")]
     items = small_table(spark, items, "item_id bigint, text string")
     leaks = [
         (20, f"{prose(1, 20_000)} {ITEMS[3]}"),
         (21, "!! ".join(ITEMS[4].upper().split())),
         (22, f"{ITEMS[1]}\n{ITEMS[1]}\n“{ITEMS[2]}”"),
         (None, "GROSSE STRASSE AN DER WEISSEN KÜSTE"),
+        (23, "One, TWO!"),
     ]
     clean = [*enumerate(ODD_TEXTS), (20, prose(2)), (30, ITEMS[5][: len(ITEMS[5]) // 2])]
     docs = documents(spark, [*leaks, leaks[1], *clean], ["item_id", "similarity"])
     expected = [(20, 3, 1.0, 20_000, 30), (22, 1, 1.0, 0, 14), (22, 2, 1.0, 28, 14), (None, None, 1.0, 0, 6)]
-    assert_rows(rows(find_benchmark_matches(docs, items)), [*expected, *[(21, 4, 1.0, 0, 60)] * 2])
+    assert_rows(rows(find_benchmark_matches(docs, items)), [*expected, (23, 51, 1.0, 1, 1), *[(21, 4, 1.0, 0, 60)] * 2])
     assert rows(remove_contaminated(docs, items)) == rows(documents(spark, clean, ["item_id", "similarity"]))
 
 
