@@ -1,61 +1,124 @@
-"""What licence notices look like: the templates that confirm a finding, and that the classifier learns from."""
+"""What licence notices look like: the templates that confirm a finding, and the sentences that train the classifier."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
 
-class Template(NamedTuple):
+class License(NamedTuple):
+    """A notice gives one of the `names`, and perhaps one of the `versions`, which then extends the SPDX identifier."""
+
+    family: str
+    spdx: str
+    names: tuple[str, ...]
+    versions: tuple[str, ...] = ()
+
+
+class Statement(NamedTuple):
     family: str
-    license: str
+    spdx: str
     text: str
 
 
+PROPRIETARY = "proprietary"
+
 # Families, from the most restrictive to the least.
 FAMILIES = (
-    "proprietary", "CC-BY-NC", "CC-BY-ND", "AGPL", "GPL", "CC-BY-SA", "LGPL", "MPL", "CC-BY", "Apache", "BSD", "MIT",
+    PROPRIETARY, "CC-BY-NC", "CC-BY-ND", "AGPL", "GPL", "CC-BY-SA", "LGPL", "MPL", "CC-BY", "Apache", "BSD", "MIT",
     "public-domain",
 )
 
-# Family, SPDX identifier (without a version where the notice gives none), and the ways in which a notice names it.
-_NAMES = (
-    ("MIT", "MIT", ("the MIT License", "an MIT-style license")),
-    ("Apache", "Apache-2.0", ("the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache License 2.0")),
-    ("BSD", "BSD", ("the BSD License", "a BSD-style license")),
-    ("BSD", "BSD-2-Clause", ("the BSD 2-Clause License",)),
-    ("BSD", "BSD-3-Clause", ("the BSD 3-Clause License",)),
-    ("MPL", "MPL-2.0", ("the Mozilla Public License, v. 2.0", "the Mozilla Public License, version 2.0")),
-    ("GPL", "GPL", ("the GNU General Public License", "the GNU GPL")),
-    ("GPL", "GPL-2.0", ("the GNU General Public License, version 2", "the GPLv2")),
-    ("GPL", "GPL-3.0", ("the GNU General Public License, version 3", "the GPLv3")),
-    ("LGPL", "LGPL", ("the GNU Lesser General Public License", "the GNU LGPL")),
-    ("AGPL", "AGPL-3.0", ("the GNU Affero General Public License", "the GNU AGPL")),
-    ("CC-BY", "CC-BY-4.0", ("CC BY 4.0", "a Creative Commons Attribution 4.0")),
-    ("CC-BY-SA", "CC-BY-SA-4.0", ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0")),
-    ("CC-BY-NC", "CC-BY-NC-4.0", ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0")),
-    ("CC-BY-NC", "CC-BY-NC-SA-4.0", ("CC BY-NC-SA 4.0",)),
-    ("CC-BY-NC", "CC-BY-NC-ND-4.0", ("CC BY-NC-ND 4.0",)),
-    ("CC-BY-ND", "CC-BY-ND-4.0", ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0")),
-    ("public-domain", "CC0-1.0", ("CC0 1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication")),
+# The conditions of Creative Commons licences, abbreviated and in full.
+_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+
+
+def _creative_commons(conditions: str) -> License:
+    in_full = "-".join(_CONDITIONS[condition] for condition in conditions.split("-"))
+    names = (f"CC {conditions}", f"Creative Commons {conditions}", f"Creative Commons {in_full}", f"CC {in_full}")
+    return License(f"CC-{conditions[:5]}", f"CC-{conditions}", names, ("1.0", "2.0", "2.5", "3.0", "4.0"))
+
+
+LICENSES = (
+    License("MIT", "MIT", ("MIT License", "MIT-style", "under MIT", "under the MIT")),
+    License("Apache", "Apache", ("Apache License", "Apache Software License", "under Apache")),
+    License("Apache", "Apache-2.0", ("Apache License, Version 2.0", "Apache 2.0")),
+    License("BSD", "BSD", ("BSD",), ("2-Clause", "3-Clause")),
+    License("MPL", "MPL", ("Mozilla Public License", "MPL"), ("1.1", "2.0")),
+    License("GPL", "GPL", ("GNU General Public License", "GNU GPL", "GPL"), ("2.0", "3.0")),
+    License("LGPL", "LGPL", ("GNU Lesser General Public License", "LGPL"), ("2.1", "3.0")),
+    License("AGPL", "AGPL", ("GNU Affero General Public License", "AGPL"), ("3.0",)),
+    License("public-domain", "CC0-1.0", ("CC0", "Creative Commons Zero")),
+    *map(_creative_commons, ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
 )
 
-# The words that stand before such a name.
-_GRANTS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
+# A name is confirmed only in a paragraph that also has one of these.
+GRANTS = ("under", "licensed", "governed by", "covered by", "subject to", "terms of")
 
 # Notices with a wording of their own, most of them from the texts of the licences.
-_FIXED = (
-    Template("proprietary", "all-rights-reserved", "All rights reserved."),
-    Template("proprietary", "all-rights-reserved", "Alle Rechte vorbehalten."),
-    Template("proprietary", "all-rights-reserved", "Tous droits réservés."),
-    Template("proprietary", "all-rights-reserved", "Todos los derechos reservados."),
-    Template("MIT", "MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    Template("BSD", "BSD", "Redistribution and use in source and binary forms, with or without modification"),
-    Template("public-domain", "Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("public-domain", "public-domain", "This work is dedicated to the public domain."),
+STATEMENTS = (
+    Statement(PROPRIETARY, "all-rights-reserved", "All rights reserved."),
+    Statement(PROPRIETARY, "all-rights-reserved", "Alle Rechte vorbehalten."),
+    Statement(PROPRIETARY, "all-rights-reserved", "Tous droits réservés."),
+    Statement(PROPRIETARY, "all-rights-reserved", "Todos los derechos reservados."),
+    Statement("MIT", "MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+    Statement("BSD", "BSD", "Redistribution and use in source and binary forms, with or without modification"),
+    Statement("public-domain", "Unlicense", "This is free and unencumbered software released into the public domain."),
+    Statement("public-domain", "public-domain", "This work is dedicated to the public domain."),
 )
 
-# Sentences, made up for training, that use the words of notices without being one.
+# Patterns and their replacements, which give lower-case text one spelling and remove a grant that is denied.
+SPELLINGS = (
+    (r"(?:spdx-)?license(?:-identifier)?\s*:", "licensed under "),
+    (r"non[- ]commercial", "noncommercial"),
+    (r"share[- ]alike", "sharealike"),
+    (r"\bno[- ]?deriv(?:s|atives|ative works)", "noderivatives"),
+    (r"gplv(?=\d)", "gpl "),
+    (
+        r"(?:\bnot|n't|\bnever|\bno longer)\s+(?:licensed|released|distributed|available|covered|under)\b"
+        r"(?s:.*?)(?=[.;]\s|\bbut\b|\Z)",
+        " ",
+    ),
+)
+
+# The same for comparing names, on words that are joined by single spaces. Whatever stands between a name and its
+# version goes, and a word that decides between licences is tied to its neighbour, so that a name without it fails.
+NAME_FORMS = (
+    (r"(?: (?:license|as published by the free software foundation|either|version|v)){1,4}(?= [1-4] )", ""),
+    (r"(?<= [1-4]) 0(?= )", ""),
+    (r" (?=(?:nc|sa|nd|noncommercial|sharealike|noderivatives) )", "+"),
+    (r"(?<=lesser|affero) ", "+"),
+)
+
+# Sentences, made up for training, that grant a licence.
+WORDINGS = (
+    "This work is licensed under a {} International License.",
+    "Licensed under the {}; you may not use this file except in compliance with it.",
+    "Released under {}.",
+    "The package is distributed under the {}, see the file COPYING for details.",
+    "Except where otherwise noted, content on this site is made available under {}.",
+    "You can redistribute it and/or modify it under the terms of the {}.",
+    "License: {}",
+    "Use of this source code is governed by a {} license that can be found in the LICENSE file.",
+    "This Source Code Form is subject to the terms of the {}.",
+    "All examples were published under the {} by their authors.",
+    "Text is available under the {}; additional terms may apply.",
+    "The code is licensed under the {} and the data under other terms.",
+    "These images are covered by the {}.",
+    "An open access article, provided under the terms of the {} license, which permits reuse.",
+    "We share our results under a {} license.",
+    "Copyright 2021 The Authors. Licensed under {}.",
+    "You may copy and adapt it under {}.",
+    "The software is free and open source, offered under the {}.",
+)
+
+# Sentences, made up for training, that speak of a licence or use the words of notices without being one.
 NOT_NOTICES = (
+    "We compared the {} with other licenses.",
+    "What is the difference between the {} and its rivals?",
+    "The history of the {} began long ago.",
+    "Critics say that the {} is too long.",
+    "Which license to choose is a hard question.",
+    "The {} is under discussion in the forum.",
     "She renewed her driving license last week.",
     "The bar is licensed to sell wine under the new rules.",
     "The prisoner was released under the terms of the treaty.",
@@ -67,16 +130,5 @@ NOT_NOTICES = (
     "Creative work is common in this domain.",
     "Permission was granted to any person who asked.",
     "The software is free of charge and in wide use.",
-    "Which license to choose is a hard question.",
-)
-
-TEMPLATES = (
-    *(
-        Template(family, spdx, f"{grant} {name}")
-        for family, spdx, names in _NAMES
-        for name in names
-        for grant in _GRANTS
-    ),
-    *(Template(family, spdx, f"SPDX-License-Identifier: {spdx}") for family, spdx, _ in _NAMES),
-    *_FIXED,
+    "The island is governed by a council and subject to its laws.",
 )

@@ -1,12 +1,13 @@
 """Finding licence notices, with DataFrame functions alone and without a shuffle.
 
-Multinomial logistic regression on sparse word n-grams gives each paragraph a licence family, or calls it unknown.
-Its probabilities are calibrated on held-out examples. A prediction becomes a finding only if the paragraph also
-holds nearly all the word pairs of one of that family's templates, which then names the licence. Paragraphs that
-lack the words to be confirmed by any template are not scored, which changes no result.
-
-A null or empty text has no finding. Texts of any length are scanned whole. Of equally similar templates the
-longest names the licence, and of a document's families the most restrictive comes first. Every row gets its own
+Multinomial logistic regression on sparse word n-grams scores each paragraph for every licence family and for an
+unknown class. It is calibrated on wordings that it was not trained on. Each family that beats the unknown class is
+compared with its templates, so one paragraph can have several findings. A template confirms it if the paragraph grants
+the licence by its whole name, or holds nearly all the word pairs of a statement from its text. A grant that is denied
+counts for nothing. Paragraphs that lack the words to be confirmed are not scored, which changes no result.
+
+A null or empty text has no finding. Texts of any length are scanned whole. Of equally similar templates the most
+specific names the licence, and of a document's families the most restrictive comes first. Every row gets its own
 result, repeated or not, an empty table gives an empty result, and an input column named like a result column is
 replaced.
 """
@@ -14,8 +15,8 @@ replaced.
 from __future__ import annotations
 
 import json
+import random
 import re
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -27,8 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import column, evaluated_once
-from tallygraph.llm.license_notices import FAMILIES, NOT_NOTICES, TEMPLATES
-from tallygraph.llm.sampling import bounded_sample
+from tallygraph.llm import license_notices as notices
+from tallygraph.llm.license_notices import FAMILIES, PROPRIETARY
+from tallygraph.llm.sampling import thinned
 from tallygraph.llm.tasks import text_of
 from tallygraph.storage import checkpoint, scratch_scope
 
@@ -40,6 +42,7 @@ MIN_SIMILARITY = 0.8
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
 
 _EXAMPLES_PER_FAMILY = 240
+_BACKGROUND_BYTES = 20_000
 _TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
@@ -66,12 +69,14 @@ class LicenseModel:
 
 
 def fit_license_model(docs: DataFrame, background_rows: int = 2000, text: str = "text") -> LicenseModel:
-    """Train on the templates, alone and amid corpus paragraphs, against those paragraphs and look-alike sentences.
+    """Train on made-up notices, alone and amid corpus paragraphs, against those paragraphs and look-alike sentences.
 
-    One paragraph is taken from each of at most `background_rows` documents. A fifth of the examples is held out
-    to choose a temperature and a shift of the unknown class by log loss.
+    One paragraph, of up to 20 kB, is taken from each of at most `background_rows` documents. Every fifth wording is
+    held out whole, to choose a temperature and a shift of the unknown class by log loss.
     """
-    vocabulary = sorted({gram for template in TEMPLATES for gram in _words(template.text) + _pairs(template.text)})
+    phrases = [*notices.WORDINGS, *notices.NOT_NOTICES, *(statement.text for statement in notices.STATEMENTS)]
+    phrases += [f"under {name}" for _, _, name in _names()]
+    vocabulary = sorted({gram for phrase in phrases for gram in _words(phrase) + _pairs(phrase)})
     with scratch_scope():
         examples = checkpoint(_examples(docs, background_rows, text, vocabulary))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
@@ -83,38 +88,57 @@ def fit_license_model(docs: DataFrame, background_rows: int = 2000, text: str =
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, text: str = "text") -> DataFrame:
-    """Add `findings`, the distinct `licenses` among them, and the most restrictive `family`, or `unknown`.
+    """Add `findings`, the distinct `licenses` that apply, and the most restrictive `family` of those, or `unknown`.
 
-    A finding has the `paragraph` number from 0, `family`, `license`, `probability` and `similarity`.
+    A finding has the `paragraph` number from 0, `family`, `license`, `probability` and `similarity`. Reserved rights
+    apply only where nothing is granted, since many an open licence begins by reserving them.
     """
     numbered = F.transform(_paragraphs(text), lambda body, number: F.struct(number.alias("number"), body.alias("body")))
     possible = F.filter(numbered, lambda paragraph: _has_anchor(paragraph["body"]))
-    judged = F.transform(possible, lambda paragraph: _judge(paragraph["number"], paragraph["body"], model))
-    findings = F.filter(judged, lambda finding: finding["similarity"] >= MIN_SIMILARITY)
+    findings = F.flatten(F.transform(possible, lambda paragraph: _judge(paragraph["number"], paragraph["body"], model)))
     others = [name for name in docs.columns if name.lower() != "findings"]
     scanned = docs.select(*map(column, others), evaluated_once(findings.alias("findings")))
-    strictest = F.get(F.array_intersect(F.lit(list(FAMILIES)), "findings.family"), 0)
-    licenses = F.array_sort(F.array_distinct("findings.license"))
+    granted = F.filter("findings", lambda finding: finding["family"] != PROPRIETARY)
+    applying = F.when(F.size(granted) > 0, granted).otherwise(F.col("findings"))
+    strictest = F.get(F.array_intersect(F.lit(list(FAMILIES)), applying["family"]), 0)
+    licenses = F.array_sort(F.array_distinct(applying["license"]))
     return scanned.withColumns({"licenses": licenses, "family": F.coalesce(strictest, F.lit(UNKNOWN))})
 
 
 def anchor_words() -> list[str]:
-    """Few long words, such that a paragraph without any of them is too unlike every template to be confirmed.
+    """Few long words, such that a paragraph without any of them cannot be confirmed.
 
-    A template can miss only so many of its word pairs, and a word that is absent takes all its pairs with it.
+    A name needs a grant. A statement can miss only so many pairs, and an absent word takes all its pairs with it.
     """
-    popularity = Counter(word for template in TEMPLATES for word in set(_words(template.text)))
-    anchors: set[str] = set()
-    for template in TEMPLATES:
-        pairs = _pairs(template.text)
-        words = sorted(set(_words(template.text)), key=lambda word: (-min(len(word), 5), -popularity[word], word))
+    anchors = {"license", *(max(_words(grant), key=len) for grant in notices.GRANTS)}
+    for statement in notices.STATEMENTS:
+        pairs, words = _pairs(statement.text), sorted(_words(statement.text), key=len)
         while sum(anchors.isdisjoint(pair.split()) for pair in pairs) >= MIN_SIMILARITY * len(pairs) - 1e-9:
-            anchors.add(words.pop(0))
-    return sorted(word for word in anchors if not any(other in word for other in anchors - {word}))
+            anchors.add(words.pop())
+    return sorted(anchors)
+
+
+def _names() -> list[tuple[str, str, str]]:
+    """Family, SPDX identifier and name, for every name with and without each version."""
+    return [
+        (family, "-".join([spdx, *version]), " ".join([name, *version]))
+        for family, spdx, names, versions in notices.LICENSES
+        for name in names
+        for version in [(), *zip(versions)]
+    ]
+
+
+def _templates(family: str) -> list[dict]:
+    """A template has a `name` to be found whole, or else the word `pairs` of a statement."""
+    found = [{"license": spdx, "pairs": _pairs(text)} for own, spdx, text in notices.STATEMENTS if own == family]
+    for _, spdx, name in (entry for entry in _names() if entry[0] == family):
+        form = reduce(lambda text, rule: re.sub(*rule, text), notices.NAME_FORMS, f" {' '.join(_words(name))} ")
+        found.append({"license": spdx, "name": form})
+    return found
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+    return re.findall(r"[^\W\d_]+|\d+", reduce(lambda text, rule: re.sub(*rule, text), notices.SPELLINGS, text.lower()))
 
 
 def _pairs(text: str) -> list[str]:
@@ -137,17 +161,26 @@ def _paragraphs(text: str) -> Column:
 
 
 def _has_anchor(paragraph: Column) -> Column:
-    return reduce(or_, [paragraph.contains(word) for word in anchor_words()])
+    """The plain searches are quick, and leave few paragraphs for the one that minds the ends of words."""
+    words = anchor_words()
+    return reduce(or_, map(paragraph.contains, words)) & paragraph.rlike(rf"(?:{'|'.join(words)})(?!\p{{L}})")
+
 
+def _rewritten(text: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda result, rule: F.regexp_replace(result, *rule), rules, text)
 
-def _grams(paragraph: Column, vocabulary: Sequence[str]) -> Column:
-    """The distinct words and word pairs of a paragraph that are in the vocabulary."""
+
+def _split(paragraph: Column) -> Column:
+    return F.regexp_extract_all(_rewritten(paragraph, notices.SPELLINGS), F.lit(r"\p{L}+|\p{N}+"), 0)
+
+
+def _grams(words: Column, vocabulary: Sequence[str]) -> Column:
+    """The distinct words and word pairs that are in the vocabulary."""
 
     def with_pairs(words: Column) -> Column:
         return F.concat(words, F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
 
-    found = _let(F.regexp_extract_all(paragraph, F.lit(r"[\p{L}\p{N}]+"), 0), with_pairs)
-    return F.array_intersect(found, _constant(list(vocabulary), "array<string>"))
+    return F.array_intersect(_let(words, with_pairs), _constant(list(vocabulary), "array<string>"))
 
 
 def _log_sum_exp(logits: Column) -> Column:
@@ -155,63 +188,80 @@ def _log_sum_exp(logits: Column) -> Column:
     return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top)))
 
 
-def _best_template(grams: Column, templates: Column) -> Column:
-    """The greatest share of a template's word pairs that `grams` holds, with that template's licence."""
+def _best_template(words: Column, grams: Column, templates: Column) -> Column:
+    """The greatest similarity of a paragraph to any of the templates, with the most specific licence among equals."""
 
-    def compare(template: Column) -> Column:
-        n_pairs = F.size(template["pairs"])
-        similarity = F.size(F.array_intersect(template["pairs"], grams)) / n_pairs
-        return F.struct(similarity.alias("similarity"), n_pairs.alias("n_pairs"), template["license"].alias("license"))
+    def compare(template: Column, plain: Column) -> Column:
+        is_granted = plain.contains(template["name"]) & plain.rlike(f" (?:{'|'.join(notices.GRANTS)}) ")
+        share = F.array_size(F.array_intersect(template["pairs"], grams)) / F.array_size(template["pairs"])
+        similarity = F.coalesce(share, is_granted.cast("double")).alias("similarity")
+        return F.struct(similarity, F.length(template["license"]), template["license"].alias("license"))
 
-    return F.array_max(F.transform(templates, compare))
+    plain = _rewritten(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), notices.NAME_FORMS)
+    return _let(plain, lambda bound: F.array_max(F.transform(templates, lambda template: compare(template, bound))))
 
 
 def _judge(number: Column, paragraph: Column, model: LicenseModel) -> Column:
-    """A finding whose similarity is null if the paragraph is classed as unknown."""
-    by_class = _constant(
-        [[{"license": t.license, "pairs": _pairs(t.text)} for t in TEMPLATES if t.family == name] for name in CLASSES],
-        "array<array<struct<license: string, pairs: array<string>>>>",
+    """The findings of a paragraph. A family's probability is that against the unknown class."""
+    families = _constant(
+        [{"name": name, "label": label, "templates": _templates(name)} for label, name in enumerate(FAMILIES, start=1)],
+        "array<struct<name: string, label: int,"
+        " templates: array<struct<license: string, name: string, pairs: array<string>>>>>",
     )
 
-    def finding(grams: Column, logits: Column) -> Column:
-        winner = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
-        return _let(
-            _best_template(grams, by_class[winner]),
-            lambda template: F.struct(
-                number.alias("paragraph"),
-                F.lit(list(CLASSES))[winner].alias("family"),
-                template["license"].alias("license"),
-                F.exp(F.array_max(logits) - _log_sum_exp(logits)).alias("probability"),
-                template["similarity"].alias("similarity"),
-            ),
-        )
-
-    grams = _grams(paragraph, list(model.weights))
-    return _let(grams, lambda found: _let(model.logits(found), lambda logits: finding(found, logits)))
+    def findings(words: Column, grams: Column, logits: Column) -> Column:
+        def finding(family: Column) -> Column:
+            return _let(
+                _best_template(words, grams, family["templates"]),
+                lambda template: F.struct(
+                    number.alias("paragraph"),
+                    family["name"].alias("family"),
+                    template["license"].alias("license"),
+                    (1 / (1 + F.exp(logits[0] - logits[family["label"]]))).alias("probability"),
+                    template["similarity"].alias("similarity"),
+                ),
+            )
+
+        predicted = F.filter(families, lambda family: logits[family["label"]] > logits[0])
+        return F.filter(F.transform(predicted, finding), lambda found: found["similarity"] >= MIN_SIMILARITY)
+
+    def of_words(words: Column) -> Column:
+        grams = _grams(words, list(model.weights))
+        return _let(grams, lambda found: _let(model.logits(found), lambda logits: findings(words, found, logits)))
+
+    return _let(_split(paragraph), of_words)
+
+
+def _made_up_sentences() -> list[dict]:
+    """Sentences with their `label`, and whether their wording is `held_out`. The unknown class weighs four families."""
+    draw, names, sentences = random.Random(0), _names(), []
+    for label in [0, 0, 0, *range(len(CLASSES))] * _EXAMPLES_PER_FAMILY:
+        own = [name for family, _, name in names if label == 0 or family == CLASSES[label]]
+        wordings = list(enumerate(notices.WORDINGS if label else notices.NOT_NOTICES)) if own else []
+        fixed = [text for family, _, text in notices.STATEMENTS if family == CLASSES[label]] if label else [""] * 3
+        place, wording = draw.choice(wordings + [(0, text) for text in fixed] * 3)
+        text = wording.format(draw.choice(own or [""])).lower()
+        sentences.append({"text": text, "label": label, "held_out": place % 5 == 4})
+    return sentences
 
 
 def _examples(docs: DataFrame, background_rows: int, text: str, vocabulary: Sequence[str]) -> DataFrame:
     """`grams`, `label` and `held_out`, in one partition and a fixed order, so that the fit is repeatable."""
-    draw, spark = F.col("draw"), docs.sparkSession
-    sampled = bounded_sample(docs.select(text_of(text).alias("text")), docs.count(), background_rows, "text")
+    draw, row = F.col("draw"), F.col("row")
     paragraph = _let(_paragraphs("text"), lambda all_: F.get(all_, (draw % F.size(all_)).cast("int")))
-    plain = sampled.select(draw, paragraph.alias("body")).where(~_has_anchor(F.col("body")))
-    background = [row.grams for row in plain.select(draw, _grams(F.col("body"), vocabulary).alias("grams")).collect()]
-    background = sorted(background) or [[]]
-
-    sentences = [[template.text for template in TEMPLATES if template.family == family] for family in FAMILIES]
-    sentences = _constant([[*NOT_NOTICES, *[""] * len(NOT_NOTICES)], *sentences], "array<array<string>>")
-    row = F.col("id")
-    # The unknown class gets as many examples as four families.
-    label = F.greatest(row % (len(FAMILIES) + 4) - 3, F.lit(0)).cast("int")
-    choice = F.pmod(F.xxhash64(row, F.lit("sentence")), F.size(sentences[label])).cast("int")
-    context = F.get(_constant(background, "array<array<string>>"), (row % len(background)).cast("int"))
+    drawn = thinned(docs.select(text_of(text).alias("text")), docs.count(), background_rows, "text")
+    plain = drawn.select(draw, evaluated_once(paragraph.alias("body")))
+    plain = plain.where((F.octet_length("body") <= _BACKGROUND_BYTES) & ~_has_anchor(F.col("body")))
+    sampled = plain.orderBy(draw).limit(background_rows).select(_grams(_split(F.col("body")), vocabulary))
+    background = sorted(grams for (grams,) in sampled.collect()) or [[]]
+
+    made_up = _constant(_made_up_sentences(), "array<struct<text: string, label: int, held_out: boolean>>")
+    sentences = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(made_up).alias("row", "sentence"))
+    context = F.get(_constant(background, "array<array<string>>"), row % len(background))
     # Some n-grams are left out, so that no single one decides, and every second example stands amid other text.
-    own = _grams(F.lower(sentences[label][choice]), vocabulary)
-    own = F.filter(own, lambda gram: F.xxhash64(row, gram) % 10 != 0)
+    own = F.filter(_grams(_split(F.col("sentence.text")), vocabulary), lambda gram: F.xxhash64(row, gram) % 10 != 0)
     grams = F.when(F.xxhash64(row, F.lit("context")) % 2 == 0, own).otherwise(F.array_union(own, context))
-    rows = spark.range(0, _EXAMPLES_PER_FAMILY * (len(FAMILIES) + 4), numPartitions=1)
-    return rows.select(grams.alias("grams"), label.alias("label"), (row % 5 == 0).alias("held_out"))
+    return sentences.select(grams.alias("grams"), "sentence.label", "sentence.held_out")
 
 
 def _calibration(held_out: DataFrame, model: LicenseModel) -> tuple[float, float]:

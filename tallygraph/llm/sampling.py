@@ -21,12 +21,15 @@ class LabelledTexts(NamedTuple):
     labels: np.ndarray
 
 
-def bounded_sample(df: DataFrame, n_rows: int, size: int, *identity: Column | str) -> DataFrame:
-    """The at most `size` of the `n_rows` rows whose hash of `identity` is smallest, with that hash as `draw`."""
+def thinned(df: DataFrame, n_rows: int, size: int, *identity: Column | str) -> DataFrame:
+    """About twice `size` of the `n_rows` rows: those whose hash of `identity` is smallest, with that hash as `draw`."""
     drawn = df.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*identity), 2))
-    # Rows far above the cut are dropped first, so that the tasks together pass on hardly more than the sample.
-    ceiling = min(_DRAWS, _DRAWS * (2 * size + 100) // max(n_rows, 1))
-    return drawn.where(F.col("draw") < ceiling).orderBy("draw").limit(size)
+    return drawn.where(F.col("draw") < min(_DRAWS, _DRAWS * (2 * size + 100) // max(n_rows, 1)))
+
+
+def bounded_sample(df: DataFrame, n_rows: int, size: int, *identity: Column | str) -> DataFrame:
+    """The at most `size` rows with the smallest `draw`. The tasks together pass on hardly more than those."""
+    return thinned(df, n_rows, size, *identity).orderBy("draw").limit(size)
 
 
 def labelled_sample(

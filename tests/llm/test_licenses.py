@@ -1,11 +1,15 @@
 """The licence scan on notices that are not among its templates, and on texts that only look like notices."""
 
+import math
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallygraph.llm import licenses
-from tallygraph.llm.license_notices import TEMPLATES
-from tallygraph.llm.licenses import fit_license_model, scan_licenses
+from tallygraph.llm.license_notices import GRANTS, LICENSES, STATEMENTS
+from tallygraph.llm.licenses import CLASSES, fit_license_model, scan_licenses
 from tests.helpers import assert_rows, plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -20,11 +24,21 @@ NOTICES = {
     "RELEASED!! UNDER!! THE!! MIT!! LICENCE.!!": "MIT",
     'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file.': "Apache-2.0",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+    "It is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": "CC-BY-NC-SA-4.0",
+    "It is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License.": "CC-BY-NC-ND-4.0",
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": "CC-BY-SA-4.0",
+    "licensed under CC BY-NC 3.0": "CC-BY-NC-3.0",
+    "License: MIT": "MIT",
+    "It is not licensed under the MIT License, but under the GPLv2.": "GPL-2.0",
 }
+# Every way in which the templates grant each licence, with its family.
+TEMPLATES = [(family, text) for family, _, text in STATEMENTS]
+TEMPLATES += [(entry.family, f"This is licensed under {name}") for entry in LICENSES for name in entry.names]
 LOOK_ALIKES = [
     "His fishing license was released under protest.",
     "The rights to all reserved seats lapse at noon.",
     "We compared the MIT License with the GNU General Public License.",
+    "This file is not licensed under the MIT License.",
 ]
 
 
@@ -44,12 +58,41 @@ def test_notices_are_named_and_look_alikes_are_not(spark, model):
 
 
 def test_every_template_is_recognised(spark, model):
-    scanned = scan_licenses(documents(spark, enumerate(template.text for template in TEMPLATES)), model)
-    assert sorted(rows(scanned, "doc_id", "family")) == list(enumerate(template.family for template in TEMPLATES))
+    scanned = scan_licenses(documents(spark, enumerate(text for _, text in TEMPLATES)), model)
+    assert sorted(rows(scanned, "doc_id", "family")) == list(enumerate(family for family, _ in TEMPLATES))
+
+
+def test_new_wordings_are_recognised_with_the_odds_of_a_plain_linear_model(spark, model):
+    wordings = [
+        "Feel free to reuse my drawings under {}.",
+        "The maintainers put the whole repository under the {} last spring.",
+        "Downloads remain subject to the {}.",
+        "Everything here falls under {}, unless stated otherwise.",
+        "Contributions are accepted on the terms of the {}.",
+    ]
+    table = [(entry.family, wording.format(entry.names[0])) for entry in LICENSES for wording in wordings]
+    found = dict(rows(scan_licenses(documents(spark, enumerate(text for _, text in table)), model), "text", "findings"))
+    assert np.mean([[finding.family for finding in found[text]] == [family] for family, text in table]) >= 0.9
+    for text, findings in found.items():
+        words = re.findall(r"[a-z]+|\d+", text.lower())
+        grams = model.weights.keys() & {*words, *map(" ".join, zip(words, words[1:]))}
+        logits = dict(zip(CLASSES, np.sum([model.intercepts, *(model.weights[gram] for gram in grams)], axis=0)))
+        for finding in findings:
+            assert finding.probability == pytest.approx(1 / (1 + math.exp(logits["unknown"] - logits[finding.family])))
+
+
+def test_a_grant_outranks_reserved_rights_and_a_sentence_may_hold_two(spark, model):
+    texts = [
+        f"Copyright (c) 2020 A. Person.\nAll rights reserved.\n\n{STATEMENTS[5].text}, are permitted.",
+        "All rights reserved. Use of this code is governed by a BSD-style license.",
+        "The code is released under the MIT License and the photos under CC BY-NC 4.0.",
+    ]
+    scanned = rows(scan_licenses(documents(spark, enumerate(texts)), model), "doc_id", "family", "licenses")
+    assert scanned == [(0, "BSD", ["BSD"]), (1, "BSD", ["BSD"]), (2, "CC-BY-NC", ["CC-BY-NC-4.0", "MIT"])]
 
 
 def test_skipping_paragraphs_loses_no_finding(spark, model, monkeypatch):
-    words = [template.text.split() for template in TEMPLATES]
+    words = [text.split() for text in [*(text for _, text in TEMPLATES), *(f"It is {grant} GPL" for grant in GRANTS)]]
     cut = {" ".join(whole[:at] + whole[at + 1 :]) for whole in words for at in range(len(whole))}
     docs = documents(spark, enumerate(sorted(cut)))
     with_skipping = rows(scan_licenses(docs, model), "doc_id", "licenses")
@@ -58,9 +101,9 @@ def test_skipping_paragraphs_loses_no_finding(spark, model, monkeypatch):
 
 
 def test_odd_rows_and_several_licences(spark, model):
-    both = f"Released under the MIT License.\n{prose(1, 20_000)}.\nAll rights reserved."
+    both = f"Released under the MIT License.\n{prose(1, 20_000)}.\nLicensed under the GNU GPL."
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, both), (None, both)], ["findings", "family", "a.b"])
-    expected = [(n, "unknown", []) for n in range(8)] + [(None, "proprietary", ["MIT", "all-rights-reserved"])] * 2
+    expected = [(n, "unknown", []) for n in range(8)] + [(None, "GPL", ["GPL", "MIT"])] * 2
     assert_rows(rows(scan_licenses(docs, model), "doc_id", "family", "licenses"), expected)
 
 
