@@ -1,7 +1,9 @@
 """Judging URLs by allow and block rules, and where no rule fits, by the words in their host and path.
 
 Names such as `cheappillsonline` are split into their likeliest words under a unigram model, by Viterbi search.
-Multinomial naive Bayes then scores the words of host and path. Word counts and the classifier cover all rows.
+Multinomial naive Bayes then scores the words of host and path, which it keeps apart. The lexicon, the classifier and
+the rules are tables, so none has a limit. Each distinct name is split once, after its substrings have been joined to
+the lexicon, and each distinct URL is judged once. Every join spreads its hot keys.
 
 A URL that is null or has no `://` has an empty host and path, fits no rule and gets the classifier's prior. URLs of
 any length are read whole. Of fitting rules the longest wins, then that with the longer host, then a block rule. Every
@@ -12,22 +14,21 @@ result column is replaced. A classifier that has seen no example allows everythi
 from __future__ import annotations
 
 import math
-import re
 import string
-import zlib
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from tallygraph.functions.columns import column
-from tallygraph.llm.tasks import over_texts, text_of
+from tallygraph.llm.tasks import text_of
+from tallygraph.operators.joins import checkpoint_measuring, lookup_join
+from tallygraph.session import small_table
+from tallygraph.storage import checkpoint, checkpoint_observing, stage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -40,13 +41,9 @@ SEED_WORDS = (
     "spam", "phishing", "malware", "warez", "keygen",
 )
 
-MAX_WORD_LENGTH = 24
-TOKEN_BUCKETS = 1 << 19
-CACHED_NAMES = 100_000
-# Rules go to every task, so a longer list is refused.
-MAX_RULES = 500_000
+LETTER_COST = math.log(10)
 
-_NAME = re.compile(r"[^\W\d_]+")
+_RESULTS = ("host", "path", "rule", "verdict", "words", "block_probability")
 
 
 class Rule(NamedTuple):
@@ -57,52 +54,105 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-class Segmenter:
-    """Splits names into words. A stretch that is no known word gets ten times less likely with each letter."""
-
-    def __init__(self, counts: Mapping[str, int]):
-        self.unknown = math.log(sum(counts.values()) + 1)
-        self.costs = {word: self.unknown - math.log(count) for word, count in counts.items()}
-        self.cache: dict[str, list[str]] = {}
-
-    def split(self, name: str) -> list[str]:
-        best, back = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            cost, start = min(
-                (best[start] + self.costs.get(name[start:end], self.unknown + (end - start) * math.log(10)), start)
-                for start in range(max(0, end - MAX_WORD_LENGTH), end)
-            )
-            best.append(cost)
-            back.append(start)
-        words, end = [], len(name)
-        while end:
-            words.append(name[back[end] : end])
-            end = back[end]
-        return words[::-1]
-
-    def words(self, text: str) -> list[str]:
-        """The words of all runs of letters in a host or path."""
-        if len(self.cache) > CACHED_NAMES:
-            self.cache.clear()
-        names = _NAME.findall(text.lower())
-        self.cache.update((name, self.split(name)) for name in names if name not in self.cache)
-        return [word for name in names for word in self.cache[name]]
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self.words(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+@dataclass(frozen=True)
+class Lexicon:
+    """The `count` of every word, by its `word_hash`, with their total and the `lengths` that occur."""
+
+    counts: DataFrame
+    n_words: int
+    lengths: list[int]
+
+    @classmethod
+    def fit(cls, pages: DataFrame, text: str = "html", extra_words: Iterable[str] = SEED_WORDS) -> Lexicon:
+        """Count the words of all texts, without markup. `extra_words` count as at least one word in 100,000."""
+        words = pages.select(F.explode(_names(F.regexp_replace(text_of(text), "<[^<>]*>", " "))).alias("word"))
+        extra = small_table(pages.sparkSession, zip(extra_words), "word string")
+        both = words.withColumn("is_extra", F.lit(False)).union(extra.withColumn("is_extra", F.lit(True)))
+        counts = both.groupBy(F.xxhash64("word").alias("word_hash"), F.length("word").alias("length")).agg(
+            F.count_if(~F.col("is_extra")).alias("count"), F.bool_or("is_extra").alias("is_extra")
+        )
+        counts, seen = checkpoint_observing(counts, n_words=F.sum("count"), lengths=F.collect_set("length"))
+        floor = F.when(F.col("is_extra"), (seen["n_words"] or 0) // 100_000 + 1)
+        counts = counts.select("word_hash", F.greatest("count", floor).alias("count"))
+        return cls(counts, seen["n_words"] or 0, sorted(seen["lengths"]))
+
+    def split(self, names: DataFrame) -> DataFrame:
+        """The likeliest `words` of each distinct `name`, joined by spaces."""
+        name, unknown = F.col("name"), math.log(self.n_words + 1)
+        lengths = F.filter(F.lit(self.lengths).cast("array<int>"), lambda length: length <= F.length(name))
+        starts = F.sequence(F.lit(1), F.length(name) - F.col("length") + 1)
+        hashes = F.transform(starts, lambda start: F.xxhash64(F.substring(name, start, F.col("length"))))
+        names = checkpoint(names.withColumn("name_hash", F.xxhash64(name)))
+        stretches = names.withColumn("length", F.explode(lengths))
+        stretches = stretches.select("name_hash", "length", F.posexplode(hashes).alias("start", "word_hash"))
+        word = F.struct("start", (F.col("start") + F.col("length")).alias("end"), unknown - F.log("count"))
+        known = lookup_join(stretches, self.counts, "word_hash", "inner").groupBy("name_hash")
+
+        def search(names: pa.Array, known: pa.Array) -> pa.Array:
+            found = ([tuple(word.values()) for word in words.as_py() or []] for words in known)
+            splits = (likeliest_words(name, words, unknown) for name, words in zip(names.to_pylist(), found))
+            return pa.array(map(" ".join, splits), pa.string())
+
+        lattices = names.join(known.agg(F.collect_list(word).alias("known")), "name_hash", "left")
+        return lattices.select(name, F.arrow_udf(search, "string")(name, F.col("known")).alias("words"))
+
+
+def likeliest_words(name: str, known: Iterable[tuple[int, int, float]], unknown: float) -> list[str]:
+    """The cheapest split, given the start, end and cost of the known words in a name.
+
+    Any other stretch costs `unknown`, and gets ten times less likely with each letter.
+    """
+    ending_at = defaultdict(list)
+    for start, end, cost in known:
+        ending_at[end].append((start, cost))
+    best, opening = [(0.0, 0)], (0.0, 0)
+    for end in range(1, len(name) + 1):
+        as_unknown = opening[0] + unknown + end * LETTER_COST, opening[1]
+        best.append(min([as_unknown, *((best[start][0] + cost, start) for start, cost in ending_at[end])]))
+        opening = min(opening, (best[end][0] - end * LETTER_COST, end))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
+
+
+@dataclass(frozen=True)
+class SplitUrls:
+    """A table's distinct `addresses`, with `host` and `path`, and their `tokens`: a row for each of their words."""
+
+    table: DataFrame
+    address: Column
+    addresses: DataFrame
+    tokens: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, lexicon: Lexicon, url: str = "url") -> SplitUrls:
+        host, path = host_and_path(text_of(url))
+        address = F.concat(host, path)
+        addresses = stage(table.select(address, host, path).toDF("address", "host", "path").distinct(), "addresses")
+        placed = F.posexplode(_names(F.col("address"))).alias("name_no", "name")
+        # A digest stands for the address, which would otherwise be copied for each of its words.
+        names = addresses.select(_digest(), F.size(_names(F.col("host"))).alias("n_in_host"), placed)
+        splits = lexicon.split(names.select("name").distinct()).withColumn("name_hash", F.xxhash64("name"))
+        splits, small = checkpoint_measuring(splits)
+        names = names.withColumn("name_hash", F.xxhash64("name"))
+        tokens = lookup_join(names, splits, "name_hash", "inner", small, also=["name"]).select(
+            "digest",
+            (F.col("name_no") < F.col("n_in_host")).alias("in_host"),
+            "name_no",
+            F.posexplode(F.split("words", " ")).alias("word_no", "word"),
+        )
+        tokens = stage(tokens, "url-words").withColumn("token", F.xxhash64("in_host", "word"))
+        return cls(table, address, addresses.select("*", _digest()), tokens)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The log-odds of blocking are `prior` plus a weight for each word, found by its CRC-32."""
+    """The log-odds of blocking are `prior` plus the `weight` of each `token` that the table `weights` has."""
 
-    segmenter: Segmenter
     prior: float
-    weights: np.ndarray = field(repr=False)
-
-    def block_probability(self, words: Sequence[str]) -> float:
-        odds = self.prior + self.weights[[zlib.crc32(word.encode()) % len(self.weights) for word in words]].sum()
-        return math.exp(-np.logaddexp(0, -odds))
+    weights: DataFrame
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -111,78 +161,76 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def fit_segmenter(
-    pages: DataFrame, text: str = "html", max_words: int = 100_000, extra_words: Iterable[str] = SEED_WORDS
-) -> Segmenter:
-    """Count the words of all texts, without markup. The `max_words` commonest make the lexicon, and its bound.
-
-    `extra_words` count as at least as common as one word in 100,000.
-    """
-    words = F.regexp_extract_all(F.lower(F.regexp_replace(text_of(text), "<[^<>]*>", " ")), F.lit(r"\p{L}+"), 0)
-    words = pages.select(F.explode(words).alias("word")).where(F.length("word") <= MAX_WORD_LENGTH)
-    lexicon = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(max_words).toArrow()
-    counts = dict(zip(lexicon["word"].to_pylist(), lexicon["count"].to_pylist()))
-    floor = sum(counts.values()) // 100_000 + 1
-    return Segmenter(counts | {word: max(floor, counts.get(word, 0)) for word in extra_words})
-
-
-def fit_url_model(
-    urls: DataFrame, segmenter: Segmenter, label: str | None = None, seeds: Sequence[str] = SEED_WORDS, url: str = "url"
-) -> UrlModel:
+def fit_url_model(urls: SplitUrls, label: str | None = None, seeds: Sequence[str] = SEED_WORDS) -> UrlModel:
     """Fit naive Bayes with add-one smoothing to all rows whose `label` (true or 1: block) is not null.
 
-    Without labels, a URL is an example to block if its host has one of the `seeds` among its words. The
-    classifier then learns what else such URLs have in them.
+    Without labels, a URL is an example to block if its host has one of the `seeds` among its words, and the
+    classifier learns what else such URLs have in them. A seed is weighed as if every blocked host had it, so that it
+    tells even if no example does.
     """
-    host, path = host_and_path(text_of(url))
-    split = urls.select(
-        over_texts(urls.sparkSession, segmenter, "array<string>", host).alias("host"),
-        over_texts(urls.sparkSession, segmenter, "array<string>", path).alias("path"),
-        (column(label) if label else F.lit(None)).cast("boolean").alias("label"),
-    )
-    blocked = F.col("label") if label else F.arrays_overlap("host", F.lit(list(seeds)).cast("array<string>"))
-    buckets = F.transform(F.concat("host", "path"), lambda word: F.crc32(word.cast("binary")) % TOKEN_BUCKETS)
-    # Every URL also counts once in an extra bucket, which gives the sizes of the classes in the same pass.
-    tokens = split.select(blocked.alias("blocked"), F.explode(F.array_append(buckets, TOKEN_BUCKETS)).alias("bucket"))
-    counted = tokens.groupBy("blocked", "bucket").count().toArrow().drop_null()
-    counts = np.zeros((2, TOKEN_BUCKETS + 1))
-    counts[counted["blocked"].to_numpy().astype(int), counted["bucket"].to_numpy()] = counted["count"].to_numpy()
-
-    (n_allowed, n_blocked), counts = counts[:, -1], counts[:, :-1]
-    seen = counts.any(axis=0)
-    allowed, blocked = np.log((counts + 1) / np.maximum(counts.sum(axis=1, keepdims=True) + seen.sum(), 1))
-    prior = math.log(n_blocked / (n_allowed + 1)) if n_blocked else -math.inf
-    return UrlModel(segmenter, prior, ((blocked - allowed) * seen).astype(np.float32))
-
-
-def judge_urls(df: DataFrame, model: UrlModel, rules: Iterable[Rule] = (), url: str = "url") -> DataFrame:
+    spark, in_host = urls.table.sparkSession, F.col("in_host")
+    rows = urls.table.select(urls.address, column(label).cast("boolean") if label else F.lit(False))
+    examples = rows.toDF("address", "blocked").dropna().groupBy(_digest(), "blocked").count()
+    if label is None:
+        seeded = urls.tokens.where(in_host & F.col("word").isin(list(seeds))).select("digest", in_host).distinct()
+        examples = examples.join(seeded, "digest", "left").withColumn("blocked", in_host.isNotNull()).drop("in_host")
+    sizes = {
+        "n_blocked": F.sum(F.when(F.col("blocked"), F.col("count")).otherwise(0)),
+        "n_allowed": F.sum(F.when(~F.col("blocked"), F.col("count")).otherwise(0)),
+    }
+    examples, urls_of = checkpoint_observing(examples, **sizes)
+    if not urls_of["n_blocked"]:
+        return UrlModel(-math.inf, small_table(spark, [], "token bigint, weight double"))
+
+    counts = urls.tokens.join(examples, "digest").groupBy("token").agg(*[sizes[name].alias(name) for name in sizes])
+    counts, totals = checkpoint_observing(counts, **{name: F.sum(F.col(name) + 1) for name in sizes})
+    assumed = small_table(spark, zip(seeds), "word string")
+    assumed = assumed.select(F.xxhash64(F.lit(True), "word"), F.lit(urls_of["n_blocked"]), F.lit(0))
+    counts = counts.union(assumed).groupBy("token").agg(*[F.max(name).alias(name) for name in sizes])
+    if_blocked, if_allowed = (F.log((F.col(name) + 1) / (totals[name] or 1)) for name in sizes)
+    prior = math.log(urls_of["n_blocked"] / (urls_of["n_allowed"] + 1))
+    return UrlModel(prior, counts.select("token", (if_blocked - if_allowed).alias("weight")))
+
+
+def judge_urls(urls: SplitUrls, model: UrlModel, rules: Iterable[Rule] = ()) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` or null, `verdict`, the URL's `words` and its `block_probability`."""
-    by_host: dict[str, list[Rule]] = {}
-    for count, rule in enumerate(rules, 1):
-        if count > MAX_RULES:
-            raise ValueError(f"At most {MAX_RULES} rules can be applied at once.")
-        if rule.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"A rule must allow or block, not {rule.verdict!r}.")
-        by_host.setdefault(rule.host.lower(), []).append(rule._replace(host=rule.host.lower()))
-    depth = max((host.count(".") + 1 for host in by_host), default=0)
-
-    def judge(address: str) -> tuple:
-        host, slash, rest = address.partition("/")
-        labels, words = host.rsplit(".", depth), model.segmenter.words(address)
-        domains = (".".join(labels[start:]) for start in range(len(labels)))
-        fitting = (rule for name in domains for rule in by_host.get(name, ()) if (slash + rest).startswith(rule.path))
-        rule = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
-        probability = model.block_probability(words)
-        verdict = rule.verdict if rule else BLOCK if probability > 0.5 else ALLOW
-        return rule and rule.host + rule.path, verdict, words, probability
-
-    fields = StructType.fromDDL("rule string, verdict string, words array<string>, block_probability double")
-    as_arrow = to_arrow_type(fields)
-    host, path = host_and_path(text_of(url))
-    judged = over_texts(
-        df.sparkSession,
-        lambda addresses: pa.array([judge(address) for address in addresses.to_pylist()], as_arrow),
-        fields.simpleString(),
-        F.concat(host, path),
-    )
-    return df.withColumns({"host": host, "path": path, **{name: judged[name] for name in fields.names}})
+    in_order = F.sort_array(F.collect_list(F.struct("name_no", "word_no", "word", "weight")))
+    weighed = lookup_join(urls.tokens, model.weights, "token", "left").fillna(0.0, ["weight"])
+    scored = weighed.groupBy("digest").agg(in_order.alias("tokens"))
+    evidence = F.aggregate("tokens.weight", F.lit(0.0), lambda total, weight: total + weight)
+    probability = 1 / (1 + F.exp(-model.prior - F.coalesce(evidence, F.lit(0.0))))
+    verdict = F.coalesce("verdict", F.when(probability > 0.5, BLOCK).otherwise(ALLOW))
+    judged = urls.addresses.join(scored, "digest", "left").join(_best_rules(urls.addresses, rules), "digest", "left")
+    results = ["host", "path", "rule", verdict, F.array_join("tokens.word", " "), probability]
+    judged = judged.select(F.xxhash64("address"), "digest", *results).toDF("address_hash", "digest", *_RESULTS)
+    judged, small = checkpoint_measuring(judged)
+
+    own = F.struct(*[column(name) for name in urls.table.columns if name.lower() not in _RESULTS])
+    rows = urls.table.select(own, urls.address).toDF("row", "address")
+    rows = rows.select("row", F.xxhash64("address").alias("address_hash"), _digest())
+    joined = lookup_join(rows, judged, "address_hash", "inner", small, also=["digest"])
+    return joined.withColumn("words", F.coalesce(F.split("words", " "), F.array())).select("row.*", *_RESULTS)
+
+
+def _best_rules(addresses: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """The deciding `rule` and its `verdict` for each address that one fits, from a join on the host's suffixes."""
+    rules = [rule._replace(host=rule.host.lower()) for rule in rules]
+    if wrong := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
+        raise ValueError(f"A rule must allow or block, not {min(wrong)!r}.")
+    table = small_table(addresses.sparkSession, rules, "verdict string, domain string, prefix string")
+    depths = sorted({rule.host.count(".") + 1 for rule in rules}) or [1]
+    suffixes = F.array_distinct(F.array(*[F.substring_index("host", ".", -depth) for depth in depths]))
+    domains = addresses.select("digest", "path", F.explode(suffixes).alias("domain"))
+    domains, table = (side.withColumn("domain_hash", F.xxhash64("domain")) for side in (domains, table))
+    fitting = lookup_join(domains, table, "domain_hash", "inner", also=["domain"]).where(F.startswith("path", "prefix"))
+    rule = F.concat("domain", "prefix")
+    best = F.max(F.struct(F.length(rule), F.length("domain"), "verdict", rule.alias("rule")))
+    return fitting.groupBy("digest").agg(best.alias("best")).select("digest", "best.rule", "best.verdict")
+
+
+def _names(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("address", 256)).alias("digest")

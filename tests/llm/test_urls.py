@@ -2,13 +2,14 @@
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import pytest
 
 from tallygraph.llm.queries import URL_RULES
-from tallygraph.llm.urls import ALLOW, BLOCK, Rule, Segmenter, fit_segmenter, fit_url_model, judge_urls
-from tallygraph.session import small_table
+from tallygraph.llm.urls import ALLOW, BLOCK, Lexicon, Rule, SplitUrls, fit_url_model, judge_urls
+from tallygraph.session import settings, small_table
 from tests.helpers import assert_rows, rows
 
 COUNTS = {"cheap": 30, "pills": 9, "on": 90, "line": 20, "online": 40, "win": 25, "casino": 5, "garden": 20, "tips": 9}
@@ -19,48 +20,72 @@ def urls_of(spark, urls):
     return small_table(spark, zip(urls), "url string")
 
 
-def test_viterbi_finds_the_likeliest_of_all_splits():
-    segmenter = Segmenter(COUNTS)
+@pytest.fixture
+def lexicon(spark):
+    texts = [f"{word} " * count for word, count in COUNTS.items()]
+    return Lexicon.fit(small_table(spark, zip(texts), "html string"), extra_words=())
 
+
+def test_viterbi_finds_the_likeliest_of_all_splits(spark, lexicon):
     def cost(words):
-        return sum(segmenter.costs.get(word, segmenter.unknown + len(word) * math.log(10)) for word in words)
+        return -sum(math.log(COUNTS.get(word, 0.1 ** len(word)) / (sum(COUNTS.values()) + 1)) for word in words)
 
-    for name in ("cheappills", "winonline", "bananant", "xqwinzz", "a"):
+    names = small_table(spark, zip(["cheappills", "winonline", "bananant", "xqwinzz", "a", "q"]), "name string")
+    found = dict(rows(lexicon.split(names)))
+    for name, words in found.items():
         inner = itertools.chain.from_iterable(itertools.combinations(range(1, len(name)), n) for n in range(len(name)))
         splits = ([name[a:b] for a, b in itertools.pairwise([0, *cuts, len(name)])] for cuts in inner)
-        assert cost(segmenter.split(name)) == pytest.approx(min(map(cost, splits)))
-    assert segmenter.words("www.BestCasinoOnline24.com/garden_tips") == "www best casino online com garden tips".split()
+        assert cost(words.split()) == pytest.approx(min(map(cost, splits)))
+    assert len(found) == 6 and found["winonline"] == "win online"
 
 
-def test_the_lexicon_counts_the_words_of_pages(spark):
-    texts = ["<p class='x'>Garden tips, garden</p>", None, "tips <b>TIPS</b> rare"]
-    pages = small_table(spark, zip(texts), "html string")
-    segmenter = fit_segmenter(pages, max_words=2, extra_words=["casino"])
-    assert sorted(segmenter.costs, key=segmenter.costs.get) == ["tips", "garden", "casino"]
+def test_the_lexicon_keeps_every_word_however_rare_or_long(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    texts = ["<p class='x'>Garden tips, garden</p>", None, f"tips <b>TIPS</b> rare {long}"]
+    lexicon = Lexicon.fit(small_table(spark, zip(texts), "html string"), extra_words=["casino"])
+    assert (lexicon.n_words, rows(lexicon.counts, "count")) == (7, [(1,), (1,), (1,), (2,), (3,)])
+    urls = SplitUrls.of(urls_of(spark, [f"http://www.RareCasino24.com/garden_tips{long}"]), lexicon)
+    assert judge_urls(urls, fit_url_model(urls)).first().words == f"www rare casino com garden tips {long}".split()
 
 
-def test_scores_are_those_of_multinomial_naive_bayes(spark):
+def test_scores_are_those_of_multinomial_naive_bayes(spark, lexicon):
     examples = [("http://cheappills.com/best", 1), ("http://gardentips.com/news/news", 0), ("http://bestnews.com", 0)]
-    labelled = small_table(spark, [*examples, ("http://casino.com", None)], "url string, bad int")
-    model = fit_url_model(labelled, Segmenter(COUNTS), label="bad")
-    blocked = Counter("cheap pills com best".split())
-    allowed = Counter("garden tips com news news best news com".split())
+    labelled = small_table(spark, [*examples, ("http://cheapcasino/news/news", None)], "url string, bad int")
+    urls = SplitUrls.of(labelled, lexicon)
+    blocked = Counter("cheap pills com /best".split())
+    allowed = Counter("garden tips com /news /news best news com".split())
     n_words = len(blocked + allowed)
     odds = 1 / 3
-    for word in ("cheap", "news", "news"):
+    for word in ("cheap", "/news", "/news"):
         odds *= (blocked[word] + 1) / (blocked.total() + n_words) / ((allowed[word] + 1) / (allowed.total() + n_words))
-    assert model.block_probability(["cheap", "news", "news", "casino"]) == pytest.approx(odds / (1 + odds))
+    judged = judge_urls(urls, fit_url_model(urls, label="bad", seeds=())).where("bad IS NULL")
+    assert judged.first().block_probability == pytest.approx(odds / (1 + odds))
+
+
+def test_labelled_hosts_teach_more_than_the_seed_words(spark, lexicon):
+    draw, table = random.Random(1), []
+    for number in range(400):
+        themes = ["cheap", "win", "pills", "casino"] if number % 2 else ["garden", "tips", "news", "banana"]
+        words = [*draw.choices(themes, k=2), *draw.choices(["best", "online", "an", "line"], k=2)]
+        url = f"http://{''.join(draw.sample(words, 4))}.com/"
+        table.append((url, number % 2, number % 2 if number < 300 else None))
+    urls = SplitUrls.of(small_table(spark, table, "url string, truth int, bad int"), lexicon)
+    held_out = judge_urls(urls, fit_url_model(urls, label="bad")).where("bad IS NULL").collect()
+    assert sum((row.verdict == BLOCK) == row.truth for row in held_out) >= 98
+    assert sum(("pills" in row.words or "casino" in row.words) == row.truth for row in held_out) < 95
 
 
-def test_seed_words_teach_the_classifier_their_neighbours(spark):
+def test_seed_words_teach_the_classifier_their_neighbours(spark, lexicon):
     good = [f"http://{a}{b}.example.com/news" for a in ("best", "garden", "news") for b in ("tips", "online", "news")]
     bad = ["http://casinowin.example.com/", "http://cheappills.example.com/", "http://cheap-casino-win.example.com/"]
-    model = fit_url_model(urls_of(spark, (good + bad) * 5), Segmenter(COUNTS))
+    model = fit_url_model(SplitUrls.of(urls_of(spark, (good + bad) * 50), lexicon))
     unseen = {"http://bestpills.com": BLOCK, "http://cheapwin.com/": BLOCK, "http://gardenonline.com/tips": ALLOW}
-    assert dict(rows(judge_urls(urls_of(spark, unseen), model), "url", "verdict")) == unseen
+    unseen |= {"http://poker.example.org/": BLOCK, "http://news.example.com/poker": ALLOW}
+    assert dict(rows(judge_urls(SplitUrls.of(urls_of(spark, unseen), lexicon), model), "url", "verdict")) == unseen
 
 
-def test_hosts_paths_and_rules(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_hosts_paths_and_rules(spark, lexicon, broadcast_limit):
     long = "a" * 5000
     expected = [
         ("HTTP://WWW.Example.NET/en/A?b=/c#d", "www.example.net", "/en/A", "example.net/en/", ALLOW),
@@ -75,10 +100,17 @@ def test_hosts_paths_and_rules(spark):
         (f"http://{long}.net/{long}", f"{long}.net", f"/{long}", "net/", BLOCK),
         *[(url, "", "", None, ALLOW) for url in (None, None, "", "example.net/en/", "://")],
     ]
-    urls = urls_of(spark, [row[0] for row in expected]).selectExpr("*", "1 AS host", "2 AS verdict")
-    model = fit_url_model(urls.limit(0), Segmenter({}))
+    table = urls_of(spark, [row[0] for row in expected]).selectExpr("*", "1 AS host", "2 AS verdict", "3 AS digest")
     rules = [*URL_RULES, Rule(ALLOW, "tie.org"), Rule(BLOCK, "TIE.org")]
-    assert_rows(rows(judge_urls(urls, model, rules), "url", "host", "path", "rule", "verdict"), expected)
-    assert rows(judge_urls(urls.limit(0), model)) == []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        urls = SplitUrls.of(table, lexicon)
+        judged = judge_urls(urls, fit_url_model(urls), rules).where("digest = 3")
+        assert_rows(rows(judged, "url", "host", "path", "rule", "verdict"), expected)
+
+
+def test_an_empty_table_and_a_wrong_rule(spark):
+    urls = SplitUrls.of(urls_of(spark, []), Lexicon.fit(urls_of(spark, []), "url", extra_words=()))
+    model = fit_url_model(urls)
+    assert rows(judge_urls(urls, model)) == []
     with pytest.raises(ValueError, match="allow or block"):
         judge_urls(urls, model, [Rule("maybe", "org")])
