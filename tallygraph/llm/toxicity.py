@@ -3,9 +3,9 @@
 Each sentence gets a logistic score from its words and their stems, and a document gets the noisy-or of these,
 1 - prod(1 - p). Training sees only document labels, yet the fitted sentence scores say where the offence is.
 
-A null text counts as empty, and a text without words scores 0. Texts of any length are scored whole. Every row
-gets its own score, repeated or not, an empty table gives an empty result, and an input column named like a
-result column is replaced. A model that has not seen both labels finds nothing toxic.
+A null text counts as empty, and a text without words scores 0. Texts of any length are scored whole, some sentences
+at a time. Every row gets its own score, repeated or not, an empty table gives an empty result, and an input column
+named like a result column is replaced. A model that has not seen both labels finds nothing toxic.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ _SCORES = "score double, offending array<struct<start: int, sentence: string, sc
 _ENDS_SENTENCE = bytes(byte in b".!?" for byte in range(256))
 _STEM_BYTES = (4, 5, 6, 7)
 _STEPS, _BIAS_STEPS, _STEP_SIZE = 400, 120, 0.2
+_SHARPNESS = 3
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,8 @@ class ToxicityModel:
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         sentences, bounds = split_sentences(texts)
-        sentence, word, has_words = _occurrences(sentences, self.words)
-        logit = self.bias + np.bincount(sentence, self.weights[word], len(sentences))
-        hazard, owner = np.logaddexp(0, logit) * has_words, row_numbers(bounds)
+        hazard = np.concatenate([np.zeros(0), *map(self._hazards, chunks(sentences))])
+        owner = row_numbers(bounds)
         scores = -np.expm1(-hazard)
         found = np.flatnonzero(scores >= THRESHOLD)
         before = running_total(pc.utf8_length(sentences).to_numpy())
@@ -52,6 +52,11 @@ class ToxicityModel:
         document_scores = -np.expm1(-np.bincount(owner, hazard, len(texts)).astype(float))
         return records(score=document_scores, offending=lists(np.searchsorted(found, bounds), offending))
 
+    def _hazards(self, sentences: pa.Array) -> np.ndarray:
+        """-log(1 - p) for each sentence."""
+        sentence, word, has_words = _occurrences(sentences, self.words)
+        return np.logaddexp(0, self.bias + np.bincount(sentence, self.weights[word], len(sentences))) * has_words
+
 
 def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut after each line break, and after a space that follows `.`, `!` or `?`. Gives the bounds of the texts too."""
@@ -79,21 +84,20 @@ def fit_toxicity(
     return fit_noisy_or(labelled_sample(docs, labels, label, max_rows, max_bytes, key, text))
 
 
-def fit_noisy_or(
-    sample: LabelledTexts, max_words: int = 5000, penalty: float = 0.3, dropout: float = 0.25
-) -> ToxicityModel:
+def fit_noisy_or(sample: LabelledTexts, penalty: float = 0.3, dropout: float = 0.25) -> ToxicityModel:
     """Maximise the likelihood of the document labels, less an L2 `penalty`, by projected Adam steps.
 
-    Weights are never negative, so that an insult cannot be hidden among friendly words. Only the `max_words`
-    words that lean most towards toxic documents can get one, and the less they lean, the more it costs them.
+    Weights are never negative, so that an insult cannot be hidden among friendly words. Every word that leans
+    towards toxic documents can get one, and the less it leans, the more that costs it.
 
     One insult explains a document, which would leave nothing for the others in it to learn. So each step hides
     a `dropout` share of the words. The last steps hide none and settle the bias alone, because a bias that stood
-    in for hidden words would add up over the sentences of a long, clean text.
+    in for hidden words would add up over the sentences of a long, clean text. For the same reason the log-odds are
+    sharpened in the end. That changes no verdict on a sentence, but keeps many faint suspicions from making one.
     """
     if sample.labels.all() or not sample.labels.any():
         return ToxicityModel(pd.Index(np.zeros(0, np.uint64)), np.zeros(0), -np.inf)
-    words, evidence = _leaning_words(sample, max_words)
+    words, evidence = _leaning_words(sample)
     sentence, word, owner, n_plain = _bags(sample, words)
     toxic, n_docs = sample.labels, len(sample.labels)
 
@@ -115,7 +119,7 @@ def fit_noisy_or(
         values[moving] -= moves[moving]
         values[:-1] = np.maximum(values[:-1], 0)
     used = values[:-1] > 0
-    return ToxicityModel(words[used], values[:-1][used], float(values[-1]))
+    return ToxicityModel(words[used], _SHARPNESS * values[:-1][used], _SHARPNESS * float(values[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -156,7 +160,7 @@ def _occurrences(sentences: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.n
     return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(sentence, minlength=len(sentences)) > 0
 
 
-def _leaning_words(sample: LabelledTexts, max_words: int, least_evidence: float = 4) -> tuple[pd.Index, np.ndarray]:
+def _leaning_words(sample: LabelledTexts, least_evidence: float = 4) -> tuple[pd.Index, np.ndarray]:
     """Words that toxic documents hold more often than their size explains, with the log-likelihood ratio of that."""
     seen = [_distinct_words(chunk) for chunk in chunks(sample.texts.filter(sample.labels))]
     words, inside = np.unique(np.concatenate(seen), return_counts=True)
@@ -169,7 +173,7 @@ def _leaning_words(sample: LabelledTexts, max_words: int, least_evidence: float
     rate = inside / (inside + outside)
     evidence = inside * np.log(rate / share) + outside * np.log(np.maximum(1 - rate, 1e-12) / (1 - share))
     evidence[rate <= share] = 0
-    best = np.argsort(-evidence, kind="stable")[:max_words]
+    best = np.argsort(-evidence, kind="stable")
     best = best[evidence[best] >= least_evidence]
     return words[best], evidence[best]
 

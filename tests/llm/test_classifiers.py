@@ -2,13 +2,17 @@
 
 import math
 import random
+import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from tallygraph.llm import quality, toxicity
 from tallygraph.llm.sampling import LabelledTexts, labelled_sample
+from tallygraph.llm.words import folded_words
 from tallygraph.session import small_table
 from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -90,6 +94,33 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(toxicity_model):
     assert whole == pytest.approx(1 - math.prod(1 - part for part in parts)) and parts[2] == 0
 
 
+def test_scores_equal_a_plain_noisy_or_over_words_and_stems():
+    words, stems = {"ba": 0.7, "ko": 1.1, "tenmul": 2.0}, {"tenm": 0.5, "nixlo": 1.5}
+    own, of_stems = (folded_words(pa.array(list(table))).hashes() for table in (words, stems))
+    model = toxicity.ToxicityModel(pd.Index([*own, *~of_stems]), np.array([*words.values(), *stems.values()]), -4.0)
+
+    def harmless(sentence: str) -> float:
+        found = set(re.findall(r"[^\W_]+", sentence.lower()))
+        begun = [stem for stem in stems if any(word.startswith(stem) for word in found - {stem})]
+        logit = -4 + sum(words.get(word, 0) for word in found) + sum(map(stems.get, begun))
+        return 1 / (1 + math.exp(logit)) if found else 1
+
+    texts = [prose(n, n).replace(", ", "\n", 2) for n in range(200)]
+    expected = [1 - math.prod(map(harmless, re.split(r"\n|(?<=[.!?]) ", text))) for text in texts]
+    assert model(pa.array(texts)).field("score").to_pylist() == pytest.approx(expected)
+
+
+def test_a_very_long_clean_text_stays_clean_in_little_memory(toxicity_model):
+    texts = pa.array([f"{prose(9, 100_000)}. " * 20])
+    tracemalloc.start()
+    try:
+        score = toxicity_model(texts)[0]["score"].as_py()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert score < toxicity.THRESHOLD and peak < 6 * texts.nbytes
+
+
 def test_toxicity_of_odd_rows(spark, toxicity_model):
     hidden = prose(7, 3000) + " GRUMPH"
     table = [*enumerate(ODD_TEXTS[:6]), (20, hidden), (20, hidden), (None, prose(3))]
