@@ -2,8 +2,10 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import pytest
+import xxhash
 
 import corpus_pipeline
 from tallygraph.llm import queries
@@ -53,6 +55,13 @@ def test_the_command_line_leaves_shards_that_match_their_listing(spark, data_dir
     assert stored == [digest for _, _, digest in listed]
 
 
+def test_fingerprints_are_given_as_sixteen_hex_digits(spark, tmp_path):
+    table = [(key, f"Word {key % 40}") for key in range(80)]
+    documents(spark, [*table, (99, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(key, xxhash.xxh64_hexdigest(text.lower().encode(), 42), key % 40) for key, text in table]
+    assert sorted(rows(queries.simhash_groups(spark, str(tmp_path)))) == [*expected, (99, "0" * 16, 99)]
+
+
 def test_each_declared_licence_is_found(spark, data_dir, texts):
     names = {"GNU General": "GPL-3.0", "MIT License": "MIT", "Apache": "Apache-2.0", "BY-NC": "CC-BY-NC-4.0"}
     names["All rights reserved"] = "all-rights-reserved"
@@ -103,5 +112,10 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, data_dir, texts, library
     if name == "bpe":
         assert [decodes for (decodes,) in rows(result, "decodes_to_text")] == [True] * 10
     else:
+        kept = Counter(key for (key,) in rows(result, "doc_id"))
         assert result.columns == docs.columns and set(rows(result)) <= set(rows(docs))
+        if name == "quality":
+            assert kept[None] == 2 and kept.keys().isdisjoint(range(4))
+        else:
+            assert kept == Counter([0, *range(3, 8), None] if name == "near_duplicates" else [*range(8), None, None])
     assert rows(apply(spark, docs.limit(0), data_dir)) == []
