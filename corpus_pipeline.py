@@ -43,7 +43,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text again. A null text has no ids."""
+    """Each `doc_id` with its token ids, and whether they decode to its text again. All other columns are dropped.
+
+    A null or empty text has no ids, a text of any length is encoded whole, and repeated rows stay repeated.
+    """
     encoded = encode_and_decode(docs, read_ranks(vocabulary_path(RANK_FILE)))
     return encoded.select(
         "doc_id",
