@@ -22,8 +22,8 @@ from tallygraph.graph.sampling import sample_ends
 from tallygraph.graph.shards import path_sums, reachability_shards
 from tallygraph.graph.traversal import BACKWARD, FORWARD, traversal
 from tallygraph.schemas import GRAPH_METRICS
-from tallygraph.session import small_table
-from tallygraph.storage import stage
+from tallygraph.session import meanwhile, small_table
+from tallygraph.storage import checkpoint, stage
 
 _WAYS = {"in": BACKWARD, "out": FORWARD}
 
@@ -74,9 +74,14 @@ def closeness_centrality(graph: Graph, direction: str = "in", ids: Sequence[int]
 def graph_metrics(graph: Graph) -> DataFrame:
     """Every vertex's degrees, strong component, betweenness and incoming closeness."""
     landmarks = find_landmarks(graph.path_edges)
-    centrality = exact_centrality(graph, landmarks).withColumnRenamed("closeness_in", "closeness")
-    components = strongly_connected_components(graph, landmarks)
-    return join_vertex_metrics(degrees(graph), components, centrality).select("id", *GRAPH_METRICS)
+
+    def structure() -> DataFrame:
+        counted = degrees(graph).select("id", "in_degree", "out_degree")
+        return checkpoint(join_vertex_metrics(counted, strongly_connected_components(graph, landmarks)))
+
+    with meanwhile(graph.vertices.sparkSession, structure) as running:
+        centrality = exact_centrality(graph, landmarks).withColumnRenamed("closeness_in", "closeness")
+    return join_vertex_metrics(running.result(), centrality).select("id", *GRAPH_METRICS)
 
 
 def estimate_betweenness(graph: Graph, n_samples: int = 128, seed: int = 1) -> DataFrame:

@@ -6,8 +6,9 @@ import math
 import sys
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -100,10 +101,19 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent chains of Spark jobs side by side, so that none leaves the cluster waiting."""
     with ThreadPoolExecutor(max_workers=MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a chain of Spark jobs beside the block, which does not end before it has, and fails if it does."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(work))
+        yield running
+        running.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
