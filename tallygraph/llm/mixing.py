@@ -112,7 +112,7 @@ class SlotDraw:
 class Corpus:
     """Documents whose tokens have been counted. `sources` has the size of each source, by code point and null last.
 
-    In both tables `doc` identifies a document: `contents` has its `tokens`, and `sizes` their number.
+    Both tables have a document's `source` and its digest `doc`. `contents` has its `tokens`, and `sizes` their number.
     """
 
     contents: DataFrame
@@ -122,12 +122,13 @@ class Corpus:
     @classmethod
     def of(cls, docs: DataFrame, key: str = "doc_id", source: str = "source", tokens: str = "text") -> Corpus:
         """`tokens` is a column of arrays, such as token ids, or of texts, whose words are then the tokens."""
-        name, digest = F.make_valid_utf8(column(source).cast("string")), F.xxhash64(column(tokens))
-        doc = F.struct(column(key).alias("id"), name.alias("source"), digest.alias("digest"))
-        contents = docs.select(doc.alias("doc"), column(tokens).alias("tokens"))
+        name = F.make_valid_utf8(column(source).cast("string"))
+        contents = docs.select(column(key), name, column(tokens)).toDF("doc_id", "source", "tokens")
+        identity = F.to_json(F.struct("doc_id", "source", F.xxhash64("tokens").alias("tokens")))
+        contents = contents.withColumn("doc", F.unhex(F.md5(identity)))
         size = F.coalesce(F.array_size(_token_array(contents)), F.lit(0)).cast("bigint")
-        sizes = stage(contents.select("doc", size.alias("size")).distinct(), "document-sizes")
-        totals = sizes.groupBy("doc.source").sum("size").limit(MAX_SOURCES + 1).collect()
+        sizes = stage(contents.select("doc", "source", size.alias("size")).distinct(), "document-sizes")
+        totals = sizes.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect()
         if len(totals) > MAX_SOURCES:
             raise ValueError(f"A mix takes at most {MAX_SOURCES} sources. Group the small ones first.")
         return cls(contents, sizes, dict(sorted(totals, key=lambda row: (row.source is None, row.source))))
@@ -150,14 +151,14 @@ class Mixture:
         wanted = self.spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("spans"))
         contents = self.corpus.contents.dropDuplicates(["doc"])
         joined = contents.join(wanted, "doc", "left")
-        split = joined.select("doc.id", "doc.source", "spans", evaluated_once(_token_array(contents).alias("array")))
+        split = joined.select("doc_id", "source", "spans", evaluated_once(_token_array(contents).alias("array")))
 
         def piece(span: Column) -> Column:
             tokens = F.slice("array", (span["first"] + 1).cast("int"), span["n_tokens"].cast("int"))
             return span.withField("tokens", F.array_join(tokens, " ") if _is_text(contents) else tokens)
 
-        return _with_source(split, self.targets, F.col("source")).select(
-            F.col("id").alias("doc_id"),
+        return _with_source(split, self.targets).select(
+            "doc_id",
             "source",
             F.coalesce(F.array_size("array"), F.lit(0)).cast("bigint").alias("size"),
             "source_size",
@@ -204,7 +205,7 @@ def mix_sources(corpus: Corpus, weights: Mapping[str | None, float], recipe: Rec
 def _pack(corpus: Corpus, targets: DataFrame, recipe: Recipe) -> DataFrame:
     """The spans that make up each `block` of a source, whose documents stand in the order of a keyed hash."""
     size, start, length = F.col("size"), F.col("start"), recipe.block_length
-    numbered = _with_source(corpus.sizes.where(size > 0), targets, F.col("doc.source"))
+    numbered = _with_source(corpus.sizes.where(size > 0), targets)
     order = [F.xxhash64(F.lit(recipe.seed), "doc"), "doc"]
     placed = preceding_totals(numbered.select("source_no", "doc", "size"), order, ["source_no"], sums={"start": size})
     touched = F.sequence(whole_quotient(start, length), whole_quotient(start + size - 1, length))
@@ -224,9 +225,9 @@ def _capped_multinomial(draw: np.random.Generator, n: int, owed: np.ndarray) ->
     return counts
 
 
-def _with_source(df: DataFrame, targets: DataFrame, source: Column) -> DataFrame:
+def _with_source(df: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the columns of `targets`, which has at most `MAX_SOURCES` rows."""
-    return df.join(F.broadcast(targets), source.eqNullSafe(F.col("source_name")))
+    return df.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("source_name")))
 
 
 def _is_text(contents: DataFrame) -> bool:

@@ -16,7 +16,7 @@ from tallygraph.llm import mixing
 from tallygraph.llm.mixing import Corpus, Recipe, SlotDraw, mix_sources, target_sizes
 from tallygraph.llm.queries import source_mix
 from tallygraph.session import settings, small_table
-from tests.helpers import assert_rows, rows
+from tests.helpers import assert_rows, executed_plans, rows
 from tests.llm.corpus import ODD_TEXTS
 
 COLUMNS = "doc_id bigint, source string, text string"
@@ -110,6 +110,13 @@ def test_only_the_rows_and_the_seed_decide_the_mix(spark, named_words):
     assert first != mixed(named_words, 1, replace(SMALL, seed=2))
 
 
+def test_the_tokens_are_shuffled_once_to_meet_their_spans(spark, named_words):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        mixture = mix_sources(Corpus.of(small_table(spark, named_words, COLUMNS)), WEIGHTS, SMALL)
+        (plan,) = executed_plans(spark, mixture.documents().collect)
+    assert len(re.findall(r"\) Exchange\nInput .*(?:valueSet|[ \[]tokens)#", plan)) == 1
+
+
 def test_token_ids_are_mixed_as_arrays(spark):
     table = [("a", 1, list(range(20))), ("b", 1, None), ("c", 2, list(range(20, 25))), ("d", 2, [])]
     corpus = Corpus.of(small_table(spark, table, "doc string, size int, ids array<int>"), "doc", "size", "ids")
