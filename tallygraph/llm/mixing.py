@@ -197,7 +197,9 @@ def mix_sources(corpus: Corpus, weights: Mapping[str | None, float], recipe: Rec
                 yield from shared.value.shards(stretch)
 
     stretches = spark.range(draw.n_stretches, numPartitions=partitions_for(spark, draw.n_stretches, least=1, most=8))
-    filled = stretches.mapInArrow(draw_shards, _SLOTS).join(_pack(corpus, targets, recipe), ["source_no", "block"])
+    # Spark would judge the slots by the few stretches that they come from, and broadcast them at any size.
+    slots = stretches.mapInArrow(draw_shards, _SLOTS).hint("merge")
+    filled = slots.join(_pack(corpus, targets, recipe), ["source_no", "block"])
     spans = filled.withColumn("n_tokens", F.least("n_tokens", F.col("block_size") - F.col("position")))
     return Mixture(corpus, targets, spans.where(F.col("n_tokens") > 0).drop("block_size"))
 
