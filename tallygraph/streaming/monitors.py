@@ -60,7 +60,7 @@ def category_table(spark: SparkSession, output: str) -> RunningTotals:
 
 
 def running_dictionary(
-    messages: DataFrame, output: str, schedule: Schedule = Schedule(), keep_versions: int | None = 1000
+    messages: DataFrame, output: str, schedule: Schedule = Schedule(), keep_versions: int | None = 100
 ) -> DataFrame:
     """One dictionary for all clean messages, with the time at which each category was first sent.
 
