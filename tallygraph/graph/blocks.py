@@ -19,7 +19,7 @@ from tallygraph.storage import checkpoint, checkpoint_counting
 
 
 def find_blocks(edge_set: EdgeSet) -> DataFrame:
-    """For each vertex with an edge, the `root` of its connected part and its `level` below that.
+    """For each vertex with an edge, its `level` below the root of its connected part.
 
     Each vertex but a root lies below the `top` of exactly one `block`, which has `n_below` such vertices.
     """
@@ -33,8 +33,8 @@ def find_blocks(edge_set: EdgeSet) -> DataFrame:
 
 
 def block_edges(edges: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each edge with its `block`, which is that of its lower end, and that block's `top`, `n_below` and `root`."""
-    names, src_is_lower = ("block", "top", "n_below", "root"), F.col("src_level") > F.col("dst_level")
+    """Each edge with its `block`, which is that of its lower end, and that block's `top` and `n_below`."""
+    names, src_is_lower = ("block", "top", "n_below"), F.col("src_level") > F.col("dst_level")
     lower = [F.when(src_is_lower, F.col(f"src_{name}")).otherwise(F.col(f"dst_{name}")).alias(name) for name in names]
     return join_ends(edges, blocks).select("src", "dst", *lower)
 
@@ -53,7 +53,7 @@ def cut_vertices(edge_set: EdgeSet) -> DataFrame:
 
 
 def _spanning_forest(edge_set: EdgeSet) -> DataFrame:
-    """Each vertex's `root`, `level` and `parent`. All start a search, and that of the best-connected one prevails."""
+    """Each vertex's `level` and `parent`. All start a search, and that of the best-connected one prevails."""
     is_own = f"way = {OWN}"
     offer = f"root, IF({is_own}, 0, -1) - level AS height, {is_own} AS is_own, IF({is_own}, parent, sender) AS parent"
     outcome = ["id", "best.root", "-best.height AS level", "best.parent", "id AS sender", "NOT best.is_own AS active"]
@@ -61,14 +61,13 @@ def _spanning_forest(edge_set: EdgeSet) -> DataFrame:
     with traversal(edge_set, weight=4) as adjacency:
         own = ["struct(in_degree + out_degree, id) AS root", "0 AS level", "CAST(NULL AS BIGINT) AS parent"]
         forest = adjacency.converge(adjacency.vertices.selectExpr("id", *own, "id AS sender", "true AS active"), hop)
-    return in_session(edge_set.edges.sparkSession, forest.selectExpr("id", "root.id AS root", "level", "parent"))
+    return in_session(edge_set.edges.sparkSession, forest.select("id", "level", "parent"))
 
 
 def _cycle_edges(edges: DataFrame, forest: DataFrame) -> DataFrame:
     """Pairs of vertices whose edges to their parents lie on one cycle. There are no more of them than edges."""
-    table = forest.select("id", "level", "parent")
-    small = fits_broadcast(table)
-    crossing = checkpoint(join_ends(edges, table, small=small).where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
+    small = fits_broadcast(forest)
+    crossing = checkpoint(join_ends(edges, forest, small=small).where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
     found, pairs, n_pairs = [crossing.select("src", "dst")], crossing, 1
     while n_pairs:
         # The lower end moves up, or both if they are level, unless they would meet.
@@ -80,5 +79,5 @@ def _cycle_edges(edges: DataFrame, forest: DataFrame) -> DataFrame:
         )
         found.append(apart.selectExpr("stack(2, src, src_next, dst, dst_next) AS (src, dst)"))
         moved = apart.selectExpr("least(src_next, dst_next) AS src", "greatest(src_next, dst_next) AS dst").distinct()
-        pairs, n_pairs = checkpoint_counting(join_ends(moved, table, small=small))
+        pairs, n_pairs = checkpoint_counting(join_ends(moved, forest, small=small))
     return union_all(found).distinct()

@@ -15,35 +15,31 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygraph.graph.kernels import INTO, OUT_OF, TOP_SEARCH_COLUMNS, searches_from_top
 from tallygraph.graph.model import join_ends
 from tallygraph.operators.joins import lookup_join, within_broadcast_limit
 from tallygraph.operators.merging import union_all
 from tallygraph.storage import checkpoint, checkpoint_counting, stage
 
-_AMOUNT_BYTES = 32
+INTO, OUT_OF = 1, -1
+
+# Gives the sums of each `shard` and `id`, with or without betweenness, for edges with the weights of their ends.
+Search = Callable[[DataFrame, bool], DataFrame]
 
+_AMOUNT_BYTES = 32
 
-def folded_path_sums(vertices: DataFrame, edges: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The `PATH_SUMS` for results of `find_blocks` and `block_edges`, where `vertices` also have `is_source`.
 
-    `search` gives the sums of each `id` within shards whose edges have the weights of their ends.
-    """
+def folded_path_sums(vertices: DataFrame, edges: DataFrame, search: Search, betweenness: bool) -> DataFrame:
+    """The `PATH_SUMS` for results of `find_blocks` and `block_edges`, where `vertices` also have `is_source`."""
     members, is_bridge = vertices.dropna(subset="top"), F.col("n_below") == 1
     bridges = edges.where(is_bridge).selectExpr(
-        "block",
-        "top",
-        "IF(src = top, dst, src) AS id",
-        f"IF(src = top, {OUT_OF}, {INTO}) AS way",
-        "1 AS length",
-        "0D AS share",
+        "IF(src = top, dst, src) AS id", f"IF(src = top, {OUT_OF}, {INTO}) AS way", "1L AS length", "0D AS share"
     )
 
-    def ties(inner_edges: DataFrame) -> DataFrame:
-        searched = inner_edges.groupBy("block").applyInArrow(searches_from_top, TOP_SEARCH_COLUMNS)
-        return checkpoint(searched.unionByName(bridges))
+    def ties(inner_edges: DataFrame, with_shares: bool) -> DataFrame:
+        found = [_search_from_tops(inner_edges, way, search, with_shares) for way in (INTO, OUT_OF)]
+        return checkpoint(union_all([bridges, *found]).join(members.select("id", "block", "top"), "id"))
 
-    rises = ties(edges.where(~is_bridge))
+    rises = ties(edges.where(~is_bridge), with_shares=False)
     own = vertices.selectExpr("id", f"stack(2, {INTO}, bigint(is_source), {OUT_OF}, 1L) AS (way, n)", "0L AS hops")
     below = _carry(own, rises.withColumnRenamed("top", "to"))
     at_tops = checkpoint(_add_up(_stepped(rises.join(below, ["id", "way"])), "top", "block"))
@@ -51,14 +47,13 @@ def folded_path_sums(vertices: DataFrame, edges: DataFrame, search: Callable[[Da
     weights = below.groupBy("id").agg(*_by_way())
     weighted = stage(join_ends(edges.where(~is_bridge), weights), "weighted-blocks")
     # A top's weight depends on the rest of the graph, so it is left out here and accounted for on the way down.
-    inner = search(_without_tops(weighted).withColumnRenamed("block", "shard"))
-    inner = checkpoint(inner.withColumnRenamed("shard", "block"))
+    inner = checkpoint(search(_without_tops(weighted), betweenness).withColumnRenamed("shard", "block"))
     within = inner.join(members, ["id", "block"], "left_semi").selectExpr(
         "id", "block", f"stack(2, {INTO}, n_reaching, hops_in, {OUT_OF}, n_reached, hops_out) AS (way, n, hops)"
     )
 
     # The paths that reach a top from a vertex are those by which the vertex gets out, and the other way round.
-    falls = ties(weighted).withColumn("way", -F.col("way"))
+    falls = (ties(weighted, with_shares=True) if betweenness else rises).withColumn("way", -F.col("way"))
     hanging = members.selectExpr("top AS id", "block AS to").distinct()
     known = checkpoint(_add_up(below.unionByName(within.drop("block")), "id"))
     at_top = lookup_join(hanging, known, "id", "inner").selectExpr("to AS id", "way", "n", "hops")
@@ -69,7 +64,17 @@ def folded_path_sums(vertices: DataFrame, edges: DataFrame, search: Callable[[Da
 
     parts = [at_tops.withColumnRenamed("top", "id"), within, fallen.select(*within.columns)]
     shares = inner.select("id", "betweenness").union(fallen.selectExpr("id", "n * share"))
-    return _path_sums(union_all(parts), shares, vertices)
+    sums = _path_sums(union_all(parts), shares, vertices)
+    return sums if betweenness else sums.drop("betweenness")
+
+
+def _search_from_tops(edges: DataFrame, way: int, search: Search, with_shares: bool) -> DataFrame:
+    """The `length` of each vertex's path into or out of its top, and its `share` of the weighted paths that way."""
+    near, far, weight = ("src", "dst", "dst_n_out") if way == OUT_OF else ("dst", "src", "src_n_in")
+    columns = ["block", near, far, f"{near} = top", "1L", "0L", weight if with_shares else "1L", "0L"]
+    names = ["shard", "src", "dst", "is_source", "src_n_in", "src_hops_in", "dst_n_out", "dst_hops_out"]
+    found = search(edges.selectExpr(*columns).toDF(*names), with_shares).where(F.col("n_reaching") > 0)
+    return found.selectExpr("id", f"{way} AS way", "hops_in AS length", "betweenness AS share")
 
 
 def _path_sums(branches: DataFrame, shares: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -123,4 +128,4 @@ def _by_way() -> list[Column]:
 def _without_tops(weighted: DataFrame) -> DataFrame:
     weights = (("src", "src_n_in"), ("src", "src_hops_in"), ("dst", "dst_n_out"), ("dst", "dst_hops_out"))
     cleared = [f"IF({end} = top, 0, {name}) AS {name}" for end, name in weights]
-    return weighted.selectExpr("block", "src", "dst", "src != top AS is_source", *cleared)
+    return weighted.selectExpr("block AS shard", "src", "dst", "src != top AS is_source", *cleared)

@@ -16,11 +16,6 @@ PATH_SUM_COLUMNS = (
     "id bigint, betweenness double, n_reaching bigint, hops_in bigint, n_reached bigint, hops_out bigint"
 )
 
-TOP_SEARCH_COLUMNS = "block bigint, top bigint, id bigint, way int, length int, share double"
-
-# Paths that end at a vertex, and paths that start at it.
-INTO, OUT_OF = 1, -1
-
 # Sources are searched side by side in arrays of about this many cells, which stay in the CPU cache.
 _CELLS = 1 << 17
 
@@ -69,22 +64,6 @@ def path_sums_of_piece(edges: pa.Table, betweenness: bool) -> pa.Table:
     return pa.table({"id": ids, **sums})
 
 
-def searches_from_top(edges: pa.Table) -> pa.Table:
-    """The `length` of the paths `INTO` and `OUT_OF` the `top` of a block, for each vertex that has one.
-
-    `share` is a vertex's dependency in that search, with the weights of `path_sums_of_piece`.
-    """
-    ids, tails, heads = _renumber(edges)
-    top, found = np.searchsorted(ids, edges["top"][:1].to_numpy()), []
-    for way, near, far, weight in ((OUT_OF, tails, heads, "dst_n_out"), (INTO, heads, tails, "src_n_in")):
-        (hops,), (shares,) = _search(*_compress(near, far, len(ids)), top, _weights(edges, weight, far, len(ids), 1))
-        tied = np.flatnonzero(hops)
-        block = {name: pa.repeat(edges[name][0], len(tied)) for name in ("block", "top")}
-        ways = np.full(len(tied), way, np.int32)
-        found.append(pa.table({**block, "id": ids[tied], "way": ways, "length": hops[tied], "share": shares[tied]}))
-    return pa.concat_tables(found)
-
-
 def _weights(edges: pa.Table, name: str, ends: np.ndarray, n: int, default: int) -> np.ndarray:
     """A value for each vertex, from a column that gives it at the `ends` of the edges, if there is one."""
     if name not in edges.column_names:

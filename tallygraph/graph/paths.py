@@ -10,7 +10,7 @@ import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class Lanes:
     @classmethod
     def for_table(cls, n_sources: int, count_paths: bool) -> Lanes:
         """Room for searches along the edges, whose sources are given to `path_search` as a table."""
-        width = COUNTING_WIDTH if count_paths else PLAIN_WIDTH
+        width = min(n_sources, COUNTING_WIDTH if count_paths else PLAIN_WIDTH)
         n_lanes = math.ceil(n_sources / width)
         return cls([[]] * n_lanes, width, n_lanes, count_paths)
 
@@ -73,6 +73,10 @@ class PathSearch:
     lanes: Lanes
     levels: list[DataFrame]
 
+    def extended(self, add_columns: Callable[[DataFrame], DataFrame]) -> PathSearch:
+        """The same searches, with further columns for each lane and vertex."""
+        return replace(self, levels=list(map(add_columns, self.levels)))
+
     def arrivals(self) -> DataFrame:
         """One row for each `lane` and `slot` of a search and each `id` that it finds, with the `hops`."""
         found = union_all(self.levels).where("active").coalesce(self.adjacency.n_partitions)
@@ -91,17 +95,19 @@ class PathSearch:
             *([F.expr("paths[slot] AS n_paths")] if self.lanes.count_paths else []),
         )
 
-    def dependencies(self, by_position: bool = False) -> DataFrame:
+    def dependencies(self, by_position: bool = False, weight: str = "1D") -> DataFrame:
         """For each lane and vertex, `betweenness`: the shares of the shortest paths that pass through it.
 
         The levels are walked back from the deepest (Brandes 2001). With `by_position`, a vertex earns
-        only the fraction of a path that lies between the start and itself.
+        only the fraction of a path that lies between the start and itself. `weight` is what the paths
+        of search `{slot}` to a row's vertex count together, as an SQL expression.
         """
         slots, n_forward = self.lanes.counted_slots, self.lanes.n_forward
         pulls = F.expr(f"array({', '.join(f'sum(credit[{slot}])' for slot in slots)}) AS pull")
-        unit, scale = ("1D / hops", "hops") if by_position else ("1D", "1")
+        unit, scale = (f"{weight} / hops", "hops") if by_position else (weight, "1")
         credits = ", ".join(
-            f"IF(fresh & {1 << slot} = 0, 0D, {unit} / paths[{slot}] + IF(pull IS NULL, 0D, pull[{slot}]))"
+            f"IF(fresh & {1 << slot} = 0, 0D,"
+            f" {unit.format(slot=slot)} / paths[{slot}] + IF(pull IS NULL, 0D, pull[{slot}]))"
             for slot in slots
         )
         shares = " + ".join(f"IF(fresh & {1 << slot} = 0, 0D, paths[{slot}] * pull[{slot}])" for slot in slots)

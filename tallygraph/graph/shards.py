@@ -2,8 +2,8 @@
 
 A shard is a set of sources together with every edge they can reach, so its searches need nothing
 from outside. A shard that fits a task is searched there, its sources divided among tasks if they are
-many. Larger shards are cut into blocks, which are searched in the same way. Only where a block is too
-large as well do the sources go through the level-by-level joins. All routes give the same result.
+many. Larger shards are cut into blocks, which are searched in the same way. Only a block that is too
+large as well goes through the level-by-level joins. All routes give the same result.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from tallygraph.graph.blocks import block_edges, find_blocks
 from tallygraph.graph.components import Landmarks
 from tallygraph.graph.folding import folded_path_sums
 from tallygraph.graph.kernels import PATH_SUM_COLUMNS, path_sums_of_piece
-from tallygraph.graph.model import EdgeSet
+from tallygraph.graph.model import ENDS, EdgeSet
 from tallygraph.graph.traversal import FORWARD, OWN, Hop, traversal
-from tallygraph.operators.joins import checkpoint_measuring, lookup_join
+from tallygraph.operators.joins import checkpoint_measuring, fits_broadcast, lookup_join
 from tallygraph.operators.merging import union_all
 from tallygraph.operators.ordering import number_rows
 from tallygraph.session import in_session, partitions_for
@@ -42,6 +42,7 @@ TASK_WORK = 20_000_000
 MIN_TASK_SOURCES = 256
 # How much of the level-by-level search a core takes on at once, in edges times lanes of sources.
 LANE_EDGES_PER_CORE = 20_000_000
+MAX_PASS_SOURCES = 200_000
 
 
 def reachability_shards(edge_set: EdgeSet, landmarks: Landmarks) -> DataFrame:
@@ -74,7 +75,7 @@ def path_sums(shards: DataFrame, betweenness: bool = True) -> DataFrame:
     sums, oversized = _search_in_tasks(shards, betweenness)
     parts = [sums.drop("shard")]
     if oversized is not None:
-        parts += _search_by_blocks(oversized, betweenness)
+        parts.append(_search_by_blocks(oversized, betweenness))
     return _add_up(parts)
 
 
@@ -108,11 +109,11 @@ def _search_in_tasks(shards: DataFrame, betweenness: bool) -> tuple[DataFrame, D
     sizes = per_vertex.groupBy("shard").agg(
         F.sum("n_edges").alias("n_edges"), F.count_if("is_source").alias("n_sources")
     )
-    fits = F.col("n_edges") <= max_shard_edges(spark.sparkContext.getConf())
+    fits = (F.col("n_edges") <= max_shard_edges(spark.sparkContext.getConf())) | (F.col("n_sources") == 0)
     task_sources = F.greatest(F.lit(MIN_TASK_SOURCES), TASK_WORK / F.col("n_edges"))
     n_tasks = F.least(F.ceil(F.col("n_sources") / task_sources), F.lit(4 * spark.sparkContext.defaultParallelism))
     sizes, seen = checkpoint_observing(
-        sizes.withColumn("n_tasks", F.when(fits, n_tasks).otherwise(0).cast("int")),
+        sizes.withColumn("n_tasks", F.when(fits, n_tasks).otherwise(-1).cast("int")),
         work=F.sum(F.when(fits, F.col("n_edges").cast("double") * F.col("n_sources"))),
         n_too_large=F.count_if(~fits),
     )
@@ -129,59 +130,72 @@ def _search_in_tasks(shards: DataFrame, betweenness: bool) -> tuple[DataFrame, D
     partitions = partitions_for(spark, seen["work"] or 0, least=TASK_WORK // 20, most=10 * TASK_WORK)
     pieces = copies.withColumn("is_source", own_source).drop("n_tasks").repartition(partitions, "shard", "task")
     sums = pieces.groupBy("shard", "task").applyInArrow(search, f"{PATH_SUM_COLUMNS}, shard bigint")
-    return sums, planned.where(F.col("n_tasks") == 0) if seen["n_too_large"] else None
-
-
-def _search_by_blocks(shards: DataFrame, betweenness: bool) -> list[DataFrame]:
-    """The sums of oversized shards: by folding where all blocks of a connected part fit a task, else by joins."""
-    edge_set = EdgeSet.of(shards.select("src", "dst").distinct())
-    blocks, limit = find_blocks(edge_set), max_shard_edges(shards.sparkSession.sparkContext.getConf())
-    edges = stage(block_edges(edge_set.edges, blocks), "blocks")
-    is_solid = (F.max("count") > limit).alias("is_solid")
-    roots, small = checkpoint_measuring(edges.groupBy("root", "block").count().groupBy("root").agg(is_solid))
-    kinds, parts = {row.is_solid for row in roots.select("is_solid").distinct().collect()}, []
-    sources = shards.where("is_source").groupBy(F.col("src").alias("id")).agg(F.min("shard").alias("shard"))
-    vertices = checkpoint(lookup_join(blocks, roots, "root", "inner", small).join(sources, "id", "left"))
-    edges = lookup_join(edges, roots, "root", "inner", small)
-    if False in kinds:
-        loose = vertices.where("NOT is_solid").withColumn("is_source", F.isnotnull("shard"))
-        folded = folded_path_sums(loose, edges.where("NOT is_solid"), lambda cut: _search_in_tasks(cut, betweenness)[0])
-        parts.append(folded if betweenness else folded.drop("betweenness"))
-    if True in kinds:
-        solid = vertices.where("is_solid AND shard IS NOT NULL").select("shard", "id")
-        parts.append(_path_sums_by_joins(EdgeSet.of(edges.where("is_solid")), solid, betweenness))
-    return parts
-
-
-def _path_sums_by_joins(edge_set: EdgeSet, sources: DataFrame, betweenness: bool) -> DataFrame:
-    """Search from as many sources at once as the cluster has room for. The sources stay in a table throughout.
-
-    Each pass is added to one running total and leaves nothing else behind.
+    return sums, planned.where(F.col("n_tasks") < 0) if seen["n_too_large"] else None
+
+
+def _search_by_blocks(shards: DataFrame, betweenness: bool) -> DataFrame:
+    def search(pieces: DataFrame, with_betweenness: bool) -> DataFrame:
+        sums, solid = _search_in_tasks(pieces, with_betweenness)
+        return sums if solid is None else sums.unionByName(_path_sums_by_joins(solid, with_betweenness))
+
+    edge_set = EdgeSet.of(shards.select(*ENDS).distinct())
+    blocks, sources = find_blocks(edge_set), shards.where("is_source").selectExpr("src AS id", "is_source").distinct()
+    vertices = checkpoint(blocks.join(sources, "id", "left").fillna(False, ["is_source"]))
+    return folded_path_sums(vertices, stage(block_edges(edge_set.edges, blocks), "blocks"), search, betweenness)
+
+
+def _path_sums_by_joins(shards: DataFrame, betweenness: bool) -> DataFrame:
+    """The weighted sums of each shard, from as many sources at once as the cluster has room for.
+
+    The sources stay in a table throughout. Each pass is added to one running total and leaves nothing else behind.
     """
-    spark = edge_set.edges.sparkSession
+    spark, (nodes, edge_set) = shards.sparkSession, _side_by_side(shards)
     # Sources of one shard share lanes, because they cross the same edges.
-    sources, n_sources = number_rows(sources, ["shard", "id"])
-    room = LANE_EDGES_PER_CORE * spark.sparkContext.defaultParallelism // max(edge_set.size, 1)
-    at_once = max(paths.MAX_SOURCES, room * paths.COUNTING_WIDTH)
+    sources, n_sources = number_rows(nodes.where("is_source"), ["shard", "id"])
+    room = LANE_EDGES_PER_CORE * spark.sparkContext.defaultParallelism // edge_set.size
+    at_once = max(paths.MAX_SOURCES, min(room * paths.COUNTING_WIDTH, MAX_PASS_SOURCES))
     lanes = paths.Lanes.for_table(min(n_sources, at_once), count_paths=betweenness)
     place = F.col("ordinal") % at_once
-    seats = whole_quotient(place, lanes.width).cast("int"), (place % lanes.width).cast("int"), F.col("id")
+    seats = {"lane": whole_quotient(place, lanes.width).cast("int"), "slot": (place % lanes.width).cast("int")}
     total = None
     with traversal(edge_set, weight=lanes.weight) as adjacency:
         for first in range(0, n_sources, at_once):
-            own = sources.where(F.col("ordinal").between(first, first + at_once - 1))
-            own, earlier = own.select(*seats).toDF("lane", "slot", "id"), total
+            own, earlier = sources.where(F.col("ordinal").between(first, first + at_once - 1)).withColumns(seats), total
             with scratch_scope() as outside, paths.path_search(adjacency, lanes, sources=own) as search:
-                pairs = search.arrivals().where(F.col("hops") > 0)
-                into = pairs.groupBy("id").agg(F.count("*").alias("n_reaching"), F.sum("hops").alias("hops_in"))
-                out = pairs.groupBy("lane", "slot").agg(F.expr("count(*) n_reached"), F.expr("sum(hops) hops_out"))
-                sums = [into, out.join(own, ["lane", "slot"]).drop("lane", "slot")]
-                if betweenness:
-                    sums.append(search.dependencies().drop("lane"))
+                sums = _weighted_sums(search, own, nodes)
                 total = outside.run(checkpoint, _add_up(sums if earlier is None else [*sums, earlier]))
             if earlier is not None:
                 release(earlier)
-    return in_session(spark, total)
+    return nodes.select("id", "shard", "vertex").join(total, "id").selectExpr("shard", "vertex AS id", *PATH_SUMS)
+
+
+def _side_by_side(shards: DataFrame) -> tuple[DataFrame, EdgeSet]:
+    """A new `id`, with its weights, for each `vertex` of each `shard`, and the edges between those. No shards touch."""
+    weights = ("is_source", "n_before", "hops_before", "n_after", "hops_after")
+    both = "src, is_source, src_n_in, src_hops_in, 0L, 0L, dst, false, 0L, 0L, dst_n_out, dst_hops_out"
+    ends = shards.selectExpr("shard", f"stack(2, {both}) AS (vertex, {', '.join(weights)})")
+    nodes = ends.groupBy("shard", "vertex").agg(*[F.max(name).alias(name) for name in weights])
+    nodes = checkpoint(nodes.withColumn("id", F.monotonically_increasing_id()))
+    numbering, edges = nodes.select("shard", "vertex", "id"), shards.select("shard", *ENDS)
+    small = fits_broadcast(numbering)
+    for end in ENDS:
+        edges = lookup_join(edges, numbering.toDF("shard", end, f"new_{end}"), end, "inner", small, also=["shard"])
+    return nodes, EdgeSet.of(edges.selectExpr("new_src AS src", "new_dst AS dst"))
+
+
+def _weighted_sums(search: paths.PathSearch, sources: DataFrame, nodes: DataFrame) -> list[DataFrame]:
+    """What one pass adds. It has at most `MAX_PASS_SOURCES` sources, which bounds both broadcasts."""
+    search = search.extended(lambda level: level.join(nodes.select("id", "n_after", "hops_after"), "id"))
+    seats = F.broadcast(sources.selectExpr("lane", "slot", "id AS source", "n_before", "hops_before"))
+    pairs = search.arrivals().where(F.col("hops") > 0).join(seats, ["lane", "slot"])
+    into = pairs.selectExpr("id", "n_before AS n_reaching", "n_before * hops + hops_before AS hops_in")
+    out = pairs.selectExpr("source AS id", "n_after AS n_reached", "n_after * hops + hops_after AS hops_out")
+    if not search.lanes.count_paths:
+        return [into, out]
+    by_slot = F.sort_array(F.collect_list(F.struct("slot", "n_before")))["n_before"].alias("by_slot")
+    lanes = F.broadcast(checkpoint(sources.groupBy("lane").agg(by_slot)))
+    search = search.extended(lambda level: level.join(lanes, "lane"))
+    return [into, out, search.dependencies(weight="double(n_after) * by_slot[{slot}]").drop("lane")]
 
 
 def _add_up(parts: list[DataFrame]) -> DataFrame:
