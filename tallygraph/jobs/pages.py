@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallygraph.graph.centrality import graph_metrics
 from tallygraph.graph.components import merge_components, strongly_connected_components
 from tallygraph.graph.degrees import degrees
-from tallygraph.graph.model import ENDS, Graph, build_vertices, flag_known_ends, graph_store, join_ends, resolve_edges
+from tallygraph.graph.model import ENDS, Graph, build_vertices, flag_known_ends, join_ends, resolve_edges
 from tallygraph.graph.validation import sort_out_edges
 from tallygraph.learning.elastic_net import LinearModel, Penalty, elastic_net_fit
 from tallygraph.learning.regression import (

@@ -3,36 +3,20 @@
 import pytest
 
 from tallygraph import storage
-from tallygraph.cli import main
 from tallygraph.graph.model import Graph
 from tallygraph.jobs import census, pages
-from tallygraph.schemas import CENSUS, LINKS, PAGES
+from tallygraph.schemas import LINKS, PAGES
 from tallygraph.session import small_table
 from tallygraph.sources import topics
 from tallygraph.sources.delimited import ordered_export
 from tallygraph.sources.lines import read_lines
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.versions import VersionedFolder
-from tests.helpers import census_line, census_of, lines_of, person, rows
+from tests.helpers import HEADER, census_line, census_of, lines_of, page_line, person, rows, run, text_of
 
-HEADER = ",".join(CENSUS.names)
 QUICK = {"trees": 3, "depth": 3}
 
 
-def run(command: str, **options) -> None:
-    main([command, *[part for name, value in options.items() for part in (f"--{name.replace('_', '-')}", str(value))]])
-
-
-def text_of(folder) -> list[str]:
-    return [line for file in sorted(folder.rglob("part-*")) for line in file.read_text().splitlines()]
-
-
-def page_line(page_id: int, name: str = "Page") -> str:
-    editors = page_id % 13
-    fields = [page_id, name, "2020-01-01T00:00:00Z", "Article", 1, 0, 0.5, 0.1, 10 * editors + 3, editors, 0, 0, 100]
-    return "\t".join(map(str, fields))
-
-
 @pytest.fixture
 def census_files(tmp_path):
     folder = tmp_path / "census"

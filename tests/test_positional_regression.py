@@ -6,8 +6,7 @@ import pytest
 from tallygraph.plans import edits, edits_sql
 from tallygraph.schemas import EDITS_FROM_GRAPH, GRAPH_METRICS
 from tests import brute_force
-from tests.helpers import assert_matches_sql, rows
-from tests.test_jobs import page_line, run, text_of
+from tests.helpers import assert_matches_sql, page_line, rows, run, text_of
 
 
 def test_pages_are_paired_with_metrics_before_any_is_skipped(spark, tmp_path):

@@ -5,8 +5,7 @@ from tallygraph.plans import streams
 from tallygraph.plans.streams_sql import TRAINING_ROUND_BATCHES
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.streaming.training_rounds import round_metrics_table, train_in_rounds
-from tests.helpers import assert_matches_sql, census_line, deliver, message, person, rows
-from tests.test_jobs import run, text_of
+from tests.helpers import assert_matches_sql, census_line, deliver, message, person, rows, run, text_of
 
 
 def test_rounds_are_trained_as_they_fill_and_the_short_one_is_replaced(spark, tmp_path):

@@ -17,8 +17,20 @@ from tallygraph.schemas import INCOME
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.streaming import monitors
 from tallygraph.versions import VersionedFolder
-from tests.helpers import census_line, census_of, deliver, graph_of, lines_of, message, person, rows
-from tests.test_jobs import HEADER, page_line, run, text_of
+from tests.helpers import (
+    HEADER,
+    census_line,
+    census_of,
+    deliver,
+    graph_of,
+    lines_of,
+    message,
+    page_line,
+    person,
+    rows,
+    run,
+    text_of,
+)
 
 
 def fail(*_):
