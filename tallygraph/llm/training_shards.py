@@ -7,10 +7,12 @@ byte of the same file, and a run that stopped at some slot resumes there with on
 A record is the sequence as little-endian unsigned integers of 2 bytes (4 for over 65,536 ids), and one more cell
 filled with line feeds, by which a reader can tell that it is in step. End tokens fill up the last sequence.
 
-The corpus is read twice, to count and to write, and only the token ids are shuffled, once. Documents follow the
-order of their files and rows; those of a DataFrame that is not a plain file scan follow their text. Neither depends
-on the size of the cluster. A null text counts as empty and leaves just its end token. Texts of any length run on
-over several sequences, and repeated rows are repeated. An empty table gives no shard. Other columns are never read.
+Documents stand in the order of the MD5 of their id as text, a line feed and their text. So the shards follow from the
+rows and the key alone, whatever their files, partitions or plan, and the copies of a text are spread over all tasks.
+The corpus is read twice, to count and to write. Only compressed token ids are shuffled: into that order, then by slot.
+
+A null id or text counts as empty, and an empty text leaves just its end token. Texts of any length run on over several
+sequences, and repeated rows are repeated, side by side. An empty table gives no shard. Other columns are never read.
 """
 
 from __future__ import annotations
@@ -25,23 +27,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.llm.arrays import byte_strings, flat_bytes
+from tallygraph.llm.arrays import byte_strings, running_total
 from tallygraph.llm.feistel import Permutation
 from tallygraph.llm.pretokens import TOKENIZER_CHUNK_BYTES, Tokenizer
 from tallygraph.llm.tasks import chunks, share, text_of
 from tallygraph.llm.token_counts import MergeTable
-from tallygraph.session import settings, small_table
-from tallygraph.storage import child, stage
+from tallygraph.session import in_session, side_session, small_table
+from tallygraph.storage import child
 
 # Spark names a file after the task that wrote it and its place among that task's files.
 _FILE_NAME = r"part-(\d+)-[^/]*-c(\d+)\.txt$"
 _READ_BYTES = 4 << 20
 _DAMAGED = "The shard is damaged: a record does not end where it should."
-
-Split = tuple[str, int]
+_CHANGED = "The documents changed between the counting and the writing of their tokens."
+_PRIMER_TEXTS, _PRIMER_CHARACTERS = 500, 2000
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,33 @@ class Layout:
         return cells[:, :-1]
 
 
+class IdCodec:
+    """Compresses ids for their way through a shuffle. The `primer` is a sample of ids that rows can refer back to."""
+
+    def __init__(self, primer: bytes):
+        self.primer = primer
+        dictionary = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
+        self.pack = zstandard.ZstdCompressor(dict_data=dictionary).compress
+        self.unpack = zstandard.ZstdDecompressor(dict_data=dictionary).decompress
+
+    def __reduce__(self):
+        return IdCodec, (self.primer,)
+
+    def pack_rows(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return pa.array([self.pack(ids[start:end]) for start, end in itertools.pairwise(bounds)], pa.binary())
+
+    def unpack_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[bytearray]:
+        """The `ids` of all rows end to end, a few megabytes at a time."""
+        data = bytearray()
+        for packed in (row for batch in batches for row in batch["ids"].to_pylist()):
+            data += self.unpack(packed)
+            if len(data) >= _READ_BYTES:
+                yield data
+                data = bytearray()
+        if data:
+            yield data
+
+
 def write_training_shards(
     docs: DataFrame,
     table: MergeTable,
@@ -89,40 +119,41 @@ def write_training_shards(
     sequence_length: int = 2048,
     shard_sequences: int = 8192,
     text: str = "text",
+    doc_id: str = "doc_id",
 ) -> Layout:
     """Write `shards` and `layout` under `path`, where neither may exist yet. The same `key` gives the same order.
 
     The string of an end token inside a text is ordinary text, so that it cannot pass for the end of a document.
     """
-    spark = docs.sparkSession
-    texts, tokenizer = _with_splits(docs, text), share(spark, table.tokenizer(recognise_added=False))
-    # Both passes must cut the files alike, even if executors come or go between them.
-    parallelism = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
-    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": _READ_BYTES}
-    with settings(spark, {"spark.sql.files.minPartitionNum": parallelism, **small_batches}):
-        # One row for each split of a file, like the listing that Spark holds to plan the scan.
-        counts = texts.mapInArrow(lambda rows: _count(rows, tokenizer.value), "file string, start bigint, n bigint")
-        counts = sorted(counts.collect())
-        if len({(row.file, row.start) for row in counts}) < len(counts):
-            raise ValueError("The documents list the same file twice.")
-        edges = [0, *itertools.accumulate(row.n for row in counts)]
-        spans = share(spark, {(row.file, row.start): span for row, span in zip(counts, itertools.pairwise(edges))})
+    id_bytes = 2 if max(table.n_ids, end_id + 1) <= 1 << 16 else 4
+    with side_session(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _READ_BYTES}) as spark:
+        n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        texts = _in_ranges(in_session(spark, docs), doc_id, text, n_ranges)
+        tokenizer = share(spark, table.tokenizer(recognise_added=False))
+        counts = texts.mapInArrow(lambda batches: _count(batches, tokenizer.value), "range int, n bigint")
+        sizes = dict(counts.groupBy("range").sum("n").collect())
+        edges = running_total([sizes.get(number, 0) for number in range(n_ranges)]).tolist()
 
         n_shards = math.ceil(edges[-1] / (sequence_length * shard_sequences))
-        task_shards = max(1, math.ceil(n_shards / int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        id_bytes = 2 if max(table.n_ids, end_id + 1) <= 1 << 16 else 4
+        task_shards = max(1, math.ceil(n_shards / n_ranges))
         layout = Layout(key, sequence_length, id_bytes, end_id, edges[-1], shard_sequences, task_shards)
-        pieces = texts.mapInArrow(
-            lambda batches: _cut(batches, tokenizer.value, spans.value, layout), "slot bigint, offset int, ids binary"
+        codec = share(spark, IdCodec(_primer(texts, table, layout)))
+        encoded = texts.mapInArrow(
+            lambda batches: _encode(batches, tokenizer.value, codec.value, layout),
+            "range int, digest binary, ids binary",
+        )
+        ordered = encoded.repartitionById(n_ranges, "range").sortWithinPartitions("digest").drop("digest")
+        pieces = ordered.mapInArrow(
+            lambda batches: _cut(batches, codec.value, edges, layout), "slot bigint, offset int, ids binary"
         )
         # Slots are dense, so their ranges are known and need no sampling pass.
         task = F.expr(f"slot DIV {task_shards * shard_sequences}").cast("int")
         ranged = pieces.repartitionById(max(1, math.ceil(n_shards / task_shards)), task)
         ranged = ranged.sortWithinPartitions("slot", "offset").select("ids")
-        whole = ranged.mapInArrow(lambda batches: _join_pieces(batches, layout), "ids binary")
+        whole = ranged.mapInArrow(lambda batches: _join_pieces(batches, codec.value, layout), "ids binary")
         writer = whole.select(F.col("ids").cast("string")).write.option("maxRecordsPerFile", shard_sequences)
         writer.text(child(path, "shards"), compression="none", lineSep="\n" * id_bytes)
-    described = small_table(spark, [(json.dumps(asdict(layout)),)], "value string")
+    described = small_table(docs.sparkSession, [(json.dumps(asdict(layout)),)], "value string")
     described.coalesce(1).write.text(child(path, "layout"), compression="none")
     return layout
 
@@ -163,68 +194,71 @@ def iterate_sequences(folder: str, from_slot: int = 0) -> Iterator[np.ndarray]:
                 yield from layout.sequences(records)
 
 
-def _with_splits(docs: DataFrame, text: str) -> DataFrame:
-    """Each text with the `file` and the `start` of the split that it is read from."""
-    if not _is_file_scan(docs):
-        docs, text = stage(docs.select(text_of(text).alias("text")).orderBy("text"), "texts"), "text"
-    split = docs.metadataColumn("_metadata")
-    return docs.select(split["file_path"], split["file_block_start"], text_of(text)).toDF("file", "start", "text")
+def _in_ranges(docs: DataFrame, doc_id: str, text: str, n_ranges: int) -> DataFrame:
+    """Each `text` with its `digest`, and which of `n_ranges` equally wide ranges of digests holds that."""
+    digest = F.md5(F.concat(text_of(doc_id), F.lit("\n"), text_of(text)))
+    leading = F.conv(F.substring("digest", 1, 8), 16, 10).cast("bigint")
+    return docs.select(digest.alias("digest"), text_of(text).alias("text")).select(
+        F.shiftright(leading * n_ranges, 32).cast("int").alias("range"), F.unhex("digest").alias("digest"), "text"
+    )
 
 
-def _is_file_scan(docs: DataFrame) -> bool:
-    """Whether the rows come from files, with nothing in between that could move them to another task."""
-    steps = docs._jdf.queryExecution().analyzed().treeString().splitlines()
-    return bool(docs.inputFiles()) and all(re.match(r"[ +-]*(Project|Filter|Relation) ", step) for step in steps)
+def _primer(texts: DataFrame, table: MergeTable, layout: Layout) -> bytes:
+    """Some typical ids. They decide how well a shuffle is compressed, and nothing of what it carries."""
+    openings = texts.select(F.substring("text", 1, _PRIMER_CHARACTERS)).take(_PRIMER_TEXTS)
+    sample = pa.array(["\n".join(opening for (opening,) in openings)])
+    return _closed_ids(sample, table.tokenizer(recognise_added=False), layout)[0].tobytes()
 
 
-def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[pa.Array]]]:
-    """The texts of a task, split by split and in chunks."""
+def _closed_ids(texts: pa.Array, tokenizer: Tokenizer, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts as they are stored, with an end token after each text, and the bounds of the texts."""
+    encoded = tokenizer.encode(texts)
+    bounds = encoded.offsets.to_numpy()
+    ids = np.insert(encoded.values.to_numpy(), bounds[1:], layout.end_id)
+    return ids.astype(f"<u{layout.id_bytes}"), bounds + np.arange(len(bounds))
 
-    def runs() -> Iterator[tuple[Split, pa.Array]]:
-        for batch in batches:
-            splits = zip(batch["file"].to_pylist(), batch["start"].to_pylist())
-            start = 0
-            for split, rows in itertools.groupby(splits):
-                texts = batch["text"].slice(start, sum(1 for _ in rows))
-                yield from ((split, chunk) for chunk in chunks(texts, TOKENIZER_CHUNK_BYTES))
-                start += len(texts)
 
-    for split, group in itertools.groupby(runs(), lambda run: run[0]):
-        yield split, (texts for _, texts in group)
+def _count(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [tokenizer.count(texts).to_numpy() for texts in chunks(batch["text"], TOKENIZER_CHUNK_BYTES)]
+        yield pa.record_batch({"range": batch["range"], "n": np.concatenate(counts, dtype=np.int64) + 1})
 
 
-def _count(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
-    for (file, start), parts in _by_split(batches):
-        n_tokens = sum(int(tokenizer.count(texts).to_numpy().sum()) + len(texts) for texts in parts)
-        yield pa.record_batch({"file": [file], "start": [start], "n": [n_tokens]})
+def _encode(
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, codec: IdCodec, layout: Layout
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = chunks(batch["text"], TOKENIZER_CHUNK_BYTES)
+        packed = [codec.pack_rows(*_closed_ids(texts, tokenizer, layout)) for texts in parts]
+        yield batch.drop_columns("text").append_column("ids", pa.concat_arrays(packed))
 
 
 def _cut(
-    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, spans: dict[Split, tuple[int, int]], layout: Layout
+    batches: Iterable[pa.RecordBatch], codec: IdCodec, edges: list[int], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
-    """Cut the tokens at the borders of sequences. A sequence that runs on into the next chunk comes in pieces."""
+    """Cut a task's range at the borders of sequences. A sequence that runs on into the next chunk comes in pieces."""
     length, order = layout.sequence_length, layout.order
-    for split, parts in _by_split(batches):
-        position, end = spans[split]
-        for texts in parts:
-            encoded = tokenizer.encode(texts)
-            ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], layout.end_id)
+    for number, rows in itertools.groupby(batches, lambda batch: batch["range"][0].as_py()):
+        position = edges[number]
+        for data in codec.unpack_rows(rows):
+            ids = np.frombuffer(data, f"<u{layout.id_bytes}")
             start, position = position, position + len(ids)
+            if position > edges[number + 1]:
+                raise RuntimeError(_CHANGED)
             if position == layout.n_tokens:
                 ids = np.append(ids, np.full(-position % length, layout.end_id, ids.dtype))
             firsts = np.maximum(np.arange(start - start % length, position, length), start)
-            data = ids.astype(f"<u{layout.id_bytes}").view(np.uint8)
-            pieces = byte_strings(data, np.append(firsts - start, len(ids)) * layout.id_bytes)
+            pieces = codec.pack_rows(ids, np.append(firsts - start, len(ids)))
             columns = [order.forward(firsts // length), (firsts % length).astype(np.int32), pieces]
             yield pa.record_batch(columns, ["slot", "offset", "ids"])
-        if position != end:
-            raise RuntimeError(f"{split[0]} changed while its tokens were being written.")
+        if position < edges[number + 1]:
+            raise RuntimeError(_CHANGED)
 
 
-def _join_pieces(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    size, rest = layout.sequence_length * layout.id_bytes, np.zeros(0, np.uint8)
-    for pieces in (chunk for batch in batches for chunk in chunks(batch["ids"], _READ_BYTES)):
-        data = np.concatenate([rest, flat_bytes(pieces)[0]])
+def _join_pieces(batches: Iterable[pa.RecordBatch], codec: IdCodec, layout: Layout) -> Iterator[pa.RecordBatch]:
+    size, rest = layout.sequence_length * layout.id_bytes, b""
+    for pieces in codec.unpack_rows(batches):
+        data = rest + pieces
         bounds = np.arange(0, len(data) + 1, size)
         rest = data[bounds[-1] :]
-        yield pa.record_batch({"ids": byte_strings(data, bounds)})
+        yield pa.record_batch({"ids": byte_strings(np.frombuffer(data, np.uint8), bounds)})
