@@ -1,9 +1,11 @@
 """Near-duplicate embeddings through a pivot-permutation index (Chávez et al., 2008; Téllez et al., 2011).
 
-A vector is described by its nearest pivots, in order, and entered in the inverted list of each. Two vectors of a
-list are candidates if they share enough pivots, and link if their cosine in double precision reaches the
-threshold. So no link is false, and `measure_recall` tells how many are missed. Tasks pass on only link counts
-and a spanning forest, never the pairs; equal vectors are merged first, and long lists are cut into tiles.
+A vector is described by its nearest pivots, in order, and entered in the inverted lists of the leading ones. The rest
+of its permutation is kept in brief: for some pairs of random reference points, one bit that says which comes first.
+Two vectors of a list are candidates if they share enough pivots and put nearly all those pairs in the same order.
+The lists hold only these descriptions, and a vector is fetched only to where it has a candidate. Candidates link if
+their cosine in double precision reaches the threshold. So no link is false, and `measure_recall` tells how many are
+missed. Tasks never pass on pairs; equal vectors are merged first, and long lists are cut into tiles.
 
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
 different lengths never link. Every row is a vector of its own, also where rows or ids repeat; a null id is the
@@ -12,6 +14,7 @@ smallest only where its group has no other. An empty table gives an empty result
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,24 +26,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import column
-from tallygraph.llm.arrays import expand
+from tallygraph.llm.arrays import byte_strings, expand, flat_bytes
 from tallygraph.llm.components import component_roots, spanning_links
 from tallygraph.llm.sampling import bounded_sample
-from tallygraph.llm.tasks import lists, share
+from tallygraph.llm.tasks import lists, records, share, with_fields
 from tallygraph.storage import stage, stage_counting
 
 TILE_ROWS = 1024
 
 _BLOCK_ROWS = 256
+_TILE = ("pivot", "length", "low", "high")
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """`max_components` bounds the numbers in the sample that pivots are drawn from, and so in their broadcast."""
+    """`max_components` bounds the numbers in the sample that pivots are drawn from, and so in their broadcast.
+
+    The brief order has `order_words` times 64 bits, and loses about the share `order_misses` of the weakest links.
+    """
 
     nearest: int = 8
     min_shared: int = 2
     max_components: int = 1 << 21
+    order_words: int = 2
+    order_misses: float = 0.0005
+
+    def max_swaps(self, threshold: float) -> int:
+        """How many bits of the brief order may differ. Two vectors swap a random pair with probability angle / π."""
+        n_bits, chance = 64 * self.order_words, math.acos(min(max(threshold, -1), 1)) / math.pi
+        odds = (math.comb(n_bits, n) * chance**n * (1 - chance) ** (n_bits - n) for n in range(n_bits))
+        return sum(covered < 1 - self.order_misses for covered in itertools.accumulate(odds))
 
 
 def near_duplicate_vectors(
@@ -55,19 +70,23 @@ def near_duplicate_vectors(
     Joins here have stored tables on both sides, so that adaptive execution can split a group of many copies.
     """
     rows = vectors.select(column(key).alias("id"), _comparable(column(embedding)).alias("vector"))
-    usable = rows.where("vector IS NOT NULL")
+    digest = F.struct(F.xxhash64("vector").alias("first"), F.xxhash64(F.lit(1), "vector").alias("second"))
+    usable = rows.where("vector IS NOT NULL").withColumn("digest", digest)
     distinct = usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
     nodes, n_nodes = stage_counting(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     found = stage(_search(nodes, choose_pivots(nodes, n_nodes, threshold, index), threshold, index), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = nodes.join(degrees, "node", "left").join(component_roots(found.where("parent < node")), "node", "left")
+    named = nodes.select("node", "copies", "first", digest.alias("digest"))
+    linked = named.join(degrees, "node", "left").join(component_roots(found.where("parent < node")), "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    linked = linked.select("vector", "first", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
-    linked = stage(linked, "linked")
+    linked = linked.select("digest", "first", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
+    linked = stage(linked.where("n_links > 0"), "linked")
     leaders = stage(linked.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
+    grouped = stage(linked.join(leaders, "root").select("digest", "n_links", "leader"), "grouped")
 
-    placed = usable.join(linked, "vector").join(leaders, "root").select("id", "n_links", "leader")
+    leader = F.when(F.isnull("n_links"), F.col("id")).otherwise(F.col("leader")).alias("leader")
+    placed = usable.join(grouped, "digest", "left").select("id", "n_links", leader).fillna(0, ["n_links"])
     placed = placed.union(rows.where("vector IS NULL").select("id", F.lit(0), "id"))
     kept = F.col("id").eqNullSafe(F.col("leader"))
     return placed.select(F.col("id").alias(key), "n_links", F.col("leader").alias("component_id"), kept.alias("kept"))
@@ -85,8 +104,7 @@ def choose_pivots(nodes: DataFrame, n_nodes: int, threshold: float, index: Pivot
     wanted = max(1, min(math.ceil(index.nearest * math.sqrt(n_nodes)), index.max_components // length))
     usual = nodes.select("vector").where(F.size("vector") == length)
     sample = bounded_sample(usual, commonest["count"] if commonest else 0, wanted, "vector").toArrow()["vector"]
-    spare = np.random.default_rng(0).standard_normal((wanted, length))
-    candidates = np.vstack([unit_rows(sample.combine_chunks(), length), spare / np.linalg.norm(spare, axis=1)[:, None]])
+    candidates = np.vstack([unit_rows(sample.combine_chunks(), length), _random_points(0, wanted, length)])
 
     pivots, closest = np.zeros((0, length), np.float32), 1 - 10 * (1 - threshold)
     for start in range(0, len(candidates), _BLOCK_ROWS):
@@ -108,6 +126,12 @@ def nearest_pivots(vectors: pa.ListArray, pivots: np.ndarray, n: int) -> pa.List
     return lists(np.arange(len(vectors) + 1) * n, np.take_along_axis(nearest, order, axis=1).ravel().astype(np.int32))
 
 
+def brief_orders(vectors: pa.ListArray, rivals: np.ndarray) -> pa.Array:
+    """For each vector a string of bits. Bit i says that it is nearer to `rivals[0][i]` than to `rivals[1][i]`."""
+    bits = np.packbits(unit_rows(vectors, rivals.shape[2]) @ (rivals[0] - rivals[1]).T > 0, axis=1)
+    return byte_strings(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+
+
 def unit_rows(vectors: pa.ListArray, length: int) -> np.ndarray:
     """Vectors as the rows of a matrix of doubles, cut or filled with zeros to `length`, and scaled to length 1."""
     starts = vectors.offsets.to_numpy()[:-1].astype(np.int64)
@@ -153,56 +177,96 @@ def _comparable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda x: x != 0), vector)
 
 
+def _random_points(seed: int, *shape: int) -> np.ndarray:
+    points = np.random.default_rng(seed).standard_normal(shape)
+    return points / np.linalg.norm(points, axis=-1, keepdims=True)
+
+
 def _search(nodes: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
     """Rows of `node`, a part of its `n_links`, and a `parent` to which links lead."""
-    nearest, shared = min(index.nearest, len(pivots)), share(nodes.sparkSession, pivots)
-    min_shared = min(index.min_shared, nearest)
+    nearest = min(index.nearest, len(pivots))
+    screen = _Screen(nearest // 2 + 1, min(index.min_shared, nearest), index.max_swaps(threshold))
+    tiled = _in_tiles(_describe(nodes, pivots, nearest, index.order_words), screen.n_leading)
+    wanted = tiled.groupBy(*_TILE).applyInArrow(lambda tile: screen.survivors(tile), tiled.schema.toNullable())
+    fetched = stage(wanted, "vector-candidates").join(nodes.select("node", "copies", "vector"), "node")
+    return fetched.groupBy(*_TILE).applyInArrow(
+        lambda tile: _verify(tile, screen, threshold), "node bigint, n_links bigint, parent bigint"
+    )
+
+
+def _describe(nodes: DataFrame, pivots: np.ndarray, nearest: int, order_words: int) -> DataFrame:
+    """Each `node` with the `length` of its vector, its nearest `pivots` and its brief `order`."""
+    shared = share(nodes.sparkSession, (pivots, _random_points(1, 2, 64 * order_words, pivots.shape[1])))
 
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        points, rivals = shared.value
         for batch in batches:
             for start in range(0, len(batch), _BLOCK_ROWS):
-                yield nearest_pivots(batch[start : start + _BLOCK_ROWS], shared.value, nearest)
+                block = batch[start : start + _BLOCK_ROWS]
+                yield records(pivots=nearest_pivots(block, points, nearest), order=brief_orders(block, rivals))
+
+    description = F.arrow_udf(describe, "pivots array<int>, order binary")("vector")
+    described = with_fields(nodes, description, "pivots", "order")
+    return stage(described.select("node", F.size("vector").alias("length"), "pivots", "order"), "described")
 
-    described = nodes.select("node", "copies", "vector", F.arrow_udf(describe, "array<int>")("vector").alias("pivots"))
-    # A pair is searched in the list of the lowest pivot that it shares, which the highest few cannot be.
-    lowest = F.slice(F.array_sort("pivots"), 1, nearest - min_shared + 1)
-    entries = stage(described, "described").withColumn("pivot", F.explode(lowest))
+
+def _in_tiles(described: DataFrame, n_leading: int) -> DataFrame:
+    """The inverted lists. A long one is cut into slices, and its slices `low` and `high` meet in a tile."""
+    entries = described.withColumn("pivot", F.explode(F.slice("pivots", 1, n_leading)))
     # One row for each pivot at most.
     slices = entries.groupBy("pivot").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_slices"))
-    tiled = (
+    return (
         entries.join(F.broadcast(slices), "pivot")
-        .withColumn("slice", F.pmod(F.xxhash64("vector"), F.col("n_slices")))
+        .withColumn("slice", F.pmod(F.xxhash64("node"), F.col("n_slices")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .withColumn("length", F.size("vector"))
-    )
-    return tiled.groupBy("pivot", "length", "low", "high").applyInArrow(
-        lambda tile: _search_tile(tile, threshold, min_shared), "node bigint, n_links bigint, parent bigint"
+        .drop("n_slices", "other")
     )
 
 
-def _search_tile(tile: pa.Table, threshold: float, min_shared: int) -> pa.Table:
-    """Compare the rows of slice `low` of a list with those of slice `high`."""
-    pivot, length, low, high = (tile[name][0].as_py() for name in ("pivot", "length", "low", "high"))
+@dataclass(frozen=True)
+class _Screen:
+    """Tells the candidates of a tile from the descriptions alone."""
+
+    n_leading: int
+    min_shared: int
+    max_swaps: int
+
+    def survivors(self, tile: pa.Table) -> pa.Table:
+        return tile.filter(np.bincount(np.concatenate(self.candidates(tile)), minlength=len(tile)) > 0)
+
+    def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row of slice `low` and one of `high`. A pair counts in the lowest list that holds both."""
+        pivot, _, low, high = (tile[name][0].as_py() for name in _TILE)
+        left, right = (np.flatnonzero(tile["slice"].to_numpy() == part) for part in (low, high))
+        orders = flat_bytes(tile["order"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
+        swaps = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.uint16) for word in orders.T)
+        alike = swaps <= self.max_swaps
+        if low == high:
+            alike = np.triu(alike, 1)
+        rows, columns = alike.any(axis=1), alike.any(axis=0)
+        left, right = left[rows], right[columns]
+
+        # The inverted lists of the right side as bitmaps; adding those of a left row gives its shared-pivot counts.
+        names, pivots = np.unique(pc.list_flatten(tile["pivots"]).to_numpy(), return_inverse=True)
+        pivots, place = pivots.reshape(len(tile), -1), np.arange(len(right))[:, None]
+        leading = pivots[:, : self.n_leading]
+        holders, earlier = np.zeros((2, len(names), len(right)), np.uint8)
+        holders[pivots[right], place] = 1
+        earlier[leading[right], place] = names[leading[right]] < pivot
+        n_shared = sum(holders[held] for held in pivots[left].T)
+        n_earlier = sum(earlier[held] for held in leading[left].T)
+        row, col = np.nonzero(alike[rows][:, columns] & (n_shared >= self.min_shared) & (n_earlier == 0))
+        return left[row], right[col]
+
+
+def _verify(tile: pa.Table, screen: _Screen, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
-    node, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    names, pivots = np.unique(pc.list_flatten(tile["pivots"]).to_numpy(), return_inverse=True)
-    pivots = pivots.reshape(len(node), -1)
-
-    # The inverted lists of the right side as bitmaps; adding those of a left row gives its shared-pivot counts.
-    holders = np.zeros((len(names), len(right)), np.uint8)
-    holders[pivots[right], np.arange(len(right))[:, None]] = 1
-    earlier = holders * (names < pivot)[:, None]
-    n_shared, n_shared_earlier = (sum(bitmaps[held] for held in pivots[left].T) for bitmaps in (holders, earlier))
-    candidates = (n_shared >= min_shared) & (n_shared_earlier == 0)
-    if low == high:
-        candidates = np.triu(candidates, 1)
-
-    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, units = left[rows], right[columns], unit_rows(tile["vector"].combine_chunks(), length)
-    row, col = np.nonzero(candidates[rows][:, columns] & (units[left] @ units[right].T >= threshold))
-    left, right = left[row], right[col]
+    node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    left, right = screen.candidates(tile)
+    units = unit_rows(tile["vector"].combine_chunks(), tile["length"][0].as_py())
+    close = (units @ units.T)[left, right] >= threshold
+    left, right = left[close], right[close]
     n_links = np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node))
     child, root = spanning_links(left, right)
     parent = node.copy()

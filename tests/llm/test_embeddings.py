@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallygraph.llm import embeddings
+from tallygraph.llm import embeddings, queries
 from tallygraph.llm.embeddings import PivotIndex, measure_recall, near_duplicate_vectors, nearest_pivots
 from tallygraph.session import small_table
+from tallygraph.storage import stage
 from tests.helpers import assert_rows, rows
 from tests.llm.test_simhash import smallest_reachable
 
@@ -60,6 +61,40 @@ def test_recall_at_the_threshold(spark, spread):
     assert measure_recall(vectors, result, n_queries=len(matrix)) == pytest.approx(found.sum() / links.sum())
 
 
+@pytest.mark.parametrize("tile_rows", [1024, 12])
+def test_only_vectors_with_a_candidate_are_fetched_however_lists_are_cut(spark, monkeypatch, tile_rows):
+    def noting(df, name):
+        staged[name] = stage(df, name)
+        return staged[name]
+
+    staged, draw = {}, np.random.default_rng(2)
+    monkeypatch.setattr(embeddings, "stage", noting)
+    monkeypatch.setattr(embeddings, "TILE_ROWS", tile_rows)
+    first = draw.standard_normal((1000, 64))
+    result = near_duplicate_vectors(table_of(spark, np.vstack([first, turned(first[:30], 0.99, draw)])))
+    assert sorted(rows(result.where("NOT kept"), "vec_id", "component_id")) == [(1000 + n, n) for n in range(30)]
+    assert 60 <= staged["vector-candidates"].count() <= 66
+
+
+def test_the_brief_order_loses_about_the_stated_share_of_the_weakest_links():
+    draw, index = np.random.default_rng(3), PivotIndex(order_misses=0.01)
+    first, rivals = draw.standard_normal((5000, 64)), embeddings._random_points(1, 2, 128, 64)
+    sides = (pa.array(matrix.tolist()) for matrix in (first, turned(first, 0.95, draw)))
+    orders = [map(int.from_bytes, embeddings.brief_orders(side, rivals).to_pylist()) for side in sides]
+    swaps = np.array([(one ^ other).bit_count() for one, other in zip(*orders)])
+    standard_error = math.sqrt(0.01 / len(swaps))
+    assert (swaps > index.max_swaps(0.95)).mean() == pytest.approx(0.01, abs=2 * standard_error)
+    assert (index.max_swaps(1), index.max_swaps(-1)) == (0, 128)
+
+
+def test_the_query_groups_the_embeddings_of_a_folder(spark, tmp_path):
+    matrix = np.array([[1, 0, 0], [0, 1, 0], [1, 0.1, 0], [1, 0, 0]])
+    table_of(spark, matrix).selectExpr("*", "vec_id AS label").write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = queries.embedding_groups(spark, str(tmp_path))
+    assert result.columns == ["vec_id", "n_links", "component_id", "kept"]
+    assert_rows(rows(result), [(0, 2, 0, True), (1, 0, 1, True), (2, 2, 0, False), (3, 2, 0, False)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
     usable = [(10, [1.0, 1.0]), (10, [1.0, 1.0]), (None, [1e300, 1e300]), (12, [1e-300, 1.1e-300]), (13, [-1.0, -1.0])]
