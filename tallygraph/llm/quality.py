@@ -4,13 +4,16 @@ A text is a bag of hashed terms: its words, the shape of each word with the sign
 back each pair of words was last used. Latent semantic analysis of the labelled documents reduces the bags to a
 few dimensions. The labelled vectors are broadcast, and every document is compared with all of them.
 
-A null text counts as empty, and a text without words scores 0. Texts of any length are scored whole. Labelled
-documents that tie for the last place all vote. Every row gets its own score, repeated or not, an empty table
-gives an empty result, and an input column named `score` is replaced. Without any label, texts with words score 0.5.
+A null text counts as empty, and a text without words scores 0. A long text is scored whole, a megabyte at a time,
+with up to 24 bytes more for each of its distinct pairs of words. Labelled documents that tie for the last place all
+vote. Every row gets its own score, repeated or not, an empty table gives an empty result, and an input column named
+`score` is replaced. Without any label, texts with words score 0.5.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from tallygraph.llm.arrays import mix, row_numbers
 from tallygraph.llm.sampling import LabelledTexts, labelled_sample
 from tallygraph.llm.tasks import chunks, over_texts, text_of
-from tallygraph.llm.words import SliceHasher, find_words, translate
+from tallygraph.llm.words import SliceHasher, Words, find_words, set_long_aside, translate
 
 THRESHOLD = 0.5
 
@@ -58,25 +61,14 @@ class QualityModel:
 
 def term_vectors(texts: pa.Array) -> np.ndarray:
     """One row per text: the square roots of the terms' shares, within each kind of term."""
-    words = find_words(texts)
-    hash_of, owner = SliceHasher(words.data), row_numbers(words.bounds)
-    hashes = hash_of(words.starts, words.ends)
-    is_last = np.diff(owner, append=-1) != 0
-
-    shapes = translate(words.data, _SHAPE_OF_BYTE)
-    shape = (4 * shapes[words.starts] + shapes[words.ends - 1] + 16).astype(np.uint64)
-    signs = hash_of(words.ends, np.where(is_last, words.ends, np.roll(words.starts, -1)))
-
-    pairs = mix(hashes + mix(np.where(is_last, 0, np.roll(hashes, -1)) + owner.astype(np.uint64)))
-    order = np.argsort(pairs, kind="stable")
-    again = np.flatnonzero(pairs[order[1:]] == pairs[order[:-1]])
-    distance = np.zeros(len(pairs), np.uint64)
-    distance[order[again + 1]] = np.minimum(np.log2(order[again + 1] - order[again]) // 2 + 1, _BUCKETS[2] - 1)
-
-    kinds = zip((hashes, mix(signs + shape), distance), _BUCKETS)
-    counts = [np.bincount(owner * n + (terms % n).astype(np.int64), minlength=len(texts) * n) for terms, n in kinds]
-    counts = np.hstack([count.reshape(len(texts), -1).astype(np.float32) for count in counts])
-    return np.sqrt(counts / np.maximum(np.diff(words.bounds), 1)[:, None].astype(np.float32))
+    short, long = set_long_aside(texts)
+    words = find_words(short)
+    hashes, shapes, pairs = _terms(words)
+    counts = _count((hashes, shapes, _distance_classes(_gaps(pairs))), row_numbers(words.bounds), len(texts))
+    for row, pieces in long.items():
+        counts[row] = _count_in_pieces(pieces)
+    n_words = counts[:, : _BUCKETS[0]].sum(axis=1, keepdims=True)
+    return np.sqrt(counts.astype(np.float32) / np.maximum(n_words, 1).astype(np.float32))
 
 
 def fit_quality(
@@ -119,5 +111,61 @@ def _scores(docs: DataFrame, model: QualityModel, text: str) -> Column:
     return over_texts(docs.sparkSession, model, "double", text_of(text))
 
 
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word three hashes: its own, that of its shape and signs, and that of its pair with the next word."""
+    hash_of, owner = SliceHasher(words.data), row_numbers(words.bounds)
+    hashes = hash_of(words.starts, words.ends)
+    is_last = np.diff(owner, append=-1) != 0
+
+    shapes = translate(words.data, _SHAPE_OF_BYTE)
+    shape = (4 * shapes[words.starts] + shapes[words.ends - 1] + 16).astype(np.uint64)
+    signs = hash_of(words.ends, np.where(is_last, words.ends, np.roll(words.starts, -1)))
+    pairs = mix(hashes + mix(np.where(is_last, 0, np.roll(hashes, -1)) + owner.astype(np.uint64)))
+    return hashes, mix(signs + shape), pairs
+
+
+def _gaps(pairs: np.ndarray) -> np.ndarray:
+    """How many places back each pair was last used; 0 if never."""
+    order = np.argsort(pairs, kind="stable")
+    again = np.flatnonzero(pairs[order[1:]] == pairs[order[:-1]])
+    gaps = np.zeros(len(pairs), np.int64)
+    gaps[order[again + 1]] = order[again + 1] - order[again]
+    return gaps
+
+
+def _distance_classes(gaps: np.ndarray) -> np.ndarray:
+    """The number of digits of each gap in base 4."""
+    return np.minimum((np.frexp(gaps)[1] + 1) // 2, _BUCKETS[2] - 1)
+
+
+def _count(kinds: Sequence[np.ndarray], owner: np.ndarray | int, n_texts: int) -> np.ndarray:
+    cells = [(owner * n + (terms % n).astype(np.int64), n) for terms, n in zip(kinds, _BUCKETS)]
+    return np.hstack([np.bincount(cell, minlength=n_texts * n).reshape(n_texts, n) for cell, n in cells])
+
+
+def _count_in_pieces(pieces: Iterable[bytes]) -> np.ndarray:
+    """The last word of a piece waits for what follows it. `known` has the pairs so far, `last_use` their places."""
+    counts, carried, n_before = np.zeros(sum(_BUCKETS), np.int64), b"", 0
+    known, last_use = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for piece in itertools.chain(pieces, [b""]):
+        words = find_words(pa.array([carried + piece]))
+        hashes, shapes, pairs = (terms[:-1] if piece else terms for terms in _terms(words))
+        carried = words.data[words.starts[-1] :].tobytes() if len(words.starts) else b""
+
+        distinct, first = np.unique(pairs, return_index=True)
+        last = n_before + len(pairs) - 1 - np.unique(pairs[::-1], return_index=True)[1]
+        place = np.searchsorted(known, distinct)
+        old = place < np.searchsorted(known, distinct, "right")
+        gaps = _gaps(pairs)
+        gaps[first[old]] = n_before + first[old] - last_use[place[old]]
+        last_use[place[old]] = last[old]
+        known = np.insert(known, place[~old], distinct[~old])
+        last_use = np.insert(last_use, place[~old], last[~old])
+
+        counts += _count((hashes, shapes, _distance_classes(gaps)), 0, 1)[0]
+        n_before += len(pairs)
+    return counts
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)

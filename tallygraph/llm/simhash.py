@@ -3,14 +3,15 @@
 Documents link if their fingerprints differ in few bits, and a group is all that links connect. The search
 is exact. It runs on distinct fingerprints, so exact copies cost nothing however many there are.
 
-A null text counts as empty. A text without words has fingerprint zero and links like any other. Texts of any
-length are read whole. Repeated rows fall into one group, a null id is the smallest only where its group has
-no other, an empty table gives an empty result, and other columns are never read.
+A null text counts as empty. A text without words has fingerprint zero and links like any other. A long text is
+read whole, a megabyte at a time. Repeated rows fall into one group, a null id is the smallest only where its group
+has no other, an empty table gives an empty result, and other columns are never read.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -24,7 +25,7 @@ from tallygraph.llm.arrays import expand, expand_in_blocks, flat_bytes, running_
 from tallygraph.llm.components import component_roots, spanning_links
 from tallygraph.llm.hamming import Segment, segments
 from tallygraph.llm.tasks import over_texts
-from tallygraph.llm.words import runs_of, translate
+from tallygraph.llm.words import runs_of, set_long_aside, translate
 from tallygraph.operators.joins import broadcast_if_small
 from tallygraph.storage import stage, stage_counting
 
@@ -47,6 +48,28 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     A-Z is lower-cased and words end at ASCII white space. Every run of `shingle_words` words, or the whole of
     a shorter text, is joined by spaces and hashed with XXH64. A bit is set if over half the hashes have it.
     """
+    short, long = set_long_aside(texts)
+    margins = _margins(short, shingle_words)
+    for row, pieces in long.items():
+        margins[row] = _margins_in_pieces(pieces, shingle_words)
+    return pa.array(np.packbits(margins > 0, bitorder="little").view("<i8"))
+
+
+def _margins_in_pieces(pieces: Iterable[bytes], shingle_words: int) -> np.ndarray:
+    """The last words of a piece, too few for a shingle, are carried over to the next."""
+    margins, carried, is_short = np.zeros(64, np.int64), b"", True
+    for piece in pieces:
+        text = carried + b" " + piece
+        words = text.rsplit(maxsplit=shingle_words - 1)
+        if len(words) == shingle_words:
+            margins += _margins(pa.array([text]), shingle_words)[0]
+            words, is_short = words[1:], False
+        carried = b" ".join(words)
+    return _margins(pa.array([carried]), shingle_words)[0] if is_short else margins
+
+
+def _margins(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of the shingles' hashes have the bit than lack it."""
     data, text_bounds = flat_bytes(texts)
     data = translate(data, _LOWER_CASE_AND_BLANKS)
     in_word = data != ord(" ")
@@ -63,12 +86,11 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(spaced[start:end], SEED) for start, end in spans], np.uint64)
 
-    result, filled = np.zeros(len(texts), np.uint64), n_shingles > 0
+    votes, filled = np.zeros((len(texts), 64), np.int64), n_shingles > 0
     starts = running_total(n_shingles)[:-1][filled]
     for bit in range(64):
-        votes = np.add.reduceat((hashes >> bit) & 1, starts)
-        result[filled] |= (2 * votes > n_shingles[filled]).astype(np.uint64) << bit
-    return pa.array(result.view(np.int64))
+        votes[filled, bit] = np.add.reduceat((hashes >> bit) & 1, starts)
+    return 2 * votes - n_shingles[:, None]
 
 
 def near_duplicate_groups(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,10 @@ import pyarrow.compute as pc
 
 from tallygraph.llm.arrays import flat_bytes, mix
 
+# A text that is longer than this is worked through in pieces, so that the arrays made of it stay small.
+PIECE_BYTES = 1 << 20
+
+_SPACE = re.compile(rb"\s")
 _IS_WORD_BYTE = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 
 # Blocks of punctuation outside ASCII, as the first UTF-8 byte, the range of the second, and the length:
@@ -73,6 +79,24 @@ def folded_words(texts: pa.Array) -> Words:
     return find_words(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"))
 
 
+def set_long_aside(texts: pa.Array) -> tuple[pa.Array, dict[int, Iterator[bytes]]]:
+    """The texts with the long ones emptied, and by row the pieces of those. A piece never ends inside a word."""
+    data, bounds = flat_bytes(texts)
+    is_long = np.diff(bounds) > PIECE_BYTES
+    long = {row: _pieces(data[bounds[row] : bounds[row + 1]].data) for row in np.flatnonzero(is_long)}
+    if long:
+        texts = texts.take(pa.array(np.arange(len(texts)), mask=is_long)).fill_null("")
+    return texts, long
+
+
+def _pieces(text: memoryview) -> Iterator[bytes]:
+    while len(text):
+        space = _SPACE.search(text, PIECE_BYTES)
+        end = space.end() if space else len(text)
+        yield bytes(text[:end])
+        text = text[end:]
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """base ** 1 to base ** n, modulo 2 ** 64."""
     low = np.cumprod(np.full(1024, base, np.uint64))
