@@ -3,6 +3,9 @@
 A sweep takes a shuffle for every hop, so one long chain would hold up the whole graph. The vertices of a chain find
 its end by pointer doubling (Wyllie 1979), in as many steps as the logarithm of its length, and the end then stands
 for them all. A ring has no end, and its smallest id stands in.
+
+In a two-way chain, such as pages linked by "next" and "previous", each vertex has edges to and from two neighbours and
+no others. It is followed both ways in the same steps, and the smaller of its two ends stands for it.
 """
 
 from __future__ import annotations
@@ -16,14 +19,15 @@ from tallygraph.graph.model import EdgeSet, join_ends
 from tallygraph.graph.traversal import loop_session
 from tallygraph.operators.joins import checkpoint_measuring, lookup_join, within_broadcast_limit
 from tallygraph.session import in_session
-from tallygraph.storage import checkpoint_observing, release, stage_counting
+from tallygraph.storage import checkpoint_counting, checkpoint_observing, release, stage_counting
 
 
 @dataclass(frozen=True)
 class Contraction:
     """The edges with one vertex left of each chain, and the `chain_end` of each `id` that was `merged` into that.
 
-    A ring becomes a self-loop. A chain lies on a cycle, and reaches or is reached from outside, just as its end does.
+    A ring or a two-way chain leaves self-loops. A chain lies on a cycle, and reaches or is reached from outside, just
+    as its end does.
     """
 
     edge_set: EdgeSet
@@ -38,50 +42,68 @@ class Contraction:
         return table.unionByName(copies.drop("chain_end"))
 
 
-def contract_chains(edge_set: EdgeSet) -> Contraction:
+def contract_chains(edge_set: EdgeSet, two_way: bool = True) -> Contraction:
     spark = edge_set.edges.sparkSession
     with loop_session(spark, edge_set.size) as loop:
-        pointers, n_merged = _follow_chains(in_session(loop, edge_set.edges))
-    merged = in_session(spark, pointers).where("id != ahead").selectExpr("id", "ahead AS chain_end")
+        pointers = _follow_chains(_passages(in_session(loop, edge_set.edges), two_way))
+        merged = pointers.groupBy("id").agg(F.min("ahead").alias("chain_end")).where("id != chain_end")
+        merged, n_merged = checkpoint_counting(merged)
+        release(pointers)
+    merged = in_session(spark, merged)
     if not n_merged:
         return Contraction(edge_set, merged, 0)
     ends = join_ends(edge_set.edges, merged, "left", within_broadcast_limit(spark, 16 * n_merged))
-    edges = ends.where(F.isnull("src_chain_end")).select("src", F.coalesce("dst_chain_end", "dst").alias("dst"))
+    src, dst = F.coalesce("src_chain_end", "src"), F.coalesce("dst_chain_end", "dst")
+    edges = ends.where(F.isnull("src_chain_end") | (src != dst)).select(src.alias("src"), dst.alias("dst"))
     return Contraction(EdgeSet(*stage_counting(edges, "contracted")), merged, n_merged)
 
 
 def chain_sizes(edge_set: EdgeSet) -> DataFrame:
-    """Each vertex of a chain of two or more, with the `chain_end` and the `chain_length` in vertices."""
-    merged = contract_chains(edge_set).merged
+    """Each vertex of a one-way chain of two or more, with the `chain_end` and the `chain_length` in vertices."""
+    merged = contract_chains(edge_set, two_way=False).merged
     lengths, small = checkpoint_measuring(merged.groupBy("chain_end").agg((F.count("*") + 1).alias("chain_length")))
     ends = lengths.select(F.col("chain_end").alias("id"), "*")
     return ends.unionByName(lookup_join(merged, lengths, "chain_end", "inner", small))
 
 
-def _follow_chains(edges: DataFrame) -> tuple[DataFrame, int]:
-    """For each `id` in a chain the vertex that stands for it, as `ahead`, and for how many that is another one.
+def _passages(edges: DataFrame, two_way: bool) -> DataFrame:
+    """Each of the `n_ways` in which a chain leads through an `id`: from the vertex `behind` to the one `ahead`."""
+    none = "CAST(NULL AS BIGINT)"
+    arcs = edges.selectExpr(f"stack(2, src, dst, {none}, dst, {none}, src) AS (id, successor, predecessor)")
+    around = arcs.groupBy("id").agg(
+        F.count("successor").alias("n_ways"),
+        F.count("predecessor").alias("n_in"),
+        F.array(F.min("predecessor"), F.max("predecessor")).alias("ins"),
+        F.array(F.max("successor"), F.min("successor")).alias("outs"),
+    )
+    in_chain = around.where(f"n_in = n_ways AND (n_ways = 1 OR {two_way} AND n_ways = 2 AND ins = reverse(outs))")
+    return in_chain.selectExpr("id", "n_ways", "inline(slice(arrays_zip(ins, outs), 1, n_ways)) AS (behind, ahead)")
+
+
+def _follow_chains(passages: DataFrame) -> DataFrame:
+    """For each passage through an `id`, as `ahead` the end that it leads to, or the least id of its ring.
 
-    Until it has `arrived`, a vertex knows the `least` id from itself up to the one before `ahead`. If the stretch
-    after that has the same least id, the two overlap, so they have gone round a ring. No two vertices that are under
-    way point at the same one, which keeps the join free of hot keys.
+    A passage points at the one that enters `ahead` by way of `via`. Until it has `arrived`, it knows the `least` id
+    from its own up to `via`. If the stretch after that has the same least id, the two overlap, so they have gone round
+    a ring. No two passages that are under way point at the same one, which keeps the join free of hot keys.
     """
-    arcs = edges.selectExpr("stack(2, src, dst, dst, CAST(NULL AS BIGINT)) AS (id, successor)")
-    is_in_chain = (F.count("*") == 2) & (F.count("successor") == 1)
-    links = arcs.groupBy("id").agg(F.when(is_in_chain, F.max("successor")).alias("ahead")).dropna(subset="ahead")
-    pointers = links.join(links.selectExpr("id AS ahead", "ahead AS further"), "ahead", "left").selectExpr(
-        "id", "IF(further IS NULL, id, ahead) AS ahead", "id AS least", "further IS NULL AS arrived"
+    following = passages.selectExpr("behind AS id", "id AS ahead", "n_ways", "true AS goes_on")
+    pointers = passages.join(following, ["id", "ahead", "n_ways"], "left").selectExpr(
+        "id", "behind", "IF(goes_on, ahead, id) AS ahead", "id AS via", "id AS least", "goes_on IS NULL AS arrived"
     )
-    counts = {"n_open": F.count_if(~F.col("arrived")), "n_merged": F.count_if(F.col("id") != F.col("ahead"))}
-    pointers, seen = checkpoint_observing(pointers, **counts)
+    n_open = F.count_if(~F.col("arrived"))
+    pointers, seen = checkpoint_observing(pointers, n_open=n_open)
+    target = {"target": F.expr("IF(arrived, id, ahead)"), "entrance": F.expr("IF(arrived, behind, via)")}
     while seen["n_open"]:
-        spent, there = pointers, pointers.toDF("target", "further", "least_there", "arrived_there")
-        paired = pointers.withColumn("target", F.expr("IF(arrived, id, ahead)")).join(there, "target")
-        doubled = paired.selectExpr(
+        spent, there = pointers, pointers.toDF(*target, "further", "via_there", "least_there", "arrived_there")
+        doubled = pointers.withColumns(target).join(there, list(target)).selectExpr(
             "id",
+            "behind",
             "IF(NOT arrived_there AND least = least_there, least, further) AS ahead",
+            "via_there AS via",
             "least(least, least_there) AS least",
             "arrived_there OR least = least_there AS arrived",
         )
-        pointers, seen = checkpoint_observing(doubled, **counts)
+        pointers, seen = checkpoint_observing(doubled, n_open=n_open)
         release(spent)
-    return pointers, seen["n_merged"]
+    return pointers
