@@ -9,15 +9,15 @@ windows skipped are those with too little weight on the benchmark's shingles for
 
 An item with fewer words than a shingle is one shingle, and is found wherever it stands whole; so an item of one common
 word condemns most documents. A null text counts as empty, and a text without words matches nothing. A document shorter
-than an item is one window, and texts of any length are searched whole. Of equally similar windows the first is
-reported. Repeated rows are each reported or each removed, an empty table on either side gives no match, and other
+than an item is one window, and a long one is searched whole, a megabyte at a time. Of equally similar windows the first
+is reported. Repeated rows are each reported or each removed, an empty table on either side gives no match, and other
 columns are never read.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -33,7 +33,7 @@ from tallygraph.functions.columns import column
 from tallygraph.llm.arrays import expand, expand_in_blocks, mix, running_total
 from tallygraph.llm.hamming import segments
 from tallygraph.llm.tasks import lists, over_texts, records, text_of
-from tallygraph.llm.words import folded_words
+from tallygraph.llm.words import folded_words, set_long_aside
 from tallygraph.storage import stage
 
 # The text of the items that one broadcast index may hold. A larger benchmark takes one pass for each such part.
@@ -65,6 +65,18 @@ class Passages(NamedTuple):
         words = folded_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
         return cls(words.hashes(), running_total(words.ends - words.starts), words.bounds)
 
+    @classmethod
+    def overlapping(cls, pieces: Iterable[bytes], size: int) -> Iterator[tuple[int, Passages]]:
+        """Stretches of one text that hold all its windows of up to `size` words, each with its first word's number."""
+        hashes, lengths, first = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+        for piece in pieces:
+            if len(hashes) > size:
+                yield first, cls(hashes, running_total(lengths), np.array([0, len(hashes)]))
+                hashes, lengths, first = hashes[-size:], lengths[-size:], first + len(hashes) - size
+            more = cls.of(pa.array([piece], pa.string()))
+            hashes, lengths = np.append(hashes, more.hashes), np.append(lengths, np.diff(more.letters))
+        yield first, cls(hashes, running_total(lengths), np.array([0, len(hashes)]))
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every shingle."""
         _, first = expand(self.bounds[:-1], np.maximum(self.bounds[1:] - width + 1, self.bounds[:-1]))
@@ -90,31 +102,57 @@ class Passages(NamedTuple):
         return prints
 
 
+class Hits(NamedTuple):
+    """Windows that match an item, as columns."""
+
+    text: np.ndarray
+    item: np.ndarray
+    first_word: np.ndarray
+    n_words: np.ndarray
+    similarity: np.ndarray
+
+    @classmethod
+    def best(cls, parts: Iterable[Hits]) -> Hits:
+        """The first of the most similar windows for each text and item, in their order."""
+        hits = cls(*map(np.concatenate, zip(*parts)))
+        order = np.lexsort((hits.first_word, -hits.similarity, hits.item, hits.text))
+        best = order[np.diff(hits.text[order] << 32 | hits.item[order], prepend=-1) != 0]
+        return cls(*(values[best] for values in hits))
+
+
 class ItemIndex:
     """Benchmark items, ready to be searched for. Called with texts, it gives the best window per text and item."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, matching: Matching):
-        widths = np.minimum(np.diff(Passages.of(texts).bounds), matching.shingle_words)
-        self.ids, self.searches = ids, []
+        sizes = np.diff(Passages.of(texts).bounds)
+        widths = np.minimum(sizes, matching.shingle_words)
+        self.ids, self.longest, self.searches = ids, sizes.max(initial=1), []
         for width in np.unique(widths[widths > 0]).tolist():
             own = np.flatnonzero(widths == width)
             self.searches.append((own, WindowSearch(Passages.of(texts.take(own)), width, matching)))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        passages, found = Passages.of(texts), [(np.zeros(0, np.int64),) * 3 + (np.zeros(0),)]
-        for own, search in self.searches:
-            found += [(starts, ends, own[item], similarity) for starts, ends, item, similarity in search(passages)]
-        starts, ends, item, similarity = map(np.concatenate, zip(*found))
-        text = np.searchsorted(passages.bounds, starts, "right") - 1
-        order = np.lexsort((starts, -similarity, item, text))
-        best = order[np.diff(text[order] << 32 | item[order], prepend=-1) != 0]
+        short, long = set_long_aside(texts)
+        hits = self._hits(Passages.of(short))
+        for row, pieces in long.items():
+            for first, stretch in Passages.overlapping(pieces, self.longest):
+                more = self._hits(stretch)
+                hits = Hits.best([hits, more._replace(text=more.text + row, first_word=more.first_word + first)])
         matches = records(
-            item_id=self.ids.take(item[best]),
-            similarity=similarity[best],
-            first_word=(starts - passages.bounds[text])[best],
-            n_words=(ends - starts)[best],
+            item_id=self.ids.take(hits.item),
+            similarity=hits.similarity,
+            first_word=hits.first_word,
+            n_words=hits.n_words,
         )
-        return lists(np.searchsorted(text[best], np.arange(len(texts) + 1)), matches)
+        return lists(np.searchsorted(hits.text, np.arange(len(texts) + 1)), matches)
+
+    def _hits(self, passages: Passages) -> Hits:
+        found = [Hits(*np.zeros((4, 0), np.int64), np.zeros(0))]
+        for own, search in self.searches:
+            for starts, ends, item, similarity in search(passages):
+                text = np.searchsorted(passages.bounds, starts, "right") - 1
+                found.append(Hits(text, own[item], starts - passages.bounds[text], ends - starts, similarity))
+        return Hits.best(found)
 
 
 class WindowSearch:

@@ -9,12 +9,16 @@ import pyarrow as pa
 import pytest
 
 from tallygraph.llm import queries, words
+from tallygraph.llm.decontamination import ItemIndex, Matching
 from tallygraph.llm.quality import term_vectors
 from tallygraph.llm.simhash import fingerprints
 from tests.helpers import assert_rows, rows
 from tests.llm.corpus import documents, prose
 from tests.llm.test_simhash import plain_fingerprint
 
+ITEMS = [prose(10, 40), prose(11, 25), "two words", "漢漢"]
+INDEX = ItemIndex(pa.array(range(len(ITEMS))), pa.array(ITEMS), Matching())
+
 
 def awkward_texts() -> list[str]:
     draw, parts = random.Random(0), ["a", "Bc", "é", "漢", "7", " ", " ", "\n", "\t\v\f\r", "\x1c", ". ", "。", "—"]
@@ -32,7 +36,21 @@ def test_pieces_give_the_result_of_the_whole(monkeypatch, piece_bytes):
         assert fingerprints(pa.array(texts), width).to_pylist() == [plain_fingerprint(text, width) for text in texts]
 
 
-@pytest.mark.parametrize(("work", "megabytes"), [(term_vectors, 50), (partial(fingerprints, shingle_words=4), 10)])
+@pytest.mark.parametrize("piece_bytes", [1, 90, 700])
+def test_benchmark_items_are_found_across_the_borders_of_pieces(monkeypatch, piece_bytes):
+    cut_off = ITEMS[0].rsplit(maxsplit=2)[0]
+    planted = [f"{prose(n, 17 * n)} {cut_off} {ITEMS[1]} {prose(n)} {ITEMS[0]} {ITEMS[1]}" for n in range(4)]
+    texts = pa.array([*planted, cut_off, *awkward_texts()[:30]])
+    whole = INDEX(texts).to_pylist()
+    places = [[match["first_word"] for match in matches] for matches in whole[:5]]
+    assert places == [*([17 * n + 123, 17 * n + 38] for n in range(4)), [0]]
+    monkeypatch.setattr(words, "PIECE_BYTES", piece_bytes)
+    assert INDEX(texts).to_pylist() == whole
+
+
+@pytest.mark.parametrize(
+    ("work", "megabytes"), [(term_vectors, 50), (INDEX, 50), (partial(fingerprints, shingle_words=4), 10)]
+)
 def test_a_very_long_text_takes_under_64_megabytes(work, megabytes):
     passage = prose(2, 50_000) + "\n"
     texts = pa.array([passage * (megabytes * 2**20 // len(passage))])
