@@ -89,7 +89,7 @@ class IdCodec:
     def __init__(self, primer: bytes):
         self.primer = primer
         dictionary = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
-        self.pack = zstandard.ZstdCompressor(dict_data=dictionary).compress
+        self.pack = zstandard.ZstdCompressor(level=5, dict_data=dictionary).compress
         self.unpack = zstandard.ZstdDecompressor(dict_data=dictionary).decompress
 
     def __reduce__(self):
