@@ -5,7 +5,7 @@ of its permutation is kept in brief: for some pairs of random reference points,
 Two vectors of a list are candidates if they share enough pivots and put nearly all those pairs in the same order.
 The lists hold only these descriptions, and a vector is fetched only to where it has a candidate. Candidates link if
 their cosine in double precision reaches the threshold. So no link is false, and `measure_recall` tells how many are
-missed. Tasks never pass on pairs; equal vectors are merged first, and long lists are cut into tiles.
+missed. Tasks never pass on pairs; equal vectors are merged by a 128-bit digest, and long lists are cut into tiles.
 
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
 different lengths never link. Every row is a vector of its own, also where rows or ids repeat; a null id is the
@@ -30,7 +30,7 @@ from tallygraph.llm.arrays import byte_strings, expand, flat_bytes
 from tallygraph.llm.components import component_roots, spanning_links
 from tallygraph.llm.sampling import bounded_sample
 from tallygraph.llm.tasks import lists, records, share, with_fields
-from tallygraph.storage import stage, stage_counting
+from tallygraph.storage import stage
 
 TILE_ROWS = 1024
 
@@ -70,15 +70,16 @@ def near_duplicate_vectors(
     Joins here have stored tables on both sides, so that adaptive execution can split a group of many copies.
     """
     rows = vectors.select(column(key).alias("id"), _comparable(column(embedding)).alias("vector"))
-    digest = F.struct(F.xxhash64("vector").alias("first"), F.xxhash64(F.lit(1), "vector").alias("second"))
+    digest = F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), "vector")), 16, "0") for seed in (1, 2))))
     usable = rows.where("vector IS NOT NULL").withColumn("digest", digest)
-    distinct = usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
-    nodes, n_nodes = stage_counting(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    found = stage(_search(nodes, choose_pivots(nodes, n_nodes, threshold, index), threshold, index), "vector-links")
+    pivots = choose_pivots(usable, threshold, index)
+    nearest = min(index.nearest, len(pivots))
+    nodes = _describe(usable, pivots, nearest, index.order_words)
+    screen = _Screen(nearest // 2 + 1, min(index.min_shared, nearest), index.max_swaps(threshold))
+    found = stage(_search(nodes, usable, screen, threshold), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    named = nodes.select("node", "copies", "first", digest.alias("digest"))
-    linked = named.join(degrees, "node", "left").join(component_roots(found.where("parent < node")), "node", "left")
+    linked = nodes.join(degrees, "node", "left").join(component_roots(found.where("parent < node")), "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     linked = linked.select("digest", "first", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
     linked = stage(linked.where("n_links > 0"), "linked")
@@ -92,18 +93,18 @@ def near_duplicate_vectors(
     return placed.select(F.col("id").alias(key), "n_links", F.col("leader").alias("component_id"), kept.alias("kept"))
 
 
-def choose_pivots(nodes: DataFrame, n_nodes: int, threshold: float, index: PivotIndex) -> np.ndarray:
+def choose_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
     """Unit vectors from a bounded sample, then random ones, such that no two are close.
 
     Pivots inside a dense cluster would split its members at random. Keeping them ten times as far apart as linked
     vectors, in cosine distance, makes recall about the same for any data. About 8√n pivots balance the work of
     describing the vectors against that of searching the lists.
     """
-    commonest = nodes.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length = commonest["length"] if commonest else 1
-    wanted = max(1, min(math.ceil(index.nearest * math.sqrt(n_nodes)), index.max_components // length))
-    usual = nodes.select("vector").where(F.size("vector") == length)
-    sample = bounded_sample(usual, commonest["count"] if commonest else 0, wanted, "vector").toArrow()["vector"]
+    lengths = rows.groupBy(F.size("vector").alias("length")).count()
+    length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    wanted = max(1, min(math.ceil(index.nearest * math.sqrt(n_rows)), index.max_components // length))
+    usual = rows.select("id", "vector").where(F.size("vector") == length)
+    sample = bounded_sample(usual, n_rows, wanted, "id").toArrow()["vector"]
     candidates = np.vstack([unit_rows(sample.combine_chunks(), length), _random_points(0, wanted, length)])
 
     pivots, closest = np.zeros((0, length), np.float32), 1 - 10 * (1 - threshold)
@@ -182,21 +183,20 @@ def _random_points(seed: int, *shape: int) -> np.ndarray:
     return points / np.linalg.norm(points, axis=-1, keepdims=True)
 
 
-def _search(nodes: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex) -> DataFrame:
+def _search(nodes: DataFrame, rows: DataFrame, screen: _Screen, threshold: float) -> DataFrame:
     """Rows of `node`, a part of its `n_links`, and a `parent` to which links lead."""
-    nearest = min(index.nearest, len(pivots))
-    screen = _Screen(nearest // 2 + 1, min(index.min_shared, nearest), index.max_swaps(threshold))
-    tiled = _in_tiles(_describe(nodes, pivots, nearest, index.order_words), screen.n_leading)
+    tiled = _in_tiles(nodes.select("node", "length", "pivots", "order"), screen.n_leading)
     wanted = tiled.groupBy(*_TILE).applyInArrow(lambda tile: screen.survivors(tile), tiled.schema.toNullable())
-    fetched = stage(wanted, "vector-candidates").join(nodes.select("node", "copies", "vector"), "node")
+    wanted = stage(wanted, "vector-candidates").join(nodes.select("node", "copies", "digest"), "node")
+    fetched = wanted.join(rows.select("digest", "vector").dropDuplicates(["digest"]), "digest").drop("digest")
     return fetched.groupBy(*_TILE).applyInArrow(
         lambda tile: _verify(tile, screen, threshold), "node bigint, n_links bigint, parent bigint"
     )
 
 
-def _describe(nodes: DataFrame, pivots: np.ndarray, nearest: int, order_words: int) -> DataFrame:
-    """Each `node` with the `length` of its vector, its nearest `pivots` and its brief `order`."""
-    shared = share(nodes.sparkSession, (pivots, _random_points(1, 2, 64 * order_words, pivots.shape[1])))
+def _describe(rows: DataFrame, pivots: np.ndarray, nearest: int, order_words: int) -> DataFrame:
+    """A `node` for each distinct vector: its `digest`, `length`, `pivots`, brief `order`, `copies` and `first` id."""
+    shared = share(rows.sparkSession, (pivots, _random_points(1, 2, 64 * order_words, pivots.shape[1])))
 
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         points, rivals = shared.value
@@ -206,8 +206,10 @@ def _describe(nodes: DataFrame, pivots: np.ndarray, nearest: int, order_words: i
                 yield records(pivots=nearest_pivots(block, points, nearest), order=brief_orders(block, rivals))
 
     description = F.arrow_udf(describe, "pivots array<int>, order binary")("vector")
-    described = with_fields(nodes, description, "pivots", "order")
-    return stage(described.select("node", F.size("vector").alias("length"), "pivots", "order"), "described")
+    described = with_fields(rows, description, "pivots", "order").withColumn("length", F.size("vector"))
+    traits = [F.first(name).alias(name) for name in ("length", "pivots", "order")]
+    distinct = described.groupBy("digest").agg(*traits, F.count("*").alias("copies"), F.min("id").alias("first"))
+    return stage(distinct.withColumn("node", F.monotonically_increasing_id()), "described")
 
 
 def _in_tiles(described: DataFrame, n_leading: int) -> DataFrame:
