@@ -35,7 +35,7 @@ class Contraction:
     n_merged: int
 
     def expand(self, table: DataFrame) -> DataFrame:
-        """Extend a table with one row for each `id`, by giving every merged vertex the row of its chain's end."""
+        """Extend a table of the remaining vertices, by giving every merged `id` the rows of its chain's end."""
         if not self.n_merged:
             return table
         copies = lookup_join(self.merged, table.withColumnRenamed("id", "chain_end"), "chain_end", "inner")

@@ -20,7 +20,7 @@ from tallygraph.graph.components import Landmarks
 from tallygraph.graph.folding import folded_path_sums
 from tallygraph.graph.kernels import PATH_SUM_COLUMNS, path_sums_of_piece
 from tallygraph.graph.model import ENDS, EdgeSet
-from tallygraph.graph.traversal import FORWARD, OWN, Hop, traversal
+from tallygraph.graph.traversal import FORWARD, OWN, Adjacency, Hop, traversal
 from tallygraph.operators.joins import checkpoint_measuring, fits_broadcast, lookup_join
 from tallygraph.operators.merging import union_all
 from tallygraph.operators.ordering import number_rows
@@ -50,20 +50,24 @@ def reachability_shards(edge_set: EdgeSet, landmarks: Landmarks) -> DataFrame:
 
     Vertices with the same landmark reach much the same region, so few edges land in several shards.
     Gives `shard`, `src`, `dst` and `is_source`, which marks a `src` that belongs to the group itself.
+
+    A chain lies in one group and is reached whole or not at all. So the walk crosses it, contracted, in one hop.
     """
-    start = _group_sources(landmarks.of_all_vertices())
-    start = start.withColumns({"is_source": F.lit(True), "active": F.lit(True)})
+    spark, chains = edge_set.edges.sparkSession, landmarks.chains
+    start = _group_sources(landmarks).withColumns({"is_source": F.lit(True), "active": F.lit(True)})
     hop = Hop(
         keys=["shard", "id"],
         totals=[f"max(IF(way = {OWN}, is_source, NULL)) AS known"],
         outcome=["shard", "id", "known <=> true AS is_source", "known IS NULL AS active"],
         forward="active",
     )
+    with traversal(chains.edge_set, [FORWARD]) as adjacency:
+        members = adjacency.converge(start, hop)
+        if not chains.n_merged:
+            return in_session(spark, _edges_of(members, adjacency))
+    members = chains.expand(in_session(spark, members))
     with traversal(edge_set, [FORWARD]) as adjacency:
-        members = adjacency.converge(start, hop).withColumn("src", F.col("id"))
-        edges = adjacency.send(members, forward="true", own=False)
-        shards = stage(edges.select("shard", "src", F.col("id").alias("dst"), "is_source"), "shards")
-    return in_session(edge_set.edges.sparkSession, shards)
+        return in_session(spark, _edges_of(members, adjacency))
 
 
 def path_sums(shards: DataFrame, betweenness: bool = True) -> DataFrame:
@@ -88,13 +92,19 @@ def max_shard_edges(conf: SparkConf) -> int:
     return max(share - WORKER_BYTES, share // 4) // EDGE_BYTES
 
 
-def _group_sources(landmarks: DataFrame) -> DataFrame:
-    """The `shard` of each `id`. A hub that many separate regions link to must not tie them all together.
+def _edges_of(members: DataFrame, adjacency: Adjacency) -> DataFrame:
+    edges = adjacency.send(members.withColumn("src", F.col("id")), forward="true", own=False)
+    return stage(edges.select("shard", "src", F.col("id").alias("dst"), "is_source"), "shards")
+
+
+def _group_sources(landmarks: Landmarks) -> DataFrame:
+    """The `shard` of each `id` of the contracted graph. A hub that many regions link to must not tie them together.
 
     So a crowded group is divided by the other landmark, which keeps each component in one piece.
     """
-    ranked = landmarks.selectExpr("id", "greatest(up, down) AS better", "least(up, down) AS other")
-    sizes = ranked.groupBy("better").agg(F.ceil(F.count("*") / SHARD_SOURCES).alias("n_parts"))
+    better = F.greatest("up", "down").alias("better")
+    ranked = landmarks.found.select("id", better, F.least("up", "down").alias("other"))
+    sizes = landmarks.of_all_vertices().groupBy(better).agg(F.ceil(F.count("*") / SHARD_SOURCES).alias("n_parts"))
     crowded, small = checkpoint_measuring(sizes.where(F.col("n_parts") > 1))
     part = F.pmod(F.xxhash64("other"), F.coalesce("n_parts", F.lit(1)))
     return lookup_join(ranked, crowded, "better", "left", small).select(F.xxhash64("better", part).alias("shard"), "id")
