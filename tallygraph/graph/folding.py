@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from tallygraph.graph.model import join_ends
 from tallygraph.operators.joins import lookup_join, within_broadcast_limit
 from tallygraph.operators.merging import union_all
-from tallygraph.storage import checkpoint, checkpoint_counting, stage
+from tallygraph.storage import checkpoint, checkpoint_counting, release, stage
 
 INTO, OUT_OF = 1, -1
 
 # Gives the sums of each `shard` and `id`, with or without betweenness, for edges with the weights of their ends.
 Search = Callable[[DataFrame, bool], DataFrame]
 
-_AMOUNT_BYTES = 32
+_ROW_BYTES = 32
 
 
 def folded_path_sums(vertices: DataFrame, edges: DataFrame, search: Search, betweenness: bool) -> DataFrame:
@@ -41,7 +41,7 @@ def folded_path_sums(vertices: DataFrame, edges: DataFrame, search: Search, betw
 
     rises = ties(edges.where(~is_bridge), with_shares=False)
     own = vertices.selectExpr("id", f"stack(2, {INTO}, bigint(is_source), {OUT_OF}, 1L) AS (way, n)", "0L AS hops")
-    below = _carry(own, rises.withColumnRenamed("top", "to"))
+    below = _carry(own, rises.withColumnRenamed("top", "to"), upwards=True)
     at_tops = checkpoint(_add_up(_stepped(rises.join(below, ["id", "way"])), "top", "block"))
 
     weights = below.groupBy("id").agg(*_by_way())
@@ -59,7 +59,7 @@ def folded_path_sums(vertices: DataFrame, edges: DataFrame, search: Search, betw
     at_top = lookup_join(hanging, known, "id", "inner").selectExpr("to AS id", "way", "n", "hops")
     others = _add_up(at_top.union(at_tops.selectExpr("block", "way", "-n", "-hops")), "id")
     between_blocks = lookup_join(hanging, falls, "id", "inner").selectExpr("block AS id", "to", "way", "length")
-    beyond = _carry(others, checkpoint(between_blocks)).withColumnRenamed("id", "block")
+    beyond = _carry(others, between_blocks, upwards=False).withColumnRenamed("id", "block")
     fallen = _stepped(lookup_join(falls, beyond, "block", "inner", also=["way"]))
 
     parts = [at_tops.withColumnRenamed("top", "id"), within, fallen.select(*within.columns)]
@@ -95,17 +95,34 @@ def _path_sums(branches: DataFrame, shares: DataFrame, vertices: DataFrame) -> D
     )
 
 
-def _carry(amounts: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add to the amounts of each `id` all that come to it by `steps`, which lead from an `id` `to` another."""
-    parts = []
-    while True:
-        amounts, n_rows = checkpoint_counting(amounts.where(F.col("n") != 0))
-        parts.append(amounts)
-        if not n_rows:
-            return checkpoint(_add_up(union_all(parts), "id"))
-        small = within_broadcast_limit(amounts.sparkSession, _AMOUNT_BYTES * n_rows)
-        moved = _stepped(lookup_join(steps, amounts, "id", "inner", small, also=["way"]))
-        amounts = _add_up(moved, "to").withColumnRenamed("to", "id")
+def _carry(amounts: DataFrame, steps: DataFrame, upwards: bool) -> DataFrame:
+    """Add to the amounts of each `id` all that come to it by `steps`, which lead from an `id` `to` another of a forest.
+
+    Every round doubles the steps, so the rounds are as many as the logarithm of the forest's depth.
+    """
+
+    def saved(table: DataFrame) -> tuple[DataFrame, int, bool]:
+        table, n_rows = checkpoint_counting(table)
+        return table, n_rows, within_broadcast_limit(table.sparkSession, _ROW_BYTES * n_rows)
+
+    amounts, _, few_amounts = saved(amounts.where(F.col("n") != 0))
+    steps, n_steps, few_steps = saved(steps.select("id", "to", "way", "length"))
+    while n_steps:
+        spent, moved = (amounts, steps), _stepped(lookup_join(steps, amounts, "id", "inner", few_amounts, also=["way"]))
+        arrived = moved.selectExpr("to AS id", "way", "n", "hops")
+        amounts, _, few_amounts = saved(_add_up(amounts.unionByName(arrived), "id"))
+        steps, n_steps, few_steps = saved(_doubled(steps, upwards, few_steps))
+        for table in spent:
+            release(table)
+    return amounts
+
+
+def _doubled(steps: DataFrame, upwards: bool, small: bool) -> DataFrame:
+    """Two steps in one. Each step has one neighbour at most on the side of the root, so their number never grows."""
+    first, second = steps.toDF("id", "via", "way", "before"), steps.toDF("via", "to", "way", "after")
+    lower, upper = (first, second) if upwards else (second, first)
+    joined = lookup_join(lower, upper, "via", "inner", small, also=["way"])
+    return joined.select("id", "to", "way", (F.col("before") + F.col("after")).alias("length"))
 
 
 def _stepped(amounts: DataFrame) -> DataFrame:
