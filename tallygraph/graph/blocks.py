@@ -3,6 +3,9 @@
 The parts are its blocks. In a breadth-first spanning forest, each vertex stands for the edge to its parent. Every
 other edge closes a cycle, which is traced upwards from both ends, and the tree edges on it share a block (compare
 Tarjan and Vishkin 1985). A block hangs from one vertex, its top. The edges of a pendant tree are blocks of their own.
+
+The edges of a chain are either all bridges or all in one block. So a single shortcut between its ends stands for them
+during the search, and its length costs no hops.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygraph.graph.chains import undirected_chains
 from tallygraph.graph.model import EdgeSet, join_ends
 from tallygraph.graph.traversal import BOTH_WAYS, OWN, Hop, spread_maxima, traversal
 from tallygraph.operators.joins import checkpoint_measuring, fits_broadcast, lookup_join
@@ -19,22 +23,28 @@ from tallygraph.storage import checkpoint, checkpoint_counting
 
 
 def find_blocks(edge_set: EdgeSet) -> DataFrame:
-    """For each vertex with an edge, its `level` below the root of its connected part.
+    """For each vertex with an edge, the one `block` in which it lies below the `top`, with `n_below` such vertices.
 
-    Each vertex but a root lies below the `top` of exactly one `block`, which has `n_below` such vertices.
+    Each connected part has one root, whose `top` is null.
     """
-    forest = _spanning_forest(edge_set)
-    with traversal(EdgeSet.of(_cycle_edges(edge_set.edges, forest))) as adjacency:
-        joined = spread_maxima(adjacency, adjacency.vertices.selectExpr("id", "id AS block"), {"block": BOTH_WAYS})
-    placed = checkpoint(forest.join(joined, "id", "left").withColumn("block", F.coalesce("block", "id")))
+    chains, end = undirected_chains(edge_set), F.when(F.col("is_end"), F.col("id"))
+    spans = chains.groupBy("chain").agg(F.min(end).alias("src"), F.max(end).alias("dst"), F.count("*").alias("length"))
+    shortcuts, n_shortcuts = checkpoint_counting(spans.where(F.col("length") > 2))
+    if n_shortcuts:
+        outer = join_ends(edge_set.edges, chains.where("NOT is_end").select("id"), "left_anti")
+        shortened = EdgeSet.of(outer.unionByName(shortcuts.select("src", "dst")))
+        forest = _with_chains(_forest_with_cycles(shortened), chains, shortcuts)
+    else:
+        forest = _forest_with_cycles(edge_set)
+    placed = checkpoint(forest.withColumn("block", F.coalesce("block", "id")))
     blocks = placed.groupBy("block").agg(F.min_by("parent", "level").alias("top"), F.count("parent").alias("n_below"))
     blocks, small = checkpoint_measuring(blocks)
-    return checkpoint(lookup_join(placed, blocks, "block", "inner", small).drop("parent"))
+    return checkpoint(lookup_join(placed, blocks, "block", "inner", small).drop("parent", "level"))
 
 
 def block_edges(edges: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each edge with its `block`, which is that of its lower end, and that block's `top` and `n_below`."""
-    names, src_is_lower = ("block", "top", "n_below"), F.col("src_level") > F.col("dst_level")
+    names, src_is_lower = ("block", "top", "n_below"), F.col("src_top") == F.col("dst")
     lower = [F.when(src_is_lower, F.col(f"src_{name}")).otherwise(F.col(f"dst_{name}")).alias(name) for name in names]
     return join_ends(edges, blocks).select("src", "dst", *lower)
 
@@ -52,6 +62,29 @@ def cut_vertices(edge_set: EdgeSet) -> DataFrame:
     return counted.where(F.col("n_pieces") > 1)
 
 
+def _forest_with_cycles(edge_set: EdgeSet) -> DataFrame:
+    """The spanning forest, with the `block` of each vertex whose edge to its parent lies on a cycle."""
+    forest = _spanning_forest(edge_set)
+    with traversal(EdgeSet.of(_cycle_edges(edge_set.edges, forest))) as adjacency:
+        joined = spread_maxima(adjacency, adjacency.vertices.selectExpr("id", "id AS block"), {"block": BOTH_WAYS})
+    return forest.join(joined, "id", "left")
+
+
+def _with_chains(forest: DataFrame, chains: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """Put the inner vertices of each chain into the block of its shortcut, or if that is a bridge, one below another.
+
+    Their `level` only says that they lie deeper than some other vertex of such a block.
+    """
+    deeper = [f"IF(src_level > dst_level, src{name}, dst{name})" for name in ("", "_level", "_block")]
+    spans = join_ends(shortcuts, forest).selectExpr("chain", "src", *deeper)
+    spans, small = checkpoint_measuring(spans.toDF("chain", "low_end", "deeper_end", "level", "block"))
+    members = lookup_join(chains, spans, "chain", "inner", small)
+    restored = members.where("NOT is_end OR id = deeper_end AND block IS NULL").selectExpr(
+        "id", "level + 1 AS level", "IF(deeper_end = low_end, high_side, low_side) AS parent", "block"
+    )
+    return forest.join(restored, "id", "left_anti").unionByName(restored)
+
+
 def _spanning_forest(edge_set: EdgeSet) -> DataFrame:
     """Each vertex's `level` and `parent`. All start a search, and that of the best-connected one prevails."""
     is_own = f"way = {OWN}"

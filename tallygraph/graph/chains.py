@@ -19,7 +19,7 @@ from tallygraph.graph.model import EdgeSet, join_ends
 from tallygraph.graph.traversal import loop_session
 from tallygraph.operators.joins import checkpoint_measuring, lookup_join, within_broadcast_limit
 from tallygraph.session import in_session
-from tallygraph.storage import checkpoint_counting, checkpoint_observing, release, stage_counting
+from tallygraph.storage import checkpoint, checkpoint_counting, checkpoint_observing, release, stage_counting
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,31 @@ def chain_sizes(edge_set: EdgeSet) -> DataFrame:
     return ends.unionByName(lookup_join(merged, lengths, "chain_end", "inner", small))
 
 
+def undirected_chains(edge_set: EdgeSet) -> DataFrame:
+    """With directions ignored, the runs of two or more vertices that have just two neighbours each.
+
+    Gives each such `id` its `chain`, whether it `is_end`, and its neighbours on the sides of the smaller and the
+    greater end, as `low_side` and `high_side`. A ring is opened at its smallest id, which is left out, and its
+    sides are arbitrary.
+    """
+    spark = edge_set.edges.sparkSession
+    both_ways = edge_set.edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
+    with loop_session(spark, 2 * edge_set.size) as loop:
+        pointers = _follow_chains(_passages(in_session(loop, both_ways), two_way=True).where("n_ways = 2"))
+        passage = F.struct("ahead", "behind")
+        ways = pointers.groupBy("id").agg(F.min(passage).alias("down"), F.max(passage).alias("up"))
+        placed = ways.where("id != down.ahead OR id != up.ahead").selectExpr(
+            "id",
+            "down.ahead AS chain",
+            "IF(down.ahead = up.ahead, up.ahead IN (down.behind, up.behind), id IN (down.ahead, up.ahead)) AS is_end",
+            "up.behind AS low_side",
+            "down.behind AS high_side",
+        )
+        placed = checkpoint(placed)
+        release(pointers)
+    return in_session(spark, placed)
+
+
 def _passages(edges: DataFrame, two_way: bool) -> DataFrame:
     """Each of the `n_ways` in which a chain leads through an `id`: from the vertex `behind` to the one `ahead`."""
     none = "CAST(NULL AS BIGINT)"
