@@ -26,7 +26,7 @@ from tallygraph.llm.components import component_roots, spanning_links
 from tallygraph.llm.hamming import Segment, segments
 from tallygraph.llm.tasks import over_texts
 from tallygraph.llm.words import runs_of, set_long_aside, translate
-from tallygraph.operators.joins import broadcast_if_small
+from tallygraph.operators.joins import broadcast_if_small, checkpoint_measuring, lookup_join
 from tallygraph.storage import stage, stage_counting
 
 SEED = 42
@@ -98,8 +98,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each row its `key`, its `fingerprint`, and as `component_id` the smallest key of its group."""
     rows = _grouped_rows(docs, shingle_words, max_distance, key, text)
-    leaders = stage(rows.groupBy("root").agg(F.min("id").alias("component_id")), "leaders")
-    return rows.join(leaders, "root").select(F.col("id").alias(key), "fingerprint", "component_id")
+    groups = rows.groupBy("root").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+    leaders, small = checkpoint_measuring(groups.where(F.col("size") > 1).drop("size"))
+    led = lookup_join(rows, leaders, "root", "left", small)
+    return led.select(F.col("id").alias(key), "fingerprint", F.coalesce("leader", "id").alias("component_id"))
 
 
 def remove_near_duplicates(
@@ -141,10 +143,7 @@ def close_fingerprints(prints: DataFrame, n_prints: int, max_distance: int, n_se
 
 
 def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str) -> DataFrame:
-    """`id`, `text_hash`, `fingerprint`, and as `root` one fingerprint that stands for the row's group.
-
-    Joins here have stored tables on both sides, so that adaptive execution can split a group of many copies.
-    """
+    """`id`, `text_hash`, `fingerprint`, and as `root` one fingerprint that stands for the row's group."""
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word.")
     raw = F.coalesce(column(text).cast("string"), F.lit("")).cast("binary")
@@ -155,7 +154,7 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int, key: s
     rows = stage(rows, "fingerprints")
     prints, n_prints = stage_counting(rows.select("fingerprint").distinct(), "distinct-fingerprints")
     roots = component_roots(close_fingerprints(prints, n_prints, max_distance)).toDF("fingerprint", "root")
-    rooted = rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = lookup_join(rows, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     return stage(rooted, "groups")
 
 

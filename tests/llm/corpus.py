@@ -17,6 +17,14 @@ _WORDS = [first + second + third for first in _SYLLABLES for second in ("", *_SY
 
 ODD_TEXTS = [None, "", " \t\n", "!?", "one", "ÉCOLE 漢字 😀 x", "word " * 30_000 + "end", "z" * 20_000]
 
+# Settings under which nothing is broadcast, and no task is split or merged at run time.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.shuffle.partitions": 16,
+    "spark.sql.files.minPartitionNum": 16,
+}
+
 
 def prose(seed: int, n_words: int = 60) -> str:
     """Sentences of invented words."""

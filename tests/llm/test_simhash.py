@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tallygraph.llm.hamming import segments
 from tallygraph.session import settings, small_table
 from tallygraph.storage import stage
 from tests.helpers import plan_of, rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import AS_IF_LARGE, ODD_TEXTS, documents, prose
 
 
 def plain_fingerprint(text: str | None, width: int = 4) -> int:
@@ -96,13 +97,24 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark):
     assert [component for key, _, component in found if key in (0, 1, 2)] == [0, 0, 0]
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_one_row_of_each_group_stays(spark, broadcast_limit):
     table = [(5, prose(1)), (5, prose(1)), (7, prose(1)), (5, prose(2)), (None, prose(2)), (None, prose(3))]
-    docs = documents(spark, [*table, (8, None), (9, "")], ["row", "document", "a.b"])
-    kept = simhash.remove_near_duplicates(docs)
+    docs = documents(spark, [*table, (8, None), (9, ""), *[(None, prose(4))] * 2], ["row", "document", "a.b"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = simhash.remove_near_duplicates(docs)
+        found = rows(kept, "doc_id", "text")
     assert kept.columns == docs.columns
-    expected = [(5, prose(1)), (5, prose(2)), (None, prose(3)), (8, None)]
-    assert sorted(rows(kept, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
+    expected = [(5, prose(1)), (5, prose(2)), (None, prose(3)), (None, prose(4)), (8, None)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_a_giant_group_is_spread_over_the_tasks(spark):
+    docs = spark.range(0, 6000, 1, 8).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'a copy', string(id)) AS text")
+    with settings(spark, AS_IF_LARGE):
+        groups = simhash.near_duplicate_groups(docs).selectExpr("component_id", "spark_partition_id() AS task")
+        shares = Counter(task for component, task in rows(groups) if component == 0)
+    assert shares.total() == 2000 and max(shares.values()) <= 1000
 
 
 def test_removal_shuffles_the_texts_once(spark):
