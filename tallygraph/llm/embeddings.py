@@ -30,6 +30,7 @@ from tallygraph.llm.arrays import byte_strings, expand, flat_bytes
 from tallygraph.llm.components import component_roots, spanning_links
 from tallygraph.llm.sampling import bounded_sample
 from tallygraph.llm.tasks import lists, records, share, with_fields
+from tallygraph.operators.joins import checkpoint_measuring, lookup_join
 from tallygraph.storage import stage
 
 TILE_ROWS = 1024
@@ -67,7 +68,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each row its `key`, `n_links`, as `component_id` the smallest key that links reach, and if it is `kept`.
 
-    Joins here have stored tables on both sides, so that adaptive execution can split a group of many copies.
+    The copies of a vector and the members of a group may be very many, and the joins keep them spread over the tasks.
     """
     rows = vectors.select(column(key).alias("id"), _comparable(column(embedding)).alias("vector"))
     digest = F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), "vector")), 16, "0") for seed in (1, 2))))
@@ -83,11 +84,15 @@ def near_duplicate_vectors(
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     linked = linked.select("digest", "first", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
     linked = stage(linked.where("n_links > 0"), "linked")
-    leaders = stage(linked.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
-    grouped = stage(linked.join(leaders, "root").select("digest", "n_links", "leader"), "grouped")
+    leaders, small = checkpoint_measuring(linked.groupBy("root").agg(F.min("first").alias("leader")))
+    digests = F.xxhash64("digest").alias("digest_hash"), "digest"
+    grouped = lookup_join(linked, leaders, "root", "inner", small).select(*digests, "n_links", "leader")
+    grouped, small = checkpoint_measuring(grouped)
 
+    members = stage(usable.select("id", *digests), "vector-digests")
+    placed = lookup_join(members, grouped, "digest_hash", "left", small, also=["digest"])
     leader = F.when(F.isnull("n_links"), F.col("id")).otherwise(F.col("leader")).alias("leader")
-    placed = usable.join(grouped, "digest", "left").select("id", "n_links", leader).fillna(0, ["n_links"])
+    placed = placed.select("id", "n_links", leader).fillna(0, ["n_links"])
     placed = placed.union(rows.where("vector IS NULL").select("id", F.lit(0), "id"))
     kept = F.col("id").eqNullSafe(F.col("leader"))
     return placed.select(F.col("id").alias(key), "n_links", F.col("leader").alias("component_id"), kept.alias("kept"))

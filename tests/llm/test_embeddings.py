@@ -1,6 +1,7 @@
 """The pivot index against all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,10 @@ import pytest
 
 from tallygraph.llm import embeddings, queries
 from tallygraph.llm.embeddings import PivotIndex, measure_recall, near_duplicate_vectors, nearest_pivots
-from tallygraph.session import small_table
+from tallygraph.session import settings, small_table
 from tallygraph.storage import stage
 from tests.helpers import assert_rows, rows
+from tests.llm.corpus import AS_IF_LARGE
 from tests.llm.test_simhash import smallest_reachable
 
 
@@ -95,6 +97,16 @@ def test_the_query_groups_the_embeddings_of_a_folder(spark, tmp_path):
     assert_rows(rows(result), [(0, 2, 0, True), (1, 0, 1, True), (2, 2, 0, False), (3, 2, 0, False)])
 
 
+def test_the_copies_of_one_vector_are_spread_over_the_tasks(spark):
+    matrix = np.random.default_rng(4).standard_normal((3000, 64))
+    matrix[::3] = matrix[0]
+    with settings(spark, AS_IF_LARGE):
+        result = near_duplicate_vectors(table_of(spark, matrix).repartition(8))
+        found = rows(result.selectExpr("component_id", "n_links", "spark_partition_id()"))
+    shares = Counter(task for component, n_links, task in found if (component, n_links) == (0, 999))
+    assert shares.total() == 1000 and max(shares.values()) <= 500
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [math.inf, 1.0]]
     usable = [(10, [1.0, 1.0]), (10, [1.0, 1.0]), (None, [1e300, 1e300]), (12, [1e-300, 1.1e-300]), (13, [-1.0, -1.0])]
