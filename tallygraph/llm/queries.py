@@ -26,7 +26,7 @@ from tallygraph.llm.simhash import near_duplicate_groups
 from tallygraph.llm.tasks import text_of, words_of
 from tallygraph.llm.token_counts import MergeTable, count_tokens
 from tallygraph.llm.training_shards import read_training_shards, write_training_shards
-from tallygraph.llm.urls import ALLOW, BLOCK, Lexicon, Rule, SplitUrls, fit_url_model, judge_urls
+from tallygraph.llm.urls import ALLOW, BLOCK, Lexicon, Rule, SplitUrls, everyday_words, fit_url_model, judge_urls
 from tallygraph.sources.tables import read_table
 from tallygraph.storage import scratch_folder
 
@@ -62,7 +62,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page, by the rules or else by the words of its URL."""
     pages = read_table(spark, data_dir, "pages")
-    urls = SplitUrls.of(pages.select("page_id", "url"), Lexicon.fit(pages))
+    english = everyday_words(read_ranks(vocabulary_path(RANK_FILE)))
+    urls = SplitUrls.of(pages.select("page_id", "url"), Lexicon.fit(pages, background=english))
     judged = judge_urls(urls, fit_url_model(urls), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability", "words")
 

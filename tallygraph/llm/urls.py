@@ -14,9 +14,10 @@ result column is replaced. A classifier that has seen no example allows everythi
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,6 +43,7 @@ SEED_WORDS = (
 )
 
 LETTER_COST = math.log(10)
+RARE_WORD_SHARE = 1e-5
 
 _RESULTS = ("host", "path", "rule", "verdict", "words", "block_probability")
 
@@ -63,16 +65,26 @@ class Lexicon:
     lengths: list[int]
 
     @classmethod
-    def fit(cls, pages: DataFrame, text: str = "html", extra_words: Iterable[str] = SEED_WORDS) -> Lexicon:
-        """Count the words of all texts, without markup. `extra_words` count as at least one word in 100,000."""
+    def fit(
+        cls,
+        pages: DataFrame,
+        text: str = "html",
+        extra_words: Iterable[str] = SEED_WORDS,
+        background: Mapping[str, float] | None = None,
+    ) -> Lexicon:
+        """Count the words of all texts, without markup.
+
+        `extra_words` count as at least one word in 100,000, and those of `background` as at least their share in it.
+        """
         words = pages.select(F.explode(_names(F.regexp_replace(text_of(text), "<[^<>]*>", " "))).alias("word"))
-        extra = small_table(pages.sparkSession, zip(extra_words), "word string")
-        both = words.withColumn("is_extra", F.lit(False)).union(extra.withColumn("is_extra", F.lit(True)))
+        shares = {**dict.fromkeys(extra_words, RARE_WORD_SHARE), **(background or {})}
+        extra = small_table(pages.sparkSession, shares.items(), "word string, share double")
+        both = words.unionByName(extra, allowMissingColumns=True)
         counts = both.groupBy(F.xxhash64("word").alias("word_hash"), F.length("word").alias("length")).agg(
-            F.count_if(~F.col("is_extra")).alias("count"), F.bool_or("is_extra").alias("is_extra")
+            F.count_if(F.isnull("share")).alias("count"), F.max("share").alias("share")
         )
         counts, seen = checkpoint_observing(counts, n_words=F.sum("count"), lengths=F.collect_set("length"))
-        floor = F.when(F.col("is_extra"), (seen["n_words"] or 0) // 100_000 + 1)
+        floor = F.floor(F.col("share") * (seen["n_words"] or 0)) + 1
         counts = counts.select("word_hash", F.greatest("count", floor).alias("count"))
         return cls(counts, seen["n_words"] or 0, sorted(seen["lengths"]))
 
@@ -97,6 +109,21 @@ class Lexicon:
         return lattices.select(name, F.arrow_udf(search, "string")(name, F.col("known")).alias("words"))
 
 
+def everyday_words(ranks: Mapping[bytes, int]) -> dict[str, float]:
+    """The whole words of a byte-level English vocabulary, with the shares that Zipf's law gives their ranks.
+
+    Hosts are often English where their pages are not. As a lexicon's `background`, these keep it from finding `ads` in
+    `threads`. The last token is a rare word, and so is each regular plural that has no token of its own. Tokens of one
+    or two letters are left out, since most are only the beginnings of words.
+    """
+    shares = defaultdict(float)
+    for token, rank in ranks.items():
+        if re.fullmatch(rb" [A-Za-z]{3,}", token):
+            shares[token[1:].lower().decode()] += RARE_WORD_SHARE * len(ranks) / (rank + 1)
+    plurals = (f"{word}s" for word in shares if not word.endswith(("s", "x", "y", "z", "ch", "sh")))
+    return {**dict.fromkeys(plurals, RARE_WORD_SHARE), **shares}
+
+
 def likeliest_words(name: str, known: Iterable[tuple[int, int, float]], unknown: float) -> list[str]:
     """The cheapest split, given the start, end and cost of the known words in a name.
 

@@ -7,10 +7,11 @@ from collections import Counter
 
 import pytest
 
-from tallygraph.llm.queries import URL_RULES
+from tallygraph.llm.queries import RANK_FILE, URL_RULES, url_verdicts
 from tallygraph.llm.urls import ALLOW, BLOCK, Lexicon, Rule, SplitUrls, fit_url_model, judge_urls
 from tallygraph.session import settings, small_table
 from tests.helpers import assert_rows, rows
+from tests.llm.corpus import vocabulary
 
 COUNTS = {"cheap": 30, "pills": 9, "on": 90, "line": 20, "online": 40, "win": 25, "casino": 5, "garden": 20, "tips": 9}
 COUNTS |= {"news": 50, "best": 60, "a": 200, "an": 70, "ant": 3, "ban": 4, "banana": 2, "example": 50, "com": 50}
@@ -84,6 +85,17 @@ def test_seed_words_teach_the_classifier_their_neighbours(spark, lexicon):
     assert dict(rows(judge_urls(SplitUrls.of(urls_of(spark, unseen), lexicon), model), "url", "verdict")) == unseen
 
 
+def test_a_seed_inside_an_everyday_word_blocks_nothing(spark, data_dir, tmp_path):
+    vocabulary(RANK_FILE)
+    harmless = ["alphabets", "downloads", "crossroads", "heartspecialist", "oilspills", "threads", "adulthood"]
+    harmful = ["poker", "freebets", "bestonlinecasino", "cheapviagrashop", "bannerads", "pokerstars", "dietpills"]
+    expected = {f"http://{name}.example.com/": BLOCK if name in harmful else ALLOW for name in harmless + harmful}
+    planted = small_table(spark, enumerate(expected, start=-len(expected)), "page_id bigint, url string")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").unionByName(planted, allowMissingColumns=True)
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    assert dict(rows(url_verdicts(spark, str(tmp_path)).join(planted, "page_id"), "url", "verdict")) == expected
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_hosts_paths_and_rules(spark, lexicon, broadcast_limit):
     long = "a" * 5000
