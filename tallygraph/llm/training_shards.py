@@ -9,7 +9,8 @@ filled with line feeds, by which a reader can tell that it is in step. End token
 
 Documents stand in the order of the MD5 of their id as text, a line feed and their text. So the shards follow from the
 rows and the key alone, whatever their files, partitions or plan, and the copies of a text are spread over all tasks.
-The corpus is read twice, to count and to write. Only compressed token ids are shuffled: into that order, then by slot.
+The corpus is tokenised once, and only compressed token ids are shuffled: into that order, then by slot. With its ids
+each task sends every range of digests a tally, from which that range learns where it starts without a counting pass.
 
 A null id or text counts as empty, and an empty text leaves just its end token. Texts of any length run on over several
 sequences, and repeated rows are repeated, side by side. An empty table gives no shard. Other columns are never read.
@@ -19,16 +20,16 @@ from __future__ import annotations
 
 import itertools
 import json
-import math
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallygraph.llm.arrays import byte_strings, running_total
@@ -43,7 +44,6 @@ from tallygraph.storage import child
 _FILE_NAME = r"part-(\d+)-[^/]*-c(\d+)\.txt$"
 _READ_BYTES = 4 << 20
 _DAMAGED = "The shard is damaged: a record does not end where it should."
-_CHANGED = "The documents changed between the counting and the writing of their tokens."
 _PRIMER_TEXTS, _PRIMER_CHARACTERS = 500, 2000
 
 
@@ -71,6 +71,11 @@ class Layout:
     def order(self) -> Permutation:
         return Permutation(self.n_sequences, self.key)
 
+    def holding(self, n_tokens: int, n_tasks: int) -> Layout:
+        """The layout of so many tokens, whose shards are written by at most `n_tasks` tasks."""
+        n_shards = -(-n_tokens // (self.sequence_length * self.shard_sequences))
+        return replace(self, n_tokens=n_tokens, task_shards=max(1, -(-n_shards // n_tasks)))
+
     def first_slot(self, file_name: str) -> int:
         task, place = map(int, re.search(_FILE_NAME, file_name).groups())
         return (task * self.task_shards + place) * self.shard_sequences
@@ -126,33 +131,31 @@ def write_training_shards(
     The string of an end token inside a text is ordinary text, so that it cannot pass for the end of a document.
     """
     id_bytes = 2 if max(table.n_ids, end_id + 1) <= 1 << 16 else 4
+    empty, seen = Layout(key, sequence_length, id_bytes, end_id, 0, shard_sequences, 1), Observation()
     with side_session(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _READ_BYTES}) as spark:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
         texts = _in_ranges(in_session(spark, docs), doc_id, text, n_ranges)
         tokenizer = share(spark, table.tokenizer(recognise_added=False))
-        counts = texts.mapInArrow(lambda batches: _count(batches, tokenizer.value), "range int, n bigint")
-        sizes = dict(counts.groupBy("range").sum("n").collect())
-        edges = running_total([sizes.get(number, 0) for number in range(n_ranges)]).tolist()
-
-        n_shards = math.ceil(edges[-1] / (sequence_length * shard_sequences))
-        task_shards = max(1, math.ceil(n_shards / n_ranges))
-        layout = Layout(key, sequence_length, id_bytes, end_id, edges[-1], shard_sequences, task_shards)
-        codec = share(spark, IdCodec(_primer(texts, table, layout)))
+        codec = share(spark, IdCodec(_primer(texts, table, empty)))
         encoded = texts.mapInArrow(
-            lambda batches: _encode(batches, tokenizer.value, codec.value, layout),
-            "range int, digest binary, ids binary",
+            lambda batches: _encode(batches, tokenizer.value, codec.value, empty, n_ranges),
+            "range int, digest binary, ids binary, n_before bigint, n_tokens bigint",
         )
-        ordered = encoded.repartitionById(n_ranges, "range").sortWithinPartitions("digest").drop("digest")
-        pieces = ordered.mapInArrow(
-            lambda batches: _cut(batches, codec.value, edges, layout), "slot bigint, offset int, ids binary"
+        # Tallies have no digest, so they come before the documents of their range.
+        ordered = encoded.repartitionById(n_ranges, "range").sortWithinPartitions(F.asc_nulls_first("digest"))
+        pieces = ordered.drop("range", "digest").mapInArrow(
+            lambda batches: _cut(batches, codec.value, empty, n_ranges),
+            "task int, slot bigint, offset int, ids binary, n_tokens bigint",
         )
         # Slots are dense, so their ranges are known and need no sampling pass.
-        task = F.expr(f"slot DIV {task_shards * shard_sequences}").cast("int")
-        ranged = pieces.repartitionById(max(1, math.ceil(n_shards / task_shards)), task)
-        ranged = ranged.sortWithinPartitions("slot", "offset").select("ids")
-        whole = ranged.mapInArrow(lambda batches: _join_pieces(batches, codec.value, layout), "ids binary")
-        writer = whole.select(F.col("ids").cast("string")).write.option("maxRecordsPerFile", shard_sequences)
+        ranged = pieces.repartitionById(n_ranges, "task").sortWithinPartitions("slot", "offset")
+        whole = ranged.select("ids", "n_tokens").mapInArrow(
+            lambda batches: _join_pieces(batches, codec.value, empty), "ids binary, n_tokens bigint"
+        )
+        written = whole.observe(seen, F.max("n_tokens").alias("n_tokens")).select(F.col("ids").cast("string"))
+        writer = written.write.option("maxRecordsPerFile", shard_sequences)
         writer.text(child(path, "shards"), compression="none", lineSep="\n" * id_bytes)
+        layout = empty.holding(seen.get["n_tokens"] or 0, n_ranges)
     described = small_table(docs.sparkSession, [(json.dumps(asdict(layout)),)], "value string")
     described.coalesce(1).write.text(child(path, "layout"), compression="none")
     return layout
@@ -218,47 +221,60 @@ def _closed_ids(texts: pa.Array, tokenizer: Tokenizer, layout: Layout) -> tuple[
     return ids.astype(f"<u{layout.id_bytes}"), bounds + np.arange(len(bounds))
 
 
-def _count(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = [tokenizer.count(texts).to_numpy() for texts in chunks(batch["text"], TOKENIZER_CHUNK_BYTES)]
-        yield pa.record_batch({"range": batch["range"], "n": np.concatenate(counts, dtype=np.int64) + 1})
-
-
 def _encode(
-    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, codec: IdCodec, layout: Layout
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, codec: IdCodec, layout: Layout, n_ranges: int
 ) -> Iterator[pa.RecordBatch]:
+    """A task's documents, and then a tally for each range: the task's tokens in the earlier ranges, and in all."""
+    names, sizes = ["range", "digest", "ids", "n_before", "n_tokens"], np.zeros(n_ranges, np.int64)
     for batch in batches:
-        parts = chunks(batch["text"], TOKENIZER_CHUNK_BYTES)
-        packed = [codec.pack_rows(*_closed_ids(texts, tokenizer, layout)) for texts in parts]
-        yield batch.drop_columns("text").append_column("ids", pa.concat_arrays(packed))
+        parts = [_closed_ids(texts, tokenizer, layout) for texts in chunks(batch["text"], TOKENIZER_CHUNK_BYTES)]
+        np.add.at(sizes, batch["range"].to_numpy(), np.concatenate([np.diff(bounds) for _, bounds in parts]))
+        packed, none = pa.concat_arrays([codec.pack_rows(*part) for part in parts]), pa.nulls(len(batch), pa.int64())
+        yield pa.record_batch([batch["range"], batch["digest"], packed, none, none], names)
+    if sizes.any():
+        ranges, none = np.arange(n_ranges, dtype=np.int32), pa.nulls(n_ranges, pa.binary())
+        yield pa.record_batch([ranges, none, none, np.cumsum(sizes) - sizes, np.full(n_ranges, sizes.sum())], names)
+
+
+def _add_tallies(batches: Iterator[pa.RecordBatch]) -> tuple[int, int, Iterable[pa.RecordBatch]]:
+    """Where a range starts, how many tokens the corpus has, and the documents that follow the tallies."""
+    n_before = n_tokens = 0
+    for batch in batches:
+        n_before += pc.sum(batch["n_before"], min_count=0).as_py()
+        n_tokens += pc.sum(batch["n_tokens"], min_count=0).as_py()
+        if (n_tallies := batch["ids"].null_count) < len(batch):
+            return n_before, n_tokens, itertools.chain([batch.slice(n_tallies)], batches)
+    return n_before, n_tokens, []
 
 
-def _cut(
-    batches: Iterable[pa.RecordBatch], codec: IdCodec, edges: list[int], layout: Layout
-) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterable[pa.RecordBatch], codec: IdCodec, empty: Layout, n_tasks: int) -> Iterator[pa.RecordBatch]:
     """Cut a task's range at the borders of sequences. A sequence that runs on into the next chunk comes in pieces."""
-    length, order = layout.sequence_length, layout.order
-    for number, rows in itertools.groupby(batches, lambda batch: batch["range"][0].as_py()):
-        position = edges[number]
-        for data in codec.unpack_rows(rows):
-            ids = np.frombuffer(data, f"<u{layout.id_bytes}")
-            start, position = position, position + len(ids)
-            if position > edges[number + 1]:
-                raise RuntimeError(_CHANGED)
-            if position == layout.n_tokens:
-                ids = np.append(ids, np.full(-position % length, layout.end_id, ids.dtype))
-            firsts = np.maximum(np.arange(start - start % length, position, length), start)
-            pieces = codec.pack_rows(ids, np.append(firsts - start, len(ids)))
-            columns = [order.forward(firsts // length), (firsts % length).astype(np.int32), pieces]
-            yield pa.record_batch(columns, ["slot", "offset", "ids"])
-        if position < edges[number + 1]:
-            raise RuntimeError(_CHANGED)
+    position, n_tokens, documents = _add_tallies(iter(batches))
+    layout, length = empty.holding(n_tokens, n_tasks), empty.sequence_length
+    for data in codec.unpack_rows(documents):
+        ids = np.frombuffer(data, f"<u{layout.id_bytes}")
+        start, position = position, position + len(ids)
+        if position == n_tokens:
+            ids = np.append(ids, np.full(-position % length, layout.end_id, ids.dtype))
+        firsts = np.maximum(np.arange(start - start % length, position, length), start)
+        slots = layout.order.forward(firsts // length)
+        yield pa.record_batch(
+            {
+                "task": (slots // (layout.task_shards * layout.shard_sequences)).astype(np.int32),
+                "slot": slots,
+                "offset": (firsts % length).astype(np.int32),
+                "ids": codec.pack_rows(ids, np.append(firsts - start, len(ids))),
+                "n_tokens": np.full(len(slots), n_tokens),
+            }
+        )
 
 
 def _join_pieces(batches: Iterable[pa.RecordBatch], codec: IdCodec, layout: Layout) -> Iterator[pa.RecordBatch]:
     size, rest = layout.sequence_length * layout.id_bytes, b""
-    for pieces in codec.unpack_rows(batches):
-        data = rest + pieces
-        bounds = np.arange(0, len(data) + 1, size)
-        rest = data[bounds[-1] :]
-        yield pa.record_batch({"ids": byte_strings(np.frombuffer(data, np.uint8), bounds)})
+    for batch in batches:
+        for pieces in codec.unpack_rows([batch]):
+            data = rest + pieces
+            bounds = np.arange(0, len(data) + 1, size)
+            rest = data[bounds[-1] :]
+            ids = byte_strings(np.frombuffer(data, np.uint8), bounds)
+            yield pa.record_batch({"ids": ids, "n_tokens": pa.repeat(batch["n_tokens"][0], len(ids))})
