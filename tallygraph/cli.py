@@ -26,6 +26,7 @@ from tallygraph.streaming.groups import ConsumerGroup
 from tallygraph.streaming.ingest import land_census
 from tallygraph.streaming.runner import Schedule
 from tallygraph.streaming.training_rounds import train_in_rounds
+from tallygraph.versions import VersionedFolder
 
 SHOWN_ROWS = 20
 
@@ -54,6 +55,8 @@ OPTIONS = {
     "message_limit": {"required": True, "type": int, "help": "messages in a training round"},
     "max_rounds": {"type": int, "help": "stop after this many training rounds"},
     "since": {"required": True, "type": int, "help": "the version of the store to compare the newest with"},
+    "folder": {"required": True, "help": "the folder of a graph store, a dictionary or a classifier"},
+    "version": {"required": True, "type": int, "help": "the version to put in force again"},
     "batch_size": {"type": int, "default": BATCH_SIZE, "help": "messages in a batch (%(default)s)"},
     "models": {"type": int, "default": 6, "help": "how many of the first batches get a model (%(default)s)"},
     "trees": {"type": int, "default": Boosting.trees, "help": "boosted trees in a model (%(default)s)"},
@@ -83,6 +86,12 @@ def promote_income(spark: SparkSession, records: str, input: str, model: str, ou
     return census.promote_income_model(stored, lines, model, output, Boosting(trees, depth))
 
 
+def check_drift(spark: SparkSession, records: str, input: str, model: str, output: str) -> DataFrame:
+    """Measure, feature by feature, how far census files differ from the stored table as the model in use sees them."""
+    drift = census.check_delivery_drift(spark.read.parquet(records), read_lines(spark, input), model, output)
+    return drift.orderBy("stability_index", ascending=False)
+
+
 def publish(spark: SparkSession, input: str, topic: Topic) -> None:
     """Publish the data lines of census files, one message each."""
     print(f"Published {census.publish_lines(read_lines(spark, input), topic)} messages.")
@@ -209,6 +218,17 @@ def score_edits(spark: SparkSession, model: str, store: str, pages: str, links:
     return pages_job.score_export(model, known, read_lines(spark, pages), read_lines(spark, links), output)
 
 
+def versions(spark: SparkSession, folder: str) -> DataFrame:
+    """List the versions of a graph store, a dictionary or a classifier, the newest first."""
+    return VersionedFolder(spark, folder).history().orderBy("version", ascending=False)
+
+
+def restore(spark: SparkSession, folder: str, version: int) -> DataFrame:
+    """Put an earlier version in force again. Nothing is copied or deleted, so this too can be undone."""
+    VersionedFolder(spark, folder).restore(version)
+    return versions(spark, folder)
+
+
 def query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
     """Run a named query over a data folder, and write its result as a Parquet table of that name."""
     return write_table(plans.named_queries()[name](spark, data), child(output, name))
@@ -218,6 +238,7 @@ COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
     train_income,
     merge_census,
     promote_income,
+    check_drift,
     publish,
     consume,
     ingest,
@@ -238,6 +259,8 @@ COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
     refit_by_position,
     train_edits,
     score_edits,
+    versions,
+    restore,
     query,
 )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.learning.boosting import Boosting, Classifier
 from tallygraph.learning.classification import TRAIN_SHARE, classification_pipeline, count_correct, fit_with_holdout
+from tallygraph.learning.drift import feature_drift
 from tallygraph.operators.cleaning import clean_records, columns_of_type
 from tallygraph.operators.encoding import Dictionary, assemble_features
 from tallygraph.operators.merging import latest_per_key, replace_records
@@ -26,6 +27,7 @@ from tallygraph.streaming.batches import BATCH_SIZE
 from tallygraph.streaming.ingest import land_census
 from tallygraph.streaming.live import score_stream
 from tallygraph.streaming.runner import Schedule
+from tallygraph.versions import VersionedFolder
 
 
 def train_income_classifier(lines: DataFrame, output: str, params: Boosting = Boosting()) -> DataFrame:
@@ -57,7 +59,8 @@ def promote_income_model(
 
     The model in use is the newest version under `models`; if there is none, one is first fitted on the stored table.
     A record's side follows from its key, so no version that this job has fitted has seen a test record. Writes what
-    `merge_deliveries` does, the table `comparison` and the text `report`, and last of all the new version.
+    `merge_deliveries` does, the table `comparison` and the text `report`, and last of all the new version. That
+    fails if the model in use has been replaced meanwhile, since the new one was never compared with its successor.
     """
 
     def split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +70,8 @@ def promote_income_model(
     if not Classifier.is_saved(spark, models):
         fit_with_holdout(clean_records(stored, INCOME), INCOME, params).classifier.save(spark, models)
     train, test = split(merge_deliveries(stored, lines, output))
-    in_use = Classifier.load(spark, models, INCOME)
+    version = VersionedFolder(spark, models).newest()
+    in_use = Classifier.load(spark, models, INCOME, version)
     rival = in_use.refit(train, params)
     old, new = (count_correct(classifier.score(test)) for classifier in (in_use, rival))
     is_better = new.n_correct > old.n_correct
@@ -77,10 +81,21 @@ def promote_income_model(
     report = metrics_report(comparison, {name: name for name in comparison.columns[1:]})
     write_report(report, child(output, "report"), title="model")
     if is_better:
-        rival.save(spark, models)
+        rival.save(spark, models, based_on=version)
     return comparison
 
 
+def check_delivery_drift(stored: DataFrame, lines: DataFrame, models: str, output: str) -> DataFrame:
+    """Compare the clean records of census files with the stored ones, in the bins and codes of the model in use.
+
+    Writes `delivery` (the typed records and the quarantined lines) and the table `drift`, with a row for each feature.
+    """
+    in_use = Classifier.load(stored.sparkSession, models, INCOME)
+    delivered = load_records(lines, CENSUS_FILE, child(output, "delivery")).records
+    drift = feature_drift(in_use, clean_records(stored, INCOME), clean_records(delivered, INCOME))
+    return write_table(drift, child(output, "drift"))
+
+
 def encode_delivery(stored: DataFrame, delivered: DataFrame, output: str) -> DataFrame:
     """Turn newly delivered records into vectors, with the codes of the stored table's clean records.
 

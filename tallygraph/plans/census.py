@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.jobs import census
 from tallygraph.learning import classification
-from tallygraph.learning.boosting import Boosting
+from tallygraph.learning.boosting import Boosting, Classifier
 from tallygraph.operators.cleaning import (
     clean_records,
     cleaning_audit,
@@ -110,6 +110,14 @@ def income_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.cross_validate_depth(clean_census(spark, data_dir), INCOME, depths=(3, 5))
 
 
+def income_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a classifier of the stored records, and measure in its bins and codes how far the delivered files differ."""
+    stored, lines = read_table(spark, data_dir, "census_records"), read_table(spark, data_dir, "census_lines")
+    models = scratch_folder(spark, "models")
+    Classifier.fit(clean_records(stored, INCOME), INCOME).save(spark, models)
+    return census.check_delivery_drift(stored, lines, models, scratch_folder(spark, "drift"))
+
+
 def income_model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the classifier after the delivery, compare it with the model in use, and keep the better one."""
     stored, lines = read_table(spark, data_dir, "census_records"), read_table(spark, data_dir, "census_lines")

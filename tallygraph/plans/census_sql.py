@@ -1,4 +1,4 @@
-"""The queries of `tallygraph.plans.census` that fit no model, in DuckDB's SQL."""
+"""The queries of `tallygraph.plans.census` whose results depend on no tree, in DuckDB's SQL."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ SELECT column_name, category, earlier.code AS old_code, later.code AS new_code,
 FROM {dictionary(CLEAN_RECORDS)} earlier FULL JOIN {dictionary("merged")} later USING (column_name, category)"""
 
 
-def model_bins(sample_rows: int) -> str:
+def _with_bins(sample_rows: int) -> str:
+    """The clean `records`, and the `bins` of their numeric features but for the lowest of each."""
     numbers = listed(INTEGERS[1:])
     return f"""
     WITH records AS MATERIALIZED {CLEAN_RECORDS},
@@ -83,7 +84,12 @@ def model_bins(sample_rows: int) -> str:
     edges AS (
         SELECT column_name, number / 2 + lag(number) OVER upwards / 2 AS lower_edge FROM placed
         WINDOW upwards AS (PARTITION BY column_name ORDER BY number) QUALIFY place > lag(place) OVER upwards),
-    bins AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY lower_edge) AS bin_no FROM edges)
+    bins AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY lower_edge) AS bin_no FROM edges)"""
+
+
+def model_bins(sample_rows: int) -> str:
+    numbers = listed(INTEGERS[1:])
+    return f"""{_with_bins(sample_rows)}
     SELECT cells.column_name, CAST(coalesce(bin_no, 0) AS INT) AS bin_no, lower_edge, count(*) AS n_records,
            count(*) FILTER (income <> (SELECT income FROM records GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1))
                AS n_class1
@@ -93,3 +99,25 @@ def model_bins(sample_rows: int) -> str:
 
 
 INCOME_MODEL_BINS = model_bins(20_000)
+
+INCOME_DELIVERY_DRIFT = f"""{_with_bins(20_000)},
+sides AS MATERIALIZED (
+    SELECT {listed(CENSUS_TYPES)}, false AS is_new FROM records
+    UNION ALL SELECT {listed(CENSUS_TYPES)}, true FROM {DELIVERED_RECORDS} WHERE {IS_CLEAN}),
+cells AS (
+    SELECT numbers.column_name, CAST(coalesce(bin_no, 0) AS VARCHAR) AS cell, is_new
+    FROM (UNPIVOT sides ON {listed(INTEGERS[1:])} INTO NAME column_name VALUE number) numbers
+    ASOF LEFT JOIN bins ON numbers.column_name = bins.column_name AND number >= lower_edge
+    UNION ALL
+    SELECT column_name, IF(bool_and(is_new) OVER (PARTITION BY column_name, category), NULL, category), is_new
+    FROM (UNPIVOT sides ON {listed(TEXTS[:-1])} INTO NAME column_name VALUE category)),
+counted AS (
+    SELECT column_name, cell, count(*) FILTER (NOT is_new) AS a, count(*) FILTER (is_new) AS b FROM cells GROUP BY ALL),
+shares AS (
+    SELECT *, abs(a / sum(a) OVER whole - b / sum(b) OVER whole) AS gap,
+           (2 * a + 1) / sum(2 * a + 1) OVER whole AS p, (2 * b + 1) / sum(2 * b + 1) OVER whole AS q
+    FROM counted WINDOW whole AS (PARTITION BY column_name))
+SELECT column_name, count(*) AS n_cells, CAST(sum(a) AS BIGINT) AS n_baseline, CAST(sum(b) AS BIGINT) AS n_new,
+       CAST(sum(IF(cell IS NULL, b, 0)) AS BIGINT) AS n_unseen, sum(gap) / 2 AS moved_share,
+       sum((q - p) * ln(q / p)) AS stability_index, stability_index >= 0.1 AS is_shifted
+FROM shares GROUP BY column_name"""

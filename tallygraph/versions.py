@@ -2,7 +2,8 @@
 
 A version is written to a new folder of its own, and exists from the moment that its commit marker does, which is
 written last. So its parts appear together, a writer that stops leaves the earlier version in force, and a reader
-that has opened a version is not disturbed by later ones.
+that has opened a version is not disturbed by later ones. A bad version is undone by one more marker, which names the
+folder of an earlier one.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallygraph.session import small_table
 from tallygraph.storage import child, exists, list_names, read_note, remove_own, write_note
 
 
@@ -39,6 +41,7 @@ class VersionedFolder:
     """The versions under `path`, numbered from 1.
 
     With `keep`, a version that this object published is removed once it is no longer among that many newest ones.
+    Its files stay if somebody has restored it.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
@@ -57,22 +60,52 @@ class VersionedFolder:
 
     def folder(self, version: int | None = None) -> str:
         """Where a version is stored, by default the newest."""
-        commit = self._commits.get(self.newest() if version is None else version)
-        if commit is None:
-            raise FileNotFoundError(f"{self.path} holds no version{'' if version is None else f' {version}'}.")
-        return child(self.path, commit["folder"])
+        return child(self.path, self._commit(version)["folder"])
+
+    def history(self) -> DataFrame:
+        """Each `version` with its `folder`, the version that it `restores` if any, and whether it `is_current`."""
+        commits = {version: commit for version in self.versions() if (commit := self._commits.get(version))}
+        newest = max(commits, default=0)
+        rows = [(number, note["folder"], note.get("restores"), number == newest) for number, note in commits.items()]
+        return small_table(self.spark, rows, "version bigint, folder string, restores bigint, is_current boolean")
 
     @contextmanager
-    def publishing(self) -> Iterator[str]:
+    def publishing(self, based_on: int | None = None) -> Iterator[str]:
         """A folder to write to, which becomes the next version if the block ends without an error.
 
         Fails with `FileExistsError` if another writer has published in the meantime, so no update is silently lost.
+        That time starts with the block, or with the version that the new one is `based_on`.
         """
-        version = self.newest() + 1
+        version = (self.newest() if based_on is None else based_on) + 1
         name = f"v{version}-{uuid.uuid4().hex[:12]}"
+        self._require_next(version)
         yield child(self.path, name)
+        # The marker of a rival may have been retired already, so a free number alone proves nothing.
+        self._require_next(version)
         self._commits.put(version, folder=name)
         self._published[version] = child(self.path, name)
         for old in [old for old in self._published if self.keep and old <= version - self.keep]:
-            remove_own(self.spark, self._commits.file(old))
-            remove_own(self.spark, self._published.pop(old))
+            self._retire(old)
+
+    def restore(self, version: int) -> int:
+        """Put an earlier version in force again, under the next number, which is returned. No data is copied."""
+        number = self.newest() + 1
+        self._commits.put(number, folder=self._commit(version)["folder"], restores=version)
+        return number
+
+    def _commit(self, version: int | None) -> dict:
+        commit = self._commits.get(self.newest() if version is None else version)
+        if commit is None:
+            raise FileNotFoundError(f"{self.path} holds no version{'' if version is None else f' {version}'}.")
+        return commit
+
+    def _require_next(self, version: int) -> None:
+        if (newest := self.newest()) != version - 1:
+            raise FileExistsError(f"{self.path} is at version {newest}, but this update follows version {version - 1}.")
+
+    def _retire(self, version: int) -> None:
+        folder = self._published.pop(version)
+        remove_own(self.spark, self._commits.file(version))
+        foreign = (later for later in self.versions() if later > version and later not in self._published)
+        if folder not in map(self.folder, foreign):
+            remove_own(self.spark, folder)

@@ -62,6 +62,46 @@ def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
     assert [folder for folder in (foreign, *own) if folder.exists()] == [foreign, *own[-2:]]
 
 
+def test_a_slow_writer_fails_even_if_the_marker_of_its_rival_is_retired(spark, tmp_path):
+    slow, quick = VersionedFolder(spark, str(tmp_path)), VersionedFolder(spark, str(tmp_path), keep=1)
+    with pytest.raises(FileExistsError, match="is at version 2"), slow.publishing():
+        publish(quick)
+        publish(quick)
+    assert slow.versions() == [2]
+
+
+def test_an_update_of_a_version_that_is_no_longer_the_newest_writes_nothing(spark, tmp_path):
+    versions = VersionedFolder(spark, str(tmp_path))
+    folders = [publish(versions), publish(versions)]
+    with pytest.raises(FileExistsError, match="follows version 1"), versions.publishing(based_on=1) as folder:
+        Path(folder).mkdir()
+    assert sorted(tmp_path.glob("v*")) == folders
+
+
+def test_a_restored_graph_is_in_force_and_the_bad_one_can_still_be_read(spark, tmp_path, capsys):
+    store = str(tmp_path)
+    for edges in ([(1, 2)], [(2, 1)]):
+        graph_store(graph_of(spark, [1, 2], edges), store)
+    run("restore", folder=store, version=1)
+    assert "is_current" in capsys.readouterr().out
+    assert [rows(Graph.load(spark, store, version).edges) for version in (None, 2)] == [[(1, 2)], [(2, 1)]]
+    history = rows(VersionedFolder(spark, store).history(), "version", "restores", "is_current")
+    assert history == [(1, None, False), (2, None, False), (3, 1, True)]
+    assert len(list(tmp_path.glob("v*"))) == 2
+    with pytest.raises(FileNotFoundError, match="holds no version 9"):
+        run("restore", folder=store, version=9)
+    assert rows(VersionedFolder(spark, f"{store}/unused").history()) == []
+
+
+def test_a_restored_version_outlives_the_retirement_of_its_original(spark, tmp_path):
+    versions = VersionedFolder(spark, str(tmp_path), keep=2)
+    good, bad = publish(versions), publish(versions)
+    assert VersionedFolder(spark, str(tmp_path)).restore(1) == 3
+    publish(versions)
+    assert (versions.versions(), versions.folder(3)) == ([3, 4], str(good))
+    assert good.exists() and not bad.exists()
+
+
 def test_a_stop_between_the_two_tables_leaves_the_old_graph_whole(spark, tmp_path):
     graph_store(graph_of(spark, [1, 2], [(1, 2)]), str(tmp_path))
     opened, newer = Graph.load(spark, str(tmp_path)), graph_of(spark, [2, 3], [(3, 2), (3, 2)])
@@ -129,6 +169,21 @@ def test_a_model_is_replaced_only_by_a_better_one_and_never_in_part(spark, tmp_p
     assert rows(spark.read.parquet(f"{tmp_path}/delivery/part=quarantine"), "line_text") == [("cut,off",)]
 
 
+def test_a_model_is_not_promoted_over_one_that_it_was_never_compared_with(spark, tmp_path, monkeypatch):
+    models, count_correct = str(tmp_path / "models"), census.count_correct
+    newcomers = [census_line(x, occupation="Astronaut", age=20, income="high") for x in range(400, 500)]
+
+    def count_while_another_job_publishes(scored):
+        VersionedFolder(spark, models).restore(1)
+        return count_correct(scored)
+
+    monkeypatch.setattr(census, "count_correct", count_while_another_job_publishes)
+    stored, delivery = census_of(spark, map(person, range(400))), lines_of(spark, {1: [HEADER, *newcomers]})
+    with pytest.raises(FileExistsError, match="follows version 1"):
+        census.promote_income_model(stored, delivery, models, str(tmp_path), Boosting(2, 3))
+    assert VersionedFolder(spark, models).folder() == VersionedFolder(spark, models).folder(1)
+
+
 def test_both_sample_models_are_scored_on_the_new_test_records(spark, data_dir, sql):
     def counts(table: str) -> tuple:
         return sql.sql(
