@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from tallygraph.functions.numbers import is_finite, ratio_or_zero, zero_if_null
 from tallygraph.graph.components import Landmarks, find_landmarks, strongly_connected_components
 from tallygraph.graph.degrees import degrees
+from tallygraph.graph.dependencies import dependencies
 from tallygraph.graph.model import Graph, join_ends, join_vertex_metrics
-from tallygraph.graph.paths import Lanes, distance_totals, path_search, source_betweenness
+from tallygraph.graph.paths import distance_totals, source_betweenness
 from tallygraph.graph.reach import mean_distances, pairs_within
 from tallygraph.graph.sampling import sample_ends
 from tallygraph.graph.shards import path_sums, reachability_shards
 from tallygraph.graph.traversal import BACKWARD, FORWARD, traversal
 from tallygraph.schemas import GRAPH_METRICS
 from tallygraph.session import meanwhile, small_table
-from tallygraph.storage import checkpoint, stage
+from tallygraph.storage import checkpoint, scratch_scope, stage
 
 _WAYS = {"in": BACKWARD, "out": FORWARD}
 
@@ -91,13 +92,11 @@ def estimate_betweenness(graph: Graph, n_samples: int = 128, seed: int = 1) -> D
     directions add up to an unbiased estimate and a lucky neighbour of a sampled vertex gains little
     (Geisberger, Sanders and Schultes 2008). A graph with no more vertices than samples comes out exact.
     """
-    weight = Lanes.pack(range(n_samples), range(n_samples)).weight
-    with traversal(graph.path_edges, weight=weight) as adjacency:
+    edge_set = graph.path_edges
+    with scratch_scope(), traversal(edge_set, weight=2) as adjacency:
         sources, targets = sample_ends(adjacency, n_samples, seed)
-        lanes = Lanes.pack(sources.ids, targets.ids)
-        with path_search(adjacency, lanes) as search:
-            shares = search.dependencies(by_position=True)
-    scale = F.when(F.col("lane") < lanes.n_forward, sources.weight).otherwise(targets.weight)
+    shares = dependencies(edge_set, {FORWARD: sources.ids, BACKWARD: targets.ids}, by_position=True)
+    scale = F.when(F.col("way") == FORWARD, sources.weight).otherwise(targets.weight)
     # Single precision is far finer than the sampling error, and hides the order of the additions.
     estimate = F.sum(F.col("betweenness") * scale).cast("float").cast("double")
     total = shares.groupBy("id").agg(estimate.alias("betweenness"))
