@@ -17,15 +17,18 @@ def metrics_report(metrics: DataFrame, values: Mapping[str, Column | str]) -> Da
     return metrics.withColumn("report_line", F.concat_ws(", ", *items))
 
 
-def write_report(report: DataFrame, path: str, title: str | None = None, per: str | None = None) -> None:
+def write_report(
+    report: DataFrame, path: str, title: str | None = None, per: str | None = None, within: str | None = None
+) -> None:
     """Write the report lines as text, in place of any earlier report at `path`.
 
     With `title`, each line starts with the value of that column. With `per`, each value of that column
-    gets its own folder.
+    gets its own folder. With `within`, those lie in a folder for each value of that column, and only the
+    reports that are written anew are replaced.
     """
     line = F.col("report_line")
     if title is not None:
         line = F.concat(F.coalesce(F.col(title).cast("string"), F.lit("null")), F.lit(": "), line)
-    folders = [] if per is None else [per]
+    folders = [name for name in (within, per) if name is not None]
     writer = report.select(*folders, line.alias("line")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy(*folders).text(path)
+    writer.option("partitionOverwriteMode", "static" if within is None else "dynamic").partitionBy(*folders).text(path)

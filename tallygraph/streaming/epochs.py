@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallygraph.session import small_table
-from tallygraph.storage import child, is_complete, list_names, remove_own, write_table
+from tallygraph.storage import child, is_complete, list_names, mark_complete, remove_own, write_table
 
 
 class EpochTable:
@@ -22,7 +22,7 @@ class EpochTable:
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = (), unit: str = "epoch"
     ):
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
-        self._prefix = f"{unit}="
+        self._unit, self._prefix = unit, f"{unit}="
         self._written: set[int] = set()
 
     def folder(self, epoch: int) -> str:
@@ -35,9 +35,11 @@ class EpochTable:
         return [epoch for epoch in stored if first <= epoch and (before is None or epoch < before)]
 
     def finished(self, first: int = 0, before: int | None = None) -> list[int]:
-        """As `epochs`, without the last if it is still being written or its writer has crashed."""
+        """As `epochs`, without the last ones if they are still being written or their writer has crashed."""
         stored = self.epochs(first, before)
-        return stored[:-1] if stored and not is_complete(self.spark, self.folder(stored[-1])) else stored
+        while stored and not is_complete(self.spark, self.folder(stored[-1])):
+            stored.pop()
+        return stored
 
     def retire(self, before: int) -> None:
         """Remove the epochs below `before` that this run has written. Those of earlier runs are left alone."""
@@ -50,6 +52,15 @@ class EpochTable:
         self._written.add(epoch)
         return write_table(rows.select(*self.schema.names), self.folder(epoch), self.partition_by)
 
+    def write_several(self, rows: DataFrame, epoch: Column, epochs: range) -> None:
+        """Store a run of `epochs`, which all have rows, in one job. They count as finished in ascending order."""
+        self._written.update(epochs)
+        placed = rows.select(*self.schema.names, epoch.alias(self._unit)).repartition(self._unit)
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=[self._unit, *self.partition_by])
+        for number in epochs:
+            mark_complete(self.spark, self.folder(number))
+
     def read(self, epochs: Iterable[int] | None = None) -> DataFrame:
         """The rows of some stored epochs, or of all. The files of the others are not even listed."""
         folders = [self.folder(epoch) for epoch in (self.epochs() if epochs is None else epochs)]

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygraph.learning.boosting import Boosting
-from tallygraph.operators.metrics import CLASSIFICATION_SCORES, CONFUSION_COUNTS
-from tallygraph.schemas import CENSUS
+from tallygraph.learning.boosting import Boosting, with_label
+from tallygraph.learning.per_batch import fit_and_test
+from tallygraph.operators.joins import broadcast_if_small
+from tallygraph.operators.metrics import CLASSIFICATION_SCORES, CONFUSION_COUNTS, classification_metrics
+from tallygraph.schemas import INCOME
+from tallygraph.session import partitions_for
 from tallygraph.storage import checkpoint, child, scratch_scope, stage
 from tallygraph.streaming.arrivals import ArrivalQueue
-from tallygraph.streaming.batch_learning import per_batch_models, write_model_reports
-from tallygraph.streaming.batches import BATCH_SIZE, Batches, batch_of
+from tallygraph.streaming.batch_learning import write_model_reports
+from tallygraph.streaming.batches import BATCH_SIZE, batch_of
 from tallygraph.streaming.epochs import EpochTable
 from tallygraph.streaming.ingest import census_payloads, classify_messages
 from tallygraph.streaming.runner import Schedule
@@ -42,21 +45,23 @@ def train_in_rounds(
     A round's last batch is its holdout, each other batch fits a classifier, and its commonest clean income is the
     positive class. When the available messages end, the short last round is scored too, and later replaced. The job
     stops early after `max_rounds` more rounds, and a restart goes on with the next. Writes `metrics` and `reports`.
+
+    The rounds that fill in the same trigger are trained together, with one task for each batch.
     """
     queue = ArrivalQueue(census_payloads(messages), output, round_size)
-    metrics = round_metrics_table(messages.sparkSession, output)
+    metrics, reports = round_metrics_table(messages.sparkSession, output), child(output, "reports")
     n_scored = _n_scored(metrics, round_size)
     limit = math.inf if max_rounds is None else (n_scored // round_size + max_rounds) * round_size
 
     def score_up_to(n_messages: int) -> None:
         nonlocal n_scored
-        while n_scored < min(n_messages, limit):
-            round_no = n_scored // round_size + 1
-            numbers = range((round_no - 1) * round_size, min(round_no * round_size, n_messages))
+        numbers = range(n_scored - n_scored % round_size, min(n_messages, limit))
+        if n_scored < numbers.stop:
+            rounds = range(numbers.start // round_size + 1, (numbers.stop - 1) // round_size + 2)
             with scratch_scope():
-                scores = _round_scores(queue.messages(numbers), numbers, size, params)
-                write_model_reports(scores, child(output, "reports", f"round={round_no}"), per="batch_no")
-                metrics.write(scores.withColumn("round_no", F.lit(round_no).cast("bigint")), round_no)
+                scores = _round_scores(queue.messages(numbers), numbers, round_size, size, params)
+                write_model_reports(scores.withColumnRenamed("round_no", "round"), reports, "batch_no", within="round")
+                metrics.write_several(scores, F.col("round_no"), rounds)
             n_scored = numbers.stop
 
     score_up_to(queue.n_full * round_size)
@@ -76,8 +81,36 @@ def _n_scored(metrics: EpochTable, round_size: int) -> int:
     return (stored[-1] - 1) * round_size + metrics.read(stored[-1:]).select(F.sum("n_messages")).first()[0]
 
 
-def _round_scores(messages: DataFrame, numbers: range, size: int, params: Boosting) -> DataFrame:
-    batch_id = batch_of(F.col("arrival_no") - numbers.start, size).alias("batch_id")
-    parsed = stage(classify_messages(messages).select(batch_id, "status", *CENSUS.names), "round")
-    scores = per_batch_models(Batches(parsed, len(numbers), size), None, params)
-    return checkpoint(scores.withColumn("batch_no", F.col("batch_id").cast("int")))
+def _round_scores(messages: DataFrame, numbers: range, round_size: int, size: int, params: Boosting) -> DataFrame:
+    """The scores of all rounds that a run of arrival numbers covers. Their models are fitted in one stage."""
+    round_no, batch_no, per_round = F.col("round_no"), F.col("batch_no"), math.ceil(round_size / size)
+    place = {"round_no": batch_of(F.col("arrival_no"), round_size)}
+    place["batch_no"] = batch_of(F.col("arrival_no") % round_size, size).cast("int")
+    parsed = classify_messages(messages).withColumns({**place, "is_clean": F.col("status") == "clean"})
+    parsed = stage(parsed.select(*place, "is_clean", *INCOME.features, INCOME.label), "rounds")
+
+    incomes = parsed.where("is_clean").dropna(subset=INCOME.label).groupBy("round_no", INCOME.label).count()
+    commonest = F.min_by(INCOME.label, F.struct(-F.col("count"), INCOME.label)).alias("majority")
+    majorities = broadcast_if_small(incomes.groupBy("round_no").agg(commonest))
+    labelled = with_label(parsed.join(majorities, "round_no", "left"), INCOME, F.col("majority"))
+
+    last_place = F.least(F.lit(numbers.stop) - (round_no - 1) * round_size, F.lit(round_size)) - 1
+    holdout_no, model_id = batch_of(last_place, size).cast("int"), (round_no - 1) * per_round + batch_no
+    train = labelled.where(F.col("is_clean") & (batch_no < holdout_no)).withColumn("model_id", model_id)
+    holdouts = labelled.where(F.col("is_clean") & (batch_no == holdout_no) & (holdout_no > 1))
+    test = holdouts.withColumn("batch_no", F.explode(F.sequence(F.lit(1), holdout_no - 1)))
+    n_models = math.ceil(len(numbers) / round_size) * per_round
+    tested = fit_and_test(train, test.withColumn("model_id", model_id), INCOME.features, n_models, params)
+    scores = classification_metrics(tested, "label", "prediction", by=["model_id"]).drop("n_records")
+
+    batches = labelled.groupBy(*place).agg(
+        F.count("*").alias("n_messages"),
+        F.count_if("is_clean").alias("n_clean"),
+        F.count_if(F.col("is_clean") & (F.col("label") == 0)).alias("n_positive"),
+    )
+    scored = batches.withColumn("model_id", model_id).join(scores, "model_id", "left")
+    # A model still has counts, all 0, when the holdout has no clean message.
+    has_model = (batch_no < holdout_no) & (F.col("n_clean") > 0)
+    scored = scored.withColumns({name: F.when(has_model, F.coalesce(name, F.lit(0))) for name in CONFUSION_COUNTS})
+    # Every batch gets a file of its own, so the tasks that write them are counted by batch.
+    return checkpoint(scored.repartition(partitions_for(messages.sparkSession, n_models, least=20, most=500), round_no))

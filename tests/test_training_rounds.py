@@ -5,7 +5,7 @@ from tallygraph.plans import streams
 from tallygraph.plans.streams_sql import TRAINING_ROUND_BATCHES
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.streaming.training_rounds import round_metrics_table, train_in_rounds
-from tests.helpers import assert_matches_sql, census_line, deliver, message, person, rows, run, text_of
+from tests.helpers import assert_matches_sql, census_line, deliver, executed_plans, message, person, rows, run, text_of
 
 
 def test_rounds_are_trained_as_they_fill_and_the_short_one_is_replaced(spark, tmp_path):
@@ -53,3 +53,25 @@ def test_the_sample_models_beat_the_majority_of_their_holdout(spark, data_dir, s
     for row in trained:
         assert (sum(row[5:9]), row.tp + row.fn) == (holdout.n_clean, holdout.n_positive)
         assert row.accuracy >= holdout.n_positive / holdout.n_clean + 0.03
+
+
+def test_the_steps_of_a_trigger_do_not_grow_with_its_rounds(spark, tmp_path):
+    def train(round_size: int) -> int:
+        stream, output = FolderTopic(str(tmp_path / "topic")).stream(spark), str(tmp_path / f"out{round_size}")
+        return len(executed_plans(spark, lambda: train_in_rounds(stream, output, round_size, 20, Boosting(trees=1))))
+
+    deliver(tmp_path / "topic", [message(x % 3, x, census_line(x), x) for x in range(300)])
+    assert train(50) <= train(300) + 2
+    table = round_metrics_table(spark, str(tmp_path / "out50"))
+    assert table.finished() == [1, 2, 3, 4, 5, 6]
+    for row in table.read().collect():
+        assert (row.n_messages, row.tp is None) == ((10, True) if row.batch_no == 3 else (20, False))
+        assert row.tp is None or sum(row[5:9]) == 10
+    assert len(list((tmp_path / "out50" / "reports").glob("round=*/batch_no=*/part-*"))) == 12
+
+
+def test_rounds_whose_writer_crashed_do_not_count_as_finished(spark, tmp_path):
+    for round_no in (1, 2, 3):
+        (tmp_path / "metrics" / f"round={round_no}").mkdir(parents=True)
+    (tmp_path / "metrics" / "round=1" / "_SUCCESS").touch()
+    assert round_metrics_table(spark, str(tmp_path)).finished() == [1]
