@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tallygraph.functions.numbers import is_finite, ratio_or_zero, zero_if_null
 from tallygraph.graph.components import Landmarks, find_landmarks, strongly_connected_components
 from tallygraph.graph.degrees import degrees
-from tallygraph.graph.dependencies import dependencies
+from tallygraph.graph.dependencies import dependencies, source_betweenness
 from tallygraph.graph.model import Graph, join_ends, join_vertex_metrics
-from tallygraph.graph.paths import distance_totals, source_betweenness
+from tallygraph.graph.paths import distance_totals
 from tallygraph.graph.reach import mean_distances, pairs_within
 from tallygraph.graph.sampling import sample_ends
 from tallygraph.graph.shards import path_sums, reachability_shards

@@ -18,7 +18,7 @@ from tallygraph.graph import paths, traversal
 from tallygraph.graph.degrees import edge_counts
 from tallygraph.graph.frontiers import LETTER, LEVEL, NOWHERE, STATE, WIDTH, Part, lay_out, start_letter
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import BACKWARD, HOPS_PER_CHECKPOINT, loop_session
+from tallygraph.graph.traversal import BACKWARD, FORWARD, HOPS_PER_CHECKPOINT, loop_session
 from tallygraph.operators.merging import union_all
 from tallygraph.session import in_session, small_table
 from tallygraph.storage import (
@@ -36,6 +36,11 @@ from tallygraph.storage import (
 _ROWS = "part int, kind string, lane int, origin int, data binary"
 
 
+def source_betweenness(edge_set: EdgeSet, sources: Sequence[int]) -> DataFrame:
+    """The `betweenness` that the paths from `sources` give to each `id` that they pass through."""
+    return dependencies(edge_set, {FORWARD: sources}).groupBy("id").agg(F.sum("betweenness").alias("betweenness"))
+
+
 def dependencies(edge_set: EdgeSet, starts: Mapping[int, Sequence[int]], by_position: bool = False) -> DataFrame:
     """Shares of `betweenness` for each `id`, from searches that go each `way` from its `starts`. They add up.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallygraph.functions.columns import long_array
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import BACKWARD, BOTH_WAYS, FORWARD, OWN, Adjacency, Hop, traversal
+from tallygraph.graph.traversal import BACKWARD, FORWARD, OWN, Adjacency, Hop, traversal
 from tallygraph.operators.merging import union_all
 from tallygraph.session import in_session, small_table
 from tallygraph.storage import checkpoint, release, stage
@@ -95,23 +95,21 @@ class PathSearch:
             *([F.expr("paths[slot] AS n_paths")] if self.lanes.count_paths else []),
         )
 
-    def dependencies(self, by_position: bool = False, weight: str = "1D") -> DataFrame:
+    def dependencies(self, weight: str = "1D") -> DataFrame:
         """For each lane and vertex, `betweenness`: the shares of the shortest paths that pass through it.
 
-        The levels are walked back from the deepest (Brandes 2001). With `by_position`, a vertex earns
-        only the fraction of a path that lies between the start and itself. `weight` is what the paths
+        The levels are walked back from the deepest (Brandes 2001). `weight` is what the paths
         of search `{slot}` to a row's vertex count together, as an SQL expression.
         """
         slots, n_forward = self.lanes.counted_slots, self.lanes.n_forward
         pulls = F.expr(f"array({', '.join(f'sum(credit[{slot}])' for slot in slots)}) AS pull")
-        unit, scale = (f"{weight} / hops", "hops") if by_position else (weight, "1")
         credits = ", ".join(
             f"IF(fresh & {1 << slot} = 0, 0D,"
-            f" {unit.format(slot=slot)} / paths[{slot}] + IF(pull IS NULL, 0D, pull[{slot}]))"
+            f" {weight.format(slot=slot)} / paths[{slot}] + IF(pull IS NULL, 0D, pull[{slot}]))"
             for slot in slots
         )
         shares = " + ".join(f"IF(fresh & {1 << slot} = 0, 0D, paths[{slot}] * pull[{slot}])" for slot in slots)
-        outcome = [F.expr(f"array({credits}) AS credit"), F.expr(f"{scale} * ({shares}) AS share")]
+        outcome = [F.expr(f"array({credits}) AS credit"), F.expr(f"{shares} AS share")]
 
         # The last level is empty, and the first holds the starts, which earn nothing.
         credited = [self.levels[-1].selectExpr("lane", "id", "paths AS credit", "0D AS share").limit(0)]
@@ -149,13 +147,6 @@ def shortest_paths(edge_set: EdgeSet, sources: Sequence[int]) -> DataFrame:
     return _search_all(edge_set, [FORWARD], chunks, lambda search: stage(search.distances().drop("forward"), "paths"))
 
 
-def source_betweenness(edge_set: EdgeSet, sources: Sequence[int]) -> DataFrame:
-    """The `betweenness` that the paths from `sources` give to each `id` that they pass through."""
-    chunks = [Lanes.pack(chunk) for chunk in _chunks(sources)]
-    shares = _search_all(edge_set, BOTH_WAYS, chunks, PathSearch.dependencies)
-    return shares.groupBy("id").agg(F.sum("betweenness").alias("betweenness"))
-
-
 def distance_totals(edge_set: EdgeSet, starts: Sequence[int], way: int) -> DataFrame:
     """For each `id` in `starts`, the number of other vertices it finds by going `way`, and their distances.
 

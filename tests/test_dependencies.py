@@ -6,7 +6,7 @@ import pytest
 
 from tallygraph.graph import centrality, traversal
 from tests.brute_force import AllPairs
-from tests.helpers import file_traffic, graph_of, rows
+from tests.helpers import assert_rows, file_traffic, graph_of, rows
 
 
 def web(n: int) -> list[tuple[int, int]]:
@@ -31,3 +31,10 @@ def test_an_estimate_stores_a_few_bytes_for_each_search_and_vertex(spark):
     graph = graph_of(spark, range(3000), web(3000))
     _, written = file_traffic(spark, lambda: centrality.estimate_betweenness(graph).collect())
     assert written < 20 * 256 * 3000
+
+
+def test_chosen_sources_are_exact_and_store_a_few_bytes_for_each_vertex(spark):
+    graph, sources, scores = graph_of(spark, range(1500), web(1500)), range(100), []
+    _, written = file_traffic(spark, lambda: scores.extend(rows(centrality.betweenness_centrality(graph, sources))))
+    assert_rows(scores, AllPairs(range(1500), web(1500)).betweenness(sources).items())
+    assert written < 20 * 100 * 1500
