@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.operators.joins import fits_broadcast, hot_keys, lookup_join, salted_join
+from tallygraph.operators.joins import bounded_tasks, fits_broadcast, hot_keys, lookup_join, salted_join
 from tallygraph.storage import child, stage_counting, write_table
 from tallygraph.versions import VersionedFolder
 
@@ -88,14 +88,17 @@ def join_ends(
     `distinct` rows the last salt follows the other end: repeats then meet in the join, and need no shuffle.
     """
     small = fits_broadcast(table) if small is None else small
-    hot = None if small else hot_keys(edges, ENDS)
+    n_edges = edges.count() if distinct or not small else 0
+    hot = None if small else hot_keys(edges, ENDS, n_edges)
     joined = edges
     for end, spread_by in zip(ENDS, (None, F.col("src") if distinct else None), strict=True):
         side = table.toDF(*[end if name == "id" else f"{end}_{name}" for name in table.columns])
         if small:
             joined = joined.join(F.broadcast(side), end, how)
         else:
-            joined = salted_join(joined, side, end, how, hot[end], spread_by=spread_by)
+            joined = salted_join(joined, side, end, how, hot[end], spread_by=spread_by, n_rows=n_edges)
+    if distinct and small:
+        joined = bounded_tasks(joined, n_edges, *ENDS)
     return (joined.distinct() if distinct else joined).drop("_salt")
 
 

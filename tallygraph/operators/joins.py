@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tallygraph.functions.columns import column, is_one_of
+from tallygraph.session import partitions_for
 from tallygraph.storage import checkpoint_observing
 
 # Hot keys are found in a sample that has about this many rows for each shuffle partition.
 _SAMPLED_ROWS = 400
+# Adaptive execution sizes tasks by compressed bytes, and rows of ids take many times that to sort and to group.
+MAX_JOIN_ROWS = 500_000
 
 
 def within_broadcast_limit(spark: SparkSession, n_bytes: int) -> bool:
@@ -37,12 +40,20 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(saved) if small else saved
 
 
-def hot_keys(facts: DataFrame, names: Sequence[str]) -> dict[str, dict[int, int]]:
+def bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal `rows` by `keys` over as many tasks as a join or a grouping of `n_rows` rows needs to bound their memory."""
+    if n_rows <= MAX_JOIN_ROWS:
+        return rows
+    return rows.repartition(partitions_for(rows.sparkSession, n_rows, least=1, most=MAX_JOIN_ROWS), *keys)
+
+
+def hot_keys(facts: DataFrame, names: Sequence[str], n_rows: int | None = None) -> dict[str, dict[int, int]]:
     """For each integer column, the values with over half a task's share of the rows, and the salts that each needs.
 
-    The limit falls as `spark.sql.shuffle.partitions` rises, and at most twice that many values can pass it.
+    The limit falls as the number of tasks rises, and at most twice that many values can pass it.
     """
-    partitions, n_rows = _partitions(facts), facts.count()
+    n_rows = facts.count() if n_rows is None else n_rows
+    partitions = _partitions(facts, n_rows)
     n_sampled = min(n_rows, _SAMPLED_ROWS * partitions)
     sample = facts.select(*[column(name).cast("bigint") for name in names]).sample(n_sampled / max(n_rows, 1), seed=1)
     counts = sample.unpivot([], list(map(column, names)), "name", "key").dropna().groupBy("name", "key").count()
@@ -61,19 +72,23 @@ def salted_join(
     hot: Mapping[int, int],
     also: Sequence[str] = (),
     spread_by: Column | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Spread the rows of the `hot` keys and of the null key over many tasks, and repeat their matches.
 
     The result keeps its `_salt`, which follows `spread_by` or else the task that read the row. Adaptive execution
     cannot be relied on for this: it leaves a skewed join alone when the next step reuses its partitioning.
+    Given the `n_rows` of `facts`, the number of tasks grows with them.
     """
-    salts = F.when(F.col(key).isNull(), _partitions(facts))
+    salts = F.when(F.col(key).isNull(), _partitions(facts, n_rows))
     for n_salts in sorted(set(hot.values())):
         salts = salts.when(is_one_of(key, [value for value in hot if hot[value] == n_salts]), n_salts)
     salts = salts.otherwise(1)
     salt = F.pmod(F.spark_partition_id() if spread_by is None else F.hash(spread_by), salts)
     copies = table.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return facts.withColumn("_salt", salt).join(copies, [key, *also, "_salt"], how)
+    keys = [key, *also, "_salt"]
+    salted = bounded_tasks(facts.withColumn("_salt", salt), n_rows, *keys)
+    return salted.join(bounded_tasks(copies, n_rows, *keys), keys, how)
 
 
 def lookup_join(
@@ -88,8 +103,8 @@ def lookup_join(
     return salted_join(facts, table, key, how, hot_keys(facts, [key])[key], also).drop("_salt")
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(df: DataFrame, n_rows: int) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / MAX_JOIN_ROWS))
 
 
 def _size_in_bytes(df: DataFrame) -> Column:

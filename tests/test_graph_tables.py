@@ -1,5 +1,7 @@
 """Degrees, neighbours and validation on a graph small enough to check by hand."""
 
+from collections import Counter
+
 import pytest
 
 from tallygraph.graph.degrees import (
@@ -13,6 +15,7 @@ from tallygraph.graph.degrees import (
 )
 from tallygraph.graph.model import Graph, build_vertices, graph_store, join_vertex_metrics, neighbors, vertex_lookup
 from tallygraph.graph.validation import integrity_report, sort_out_edges
+from tallygraph.operators import joins
 from tallygraph.schemas import LINKS
 from tallygraph.session import settings, small_table
 from tests.helpers import assert_rows, rows
@@ -87,3 +90,14 @@ def test_a_vertex_without_a_group_lies_outside_every_group(spark, edges):
     grouped = small_table(spark, enumerate([1, 1, 1, None, 2, 2, 3]), "id bigint, community bigint")
     expected = [(1, 3, 2, 2, 1, 0.5), (2, 2, 2, 0, 1, 1.0), (3, 1, 0, 0, 0, None)]
     assert rows(group_links(grouped, edges, "community")) == expected
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 2**20], ids=["salted", "broadcast"])
+def test_the_tasks_that_resolve_edges_grow_with_the_edges(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_JOIN_ROWS", 200, raising=False)
+    links = spark.range(6000, numPartitions=8).selectExpr("id DIV 2 AS src", "IF(id % 20 < 2, 5, id DIV 4) AS dst")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        edges = Graph.from_tables(spark.range(2900), links).distinct_edges
+        placed = rows(edges.selectExpr("*", "spark_partition_id()"))
+    assert_rows([row[:2] for row in placed], {(src, dst) for src, dst in rows(links) if src < 2900})
+    assert max(Counter(task for *_, task in placed).values()) < 400
