@@ -106,10 +106,9 @@ def refresh_and_score(
         spark, child(output, "predictions"), StructType.fromDDL(f"{columns}, probability double, prediction int")
     )
 
-    def class_zero(epoch: int) -> str | None:
+    def class_zero(epoch: int, filled: DataFrame) -> str | None:
         if stored := classes.epochs(before=epoch):
             return classes.read(stored).first().majority
-        filled = _clean(queue.batches(queue.filled_in(epoch)))
         if (first := filled.select(F.min("batch_id")).first()[0]) is None:
             return None
         commonest = commonest_value(filled.where(F.col("batch_id") == first), INCOME.label)
@@ -118,15 +117,19 @@ def refresh_and_score(
 
     def handle(epoch: int) -> None:
         filled, usable = queue.filled_in(epoch), _newest_model(models, before=epoch)
-        known = class_zero(epoch) if majority is None else majority
-
-        def labelled(rows: DataFrame) -> DataFrame:
-            rows = with_label(_clean(rows), INCOME, known)
-            return rows.withColumn("label", F.when(F.lit(known is not None), F.col("label")))
+        numbers = queue.numbered_in(epoch)
+        # The payloads are joined to their places and parsed once, for all fits and scores of the epoch.
+        clean = _clean(queue.messages(range((filled.start - 1) * size if filled else numbers.start, numbers.stop)))
+        clean = stage(clean.select(*MESSAGE_KEY, "arrival_no", "batch_id", *INCOME.features, INCOME.label), "clean")
+        in_full_batch = F.col("batch_id") < filled.stop
+        known = class_zero(epoch, clean.where(in_full_batch)) if majority is None else majority
+        labelled = with_label(clean, INCOME, known)
+        labelled = labelled.withColumn("label", F.when(F.lit(known is not None), F.col("label")))
 
         def score(batch_ids: range, usable: DataFrame, part: int) -> None:
             choice = _newest_model_per_batch(batch_ids, usable)
-            rows = labelled(queue.messages(queue.numbered_in(epoch)).join(choice, "batch_id"))
+            is_asked = F.col("batch_id").between(batch_ids.start, batch_ids.stop - 1)
+            rows = labelled.where(is_asked & (F.col("arrival_no") >= numbers.start)).join(choice, "batch_id")
             keep = [*MESSAGE_KEY, "batch_id", "model_id", "label"]
             scored = apply_batch_models(rows, choice.join(usable, "model_id"), "batch_id", INCOME.features, keep)
             # Each micro-batch owns two folders of predictions: one from before its fits, and one from after.
@@ -134,7 +137,7 @@ def refresh_and_score(
 
         score(range(filled.start, filled.start + 1), usable, 0)
         if filled:
-            train = labelled(queue.batches(filled)).withColumn("model_id", F.col("batch_id"))
+            train = labelled.where(in_full_batch).withColumn("model_id", F.col("batch_id"))
             fitted = models.write(fit_batch_models(train, INCOME.features, len(filled), params), epoch)
             score(range(filled.start + 1, filled.stop + 1), usable.unionByName(fitted), 1)
 

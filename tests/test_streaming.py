@@ -18,7 +18,7 @@ from tallygraph.sources.topics import FolderTopic, message_sink
 from tallygraph.streaming import batch_learning, batches, links, live, monitors, totals
 from tallygraph.streaming.ingest import MessageTable, land, land_census
 from tallygraph.streaming.runner import Schedule
-from tests.helpers import START, assert_rows, census_line, census_of, deliver, message, person, rows
+from tests.helpers import START, assert_rows, census_line, census_of, deliver, executed_plans, message, person, rows
 
 QUICK = Boosting(trees=3, depth=3)
 
@@ -230,6 +230,12 @@ def test_live_scores_come_from_the_newest_earlier_batch(consume):
     assert {row.msg_offset for row in scored if row.label is None} == set(range(150))
 
 
+def test_live_models_parse_the_messages_of_a_trigger_once(spark, consume):
+    deliveries = [numbered_people(70)]
+    plans = executed_plans(spark, lambda: consume(live.refresh_and_score, None, 20, QUICK, deliveries=deliveries))
+    assert sum("split(" in plan for plan in plans) == 1
+
+
 def test_early_batches_are_scored_on_the_last_one(consume):
     spoilt = [message(0, offset, b"\xff") for offset in range(-200, 0)]
     consumed = consume(batch_learning.consume_in_batches, 200, deliveries=[spoilt + numbered_people(750)])
