@@ -66,8 +66,9 @@ def _forest_with_cycles(edge_set: EdgeSet) -> DataFrame:
     """The spanning forest, with the `block` of each vertex whose edge to its parent lies on a cycle."""
     forest = _spanning_forest(edge_set)
     with traversal(EdgeSet.of(_cycle_edges(edge_set.edges, forest))) as adjacency:
-        joined = spread_maxima(adjacency, adjacency.vertices.selectExpr("id", "id AS block"), {"block": BOTH_WAYS})
-    return forest.join(joined, "id", "left")
+        start = adjacency.vertices.selectExpr("id", "struct(in_degree + out_degree AS degree, id) AS best")
+        joined = spread_maxima(adjacency, start, {"best": BOTH_WAYS}, lead_by="best")
+    return forest.join(joined.selectExpr("id", "best.id AS block"), "id", "left")
 
 
 def _with_chains(forest: DataFrame, chains: DataFrame, shortcuts: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def _spanning_forest(edge_set: EdgeSet) -> DataFrame:
     hop = Hop(["id"], [f"max(struct({offer})) AS best"], outcome, forward="active", backward="active")
     with traversal(edge_set, weight=4) as adjacency:
         own = ["struct(in_degree + out_degree, id) AS root", "0 AS level", "CAST(NULL AS BIGINT) AS parent"]
-        forest = adjacency.converge(adjacency.vertices.selectExpr("id", *own, "id AS sender", "true AS active"), hop)
+        start = adjacency.vertices.selectExpr("id", *own, "id AS sender", "true AS active")
+        forest = adjacency.converge(start, hop, lead_by="root")
     return in_session(edge_set.edges.sparkSession, forest.select("id", "level", "parent"))
 
 

@@ -141,9 +141,20 @@ class Adjacency:
             if resting is not None:
                 resting.unpersist()
 
-    def converge(self, rows: DataFrame, hop: Hop) -> DataFrame:
-        """All rows as they are when none is `active` any more, checkpointed."""
-        *_, (rows, _, resting) = self.walk(rows, hop, HOPS_PER_CHECKPOINT)
+    def converge(self, rows: DataFrame, hop: Hop, lead_by: str | None = None) -> DataFrame:
+        """All rows as they are when none is `active` any more, checkpointed.
+
+        If the row with the greatest `lead_by` prevails wherever it arrives, name that column. The row then gets a
+        head start, which saves the vertices near it from sending values that would be overruled.
+        """
+        if lead_by is not None:
+            leader = rows.orderBy(F.desc(lead_by)).limit(1)
+            ahead = self._last(self.walk(leader, hop, HOPS_PER_CHECKPOINT, HOPS_PER_CHECKPOINT), hop)
+            rows = ahead.unionByName(rows.join(ahead, list(hop.keys), "left_anti"), allowMissingColumns=True)
+        return self._last(self.walk(rows, hop, HOPS_PER_CHECKPOINT), hop)
+
+    def _last(self, walk: Iterator[Checkpoint], hop: Hop) -> DataFrame:
+        *_, (rows, _, resting) = walk
         if resting is None:
             return rows
         return checkpoint(resting.join(rows.hint("shuffle_hash"), list(hop.keys), "left_anti").unionByName(rows))
@@ -202,10 +213,13 @@ def traversal(edge_set: EdgeSet, ways: Sequence[int] = BOTH_WAYS, weight: float
             release(vertices)
 
 
-def spread_maxima(adjacency: Adjacency, start: DataFrame, ways: Mapping[str, Sequence[int]]) -> DataFrame:
+def spread_maxima(
+    adjacency: Adjacency, start: DataFrame, ways: Mapping[str, Sequence[int]], lead_by: str | None = None
+) -> DataFrame:
     """Give each vertex, for every column in `ways`, the greatest value that can travel to it those ways.
 
-    `start` has a row for each vertex of the adjacency, with null where a vertex has no value yet.
+    `start` has a row for each vertex of the adjacency, with null where a vertex has no value yet. A single
+    column may be named as `lead_by`, to give its greatest value a head start.
     """
     senders = (" OR ".join(f"{name}_moved" for name in ways if way in ways[name]) or "false" for way in BOTH_WAYS)
     totals, flags = [], []
@@ -216,7 +230,7 @@ def spread_maxima(adjacency: Adjacency, start: DataFrame, ways: Mapping[str, Seq
     moved = [f"{flag} AS {name}_moved" for name, flag in zip(ways, flags, strict=True)]
     outcome = ["id", *ways, *moved, f"{' OR '.join(flags)} AS active"]
     start = start.withColumns({f"{name}_moved": F.col(name).isNotNull() for name in ways})
-    return adjacency.converge(start, Hop(["id"], totals, outcome, *senders)).select("id", *ways)
+    return adjacency.converge(start, Hop(["id"], totals, outcome, *senders), lead_by).select("id", *ways)
 
 
 def _copies(paired: DataFrame, carried: Sequence[str], receivers: Mapping[int, str]) -> DataFrame:
