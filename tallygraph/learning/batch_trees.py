@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallygraph.learning.binning import even_edges
 from tallygraph.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,12 +23,18 @@ MODEL_TYPE = (
 )
 
 
-def fit_trees(features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: float, bins: int) -> dict:
-    """Fit a model, as a value of `MODEL_TYPE`, for labels of 0 and 1. Text columns are unordered categories."""
+def fit_trees(
+    features: pa.Table, labels: np.ndarray, trees: int, depth: int, step: float, bins: int, even_bins: bool = False
+) -> dict:
+    """Fit a model, as a value of `MODEL_TYPE`, for labels of 0 and 1. Text columns are unordered categories.
+
+    With `even_bins`, numbers are binned by the rule that `gbt_fit` uses.
+    """
+    edges = _even_edges if even_bins else _edges
     is_text = np.array([pa.types.is_string(kind) or pa.types.is_large_string(kind) for kind in features.schema.types])
     model = {
         "categories": [_by_frequency(values) if text else None for values, text in zip(features, is_text)],
-        "edges": [None if text else _edges(values.to_numpy(), bins) for values, text in zip(features, is_text)],
+        "edges": [None if text else edges(values.to_numpy(), bins) for values, text in zip(features, is_text)],
     }
     binned, sign = _bin(features, model), 2.0 * labels - 1
     margin, grown = np.zeros(len(sign)), []
@@ -97,6 +104,11 @@ def _edges(values: np.ndarray, bins: int) -> list[float]:
     return distinct.astype(float).tolist()
 
 
+def _even_edges(values: np.ndarray, bins: int) -> list[float]:
+    """Upper bounds just below the even edges, since a value on one of those belongs to the bin above."""
+    return np.nextafter(even_edges(values, np.ones(len(values)), bins), -np.inf).tolist()
+
+
 def _bin(features: pa.Table, model: dict) -> np.ndarray:
     """Each value's bin; an unseen category gets the one after the last known."""
     columns = [

@@ -25,12 +25,12 @@ def model_schema() -> StructType:
 
 
 def fit_batch_models(
-    train: DataFrame, features: Sequence[str], n_models: int, params: Boosting = Boosting()
+    train: DataFrame, features: Sequence[str], n_models: int, params: Boosting = Boosting(), even_bins: bool = False
 ) -> DataFrame:
     """Fit a model for each `model_id`, all in one Spark stage. Each keeps its own category codes."""
     features, schema = list(features), model_schema()
     arrow_schema = to_arrow_schema(schema)
-    recipe = (params.trees, params.depth, params.step, params.bins)
+    recipe = (params.trees, params.depth, params.step, params.bins, even_bins)
 
     def fit(batch: pa.Table) -> pa.Table:
         # A fixed order makes the sums, and so the ties between splits, the same on every run.
@@ -68,12 +68,17 @@ def apply_batch_models(
 
 
 def fit_and_test(
-    train: DataFrame, test: DataFrame, features: Sequence[str], n_models: int, params: Boosting = Boosting()
+    train: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    n_models: int,
+    params: Boosting = Boosting(),
+    even_bins: bool = False,
 ) -> DataFrame:
     """Predict the `test` rows of each `model_id` from its `train` rows, with one task for each model.
 
     Gives `model_id`, `label` and `prediction`, and leaves out the models that have nothing to train on.
     """
-    models = fit_batch_models(train, features, n_models, params)
+    models = fit_batch_models(train, features, n_models, params, even_bins)
     scored = apply_batch_models(test, models, "model_id", features, ["model_id", "label"])
     return scored.select("model_id", "label", "prediction").dropna(subset="prediction")

@@ -99,8 +99,9 @@ def _round_scores(messages: DataFrame, numbers: range, round_size: int, size: in
     train = labelled.where(F.col("is_clean") & (batch_no < holdout_no)).withColumn("model_id", model_id)
     holdouts = labelled.where(F.col("is_clean") & (batch_no == holdout_no) & (holdout_no > 1))
     test = holdouts.withColumn("batch_no", F.explode(F.sequence(F.lit(1), holdout_no - 1)))
+    test = test.withColumn("model_id", model_id)
     n_models = math.ceil(len(numbers) / round_size) * per_round
-    tested = fit_and_test(train, test.withColumn("model_id", model_id), INCOME.features, n_models, params)
+    tested = fit_and_test(train, test, INCOME.features, n_models, params, even_bins=True)
     scores = classification_metrics(tested, "label", "prediction", by=["model_id"]).drop("n_records")
 
     batches = labelled.groupBy(*place).agg(

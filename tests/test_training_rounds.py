@@ -1,8 +1,14 @@
 """Training after every so many messages. The damaged payloads are made up for the tests."""
 
+import numpy as np
+import pyarrow as pa
+
+from tallygraph.learning.batch_trees import fit_trees
+from tallygraph.learning.binning import fit_bin_edges
 from tallygraph.learning.boosting import Boosting
 from tallygraph.plans import streams
 from tallygraph.plans.streams_sql import TRAINING_ROUND_BATCHES
+from tallygraph.session import small_table
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.streaming.training_rounds import round_metrics_table, train_in_rounds
 from tests.helpers import assert_matches_sql, census_line, deliver, executed_plans, message, person, rows, run, text_of
@@ -75,3 +81,11 @@ def test_rounds_whose_writer_crashed_do_not_count_as_finished(spark, tmp_path):
         (tmp_path / "metrics" / f"round={round_no}").mkdir(parents=True)
     (tmp_path / "metrics" / "round=1" / "_SUCCESS").touch()
     assert round_metrics_table(spark, str(tmp_path)).finished() == [1]
+
+
+def test_even_bins_of_a_batch_are_those_of_a_whole_table(spark):
+    values, labels = np.arange(500) ** 2 % 997, np.arange(500) % 2
+    model = fit_trees(pa.table({"value": values}), labels, 1, 1, 0.1, 41, even_bins=True)
+    edges = fit_bin_edges(small_table(spark, zip(values.tolist()), "value int"), ["value"], 500, 41)["value"]
+    probes = np.arange(0, 997, 0.5)
+    assert np.array_equal(np.searchsorted(model["edges"][0], probes), np.searchsorted(edges, probes, side="right"))
