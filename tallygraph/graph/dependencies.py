@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallygraph.graph import paths, traversal
+from tallygraph.graph import paths
 from tallygraph.graph.degrees import edge_counts
-from tallygraph.graph.frontiers import LETTER, LEVEL, NOWHERE, STATE, WIDTH, Part, lay_out, start_letter
+from tallygraph.graph.frontiers import LETTER, LEVEL, NOWHERE, STATE, WIDTH, Part, start_letter
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import BACKWARD, FORWARD, HOPS_PER_CHECKPOINT, loop_session
+from tallygraph.graph.parts import ROWS, deliver, split_into_parts, store_layouts
+from tallygraph.graph.traversal import FORWARD, HOPS_PER_CHECKPOINT, loop_session
 from tallygraph.operators.merging import union_all
 from tallygraph.session import in_session, small_table
 from tallygraph.storage import (
@@ -33,8 +34,6 @@ from tallygraph.storage import (
     write_table,
 )
 
-_ROWS = "part int, kind string, lane int, origin int, data binary"
-
 
 def source_betweenness(edge_set: EdgeSet, sources: Sequence[int]) -> DataFrame:
     """The `betweenness` that the paths from `sources` give to each `id` that they pass through."""
@@ -55,11 +54,8 @@ def dependencies(edge_set: EdgeSet, starts: Mapping[int, Sequence[int]], by_posi
         with loop_session(spark, 2 * edge_set.size + 4 * seen["n"]) as loop:
             n_parts = int(loop.conf.get("spark.sql.shuffle.partitions"))
             edges, vertices = in_session(loop, edge_set.edges), in_session(loop, vertices)
-            sets = [_parts(edges, vertices, seen, way, no * n_parts, n_parts) for no, way in enumerate(ways)]
-            arcs, members = (_by_part(union_all(tables), n_parts) for tables in zip(*sets))
-            layouts = arcs.groupBy("part").cogroup(members.groupBy("part"))
-            layouts = layouts.applyInArrow(lay_out, "part int, layout binary")
-            layouts = checkpoint(_by_part(layouts, n_parts).sortWithinPartitions("part"))
+            sets = [split_into_parts(edges, vertices, seen, way, no * n_parts, n_parts) for no, way in enumerate(ways)]
+            layouts = store_layouts(*map(union_all, zip(*sets)), n_parts)
             way = F.get(F.lit(ways), F.expr(f"CAST(part DIV {n_parts} AS INT)")).alias("way")
             for portion in list(itertools.zip_longest(*portions, fillvalue=())) or [()]:
                 with scratch_scope():
@@ -69,29 +65,6 @@ def dependencies(edge_set: EdgeSet, starts: Mapping[int, Sequence[int]], by_posi
     return in_session(spark, union_all(results))
 
 
-def _parts(
-    edges: DataFrame, vertices: DataFrame, widest: Mapping[str, int | None], way: int, first: int, n_parts: int
-) -> tuple[DataFrame, DataFrame]:
-    """The arcs and the members of the parts for one way. An arc lies with its sender, unless that is a hub."""
-    side, arcs = ("in", edges.selectExpr("dst AS src", "src AS dst")) if way == BACKWARD else ("out", edges)
-    is_hub = F.col(f"{side}_degree") > traversal.MAX_LIST_LENGTH
-    home = {name: F.pmod(F.xxhash64(name), F.lit(n_parts)).cast("int") for name in ("id", "src", "dst")}
-    part, route = home["src"], home["dst"]
-    if (widest[side] or 0) > traversal.MAX_LIST_LENGTH:
-        # There is at most one hub for every `MAX_LIST_LENGTH` edges.
-        hubs = vertices.where(is_hub).select("id", F.lit(True))
-        for end in ("src", "dst"):
-            arcs = arcs.join(F.broadcast(hubs.toDF(end, f"{end}_is_hub")), end, "left")
-        part = F.when(F.col("src_is_hub"), home["dst"]).otherwise(part)
-        route = F.when(F.col("dst_is_hub"), n_parts).otherwise(route)
-    places = F.when(is_hub, F.sequence(F.lit(0), F.lit(n_parts - 1))).otherwise(F.array(home["id"]))
-    members = vertices.select("id", F.explode(places).alias("place"))
-    return (
-        arcs.select((first + part).alias("part"), route.alias("route"), "src", "dst"),
-        members.select((first + F.col("place")).alias("part"), "id", (F.col("place") == home["id"]).alias("is_home")),
-    )
-
-
 def _start_letters(spark: SparkSession, starts: Sequence[Sequence[int]], n_parts: int) -> DataFrame:
     """Every part is told all the starts of its way, and keeps those among its members."""
     lanes = [
@@ -100,7 +73,7 @@ def _start_letters(spark: SparkSession, starts: Sequence[Sequence[int]], n_parts
         for lane, ids in enumerate(itertools.batched(of_way, WIDTH))
     ]
     parts = F.explode(F.sequence("part", F.col("part") + n_parts - 1))
-    return small_table(spark, lanes, _ROWS).coalesce(1).withColumn("part", parts)
+    return small_table(spark, lanes, ROWS).coalesce(1).withColumn("part", parts)
 
 
 def _advance(layouts: DataFrame, rows: DataFrame, n_parts: int) -> list[DataFrame]:
@@ -137,15 +110,6 @@ def _retreating(hops: int, by_position: bool) -> Callable[[Part], pa.Table]:
 
 
 def _deliver(
-    layouts: DataFrame, rows: DataFrame, n_parts: int, step: Callable[[Part], pa.Table], schema: str = _ROWS
+    layouts: DataFrame, rows: DataFrame, n_parts: int, step: Callable[[Part], pa.Table], schema: str = ROWS
 ) -> DataFrame:
-    """Shuffle the rows to the parts that they are addressed to, and take one step in each."""
-    # New names keep the layouts apart from their earlier uses in the plan behind `rows`.
-    own = layouts.select(*[F.col(name).alias(name) for name in layouts.columns])
-    together = own.groupBy("part").cogroup(_by_part(rows, n_parts).groupBy("part"))
-    return together.applyInArrow(lambda layout, addressed: step(Part(layout, addressed, n_parts)), schema)
-
-
-def _by_part(rows: DataFrame, n_parts: int) -> DataFrame:
-    """One task for each part. A hash would give some tasks several and others none."""
-    return rows.repartitionById(n_parts, "part")
+    return deliver(layouts, rows, n_parts, lambda layout, addressed: step(Part(layout, addressed, n_parts)), schema)

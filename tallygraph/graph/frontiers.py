@@ -33,14 +33,14 @@ def lay_out(arcs: pa.Table, members: pa.Table) -> pa.Table:
     ids, is_home = members["id"].to_numpy(), members["is_home"].to_numpy().astype(np.int64)
     senders = np.searchsorted(ids, arcs["src"].to_numpy())
     routes = arcs["route"].to_numpy().astype(np.int64)
-    layout = _pack(_gaps(ids), is_home, senders, _gaps(arcs["dst"].to_numpy()), routes)
+    layout = pack(to_gaps(ids), is_home, senders, to_gaps(arcs["dst"].to_numpy()), routes)
     return pa.table({"part": members["part"][:1], "layout": pa.array([layout], pa.binary())})
 
 
 def start_letter(starts: list[int]) -> bytes:
     """The letter that begins a lane's searches at distinct vertices."""
     masks = np.left_shift(1, np.arange(len(starts), dtype=np.int64))
-    return _pack(_gaps(np.array(sorted(starts), np.int64)), masks, np.ones(len(starts)))
+    return pack(to_gaps(np.array(sorted(starts), np.int64)), masks, np.ones(len(starts)))
 
 
 class Part:
@@ -57,36 +57,36 @@ class Part:
 
     def advance(self) -> pa.Table:
         """Take the path counts of searches that are new to a vertex, and pass their sums on along the arcs."""
-        return _table([row for lane in self._lanes() for row in self._advance(lane)])
+        return as_table([row for lane in self._lanes() for row in self._advance(lane)])
 
     def retreat(self, hops: int, by_position: bool) -> pa.Table:
         """Credit the level at `hops` with what its successors have earned, and answer the letters that led to it."""
         levels, earlier = self._select(LEVEL), self._select(STATE)
         if not levels:
-            return _table([(self._number, STATE, 0, NOWHERE, row["data"]) for row in earlier])
-        total = _unpack(earlier[0]["data"])[0].view(np.float64) if earlier else np.zeros(len(self._ids))
+            return as_table([(self._number, STATE, 0, NOWHERE, row["data"]) for row in earlier])
+        total = unpack(earlier[0]["data"])[0].view(np.float64) if earlier else np.zeros(len(self._ids))
         answers, scale = [], hops if by_position else 1
         for level in levels:
-            at, masks, counts, *taken = _unpack(level["data"])
+            at, masks, counts, *taken = unpack(level["data"])
             at, counts = at.cumsum(), counts.view(np.float64)
             own, credits = _cells(at, masks), self._pull(level["lane"], at, masks)
             total += scale * np.bincount(own // WIDTH, counts * credits[own], len(total))
             credits[own] += self._is_home[own // WIDTH] / (scale * counts)
             if hops > 1:
                 answers += self._answer(level["lane"], credits, *taken)
-        return _table([*answers, (self._number, STATE, 0, NOWHERE, _pack(total))])
+        return as_table([*answers, (self._number, STATE, 0, NOWHERE, pack(total))])
 
     def earnings(self) -> pa.Table:
         """The `betweenness` that each `id` has earned in this `part`, where there is any."""
         ids, total = np.zeros(0, np.int64), np.zeros(0)
         for row in self._select(STATE):
-            total = _unpack(row["data"])[0].view(np.float64)
+            total = unpack(row["data"])[0].view(np.float64)
             ids, total = self._ids[total > 0], total[total > 0]
         return pa.table({"part": np.full(len(ids), self._number, np.int32), "id": ids, "betweenness": total})
 
     @cached_property
     def _arrays(self) -> list[np.ndarray]:
-        return _unpack(self._layout["layout"][0].as_py())
+        return unpack(self._layout["layout"][0].as_py())
 
     @cached_property
     def _ids(self) -> np.ndarray:
@@ -113,21 +113,21 @@ class Part:
         if not letters:
             yield self._number, STATE, lane, NOWHERE, earlier[0]["data"]
             return
-        seen = _unpack(earlier[0]["data"])[0] if earlier else np.zeros_like(self._ids)
+        seen = unpack(earlier[0]["data"])[0] if earlier else np.zeros_like(self._ids)
         fresh, paths, taken = np.zeros_like(seen), np.zeros(len(seen) * WIDTH), []
         for letter in letters:
-            gaps, offered, counts = _unpack(letter["data"])
-            at, is_member = _find(self._ids, gaps.cumsum())
+            gaps, offered, counts = unpack(letter["data"])
+            at, is_member = find(self._ids, gaps.cumsum())
             new = np.where(is_member, offered & ~seen[at], 0)
             is_new = _flags(new)[np.flatnonzero(_flags(offered))]
             at, new = at[new != 0], new[new != 0]
             paths[_cells(at, new)] += counts.view(np.float64)[is_new]
             fresh[at] |= new
             taken.append((np.full(len(at), letter["origin"], np.int64), at, new))
-        yield self._number, STATE, lane, NOWHERE, _pack(seen | fresh)
+        yield self._number, STATE, lane, NOWHERE, pack(seen | fresh)
         if len(at := np.flatnonzero(fresh)):
             origins, takers, masks = map(np.concatenate, zip(*taken))
-            level = _pack(_gaps(at), fresh[at], paths[_cells(at, fresh[at])], origins, _gaps(takers), masks)
+            level = pack(to_gaps(at), fresh[at], paths[_cells(at, fresh[at])], origins, to_gaps(takers), masks)
             yield self._number, LEVEL, lane, NOWHERE, level
             yield from self._send(lane, fresh, paths)
 
@@ -143,7 +143,7 @@ class Part:
             sources, targets = _paired_cells(at, is_first.cumsum() - 1, offered)
             sums = np.bincount(targets, paths[sources], len(firsts) * WIDTH)
             masks = np.bitwise_or.reduceat(offered, firsts)
-            letter = _pack(_gaps(to[firsts]), masks, sums[np.flatnonzero(_flags(masks))])
+            letter = pack(to_gaps(to[firsts]), masks, sums[np.flatnonzero(_flags(masks))])
             to_hubs = route == self._n_parts
             for part in range(self._n_parts) if to_hubs else [route]:
                 yield self._first + part, LETTER, lane, 2 * self._number + to_hubs, letter
@@ -154,11 +154,11 @@ class Part:
         fresh, pull = np.zeros_like(self._ids), np.zeros(len(self._ids) * WIDTH)
         fresh[at] = masks
         for letter in self._select(LETTER, lane):
-            gaps, taken, credits = _unpack(letter["data"])
+            gaps, taken, credits = unpack(letter["data"])
             writer, about_hubs = divmod(letter["origin"], 2)
             route = self._n_parts if about_hubs else writer - self._first
             arcs = slice(bounds[route], bounds[route + 1])
-            places, is_listed = _find(gaps.cumsum(), receivers[arcs])
+            places, is_listed = find(gaps.cumsum(), receivers[arcs])
             shared = np.where(is_listed, taken[places] & fresh[senders[arcs]], 0)
             used, offered = np.flatnonzero(shared), np.empty(len(taken) * WIDTH)
             offered[np.flatnonzero(_flags(taken))] = credits.view(np.float64)
@@ -172,15 +172,15 @@ class Part:
         takers, (listed, firsts) = gaps.cumsum(), np.unique(origins, return_index=True)
         for origin, at, taken in zip(listed.tolist(), np.split(takers, firsts[1:]), np.split(masks, firsts[1:])):
             writer, about_hubs = divmod(origin, 2)
-            letter = _pack(_gaps(self._ids[at]), taken, credits[_cells(at, taken)])
+            letter = pack(to_gaps(self._ids[at]), taken, credits[_cells(at, taken)])
             yield writer, LETTER, lane, 2 * self._number + about_hubs, letter
 
 
-def _table(rows: list[tuple]) -> pa.Table:
+def as_table(rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(_ROWS.names, row)) for row in rows], _ROWS)
 
 
-def _find(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each wanted id among sorted `ids`, and whether it is really there."""
     places = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
     return places, ids[places] == wanted
@@ -208,18 +208,18 @@ def _offsets(rows: np.ndarray, n_set: np.ndarray) -> np.ndarray:
     return np.repeat((rows - np.arange(len(rows))) * WIDTH, n_set)
 
 
-def _gaps(values: np.ndarray) -> np.ndarray:
+def to_gaps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=0)
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
+def pack(*arrays: np.ndarray) -> bytes:
     """Compress arrays of 64-bit values. Bytes of the same significance are put together, as most are alike."""
     planes = np.concatenate([values.view(np.uint8).reshape(-1, 8).T.ravel() for values in arrays])
     header = np.array([len(arrays), *map(len, arrays)], np.int64)
     return header.tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(data: bytes) -> list[np.ndarray]:
+def unpack(data: bytes) -> list[np.ndarray]:
     """The packed arrays, all as integers."""
     n_arrays = int(np.frombuffer(data, np.int64, 1)[0])
     ends = 8 * np.frombuffer(data, np.int64, n_arrays, 8).cumsum()

@@ -1,21 +1,30 @@
 """Estimates of who reaches whom, for graphs too large to search from every vertex.
 
 All vertices are hashed onto bitmaps of a fixed size that travel along the edges, at a cost per hop that
-is linear in the graph (Palmer, Gibbons and Faloutsos 2002; Estan, Varghese and Fisk 2003).
+is linear in the graph (Palmer, Gibbons and Faloutsos 2002; Estan, Varghese and Fisk 2003). The graph is
+hashed into parts, and in each hop Spark shuffles the letters in which they tell each other the bits that are new.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygraph.graph.degrees import edge_counts
+from tallygraph.graph.frontiers import LETTER, STATE
 from tallygraph.graph.model import EdgeSet
-from tallygraph.graph.traversal import FORWARD, OWN, Adjacency, Hop, traversal
-from tallygraph.storage import checkpoint, release
+from tallygraph.graph.parts import deliver, split_into_parts, store_layouts
+from tallygraph.graph.traversal import FORWARD, HOPS_PER_CHECKPOINT, loop_session
+from tallygraph.graph.unions import Scale, SketchedPart
+from tallygraph.session import in_session
+from tallygraph.storage import checkpoint, checkpoint_observing, release, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -30,10 +39,6 @@ class Bitmaps:
     thinning: int
     seed: int = 1
 
-    @property
-    def words(self) -> list[str]:
-        return [f"word{index}" for index in range(self.n_bits // 64)]
-
     @property
     def capacity(self) -> int:
         return 2 * self.n_bits
@@ -45,39 +50,24 @@ class Bitmaps:
         """SQL for how many vertices were hashed onto a lane with that many bits set (linear counting)."""
         return f"(ln(1 - least({n_set}, {self.n_bits - 1}) / {self.n_bits}D) / {math.log1p(-1 / self.n_bits)!r}D)"
 
-    def start(self, adjacency: Adjacency) -> DataFrame:
-        """The sketch of each vertex by itself."""
-        lanes = adjacency.vertices.selectExpr(
+    def holds(self, lane: str) -> str:
+        """SQL for whether the vertex `id` is one of those that a lane hashes onto its bits."""
+        return f"(pmod(xxhash64(id, {self.seed}, 1), CAST(pow({self.thinning}, {lane}) AS BIGINT)) = 0)"
+
+    def start(self, members: DataFrame, n_lanes: int) -> DataFrame:
+        """The `bit` of each member of a part, in each `lane` that holds it."""
+        lanes = members.selectExpr(
+            "part",
             "id",
-            f"explode(sequence(0, {self.n_lanes(adjacency.n_vertices) - 1})) AS lane",
+            f"explode(sequence(0, {n_lanes - 1})) AS lane",
             f"CAST(pmod(xxhash64(id, {self.seed}, 0), {self.n_bits}) AS INT) AS bit",
         )
-        sampled = lanes.where(f"pmod(xxhash64(id, {self.seed}, 1), CAST(pow({self.thinning}, lane) AS BIGINT)) = 0")
-        words = [f"IF(bit DIV 64 = {no}, shiftleft(1L, bit % 64), 0L) AS {word}" for no, word in enumerate(self.words)]
-        return sampled.selectExpr(
-            "lane", "id", *words, "1 AS n_set", "1 AS n_own", "0 AS hops", "0D AS total_hops", "true AS active"
-        )
+        return lanes.where(self.holds("lane"))
 
     def is_usable(self, n_set: str, n_lanes: int) -> str:
         """SQL for whether a lane with that many bits set is within its capacity. The last one always is."""
         return f"(lane = {n_lanes - 1} OR {self.count(n_set)} <= {self.capacity})"
 
-    def grow(self, n_lanes: int) -> Hop:
-        """Unite each vertex's set with those of its predecessors, and add the newcomers to `total_hops`.
-
-        A lane that has once been sent in an overfull state is of no more use there or further on, and stays put.
-        """
-        united = [f"bit_or({word})" for word in self.words]
-        totals = [f"{bits} AS {word}" for bits, word in zip(united, self.words, strict=True)]
-        totals += [f"{' + '.join(f'bit_count({bits})' for bits in united)} AS n_set", "max(hops) + 1 AS hops"]
-        own = {"n_set": "n_before", "n_own": "n_own", "total_hops": "total_hops"}
-        totals += [f"max(IF(way = {OWN}, {name}, 0)) AS {alias}" for name, alias in own.items()]
-        added = f"IF(n_set > n_before, hops * ({self.count('n_set')} - {self.count('n_before')}), 0D)"
-        outcome = ["lane", "id", *self.words, "n_set", "n_before", "n_own", "hops"]
-        outcome.append(f"total_hops + {added} AS total_hops")
-        outcome.append(f"n_set > n_before AND {self.is_usable('n_before', n_lanes)} AS active")
-        return Hop(["lane", "id"], totals, outcome, forward="active")
-
     def size_share(self, n_set: str, n_lanes: int) -> str:
         """SQL for the part of a set's size that one lane answers for. Over all lanes these add up to the size."""
         scale = f"pow({self.thinning}, lane)"
@@ -86,6 +76,14 @@ class Bitmaps:
         floor = f"IF(lane = 0, 1, {self.capacity / self.thinning} * {scale})"
         return f"greatest(least({size}, {ceiling}) - {floor}, 0D)"
 
+    def scale(self, spark: SparkSession, n_lanes: int, by_vertex: bool) -> Scale:
+        """What each number of set bits stands for in each lane: a count `by_vertex`, or else a share of a size."""
+        width = self.n_bits + 1
+        cells = spark.range(0, n_lanes * width, 1, 1).selectExpr(f"id DIV {width} AS lane", f"id % {width} AS n_set")
+        size = self.count("n_set") if by_vertex else self.size_share("n_set", n_lanes)
+        table = cells.selectExpr(f"{size} AS size", f"{self.is_usable('n_set', n_lanes)} AS usable").toArrow()
+        return Scale(*(np.array(values).reshape(n_lanes, width) for values in table.columns), by_vertex)
+
 
 # A ratio within one set needs far fewer bits than the size of the set does.
 MEAN_DISTANCE_SKETCH = Bitmaps(n_bits=512, thinning=8)
@@ -94,26 +92,61 @@ PAIR_COUNT_SKETCH = Bitmaps(n_bits=2048, thinning=4)
 
 def mean_distances(edge_set: EdgeSet, sketch: Bitmaps = MEAN_DISTANCE_SKETCH) -> DataFrame:
     """Estimate `mean_hops`, the mean distance from the vertices that reach each `id`, where any does."""
-    with traversal(edge_set, [FORWARD], weight=len(sketch.words)) as adjacency:
-        n_lanes = sketch.n_lanes(adjacency.n_vertices)
-        final = adjacency.converge(sketch.start(adjacency), sketch.grow(n_lanes))
-        usable = final.where(sketch.is_usable("n_set", n_lanes))
-        mean = F.expr(f"try_divide(total_hops, {sketch.count('n_set')} - n_own)")
-        finest = usable.groupBy("id").agg(F.min_by(mean, "lane").alias("mean_hops"))
+    mean = F.expr(f"try_divide(total_hops, {sketch.count('n_set')} - CAST({sketch.holds('lane')} AS INT))")
+    with scratch_scope() as outside:
+        vertices, finest = _spread(edge_set, sketch, by_vertex=True)
+        reached = vertices.where(F.col("in_degree") > 0).join(finest, "id", "left")
         # A lone predecessor can hash onto the vertex's own bit and go unnoticed.
-        reached = adjacency.vertices.where(F.col("in_degree") > 0).join(finest, "id", "left")
-        means = checkpoint(reached.select("id", F.greatest("mean_hops", F.lit(1.0)).alias("mean_hops")))
-        release(final)
-        return means
+        return outside.run(checkpoint, reached.select("id", F.greatest(mean, F.lit(1.0)).alias("mean_hops")))
 
 
 def pairs_within(edge_set: EdgeSet, max_hops: int, sketch: Bitmaps = PAIR_COUNT_SKETCH) -> list[float]:
     """Estimate how many ordered pairs of different vertices lie within 1, 2, ... `max_hops` hops."""
-    with traversal(edge_set, [FORWARD], weight=len(sketch.words)) as adjacency:
-        n_lanes = sketch.n_lanes(adjacency.n_vertices)
-        growth = F.expr(f"sum({sketch.size_share('n_set', n_lanes)} - {sketch.size_share('n_before', n_lanes)})")
-        stops = list(adjacency.walk(sketch.start(adjacency), sketch.grow(n_lanes), max_hops=max_hops, growth=growth))
-        release(stops[-1].rows)
+    with scratch_scope():
+        _, gains = _spread(edge_set, sketch, by_vertex=False, max_hops=max_hops)
+        growth = dict(gains.groupBy("hops").sum("growth").collect())
     # A walk that has ended finds no more pairs, and the pairs within one hop are known: they are the edges.
-    added = [stop.observed["growth"] or 0.0 for stop in stops] + [0.0] * (max_hops - len(stops))
+    added = [growth.get(hops, 0.0) for hops in range(1, max_hops + 1)]
     return [float(edge_set.size), *[max(float(edge_set.size), total) for total in itertools.accumulate(added)][1:]]
+
+
+def _spread(
+    edge_set: EdgeSet, sketch: Bitmaps, by_vertex: bool, max_hops: float = math.inf
+) -> tuple[DataFrame, DataFrame]:
+    """Unite each vertex's set with those of its predecessors, until none grows or `max_hops` are done.
+
+    Returns the vertices with their degrees, and the finest usable lane of each or else the growth in each hop.
+    """
+    spark = edge_set.edges.sparkSession
+    vertices, seen = checkpoint_observing(edge_counts(edge_set.edges), n=F.count("*"), out=F.max("out_degree"))
+    n_lanes = sketch.n_lanes(seen["n"])
+    scale = sketch.scale(spark, n_lanes, by_vertex)
+    # A task holds one lane's bitmap for each vertex of its part, so vertices count for more than edges.
+    with loop_session(spark, edge_set.size + seen["n"] * sketch.n_bits / 256) as loop:
+        n_parts = int(loop.conf.get("spark.sql.shuffle.partitions"))
+        edges = in_session(loop, edge_set.edges)
+        arcs, members = split_into_parts(edges, in_session(loop, vertices), seen, FORWARD, 0, n_parts)
+        layouts = store_layouts(arcs, members, n_parts)
+        rows = deliver(layouts, sketch.start(members, n_lanes), n_parts, _beginning(n_parts, scale))
+        hops, spent, n_letters = 0, None, 1
+        while n_letters and hops < max_hops:
+            hops += 1
+            rows = deliver(layouts, rows, n_parts, _step(n_parts, scale, SketchedPart.unite, hops, hops < max_hops))
+            if hops % HOPS_PER_CHECKPOINT == 0:
+                rows, observed = checkpoint_observing(rows, n_letters=F.count_if(F.col("kind") == LETTER))
+                if spent is not None:
+                    release(spent)
+                spent, n_letters = rows, observed["n_letters"]
+        report = SketchedPart.finest_lanes if by_vertex else SketchedPart.growth
+        schema = "id bigint, lane int, n_set int, total_hops double" if by_vertex else "hops int, growth double"
+        states = rows.where(F.col("kind") == STATE)
+        outcome = checkpoint(deliver(layouts, states, n_parts, _step(n_parts, scale, report), schema))
+    return vertices, in_session(spark, outcome)
+
+
+def _beginning(n_parts: int, scale: Scale) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda layout, bits: SketchedPart(layout, None, n_parts, scale).begin(bits)
+
+
+def _step(n_parts: int, scale: Scale, method: Callable, *arguments: object) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda layout, rows: method(SketchedPart(layout, rows, n_parts, scale), *arguments)
