@@ -3,7 +3,7 @@
 import pytest
 
 from tallygraph.graph import reach, traversal
-from tests.helpers import file_traffic, graph_of
+from tests.helpers import file_traffic, graph_of, rows
 from tests.test_dependencies import web
 
 
@@ -18,3 +18,11 @@ def test_pair_counts_store_less_than_whole_bitmaps_and_do_not_depend_on_the_part
     assert written < 2 * 3000 * reach.PAIR_COUNT_SKETCH.n_bits / 8
     split_hubs(monkeypatch)
     assert reach.pairs_within(edge_set, 12) == pytest.approx(counts, rel=1e-9)
+
+
+def test_mean_distances_store_less_than_whole_bitmaps_and_do_not_depend_on_the_parts(spark, monkeypatch):
+    edge_set, means = graph_of(spark, range(3000), web(3000)).path_edges, {}
+    _, written = file_traffic(spark, lambda: means.update(rows(reach.mean_distances(edge_set))))
+    assert written < 3.5 * 3000 * reach.MEAN_DISTANCE_SKETCH.n_bits / 8
+    split_hubs(monkeypatch)
+    assert dict(rows(reach.mean_distances(edge_set))) == pytest.approx(means, rel=1e-9)
