stream_live_prepare_job: stop rescanning whole micro-batches

Symptom: Preparing a topic of 1.5 million messages read 26.5 million rows.
Evidence: The event log shows full passes for small answers: four over the keys for a running maximum, two for the clocks and an empty hold-back table, one over all payloads (84 MB shuffled) for a last batch of 2,000, and one over the output for its greatest batch id.
Fix: Take those answers from small results at hand: the latest time of each block of offsets, the rows already parsed beyond the last full batch, and the names of the batch folders.
Effect: at 1 GB of input CPU 984 -> 890 s, shuffle 5.80 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.89 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4755 -> 4326 s, shuffle 43.06 -> 29.80 GB, spill 0.00 -> 0.00 GB, read 35.68 -> 23.26 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 947 -> 926 s, shuffle 5.80 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.89 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,8 @@ from tallygraph.versions import Journal
 
 # A source without files delivers a partition in order, and each run of 2 ** 12 offsets counts as a segment.
 _SEGMENT_BITS = 12
+# Times of arrival are worked out within blocks of 2 ** 12 offsets, which bounds a window however large a partition is.
+_BLOCK_BITS = 12
 
 # The rows that are put in order: when a partition's last numbered message arrived, its frontier, and its messages.
 _CLOCK, _FRONTIER, _MESSAGE = range(3)
@@ -106,8 +108,9 @@ class ArrivalQueue:
         landed_in = sorted({landing for epoch in epochs for landing in self._progress(epoch).landed_in})
         return self._landed.read(landed_in).join(places, list(MESSAGE_KEY))
 
-    def batches(self, ids: range) -> DataFrame:
-        return self.messages(range((ids.start - 1) * self.size, (ids.stop - 1) * self.size))
+    def batches(self, ids: range, since: int = 0) -> DataFrame:
+        """The messages of some batches, from the arrival number `since` on."""
+        return self.messages(range(max(since, (ids.start - 1) * self.size), (ids.stop - 1) * self.size))
 
     def consume(
         self,
@@ -152,9 +155,9 @@ class ArrivalQueue:
         fresh = self._landed.write(self._landed.unseen(batch.drop("_segment"), epoch), epoch)
         fresh = fresh.selectExpr(*MESSAGE_KEY, "sent_at", f"{_MESSAGE} AS kind", f"{epoch}L AS landed_in")
         queued = union_all([self._held.read([epoch - 1] if epoch else []), frontiers, fresh])
-        timed = preceding_totals(queued, ["msg_offset", "kind"], ["partition_id"], maxima={"arrives": F.col("sent_at")})
-        timed = timed.where(kind != _CLOCK).withColumn("arrives", F.greatest("arrives", "sent_at"))
-        ordered, n_queued = number_rows(timed, ["arrives", *MESSAGE_KEY, "kind"])
+        queued = queued.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
+        blocks = _block_times(queued)
+        ordered, n_queued = number_rows(_timed(queued, blocks), ["arrives", *MESSAGE_KEY, "kind"])
         n_frontiers, first_frontier = ordered.where(kind == _FRONTIER).select(F.count("*"), F.min(ordinal)).first()
         n_ready = first_frontier if n_frontiers else n_queued
 
@@ -162,10 +165,14 @@ class ArrivalQueue:
         arrival_no = ordinal + before.n_numbered
         places = ready.withColumns({"arrival_no": arrival_no, "batch_id": batch_of(arrival_no, self.size)})
         self._places.write(places.observe(seen, F.collect_set("landed_in").alias("landed_in")), epoch)
-        times = queued.where(kind == _CLOCK).select("partition_id", "sent_at")
-        clocks = times.union(ready.select("partition_id", "arrives")).groupBy("partition_id")
-        clocks = clocks.agg(F.max("sent_at").alias("sent_at"), F.lit(_CLOCK).alias("kind"))
-        held = ordered.where((ordinal >= n_ready) & (kind == _MESSAGE))
+        if n_frontiers:
+            held = ordered.where((ordinal >= n_ready) & (kind == _MESSAGE))
+            times = queued.where(kind == _CLOCK).select("partition_id", "sent_at")
+            times = times.union(ready.select("partition_id", "arrives"))
+        else:
+            # Every message has been numbered, so the blocks tell how far each partition has come.
+            held, times = ordered.limit(0), blocks.selectExpr("partition_id", "latest AS sent_at")
+        clocks = times.groupBy("partition_id").agg(F.max("sent_at").alias("sent_at"), F.lit(_CLOCK).alias("kind"))
         self._held.write(held.unionByName(clocks, allowMissingColumns=True), epoch)
 
         n_announcements = before.n_announcements + len(announcements)
@@ -203,6 +210,21 @@ class ArrivalQueue:
         return Progress(**self._notes.get(epoch)) if epoch >= 0 else Progress(self.size)
 
 
+def _block_times(queued: DataFrame) -> DataFrame:
+    """The `latest` time of sending in each block, and the latest in the `earlier` blocks of its partition."""
+    blocks = queued.groupBy("partition_id", "block").agg(F.max("sent_at").alias("latest"))
+    return preceding_totals(blocks, ["block"], ["partition_id"], maxima={"earlier": F.col("latest")})
+
+
+def _timed(queued: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The frontiers and messages, with the time at which each `arrives`. Every block begins with a clock of its own."""
+    clocks = blocks.selectExpr("partition_id", "block", "earlier AS sent_at", f"{_CLOCK} AS kind")
+    in_block = Window.partitionBy("partition_id", "block").orderBy("msg_offset", "kind")
+    arrives = F.max("sent_at").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    timed = queued.unionByName(clocks, allowMissingColumns=True).withColumn("arrives", arrives)
+    return timed.where(F.col("kind") != _CLOCK).drop("block")
+
+
 def _as_segments(messages: DataFrame, sign: int) -> DataFrame:
     return messages.selectExpr("_segment AS segment", *MESSAGE_KEY, "sent_at", f"{sign}L AS n_rows")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ from tallygraph.operators.encoding import commonest_value
 from tallygraph.operators.ordering import preceding_totals
 from tallygraph.schemas import CENSUS, INCOME, MESSAGE_KEY
 from tallygraph.session import small_table
-from tallygraph.storage import checkpoint, child, is_complete, scratch_scope, stage, write_table
+from tallygraph.storage import checkpoint, child, is_complete, list_names, scratch_scope, stage, write_table
 from tallygraph.streaming.arrivals import ArrivalQueue
 from tallygraph.streaming.batch_learning import prepare_each_batch
 from tallygraph.streaming.batches import BATCH_SIZE
@@ -50,24 +52,32 @@ def prepare_live(
     """Clean, code and assemble each batch in the micro-batch that fills it, so that training can start at once.
 
     Full batches go to the table `prepared` under `output` and never change. Whenever the available messages end, the
-    short last one is coded anew and published as a version of `last_batch`. Returns `prepared_batches`.
+    short last one is coded anew and published as a version of `last_batch`. What a micro-batch has parsed beyond the
+    batches that it fills waits in `leftovers`, so that its payloads need not be read again. Returns `prepared_batches`.
     """
     spark, queue = messages.sparkSession, ArrivalQueue(census_payloads(messages), output, size)
-    full = _prepared_table(spark, output)
+    full, leftovers = _prepared_table(spark, output), _leftover_table(spark, output)
     short, n_published = VersionedFolder(spark, child(output, "last_batch"), SHORT_BATCH_VERSIONS), None
 
-    def prepared(ids: range) -> DataFrame:
-        return prepare_each_batch(stage(_clean(queue.batches(ids).repartition("batch_id")), "filled"))
+    def records(ids: range) -> DataFrame:
+        """The clean messages of some batches. Leftovers that a crash has lost are taken from the queue again."""
+        kept = [epoch for epoch in leftovers.finished()[-1:] if queue.filled_in(epoch).stop == ids.start]
+        unparsed = queue.batches(ids, since=queue.numbered_in(kept[0]).stop if kept else 0)
+        parsed = _clean(unparsed.repartition("batch_id")).select(*leftovers.schema.names)
+        return stage(parsed.unionByName(leftovers.read(kept)), "filled")
 
     def write_full(epoch: int) -> None:
         if (filled := queue.filled_in(epoch)) and not is_complete(spark, full.folder(epoch)):
-            full.write(prepared(filled), epoch)
+            clean, is_full = records(range(filled.start, filled.stop + 1)), F.col("batch_id") < filled.stop
+            full.write(prepare_each_batch(clean.where(is_full)), epoch)
+            leftovers.write(clean.where(~is_full), epoch)
+            leftovers.retire(before=epoch)
 
     def publish_short() -> None:
         nonlocal n_published
         if n_published != queue.n_numbered:
             with scratch_scope(), short.publishing() as folder:
-                write_table(prepared(range(queue.n_full + 1, queue.n_full + 2)), folder)
+                write_table(prepare_each_batch(records(range(queue.n_full + 1, queue.n_full + 2))), folder)
             n_published = queue.n_numbered
 
     queue.consume(schedule, write_full, publish_short)
@@ -78,9 +88,8 @@ def prepared_batches(spark: SparkSession, output: str) -> DataFrame:
     """What `prepare_live` has written under `output`, which any job can read while it runs. No batch comes twice."""
     table, short = _prepared_table(spark, output), VersionedFolder(spark, child(output, "last_batch"))
     last = spark.read.schema(table.schema).parquet(short.folder()) if short.versions() else table.read([])
-    full = table.read(table.finished())
-    n_full = full.select(F.max("batch_id")).first()[0] or 0
-    return full.unionByName(last.where(F.col("batch_id") > n_full))
+    epochs = table.finished()
+    return table.read(epochs).unionByName(last.where(F.col("batch_id") > _newest_batch(table, epochs)))
 
 
 def refresh_and_score(
@@ -159,6 +168,21 @@ def _prepared_table(spark: SparkSession, output: str) -> EpochTable:
     return EpochTable(spark, child(output, "prepared"), StructType.fromDDL(schema), ["batch_id"])
 
 
+def _leftover_table(spark: SparkSession, output: str) -> EpochTable:
+    place = StructType.fromDDL("partition_id bigint, msg_offset bigint, batch_id bigint")
+    answers = [CENSUS[name] for name in (*INCOME.features, INCOME.label)]
+    return EpochTable(spark, child(output, "leftovers"), StructType([*place, *answers]))
+
+
+def _newest_batch(prepared: EpochTable, epochs: Sequence[int]) -> int:
+    """The greatest `batch_id` that has rows in some epochs, or 0, told by the names of their folders."""
+    for epoch in reversed(epochs):
+        names = list_names(prepared.spark, prepared.folder(epoch))
+        if ids := [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]:
+            return max(ids)
+    return 0
+
+
 def _clean(messages: DataFrame) -> DataFrame:
     return classify_messages(messages).where(F.col("status") == "clean")
 

@@ -73,6 +73,17 @@ def executed_plans(spark: SparkSession, work: Callable[[], object]) -> list[str]
     return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
 
 
+def task_totals(spark: SparkSession, work: Callable[[], object], *counters: str) -> list[int]:
+    """Some of Spark's counters, such as `inputRecords`, added up over the stages that `work` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = [context.statusStore().lastStageAttempt(number) for number in known]
+    return [sum(getattr(stage, name)() for stage in stages) for name in counters]
+
+
 def file_traffic(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
     """The bytes that `work` reads from and writes to tables, checkpoints and scratch folders."""
 

@@ -11,8 +11,9 @@ from tallygraph.schemas import MESSAGE_KEY
 from tallygraph.sources.topics import FolderTopic
 from tallygraph.streaming import live
 from tallygraph.streaming.arrivals import ArrivalQueue
+from tallygraph.streaming.epochs import EpochTable
 from tallygraph.streaming.runner import Schedule
-from tests.helpers import assert_rows, census_line, deliver, message, rows
+from tests.helpers import assert_rows, census_line, deliver, message, rows, task_totals
 
 
 def in_arrival_order(messages: list[tuple]) -> list[tuple]:
@@ -129,3 +130,43 @@ def test_a_short_batch_stays_readable_and_never_shows_beside_its_full_form(spark
     stopped = live.prepare_live(stream_of(spark, tmp_path / "topic"), output, 10, Schedule(single_trigger=True))
     finished = live.prepare_live(stream_of(spark, tmp_path / "topic"), output, 10)
     assert [table.count() for table in (opened, stopped, finished)] == [6, 10, 13]
+
+
+def test_times_carry_across_blocks_and_runs_beside_nulls_and_copies(spark, tmp_path):
+    timeless = (1, 7, "test", None, None, None)
+    first = [message(0, -5000, "a", 30), message(0, 4095, "b", 0), message(0, 4096, "c", 50), message(0, 2**40, "d", 0)]
+    first += [timeless, message(1, 9000, "e", 40), message(None, 1, "f", 35), message(None, 9000, "g", 0)]
+    first += [message(2, None, "h", 45), message(2, 3, "i", 0)]
+    for delivery in (first * 2, [message(0, 5, "j", 0), message(1, 9001, "k", 0), message(1, 7, "l", 99)]):
+        deliver(tmp_path / "topic", delivery)
+        ArrivalQueue(stream_of(spark, tmp_path / "topic"), str(tmp_path / "out"), 5).consume()
+    places = spark.read.parquet(f"{tmp_path}/out/places").orderBy("arrival_no").select(*MESSAGE_KEY).collect()
+    assert places[:6] == [(1, 7), (0, -5000), (0, 4095), (None, 1), (None, 9000), (1, 9000)]
+    assert places[6:] == [(2, None), (2, 3), (0, 4096), (0, 2**40), (1, 9001), (0, 5)]
+
+
+def test_preparing_a_topic_takes_few_passes_and_opening_the_result_none(spark, tmp_path):
+    deliver(tmp_path / "topic", [message(x % 2, x, census_line(x), x) for x in range(2010)])
+    stream, output = stream_of(spark, tmp_path / "topic"), str(tmp_path / "out")
+    [n_read] = task_totals(spark, lambda: live.prepare_live(stream, output, 500), "inputRecords")
+    assert 2010 <= n_read < 13 * 2010
+    assert task_totals(spark, lambda: live.prepared_batches(spark, output), "inputRecords") == [0]
+    assert live.prepared_batches(spark, output).count() == 2010
+
+
+def test_a_crash_before_the_leftovers_are_stored_loses_no_message(spark, tmp_path, monkeypatch):
+    def fail(table, records, epoch, write=EpochTable.write):
+        if table.path.endswith("leftovers") and epoch == 1:
+            raise OSError("made-up failure")
+        return write(table, records, epoch)
+
+    # The third batch has no clean message.
+    sent = [message(0, x, None if 8 <= x < 12 else census_line(x)) for x in range(15)]
+    for file in (sent[:9], sent[9:14], sent[13:]):
+        deliver(tmp_path / "topic", file)
+    stream, output = stream_of(spark, tmp_path / "topic"), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(EpochTable, "write", fail)
+        live.prepare_live(stream, output, 4)
+    expected = [(x, x // 4 + 1) for x in range(15) if not 8 <= x < 12]
+    assert_rows(rows(live.prepare_live(stream, output, 4), "msg_offset", "batch_id"), expected)
