@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygraph.graph.model import ENDS, join_ends
-from tallygraph.operators.joins import fits_broadcast
-from tallygraph.storage import child
+from tallygraph.operators.joins import fits_broadcast, hot_keys, salted_join
+from tallygraph.storage import child, stage_counting
 from tallygraph.streaming.runner import Schedule, run_stream
 from tallygraph.streaming.totals import RunningTotals
+from tallygraph.versions import Journal
 
 # 2 ** 13 registers give a standard error of about 1.2%, in at most 8 kB for a target; far less for most.
 SKETCH_PRECISION = 13
 STREAM_SALTS = 16
+# Hubs are looked for in this share of the links. They decide how work is spread, and never a degree.
+_HUB_SAMPLE = 0.01
 
 
 def degree_table(spark: SparkSession, output: str) -> RunningTotals:
@@ -39,7 +42,7 @@ def link_degrees(links: DataFrame, vertices: DataFrame, output: str, schedule: S
     micro-batch in which its first and its latest trigger are the same.
     """
     seen = (
-        _between(links.dropna(subset=ENDS), vertices.select("id"))
+        _between(links.dropna(subset=ENDS), vertices.select("id"), output, schedule)
         .withColumn("trigger", F.current_timestamp())
         .groupBy(*ENDS)
         .agg(F.max("added_at").alias("added_at"), (F.min("trigger") == F.max("trigger")).cast("int").alias("n_new"))
@@ -81,12 +84,40 @@ def in_degree_estimates(links: DataFrame, output: str, schedule: Schedule = Sche
     return estimates.read()
 
 
-def _between(links: DataFrame, ids: DataFrame) -> DataFrame:
-    """The streamed links between known ids. A stream cannot be searched for hubs in advance, so all ids are salted."""
+def _between(links: DataFrame, ids: DataFrame, output: str, schedule: Schedule) -> DataFrame:
+    """The streamed links between known ids.
+
+    Only the hubs of a backlog are salted. An endless stream cannot be searched for hubs in advance, so all its ids are.
+    """
     if fits_broadcast(ids):
         return join_ends(links, ids, "left_semi", small=True)
+    if not schedule.every:
+        hubs, row = _hubs_ahead(links, output), F.struct(*links.columns)
+        for end in ENDS:
+            links = salted_join(links, ids.toDF(end), end, "left_semi", hubs, spread_by=row).drop("_salt")
+        return links
     salted = ids.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
     for end in ENDS:
         links = links.withColumn("salt", F.pmod(F.hash(*links.columns), F.lit(STREAM_SALTS)))
         links = links.join(salted.toDF(end, "salt"), [end, "salt"], "left_semi").drop("salt")
     return links
+
+
+def _hubs_ahead(links: DataFrame, output: str) -> dict[int, int]:
+    """The hubs of the micro-batches that wait to be counted, and the salts that each needs.
+
+    A look-ahead reads the ends of each link once, and notes the hubs under `output` for a consumer that restarts.
+    """
+    notes = Journal(links.sparkSession, child(output, "hubs"))
+    last_counted = max(degree_table(links.sparkSession, output).changes.finished(), default=0)
+    first = min(last_counted, len(notes.numbers()))
+
+    def note(batch: DataFrame, epoch: int) -> None:
+        if notes.get(epoch) is None:
+            sample, n_sampled = stage_counting(batch.sample(_HUB_SAMPLE, seed=1), "sampled-links")
+            hot = hot_keys(sample, ENDS, n_sampled)
+            notes.put(epoch, hubs=[hub for end in ENDS for hub in hot[end].items()])
+
+    run_stream(links.select(*ENDS), child(output, "look_ahead"), note)
+    # In sorted order, a hub that was noted several times keeps its greatest number of salts.
+    return dict(sorted(hub for epoch in notes.numbers()[first:] for hub in notes.get(epoch)["hubs"]))
